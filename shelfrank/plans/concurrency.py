@@ -1,0 +1,14 @@
+"""Submitting independent stages together, so that one's small jobs fill the cores another leaves idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[Result](spark: SparkSession, stage: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Run ``stage`` for every name. If one fails, the others still finish before its error is raised."""
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(stage), name) for name in names}
+    return {name: future.result() for name, future in running.items()}
