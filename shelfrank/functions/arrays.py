@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from shelfrank.functions.numeric import SCORE_SCALE
 
+# Numbers to gather in one go, so that they stay in the processor's cache.
+CACHED_CELLS = 100_000
+
 
 def flat(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """The elements of a list column, one list after another."""
@@ -66,14 +69,23 @@ def best_in_groups(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.n
 
 def best_in_rows(scores: np.ndarray, k: int, above: float = -np.inf) -> tuple[np.ndarray, ...]:
     """Rows, columns and ranks of each row's ``k`` best scores over ``above``; ties go to the left."""
-    n_columns = scores.shape[1]
-    kth = max(0, n_columns - k)
-    bar = np.partition(scores, kth, axis=1)[:, kth] - 2 / SCORE_SCALE
+    n_rows, n_columns = scores.shape
+    # The k-th greatest of the maxima of a few sets of columns is a cheap bar that all of the best clear.
+    n_sets = min(n_columns, 8 * k)
+    maxima = scores[:, : n_columns - n_columns % n_sets].reshape(n_rows, -1, n_sets).max(axis=1)
+    bar = np.sort(maxima, axis=1)[:, max(0, n_sets - k)] - 2 / SCORE_SCALE
     rows, columns = np.divmod(np.flatnonzero(scores > np.maximum(bar, above)[:, None]), n_columns)
     best, rank = best_in_groups(rows, scores[rows, columns], k)
     return rows[best], columns[best], rank
 
 
+def order_in_rows(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` best scores, best first, for small finite scores with many ties."""
+    column_bits = scores.shape[1].bit_length()
+    keys = np.arange(scores.shape[1]) - (score_keys(scores).astype(np.int64) << column_bits)
+    return np.sort(np.partition(keys, k - 1, axis=1)[:, :k], axis=1) & (2**column_bits - 1)
+
+
 def groups_by_size(groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batch groups of equal size: their numbers, and a matrix with the positions of each one's members."""
     order = np.argsort(groups, kind="stable")
@@ -88,7 +100,8 @@ def sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, de
     """The sparse matrix with these cells, multiplied by a dense one."""
     product = np.zeros((rows.max() + 1, dense.shape[1]))
     for batch, cells in groups_by_size(rows):
-        product[batch] = (values[cells][:, None, :] @ dense[columns[cells]])[:, 0]
+        for some in slices(len(batch), CACHED_CELLS // (cells.shape[1] * dense.shape[1])):
+            product[batch[some]] = (values[cells[some]][:, None, :] @ dense[columns[cells[some]]])[:, 0]
     return product
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
+from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.matrix import index_ratings
-from shelfrank.operators.partitioning import n_pieces, parallelism
+from shelfrank.operators.partitioning import bucket, hot_groups, n_pieces, parallelism, with_pieces
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ class ObservedFactorModel(FactorModel):
         n_ratings, mean = train.agg(F.count("*"), F.avg("rating")).first()
         if n_ratings == 0:
             return cls(literal_table(train.sparkSession, [], VECTOR_DDL), n_factors, NEUTRAL_RATING)
-        matrix = index_ratings(train)
+        matrix = index_ratings(_in_pieces(train))
         als = ALS(rank=n_factors, regParam=regularization, maxIter=iterations, seed=seed)
         als.setUserCol("user_idx").setItemCol("book_idx")
         als.setNumBlocks(max(parallelism(train), n_pieces(n_ratings, 10 * limits.SHARD_RATINGS.of(train))))
@@ -35,13 +36,29 @@ class ObservedFactorModel(FactorModel):
 
         def under_original_ids(entity: str, factors: DataFrame, index: DataFrame) -> DataFrame:
             return index.join(factors, F.col("id") == F.col(f"{entity}_idx")).selectExpr(
-                f"'{entity}' as entity", f"{entity}_id as id", "cast(features as array<double>) as vector"
+                f"'{entity}' as entity", f"{entity}_id.id", "features"
             )
 
         users = under_original_ids("user", fitted.userFactors, matrix.user_index)
         books = under_original_ids("book", fitted.itemFactors, matrix.book_index)
-        return cls(materialize(users.unionByName(books)), n_factors, mean)
+        mean_vector = F.expr(f"array({', '.join(f'avg(features[{index}])' for index in range(n_factors))})")
+        vectors = users.unionByName(books).groupBy("entity", "id").agg(mean_vector.alias("vector"))
+        return cls(materialize(vectors), n_factors, mean)
 
     def to_rating(self, product: Column) -> Column:
         """The product itself, kept on the star scale."""
         return clip_rating(product)
+
+
+def _in_pieces(ratings: DataFrame) -> DataFrame:
+    """Replace each id by the id and a piece number.
+
+    MLlib solves for an id in one task. A hot reader or book is therefore fitted as several, each with a
+    share of its ratings, and their vectors are averaged.
+    """
+    hot = {key: hot_groups(ratings, [key]) for key in PAIR}
+    for key in PAIR:
+        piece = bucket(F.struct(*PAIR), F.col("pieces"))
+        ratings = with_pieces(ratings, hot[key], key)
+        ratings = ratings.withColumn(key, F.struct(F.col(key).alias("id"), piece.alias("piece"))).drop("pieces")
+    return ratings

@@ -6,14 +6,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.numeric import best_first
-from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ordering import top_k
 from shelfrank.sources.folders import Folder
 from shelfrank.sources.store import NotStoredError, commit_version, latest_version
 
-LIST_COLUMNS = ["user_id", "rank", "book_id", "score"]
-
 
 class Recommender(ABC):
     """Anything that makes ranked lists; a hybrid accepts any subclass."""
@@ -68,10 +63,3 @@ class FittedModel(Recommender, ABC):
 def served_users(history: DataFrame, users: DataFrame | None) -> DataFrame:
     """The readers that a call of ``recommend`` is for."""
     return history.select("user_id").distinct() if users is None else users.select("user_id")
-
-
-def best_books(scores: DataFrame, top_n: int, seen: DataFrame | None = None) -> DataFrame:
-    """Turn scored pairs of reader and book into lists, leaving out the pairs in ``seen``."""
-    if seen is not None:
-        scores = scores.join(seen, PAIR, "left_anti")
-    return top_k(scores, ["user_id"], best_first("score", "book_id"), top_n).select(*LIST_COLUMNS)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import LIKED_RATING, best_first
-from shelfrank.models.base import FittedModel, best_books
+from shelfrank.models.base import FittedModel
 from shelfrank.operators.matrix import matrix_shape
 from shelfrank.operators.nearest import Search, as_similar_books
 from shelfrank.operators.nearest_approx import search_approximately
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import join_lookup
-from shelfrank.operators.splitting import liked_pairs, rows_of_users
+from shelfrank.operators.splitting import rows_of_users
 from shelfrank.operators.tfidf import fit_vocabulary, sparse_vectors, weigh_terms
+from shelfrank.operators.votes import Ballot, count_votes
 from shelfrank.sources.scratch import materialize
 
 
@@ -63,11 +63,6 @@ class ContentModel(FittedModel):
 
     def recommend(self, history, users=None, top_n=20, exclude_seen=True):
         """A book scores its mean similarity to those liked books that have it among their neighbours."""
-        history = rows_of_users(history, users)
-        scores = (
-            join_lookup(liked_pairs(history, self.liked_rating), self.similar_books(self.n_neighbours), "book_id")
-            .groupBy("user_id", F.col("similar_book_id").alias("book_id"))
-            .agg(F.avg("similarity").alias("score"))
-            .where(F.col("score") >= self.min_score)
-        )
-        return best_books(scores, top_n, history if exclude_seen else None)
+        ballot = Ballot(lambda similarity, rating: (similarity, 1), None, self.liked_rating, self.min_score)
+        neighbours = self.similar_books(self.n_neighbours)
+        return count_votes(ballot, rows_of_users(history, users), neighbours, top_n, exclude_seen)

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.numeric import best_first, clip_rating
-from shelfrank.models.base import FittedModel, best_books
+from shelfrank.models.base import FittedModel
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import as_pairs, book_scales, nearest_books, scaled_ratings, similarity_rows
 from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
+from shelfrank.operators.lists import best_books
 from shelfrank.operators.neighbourhoods import MIN_DIVISOR, nearest_rated, score_catalogue, summed_similarity
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import hot_groups, n_pieces, salted_join
+from shelfrank.operators.partitioning import n_pieces
 from shelfrank.operators.splitting import rows_of_users
+from shelfrank.operators.votes import Ballot, count_votes, count_votes_by_joins
 from shelfrank.sources.scratch import materialize
 
 
@@ -83,8 +85,8 @@ class ItemBasedModel(FittedModel):
                 "Pearson lists need a score for every book and reader. Use PrunedItemModel, or raise "
                 f"{limits.PART_BOOKS.setting} above the number of books and fit again"
             )
-        scores = _score_by_joins(history, as_pairs(self.similarities), self.n_neighbours)
-        return best_books(scores, top_n, history if exclude_seen else None)
+        neighbours = as_pairs(self.similarities).withColumnRenamed("other_id", "similar_book_id")
+        return count_votes_by_joins(_ballot(self.n_neighbours), history, neighbours, top_n, exclude_seen)
 
     def _known(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.join(self.scales, "book_id").select(*PAIR, "centre", *columns)
@@ -119,8 +121,7 @@ class PrunedItemModel(FittedModel):
     def recommend(self, history, users=None, top_n=20, exclude_seen=True):
         """A book is predicted from the most similar of the reader's books that list it."""
         history = rows_of_users(history, users)
-        listed = self.neighbours.withColumnRenamed("similar_book_id", "other_id")
-        return best_books(_score_by_joins(history, listed, self.n_neighbours), top_n, history if exclude_seen else None)
+        return count_votes(_ballot(self.n_neighbours), history, self.neighbours, top_n, exclude_seen)
 
 
 def _describe_catalogue(train: DataFrame, metric: str) -> tuple[DataFrame, int]:
@@ -135,11 +136,5 @@ def _weighted_rating(k: int) -> Column:
     return F.when(F.abs(F.sum(weight)) > MIN_DIVISOR, clip_rating(mean))
 
 
-def _score_by_joins(history: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-    """Pass each rating on to the books that its book lists, and predict those from the ``k`` nearest."""
-    hot = hot_groups(history, ["book_id"])
-    votes = salted_join(history, listed, "book_id", hot, deal_by="user_id").selectExpr(
-        "user_id", "other_id as book_id", "book_id as other_id", "similarity", "rating"
-    )
-    nearest = top_k(votes, PAIR, best_first("similarity", "other_id"), k, "place")
-    return nearest.groupBy(*PAIR).agg(_weighted_rating(k).alias("score")).dropna()
+def _ballot(n_neighbours: int) -> Ballot:
+    return Ballot(lambda similarity, rating: (similarity * rating, similarity), n_neighbours)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.numeric import best_first, sample_std, stars_to_unit
-from shelfrank.models.base import LIST_COLUMNS, FittedModel, served_users
+from shelfrank.models.base import FittedModel, served_users
+from shelfrank.operators.lists import LIST_COLUMNS
 from shelfrank.operators.ordering import number_rows, top_k, top_rows
 from shelfrank.operators.partitioning import each_of
 from shelfrank.sources.scratch import materialize

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import MAX_RATING, MIN_RATING
 from shelfrank.operators.ordering import top_k
+from shelfrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -59,24 +60,23 @@ def latest_by_date(log: DataFrame, low: float = MIN_RATING, high: float = MAX_RA
     return top_k(valid_ratings(log, low, high), PAIR, newest_first, 1).select(*RATING_COLUMNS)
 
 
+def check_catalogue(log: DataFrame, books: DataFrame) -> DataFrame:
+    """The rated books that the catalogue lacks. If there are any, a warning gives their number."""
+    missing = materialize(log.select("book_id").dropna().distinct().join(books, "book_id", "left_anti"))
+    if n_missing := missing.count():
+        logger.warning("%d rated books are missing from the catalogue", n_missing)
+    return missing
+
+
 def uncatalogued_books(log: DataFrame, books: DataFrame) -> DataFrame:
-    """Rated books that the catalogue lacks, with their numbers of rows and of distinct readers."""
+    """The books of ``check_catalogue`` with their numbers of rows and of distinct readers."""
     return (
-        log.where(F.col("book_id").isNotNull())
-        .join(books, "book_id", "left_anti")
+        log.join(check_catalogue(log, books), "book_id", "left_semi")
         .groupBy("book_id")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
     )
 
 
-def warn_of_uncatalogued_books(log: DataFrame, books: DataFrame) -> int:
-    """Log a warning if rated books are missing from the catalogue, and return their number."""
-    n_missing = log.select("book_id").dropna().distinct().join(books, "book_id", "left_anti").count()
-    if n_missing:
-        logger.warning("%d rated books are missing from the catalogue", n_missing)
-    return n_missing
-
-
 def with_validation_status(log: DataFrame, books: DataFrame) -> DataFrame:
     """Add the first rule that a row breaks as ``status``, and whether the row is ``accepted``.
 

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numeric import best_first
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.ordering import running_totals, top_k
-from shelfrank.operators.partitioning import hot_groups
+from shelfrank.operators.partitioning import separate_hot
 
 LIST = ["user_id", "model_name"]
+LIST_COLUMNS = ["user_id", "rank", "book_id", "score"]
 
 
 def distinct_entries(supplied: DataFrame) -> DataFrame:
@@ -18,31 +20,35 @@ def distinct_entries(supplied: DataFrame) -> DataFrame:
     return supplied.groupBy(*LIST, "book_id").agg(F.min("list_pos").alias("list_pos"))
 
 
-def list_heads(supplied: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` distinct books of each supplied list, ranked from 1 without gaps."""
-    return top_k(distinct_entries(supplied), LIST, ["list_pos"], depth).select(*LIST, "rank", "book_id")
-
-
-def unseen_heads(supplied: DataFrame, seen: DataFrame, depth: int) -> DataFrame:
-    """``list_heads`` after the pairs of reader and book in ``seen`` are removed."""
-    return list_heads(supplied.join(seen, PAIR, "left_anti"), depth)
+def list_heads(supplied: DataFrame, depth: int, seen: DataFrame | None = None) -> DataFrame:
+    """The first ``depth`` distinct books of each supplied list outside ``seen``, ranked from 1 without gaps."""
+    lists = separate_hot(supplied, "user_id")
+    if seen is not None:
+        lists = lists.map(lambda entries: entries.join(seen, PAIR, "left_anti"))
+    heads = lists.gathered().map(lambda entries: top_k(distinct_entries(entries), LIST, ["list_pos"], depth))
+    return heads.united().select(*LIST, "rank", "book_id")
 
 
 def remove_seen(supplied: DataFrame, seen: DataFrame) -> DataFrame:
-    """Whole supplied lists without the pairs in ``seen``, with each entry's new and original rank.
-
-    ``seen`` holds each pair at most once.
-    """
-    entries = distinct_entries(supplied).join(seen.select(*PAIR, F.lit(True).alias("seen")), PAIR, "left")
+    """Whole supplied lists without the distinct pairs in ``seen``, with each entry's new and original rank."""
+    marks = seen.select(*PAIR, F.lit(True).alias("seen"))
+    lists = separate_hot(supplied, "user_id").gathered()
+    marked = lists.map(lambda entries: distinct_entries(entries).join(marks, PAIR, "left"))
     unseen = F.col("seen").isNull()
-    counters = {"original_rank": F.lit(1), "rank": unseen.cast("int")}
     return (
-        running_totals(entries, LIST, ["list_pos"], counters, hot_groups(supplied, LIST))
+        running_totals(marked, LIST, ["list_pos"], {"original_rank": F.lit(1), "rank": unseen.cast("int")})
         .where(unseen)
         .select(*LIST, F.col("rank").cast("int"), "book_id", F.col("original_rank").cast("int"))
     )
 
 
+def best_books(scores: DataFrame, top_n: int, seen: DataFrame | None = None) -> DataFrame:
+    """Turn scored pairs of reader and book into one model's lists, leaving out the pairs in ``seen``."""
+    if seen is not None:
+        scores = scores.join(seen, PAIR, "left_anti")
+    return top_k(scores, ["user_id"], best_first("score", "book_id"), top_n).select(*LIST_COLUMNS)
+
+
 def stack_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     """The recommendations of several models as one table with their ``model_name``."""
     named = (

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import density
-from shelfrank.operators.ordering import dense_index
+from shelfrank.operators.activity import ENTITIES, rating_counts
+from shelfrank.operators.ordering import sliced_totals
 from shelfrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,8 +28,12 @@ class IndexedMatrix(NamedTuple):
 
 def index_ratings(ratings: DataFrame) -> IndexedMatrix:
     """Number readers and books from 0 in ascending id order, and attach the numbers to the ratings."""
-    users = materialize(dense_index(ratings, "user_id", "user_idx"))
-    books = materialize(dense_index(ratings, "book_id", "book_idx"))
+    ids = rating_counts(ratings).drop("n_ratings")
+    numbered = materialize(sliced_totals(ids, ["entity"], ["id"], {"position": F.lit(1)}))
+    users, books = (
+        numbered.where(F.col("entity") == entity).selectExpr(f"id as {entity}_id", f"position - 1 as {entity}_idx")
+        for entity in ENTITIES
+    )
     cells = ratings.join(users, "user_id").join(books, "book_id")
     return IndexedMatrix(cells.select("user_id", "book_id", "user_idx", "book_idx", "rating"), users, books)
 

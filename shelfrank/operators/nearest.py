@@ -23,7 +23,10 @@ from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces,
 MATCH_SCHEMA = pa.schema([("id", pa.int64()), ("rank", pa.int32()), ("match_id", pa.int64()), ("score", pa.float64())])
 
 # Scores that a task computes at a time.
-SCORES_PER_STEP = 2_000_000
+SCORES_PER_STEP = 1_000_000
+
+# Short vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
+MIN_COUNTED_DIMS = 256
 
 
 def normalize_vectors(rows: DataFrame, column: str) -> DataFrame:
@@ -85,7 +88,7 @@ class Search:
 
     def block_size(self, vectors: DataFrame) -> int:
         """The vectors that fit on one side of a tile."""
-        return max(1, limits.TILE_CELLS.of(vectors) // max(1, self.n_dims))
+        return max(1, limits.TILE_CELLS.of(vectors) // max(MIN_COUNTED_DIMS, self.n_dims))
 
     def run_tiles(self, queries: DataFrame, items: DataFrame, n_tiles: int | None = None) -> DataFrame:
         """The best matches of each query among the items that have the same ``tile``."""

@@ -33,10 +33,13 @@ def search_approximately(
 ) -> DataFrame:
     """Like ``search.run`` for vectors of length 1, finding about ``target_recall`` of its matches."""
     max_cells = SAMPLE_ELEMENTS // (SAMPLES_PER_CELL * max(1, search.n_dims))
-    n_cells = min(math.isqrt(items.count()) // 2, max_cells)
+    n_items = items.count()
+    n_cells = min(math.isqrt(n_items) // 2, max_cells)
     if n_cells < 2:
         return search.run(queries, items)
-    centres = _fit_centres(to_matrix(_draw(items, n_cells * SAMPLES_PER_CELL).toArrow(), search.n_dims), n_cells)
+    sample_size = n_cells * SAMPLES_PER_CELL
+    sample = _draw(items.sample(min(1.0, 4 * sample_size / n_items), seed=0), sample_size)
+    centres = _fit_centres(to_matrix(sample.toArrow(), search.n_dims), n_cells)
     filed = materialize(_in_nearest_cells(items, centres, 1).drop("probe"))
     n_probes = _probes_needed(search, queries, filed, centres, target_recall)
     probing = _in_nearest_cells(queries, centres, n_probes).drop("probe")

@@ -14,13 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank import limits
 from shelfrank.functions.arrays import (
+    CACHED_CELLS,
     best_in_groups,
-    best_in_rows,
     flat,
     groups_by_size,
     lengths,
     locate,
-    score_keys,
+    order_in_rows,
     slices,
 )
 from shelfrank.functions.numeric import MAX_RATING, MIN_RATING
@@ -30,9 +30,8 @@ from shelfrank.operators.visits import VisitPlan, comparisons
 # Similarities that sum to no more than this, either way, give no prediction.
 MIN_DIVISOR = 1e-12
 
-# Similarities that a task lays out as a dense matrix at a time, and that it gathers from it in one go.
+# Similarities that a task lays out as a dense matrix at a time.
 DENSE_CELLS = 6_000_000
-GATHERED_CELLS = 100_000
 
 PAIR_FIELDS = [("user_id", pa.int64()), ("book_id", pa.int64())]
 NEIGHBOUR_SCHEMA = pa.schema(
@@ -74,7 +73,7 @@ def score_catalogue(
     A tile has a block of readers and a block of candidate books, and only its best scores leave it.
     The catalogue must fit in one part, which bounds both a history and a book's similarities.
     """
-    n_user_blocks = n_pieces(history.count(), 2 * limits.SHARD_RATINGS.of(history))
+    n_user_blocks = n_pieces(history.count(), 5 * limits.SHARD_RATINGS.of(history))
     n_book_blocks = max(
         n_pieces(max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
     )
@@ -157,7 +156,7 @@ def _score_tile(readers: pa.Table, rows: pa.Table, k: int, top_n: int, exclude_s
         places = _places_by_column(similarities)
         own_column, is_candidate = locate(book_ids[step], rated_ids)
         for users, cells in batches:
-            for some in slices(len(users), GATHERED_CELLS // (cells.shape[1] * similarities.shape[1])):
+            for some in slices(len(users), CACHED_CELLS // (cells.shape[1] * similarities.shape[1])):
                 books = rated[cells[some]]
                 scores = _predict(similarities, places, books, ratings[cells[some]], k)
                 if exclude_seen:
@@ -172,10 +171,10 @@ def _score_tile(readers: pa.Table, rows: pa.Table, k: int, top_n: int, exclude_s
 
 def _places_by_column(similarities: np.ndarray) -> np.ndarray:
     """Each cell's place in its column, most similar first; rows are in book order, which breaks ties."""
-    order = np.argsort(-score_keys(similarities), axis=0, kind="stable")
+    order = order_in_rows(similarities.T.copy(), len(similarities))
     places = np.empty(order.shape, np.int32)
-    np.put_along_axis(places, order, np.arange(len(order))[:, None], axis=0)
-    return places
+    np.put_along_axis(places, order, np.arange(len(similarities))[None], axis=1)
+    return places.T.copy()
 
 
 def _predict(similarities: np.ndarray, places: np.ndarray, books: np.ndarray, ratings: np.ndarray, k: int):
@@ -193,6 +192,6 @@ def _keep_best(best_scores, best_books, users: np.ndarray, scores: np.ndarray, b
     """Merge new scores into the readers' lists. Earlier books have lower ids, and so win ties."""
     merged_scores = np.hstack([best_scores[users], scores])
     merged_books = np.hstack([best_books[users], np.broadcast_to(book_ids, scores.shape)])
-    rows, columns, ranks = best_in_rows(merged_scores, best_scores.shape[1], above=0.0)
-    best_scores[users[rows], ranks - 1] = merged_scores[rows, columns]
-    best_books[users[rows], ranks - 1] = merged_books[rows, columns]
+    best = order_in_rows(merged_scores, best_scores.shape[1])
+    rows = np.arange(len(users))[:, None]
+    best_scores[users], best_books[users] = merged_scores[rows, best], merged_books[rows, best]

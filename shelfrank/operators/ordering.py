@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators.partitioning import Groups
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -24,19 +25,13 @@ def top_rows(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataF
     return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column], hot: DataFrame | None
-) -> DataFrame:
+def running_totals(groups: Groups, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """For each named amount add its sum up to the row, as ``<name>``, and the group's, as ``<name>_total``.
 
-    ``order`` must have no ties within a group. ``hot`` holds the groups too large for a window, as
-    ``partitioning.hot_groups`` finds them.
+    ``keys`` include the key by which ``groups`` were separated, and ``order`` has no ties within them.
     """
-    keys = list(keys)
-    if hot is None:
-        return _window_totals(rows, keys, order, amounts)
-    ordinary = _window_totals(rows.join(hot, keys, "left_anti"), keys, order, amounts)
-    return ordinary.unionByName(sliced_totals(rows.join(hot, keys, "left_semi"), keys, order, amounts))
+    totals = _window_totals(groups.ordinary, keys, order, amounts)
+    return totals if groups.hot is None else totals.unionByName(sliced_totals(groups.hot, keys, order, amounts))
 
 
 def sliced_totals(

@@ -1,7 +1,8 @@
 """Spreading rows over tasks when a few keys hold most of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -12,12 +13,20 @@ from shelfrank.sources.scratch import materialize
 # Beyond this many tiles, one task works through several of them in turn.
 MAX_TASKS = 100_000
 
+# Narrow rows, such as ratings, that one task sorts comfortably.
+ROWS_PER_TASK = 4_000_000
+
 
 def parallelism(rows: DataFrame) -> int:
     """The number of tasks that keeps every core of the cluster busy."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """Partitions for a shuffle before costly work. Given outright, Spark does not merge them by size."""
+    return max(parallelism(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def n_pieces(size: float, limit: float) -> int:
     """How many pieces of at most ``limit`` hold ``size``; at least one."""
     return max(1, math.ceil(size / limit))
@@ -38,10 +47,37 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -
 
     ``pieces`` says into how many parts of at most ``limit`` rows each group has to be cut.
     """
-    limit = limit or limits.GROUP_ROWS.of(rows)
-    groups = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-    hot = groups.where(F.col("pieces") > 1)
-    return None if hot.isEmpty() else materialize(hot)
+    return _measure_groups(rows, keys, limit or limits.GROUP_ROWS.of(rows))[1]
+
+
+class Groups(NamedTuple):
+    """A table's rows in two parts: those of ``ordinary`` groups and, if there are any, of ``hot`` ones."""
+
+    key: str
+    n_rows: int
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    def gathered(self) -> "Groups":
+        """Bring each ordinary group into one task, so that further steps by the key need no shuffle."""
+        n_tasks = min(MAX_TASKS, max(parallelism(self.ordinary), n_pieces(self.n_rows, ROWS_PER_TASK)))
+        return self._replace(ordinary=self.ordinary.repartition(n_tasks, self.key))
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
+        """Apply a step that is safe for groups of any size to both parts."""
+        return self._replace(ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
+    def united(self) -> DataFrame:
+        """Both parts as one table again."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
+def separate_hot(rows: DataFrame, key: str) -> Groups:
+    """Set apart the rows of the keys that are too frequent for one task."""
+    n_rows, hot = _measure_groups(rows, [key], limits.GROUP_ROWS.of(rows))
+    if hot is None:
+        return Groups(key, n_rows, rows, None)
+    return Groups(key, n_rows, rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi"))
 
 
 def with_pieces(rows: DataFrame, hot: DataFrame | None, key: str) -> DataFrame:
@@ -62,7 +98,7 @@ def salted_join(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame |
         with_pieces(rows, hot, key).withColumn("salt", salt).drop("pieces")
         for rows, salt in ((dealt, bucket(deal_by, F.col("pieces"))), (copied, each_of(F.col("pieces"))))
     )
-    dealt, copied = (rows.repartition(parallelism(rows), key, "salt") for rows in sides)
+    dealt, copied = (rows.repartition(shuffle_width(rows), key, "salt") for rows in sides)
     return dealt.join(copied, [key, "salt"]).drop("salt")
 
 
@@ -85,7 +121,7 @@ def by_tile(rows: DataFrame, n_tiles: int | None, column: str = "tile") -> Group
     # New column identities: a cogroup loses columns that both sides inherit from one table.
     rows = rows.toDF(*rows.columns)
     if n_tiles is None or n_tiles > MAX_TASKS:
-        return rows.repartition(MAX_TASKS if n_tiles else parallelism(rows), column).groupBy(column)
+        return rows.repartition(MAX_TASKS if n_tiles else shuffle_width(rows), column).groupBy(column)
     numbered = rows.withColumn(column, F.col(column).cast("int"))
     return numbered.repartitionById(n_tiles, column).groupBy(column)
 
@@ -94,3 +130,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """Before costly work per row, deal out an input whose few files would leave cores idle."""
     n_tasks = parallelism(rows)
     return rows.repartition(n_tasks, key) if len(rows.inputFiles()) < n_tasks else rows
+
+
+def _measure_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[int, DataFrame | None]:
+    sizes = rows.dropna(subset=list(keys)).groupBy(*keys).count()
+    n_rows, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
+    if largest <= limit:
+        return n_rows, None
+    hot = sizes.where(F.col("count") > limit).select(*keys, F.ceil(F.col("count") / limit).alias("pieces"))
+    return n_rows, materialize(hot)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.functions.arrays import rows_as_lists, sparse_product
 from shelfrank.operators.partitioning import bucket, by_tile, hot_groups, n_pieces, with_pieces
-from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea
 
 # Vectors travel in parcels: one row for all those of a ``kind`` between a shard and the ``owner``
@@ -126,22 +125,22 @@ class ShardedRatings:
     def step(self, work: Work, parcels: DataFrame | None = None) -> DataFrame:
         """Run ``work`` on every shard with the vectors that ``parcels`` bring it; pack what it returns."""
         n_owners = self.n_shards
-        if parcels is None:
-            parcels = literal_table(self.cells.sparkSession, [], PARCEL_DDL)
 
-        def run(cells: pa.Table, received: pa.Table) -> pa.Table:
+        def run(cells: pa.Table, received: pa.Table | None) -> pa.Table:
             in_order = cells.sort_by([("user_id", "ascending"), ("book_id", "ascending")])
             shard = Shard(cells["shard"][0].as_py(), in_order)
-            results = work(shard, _add_up(received.to_batches()))
-            parcels = [
+            results = work(shard, {} if received is None else _add_up(received.to_batches()))
+            sent = [
                 _pack(kind, shard.number, owner, part)
                 for kind, vectors in results.items()
                 for owner, part in _split_by_owner(vectors, n_owners)
             ]
-            return pa.Table.from_batches(parcels).combine_chunks()
+            return pa.Table.from_batches(sent).combine_chunks()
 
-        shards, deliveries = (by_tile(rows, self.n_shards, "shard") for rows in (self.cells, parcels))
-        return shards.cogroup(deliveries).applyInArrow(run, PARCEL_DDL)
+        shards = by_tile(self.cells, self.n_shards, "shard")
+        if parcels is None:
+            return shards.applyInArrow(lambda cells: run(cells, None), PARCEL_DDL)
+        return shards.cogroup(by_tile(parcels, self.n_shards, "shard")).applyInArrow(run, PARCEL_DDL)
 
     def exchange(self, parcels: DataFrame) -> DataFrame:
         """Answer every parcel with the sums, over all shards, for the ids in it."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import LIKED_RATING
 from shelfrank.operators.cleaning import PAIR, RATING_COLUMNS, current_ratings
 from shelfrank.operators.ordering import running_totals
-from shelfrank.operators.partitioning import hot_groups
+from shelfrank.operators.partitioning import separate_hot
 from shelfrank.sources.scratch import materialize
 
 TRAIN_RATIO = 0.8
@@ -44,11 +44,8 @@ def label_split(log: DataFrame, train_ratio: float = TRAIN_RATIO) -> DataFrame:
     """
     if not 0 <= train_ratio <= 1:
         raise ValueError(f"train_ratio must lie between 0 and 1, not {train_ratio}")
-    hot = hot_groups(log, ["user_id"])
-    if hot is None:
-        # Every history fits a task, so one shuffle serves both the deduplication and the window.
-        log = log.repartition("user_id")
-    placed = running_totals(current_ratings(log), ["user_id"], ["seq"], {"user_pos": F.lit(1)}, hot)
+    histories = separate_hot(log, "user_id").gathered().map(current_ratings)
+    placed = running_totals(histories, ["user_id"], ["seq"], {"user_pos": F.lit(1)})
     in_train = F.col("user_pos") <= F.floor(F.col("user_pos_total") * train_ratio)
     return placed.select(*RATING_COLUMNS, "user_pos", F.when(in_train, "train").otherwise("test").alias("split"))
 

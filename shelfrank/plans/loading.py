@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.cleaning import warn_of_uncatalogued_books
-from shelfrank.plans.concurrency import side_by_side
+from shelfrank.concurrency import for_each
+from shelfrank.operators.cleaning import check_catalogue
 from shelfrank.sources.csv_folder import read_csv_tables
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.rating_files import VALUE_FORMATS, parse_lines, read_headers
@@ -22,9 +22,9 @@ LINE = ["file_name", "line_no"]
 def load_csv_folder(csv_path: str, store: Store, rename: Mapping[str, str] | None = None) -> Dataset:
     """Check and store ``ratings``, ``books``, ``tags`` and ``book_tags``, as input for every other job."""
     tables = read_csv_tables(store.spark, csv_path, rename)
-    side_by_side(store.spark, lambda name: store.write(name, tables[name]), tables)
+    for_each(store.spark, tables, lambda name: store.write(name, tables[name]))
     data = Dataset(store.spark, store.folder.path)
-    warn_of_uncatalogued_books(data.ratings, data.books)
+    check_catalogue(data.ratings, data.books)
     return data
 
 

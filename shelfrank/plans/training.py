@@ -6,11 +6,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import for_each
 from shelfrank.models import ContentModel, ItemBasedModel, PopularityModel, SvdModel, TowerSettings, TwoTowerModel
 from shelfrank.models.base import FittedModel
 from shelfrank.operators.splitting import TRAIN_RATIO, Holdout
 from shelfrank.operators.terms import TermSplitter
-from shelfrank.plans.concurrency import side_by_side
 from shelfrank.plans.preparation import BASIC_TABLES, split_stage
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.literals import literal_table
@@ -44,7 +44,7 @@ def train_models(
     data: Dataset, store: Store, settings: ModelSettings = ModelSettings()
 ) -> tuple[Holdout, dict[str, FittedModel]]:
     """Store the split and all five models under ``models/<name>``, and return them."""
-    store.pin(asdict(settings) | {"inputs": data.require(*MODEL_TABLES).fingerprint(*MODEL_TABLES)})
+    store.pin(asdict(settings) | {"inputs": data.fingerprint(*MODEL_TABLES)})
     split = split_stage(data.ratings, store, settings.train_ratio)
     return split, model_stages(MODEL_CLASSES, split.train, data, store, settings)
 
@@ -67,7 +67,7 @@ def model_stages(
         except NotStoredError:
             return fits[name]().save(store.path(f"models/{name}"))
 
-    return side_by_side(store.spark, stage, names)
+    return for_each(store.spark, names, stage)
 
 
 def load_model(store: Store, name: str) -> FittedModel:
@@ -96,7 +96,7 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
         "svd": svd.spectrum.agg(F.max_by("cumulative_ratio", "component")),
         "tower": tower.history.agg(F.max_by("loss", "epoch")),
     }
-    found = side_by_side(train.sparkSession, lambda name: figures[name].first(), figures)
+    found = for_each(train.sparkSession, figures, lambda name: figures[name].first())
     rows = [
         ("popularity", *found["train"], None, *found["popularity"]),
         ("content", content.n_books, None, *found["content"]),

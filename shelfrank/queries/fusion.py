@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.models import PopularityModel
 from shelfrank.models.hybrid import fuse_with_fallback
 from shelfrank.operators.fusion import fuse, model_contributions
-from shelfrank.operators.lists import list_heads, remove_seen, unseen_heads
+from shelfrank.operators.lists import list_heads, remove_seen
 from shelfrank.operators.splitting import holdout, rows_of_users
 from shelfrank.operators.tuning import RecallObjective, search_weights, single_moves
 from shelfrank.sources.dataset import Dataset
@@ -31,7 +31,7 @@ def lists_fuse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen books for every test reader: fused where any are supplied, otherwise by popularity."""
     data = Dataset(spark, data_dir)
     split = holdout(data.ratings)
-    heads = unseen_heads(rows_of_users(data.model_lists, split.test_users), split.train, DEPTH)
+    heads = rows_of_users(list_heads(data.model_lists, DEPTH, seen=split.train), split.test_users)
     popularity = PopularityModel.fit(split.train)
     lists = fuse_with_fallback(
         heads, SUPPLIER_WEIGHTS, split.test_users, lambda rest: popularity.recommend(split.train, rest, 10), 10

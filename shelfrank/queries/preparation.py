@@ -20,7 +20,6 @@ def rating_files_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def orphan_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated books that the catalogue lacks; their number is also logged as a warning."""
     data = Dataset(spark, data_dir)
-    cleaning.warn_of_uncatalogued_books(data.ratings, data.books)
     return cleaning.uncatalogued_books(data.ratings, data.books)
 
 

@@ -3,9 +3,11 @@
 import hashlib
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.literals import literal_table
 from shelfrank.sources.schemas import SCHEMAS, InputError, require_columns
 from shelfrank.sources.store import StoredTable
 
@@ -28,7 +30,6 @@ class Dataset:
     books = _table("books")
     tags = _table("tags")
     book_tags = _table("book_tags")
-    stop_words = _table("stop_words")
     model_lists = _table("model_lists")
     documents = _table("documents")
     embeddings = _table("embeddings")
@@ -37,9 +38,20 @@ class Dataset:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @cached_property
+    def stop_words(self) -> DataFrame:
+        """The data set's own stop words or, if it has none, Spark's English ones."""
+        if self._locate("stop_words") is None:
+            return literal_table(self.spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
+        return self.read("stop_words")
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns and types; an absent optional column is null."""
-        table = self._open(name)
+        location = self._locate(name)
+        if location is None:
+            raise InputError(f"Input '{name}' is missing from {self.folder.path}")
+        is_plain = location.path.endswith(".parquet")
+        table = self.spark.read.parquet(location.path) if is_plain else StoredTable(location).read()
         schema, present = SCHEMAS[name], table.columns
         require_columns(name, present, schema.required)
         return table.selectExpr(
@@ -56,22 +68,22 @@ class Dataset:
         return self
 
     def fingerprint(self, *names: str) -> str:
-        """A digest of the tables' files and row counts, by which a resumed job notices changed input."""
-        tables = [getattr(self, name) for name in names]
-        return hashlib.sha256(repr([(sorted(table.inputFiles()), table.count()) for table in tables]).encode()).hexdigest()
+        """Check the tables and digest their file names and sizes, so that a resumed job notices changes."""
+        files = [sorted(getattr(self, name).inputFiles()) for name in names]
+        sizes = [location.n_bytes() for location in map(self._locate, names) if location]
+        return hashlib.sha256(repr((files, sizes)).encode()).hexdigest()
 
     def stream(self, name: str) -> DataFrame:
         """The table ``<name>.parquet`` as a stream."""
+        self.require(name)
         # A stream reads a folder or a pattern; the braces make a pattern that also matches a single file.
         return read_stream(self.spark, (self.folder / f"{{{name}.parquet}}").path, name)
 
-    def _open(self, name: str) -> DataFrame:
-        plain, stored = self.folder / f"{name}.parquet", StoredTable(self.folder / name)
+    def _locate(self, name: str) -> Folder | None:
+        plain, stored = self.folder / f"{name}.parquet", self.folder / name
         if plain.exists():
-            return self.spark.read.parquet(plain.path)
-        if stored.exists():
-            return stored.read()
-        raise InputError(f"Input '{name}' is missing: {plain.path}")
+            return plain
+        return stored if StoredTable(stored).exists() else None
 
 
 def read_stream(spark: SparkSession, path: str, table: str = "ratings", files_per_batch: int | None = None) -> DataFrame:

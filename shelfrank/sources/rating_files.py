@@ -25,13 +25,13 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
     Positions count from 1; 0 means that the file lacks the column.
     """
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return (
-        lines.join(first_lines, ["file_name", "line_no"], "left_semi")
+        lines.groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("line_text"))
         .withColumn("names", F.transform(_fields("line_text"), _unquote))
         .select(
             "file_name",
-            F.col("line_no").alias("header_line"),
+            "header_line",
             F.array_size("names").alias("n_columns"),
             *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in VALUE_FORMATS),
         )

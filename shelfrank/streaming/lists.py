@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.fusion import Weights
-from shelfrank.operators.lists import LIST, list_heads, unseen_heads
+from shelfrank.operators.lists import LIST, list_heads
 from shelfrank.operators.splitting import rows_of_users
 from shelfrank.plans.derived import update_hybrid_weights, update_list_metrics
 from shelfrank.plans.ledger import merge_delivery
@@ -54,7 +54,7 @@ def keep_lists_unseen(
             struck.upsert(rated)
             readers = rated.select("user_id").distinct()
             entries = rows_of_users(supplied, readers)
-            refilled = _one_row_per_list(unseen_heads(entries, struck.read(matching=readers), top_n))
+            refilled = _one_row_per_list(list_heads(entries, top_n, seen=struck.read(matching=readers)))
             # A list that has run out is stored without books, which takes its old ones away.
             served.upsert(entries.select(*LIST).distinct().join(refilled, LIST, "left"))
 
