@@ -67,16 +67,22 @@ def best_in_groups(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.n
     return order[rank <= k], rank[rank <= k].astype(np.int32)
 
 
-def best_in_rows(scores: np.ndarray, k: int, above: float = -np.inf) -> tuple[np.ndarray, ...]:
-    """Rows, columns and ranks of each row's ``k`` best scores over ``above``; ties go to the left."""
+def contenders(scores: np.ndarray, k: int, slack: np.ndarray | float, above: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a few cells over ``above``, with all that are within ``slack`` of a row's best ``k``."""
     n_rows, n_columns = scores.shape
     # The k-th greatest of the maxima of a few sets of columns is a cheap bar that all of the best clear.
     n_sets = min(n_columns, 8 * k)
     maxima = scores[:, : n_columns - n_columns % n_sets].reshape(n_rows, -1, n_sets).max(axis=1)
-    bar = np.sort(maxima, axis=1)[:, max(0, n_sets - k)] - 2 / SCORE_SCALE
-    rows, columns = np.divmod(np.flatnonzero(scores > np.maximum(bar, above)[:, None]), n_columns)
-    best, rank = best_in_groups(rows, scores[rows, columns], k)
-    return rows[best], columns[best], rank
+    bar = np.maximum(np.sort(maxima, axis=1)[:, max(0, n_sets - k)] - slack, above).astype(scores.dtype)
+    return np.divmod(np.flatnonzero(scores > bar[:, None]), n_columns)
+
+
+def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The dot product of each given row of one matrix with the corresponding given row of another."""
+    dots = np.empty(len(left_rows))
+    for some in slices(len(dots), CACHED_CELLS // (2 * left.shape[1])):
+        dots[some] = np.vecdot(left[left_rows[some]], right[right_rows[some]])
+    return dots
 
 
 def order_in_rows(scores: np.ndarray, k: int) -> np.ndarray:

@@ -61,9 +61,8 @@ def sample_std(value: Column | str) -> Column:
 
 
 def clip_rating(value: Column | str) -> Column:
-    """The nearest value on the star scale. Nulls stay null."""
-    value = as_column(value)
-    return F.when(value < MIN_RATING, MIN_RATING).when(value > MAX_RATING, MAX_RATING).otherwise(value)
+    """The point of the star scale that is nearest to a non-null value."""
+    return F.greatest(F.lit(MIN_RATING), F.least(F.lit(MAX_RATING), value))
 
 
 def stars_to_unit(rating: Column | str) -> Column:

@@ -1,7 +1,9 @@
 """Expressions on vectors stored as arrays of doubles."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.functions.numeric import is_finite
 
@@ -14,9 +16,9 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is."""
-    return array_sum(F.zip_with(left, right, lambda x, y: x * y))
+def dot(left: str, right: str, n_dims: int) -> Column:
+    """The dot product of the first ``n_dims`` elements. Written out, it is compiled, which a fold is not."""
+    return F.expr(" + ".join(["0d", *(f"{left}[{index}] * {right}[{index}]" for index in range(n_dims))]))
 
 
 def norm(vector: Column | str) -> Column:
@@ -32,3 +34,14 @@ def all_finite(vector: Column | str) -> Column:
 def unit_vector(vector: Column | str, length: str) -> Column:
     """The vector divided by its length, which is passed as a column so that it is computed once."""
     return F.transform(vector, lambda x: x / F.greatest(length, F.lit(MIN_NORM)))
+
+
+def sparse_ml_vector(size: int, indices: str, values: str) -> Column:
+    """An MLlib sparse vector from two arrays; nulls give the zero vector.
+
+    Spark has no function that builds one, but it can read one from JSON without leaving the JVM.
+    """
+    indices, values = (f"coalesce({name}, array())" for name in (indices, values))
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+    as_json = F.to_json(F.struct(F.expr(fields).alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -22,7 +22,7 @@ class ObservedFactorModel(FactorModel):
 
     @classmethod
     def fit(
-        cls, train: DataFrame, n_factors: int = 50, regularization: float = 0.1, iterations: int = 8, seed: int = 42
+        cls, train: DataFrame, n_factors: int = 50, regularization: float = 0.1, iterations: int = 6, seed: int = 42
     ) -> "ObservedFactorModel":
         """Fit with MLlib, which takes 32-bit ids and is therefore given contiguous indexes."""
         n_ratings, mean = train.agg(F.count("*"), F.avg("rating")).first()

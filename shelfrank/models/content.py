@@ -48,7 +48,7 @@ class ContentModel(FittedModel):
         vectors = materialize(sparse_vectors(self.weights, "book_id"))
         items = materialize(top_k(vectors, vector, ["id"], top_n + 1))
         originals = items.where(F.col("rank") == 1).drop("rank")
-        search = Search(self.vocabulary.count(), top_n + 1, above=0.0)
+        search = Search(self.vocabulary.count(), top_n + 1, positive_only=True)
         if approximate:
             matches = search_approximately(search, originals, items.drop("rank"))
         else:
@@ -61,7 +61,9 @@ class ContentModel(FittedModel):
         )
         return as_similar_books(top_k(shared, ["id"], best_first("score", "match_id"), top_n))
 
-    def recommend(self, history, users=None, top_n=20, exclude_seen=True):
+    def recommend(
+        self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
+    ) -> DataFrame:
         """A book scores its mean similarity to those liked books that have it among their neighbours."""
         ballot = Ballot(lambda similarity, rating: (similarity, 1), None, self.liked_rating, self.min_score)
         neighbours = self.similar_books(self.n_neighbours)

@@ -10,6 +10,7 @@ from shelfrank.functions.numeric import settled
 from shelfrank.functions.vectors import dot
 from shelfrank.models.base import FittedModel, served_users
 from shelfrank.operators.nearest import Search, as_recommendations, as_similar_books, directions
+from shelfrank.operators.nearest_approx import search_approximately
 from shelfrank.sources.scratch import materialize
 
 VECTOR_DDL = "entity string, id long, vector array<double>"
@@ -43,22 +44,23 @@ class FactorModel(FittedModel, ABC):
         found = ids.join(self.vectors, ["entity", "id"], "left")
         return found.select("entity", "id", F.col("vector").isNotNull().alias("known"), "vector")
 
-    def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    def predict(self, pairs: DataFrame) -> DataFrame:
         """Add whether reader and book are both ``known``, and the ``prediction``, or else the default."""
-        joined = pairs
-        for entity in ("user", "book"):
-            joined = joined.join(self.side(entity).toDF(f"{entity}_id", f"{entity}_vector"), f"{entity}_id", "left")
-        return joined.withColumn("product", dot("user_vector", "book_vector")).select(
-            *pairs.columns,
-            F.col("product").isNotNull().alias("known"),
-            F.coalesce(self.to_rating(F.col("product")), F.lit(self.default_rating)).alias("prediction"),
-        )
-
-    def recommend(self, history, users=None, top_n=20, exclude_seen=True):
-        """Every book is scored for every served reader that the model knows."""
+        return self._with_vectors(pairs).select(*pairs.columns, "known", self._prediction(self.n_factors).alias("prediction"))
+
+    def recommend(
+        self,
+        history: DataFrame,
+        users: DataFrame | None = None,
+        top_n: int = 20,
+        exclude_seen: bool = True,
+        approximate: bool = False,
+    ) -> DataFrame:
+        """Score every book for every known reader or, if ``approximate``, only the books near the reader."""
         readers = self.side("user").join(served_users(history, users).toDF("id"), "id", "left_semi")
         seen = history.selectExpr("user_id as id", "book_id as match_id") if exclude_seen else None
-        matches = Search(self.n_factors, top_n).run(readers, self.side("book"), seen)
+        run = search_approximately if approximate else Search.run
+        matches = run(Search(self.n_factors, top_n), readers, self.side("book"), seen)
         return as_recommendations(matches).withColumn("score", self.to_score(settled("score")))
 
     def similar_books(self, top_n: int = 10) -> DataFrame:
@@ -66,3 +68,12 @@ class FactorModel(FittedModel, ABC):
         books = materialize(directions(self.side("book"), self.n_factors, MIN_LENGTH))
         matches = Search(self.n_factors, top_n, skip_self=True).run(books, books)
         return as_similar_books(matches.withColumn("score", settled("score")))
+
+    def _with_vectors(self, pairs: DataFrame) -> DataFrame:
+        for entity in ("user", "book"):
+            pairs = pairs.join(self.side(entity).toDF(f"{entity}_id", f"{entity}_vector"), f"{entity}_id", "left")
+        return pairs.withColumn("known", F.col("user_vector").isNotNull() & F.col("book_vector").isNotNull())
+
+    def _prediction(self, n_factors: int) -> Column:
+        product = dot("user_vector", "book_vector", n_factors)
+        return F.when(F.col("known"), self.to_rating(product)).otherwise(self.default_rating)

@@ -73,7 +73,9 @@ class ItemBasedModel(FittedModel):
         """For distinct pairs whose book and reader are known, the ``similarity_sum`` over the history."""
         return summed_similarity(self._known(pairs), self._known(history), self.similarities, self.n_parts)
 
-    def recommend(self, history, users=None, top_n=20, exclude_seen=True):
+    def recommend(
+        self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
+    ) -> DataFrame:
         """Exact, at a cost of up to ratings times books. Large catalogues want ``PrunedItemModel``."""
         history = rows_of_users(history, users)
         if self.n_parts == 1:
@@ -118,7 +120,9 @@ class PrunedItemModel(FittedModel):
         """Keep about the best by cosine, for logs whose long histories make the exact fit too costly."""
         return cls(approximate_nearest_books(train, *_describe_catalogue(train, "cosine"), keep), n_neighbours)
 
-    def recommend(self, history, users=None, top_n=20, exclude_seen=True):
+    def recommend(
+        self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
+    ) -> DataFrame:
         """A book is predicted from the most similar of the reader's books that list it."""
         history = rows_of_users(history, users)
         return count_votes(_ballot(self.n_neighbours), history, self.neighbours, top_n, exclude_seen)

@@ -47,10 +47,12 @@ class PopularityModel(FittedModel):
         """The ranking together with those of ``books`` that it lacks, which score 0 and have no rank."""
         return self.ranking().join(books.select("book_id"), "book_id", "full").fillna(0, ["n_ratings", "score"])
 
-    def recommend(self, history, users=None, top_n=20, exclude_seen=True):
+    def recommend(
+        self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
+    ) -> DataFrame:
         """Readers are served from a short head of the ranking; the few who have exhausted it from all of it."""
         depth = top_n + limits.LITERAL_VALUES.of(history)
-        head = materialize(top_rows(self.figures, _most_popular_first(), depth, "place"))
+        head = F.broadcast(materialize(top_rows(self.figures, _most_popular_first(), depth, "place")))
         seen = history if exclude_seen else history.limit(0)
         seen_places = seen.join(head, "book_id").groupBy("user_id").agg(F.collect_list("place").alias("seen"))
         readers = served_users(history, users).join(seen_places, "user_id", "left")

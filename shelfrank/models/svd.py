@@ -8,6 +8,7 @@ The basis stays spread over the shards throughout. Only two small square matrice
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import seeded_normal, sparse_product
 from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
+from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.shards import Shard, ShardedRatings, Vectors, Work
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, materialize
@@ -35,6 +37,9 @@ MIN_EXTRA_COLUMNS = 10
 MAX_DEGREE = 3
 MAX_STRETCH = 1e7
 
+# Estimated errors are multiplied by this before they are compared with the tolerance.
+ERROR_MARGIN = 5
+
 
 @dataclass(frozen=True)
 class SvdModel(FactorModel):
@@ -72,6 +77,14 @@ class SvdModel(FactorModel):
         """Lists show the predicted rating."""
         return self.to_rating(product)
 
+    def sweep_factors(self, test: DataFrame, sizes: Iterable[int] = (0, 5, 10, 20, 50)) -> DataFrame:
+        """The ``rmse`` over ``test`` with only the first ``n_factors``. A smaller SVD is a prefix of this one."""
+        errors = (
+            F.struct(F.lit(n).alias("n_factors"), F.count("*").alias("n_test"), rmse(self._prediction(n)).alias("rmse"))
+            for n in sorted({min(size, self.n_factors) for size in sizes})
+        )
+        return self._with_vectors(test).agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
+
 
 class _MatrixFigures(NamedTuple):
     n_cells: int
@@ -117,22 +130,29 @@ class _Ritz(NamedTuple):
         """Eigenvalues up to here are to be damped. It stays above 0 so that a rank-poor basis survives."""
         return max(self.values[-1], self.values[0] / MAX_STRETCH) or 1.0
 
-    def gain(self, index: int, degree: int) -> float:
-        """How much the filter of a degree favours one eigenvalue over those that it damps."""
-        return math.cosh(degree * math.acosh(max(1.0, 2 * self.values[index] / self.cutoff - 1)))
-
     def filter_roots(self) -> np.ndarray:
         """The roots of the Chebyshev polynomial over the damped interval, of the highest safe degree."""
-        degree = max((d for d in range(1, MAX_DEGREE + 1) if self.gain(0, d) <= MAX_STRETCH), default=1)
+        stretch_per_pass = math.acosh(max(1.0, 2 * self.values[0] / self.cutoff - 1))
+        safe = [d for d in range(2, MAX_DEGREE + 1) if math.cosh(d * stretch_per_pass) <= MAX_STRETCH]
+        degree = max(safe, default=1)
         return self.cutoff * (1 + np.cos(np.pi * (np.arange(degree) + 0.5) / degree)) / 2
 
+    def remaining_errors(self, before: "_Ritz", roots: np.ndarray) -> np.ndarray:
+        """How far the values still are from the eigenvalues, judging by what the last filter did to them.
+
+        The filter favoured each value over the damped ones by some gain, and its error shrank by the
+        square of that. The cutoff errs on the low side, which makes the gain look too good.
+        """
+        gains = np.prod((self.values[:, None] - roots) / (max(self.cutoff, before.cutoff) - roots), axis=1)
+        return ERROR_MARGIN * np.abs(self.values - before.values) / np.maximum(1.0, gains**2 - 1)
+
 
 class _SubspaceIteration:
-    """The basis is the sum of ``terms`` over the shards, times ``rotation``; at first it is random."""
+    """Each shard's rows of the basis are its ``parcels`` times ``rotation``; at first they are random."""
 
     def __init__(self, shards: ShardedRatings, scratch: ScratchArea, width: int, seed: int):
         self.shards, self.scratch, self.width, self.seed = shards, scratch, width, seed
-        self.terms: DataFrame | None = None
+        self.parcels: DataFrame | None = None
         self.rotation: np.ndarray | None = None
 
     def converge(self, k: int, tolerance: float, max_passes: int) -> _Ritz:
@@ -143,10 +163,8 @@ class _SubspaceIteration:
             roots = ritz.filter_roots()
             before, ritz = ritz, self._improve(roots)
             n_passes += len(roots)
-            # Errors shrink by the squared gain, so the last change tells how much is left.
-            change = np.abs(ritz.values - before.values)[:k]
-            allowed = [tolerance * ritz.values[i] * max(1.0, ritz.gain(i, len(roots)) ** 2 - 1) for i in range(k)]
-            if np.all(change <= np.maximum(allowed, ritz.values[0] / MAX_STRETCH**2)):
+            noise = ritz.values[0] / MAX_STRETCH**2
+            if np.all(ritz.remaining_errors(before, roots)[:k] <= tolerance * ritz.values[:k] + noise):
                 logger.info("The SVD converged after %d passes", n_passes)
                 return ritz
             if n_passes >= max_passes:
@@ -155,25 +173,25 @@ class _SubspaceIteration:
 
     def vectors(self, k: int) -> DataFrame:
         """The first ``k`` columns of the basis for the books, and of A times it for the readers."""
-        return self.shards.means(self._step(_emit_vectors, self.terms, self.rotation[:, :k]))
+        return self.shards.means(self._step(_emit_vectors, self.parcels, self.rotation[:, :k]))
 
-    def _improve(self, roots) -> _Ritz:
-        terms, rotation = self.terms, self.rotation
+    def _improve(self, roots: Iterable[float]) -> _Ritz:
+        parcels, rotation = self.parcels, self.rotation
         for root in roots:
-            terms, rotation = self._step(partial(_multiply, root=root), terms, rotation), None
-        self.terms = self.scratch.materialize(terms)
-        moments = self.shards.total(self._step(_moments, self.terms, None), "moments")
+            terms = self._step(partial(_multiply, root=root), parcels, rotation)
+            parcels, rotation = self.shards.exchange(terms), None
+        self.parcels = self.scratch.materialize(parcels)
+        moments = self.shards.total(self._step(_moments, self.parcels, None), "moments")
         ritz = _Ritz.from_moments(moments, self.width)
         self.rotation = ritz.rotation
         return ritz
 
-    def _step(self, finish: Work, terms: DataFrame | None, rotation: np.ndarray | None) -> DataFrame:
+    def _step(self, finish: Work, basis: DataFrame | None, rotation: np.ndarray | None) -> DataFrame:
         """Give ``finish`` each shard's rows of the basis X and of AX.
 
         A divided reader's row of AX is a sum over shards, which takes one more exchange.
         """
         project = partial(_project, rotation=rotation, width=self.width, seed=self.seed)
-        basis = None if terms is None else self.shards.exchange(terms)
         if not self.shards.has_divided_users:
             return self.shards.step(lambda shard, received: finish(shard, project(shard, received)), basis)
         projected = self.shards.step(lambda shard, received: _as_terms(shard, project(shard, received)), basis)

@@ -136,10 +136,11 @@ def _train(
     examples: DataFrame, n_examples: int, network: _Network, settings: TowerSettings, progress: Store | None
 ) -> tuple[_Network, DataFrame, list[float]]:
     """The trained layers, the averaged embeddings and the loss of each epoch."""
-    if progress is not None:
-        progress.pin(asdict(settings) | {"epochs": None, "sizes": network.sizes, "examples": n_examples})
     with ScratchArea(examples.sparkSession) as scratch:
         shards = ShardedRatings.build(examples, n_examples, scratch)
+        if progress is not None:
+            checksum = examples.agg(F.bit_xor(F.xxhash64(*examples.columns))).first()[0]
+            progress.pin(asdict(settings) | {"epochs": None, "examples": checksum, "shards": shards.n_shards})
         terms, losses = None, []
         for epoch in range(1, settings.epochs + 1):
             work = partial(_train_shard, network=network, settings=settings, epoch=epoch)

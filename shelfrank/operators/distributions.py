@@ -48,7 +48,7 @@ def histograms(frequencies: DataFrame, n_bins: int) -> DataFrame:
     if dict(frequencies.dtypes)["value"] in ("float", "double"):
         position = settled(position)
     filled = (
-        frequencies.join(extents, "feature")
+        frequencies.join(F.broadcast(extents), "feature")
         .groupBy("feature", F.least(F.floor(position), F.lit(n_bins - 1)).alias("bin"))
         .agg(F.sum("n_ids").alias("n_ids"))
     )

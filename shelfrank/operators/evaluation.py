@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numeric import rank_discount, round_half_even
+from shelfrank.functions.numeric import as_column, rank_discount, round_half_even
 from shelfrank.functions.vectors import array_sum
 from shelfrank.operators.activity import activity_levels, reader_segments
 from shelfrank.operators.cleaning import PAIR
@@ -124,9 +124,9 @@ def catalogue_exposure(
     )
 
 
-def rmse(prediction: str = "prediction", actual: str = "rating") -> Column:
+def rmse(prediction: Column | str = "prediction", actual: str = "rating") -> Column:
     """Aggregate: the root mean squared error over the rows that have a prediction."""
-    return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(actual), 2)))
+    return F.sqrt(F.avg(F.pow(as_column(prediction) - F.col(actual), 2)))
 
 
 def _count_relevant(relevant: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank import limits
-from shelfrank.functions.arrays import best_in_rows, flat, lengths, locate, slices
-from shelfrank.functions.numeric import best_first
+from shelfrank.functions.arrays import best_in_groups, contenders, flat, lengths, locate, paired_dots, slices
+from shelfrank.functions.numeric import SCORE_SCALE, best_first
 from shelfrank.functions.vectors import all_finite, norm, unit_vector
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
@@ -23,7 +23,7 @@ from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces,
 MATCH_SCHEMA = pa.schema([("id", pa.int64()), ("rank", pa.int32()), ("match_id", pa.int64()), ("score", pa.float64())])
 
 # Scores that a task computes at a time.
-SCORES_PER_STEP = 1_000_000
+SCORES_PER_STEP = 2_000_000
 
 # Short vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
 MIN_COUNTED_DIMS = 256
@@ -58,14 +58,16 @@ def to_matrix(vectors: pa.Table | pa.RecordBatch, n_dims: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Search:
-    """What to find for each query: its ``k`` best items with a score ``above`` a bound.
+    """What to find for each query: its ``k`` best items.
 
     Results are rows of ``id``, ``rank``, ``match_id`` and ``score``; ties go to the lower ``match_id``.
+    ``positive_only`` is for vectors without negative elements, and leaves out items that share nothing
+    with the query. ``skip_self`` leaves out the item with the query's own id.
     """
 
     n_dims: int
     k: int
-    above: float = -np.inf
+    positive_only: bool = False
     skip_self: bool = False
 
     def run(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
@@ -107,13 +109,20 @@ class Search:
         query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
         query_matrix, item_matrix = to_matrix(queries, self.n_dims), to_matrix(items, self.n_dims)
         barred_rows, barred_columns = self._barred_cells(query_rows, query_ids, item_ids)
+        # Single precision finds the few contenders twice as fast. The slack covers its rounding error.
+        rough_items = item_matrix.astype(np.float32)
+        greatest_scores = np.linalg.norm(query_matrix, axis=1) * np.linalg.norm(item_matrix, axis=1).max()
+        slack = 2 / SCORE_SCALE + (self.n_dims + 4) * np.finfo(np.float32).eps * greatest_scores
         found = []
         for step in slices(len(query_ids), SCORES_PER_STEP // len(item_ids)):
-            scores = query_matrix[step] @ item_matrix.T
+            rough = query_matrix[step].astype(np.float32) @ rough_items.T
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
-            scores[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
-            rows, columns, ranks = best_in_rows(scores, self.k, self.above)
-            found.append(pa.table([query_ids[step][rows], ranks, item_ids[columns], scores[rows, columns]], schema=MATCH_SCHEMA))
+            rough[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
+            rows, columns = contenders(rough, self.k, slack[step], 0.0 if self.positive_only else -np.inf)
+            scores = paired_dots(query_matrix[step], rows, item_matrix, columns)
+            best, ranks = best_in_groups(rows, scores, self.k)
+            matches = [query_ids[step][rows[best]], ranks, item_ids[columns[best]], scores[best]]
+            found.append(pa.table(matches, schema=MATCH_SCHEMA))
         return pa.concat_tables(found)
 
     def _barred_cells(

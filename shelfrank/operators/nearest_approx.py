@@ -6,8 +6,10 @@ exactly, and all queries then visit as many cells as those needed to reach the w
 Returned scores are exact.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,9 @@ from shelfrank.operators.nearest import SCORES_PER_STEP, Search, to_matrix
 from shelfrank.operators.partitioning import bucket, each_of
 from shelfrank.sources.scratch import materialize
 
-# Centres come from a sample of the items that never exceeds this many vector elements.
+logger = logging.getLogger(__name__)
+
+# Centres come from a sample of at most this many vector elements, which also bounds the number of cells.
 SAMPLE_ELEMENTS = 8_000_000
 SAMPLES_PER_CELL = 32
 CENTRE_ITERATIONS = 8
@@ -29,21 +33,60 @@ CALIBRATION_QUERIES = 256
 
 
 def search_approximately(
-    search: Search, queries: DataFrame, items: DataFrame, target_recall: float = 0.92
+    search: Search,
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame | None = None,
+    target_recall: float = 0.92,
 ) -> DataFrame:
-    """Like ``search.run`` for vectors of length 1, finding about ``target_recall`` of its matches."""
-    max_cells = SAMPLE_ELEMENTS // (SAMPLES_PER_CELL * max(1, search.n_dims))
+    """Like ``search.run``, finding about ``target_recall`` of its matches."""
     n_items = items.count()
-    n_cells = min(math.isqrt(n_items) // 2, max_cells)
+    n_cells = min(math.isqrt(n_items) // 4, SAMPLE_ELEMENTS // (SAMPLES_PER_CELL * max(1, search.n_dims)))
     if n_cells < 2:
-        return search.run(queries, items)
+        return search.run(queries, items, excluded)
     sample_size = n_cells * SAMPLES_PER_CELL
     sample = _draw(items.sample(min(1.0, 4 * sample_size / n_items), seed=0), sample_size)
     centres = _fit_centres(to_matrix(sample.toArrow(), search.n_dims), n_cells)
+    checked = materialize(_draw(queries, CALIBRATION_QUERIES))
     filed = materialize(_in_nearest_cells(items, centres, 1).drop("probe"))
-    n_probes = _probes_needed(search, queries, filed, centres, target_recall)
+    item_cells = filed.selectExpr("id as match_id", "cell")
+
+    checked_exclusions = None if excluded is None else excluded.join(checked, "id", "left_semi")
+    truth = search.run(checked, items, checked_exclusions).join(item_cells, "match_id")
+    n_probes = _probes_needed(truth, checked, centres, target_recall)
+    logger.info("Each query visits %d of %d cells", n_probes, n_cells)
+
     probing = _in_nearest_cells(queries, centres, n_probes).drop("probe")
-    return search.merge(search.run_tiles(*_tile_cells(probing, filed, search.block_size(items))))
+    layout = _Layout.measure(probing, filed, search.block_size(items))
+    placed = layout.place(probing, query_block="id")
+    if excluded is not None:
+        barred = layout.place(excluded.join(item_cells, "match_id"), query_block="id", item_block="match_id")
+        placed = placed.unionByName(barred, allowMissingColumns=True)
+    return search.merge(search.run_tiles(placed, layout.place(filed, item_block="id")))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Per cell, its ``query_blocks`` and ``item_blocks``: a crowded cell is tiled as the exact search is."""
+
+    blocks: DataFrame
+
+    @classmethod
+    def measure(cls, queries: DataFrame, items: DataFrame, block_size: int) -> "_Layout":
+        per_side = (
+            vectors.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
+            for name, vectors in (("query_blocks", queries), ("item_blocks", items))
+        )
+        return cls(materialize(DataFrame.join(*per_side, "cell")))
+
+    def place(self, rows: DataFrame, **hashed_by: str) -> DataFrame:
+        """Add the ``tile``. On a side named in ``hashed_by`` a row goes to one block, on the other to all."""
+        placed = rows.join(F.broadcast(self.blocks), "cell")
+        for side in ("query_block", "item_block"):
+            n_blocks = F.col(f"{side}s")
+            block = bucket(hashed_by[side], n_blocks) if side in hashed_by else each_of(n_blocks)
+            placed = placed.withColumn(side, block)
+        return placed.select(*rows.columns, F.concat_ws("/", "cell", "query_block", "item_block").alias("tile"))
 
 
 def _draw(vectors: DataFrame, n: int) -> DataFrame:
@@ -77,35 +120,8 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFr
     return vectors.mapInArrow(add_cells, schema).select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
 
 
-def _probes_needed(
-    search: Search, queries: DataFrame, filed: DataFrame, centres: np.ndarray, target_recall: float
-) -> int:
-    """The number of nearest cells that holds the wanted share of some queries' exact matches."""
-    sample = materialize(_draw(queries, CALIBRATION_QUERIES))
-    last_probe = (
-        search.run(sample, filed.drop("cell"))
-        .join(filed.selectExpr("id as match_id", "cell"), "match_id")
-        .join(_in_nearest_cells(sample, centres, len(centres)), ["id", "cell"])
-        .agg(F.ceil(F.percentile("probe", target_recall)))
-        .first()[0]
-    )
+def _probes_needed(truth: DataFrame, checked: DataFrame, centres: np.ndarray, target_recall: float) -> int:
+    """The number of nearest cells that holds the wanted share of the checked queries' exact matches."""
+    probes = truth.join(_in_nearest_cells(checked, centres, len(centres)), ["id", "cell"])
+    last_probe = probes.agg(F.ceil(F.percentile("probe", target_recall))).first()[0]
     return len(centres) if last_probe is None else last_probe + 1
-
-
-def _tile_cells(queries: DataFrame, items: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``tile``. A crowded cell is cut into blocks on either side, as the exact search is."""
-
-    def blocks_per_cell(vectors: DataFrame, name: str) -> DataFrame:
-        return vectors.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias(name))
-
-    layout = materialize(blocks_per_cell(queries, "query_blocks").join(blocks_per_cell(items, "item_blocks"), "cell"))
-
-    def place(vectors: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            vectors.join(layout, "cell")
-            .withColumn(own, bucket("id", F.col(f"{own}s")))
-            .withColumn(other, each_of(F.col(f"{other}s")))
-            .select(*vectors.columns, F.concat_ws("/", "cell", "query_block", "item_block").alias("tile"))
-        )
-
-    return place(queries, "query_block", "item_block"), place(items, "item_block", "query_block")

@@ -99,7 +99,8 @@ def salted_join(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame |
         for rows, salt in ((dealt, bucket(deal_by, F.col("pieces"))), (copied, each_of(F.col("pieces"))))
     )
     dealt, copied = (rows.repartition(shuffle_width(rows), key, "salt") for rows in sides)
-    return dealt.join(copied, [key, "salt"]).drop("salt")
+    # Spark's size estimate overlooks the copies, so it must not choose a broadcast.
+    return dealt.join(copied.hint("merge"), [key, "salt"]).drop("salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

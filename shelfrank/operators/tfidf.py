@@ -38,10 +38,11 @@ def fit_vocabulary(
 def weigh_terms(terms: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Each text's ``weight`` per vocabulary term: occurrences times idf, scaled to length 1.
 
-    Other terms are dropped before the only shuffle, and a text's window holds at most the vocabulary.
+    A fitted vocabulary has at most ``max_terms`` rows, whatever the data. So it is broadcast, which
+    drops all other terms before any shuffle, and it bounds a text's window.
     """
     raw = (
-        terms.join(vocabulary.select("term", "term_idx", "idf"), "term")
+        terms.join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term")
         .groupBy(key, "term", "term_idx")
         .agg((F.count("*") * F.max("idf")).alias("weight"))
     )

@@ -68,6 +68,12 @@ def interaction_matrix(spark: SparkSession, data_dir: str, output: str | None =
     return indexed.cells
 
 
+def matrix_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and filled share of the interaction matrix, without building its indexes."""
+    cells = cleaning.valid_ratings(Dataset(spark, data_dir).ratings, high=float("inf")).select(*cleaning.PAIR)
+    return matrix.matrix_shape(cells.distinct(), *(cells.select(key).distinct() for key in cleaning.PAIR))
+
+
 def centred_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train ratings less their mean: what the SVD factorises."""
     return matrix.centre_ratings(splitting.holdout(Dataset(spark, data_dir).ratings).train)

@@ -83,6 +83,12 @@ WITH cells AS (
 SELECT user_id, book_id, {_INDEXES}, rating FROM cells
 """
 
+MATRIX_SHAPE = """
+SELECT count(DISTINCT user_id) AS n_rows, count(DISTINCT book_id) AS n_columns,
+       count(DISTINCT (user_id, book_id)) AS n_cells, 100 * n_cells / nullif(n_rows * n_columns, 0) AS filled_pct
+FROM ratings WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND rating >= 1 AND NOT isnan(rating)
+"""
+
 CENTRED_TRAIN_RATINGS = f"""
 WITH {SPLIT}
 SELECT user_id, book_id, avg(rating) OVER () AS global_mean, rating - global_mean AS centred FROM train

@@ -34,6 +34,7 @@ SQL_FORMS = {
     preparation.temporal_split: preparation_sql.SPLIT_RATINGS,
     preparation.user_book_sets: preparation_sql.SEEN_AND_RELEVANT_BOOKS,
     preparation.interaction_matrix: preparation_sql.INDEXED_RATINGS,
+    preparation.matrix_density: preparation_sql.MATRIX_SHAPE,
     preparation.centred_ratings: preparation_sql.CENTRED_TRAIN_RATINGS,
     preparation.tower_examples: preparation_sql.INDEXED_TARGETS,
     preparation.prepare_train_test: preparation_sql.SPLIT_SUMMARY,

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from shelfrank.functions.arrays import best_in_rows, order_in_rows, seeded_normal, sparse_product
+from shelfrank.functions.arrays import best_in_groups, contenders, order_in_rows, seeded_normal, sparse_product
 
 steady = settings(deadline=None, database=None, derandomize=True)
 tied_scores = arrays(
@@ -19,14 +19,15 @@ def obvious_best(row: np.ndarray, k: int) -> list[int]:
 
 @steady
 @given(tied_scores, st.integers(1, 6))
-def test_best_in_rows(scores, k):
-    expected = [
+def test_contenders_include_the_best_of_each_row(scores, k):
+    rows, columns = contenders(scores, k, slack=1e-8, above=0.0)
+    best, ranks = best_in_groups(rows, scores[rows, columns], k)
+    assert list(zip(rows[best], columns[best], ranks)) == [
         (row, column, rank)
         for row in range(len(scores))
         for rank, column in enumerate(obvious_best(scores[row], k), 1)
         if scores[row, column] > 0
     ]
-    assert list(zip(*best_in_rows(scores, k, above=0.0))) == expected
 
 
 @steady

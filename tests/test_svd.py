@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.models import SvdModel
 from shelfrank.operators import shards
+from shelfrank.operators.evaluation import rmse
 from shelfrank.sources.literals import literal_table
 from tests.brute_force import cosines, dense_ratings, dense_vectors, share_among_best
 from tests.building import rating_log
@@ -60,6 +62,19 @@ def test_predictions_fall_back_to_the_mean(model, exact, medium_split):
     assert all(row.prediction == pytest.approx(exact.mean) for row in rows if not row.known)
 
 
+def test_sweep_runs_from_the_mean_to_the_whole_model(model, exact, medium_split):
+    errors = {row.n_factors: row.rmse for row in model.sweep_factors(medium_split.test, [0, 5, 80]).collect()}
+    smaller = SvdModel.fit(medium_split.train, n_factors=5)
+    assert errors == pytest.approx(
+        {
+            0: medium_split.test.agg(rmse(F.lit(exact.mean))).first()[0],
+            5: smaller.predict(medium_split.test).agg(rmse()).first()[0],
+            50: model.predict(medium_split.test).agg(rmse()).first()[0],
+        },
+        abs=2e-4,
+    )
+
+
 def test_lists_hold_the_best_unseen_books(model, exact, medium_split):
     unseen = exact.estimates.where(exact.ratings.isna()).clip(1, 5)
     assert share_among_best(model.recommend(medium_split.train), unseen, 20, tolerance=0.05) > 0.97

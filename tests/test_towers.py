@@ -9,7 +9,7 @@ from shelfrank.models.network import Adam, Tower, clip_norm
 from shelfrank.operators.evaluation import rmse
 from shelfrank.queries.towers import tower_side_features
 from shelfrank.sources.store import latest_version
-from tests.brute_force import best_lists, dense_ratings, dense_vectors, listed
+from tests.brute_force import best_lists, dense_ratings, dense_vectors, listed, share_among_best
 from tests.comparing import assert_same_rows
 
 
@@ -76,6 +76,7 @@ def test_lists_follow_the_vectors(model, medium_split):
     scores = dense_vectors(model.vectors, "user") @ dense_vectors(model.vectors, "book").T
     unseen = scores.where(dense_ratings(medium_split.train).isna())
     assert listed(model.recommend(medium_split.train)) == best_lists(unseen, 20)
+    assert share_among_best(model.recommend(medium_split.train, approximate=True), unseen, 20, tolerance=1e-8) > 0.85
 
 
 def test_side_features_beat_the_mean(spark, small_dir):
