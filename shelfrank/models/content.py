@@ -11,6 +11,7 @@ from shelfrank.operators.matrix import matrix_shape
 from shelfrank.operators.nearest import Search, as_similar_books
 from shelfrank.operators.nearest_approx import search_approximately
 from shelfrank.operators.ordering import top_k
+from shelfrank.operators.partitioning import join_lookup
 from shelfrank.operators.splitting import rows_of_users
 from shelfrank.operators.tfidf import fit_vocabulary, sparse_vectors, weigh_terms
 from shelfrank.operators.votes import Ballot, count_votes
@@ -46,18 +47,13 @@ class ContentModel(FittedModel):
         """
         vector = ["indices", "vector"]
         vectors = materialize(sparse_vectors(self.weights, "book_id"))
-        items = materialize(top_k(vectors, vector, ["id"], top_n + 1))
-        originals = items.where(F.col("rank") == 1).drop("rank")
-        search = Search(self.vocabulary.count(), top_n + 1, positive_only=True)
-        if approximate:
-            matches = search_approximately(search, originals, items.drop("rank"))
-        else:
-            matches = search.run(originals, items.drop("rank"))
-        shared = (
-            vectors.join(originals.withColumnRenamed("id", "original"), vector)
-            .select("id", "original")
-            .join(matches.withColumnRenamed("id", "original"), "original")
-            .where((F.col("id") != F.col("match_id")) & (F.col("score") >= min_similarity))
+        firsts = materialize(top_k(vectors, vector, ["id"], top_n + 1))
+        originals = firsts.where(F.col("rank") == 1).drop("rank")
+        run = search_approximately if approximate else Search.run
+        matches = run(Search(self.vocabulary.count(), top_n + 1, positive_only=True), originals, firsts.drop("rank"))
+        copies = vectors.join(originals.withColumnRenamed("id", "original"), vector).select("id", "original")
+        shared = join_lookup(copies, matches.withColumnRenamed("id", "original"), "original").where(
+            (F.col("id") != F.col("match_id")) & (F.col("score") >= min_similarity)
         )
         return as_similar_books(top_k(shared, ["id"], best_first("score", "match_id"), top_n))
 

@@ -46,7 +46,8 @@ class FactorModel(FittedModel, ABC):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add whether reader and book are both ``known``, and the ``prediction``, or else the default."""
-        return self._with_vectors(pairs).select(*pairs.columns, "known", self._prediction(self.n_factors).alias("prediction"))
+        prediction = self._prediction(self.n_factors).alias("prediction")
+        return self._with_vectors(pairs).select(*pairs.columns, "known", prediction)
 
     def recommend(
         self,

@@ -109,7 +109,8 @@ class _Network:
         return cls(sizes, {entity: Tower.initial(sizes[entity], random).weights for entity in ENTITIES})
 
     def with_weights(self, joined: np.ndarray) -> "_Network":
-        return _Network(self.sizes, dict(zip(ENTITIES, np.split(joined.astype(np.float32), [len(self.weights["user"])]))))
+        per_tower = np.split(joined.astype(np.float32), [len(self.weights["user"])])
+        return _Network(self.sizes, dict(zip(ENTITIES, per_tower)))
 
     def tower(self, entity: str) -> Tower:
         return Tower(self.sizes[entity], self.weights[entity])

@@ -1,4 +1,4 @@
-"""Judging ranked lists and predicted ratings against held-out ratings.
+"""Measuring ranked lists and predicted ratings against held-out ratings.
 
 Only hits carry information, so lists are reduced to their hits by one join and everything else is
 computed from those. Readers without a relevant book are left out; those without a hit count as 0.

@@ -35,7 +35,13 @@ DENSE_CELLS = 6_000_000
 
 PAIR_FIELDS = [("user_id", pa.int64()), ("book_id", pa.int64())]
 NEIGHBOUR_SCHEMA = pa.schema(
-    [*PAIR_FIELDS, ("place", pa.int32()), ("other_id", pa.int64()), ("similarity", pa.float64()), ("rating", pa.float64())]
+    [
+        *PAIR_FIELDS,
+        ("place", pa.int32()),
+        ("other_id", pa.int64()),
+        ("similarity", pa.float64()),
+        ("rating", pa.float64()),
+    ]
 )
 SCORE_SCHEMA = pa.schema([*PAIR_FIELDS, ("score", pa.float64())])
 
@@ -86,10 +92,9 @@ def score_catalogue(
     candidates = rows.select("book_id", "centre", "other_ids", "similarities", each_of(n_user_blocks).alias("block"))
     candidates = candidates.withColumn("tile", F.col("block") * n_book_blocks + bucket("book_id", n_book_blocks))
     n_tiles = n_user_blocks * n_book_blocks
-    return (
-        by_tile(readers, n_tiles)
-        .cogroup(by_tile(candidates, n_tiles))
-        .applyInArrow(lambda left, right: _score_tile(left, right, k, top_n, exclude_seen), from_arrow_schema(SCORE_SCHEMA))
+    tiles = by_tile(readers, n_tiles).cogroup(by_tile(candidates, n_tiles))
+    return tiles.applyInArrow(
+        lambda left, right: _score_tile(left, right, k, top_n, exclude_seen), from_arrow_schema(SCORE_SCHEMA)
     )
 
 

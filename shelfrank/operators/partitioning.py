@@ -16,6 +16,9 @@ MAX_TASKS = 100_000
 # Narrow rows, such as ratings, that one task sorts comfortably.
 ROWS_PER_TASK = 4_000_000
 
+# Up to this many hot keys are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def parallelism(rows: DataFrame) -> int:
     """The number of tasks that keeps every core of the cluster busy."""
@@ -135,8 +138,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 def _measure_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[int, DataFrame | None]:
     sizes = rows.dropna(subset=list(keys)).groupBy(*keys).count()
-    n_rows, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-    if largest <= limit:
-        return n_rows, None
-    hot = sizes.where(F.col("count") > limit).select(*keys, F.ceil(F.col("count") / limit).alias("pieces"))
-    return n_rows, materialize(hot)
+    is_hot = F.col("count") > limit
+    n_rows, n_hot = sizes.agg(F.sum("count"), F.count_if(is_hot)).first()
+    if n_hot == 0:
+        return n_rows or 0, None
+    hot = materialize(sizes.where(is_hot).select(*keys, F.ceil(F.col("count") / limit).alias("pieces")))
+    return n_rows, F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot

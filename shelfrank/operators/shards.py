@@ -6,24 +6,26 @@ id, and the sums go back to the shards that sent them: a sparse all-reduce made
 No vector table is broadcast or collected, and a book that everyone rated costs one vector per shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.functions.arrays import rows_as_lists, sparse_product
+from shelfrank.functions.arrays import as_lists, flat, lengths, rows_as_lists, sparse_product, starts
 from shelfrank.operators.partitioning import bucket, by_tile, hot_groups, n_pieces, with_pieces
 from shelfrank.sources.scratch import ScratchArea
 
 # Vectors travel in parcels: one row for all those of a ``kind`` between a shard and the ``owner``
 # that adds up their ids.
-PARCEL_DDL = "kind string, shard int, owner int, ids binary, counts binary, vectors binary"
+PARCEL_DDL = "kind string, shard int, owner int, ids array<long>, counts array<long>, vectors binary"
+LABELS = ["kind", "shard", "owner"]
 
 # Small inputs are still spread over a few shards, as long as each gets this many ratings.
 SMALL_INPUT_SHARDS = 8
@@ -37,7 +39,7 @@ GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vectors(NamedTuple):
-    """A vector for each of some ascending ids, with the number of ratings that stand behind it."""
+    """A vector for each of some ids, with the number of ratings that stand behind it."""
 
     ids: np.ndarray
     counts: np.ndarray
@@ -48,6 +50,10 @@ class Vectors(NamedTuple):
         """A shard's contribution to a total that belongs to no reader or book."""
         return cls(np.zeros(1, np.int64), np.ones(1, np.int64), values.reshape(1, -1))
 
+    def take(self, positions: np.ndarray) -> "Vectors":
+        """The entries at the given positions."""
+        return Vectors(*(array[positions] for array in self))
+
     def means(self) -> np.ndarray:
         """Of sums of ``Side.send_for_mean``: each id's mean vector, weighted by the shards' ratings."""
         return self.values / self.counts[:, None]
@@ -130,12 +136,7 @@ class ShardedRatings:
             in_order = cells.sort_by([("user_id", "ascending"), ("book_id", "ascending")])
             shard = Shard(cells["shard"][0].as_py(), in_order)
             results = work(shard, {} if received is None else _add_up(received.to_batches()))
-            sent = [
-                _pack(kind, shard.number, owner, part)
-                for kind, vectors in results.items()
-                for owner, part in _split_by_owner(vectors, n_owners)
-            ]
-            return pa.Table.from_batches(sent).combine_chunks()
+            return pa.concat_tables(_post(kind, shard.number, vectors, n_owners) for kind, vectors in results.items())
 
         shards = by_tile(self.cells, self.n_shards, "shard")
         if parcels is None:
@@ -161,60 +162,64 @@ class ShardedRatings:
         return _add_up(terms.toArrow().to_batches())[kind].values[0]
 
 
-def _split_by_owner(vectors: Vectors, n_owners: int) -> Iterator[tuple[int, Vectors]]:
-    owners = ((vectors.ids.astype(np.uint64) * GOLDEN_MULTIPLIER) >> np.uint64(32)) % np.uint64(n_owners)
-    order = np.argsort(owners, kind="stable")
-    numbers, first = np.unique(owners[order], return_index=True)
-    for number, members in zip(numbers, np.split(order, first[1:])):
-        yield int(number), Vectors(*(array[members] for array in vectors))
-
-
-def _pack(kind: str, shard: int, owner: int, vectors: Vectors) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "kind": [kind],
-            "shard": pa.array([shard], pa.int32()),
-            "owner": pa.array([owner], pa.int32()),
-            "ids": [vectors.ids.tobytes()],
-            "counts": [vectors.counts.tobytes()],
-            "vectors": [vectors.values.astype(np.float64, copy=False).tobytes()],
-        }
+def _post(kind: str, shard: int, vectors: Vectors, n_owners: int) -> pa.Table:
+    """A shard's vectors as one parcel for each owner of some of them."""
+    owner_of = ((vectors.ids.astype(np.uint64) * GOLDEN_MULTIPLIER) >> np.uint64(32)) % np.uint64(n_owners)
+    owners, sizes = np.unique(owner_of.astype(np.int32), return_counts=True)
+    labels = pa.table({"kind": pa.repeat(kind, len(owners)), "shard": np.full_like(owners, shard), "owner": owners})
+    return _pack(labels, sizes, vectors.take(np.argsort(owner_of, kind="stable")))
+
+
+def _pack(labels: pa.Table, sizes: np.ndarray, vectors: Vectors) -> pa.Table:
+    """Parcels with the given labels that hold consecutive runs of the vectors."""
+    values = np.ascontiguousarray(vectors.values, np.float64)
+    offsets = (np.append(starts(sizes), len(values)) * values[0].nbytes).astype(np.int32)
+    as_bytes = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    return (
+        labels.select(LABELS)
+        .append_column("ids", as_lists(vectors.ids, sizes))
+        .append_column("counts", as_lists(vectors.counts, sizes))
+        .append_column("vectors", as_bytes)
     )
 
 
-def _unpack(parcel: dict) -> Vectors:
-    ids, counts = np.frombuffer(parcel["ids"], np.int64), np.frombuffer(parcel["counts"], np.int64)
-    return Vectors(ids, counts, np.frombuffer(parcel["vectors"]).reshape(len(ids), -1))
+def _unpack(parcels: pa.Table) -> Vectors:
+    ids, as_bytes = flat(parcels["ids"]), b"".join(parcel.as_buffer() for parcel in parcels["vectors"])
+    return Vectors(ids, flat(parcels["counts"]), np.frombuffer(as_bytes).reshape(len(ids), -1))
+
+
+def _by_kind(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    for batch in batches:
+        kinds = batch["kind"].unique()
+        for kind in kinds:
+            yield kind.as_py(), pa.table(batch if len(kinds) == 1 else batch.filter(pc.equal(batch["kind"], kind)))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> dict[str, Vectors]:
+def _add_up(batches: Iterable[pa.RecordBatch]) -> dict[str, Vectors]:
     """Sums by kind and id. Only the running sums and one batch of parcels are in memory at a time."""
     sums = {}
-    for batch in batches:
-        terms = {}
-        for parcel in batch.to_pylist():
-            terms.setdefault(parcel["kind"], []).append(_unpack(parcel))
-        for kind, parts in terms.items():
-            ids, counts, values = map(np.concatenate, zip(*parts, *([sums[kind]] if kind in sums else [])))
-            distinct, positions = np.unique(ids, return_inverse=True)
-            added = sparse_product(positions, np.arange(len(ids)), np.ones(len(ids)), values)
-            sums[kind] = Vectors(distinct, np.bincount(positions, counts).astype(np.int64), added)
+    for kind, parcels in _by_kind(batches):
+        sums[kind] = _add(sums.get(kind), _unpack(parcels))
     return sums
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    senders = []
+def _add(sums: Vectors | None, terms: Vectors) -> Vectors:
+    ids, counts, values = terms if sums is None else map(np.concatenate, zip(sums, terms))
+    distinct, positions = np.unique(ids, return_inverse=True)
+    added = sparse_product(positions, np.arange(len(ids)), np.ones(len(ids)), values)
+    return Vectors(distinct, np.bincount(positions, counts).astype(np.int64), added)
 
-    def noting_senders() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            senders.extend(batch.select(["kind", "shard", "owner", "ids"]).to_pylist())
-            yield batch
 
-    sums = _add_up(noting_senders())
-    for sender in senders:
-        vectors = sums[sender["kind"]]
-        asked = np.searchsorted(vectors.ids, np.frombuffer(sender["ids"], np.int64))
-        yield _pack(sender["kind"], sender["shard"], sender["owner"], Vectors(*(array[asked] for array in vectors)))
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, requests = {}, []
+    for kind, parcels in _by_kind(batches):
+        terms = _unpack(parcels)
+        sums[kind] = _add(sums.get(kind), terms)
+        # Copies, because a view would keep the whole batch in memory.
+        labels = parcels.select(LABELS).take(np.arange(parcels.num_rows))
+        requests.append((kind, labels, lengths(parcels["ids"]), terms.ids.copy()))
+    for kind, labels, sizes, ids in requests:
+        yield from _pack(labels, sizes, sums[kind].take(np.searchsorted(sums[kind].ids, ids))).to_batches()
 
 
 def _means_as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,4 +230,4 @@ def _means_as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _merge(parcels: pa.Table) -> pa.Table:
     shard = parcels["shard"][0].as_py()
-    return pa.Table.from_batches(_pack(kind, shard, 0, sums) for kind, sums in _add_up(parcels.to_batches()).items())
+    return pa.concat_tables(_post(kind, shard, sums, 1) for kind, sums in _add_up(parcels.to_batches()).items())

@@ -1,5 +1,6 @@
 """Holding out the end of each reader's history, and sampling readers for quick experiments."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import LIKED_RATING
 from shelfrank.operators.cleaning import PAIR, RATING_COLUMNS, current_ratings
 from shelfrank.operators.ordering import running_totals
-from shelfrank.operators.partitioning import separate_hot
+from shelfrank.operators.partitioning import join_lookup, separate_hot
 from shelfrank.sources.scratch import materialize
 
 TRAIN_RATIO = 0.8
 
 
 class Holdout(NamedTuple):
-    """Ratings to fit on, and the later ratings of the same readers to judge by."""
+    """Ratings to fit on, and the later ratings of the same readers to test on."""
 
     train: DataFrame
     test: DataFrame
@@ -50,9 +51,12 @@ def label_split(log: DataFrame, train_ratio: float = TRAIN_RATIO) -> DataFrame:
     return placed.select(*RATING_COLUMNS, "user_pos", F.when(in_train, "train").otherwise("test").alias("split"))
 
 
-def holdout(log: DataFrame, train_ratio: float = TRAIN_RATIO) -> Holdout:
-    """Clean and split the log once; both parts can then be read any number of times."""
-    labelled = materialize(label_split(log, train_ratio).drop("user_pos"))
+def holdout(log: DataFrame, train_ratio: float = TRAIN_RATIO, keep: Sequence[str] = ()) -> Holdout:
+    """Clean and split the log once; both parts can then be read any number of times.
+
+    They hold reader, book and rating, and ``seq`` or ``date_added`` only if named in ``keep``.
+    """
+    labelled = materialize(label_split(log, train_ratio).select(*PAIR, "rating", *keep, "split"))
     return Holdout(*(labelled.where(F.col("split") == part).drop("split") for part in Holdout._fields))
 
 
@@ -79,4 +83,4 @@ def rows_of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     """All rows of the given readers, unchanged; every row if ``users`` is None."""
     if users is None:
         return rows
-    return rows.join(users.select("user_id"), "user_id", "left_semi").select(*rows.columns)
+    return join_lookup(rows, users.select("user_id"), "user_id", "left_semi").select(*rows.columns)

@@ -59,8 +59,10 @@ def tag_counts(books: DataFrame, book_tags: DataFrame) -> DataFrame:
     return join_lookup(books, counts, "ext_book_id").select("book_id", "tag_diversity", "n_distinct_tags")
 
 
-def text_profiles(books: DataFrame, links: DataFrame, text_column: str = "original_title") -> DataFrame:
-    """Every book's ``text_profile``: its title, then the names of its ``named_links`` in link order."""
+def text_profiles(books: DataFrame, links: DataFrame | None, text_column: str = "original_title") -> DataFrame:
+    """Every book's ``text_profile``: its title, then the names of its ``named_links``, if given, in link order."""
+    if links is None:
+        return books.select("book_id", F.coalesce(strip(text_column), F.lit("")).alias("text_profile"))
     tag_text = F.array_join(_in_link_order("tag_name")["tag_name"], " ")
     tag_texts = links.groupBy("ext_book_id").agg(tag_text.alias("tag_text"))
     profile = strip(F.concat_ws(" ", strip(text_column), "tag_text"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.functions.text import tokenize
 from shelfrank.operators.ordering import sliced_totals
-from shelfrank.operators.partitioning import hot_groups, parallelism
+from shelfrank.operators.partitioning import hot_groups, shuffle_width
 from shelfrank.operators.tags import named_links, profile_pieces, text_profiles
 
 
@@ -63,7 +63,7 @@ class TermSplitter:
         )
 
     def _split_whole_profiles(self, books: DataFrame, links: DataFrame) -> DataFrame:
-        profiles = text_profiles(books, links).repartition(parallelism(books), "book_id")
+        profiles = text_profiles(books, links).repartition(shuffle_width(books), "book_id")
         return self.split_texts(profiles, "book_id", "text_profile")
 
     @property

@@ -20,7 +20,15 @@ from shelfrank.functions.numeric import MIN_RATING, best_first
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.lists import best_books
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import bucket, by_tile, hot_groups, n_pieces, parallelism, salted_join, separate_hot
+from shelfrank.operators.partitioning import (
+    bucket,
+    by_tile,
+    hot_groups,
+    n_pieces,
+    parallelism,
+    salted_join,
+    separate_hot,
+)
 from shelfrank.sources.scratch import materialize
 
 LIST_SCHEMA = pa.schema(
@@ -67,7 +75,9 @@ def count_votes(ballot: Ballot, history: DataFrame, neighbours: DataFrame, top_n
     return found.unionByName(count_votes_by_joins(ballot, readers.hot, unpacked, top_n, exclude_seen))
 
 
-def count_votes_by_joins(ballot: Ballot, history: DataFrame, neighbours: DataFrame, top_n: int, exclude_seen: bool) -> DataFrame:
+def count_votes_by_joins(
+    ballot: Ballot, history: DataFrame, neighbours: DataFrame, top_n: int, exclude_seen: bool
+) -> DataFrame:
     """The same with one row per vote, for histories and neighbour lists of any length."""
     voters = history.where(F.col("rating") >= ballot.min_rating)
     votes = salted_join(voters, neighbours, "book_id", hot_groups(voters, ["book_id"]), deal_by="user_id")

@@ -26,14 +26,16 @@ def update_book_figures(update: Update) -> None:
         return F.sum(new - old).cast(EXACT)
 
     changes = update.changes.groupBy("book_id").agg(
-        F.count_if(F.col("old_rating").isNull()).alias("n_ratings"), change(1).alias("total"), change(2).alias("squares")
+        F.count_if(F.col("old_rating").isNull()).alias("n_ratings"),
+        change(1).alias("total"),
+        change(2).alias("squares"),
     )
     n, total, squares = (F.col(name).cast("double") for name in ("n_ratings", "total", "squares"))
     variance = safe_divide(n * squares - total * total, n * (n - 1))
     figures = (
         update.with_stored("book_figures", ["book_id"], changes)
         .groupBy("book_id")
-        .agg(F.sum("n_ratings").alias("n_ratings"), *(F.sum(name).cast(EXACT).alias(name) for name in ("total", "squares")))
+        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in changes.drop("book_id").dtypes))
         .withColumns({"mean_rating": total / n, "rating_std": F.sqrt(F.greatest(variance, F.lit(0.0)))})
         .withColumn("score", stars_to_unit("mean_rating"))
     )
@@ -80,7 +82,9 @@ def update_hybrid_weights(update: Update, heads: DataFrame, start: Weights) -> N
     the average of all models. It depends on totals only, so batching does not change the last version.
     """
     table = update.table("weight_versions", ["version", "model_name"])
-    evidence = _list_changes(update.changes, heads).selectExpr("model_name", "n_relevant as n_chances", "n_hits", "gain")
+    evidence = _list_changes(update.changes, heads).selectExpr(
+        "model_name", "n_relevant as n_chances", "n_hits", "gain"
+    )
     if table.exists():
         evidence = evidence.unionByName(table.read().where(f"version = {update.step - 1}").select(*evidence.columns))
     totals = evidence.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in evidence.columns[1:]))

@@ -26,6 +26,7 @@ class Update:
     changes: DataFrame
     store: Store
     step: int
+    scratch: ScratchArea
 
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
         """A table that reads as it was before this merge, and whose writes belong to this merge."""
@@ -43,7 +44,8 @@ class Update:
         ledger, new = self.table(LEDGER, PAIR), self.changes.select(*RATING_COLUMNS)
         if not ledger.exists():
             return new
-        return ledger.read(matching=new.select("user_id").distinct()).join(new, PAIR, "left_anti").unionByName(new)
+        readers = self.scratch.materialize(new.select("user_id").distinct())
+        return ledger.read(matching=readers).join(new, PAIR, "left_anti").unionByName(new)
 
 
 def merge_delivery(delivery: DataFrame, store: Store, derived: Sequence[Callable[[Update], None]] = ()) -> None:
@@ -53,7 +55,7 @@ def merge_delivery(delivery: DataFrame, store: Store, derived: Sequence[Callable
         changes = scratch.materialize(_changes(current_ratings(delivery), ledger))
         if ledger.exists() and changes.isEmpty():
             return
-        update = Update(changes, store, ledger.last_step() + 1)
+        update = Update(changes, store, ledger.last_step() + 1, scratch)
         for refresh in derived:
             refresh(update)
         update.table(LEDGER, PAIR).upsert(changes.select(*RATING_COLUMNS))

@@ -38,7 +38,9 @@ def ingest_rating_files(lines: DataFrame, store: Store) -> DataFrame:
     with ScratchArea(store.spark) as scratch:
         headers = scratch.materialize(read_headers(lines))
         parsed = scratch.materialize(parse_lines(lines, headers))
-        counts = parsed.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count_if(~readable).alias("n_rejected"))
+        counts = parsed.groupBy("file_name").agg(
+            F.count("*").alias("n_rows"), F.count_if(~readable).alias("n_rejected")
+        )
         files = headers.select("file_name", "usable", "n_columns").join(counts, "file_name", "left")
         store.table("feed_ratings", LINE).upsert(parsed.where(readable).select(*LINE, *VALUE_FORMATS))
         store.table("quarantine", LINE).upsert(parsed.where(~readable).select(*LINE, "status", "line_text"))

@@ -58,7 +58,7 @@ def model_stages(
         "content": lambda: fit_content(data, settings.max_terms),
         "cf": lambda: ItemBasedModel.fit(train, settings.similarity, settings.n_neighbours),
         "svd": lambda: SvdModel.fit(train, settings.n_factors),
-        "tower": lambda: TwoTowerModel.fit(train, settings.tower, progress=Store(store.spark, store.path("tower_epochs"))),
+        "tower": lambda: TwoTowerModel.fit(train, settings.tower, progress=store.child("tower_epochs")),
     }
 
     def stage(name: str) -> FittedModel:
@@ -104,4 +104,5 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
         ("svd", *found["train"], svd.n_factors, *found["svd"]),
         ("tower", *found["train"], tower.n_factors, *found["tower"]),
     ]
-    return literal_table(train.sparkSession, rows, "model string, n_books long, n_users long, n_dims int, figure double")
+    columns = "model string, n_books long, n_users long, n_dims int, figure double"
+    return literal_table(train.sparkSession, rows, columns)

@@ -4,7 +4,7 @@ from shelfrank.queries.shared_sql import KEPT, LISTS, SPLIT
 
 
 def measures(ks: list[int]) -> str:
-    """``measures`` per judged reader, model and cutoff, from ``lists`` and ``models``."""
+    """``measures`` per reader with relevant books, model and cutoff, from ``lists`` and ``models``."""
     return f"""
 hits AS (
     SELECT user_id, model_name, rank, row_number() OVER (PARTITION BY user_id, model_name ORDER BY rank) AS so_far
@@ -15,7 +15,7 @@ measures AS (
            coalesce(sum(1 / log2(rank + 1)), 0)
                / list_sum(list_transform(generate_series(1, least(k, n_relevant)), lambda i: 1 / log2(i + 1))) AS ndcg,
            coalesce(avg(so_far / rank), 0) AS "map"
-    FROM (SELECT *, unnest({ks}) AS k FROM judged, models) c
+    FROM (SELECT *, unnest({ks}) AS k FROM liking_users, models) c
          LEFT JOIN hits h ON h.user_id = c.user_id AND h.model_name = c.model_name AND rank <= k
     GROUP BY c.user_id, c.model_name, k, n_relevant)"""
 
@@ -39,7 +39,8 @@ sizes AS (SELECT user_id, count(*) AS n_train FROM train GROUP BY user_id)
 SELECT model_name,
        CASE WHEN n_train IS NULL THEN 'new' WHEN n_train <= threshold THEN 'cold' ELSE 'active' END AS segment,
        count(*) AS n_users, count(rank) AS n_served, avg("precision") AS "precision", avg(recall) AS recall
-FROM measures LEFT JOIN sizes USING (user_id) LEFT JOIN (SELECT * FROM lists WHERE rank = 1) USING (user_id, model_name),
+FROM measures LEFT JOIN sizes USING (user_id)
+     LEFT JOIN (SELECT * FROM lists WHERE rank = 1) USING (user_id, model_name),
      (SELECT greatest(1, floor(median(n_train) / 4)) AS threshold FROM sizes)
 GROUP BY ALL
 """

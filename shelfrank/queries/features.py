@@ -52,7 +52,7 @@ def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the supplied candidates: similarity to the reader's train history, its size and its recency."""
     data = Dataset(spark, data_dir)
-    train = holdout(data.ratings).train
+    train = holdout(data.ratings, keep=["date_added"]).train
     candidates = data.model_lists.select(*PAIR).distinct()
     return features.describe_pairs(ItemBasedModel.fit(train).similarity_to_history(candidates, train), train)
 

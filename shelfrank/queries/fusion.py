@@ -46,7 +46,8 @@ def fusion_model_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fusion_recall_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test recall at 10 of the standard weights, and of each weight raised or lowered by a tenth."""
-    return _test_recall(Dataset(spark, data_dir)).evaluate({"start": SUPPLIER_WEIGHTS, **single_moves(SUPPLIER_WEIGHTS)})
+    weight_sets = {"start": SUPPLIER_WEIGHTS, **single_moves(SUPPLIER_WEIGHTS)}
+    return _test_recall(Dataset(spark, data_dir)).evaluate(weight_sets)
 
 
 def fusion_weight_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -60,8 +60,8 @@ weight_sets AS (
 {fused("lists", "weight_sets")},
 found AS (
     SELECT weight_set, sum(1 / n_relevant) AS total
-    FROM fused JOIN relevant USING (user_id, book_id) JOIN judged USING (user_id) GROUP BY weight_set)
+    FROM fused JOIN relevant USING (user_id, book_id) JOIN liking_users USING (user_id) GROUP BY weight_set)
 SELECT weight_set, n_users, coalesce(total, 0) / nullif(n_users, 0) AS recall
-FROM (SELECT DISTINCT weight_set, (SELECT count(*) FROM judged) AS n_users FROM weight_sets)
+FROM (SELECT DISTINCT weight_set, (SELECT count(*) FROM liking_users) AS n_users FROM weight_sets)
      LEFT JOIN found USING (weight_set)
 """

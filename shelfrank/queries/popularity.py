@@ -30,7 +30,8 @@ def popularity_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, split, recommend by popularity, and measure the lists at 5, 10 and 20."""
     split = holdout(Dataset(spark, data_dir).ratings)
     lists = stack_lists({"popularity": PopularityModel.fit(split.train).recommend(split.train, split.test_users)})
-    metrics = mean_metrics(lists, split.relevant, literal_table(spark, [("popularity",)], "model_name string"), (5, 10, 20))
+    models = literal_table(spark, [("popularity",)], "model_name string")
+    metrics = mean_metrics(lists, split.relevant, models, ks=(5, 10, 20))
     return metrics.where("n_users > 0").drop("model_name")
 
 

@@ -29,7 +29,7 @@ train AS (SELECT * FROM labelled WHERE split = 'train'),
 test AS (SELECT * FROM labelled WHERE split = 'test'),
 test_users AS (SELECT DISTINCT user_id FROM test),
 relevant AS (SELECT user_id, book_id FROM test WHERE rating >= 4),
-judged AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY ALL)"""
+liking_users AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY ALL)"""
 
 TAG_NAMES = """
 tag_names AS (

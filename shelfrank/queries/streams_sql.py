@@ -36,10 +36,10 @@ GROUP BY ALL
 LIST_HITS_IN_DELIVERY = f"""
 WITH {kept("new_ratings")}, {LISTS},
 liked AS (SELECT user_id, book_id, rating FROM kept WHERE rating >= 4),
-judged AS (SELECT user_id, count(*) AS n_relevant FROM liked GROUP BY user_id),
+liking_users AS (SELECT user_id, count(*) AS n_relevant FROM liked GROUP BY user_id),
 per_list AS (
     SELECT user_id, model_name, n_relevant, count(rating) AS hits
-    FROM lists JOIN judged USING (user_id) LEFT JOIN liked USING (user_id, book_id) WHERE rank <= 10 GROUP BY ALL)
+    FROM lists JOIN liking_users USING (user_id) LEFT JOIN liked USING (user_id, book_id) WHERE rank <= 10 GROUP BY ALL)
 SELECT model_name, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
        avg(hits / 10) AS "precision", avg(hits / n_relevant) AS recall
 FROM models LEFT JOIN per_list USING (model_name) GROUP BY model_name
@@ -47,7 +47,8 @@ FROM models LEFT JOIN per_list USING (model_name) GROUP BY model_name
 
 LISTS_WITHOUT_DELIVERED_BOOKS = f"""
 WITH {LISTS},
-remaining AS (SELECT user_id, model_name, rank AS place, book_id FROM lists ANTI JOIN new_ratings USING (user_id, book_id))
+remaining AS (
+    SELECT user_id, model_name, rank AS place, book_id FROM lists ANTI JOIN new_ratings USING (user_id, book_id))
 SELECT user_id, model_name, (row_number() OVER (PARTITION BY user_id, model_name ORDER BY place))::INT AS rank, book_id
 FROM remaining QUALIFY rank <= 10
 """

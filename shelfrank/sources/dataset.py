@@ -86,7 +86,9 @@ class Dataset:
         return stored if StoredTable(stored).exists() else None
 
 
-def read_stream(spark: SparkSession, path: str, table: str = "ratings", files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, table: str = "ratings", files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive under ``path``, with a table's declared schema, in bounded batches."""
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     return spark.readStream.schema(SCHEMAS[table].ddl).options(**bound).parquet(path)

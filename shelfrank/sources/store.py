@@ -158,6 +158,10 @@ class Store:
         """The location of an entry."""
         return (self.folder / name).path
 
+    def child(self, name: str) -> "Store":
+        """A store of its own inside this one."""
+        return Store(self.spark, self.path(name))
+
     def table(self, name: str, keys: Sequence[str] = (), step: int | None = None) -> StoredTable:
         """The table of that name, written or not."""
         return StoredTable(self.folder / name, keys, step)

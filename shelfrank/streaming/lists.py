@@ -1,4 +1,4 @@
-"""Streams that judge and adjust served lists by the ratings that arrive afterwards.
+"""Streams that measure and adjust served lists by the ratings that arrive afterwards.
 
 ``supplied`` is a static table of lists with ``list_pos``. ``interval`` is explained in ``running.start``.
 """
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.fusion import Weights
 from shelfrank.operators.lists import LIST, list_heads
-from shelfrank.operators.splitting import rows_of_users
 from shelfrank.plans.derived import update_hybrid_weights, update_list_metrics
 from shelfrank.plans.ledger import merge_delivery
 from shelfrank.sources.scratch import ScratchArea
@@ -52,8 +51,8 @@ def keep_lists_unseen(
         with ScratchArea(store.spark) as scratch:
             rated = scratch.materialize(batch.select(*PAIR).distinct().join(supplied, PAIR, "left_semi"))
             struck.upsert(rated)
-            readers = rated.select("user_id").distinct()
-            entries = rows_of_users(supplied, readers)
+            readers = scratch.materialize(rated.select("user_id").distinct())
+            entries = supplied.join(readers, "user_id", "left_semi")
             refilled = _one_row_per_list(list_heads(entries, top_n, seen=struck.read(matching=readers)))
             # A list that has run out is stored without books, which takes its old ones away.
             served.upsert(entries.select(*LIST).distinct().join(refilled, LIST, "left"))

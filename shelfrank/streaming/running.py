@@ -17,7 +17,9 @@ def start(writer: DataStreamWriter, store: Store, interval: str | None) -> Strea
     return writer.option("checkpointLocation", store.path("stream_progress")).trigger(**trigger).start()
 
 
-def start_batches(stream: DataFrame, handle: Callable[[DataFrame], None], store: Store, interval: str | None) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame], None], store: Store, interval: str | None
+) -> StreamingQuery:
     """Give ``handle`` each batch's new or updated rows. It must do no harm when a batch comes twice."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     return start(writer, store, interval)

@@ -63,7 +63,8 @@ def test_search_ends_where_no_move_helps(spark, medium_dir, medium_split):
     tuned = search_weights(objective, SUPPLIER_WEIGHTS)
     assert sum(tuned.weights.values()) == pytest.approx(1)
     assert 1 < tuned.n_steps < 30 and tuned.best_recall > tuned.start_recall
-    assert all(row.recall <= tuned.best_recall + 1e-12 for row in objective.evaluate(single_moves(tuned.weights)).collect())
+    neighbours = objective.evaluate(single_moves(tuned.weights)).collect()
+    assert all(row.recall <= tuned.best_recall + 1e-12 for row in neighbours)
     fused = stack_lists({"fused": fuse(heads, tuned.weights)})
     measured = mean_metrics(fused, medium_split.relevant, model_names(fused), ks=[10]).first()
     assert measured.recall == pytest.approx(tuned.best_recall)

@@ -86,7 +86,8 @@ def test_metrics_agree_with_lists_and_tuning(run):
     ],
 )
 def test_lists_of_stored_models_are_exact(run, awkward_dir, name, sql):
-    assert_same_rows(run.read("lists").where(F.col("model_name") == name).select(*LIST_COLUMNS), run_sql(sql, awkward_dir))
+    lists = run.read("lists").where(F.col("model_name") == name)
+    assert_same_rows(lists.select(*LIST_COLUMNS), run_sql(sql, awkward_dir))
 
 
 def test_stored_models_are_described(run, awkward_dir):

@@ -82,8 +82,7 @@ def test_files_are_ingested_once_and_bad_lines_quarantined(spark, store):
     first = [("a", 0, "book_id,user_id,date_added"), ("a", 1, "2,1,2024-01-02 03:04:05"), ("a", 2, "two,1,")]
     ingest_rating_files(table(spark, "rating_lines", first), store)
     ingest_rating_files(table(spark, "rating_lines", [*first, ("b", 5, "user_id")]), store)
-    assert store.read("feed_ratings").toArrow().to_pylist() == [
-        dict(file_name="a", line_no=1, user_id=1, book_id=2, rating=None, date_added=datetime(2024, 1, 2, 3, 4, 5, 0, UTC))
-    ]
+    (accepted,) = store.read("feed_ratings").toArrow().to_pylist()
+    assert list(accepted.values()) == ["a", 1, 1, 2, None, datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC)]
     assert store.read("quarantine").collect() == [("a", 2, "bad_value", "two,1,")]
     assert sorted(store.read("feed_files").collect()) == [("a", True, 3, 2, 1), ("b", False, 1, 0, 0)]
