@@ -24,12 +24,15 @@ class ObservedFactorModel(FactorModel):
     def fit(
         cls, train: DataFrame, n_factors: int = 50, regularization: float = 0.1, iterations: int = 6, seed: int = 42
     ) -> "ObservedFactorModel":
-        """Fit with MLlib, which takes 32-bit ids and is therefore given contiguous indexes."""
-        n_ratings, mean = train.agg(F.count("*"), F.avg("rating")).first()
+        """Fit with MLlib, which takes 32-bit ids and is therefore given contiguous indexes.
+
+        ``regularization`` is relative to the ratings' deviation, so that it never outweighs their signal.
+        """
+        n_ratings, mean, spread = train.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
         if n_ratings == 0:
             return cls(literal_table(train.sparkSession, [], VECTOR_DDL), n_factors, NEUTRAL_RATING)
         matrix = index_ratings(_in_pieces(train))
-        als = ALS(rank=n_factors, regParam=regularization, maxIter=iterations, seed=seed)
+        als = ALS(rank=n_factors, regParam=regularization * (spread or 1.0), maxIter=iterations, seed=seed)
         als.setUserCol("user_idx").setItemCol("book_idx")
         als.setNumBlocks(max(parallelism(train), n_pieces(n_ratings, 10 * limits.SHARD_RATINGS.of(train))))
         fitted = als.fit(matrix.cells)

@@ -1,7 +1,7 @@
 """What all recommenders have in common: the shape of their lists, and how they are stored."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,10 @@ class Recommender(ABC):
 class FittedModel(Recommender, ABC):
     """A recommender whose fields are tables and plain parameters, and which can therefore be stored."""
 
+    def with_options(self, **options) -> Self:
+        """The same fitted tables with other scoring parameters, such as ``approximate=True``."""
+        return replace(self, **options)
+
     def save(self, path: str) -> Self:
         """Store the model as a new version under ``path``, and return it backed by the stored tables."""
         values = {field.name: getattr(self, field.name) for field in fields(self)}

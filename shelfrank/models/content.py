@@ -20,7 +20,10 @@ from shelfrank.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ContentModel(FittedModel):
-    """TF-IDF vectors of all catalogue books. It needs no ratings, so it also covers unrated books."""
+    """TF-IDF vectors of all catalogue books. It needs no ratings, so it also covers unrated books.
+
+    An ``approximate`` model compares a book only with the books near it, instead of with all of them.
+    """
 
     vocabulary: DataFrame
     weights: DataFrame
@@ -28,6 +31,7 @@ class ContentModel(FittedModel):
     n_neighbours: int = 20
     min_score: float = 0.1
     liked_rating: float = LIKED_RATING
+    approximate: bool = False
 
     @classmethod
     def fit(cls, terms: DataFrame, n_books: int, **vocabulary_options) -> "ContentModel":
@@ -39,7 +43,7 @@ class ContentModel(FittedModel):
         """One row with the size and filled share of the book by term matrix."""
         return matrix_shape(self.weights, self.n_books, self.vocabulary)
 
-    def similar_books(self, top_n: int = 10, min_similarity: float = 0.0, approximate: bool = False) -> DataFrame:
+    def similar_books(self, top_n: int = 10, min_similarity: float = 0.0) -> DataFrame:
         """Each book's most similar other books, among those with a positive cosine.
 
         Books with equal vectors are searched for once. Only the first ``top_n + 1`` of them are searched
@@ -49,7 +53,7 @@ class ContentModel(FittedModel):
         vectors = materialize(sparse_vectors(self.weights, "book_id"))
         firsts = materialize(top_k(vectors, vector, ["id"], top_n + 1))
         originals = firsts.where(F.col("rank") == 1).drop("rank")
-        run = search_approximately if approximate else Search.run
+        run = search_approximately if self.approximate else Search.run
         matches = run(Search(self.vocabulary.count(), top_n + 1, positive_only=True), originals, firsts.drop("rank"))
         copies = vectors.join(originals.withColumnRenamed("id", "original"), vector).select("id", "original")
         shared = join_lookup(copies, matches.withColumnRenamed("id", "original"), "original").where(

@@ -1,7 +1,7 @@
 """Models that give every reader and book a vector, and score a pair by the dot product."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,20 @@ from shelfrank.sources.scratch import materialize
 VECTOR_DDL = "entity string, id long, vector array<double>"
 
 # A shorter book vector has no meaningful direction.
-MIN_LENGTH = 1e-9
+MIN_LENGTH = 1e-7
 
 
 @dataclass(frozen=True)
 class FactorModel(FittedModel, ABC):
-    """``vectors`` has a row for each ``entity``, 'user' or 'book', and ``id`` that the model was fitted on."""
+    """``vectors`` has a row for each ``entity``, 'user' or 'book', and ``id`` that the model was fitted on.
+
+    An ``approximate`` model searches only the books near a reader, instead of scoring them all.
+    """
 
     vectors: DataFrame
     n_factors: int
     default_rating: float
+    approximate: bool = field(default=False, kw_only=True)
 
     @abstractmethod
     def to_rating(self, product: Column) -> Column:
@@ -50,26 +54,25 @@ class FactorModel(FittedModel, ABC):
         return self._with_vectors(pairs).select(*pairs.columns, "known", prediction)
 
     def recommend(
-        self,
-        history: DataFrame,
-        users: DataFrame | None = None,
-        top_n: int = 20,
-        exclude_seen: bool = True,
-        approximate: bool = False,
+        self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
     ) -> DataFrame:
-        """Score every book for every known reader or, if ``approximate``, only the books near the reader."""
+        """The books with the greatest product, for the served readers that the model knows."""
         readers = self.side("user").join(served_users(history, users).toDF("id"), "id", "left_semi")
         seen = history.selectExpr("user_id as id", "book_id as match_id") if exclude_seen else None
-        run = search_approximately if approximate else Search.run
-        matches = run(Search(self.n_factors, top_n), readers, self.side("book"), seen)
+        matches = self._find(Search(self.n_factors, top_n), readers, self.side("book"), seen)
         return as_recommendations(matches).withColumn("score", self.to_score(settled("score")))
 
     def similar_books(self, top_n: int = 10) -> DataFrame:
         """Each book's nearest other books by the cosine of their vectors."""
         books = materialize(directions(self.side("book"), self.n_factors, MIN_LENGTH))
-        matches = Search(self.n_factors, top_n, skip_self=True).run(books, books)
+        matches = self._find(Search(self.n_factors, top_n, skip_self=True), books, books)
         return as_similar_books(matches.withColumn("score", settled("score")))
 
+    def _find(self, search: Search, queries: DataFrame, items: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+        if self.approximate:
+            return search_approximately(search, queries, items, seen)
+        return search.run(queries, items, seen)
+
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:
         for entity in ("user", "book"):
             pairs = pairs.join(self.side(entity).toDF(f"{entity}_id", f"{entity}_vector"), f"{entity}_id", "left")

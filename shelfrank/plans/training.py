@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import for_each
-from shelfrank.models import ContentModel, ItemBasedModel, PopularityModel, SvdModel, TowerSettings, TwoTowerModel
+from shelfrank.models import (
+    ContentModel,
+    ItemBasedModel,
+    PopularityModel,
+    PrunedItemModel,
+    SvdModel,
+    TowerSettings,
+    TwoTowerModel,
+)
 from shelfrank.models.base import FittedModel
+from shelfrank.models.factors import FactorModel
 from shelfrank.operators.splitting import TRAIN_RATIO, Holdout
 from shelfrank.operators.terms import TermSplitter
 from shelfrank.plans.preparation import BASIC_TABLES, split_stage
@@ -22,22 +31,26 @@ MODEL_CLASSES = {
     "popularity": PopularityModel,
     "content": ContentModel,
     "cf": ItemBasedModel,
+    "cf_pruned": PrunedItemModel,
     "svd": SvdModel,
     "tower": TwoTowerModel,
 }
+STANDARD_MODELS = ("popularity", "content", "cf", "svd", "tower")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the ratings are split and the models fitted."""
+    """How the ratings are split and the models fitted. ``approximate`` applies to all vector searches."""
 
     train_ratio: float = TRAIN_RATIO
     min_ratings: int = 1
     max_terms: int = 1000
     similarity: str = "cosine"
     n_neighbours: int = 10
+    kept_neighbours: int = 50
     n_factors: int = 50
     tower: TowerSettings = TowerSettings()
+    approximate: bool = False
 
 
 def train_models(
@@ -46,26 +59,19 @@ def train_models(
     """Store the split and all five models under ``models/<name>``, and return them."""
     store.pin(asdict(settings) | {"inputs": data.fingerprint(*MODEL_TABLES)})
     split = split_stage(data.ratings, store, settings.train_ratio)
-    return split, model_stages(MODEL_CLASSES, split.train, data, store, settings)
+    return split, model_stages(STANDARD_MODELS, split.train, data, store, settings)
 
 
 def model_stages(
     names: Iterable[str], train: DataFrame, data: Dataset, store: Store, settings: ModelSettings
 ) -> dict[str, FittedModel]:
     """The named models from the store; those that it lacks are fitted and stored first."""
-    fits = {
-        "popularity": lambda: PopularityModel.fit(train, settings.min_ratings),
-        "content": lambda: fit_content(data, settings.max_terms),
-        "cf": lambda: ItemBasedModel.fit(train, settings.similarity, settings.n_neighbours),
-        "svd": lambda: SvdModel.fit(train, settings.n_factors),
-        "tower": lambda: TwoTowerModel.fit(train, settings.tower, progress=store.child("tower_epochs")),
-    }
 
     def stage(name: str) -> FittedModel:
         try:
             return load_model(store, name)
         except NotStoredError:
-            return fits[name]().save(store.path(f"models/{name}"))
+            return _fit(name, train, data, store, settings).save(store.path(f"models/{name}"))
 
     return for_each(store.spark, names, stage)
 
@@ -87,7 +93,7 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
     That is the best mean rating, the share of zeros among the term weights, the number of book pairs,
     the explained variance and the last loss.
     """
-    popularity, content, cf, svd, tower = (models[name] for name in MODEL_CLASSES)
+    popularity, content, cf, svd, tower = (models[name] for name in STANDARD_MODELS)
     figures = {
         "train": train.agg(F.count_distinct("book_id"), F.count_distinct("user_id")),
         "popularity": popularity.figures.agg(F.max("mean_rating")),
@@ -106,3 +112,18 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
     ]
     columns = "model string, n_books long, n_users long, n_dims int, figure double"
     return literal_table(train.sparkSession, rows, columns)
+
+
+def _fit(name: str, train: DataFrame, data: Dataset, store: Store, settings: ModelSettings) -> FittedModel:
+    similarity = {"metric": settings.similarity, "n_neighbours": settings.n_neighbours}
+    fits = {
+        "popularity": lambda: PopularityModel.fit(train, settings.min_ratings),
+        "content": lambda: fit_content(data, settings.max_terms),
+        "cf": lambda: ItemBasedModel.fit(train, **similarity),
+        "cf_pruned": lambda: PrunedItemModel.fit(train, settings.kept_neighbours, **similarity),
+        "svd": lambda: SvdModel.fit(train, settings.n_factors),
+        "tower": lambda: TwoTowerModel.fit(train, settings.tower, progress=store.child("tower_epochs")),
+    }
+    model = fits[name]()
+    searches_vectors = isinstance(model, ContentModel | FactorModel)
+    return model.with_options(approximate=settings.approximate) if searches_vectors else model

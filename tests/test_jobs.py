@@ -1,5 +1,6 @@
 """The end-to-end jobs: what they store, and how they resume."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,9 @@ from shelfrank.models import SvdModel, TowerSettings
 from shelfrank.operators.evaluation import mean_metrics
 from shelfrank.operators.lists import LIST_COLUMNS, model_names
 from shelfrank.operators.splitting import liked_pairs
-from shelfrank.plans.comparison import RunSettings, run_experiment, run_recommender
+from shelfrank.plans.comparison import LARGE_CATALOGUE, RunSettings, run_experiment, run_recommender
 from shelfrank.plans.publishing import START_WEIGHTS, publish_lists, standard_hybrid
-from shelfrank.plans.training import MODEL_CLASSES, ModelSettings, describe_models, load_model
+from shelfrank.plans.training import STANDARD_MODELS, ModelSettings, describe_models, load_model
 from shelfrank.queries import content_sql, item_based_sql, popularity_sql
 from shelfrank.queries.evaluation import rating_rmse
 from shelfrank.queries.preparation import prepare_train_test
@@ -91,7 +92,7 @@ def test_lists_of_stored_models_are_exact(run, awkward_dir, name, sql):
 
 
 def test_stored_models_are_described(run, awkward_dir):
-    models = {name: load_model(run, name) for name in MODEL_CLASSES}
+    models = {name: load_model(run, name) for name in STANDARD_MODELS}
     described = {row.model: row for row in describe_models(models, run.read("train")).collect()}
     assert described["cf"].figure == run_sql(item_based_sql.COSINE_PAIRS, awkward_dir).num_rows
     assert described["svd"].n_dims == min(50, described["svd"].n_users, described["svd"].n_books)
@@ -100,7 +101,7 @@ def test_stored_models_are_described(run, awkward_dir):
 
 
 def test_published_scores_follow_from_the_models_ranks(run, store):
-    hybrid = standard_hybrid({name: load_model(run, name) for name in MODEL_CLASSES}, START_WEIGHTS)
+    hybrid = standard_hybrid({name: load_model(run, name) for name in STANDARD_MODELS}, START_WEIGHTS)
     users = run.read("test").select("user_id").distinct()
     published = publish_lists(hybrid, run.read("train"), users, store)
     terms = (F.coalesce(weight / F.log2(F.col(f"{name}_rank") + 1), F.lit(0)) for name, weight in START_WEIGHTS.items())
@@ -121,6 +122,15 @@ def test_missing_input_fails_before_anything_is_written(spark, tmp_path, store):
     assert not store.folder.exists()
 
 
+def test_large_catalogue_run_comes_close_to_the_exact_one(spark, awkward_dir, run, store):
+    settings = replace(LARGE_CATALOGUE, models=replace(LARGE_CATALOGUE.models, tower=QUICK.models.tower))
+    large = run_recommender(Dataset(spark, awkward_dir), store, settings)
+    assert "cf_pruned" in {row.model for row in large.collect()} and load_model(store, "svd").approximate
+    assert_metrics_describe_the_stored_lists(store)
+    exact = run.read("lists").where(F.col("model_name").isin("content", "svd", "tower"))
+    assert exact.join(store.read("lists"), ["user_id", "model_name", "book_id"]).count() > 0.85 * exact.count()
+
+
 def test_experiment_explores_everything_and_fits_on_the_sample(spark, awkward_dir, store):
     data = Dataset(spark, awkward_dir)
     metrics = run_experiment(data, store, n_users=20)

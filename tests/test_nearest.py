@@ -49,4 +49,5 @@ def test_approximate_retrieval_finds_most_of_the_best(spark, copies):
 def test_approximate_similar_books_find_most_of_the_best(spark, medium_dir):
     model = fit_content(Dataset(spark, medium_dir))
     scores = cosines(model.weights.toPandas().pivot(index="book_id", columns="term")["weight"].fillna(0))
-    assert share_among_best(model.similar_books(approximate=True), scores[scores > 0], 10, tolerance=1e-9) > 0.85
+    found = model.with_options(approximate=True).similar_books()
+    assert share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) > 0.85

@@ -80,6 +80,11 @@ def test_lists_hold_the_best_unseen_books(model, exact, medium_split):
     assert share_among_best(model.recommend(medium_split.train), unseen, 20, tolerance=0.05) > 0.97
 
 
+def test_approximate_lists_hold_most_of_them(model, exact, medium_split):
+    lists = model.with_options(approximate=True).recommend(medium_split.train)
+    assert share_among_best(lists, exact.estimates.where(exact.ratings.isna()).clip(1, 5), 20, tolerance=0.05) > 0.85
+
+
 def test_similar_books(model, exact):
     assert share_among_best(model.similar_books(), cosines(exact.books), 10, tolerance=0.05) > 0.95
 

@@ -76,7 +76,8 @@ def test_lists_follow_the_vectors(model, medium_split):
     scores = dense_vectors(model.vectors, "user") @ dense_vectors(model.vectors, "book").T
     unseen = scores.where(dense_ratings(medium_split.train).isna())
     assert listed(model.recommend(medium_split.train)) == best_lists(unseen, 20)
-    assert share_among_best(model.recommend(medium_split.train, approximate=True), unseen, 20, tolerance=1e-8) > 0.85
+    approximate = model.with_options(approximate=True).recommend(medium_split.train)
+    assert share_among_best(approximate, unseen, 20, tolerance=1e-8) > 0.85
 
 
 def test_side_features_beat_the_mean(spark, small_dir):
