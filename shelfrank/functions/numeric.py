@@ -12,6 +12,9 @@ LIKED_RATING = 4.0
 # Scores are compared at eight decimal places, because distributed sums differ in their last bits.
 SCORE_SCALE = 1e8
 
+# Values that differ by less than this share of their size differ only by rounding.
+ROUNDING_NOISE = 1e-13
+
 
 def as_column(value: Column | str) -> Column:
     """A column given by itself or by its name."""

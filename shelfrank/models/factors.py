@@ -16,7 +16,7 @@ from shelfrank.sources.scratch import materialize
 VECTOR_DDL = "entity string, id long, vector array<double>"
 
 # A shorter book vector has no meaningful direction.
-MIN_LENGTH = 1e-7
+MIN_LENGTH = 5e-7
 
 
 @dataclass(frozen=True)

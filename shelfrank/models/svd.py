@@ -135,7 +135,11 @@ class _Ritz(NamedTuple):
         stretch_per_pass = math.acosh(max(1.0, 2 * self.values[0] / self.cutoff - 1))
         safe = [d for d in range(2, MAX_DEGREE + 1) if math.cosh(d * stretch_per_pass) <= MAX_STRETCH]
         degree = max(safe, default=1)
-        return self.cutoff * (1 + np.cos(np.pi * (np.arange(degree) + 0.5) / degree)) / 2
+        nodes = np.cos(np.pi * (np.arange(degree) + 0.5) / degree)
+        # Books with one or two readers have eigenvalues near 0. A root there keeps noise out of their short
+        # vectors, but would cost a rank-poor basis its spare columns.
+        low = nodes[-1] if degree > 1 and self.values[-1] == self.cutoff else -1
+        return self.cutoff * (nodes - low) / (1 - low)
 
     def remaining_errors(self, before: "_Ritz", roots: np.ndarray) -> np.ndarray:
         """How far the values still are from the eigenvalues, judging by what the last filter did to them.

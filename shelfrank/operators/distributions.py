@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numeric import settled
+from shelfrank.functions.numeric import ROUNDING_NOISE, settled
 from shelfrank.operators.ordering import table_totals
 from shelfrank.operators.partitioning import each_of
 
@@ -40,7 +40,7 @@ def histograms(frequencies: DataFrame, n_bins: int) -> DataFrame:
     a value on an edge does not slip into the bin below.
     """
     least, greatest = F.min("value"), F.max("value")
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    margin = F.when(greatest - least <= ROUNDING_NOISE * F.abs(greatest), 0.5).otherwise(0.0)
     extents = frequencies.groupBy("feature").agg(
         (least - margin).alias("low"), (greatest - least + 2 * margin).alias("span")
     )
