@@ -85,13 +85,6 @@ def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, righ
     return dots
 
 
-def order_in_rows(scores: np.ndarray, k: int) -> np.ndarray:
-    """The columns of each row's ``k`` best scores, best first, for small finite scores with many ties."""
-    column_bits = scores.shape[1].bit_length()
-    keys = np.arange(scores.shape[1]) - (score_keys(scores).astype(np.int64) << column_bits)
-    return np.sort(np.partition(keys, k - 1, axis=1)[:, :k], axis=1) & (2**column_bits - 1)
-
-
 def groups_by_size(groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batch groups of equal size: their numbers, and a matrix with the positions of each one's members."""
     order = np.argsort(groups, kind="stable")

@@ -30,6 +30,9 @@ LITERAL_VALUES = Limit("spark.shelfrank.literalValues", 2_000)
 # Ratings in one shard of an iterative fit.
 SHARD_RATINGS = Limit("spark.shelfrank.shardRatings", 200_000)
 
+# Ratings in one task that makes exact item-based lists.
+TILE_RATINGS = Limit("spark.shelfrank.tileRatings", 1_000_000)
+
 # Products of two ratings, or stored similarities, in one collaborative-filtering task.
 TILE_PAIRS = Limit("spark.shelfrank.tilePairs", 4_000_000)
 

@@ -13,8 +13,8 @@ from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import as_pairs, book_scales, nearest_books, scaled_ratings, similarity_rows
 from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
-from shelfrank.operators.lists import best_books
-from shelfrank.operators.neighbourhoods import MIN_DIVISOR, nearest_rated, score_catalogue, summed_similarity
+from shelfrank.operators.exact_lists import exact_lists
+from shelfrank.operators.neighbourhoods import MIN_DIVISOR, nearest_rated, summed_similarity
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import n_pieces
 from shelfrank.operators.splitting import rows_of_users
@@ -80,8 +80,7 @@ class ItemBasedModel(FittedModel):
         history = rows_of_users(history, users)
         if self.n_parts == 1:
             rated = self._known(history, "rating")
-            scores = score_catalogue(rated, self.similarities, self.max_entries, self.n_neighbours, top_n, exclude_seen)
-            return best_books(scores, top_n)
+            return exact_lists(rated, self.similarities, self.max_entries, self.n_neighbours, top_n, exclude_seen)
         if self.metric != "cosine":
             raise ValueError(
                 "Pearson lists need a score for every book and reader. Use PrunedItemModel, or raise "

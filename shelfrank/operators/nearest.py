@@ -82,18 +82,22 @@ class Search:
             "tile", F.col("tile") * n_item_blocks + bucket("id", n_item_blocks)
         )
         if excluded is not None:
-            # An exclusion travels, as a query row without a vector, to the one tile that scores its pair.
-            placed = excluded.withColumn("tile", first_tile + bucket("match_id", n_item_blocks))
-            queries = queries.unionByName(placed, allowMissingColumns=True)
-        matches = self.run_tiles(queries, items, n_query_blocks * n_item_blocks)
+            excluded = excluded.withColumn("tile", first_tile + bucket("match_id", n_item_blocks))
+        matches = self.run_tiles(queries, items, excluded, n_query_blocks * n_item_blocks)
         return matches if n_item_blocks == 1 else self.merge(matches)
 
     def block_size(self, vectors: DataFrame) -> int:
         """The vectors that fit on one side of a tile."""
         return max(1, limits.TILE_CELLS.of(vectors) // max(MIN_COUNTED_DIMS, self.n_dims))
 
-    def run_tiles(self, queries: DataFrame, items: DataFrame, n_tiles: int | None = None) -> DataFrame:
+    def run_tiles(
+        self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, n_tiles: int | None = None
+    ) -> DataFrame:
         """The best matches of each query among the items that have the same ``tile``."""
+        if excluded is not None:
+            # Exclusions travel as query rows. Their arrays are empty, since Arrow is slow to write null ones.
+            blanks = {name: F.array().cast(kind) for name, kind in queries.dtypes if kind.startswith("array")}
+            queries = queries.unionByName(excluded.withColumns(blanks), allowMissingColumns=True)
         tiles = by_tile(queries, n_tiles).cogroup(by_tile(items, n_tiles))
         return tiles.applyInArrow(lambda left, right: self._search_tile(left, right), from_arrow_schema(MATCH_SCHEMA))
 
@@ -102,7 +106,7 @@ class Search:
         return top_k(matches, ["id"], best_first("score", "match_id"), self.k)
 
     def _search_tile(self, query_rows: pa.Table, items: pa.Table) -> pa.Table:
-        queries = query_rows.filter(query_rows["vector"].is_valid()).sort_by("id")
+        queries = query_rows.filter(lengths(query_rows["vector"]) > 0).sort_by("id")
         if queries.num_rows == 0 or items.num_rows == 0:
             return MATCH_SCHEMA.empty_table()
         items = items.sort_by("id")

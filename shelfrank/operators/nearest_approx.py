@@ -58,11 +58,10 @@ def search_approximately(
 
     probing = _in_nearest_cells(queries, centres, n_probes).drop("probe")
     layout = _Layout.measure(probing, filed, search.block_size(items))
-    placed = layout.place(probing, query_block="id")
     if excluded is not None:
-        barred = layout.place(excluded.join(item_cells, "match_id"), query_block="id", item_block="match_id")
-        placed = placed.unionByName(barred, allowMissingColumns=True)
-    return search.merge(search.run_tiles(placed, layout.place(filed, item_block="id")))
+        excluded = layout.place(excluded.join(item_cells, "match_id"), query_block="id", item_block="match_id")
+    placed = layout.place(probing, query_block="id"), layout.place(filed, item_block="id")
+    return search.merge(search.run_tiles(*placed, excluded))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Scoring books for a reader from their similarity to the books in the reader's history.
+"""Comparing given pairs of reader and book with the books in the reader's history.
 
 ``rows`` are the similarity rows of ``corating``. Targets and histories carry each book's ``centre``,
 which gives the similarity of two books without a common reader.
@@ -12,27 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank import limits
-from shelfrank.functions.arrays import (
-    CACHED_CELLS,
-    best_in_groups,
-    flat,
-    groups_by_size,
-    lengths,
-    locate,
-    order_in_rows,
-    slices,
-)
-from shelfrank.functions.numeric import MAX_RATING, MIN_RATING
-from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
+from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate
 from shelfrank.operators.visits import VisitPlan, comparisons
 
 # Similarities that sum to no more than this, either way, give no prediction.
 MIN_DIVISOR = 1e-12
 
-# Similarities that a task lays out as a dense matrix at a time.
-DENSE_CELLS = 6_000_000
-
 PAIR_FIELDS = [("user_id", pa.int64()), ("book_id", pa.int64())]
 NEIGHBOUR_SCHEMA = pa.schema(
     [
@@ -71,33 +56,6 @@ def summed_similarity(targets: DataFrame, history: DataFrame, rows: DataFrame, n
     return per_part.groupBy("user_id", "book_id").agg(F.sum("score").alias("similarity_sum"))
 
 
-def score_catalogue(
-    history: DataFrame, rows: DataFrame, max_entries: float, k: int, top_n: int, exclude_seen: bool
-) -> DataFrame:
-    """Predict every book for every reader, and return a superset of each reader's ``top_n`` with ``score``.
-
-    A tile has a block of readers and a block of candidate books, and only its best scores leave it.
-    The catalogue must fit in one part, which bounds both a history and a book's similarities.
-    """
-    n_user_blocks = n_pieces(history.count(), 5 * limits.SHARD_RATINGS.of(history))
-    n_book_blocks = max(
-        n_pieces(max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
-    )
-    readers = (
-        history.groupBy("user_id")
-        .agg(F.collect_list(F.struct("book_id", "rating", "centre")).alias("rated"))
-        .select("user_id", "rated.book_id", "rated.rating", "rated.centre", each_of(n_book_blocks).alias("block"))
-        .withColumn("tile", bucket("user_id", n_user_blocks) * n_book_blocks + F.col("block"))
-    )
-    candidates = rows.select("book_id", "centre", "other_ids", "similarities", each_of(n_user_blocks).alias("block"))
-    candidates = candidates.withColumn("tile", F.col("block") * n_book_blocks + bucket("book_id", n_book_blocks))
-    n_tiles = n_user_blocks * n_book_blocks
-    tiles = by_tile(readers, n_tiles).cogroup(by_tile(candidates, n_tiles))
-    return tiles.applyInArrow(
-        lambda left, right: _score_tile(left, right, k, top_n, exclude_seen), from_arrow_schema(SCORE_SCHEMA)
-    )
-
-
 def _compare(
     targets: DataFrame, history: DataFrame, rows: DataFrame, n_parts: int, condense: Callable, schema: pa.Schema
 ) -> DataFrame:
@@ -139,64 +97,3 @@ def _stored_cells(rows: pa.Table, book_ids: np.ndarray, other_ids: np.ndarray) -
     column, has_column = locate(other_ids, flat(rows["other_ids"]))
     wanted = has_row & has_column
     return row[wanted], column[wanted], flat(rows["similarities"])[wanted]
-
-
-def _score_tile(readers: pa.Table, rows: pa.Table, k: int, top_n: int, exclude_seen: bool) -> pa.Table:
-    if readers.num_rows == 0 or rows.num_rows == 0:
-        return SCORE_SCHEMA.empty_table()
-    rows = rows.sort_by("book_id")
-    book_ids, first_row = np.unique(rows["book_id"].to_numpy(), return_index=True)
-    centres, row_bounds = rows["centre"].to_numpy()[first_row], np.append(first_row, rows.num_rows)
-    rated_ids, first_rating, rated = np.unique(flat(readers["book_id"]), return_index=True, return_inverse=True)
-    rated_centres, ratings = flat(readers["centre"])[first_rating], flat(readers["rating"])
-    batches = list(groups_by_size(np.repeat(np.arange(readers.num_rows), lengths(readers["book_id"]))))
-
-    best_scores = np.zeros((readers.num_rows, top_n))
-    best_books = np.zeros((readers.num_rows, top_n), np.int64)
-    for step in slices(len(book_ids), DENSE_CELLS // len(rated_ids)):
-        similarities = -np.outer(rated_centres, centres[step])
-        own_rows = rows[row_bounds[step.start] : row_bounds[step.stop]]
-        candidate, other, stored = _stored_cells(own_rows, book_ids[step], rated_ids)
-        similarities[other, candidate] = stored
-        places = _places_by_column(similarities)
-        own_column, is_candidate = locate(book_ids[step], rated_ids)
-        for users, cells in batches:
-            for some in slices(len(users), CACHED_CELLS // (cells.shape[1] * similarities.shape[1])):
-                books = rated[cells[some]]
-                scores = _predict(similarities, places, books, ratings[cells[some]], k)
-                if exclude_seen:
-                    reader, slot = np.nonzero(is_candidate[books])
-                    scores[reader, own_column[books[reader, slot]]] = 0.0
-                _keep_best(best_scores, best_books, users[some], scores, book_ids[step])
-
-    reader, slot = np.nonzero(best_scores)
-    columns = [readers["user_id"].to_numpy()[reader], best_books[reader, slot], best_scores[reader, slot]]
-    return pa.table(columns, schema=SCORE_SCHEMA)
-
-
-def _places_by_column(similarities: np.ndarray) -> np.ndarray:
-    """Each cell's place in its column, most similar first; rows are in book order, which breaks ties."""
-    order = order_in_rows(similarities.T.copy(), len(similarities))
-    places = np.empty(order.shape, np.int32)
-    np.put_along_axis(places, order, np.arange(len(similarities))[None], axis=1)
-    return places.T.copy()
-
-
-def _predict(similarities: np.ndarray, places: np.ndarray, books: np.ndarray, ratings: np.ndarray, k: int):
-    """Predictions, 0 where there is none, for readers whose equally long histories are the rows of ``books``."""
-    weights = similarities[books]
-    if books.shape[1] > k:
-        own_places = places[books]
-        weights *= own_places <= np.partition(own_places, k - 1, axis=1)[:, k - 1 : k]
-    totals, divisors = (np.stack([ratings, np.ones_like(ratings)], axis=1) @ weights).swapaxes(0, 1)
-    usable = np.abs(divisors) > MIN_DIVISOR
-    return np.divide(totals, divisors, out=totals, where=usable).clip(MIN_RATING, MAX_RATING) * usable
-
-
-def _keep_best(best_scores, best_books, users: np.ndarray, scores: np.ndarray, book_ids: np.ndarray) -> None:
-    """Merge new scores into the readers' lists. Earlier books have lower ids, and so win ties."""
-    merged_scores = np.hstack([best_scores[users], scores])
-    merged_books = np.hstack([best_books[users], np.broadcast_to(book_ids, scores.shape)])
-    best = order_in_rows(merged_scores, best_scores.shape[1])
-    rows = np.arange(len(users))[:, None]
-    best_scores[users], best_books[users] = merged_scores[rows, best], merged_books[rows, best]

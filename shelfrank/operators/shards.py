@@ -86,6 +86,12 @@ class Shard:
     number: int
     cells: pa.Table
 
+    @classmethod
+    def unpack(cls, row: pa.Table) -> "Shard":
+        """From the shard's one row of arrays."""
+        cells = pa.table({name: pc.list_flatten(row[name]) for name in row.column_names if name != "shard"})
+        return cls(row["shard"][0].as_py(), cells.sort_by([("user_id", "ascending"), ("book_id", "ascending")]))
+
     @cached_property
     def users(self) -> Side:
         """The readers with ratings here."""
@@ -110,9 +116,9 @@ Work = Callable[[Shard, dict[str, Vectors]], dict[str, Vectors]]
 
 @dataclass(frozen=True)
 class ShardedRatings:
-    """Rows of ``user_id``, ``book_id``, ``value`` and any further columns, assigned to shards."""
+    """One row per shard, with arrays of its ratings' ``user_id``, ``book_id``, ``value`` and any further columns."""
 
-    cells: DataFrame
+    packed: DataFrame
     n_shards: int
     has_divided_users: bool
 
@@ -125,22 +131,23 @@ class ShardedRatings:
         )
         hot = hot_groups(cells, ["user_id"], n_pieces(n_cells, 2 * n_shards)) if n_shards > 1 else None
         shard = (bucket("user_id", n_shards) + bucket("book_id", F.col("pieces"))) % n_shards
-        assigned = with_pieces(cells, hot, "user_id").withColumn("shard", shard.cast("int")).drop("pieces")
-        return cls(scratch.materialize(assigned), n_shards, hot is not None)
+        assigned = with_pieces(cells, hot, "user_id").withColumn("shard", shard)
+        packed = by_tile(assigned, n_shards, "shard").agg(F.collect_list(F.struct(*cells.columns)).alias("cells"))
+        columns = packed.select("shard", *(f"cells.{name}" for name in cells.columns))
+        return cls(scratch.materialize(columns), n_shards, hot is not None)
 
     def step(self, work: Work, parcels: DataFrame | None = None) -> DataFrame:
         """Run ``work`` on every shard with the vectors that ``parcels`` bring it; pack what it returns."""
         n_owners = self.n_shards
 
-        def run(cells: pa.Table, received: pa.Table | None) -> pa.Table:
-            in_order = cells.sort_by([("user_id", "ascending"), ("book_id", "ascending")])
-            shard = Shard(cells["shard"][0].as_py(), in_order)
+        def run(row: pa.Table, received: pa.Table | None) -> pa.Table:
+            shard = Shard.unpack(row)
             results = work(shard, {} if received is None else _add_up(received.to_batches()))
             return pa.concat_tables(_post(kind, shard.number, vectors, n_owners) for kind, vectors in results.items())
 
-        shards = by_tile(self.cells, self.n_shards, "shard")
+        shards = by_tile(self.packed, self.n_shards, "shard")
         if parcels is None:
-            return shards.applyInArrow(lambda cells: run(cells, None), PARCEL_DDL)
+            return shards.applyInArrow(lambda row: run(row, None), PARCEL_DDL)
         return shards.cogroup(by_tile(parcels, self.n_shards, "shard")).applyInArrow(run, PARCEL_DDL)
 
     def exchange(self, parcels: DataFrame) -> DataFrame:

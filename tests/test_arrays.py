@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from shelfrank.functions.arrays import best_in_groups, contenders, order_in_rows, seeded_normal, sparse_product
+from shelfrank.functions.arrays import best_in_groups, contenders, seeded_normal, sparse_product
 
 steady = settings(deadline=None, database=None, derandomize=True)
 tied_scores = arrays(
@@ -30,13 +30,6 @@ def test_contenders_include_the_best_of_each_row(scores, k):
     ]
 
 
-@steady
-@given(tied_scores, st.integers(1, 6))
-def test_order_in_rows(scores, k):
-    k = min(k, scores.shape[1])
-    assert order_in_rows(scores, k).tolist() == [obvious_best(row, k) for row in scores]
-
-
 @steady
 @given(tied_scores)
 def test_sparse_product(matrix):

@@ -8,7 +8,6 @@ import pytest
 
 from shelfrank import limits
 from shelfrank.models import ItemBasedModel, PrunedItemModel
-from shelfrank.operators import neighbourhoods
 from tests.brute_force import best_lists, cosines, dense_ratings, listed, share_among_best
 from tests.building import settings
 
@@ -26,12 +25,11 @@ def dense_predictions(ratings: pd.DataFrame, similarities: pd.DataFrame, k: int)
 
 
 @pytest.mark.parametrize(("metric", "exclude_seen"), [("pearson", True), ("cosine", False)])
-def test_lists_from_many_tiles_match_dense_predictions(spark, awkward_split, monkeypatch, metric, exclude_seen):
-    monkeypatch.setattr(neighbourhoods, "DENSE_CELLS", 150)
+def test_lists_from_many_tiles_match_dense_predictions(spark, awkward_split, metric, exclude_seen):
     train, ratings = awkward_split.train, dense_ratings(awkward_split.train)
     similarities = ratings.fillna(0).corr() if metric == "pearson" else cosines(ratings.fillna(0).T).fillna(1)
     expected = dense_predictions(ratings, similarities, k=3)
-    with settings(spark, {limits.SHARD_RATINGS.setting: 30, limits.TILE_PAIRS.setting: 800}):
+    with settings(spark, {limits.TILE_RATINGS.setting: 150, limits.TILE_PAIRS.setting: 800}):
         lists = ItemBasedModel.fit(train, metric, n_neighbours=3).recommend(train, top_n=6, exclude_seen=exclude_seen)
         assert listed(lists) == best_lists(expected.where(ratings.isna()) if exclude_seen else expected, 6)
 
