@@ -37,6 +37,9 @@ MIN_EXTRA_COLUMNS = 10
 MAX_DEGREE = 3
 MAX_STRETCH = 1e7
 
+# The ratio of the greatest to the least eigenvalue of the basis up to which it travels as 32-bit floats.
+SINGLE_PRECISION_SPREAD = 1e4
+
 # Estimated errors are multiplied by this before they are compared with the tolerance.
 ERROR_MARGIN = 5
 
@@ -130,6 +133,11 @@ class _Ritz(NamedTuple):
         """Eigenvalues up to here are to be damped. It stays above 0 so that a rank-poor basis survives."""
         return max(self.values[-1], self.values[0] / MAX_STRETCH) or 1.0
 
+    @property
+    def sufficient_dtype(self) -> type:
+        """Single precision halves the shuffles, and is enough unless the values lie far apart."""
+        return np.float32 if self.values[0] < SINGLE_PRECISION_SPREAD * self.values[-1] else np.float64
+
     def filter_roots(self) -> np.ndarray:
         """The roots of the Chebyshev polynomial over the damped interval, of the highest safe degree."""
         stretch_per_pass = math.acosh(max(1.0, 2 * self.values[0] / self.cutoff - 1))
@@ -162,10 +170,10 @@ class _SubspaceIteration:
     def converge(self, k: int, tolerance: float, max_passes: int) -> _Ritz:
         """Filter and rotate until the first ``k`` values have settled."""
         # The small negative root keeps the columns independent when A has a lower rank than the basis.
-        ritz, n_passes = self._improve([-1.0]), 1
+        ritz, n_passes = self._improve([-1.0], scale=1.0, dtype=np.float64), 1
         while True:
             roots = ritz.filter_roots()
-            before, ritz = ritz, self._improve(roots)
+            before, ritz = ritz, self._improve(roots, ritz.cutoff, ritz.sufficient_dtype)
             n_passes += len(roots)
             noise = ritz.values[0] / MAX_STRETCH**2
             if np.all(ritz.remaining_errors(before, roots)[:k] <= tolerance * ritz.values[:k] + noise):
@@ -179,10 +187,10 @@ class _SubspaceIteration:
         """The first ``k`` columns of the basis for the books, and of A times it for the readers."""
         return self.shards.means(self._step(_emit_vectors, self.parcels, self.rotation[:, :k]))
 
-    def _improve(self, roots: Iterable[float]) -> _Ritz:
+    def _improve(self, roots: Iterable[float], scale: float, dtype: type) -> _Ritz:
         parcels, rotation = self.parcels, self.rotation
         for root in roots:
-            terms = self._step(partial(_multiply, root=root), parcels, rotation)
+            terms = self._step(partial(_multiply, root=root, scale=scale, dtype=dtype), parcels, rotation)
             parcels, rotation = self.shards.exchange(terms), None
         self.parcels = self.scratch.materialize(parcels)
         moments = self.shards.total(self._step(_moments, self.parcels, None), "moments")
@@ -221,11 +229,11 @@ def _from_sums(sums: dict[str, Vectors]) -> dict[str, Vectors]:
     return sums | {"book": sums["book"]._replace(values=sums["book"].means())}
 
 
-def _multiply(shard: Shard, rows: dict[str, Vectors], root: float) -> dict[str, Vectors]:
-    """This shard's terms of (A'A - root) X."""
+def _multiply(shard: Shard, rows: dict[str, Vectors], root: float, scale: float, dtype: type) -> dict[str, Vectors]:
+    """This shard's terms of (A'A - root) X / scale."""
     product = sparse_product(shard.books.positions, shard.users.positions, shard.values, rows["user"].values)
     product -= root * shard.books.shares(rows["book"]) * rows["book"].values
-    return {"book": shard.books.send(product)}
+    return {"book": shard.books.send(np.divide(product, scale, dtype=dtype))}
 
 
 def _moments(shard: Shard, rows: dict[str, Vectors]) -> dict[str, Vectors]:

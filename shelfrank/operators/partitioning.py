@@ -59,12 +59,24 @@ class Groups(NamedTuple):
     key: str
     n_rows: int
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    hot_keys: DataFrame | None = None
+
+    @property
+    def n_tasks(self) -> int:
+        """Enough tasks for all cores and for all rows."""
+        return min(MAX_TASKS, max(parallelism(self.ordinary), n_pieces(self.n_rows, ROWS_PER_TASK)))
+
+    def of(self, rows: DataFrame) -> "Groups":
+        """Another table with the same key, separated in the same way."""
+        if self.hot_keys is None:
+            return self._replace(ordinary=rows)
+        ordinary, hot = (rows.join(self.hot_keys, self.key, how) for how in ("left_anti", "left_semi"))
+        return self._replace(ordinary=ordinary, hot=hot)
 
     def gathered(self) -> "Groups":
         """Bring each ordinary group into one task, so that further steps by the key need no shuffle."""
-        n_tasks = min(MAX_TASKS, max(parallelism(self.ordinary), n_pieces(self.n_rows, ROWS_PER_TASK)))
-        return self._replace(ordinary=self.ordinary.repartition(n_tasks, self.key))
+        return self._replace(ordinary=self.ordinary.repartition(self.n_tasks, self.key))
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Groups":
         """Apply a step that is safe for groups of any size to both parts."""
@@ -77,10 +89,8 @@ class Groups(NamedTuple):
 
 def separate_hot(rows: DataFrame, key: str) -> Groups:
     """Set apart the rows of the keys that are too frequent for one task."""
-    n_rows, hot = _measure_groups(rows, [key], limits.GROUP_ROWS.of(rows))
-    if hot is None:
-        return Groups(key, n_rows, rows, None)
-    return Groups(key, n_rows, rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi"))
+    n_rows, hot_keys = _measure_groups(rows, [key], limits.GROUP_ROWS.of(rows))
+    return Groups(key, n_rows, rows, hot_keys=hot_keys).of(rows)
 
 
 def with_pieces(rows: DataFrame, hot: DataFrame | None, key: str) -> DataFrame:

@@ -23,9 +23,9 @@ from shelfrank.operators.partitioning import bucket, by_tile, hot_groups, n_piec
 from shelfrank.sources.scratch import ScratchArea
 
 # Vectors travel in parcels: one row for all those of a ``kind`` between a shard and the ``owner``
-# that adds up their ids.
-PARCEL_DDL = "kind string, shard int, owner int, ids array<long>, counts array<long>, vectors binary"
-LABELS = ["kind", "shard", "owner"]
+# that adds up their ids. Sums are made in double precision, and return in the ``dtype`` of their terms.
+PARCEL_DDL = "kind string, shard int, owner int, dtype string, ids array<long>, counts array<long>, vectors binary"
+LABELS = ["kind", "shard", "owner", "dtype"]
 
 # Small inputs are still spread over a few shards, as long as each gets this many ratings.
 SMALL_INPUT_SHARDS = 8
@@ -72,7 +72,7 @@ class Side(NamedTuple):
 
     def send_for_mean(self, values: np.ndarray) -> Vectors:
         """``values`` as this shard's terms of a weighted mean."""
-        return self.send(values * self.counts[:, None])
+        return self.send(values * self.counts[:, None].astype(values.dtype))
 
     def shares(self, received: Vectors) -> np.ndarray:
         """As a column, the part of each id's ratings that lies in this shard."""
@@ -173,13 +173,14 @@ def _post(kind: str, shard: int, vectors: Vectors, n_owners: int) -> pa.Table:
     """A shard's vectors as one parcel for each owner of some of them."""
     owner_of = ((vectors.ids.astype(np.uint64) * GOLDEN_MULTIPLIER) >> np.uint64(32)) % np.uint64(n_owners)
     owners, sizes = np.unique(owner_of.astype(np.int32), return_counts=True)
-    labels = pa.table({"kind": pa.repeat(kind, len(owners)), "shard": np.full_like(owners, shard), "owner": owners})
+    kinds, dtypes = (pa.repeat(label, len(owners)) for label in (kind, vectors.values.dtype.name))
+    labels = pa.table([kinds, np.full_like(owners, shard), owners, dtypes], LABELS)
     return _pack(labels, sizes, vectors.take(np.argsort(owner_of, kind="stable")))
 
 
 def _pack(labels: pa.Table, sizes: np.ndarray, vectors: Vectors) -> pa.Table:
     """Parcels with the given labels that hold consecutive runs of the vectors."""
-    values = np.ascontiguousarray(vectors.values, np.float64)
+    values = np.ascontiguousarray(vectors.values, labels["dtype"][0].as_py())
     offsets = (np.append(starts(sizes), len(values)) * values[0].nbytes).astype(np.int32)
     as_bytes = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
     return (
@@ -192,7 +193,8 @@ def _pack(labels: pa.Table, sizes: np.ndarray, vectors: Vectors) -> pa.Table:
 
 def _unpack(parcels: pa.Table) -> Vectors:
     ids, as_bytes = flat(parcels["ids"]), b"".join(parcel.as_buffer() for parcel in parcels["vectors"])
-    return Vectors(ids, flat(parcels["counts"]), np.frombuffer(as_bytes).reshape(len(ids), -1))
+    values = np.frombuffer(as_bytes, parcels["dtype"][0].as_py())
+    return Vectors(ids, flat(parcels["counts"]), values.reshape(len(ids), -1))
 
 
 def _by_kind(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:

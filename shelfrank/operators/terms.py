@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.functions.text import tokenize
 from shelfrank.operators.ordering import sliced_totals
-from shelfrank.operators.partitioning import hot_groups, shuffle_width
+from shelfrank.operators.partitioning import separate_hot
 from shelfrank.operators.tags import named_links, profile_pieces, text_profiles
 
 
@@ -52,19 +52,13 @@ class TermSplitter:
 
     def split_profiles(self, books: DataFrame, book_tags: DataFrame, tags: DataFrame) -> DataFrame:
         """The terms of every book's profile. Books with very many links are split piece by piece."""
-        links = named_links(book_tags, tags)
-        hot = hot_groups(book_tags, ["ext_book_id"])
-        if hot is None:
-            return self._split_whole_profiles(books, links)
-        ordinary = [rows.join(hot, "ext_book_id", "left_anti") for rows in (books, links)]
-        long = [rows.join(hot, "ext_book_id", "left_semi") for rows in (books, links)]
-        return self._split_whole_profiles(*ordinary).unionByName(
-            self.split_pieces(profile_pieces(*long), "book_id")
-        )
-
-    def _split_whole_profiles(self, books: DataFrame, links: DataFrame) -> DataFrame:
-        profiles = text_profiles(books, links).repartition(shuffle_width(books), "book_id")
-        return self.split_texts(profiles, "book_id", "text_profile")
+        tagged = separate_hot(book_tags, "ext_book_id")
+        catalogue, links = tagged.of(books), tagged.of(named_links(book_tags, tags))
+        profiles = text_profiles(catalogue.ordinary, links.ordinary).repartition(tagged.n_tasks, "book_id")
+        terms = self.split_texts(profiles, "book_id", "text_profile")
+        if tagged.hot is None:
+            return terms
+        return terms.unionByName(self.split_pieces(profile_pieces(catalogue.hot, links.hot), "book_id"))
 
     @property
     def _slots(self) -> list[str]:

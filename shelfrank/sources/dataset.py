@@ -71,7 +71,7 @@ class Dataset:
         """Check the tables and digest their file names and sizes, so that a resumed job notices changes."""
         files = [sorted(getattr(self, name).inputFiles()) for name in names]
         sizes = [location.n_bytes() for location in map(self._locate, names) if location]
-        return hashlib.sha256(repr((files, sizes)).encode()).hexdigest()
+        return hashlib.blake2b(repr((files, sizes)).encode(), digest_size=8).hexdigest()
 
     def stream(self, name: str) -> DataFrame:
         """The table ``<name>.parquet`` as a stream."""

@@ -9,10 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import limits
 from shelfrank.sources.schemas import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 
+# So low that a few hundred rows take the paths meant for hot keys and huge catalogues.
+TINY_LIMITS = {
+    limits.GROUP_ROWS.setting: 25,
+    limits.LITERAL_VALUES.setting: 3,
+    limits.SHARD_RATINGS.setting: 60,
+    limits.TILE_PAIRS.setting: 400,
+    limits.PART_BOOKS.setting: 30,
+    limits.TILE_CELLS.setting: 6_000,
+}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -6,12 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank import limits
 from shelfrank.operators.splitting import holdout
 from shelfrank.session import build_session
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.store import Store
-from tests.building import settings, write_awkward_tables
+from tests.building import TINY_LIMITS, settings, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,14 +61,5 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Limits so low that a few hundred rows take the paths meant for hot keys and huge catalogues."""
-    lowered = {
-        limits.GROUP_ROWS: 25,
-        limits.LITERAL_VALUES: 3,
-        limits.SHARD_RATINGS: 60,
-        limits.TILE_PAIRS: 400,
-        limits.PART_BOOKS: 30,
-        limits.TILE_CELLS: 6_000,
-    }
-    with settings(spark, {limit.setting: value for limit, value in lowered.items()}):
+    with settings(spark, TINY_LIMITS):
         yield

@@ -1,18 +1,33 @@
 """Each query gives what its SQL form gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.building import TINY_LIMITS, settings
 from tests.comparing import assert_same_rows, run_sql
 from tests.sql_forms import SQL_FORMS
 
-each_query = pytest.mark.parametrize("query", SQL_FORMS, ids=lambda query: query.__name__)
+CASES = {"ordinary_tables": ("small_dir", {}), "awkward_tables_with_hot_keys": ("awkward_dir", TINY_LIMITS)}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A folder of tables, and the selected queries already running on it. One alone leaves most cores idle."""
+    folder, limits = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(query):
+        return query(spark, data_dir).toArrow()
 
-@each_query
-def test_on_ordinary_tables(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), run_sql(SQL_FORMS[query], small_dir))
+    with settings(spark, limits), ThreadPoolExecutor(4) as pool:
+        queries = [params["query"] for params in selected if params["case"] == request.param]
+        yield data_dir, {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, tiny_limits, query):
-    assert_same_rows(query(spark, awkward_dir), run_sql(SQL_FORMS[query], awkward_dir))
+@pytest.mark.parametrize("query", SQL_FORMS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_form(case, query):
+    data_dir, running = case
+    assert_same_rows(running[query].result(), run_sql(SQL_FORMS[query], data_dir))

@@ -115,6 +115,14 @@ def test_matrices_of_low_rank(spark, triples):
     assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), Exact(train, 4))
 
 
+@pytest.mark.parametrize("noise", [0.03, 0.001], ids=["single precision", "double precision"])
+def test_one_book_that_outweighs_all_others(spark, noise):
+    ratings = np.random.default_rng(0).normal(3, noise, (80, 40))
+    ratings[:, 0] = [1, 5] * 40
+    train = rating_log(spark, [(*cell, rating) for cell, rating in np.ndenumerate(ratings)])
+    assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), Exact(train, 4))
+
+
 def test_without_ratings_every_prediction_is_neutral(spark):
     model = SvdModel.fit(rating_log(spark, []))
     assert model.predict(rating_log(spark, [(1, 1, 5.0)])).first().prediction == 3.0
