@@ -15,6 +15,9 @@ KEY_COLUMNS = {"ratings": ["user_id", "book_id"], "books": ["book_id"], "tags":
 # The columns that carry row order. A file without one gets it from the order of its lines.
 ORDER_COLUMNS = {"ratings": "seq", "tags": "row_no", "book_tags": "link_no"}
 
+# The reader knows one spelling of NaN and infinity, whereas a cast knows those of other tools too.
+READ_AS = {"double": "string"}
+
 # RFC 4180: quotes are doubled, and backslashes and outer white space are ordinary text.
 DIALECT = {
     "header": True,
@@ -54,7 +57,7 @@ def _open(location: Folder, name: str, rename: Mapping[str, str]) -> DataFrame:
     # Only text can hold a line break. Without any, a large file can be split over many tasks.
     table = reader.csv(
         location.path,
-        schema=", ".join(f"`{column}` {kind}" for column, kind in zip(header, types)),
+        schema=", ".join(f"`{column}` {READ_AS.get(kind, kind)}" for column, kind in zip(header, types)),
         multiLine="string" in types,
         enforceSchema=False,
         mode="FAILFAST",

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 
 # A made-up export without order columns, whose links name books directly.
 PLAIN_EXPORT = {
-    "ratings": "book_id,user_id,stars\n7,1,5\n8,1,3\n7,1,2\n",
+    "ratings": "book_id,user_id,stars\n7,1,5\n8,1,nan\n7,1,2\n",
     "books": 'isbn,book_id,original_title\nx,7,"Two\nlines"\n',
     "tags": "tag_id,tag_name\n1,old\n1,new\n",
     "book_tags": "book_id,tag_id\n7,1\n",
@@ -46,7 +46,7 @@ def _doubles(name: str) -> list[str]:
 
 def test_csv_without_order_columns_is_ordered_by_line(spark, tmp_path):
     tables = read_csv_tables(spark, write_export(tmp_path, PLAIN_EXPORT), rename={"stars": "rating"})
-    assert sorted(tables["ratings"].collect()) == [(1, 1, 7, 5.0, None), (2, 1, 8, 3.0, None), (3, 1, 7, 2.0, None)]
+    assert sorted(tables["ratings"].collect()) == [(1, 1, 7, 5.0, None), (2, 1, 8, None, None), (3, 1, 7, 2.0, None)]
     assert tables["books"].collect() == [(7, 7, "Two\nlines", None, None, None)]
     assert sorted(tables["tags"].collect()) == [(1, 1, "old"), (2, 1, "new")]
     assert tables["book_tags"].collect() == [(1, 7, 1)]
