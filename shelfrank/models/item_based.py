@@ -10,7 +10,14 @@ from shelfrank import limits
 from shelfrank.functions.numeric import best_first, clip_rating
 from shelfrank.models.base import FittedModel
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.corating import as_pairs, book_scales, nearest_books, scaled_ratings, similarity_rows
+from shelfrank.operators.corating import (
+    SimilarityRows,
+    as_pairs,
+    book_scales,
+    nearest_books,
+    scaled_ratings,
+    similarity_rows,
+)
 from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.exact_lists import exact_lists
@@ -38,7 +45,7 @@ class ItemBasedModel(FittedModel):
         """Fit with the 'cosine' or the 'pearson' similarity."""
         scales, n_parts = _describe_catalogue(train, metric)
         values = scaled_ratings(train, scales)
-        return cls(scales, *similarity_rows(values, values, scales, n_parts), n_parts, metric, n_neighbours)
+        return cls(scales, *similarity_rows(values, values, scales, n_parts), metric, n_neighbours)
 
     def pairs(self) -> DataFrame:
         """Each pair once: ``book_a`` below ``book_b``, their ``n_common`` readers and ``similarity``."""
@@ -71,7 +78,7 @@ class ItemBasedModel(FittedModel):
 
     def similarity_to_history(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """For distinct pairs whose book and reader are known, the ``similarity_sum`` over the history."""
-        return summed_similarity(self._known(pairs), self._known(history), self.similarities, self.n_parts)
+        return summed_similarity(self._known(pairs), self._known(history), self._stored)
 
     def recommend(
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
@@ -80,7 +87,7 @@ class ItemBasedModel(FittedModel):
         history = rows_of_users(history, users)
         if self.n_parts == 1:
             rated = self._known(history, "rating")
-            return exact_lists(rated, self.similarities, self.max_entries, self.n_neighbours, top_n, exclude_seen)
+            return exact_lists(rated, self._stored, self.n_neighbours, top_n, exclude_seen)
         if self.metric != "cosine":
             raise ValueError(
                 "Pearson lists need a score for every book and reader. Use PrunedItemModel, or raise "
@@ -89,11 +96,15 @@ class ItemBasedModel(FittedModel):
         neighbours = as_pairs(self.similarities).withColumnRenamed("other_id", "similar_book_id")
         return count_votes_by_joins(_ballot(self.n_neighbours), history, neighbours, top_n, exclude_seen)
 
+    @property
+    def _stored(self) -> SimilarityRows:
+        return SimilarityRows(self.similarities, self.max_entries, self.n_parts)
+
     def _known(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.join(self.scales, "book_id").select(*PAIR, "centre", *columns)
 
     def _neighbours(self, pairs: DataFrame, history: DataFrame, k: int) -> DataFrame:
-        found = nearest_rated(self._known(pairs), self._known(history, "rating"), self.similarities, self.n_parts, k)
+        found = nearest_rated(self._known(pairs), self._known(history, "rating"), self._stored, k)
         return found if self.n_parts == 1 else top_k(found, PAIR, best_first("similarity", "other_id"), k, "place")
 
 

@@ -1,48 +1,28 @@
-"""Truncated singular value decomposition of the centred rating matrix A, in which absent cells are 0.
+"""Truncated singular value decomposition of the centred rating matrix A, in which absent cells are 0."""
 
-The book vectors are the leading eigenvectors of A'A. They are found by Chebyshev-filtered subspace
-iteration (Zhou and Saad, 2007): a random basis is multiplied by a polynomial in A'A that damps the
-unwanted part of the spectrum, then rotated onto its best approximations, until those stop improving.
-The basis stays spread over the shards throughout. Only two small square matrices are ever collected.
-"""
-
-import logging
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import seeded_normal, sparse_product
 from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
 from shelfrank.operators.evaluation import rmse
-from shelfrank.operators.shards import Shard, ShardedRatings, Vectors, Work
+from shelfrank.operators.shards import ShardedRatings
+from shelfrank.operators.subspace import Ritz, SubspaceIteration
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, materialize
 
-logger = logging.getLogger(__name__)
-
 SPECTRUM_DDL = "component int, singular_value double, cumulative_ratio double"
 
 # The basis is this much wider than the result. Extra columns are cheaper than extra passes.
 OVERSAMPLING = 2.5
 MIN_EXTRA_COLUMNS = 10
 
-# Passes between two rotations, and how far they may stretch the basis before rounding spoils it.
-MAX_DEGREE = 3
-MAX_STRETCH = 1e7
-
-# The ratio of the greatest to the least eigenvalue of the basis up to which it travels as 32-bit floats.
-SINGLE_PRECISION_SPREAD = 1e4
-
-# Estimated errors are multiplied by this before they are compared with the tolerance.
-ERROR_MARGIN = 5
-
 
 @dataclass(frozen=True)
 class SvdModel(FactorModel):
@@ -67,7 +47,7 @@ class SvdModel(FactorModel):
         width = min(matrix.n_books, max(math.ceil(OVERSAMPLING * k), k + MIN_EXTRA_COLUMNS))
         centred = train.select("user_id", "book_id", (F.col("rating") - matrix.mean).alias("value"))
         with ScratchArea(spark) as scratch:
-            iteration = _SubspaceIteration(ShardedRatings.build(centred, matrix.n_cells, scratch), scratch, width, seed)
+            iteration = SubspaceIteration(ShardedRatings.build(centred, matrix.n_cells, scratch), scratch, width, seed)
             ritz = iteration.converge(k, tolerance, max_passes)
             vectors = materialize(iteration.vectors(k).withColumnRenamed("kind", "entity"))
         return cls(vectors, k, matrix.mean, literal_table(spark, _spectrum(ritz, matrix, k), SPECTRUM_DDL))
@@ -90,6 +70,8 @@ class SvdModel(FactorModel):
 
 
 class _MatrixFigures(NamedTuple):
+    """The size of A, the mean that centres it, and the summed variances of its columns."""
+
     n_cells: int
     n_users: int
     n_books: int
@@ -103,6 +85,7 @@ class _MatrixFigures(NamedTuple):
         ).first()
         if n_cells == 0:
             return cls(0, 0, 0, NEUTRAL_RATING, 0.0)
+        # Equal ratings must centre to exactly 0, which their computed mean may miss.
         mean = least if least == greatest else mean
         centred = F.col("rating") - mean
         variance = F.sum(centred * centred) / n_users - F.pow(F.sum(centred) / n_users, 2)
@@ -111,146 +94,7 @@ class _MatrixFigures(NamedTuple):
         return cls(n_cells, n_users, n_books, mean, total_variance)
 
 
-class _Ritz(NamedTuple):
-    """The best approximations within a basis X, largest first: X @ rotation has orthonormal columns."""
-
-    values: np.ndarray
-    rotation: np.ndarray
-    user_sums: np.ndarray
-
-    @classmethod
-    def from_moments(cls, moments: np.ndarray, width: int) -> "_Ritz":
-        gram, projected, user_sums = np.split(moments.reshape(-1, width), [width, 2 * width])
-        unit = 1 / np.sqrt(np.diag(gram))
-        spread, axes = np.linalg.eigh(gram * np.outer(unit, unit))
-        whitening = unit[:, None] * axes / np.sqrt(spread.clip(min=np.finfo(float).eps * spread[-1]))
-        values, directions = np.linalg.eigh(whitening.T @ projected @ whitening)
-        rotation = whitening @ directions[:, ::-1]
-        return cls(values[::-1].clip(min=0), rotation, user_sums[0] @ rotation)
-
-    @property
-    def cutoff(self) -> float:
-        """Eigenvalues up to here are to be damped. It stays above 0 so that a rank-poor basis survives."""
-        return max(self.values[-1], self.values[0] / MAX_STRETCH) or 1.0
-
-    @property
-    def sufficient_dtype(self) -> type:
-        """Single precision halves the shuffles, and is enough unless the values lie far apart."""
-        return np.float32 if self.values[0] < SINGLE_PRECISION_SPREAD * self.values[-1] else np.float64
-
-    def filter_roots(self) -> np.ndarray:
-        """The roots of the Chebyshev polynomial over the damped interval, of the highest safe degree."""
-        stretch_per_pass = math.acosh(max(1.0, 2 * self.values[0] / self.cutoff - 1))
-        safe = [d for d in range(2, MAX_DEGREE + 1) if math.cosh(d * stretch_per_pass) <= MAX_STRETCH]
-        degree = max(safe, default=1)
-        nodes = np.cos(np.pi * (np.arange(degree) + 0.5) / degree)
-        # Books with one or two readers have eigenvalues near 0. A root there keeps noise out of their short
-        # vectors, but would cost a rank-poor basis its spare columns.
-        low = nodes[-1] if degree > 1 and self.values[-1] == self.cutoff else -1
-        return self.cutoff * (nodes - low) / (1 - low)
-
-    def remaining_errors(self, before: "_Ritz", roots: np.ndarray) -> np.ndarray:
-        """How far the values still are from the eigenvalues, judging by what the last filter did to them.
-
-        The filter favoured each value over the damped ones by some gain, and its error shrank by the
-        square of that. The cutoff errs on the low side, which makes the gain look too good.
-        """
-        gains = np.prod((self.values[:, None] - roots) / (max(self.cutoff, before.cutoff) - roots), axis=1)
-        return ERROR_MARGIN * np.abs(self.values - before.values) / np.maximum(1.0, gains**2 - 1)
-
-
-class _SubspaceIteration:
-    """Each shard's rows of the basis are its ``parcels`` times ``rotation``; at first they are random."""
-
-    def __init__(self, shards: ShardedRatings, scratch: ScratchArea, width: int, seed: int):
-        self.shards, self.scratch, self.width, self.seed = shards, scratch, width, seed
-        self.parcels: DataFrame | None = None
-        self.rotation: np.ndarray | None = None
-
-    def converge(self, k: int, tolerance: float, max_passes: int) -> _Ritz:
-        """Filter and rotate until the first ``k`` values have settled."""
-        # The small negative root keeps the columns independent when A has a lower rank than the basis.
-        ritz, n_passes = self._improve([-1.0], scale=1.0, dtype=np.float64), 1
-        while True:
-            roots = ritz.filter_roots()
-            before, ritz = ritz, self._improve(roots, ritz.cutoff, ritz.sufficient_dtype)
-            n_passes += len(roots)
-            noise = ritz.values[0] / MAX_STRETCH**2
-            if np.all(ritz.remaining_errors(before, roots)[:k] <= tolerance * ritz.values[:k] + noise):
-                logger.info("The SVD converged after %d passes", n_passes)
-                return ritz
-            if n_passes >= max_passes:
-                logger.warning("The SVD has not converged after %d passes", n_passes)
-                return ritz
-
-    def vectors(self, k: int) -> DataFrame:
-        """The first ``k`` columns of the basis for the books, and of A times it for the readers."""
-        return self.shards.means(self._step(_emit_vectors, self.parcels, self.rotation[:, :k]))
-
-    def _improve(self, roots: Iterable[float], scale: float, dtype: type) -> _Ritz:
-        parcels, rotation = self.parcels, self.rotation
-        for root in roots:
-            terms = self._step(partial(_multiply, root=root, scale=scale, dtype=dtype), parcels, rotation)
-            parcels, rotation = self.shards.exchange(terms), None
-        self.parcels = self.scratch.materialize(parcels)
-        moments = self.shards.total(self._step(_moments, self.parcels, None), "moments")
-        ritz = _Ritz.from_moments(moments, self.width)
-        self.rotation = ritz.rotation
-        return ritz
-
-    def _step(self, finish: Work, basis: DataFrame | None, rotation: np.ndarray | None) -> DataFrame:
-        """Give ``finish`` each shard's rows of the basis X and of AX.
-
-        A divided reader's row of AX is a sum over shards, which takes one more exchange.
-        """
-        project = partial(_project, rotation=rotation, width=self.width, seed=self.seed)
-        if not self.shards.has_divided_users:
-            return self.shards.step(lambda shard, received: finish(shard, project(shard, received)), basis)
-        projected = self.shards.step(lambda shard, received: _as_terms(shard, project(shard, received)), basis)
-        return self.shards.step(
-            lambda shard, received: finish(shard, _from_sums(received)), self.shards.exchange(projected)
-        )
-
-
-def _project(shard: Shard, received: dict[str, Vectors], rotation: np.ndarray | None, width: int, seed: int):
-    books = received.get("book") or shard.books.send(seeded_normal(shard.books.ids, width, seed))
-    if rotation is not None:
-        books = books._replace(values=books.values @ rotation)
-    users = sparse_product(shard.users.positions, shard.books.positions, shard.values, books.values)
-    return {"user": shard.users.send(users), "book": books}
-
-
-def _as_terms(shard: Shard, rows: dict[str, Vectors]) -> dict[str, Vectors]:
-    """Weigh the books' rows so that ``_from_sums`` gets them back unchanged after an exchange."""
-    return rows | {"book": shard.books.send_for_mean(rows["book"].values)}
-
-
-def _from_sums(sums: dict[str, Vectors]) -> dict[str, Vectors]:
-    return sums | {"book": sums["book"]._replace(values=sums["book"].means())}
-
-
-def _multiply(shard: Shard, rows: dict[str, Vectors], root: float, scale: float, dtype: type) -> dict[str, Vectors]:
-    """This shard's terms of (A'A - root) X / scale."""
-    product = sparse_product(shard.books.positions, shard.users.positions, shard.values, rows["user"].values)
-    product -= root * shard.books.shares(rows["book"]) * rows["book"].values
-    return {"book": shard.books.send(np.divide(product, scale, dtype=dtype))}
-
-
-def _moments(shard: Shard, rows: dict[str, Vectors]) -> dict[str, Vectors]:
-    """This shard's terms of X'X, of (AX)'(AX) and of the column sums of AX."""
-    users, books = rows["user"].values, rows["book"].values
-    own_users, own_books = shard.users.shares(rows["user"]) * users, shard.books.shares(rows["book"]) * books
-    return {"moments": Vectors.single(np.vstack([books.T @ own_books, users.T @ own_users, own_users.sum(axis=0)]))}
-
-
-def _emit_vectors(shard: Shard, rows: dict[str, Vectors]) -> dict[str, Vectors]:
-    return {
-        "user": shard.users.send_for_mean(rows["user"].values),
-        "book": shard.books.send_for_mean(rows["book"].values),
-    }
-
-
-def _spectrum(ritz: _Ritz, matrix: _MatrixFigures, k: int) -> list[tuple]:
+def _spectrum(ritz: Ritz, matrix: _MatrixFigures, k: int) -> list[tuple]:
     variances = (ritz.values / matrix.n_users - (ritz.user_sums / matrix.n_users) ** 2).clip(min=0)
     varies = matrix.total_variance > 1e-12
     return [

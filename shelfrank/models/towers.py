@@ -196,8 +196,9 @@ def _train_shard(
         book_vectors, book_of = books.forward(shard.books.positions[batch])
         errors = np.vecdot(user_vectors[user_of], book_vectors[book_of]) - shard.values[batch]
         squared_error += errors @ errors
+        # The loss's slope for each reader and book of the batch; two products then sum it per id.
         slopes = np.zeros((len(user_vectors), len(book_vectors)), np.float32)
-        slopes[user_of, book_of] = 2 * errors / len(batch)
+        np.add.at(slopes, (user_of, book_of), 2 * errors / len(batch))
         gradients = users.backward(slopes @ book_vectors) + books.backward(slopes.T @ user_vectors)
         clip_norm(gradients, settings.max_gradient_norm)
         users.step()

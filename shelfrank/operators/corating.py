@@ -34,10 +34,11 @@ ROW_DDL = (
 
 
 class SimilarityRows(NamedTuple):
-    """Similarity rows, and an upper bound on the number of similarities in them."""
+    """Similarity rows, an upper bound on the number of similarities in them, and the number of parts."""
 
     rows: DataFrame
     max_entries: float
+    n_parts: int
 
 
 def book_scales(ratings: DataFrame, metric: str) -> DataFrame:
@@ -72,7 +73,7 @@ def similarity_rows(
     if plan.divided_books is not None:
         rows = materialize(rows)
         rows = rows.where("not divided").drop("divided").unionByName(_add_pieces(rows.where("divided"), scales))
-    return SimilarityRows(rows.drop("divided"), plan.n_comparisons)
+    return SimilarityRows(rows.drop("divided"), plan.n_comparisons, n_parts)
 
 
 def as_pairs(rows: DataFrame) -> DataFrame:

@@ -16,22 +16,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate, ranges, score_keys, starts
 from shelfrank.functions.numeric import MAX_RATING, MIN_RATING
+from shelfrank.operators.corating import SimilarityRows
 from shelfrank.operators.lists import best_books
 from shelfrank.operators.neighbourhoods import MIN_DIVISOR, SCORE_SCHEMA
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
 
 
-def exact_lists(
-    history: DataFrame, rows: DataFrame, max_entries: float, k: int, top_n: int, exclude_seen: bool
-) -> DataFrame:
+def exact_lists(history: DataFrame, stored: SimilarityRows, k: int, top_n: int, exclude_seen: bool) -> DataFrame:
     """Each reader's ``top_n`` books, predicted from their ``k`` most similar rated ones.
 
-    ``history`` carries each book's ``centre``, and ``rows`` are similarity rows with up to ``max_entries``.
-    The catalogue must fit in one part, which bounds both a history and a book's similarities.
+    ``history`` carries each book's ``centre``. The catalogue must fit in one part, which bounds both
+    a history and a book's similarities.
     """
     n_user_blocks = n_pieces(history.count(), limits.TILE_RATINGS.of(history))
     n_book_blocks = max(
-        n_pieces(max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
+        n_pieces(stored.max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
     )
     readers = (
         history.groupBy("user_id")
@@ -41,7 +40,7 @@ def exact_lists(
         .withColumn("tile", bucket("user_id", n_user_blocks) * n_book_blocks + F.col("tile"))
     )
     candidates = (
-        rows.select("book_id", "centre", "other_ids", "similarities")
+        stored.rows.select("book_id", "centre", "other_ids", "similarities")
         .withColumn("tile", each_of(n_user_blocks))
         .withColumn("tile", F.col("tile") * n_book_blocks + bucket("book_id", n_book_blocks))
     )

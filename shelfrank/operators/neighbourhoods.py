@@ -1,7 +1,7 @@
 """Comparing given pairs of reader and book with the books in the reader's history.
 
-``rows`` are the similarity rows of ``corating``. Targets and histories carry each book's ``centre``,
-which gives the similarity of two books without a common reader.
+Targets and histories carry each book's ``centre`` (see ``corating``), which gives the similarity of two
+books without a common reader.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate
+from shelfrank.operators.corating import SimilarityRows
 from shelfrank.operators.visits import VisitPlan, comparisons
 
 # Similarities that sum to no more than this, either way, give no prediction.
@@ -31,7 +32,7 @@ NEIGHBOUR_SCHEMA = pa.schema(
 SCORE_SCHEMA = pa.schema([*PAIR_FIELDS, ("score", pa.float64())])
 
 
-def nearest_rated(targets: DataFrame, history: DataFrame, rows: DataFrame, n_parts: int, k: int) -> DataFrame:
+def nearest_rated(targets: DataFrame, history: DataFrame, stored: SimilarityRows, k: int) -> DataFrame:
     """For each target and part of the catalogue, the reader's ``k`` most similar books.
 
     Each is a row with its ``place``, its ``other_id``, the ``similarity`` and the reader's ``rating``.
@@ -42,22 +43,22 @@ def nearest_rated(targets: DataFrame, history: DataFrame, rows: DataFrame, n_par
         other_ids, ratings = (flat(visits[name])[rated[best]] for name in ("rated_book_id", "rated_rating"))
         return target[best], place, other_ids, similarities[best], ratings
 
-    return _compare(targets, history, rows, n_parts, choose, NEIGHBOUR_SCHEMA)
+    return _compare(targets, history, stored, choose, NEIGHBOUR_SCHEMA)
 
 
-def summed_similarity(targets: DataFrame, history: DataFrame, rows: DataFrame, n_parts: int) -> DataFrame:
+def summed_similarity(targets: DataFrame, history: DataFrame, stored: SimilarityRows) -> DataFrame:
     """Each target's ``similarity_sum`` over the reader's whole history."""
 
     def add_up(visits: pa.Table, target: np.ndarray, rated: np.ndarray, similarities: np.ndarray):
         sums = np.bincount(target, similarities)
         return np.arange(len(sums)), sums
 
-    per_part = _compare(targets, history, rows, n_parts, add_up, SCORE_SCHEMA)
+    per_part = _compare(targets, history, stored, add_up, SCORE_SCHEMA)
     return per_part.groupBy("user_id", "book_id").agg(F.sum("score").alias("similarity_sum"))
 
 
 def _compare(
-    targets: DataFrame, history: DataFrame, rows: DataFrame, n_parts: int, condense: Callable, schema: pa.Schema
+    targets: DataFrame, history: DataFrame, stored: SimilarityRows, condense: Callable, schema: pa.Schema
 ) -> DataFrame:
     """Look up the similarity of each comparison, and let ``condense`` turn those into result columns.
 
@@ -72,8 +73,8 @@ def _compare(
         user_ids = np.repeat(visits["user_id"].to_numpy(), lengths(visits["target_book_id"]))
         return pa.table([user_ids[chosen], flat(visits["target_book_id"])[chosen], *columns], schema=schema)
 
-    plan = VisitPlan.measure(targets, history, n_parts)
-    delivered = plan.deliveries(rows.select("book_id", "part", "other_ids", "similarities"))
+    plan = VisitPlan.measure(targets, history, stored.n_parts, stored.max_entries)
+    delivered = plan.deliveries(stored.rows.select("book_id", "part", "other_ids", "similarities"))
     return plan.visits(targets, history).cogroup(delivered).applyInArrow(compare_tile, from_arrow_schema(schema))
 
 

@@ -119,11 +119,11 @@ def salted_join(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame |
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table of aggregates to rows in which a key may be hot.
 
-    The lookup is written out first. Spark then knows its size and broadcasts it only if it is small.
-    Otherwise both sides enter the join straight from a shuffle, the one shape in which adaptive
-    execution splits a hot key; it does not do so next to an aggregate.
+    Spark broadcasts the lookup if it is small, and otherwise splits the hot key over several tasks. But
+    it does the latter only if both sides come straight from a shuffle, and an aggregate that is already
+    partitioned by the key would get none. Rebalancing takes that partitioning away.
     """
-    return rows.join(materialize(lookup), on, how)
+    return rows.join(lookup.hint("rebalance"), on, how)
 
 
 def by_tile(rows: DataFrame, n_tiles: int | None, column: str = "tile") -> GroupedData:

@@ -11,6 +11,7 @@ from shelfrank.functions.text import tokenize
 from shelfrank.operators.ordering import sliced_totals
 from shelfrank.operators.partitioning import separate_hot
 from shelfrank.operators.tags import named_links, profile_pieces, text_profiles
+from shelfrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class TermSplitter:
         """The terms of every book's profile. Books with very many links are split piece by piece."""
         tagged = separate_hot(book_tags, "ext_book_id")
         catalogue, links = tagged.of(books), tagged.of(named_links(book_tags, tags))
-        profiles = text_profiles(catalogue.ordinary, links.ordinary).repartition(tagged.n_tasks, "book_id")
-        terms = self.split_texts(profiles, "book_id", "text_profile")
+        profiles = materialize(text_profiles(catalogue.ordinary, links.ordinary))
+        terms = self.split_texts(profiles.repartition(tagged.n_tasks, "book_id"), "book_id", "text_profile")
         if tagged.hot is None:
             return terms
         return terms.unionByName(self.split_pieces(profile_pieces(catalogue.hot, links.hot), "book_id"))

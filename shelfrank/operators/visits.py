@@ -42,8 +42,11 @@ class VisitPlan:
     long_histories: DataFrame | None
 
     @classmethod
-    def measure(cls, targets: DataFrame, history: DataFrame, n_parts: int) -> "VisitPlan":
-        """Size the tiles from one aggregate over two tables of ``user_id`` and ``book_id``."""
+    def measure(cls, targets: DataFrame, history: DataFrame, n_parts: int, n_delivered: float = 0) -> "VisitPlan":
+        """Size the tiles from one aggregate over two tables of ``user_id`` and ``book_id``.
+
+        ``n_delivered`` counts the values that ``deliveries`` will bring, which need room too.
+        """
         count = F.col("n_ratings").cast("double")
         per_book, per_user = (F.when(F.col("entity") == entity, count) for entity in ("book", "user"))
         figures = (
@@ -54,8 +57,8 @@ class VisitPlan:
         n_targets, most_readers, typical_history, longest_history = (value or 1.0 for value in figures.first())
         budget = limits.TILE_PAIRS.of(history) * n_parts
         n_comparisons = n_targets * typical_history
-        n_blocks = max(n_pieces(n_comparisons, budget), n_pieces(parallelism(history), n_parts))
-        reader_limit, history_limit = n_pieces(budget / 2, typical_history), n_pieces(budget, n_blocks)
+        n_blocks = max(n_pieces(max(n_comparisons, n_delivered), budget), n_pieces(parallelism(history), n_parts))
+        reader_limit, history_limit = n_pieces(budget / 4, typical_history), n_pieces(budget, n_blocks)
         return cls(
             n_comparisons,
             n_blocks,

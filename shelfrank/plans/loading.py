@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from shelfrank.concurrency import for_each
 from shelfrank.operators.cleaning import check_catalogue
 from shelfrank.sources.csv_folder import read_csv_tables
 from shelfrank.sources.dataset import Dataset
+from shelfrank.sources.literals import literal_table
 from shelfrank.sources.rating_files import VALUE_FORMATS, parse_lines, read_headers
 from shelfrank.sources.scratch import ScratchArea
 from shelfrank.sources.store import Store
@@ -20,9 +22,14 @@ LINE = ["file_name", "line_no"]
 
 
 def load_csv_folder(csv_path: str, store: Store, rename: Mapping[str, str] | None = None) -> Dataset:
-    """Check and store ``ratings``, ``books``, ``tags`` and ``book_tags``, as input for every other job."""
+    """Check and store ``ratings``, ``books``, ``tags`` and ``book_tags``, as input for every other job.
+
+    Spark's English ``stop_words`` are added, unless the store already has such a table.
+    """
     tables = read_csv_tables(store.spark, csv_path, rename)
     for_each(store.spark, tables, lambda name: store.write(name, tables[name]))
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    store.stage("stop_words", lambda: literal_table(store.spark, zip(english), "word string"))
     data = Dataset(store.spark, store.folder.path)
     check_catalogue(data.ratings, data.books)
     return data

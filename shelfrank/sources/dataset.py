@@ -3,14 +3,13 @@
 import hashlib
 from functools import cached_property
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.folders import Folder
-from shelfrank.sources.literals import literal_table
 from shelfrank.sources.schemas import SCHEMAS, InputError, require_columns
 from shelfrank.sources.store import StoredTable
 
+# The most that a stream reads in one batch, so that a backlog is worked off in bounded steps.
 BATCH_BYTES = 8 * 2**30
 
 
@@ -30,6 +29,7 @@ class Dataset:
     books = _table("books")
     tags = _table("tags")
     book_tags = _table("book_tags")
+    stop_words = _table("stop_words")
     model_lists = _table("model_lists")
     documents = _table("documents")
     embeddings = _table("embeddings")
@@ -38,18 +38,9 @@ class Dataset:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    @cached_property
-    def stop_words(self) -> DataFrame:
-        """The data set's own stop words or, if it has none, Spark's English ones."""
-        if self._locate("stop_words") is None:
-            return literal_table(self.spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
-        return self.read("stop_words")
-
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns and types; an absent optional column is null."""
         location = self._locate(name)
-        if location is None:
-            raise InputError(f"Input '{name}' is missing from {self.folder.path}")
         is_plain = location.path.endswith(".parquet")
         table = self.spark.read.parquet(location.path) if is_plain else StoredTable(location).read()
         schema, present = SCHEMAS[name], table.columns
@@ -61,16 +52,15 @@ class Dataset:
             )
         )
 
-    def require(self, *names: str) -> "Dataset":
+    def require(self, *names: str) -> None:
         """Check the named tables now, so that a long job fails before it has done any work."""
         for name in names:
             getattr(self, name)
-        return self
 
     def fingerprint(self, *names: str) -> str:
         """Check the tables and digest their file names and sizes, so that a resumed job notices changes."""
         files = [sorted(getattr(self, name).inputFiles()) for name in names]
-        sizes = [location.n_bytes() for location in map(self._locate, names) if location]
+        sizes = [self._locate(name).n_bytes() for name in names]
         return hashlib.blake2b(repr((files, sizes)).encode(), digest_size=8).hexdigest()
 
     def stream(self, name: str) -> DataFrame:
@@ -79,11 +69,13 @@ class Dataset:
         # A stream reads a folder or a pattern; the braces make a pattern that also matches a single file.
         return read_stream(self.spark, (self.folder / f"{{{name}.parquet}}").path, name)
 
-    def _locate(self, name: str) -> Folder | None:
+    def _locate(self, name: str) -> Folder:
         plain, stored = self.folder / f"{name}.parquet", self.folder / name
         if plain.exists():
             return plain
-        return stored if StoredTable(stored).exists() else None
+        if StoredTable(stored).exists():
+            return stored
+        raise InputError(f"Input '{name}' is missing from {self.folder.path}")
 
 
 def read_stream(

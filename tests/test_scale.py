@@ -4,8 +4,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import limits
 from shelfrank.operators.ordering import number_rows, top_k
 from shelfrank.operators.partitioning import by_tile, hot_groups, join_lookup, salted_join
+from shelfrank.operators.visits import VisitPlan
 from shelfrank.queries.preparation import temporal_split
 from tests.building import settings
 
@@ -67,6 +69,18 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, skewed, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
+def test_no_tile_gets_most_of_the_work_of_a_hot_book_or_reader(spark):
+    ratings = spark.range(9000).selectExpr(
+        "if(id % 30 = 1, -1, id div 3) as user_id", "if(id % 3 = 0, -1, pmod(hash(id), 1500)) as book_id"
+    )
+    with settings(spark, {limits.TILE_PAIRS.setting: 4_000}):
+        tiles = VisitPlan.measure(ratings, ratings, n_parts=2).visits(ratings, ratings)
+        loads = tiles.agg(F.sum(F.size("target_book_id") * F.size("rated_book_id")).alias("load"))
+        total, greatest = loads.agg(F.sum("load"), F.max("load")).first()
+    assert total == ratings.join(ratings, "user_id").count()
+    assert greatest < 2 * 4_000
+
+
 @pytest.mark.parametrize(("n_tiles", "shuffle_partitions"), [(12, 3), (5, 200)])
 def test_each_tile_of_a_cogroup_gets_its_own_task(spark, n_tiles, shuffle_partitions):
     rows = spark.range(100).withColumn("tile", F.col("id") % n_tiles)

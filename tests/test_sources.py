@@ -73,8 +73,8 @@ def test_faulty_parquet_folder_is_named(spark, tmp_path):
         Dataset(spark, str(tmp_path)).require("books")
 
 
-def test_stop_words_default_to_english(spark, tmp_path):
-    assert ("the",) in Dataset(spark, str(tmp_path)).stop_words.collect()
+def test_loaded_folder_gets_english_stop_words(tmp_path, store):
+    assert ("the",) in load_csv_folder(write_export(tmp_path, PLAIN_EXPORT), store).stop_words.collect()
 
 
 def test_files_are_ingested_once_and_bad_lines_quarantined(spark, store):
