@@ -6,6 +6,7 @@ import pytest
 from shelfrank.functions.numeric import safe_divide
 from shelfrank.operators.clustering import cluster_books
 from shelfrank.operators.scaling import apply_scaler, fit_scaler, normalize_features
+from shelfrank.operators.tags import text_profiles
 from shelfrank.operators.terms import TermSplitter
 from shelfrank.queries.features import book_tag_vectors, tag_clusters
 from shelfrank.sources.literals import literal_table
@@ -60,6 +61,11 @@ def test_safe_divide_fills_only_division_by_zero(spark):
     assert [row[0] for row in cases.select(safe_divide("a", "b", fill=-1.0)).collect()] == [2.0, -1.0, None, None]
 
 
+def test_profiles_can_leave_out_the_tags(spark):
+    books = table(spark, "books", [(1, 7, "\tA  title "), (2, 7, None)])
+    assert sorted(text_profiles(books, links=None).collect()) == [(1, "A  title"), (2, "")]
+
+
 def test_longer_terms_are_the_same_from_whole_texts_and_from_pieces(spark):
     splitter = TermSplitter(table(spark, "stop_words", [("the",)]), min_words=2, max_words=3)
     parts = ["Old man", "and", "the", None, "a SEA"]

@@ -12,10 +12,11 @@ from shelfrank.operators.evaluation import mean_metrics
 from shelfrank.operators.lists import LIST_COLUMNS, model_names
 from shelfrank.operators.splitting import liked_pairs
 from shelfrank.plans.comparison import LARGE_CATALOGUE, RunSettings, run_experiment, run_recommender
-from shelfrank.plans.publishing import START_WEIGHTS, publish_lists, standard_hybrid
+from shelfrank.plans.publishing import START_WEIGHTS, publish_lists, standard_hybrid, train_and_publish
 from shelfrank.plans.training import STANDARD_MODELS, ModelSettings, describe_models, load_model
-from shelfrank.queries import content_sql, item_based_sql, popularity_sql
+from shelfrank.queries import content_sql, item_based_sql, popularity_sql, preparation_sql
 from shelfrank.queries.evaluation import rating_rmse
+from shelfrank.queries.hybrid import cold_start_routing
 from shelfrank.queries.preparation import prepare_train_test
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.schemas import InputError
@@ -111,6 +112,25 @@ def test_published_scores_follow_from_the_models_ranks(run, store):
     assert newcomers and all(row.rank == row.popularity_rank for row in newcomers)
 
 
+def test_publishing_new_inputs_replaces_the_lists(spark, small_dir, awkward_dir, store):
+    for folder in (small_dir, awkward_dir):
+        train_and_publish(Dataset(spark, folder), store, weights={"popularity": 2.0}, settings=QUICK.models)
+    expected = run_sql(popularity_sql.LISTS_BY_POPULARITY, awkward_dir).drop_columns("score")
+    assert_same_rows(store.read("hybrid_lists").select(*expected.column_names), expected)
+
+
+def test_routed_readers_get_one_whole_list_of_their_source(spark, small_dir):
+    routed = cold_start_routing(spark, small_dir).toPandas()
+    sources = routed.groupby("user_id").source.agg(lambda own: own.unique().item())
+    split = run_sql(preparation_sql.SPLIT_RATINGS, small_dir).to_pandas()
+    n_train = split.query("split == 'train'").user_id.value_counts()
+    assert set(sources.index) == set(split.user_id)
+    assert set(sources.index[sources == "svd"]) == set(n_train.index[n_train > max(1, n_train.median() // 4)])
+    for source, sql in (("content", content_sql.LISTS_BY_CONTENT), ("popularity", popularity_sql.LISTS_BY_POPULARITY)):
+        own, expected = routed[routed.source == source], run_sql(sql, small_dir).to_pandas()
+        assert 0 < len(own) == len(own.merge(expected)) == expected.user_id.isin(own.user_id).sum()
+
+
 def test_scoring_with_an_unfitted_model_fails_clearly(store):
     with pytest.raises(NotStoredError, match="No fitted SvdModel"):
         load_model(store, "svd")
