@@ -16,7 +16,7 @@ MAX_TASKS = 100_000
 # Narrow rows, such as ratings, that one task sorts comfortably.
 ROWS_PER_TASK = 4_000_000
 
-# Up to this many hot keys are broadcast; more are joined by a shuffle.
+# Up to this many narrow rows, such as hot keys, are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -45,6 +45,11 @@ def each_of(n: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n) - 1))
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a counted table of short, fixed-width rows for broadcast if it is small enough."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_KEYS else rows
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
     """The keys with more rows than one task should hold, or None if there are none.
 
@@ -153,4 +158,4 @@ def _measure_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[i
     if n_hot == 0:
         return n_rows or 0, None
     hot = materialize(sizes.where(is_hot).select(*keys, F.ceil(F.col("count") / limit).alias("pieces")))
-    return n_rows, F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
+    return n_rows, broadcast_if_few(hot, n_hot)

@@ -40,10 +40,10 @@ class ScratchArea:
         self._file_system, self._own_path = self._folder.hadoop()
         self._file_system.mkdirs(self._own_path)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a scan of the written table."""
         path = (self._folder / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
     def keep_until_exit(self) -> "ScratchArea":
@@ -64,7 +64,7 @@ def _application_area(spark: SparkSession, root: str) -> ScratchArea:
     return ScratchArea(spark).keep_until_exit()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table that stays readable until the application ends."""
     spark = rows.sparkSession
-    return _application_area(spark, checkpoint_root(spark)).materialize(rows)
+    return _application_area(spark, checkpoint_root(spark)).materialize(rows, compression)
