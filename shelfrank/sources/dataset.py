@@ -1,11 +1,10 @@
 """A folder of Parquet input tables."""
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.sources.folders import Folder
+from shelfrank.sources.folders import Folder, digest
 from shelfrank.sources.schemas import SCHEMAS, InputError, require_columns
 from shelfrank.sources.store import StoredTable
 
@@ -58,10 +57,9 @@ class Dataset:
             getattr(self, name)
 
     def fingerprint(self, *names: str) -> str:
-        """Check the tables and digest their file names and sizes, so that a resumed job notices changes."""
-        files = [sorted(getattr(self, name).inputFiles()) for name in names]
-        sizes = [self._locate(name).n_bytes() for name in names]
-        return hashlib.blake2b(repr((files, sizes)).encode(), digest_size=8).hexdigest()
+        """Check the tables and digest the listing of their files, so that a resumed job notices changes."""
+        self.require(*names)
+        return digest([self._locate(name).fingerprint() for name in names])
 
     def stream(self, name: str) -> DataFrame:
         """The table ``<name>.parquet`` as a stream."""

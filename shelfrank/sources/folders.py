@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -7,6 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def digest(value: object) -> str:
+    """A short name for a value made of lists, tuples, texts and numbers."""
+    return hashlib.blake2b(repr(value).encode(), digest_size=8).hexdigest()
+
+
 @dataclass(frozen=True)
 class Folder:
     """A location on local disk, HDFS or an object store; ``folder / name`` goes one level down."""
@@ -39,6 +45,15 @@ class Folder:
         file_system, path = self.hadoop()
         return file_system.getContentSummary(path).getLength()
 
+    def fingerprint(self) -> str:
+        """A digest of the name, size and modification time of every file under this location."""
+        file_system, path = self.hadoop()
+        listing, files = file_system.listFiles(path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return digest(sorted(files))
+
     def write_json(self, name: str, content: dict) -> None:
         """Create a small JSON file that appears whole or not at all."""
         file_system, target = (self / name).hadoop()

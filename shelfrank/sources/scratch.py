@@ -4,6 +4,7 @@ A result that is used twice, or that ends a long lineage, is written as Parquet
 ``spark.checkpoint.dir``. It survives the loss of any executor, and later plans see its true size.
 """
 
+import re
 import tempfile
 import uuid
 from functools import cache
@@ -16,33 +17,31 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder that the session names. Only a local session may fall back to a temporary one."""
+    """The shared folder that the session names. Only a session inside one process may do without."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-    return context.getCheckpointDir()
-
-
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path under the checkpoint folder that nothing else uses."""
-    return (Folder(spark, checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}").path
+    return tempfile.gettempdir()
 
 
 class ScratchArea:
     """A new folder for intermediate tables. As a context manager it removes that folder at the end."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, fresh_path(spark, "scratch"))
+        self._folder = Folder(spark, checkpoint_root(spark)) / f"scratch-{uuid.uuid4().hex}"
         self._file_system, self._own_path = self._folder.hadoop()
         self._file_system.mkdirs(self._own_path)
 
+    def new_path(self, label: str) -> str:
+        """A path in the area that nothing else uses."""
+        return (self._folder / f"{label}-{uuid.uuid4().hex}").path
+
     def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a scan of the written table."""
-        path = (self._folder / uuid.uuid4().hex).path
+        path = self.new_path("table")
         rows.write.parquet(path, compression=compression)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
@@ -64,6 +63,11 @@ def _application_area(spark: SparkSession, root: str) -> ScratchArea:
     return ScratchArea(spark).keep_until_exit()
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path for files that are removed when the application ends."""
+    return _application_area(spark, checkpoint_root(spark)).new_path(label)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table that stays readable until the application ends."""
     spark = rows.sparkSession

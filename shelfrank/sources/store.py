@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.folders import Folder
-from shelfrank.sources.scratch import fresh_path
+from shelfrank.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -193,7 +193,7 @@ class Store:
 
 
 def open_store(spark: SparkSession, path: str | None = None) -> Store:
-    """The store at ``path``, or a new one under the checkpoint folder."""
-    store = Store(spark, path or fresh_path(spark, "output"))
+    """The store at ``path``, or a new one that lasts until the application ends."""
+    store = Store(spark, path or scratch_path(spark, "output"))
     logger.info("Results are stored in %s", store.folder.path)
     return store
