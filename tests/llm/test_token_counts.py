@@ -1,5 +1,7 @@
 """Token counts, against the unigram models of two tokenizer libraries."""
 
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,13 +50,13 @@ def test_ties_and_unknown_characters_count_as_in_the_library(scores, texts, byte
     assert ViterbiCounter(vocabulary).count(texts)[0].tolist() == expected
 
 
-def test_sentences_count_as_in_sentencepiece(vocabulary, small_dir):
-    model = SentencePieceProcessor(model_proto=vocabulary.model + AS_UNIGRAM)
-    # It adds in single precision, which is exact only for short texts without the very low score of a bare space.
+def test_sentences_count_as_in_sentencepiece(vocabulary, small_dir, tmp_path):
+    # SentencePiece adds in single precision, where this model's score of -1e9 for bare spaces swamps all others.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(vocabulary.model.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000)) + AS_UNIGRAM)
     texts = [text for (text,) in stored_rows(small_dir, "benchmark", "text")]
-    texts = [text for text in texts if "▁" not in model.encode(text, out_type=str)]
-    counts, _ = ViterbiCounter(vocabulary).count([f" {text}" for text in texts])
-    assert len(texts) > 10 and counts.tolist() == [len(ids) for ids in model.encode(texts)]
+    counts, _ = ViterbiCounter(UnigramVocabulary.from_sentencepiece(path)).count([f" {text}" for text in texts])
+    assert counts.tolist() == [len(ids) for ids in SentencePieceProcessor(str(path)).encode(texts)]
 
 
 def test_odd_long_and_repeated_rows(spark, vocabulary):
