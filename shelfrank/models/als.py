@@ -2,18 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank import limits
+from shelfrank.concurrency import together
 from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
-from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.matrix import index_ratings
-from shelfrank.operators.partitioning import bucket, hot_groups, n_pieces, parallelism, with_pieces
+from shelfrank.operators.least_squares import RidgeProblems
 from shelfrank.sources.literals import literal_table
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import ScratchArea, materialize
 
 
 @dataclass(frozen=True)
@@ -24,44 +21,36 @@ class ObservedFactorModel(FactorModel):
     def fit(
         cls, train: DataFrame, n_factors: int = 50, regularization: float = 0.1, iterations: int = 6, seed: int = 42
     ) -> "ObservedFactorModel":
-        """Fit with MLlib, which takes 32-bit ids and is therefore given contiguous indexes.
+        """From random book vectors, solve ``iterations`` times for the readers and then for the books.
 
         ``regularization`` is relative to the ratings' deviation, so that it never outweighs their signal.
         """
+        if iterations < 1 or regularization <= 0:
+            raise ValueError("iterations and regularization must be positive")
+        spark = train.sparkSession
         n_ratings, mean, spread = train.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
         if n_ratings == 0:
-            return cls(literal_table(train.sparkSession, [], VECTOR_DDL), n_factors, NEUTRAL_RATING)
-        matrix = index_ratings(_in_pieces(train))
-        als = ALS(rank=n_factors, regParam=regularization * (spread or 1.0), maxIter=iterations, seed=seed)
-        als.setUserCol("user_idx").setItemCol("book_idx")
-        als.setNumBlocks(max(parallelism(train), n_pieces(n_ratings, 10 * limits.SHARD_RATINGS.of(train))))
-        fitted = als.fit(matrix.cells)
-
-        def under_original_ids(entity: str, factors: DataFrame, index: DataFrame) -> DataFrame:
-            return index.join(factors, F.col("id") == F.col(f"{entity}_idx")).selectExpr(
-                f"'{entity}' as entity", f"{entity}_id.id", "features"
+            return cls(literal_table(spark, [], VECTOR_DDL), n_factors, NEUTRAL_RATING)
+        penalty = regularization * (spread if spread > 1e-6 else 1.0)
+        with ScratchArea(spark) as scratch:
+            for_users, for_books = together(
+                spark,
+                lambda: RidgeProblems.build(train, "user_id", "book_id", scratch),
+                lambda: RidgeProblems.build(train, "book_id", "user_id", scratch),
             )
-
-        users = under_original_ids("user", fitted.userFactors, matrix.user_index)
-        books = under_original_ids("book", fitted.itemFactors, matrix.book_index)
-        mean_vector = F.expr(f"array({', '.join(f'avg(features[{index}])' for index in range(n_factors))})")
-        vectors = users.unionByName(books).groupBy("entity", "id").agg(mean_vector.alias("vector"))
-        return cls(materialize(vectors), n_factors, mean)
+            books = train.selectExpr("book_id as id").distinct().withColumn("vector", _random_vector(n_factors, seed))
+            for _ in range(iterations):
+                users = for_users.solve(books, penalty)
+                books = for_books.solve(users, penalty)
+            vectors = users.selectExpr("'user' as entity", "*").union(books.selectExpr("'book'", "*"))
+            return cls(materialize(vectors), n_factors, mean)
 
     def to_rating(self, product: Column) -> Column:
         """The product itself, kept on the star scale."""
         return clip_rating(product)
 
 
-def _in_pieces(ratings: DataFrame) -> DataFrame:
-    """Replace each id by the id and a piece number.
-
-    MLlib solves for an id in one task. A hot reader or book is therefore fitted as several, each with a
-    share of its ratings, and their vectors are averaged.
-    """
-    hot = {key: hot_groups(ratings, [key]) for key in PAIR}
-    for key in PAIR:
-        piece = bucket(F.struct(*PAIR), F.col("pieces"))
-        ratings = with_pieces(ratings, hot[key], key)
-        ratings = ratings.withColumn(key, F.struct(F.col(key).alias("id"), piece.alias("piece"))).drop("pieces")
-    return ratings
+def _random_vector(n_factors: int, seed: int) -> Column:
+    """A vector of about length 1 that depends only on the id. Positive ones start off explaining the mean."""
+    uniform = f"abs(xxhash64(id, factor, {seed:d}) / pow(2, 63))"
+    return F.expr(f"transform(sequence(1, {n_factors:d}), factor -> {uniform} * sqrt(3 / {n_factors:d}))")

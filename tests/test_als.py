@@ -1,9 +1,12 @@
 """Factors fitted to the observed ratings."""
 
 import numpy as np
+import pytest
 
+from shelfrank import limits
 from shelfrank.models import ObservedFactorModel
 from tests.brute_force import best_lists, dense_ratings, dense_vectors, listed
+from tests.building import TINY_LIMITS, settings
 
 
 def fitted_scores(model):
@@ -18,7 +21,16 @@ def test_fit_is_close_and_lists_prefer_well_rated_books(medium_split):
     assert ratings.mean()[[book for _, _, book in lists]].mean() > ratings.mean().mean()
 
 
-def test_hot_and_extreme_ids_get_one_vector_each(awkward_split, tiny_limits):
-    scores, ratings = fitted_scores(ObservedFactorModel.fit(awkward_split.train)), dense_ratings(awkward_split.train)
-    assert (list(scores.index), list(scores.columns)) == (list(ratings.index), list(ratings.columns))
-    assert np.sqrt(np.nanmean((scores - ratings) ** 2)) < 0.7 * np.nanstd(ratings)
+@pytest.mark.parametrize("key", ["user_id", "book_id"])
+def test_hot_and_extreme_ids_solve_their_own_normal_equations(spark, awkward_split, key):
+    train = awkward_split.train if key == "book_id" else awkward_split.train.toDF("book_id", "user_id", "rating")
+    with settings(spark, TINY_LIMITS | {limits.GROUP_ROWS.setting: 8}):
+        model, ratings = ObservedFactorModel.fit(train, n_factors=6, iterations=1), dense_ratings(train)
+    users, books = (dense_vectors(model.vectors, entity) for entity in ("user", "book"))
+    assert (list(users.index), list(books.index)) == (list(ratings.index), list(ratings.columns))
+    assert ratings.count().max() > 2 * 8
+    for book, column in ratings.items():
+        given = column.dropna()
+        readers, penalty = users.loc[given.index], 0.1 * np.nanstd(ratings) * len(given)
+        errors = given - readers @ books.loc[book]
+        np.testing.assert_allclose(readers.T @ errors, penalty * books.loc[book], atol=1e-9)
