@@ -56,11 +56,15 @@ class Tower:
 
 
 class Adam:
-    """Adam for one array, which it changes in place. Rows without a gradient in a step are left alone."""
+    """Adam for one array, which it changes in place. Rows without a gradient in a step are left alone.
 
-    def __init__(self, values: np.ndarray, rate: float):
-        self._values, self._rate, self._n_steps = values, rate, 0
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+    To go on from earlier steps, give their number and their ``moments``: both arrays, side by side.
+    """
+
+    def __init__(self, values: np.ndarray, rate: float, moments: np.ndarray | None = None, n_steps: int = 0):
+        self._values, self._rate, self._n_steps = values, rate, n_steps
+        self.moments = np.tile(np.zeros_like(values), 2) if moments is None else moments.astype(values.dtype)
+        self._mean, self._square = np.split(self.moments, 2, axis=-1)
 
     def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """Move the given distinct rows against their gradient."""

@@ -2,9 +2,13 @@
 
 A tower's input is a learned embedding of the id, optionally followed by fixed features. Training is
 local SGD with model averaging (McMahan et al., 2017). In an epoch every shard runs Adam over its own
-ratings in small shuffled batches. The copies of each embedding are then averaged by a shuffle,
-weighted by the ratings behind them, and the layers by a tree. An epoch is thus one Spark job,
-however many batches it has, and the embedding tables are never in one place.
+ratings in shuffled batches. The copies of each embedding are then averaged by a shuffle, weighted by
+the ratings behind them, and the layers by a tree; Adam's moments are averaged with them. An epoch is
+thus one Spark job, however many batches it has, and the embedding tables are never in one place.
+
+Two things keep the result nearly independent of the number of shards. Every shard takes the same number
+of steps, whatever its size. And a shard that has only a few of an id's ratings lengthens its move to what
+all of them would have made, so that averaging does not slow down an id that is spread thinly.
 """
 
 from collections.abc import Iterator
@@ -17,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import flat, rows_as_lists, seeded_normal, slices
+from shelfrank.functions.arrays import flat, paired_dots, rows_as_lists, seeded_normal, slices, sparse_product
 from shelfrank.functions.numeric import NEUTRAL_RATING, stars_to_unit, unit_to_stars
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
 from shelfrank.models.network import Adam, Tower, clip_norm
 from shelfrank.operators.activity import ENTITIES
-from shelfrank.operators.shards import Shard, ShardedRatings, Vectors
+from shelfrank.operators.partitioning import n_pieces
+from shelfrank.operators.shards import Shard, ShardedRatings, Side, Vectors
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, materialize
 from shelfrank.sources.store import Store
@@ -30,19 +35,22 @@ from shelfrank.sources.store import Store
 LAYER_DDL = "entity string, sizes array<int>, weights array<float>"
 HISTORY_DDL = "epoch int, n_examples long, loss double"
 
-# Batches shrink, down to a least size, so that a small shard still takes this many steps per epoch.
-MIN_STEPS = 32
-MIN_BATCH_SIZE = 8
+# Within an epoch an embedding nears its goal about exponentially, by a factor of e with this many ratings.
+SETTLING_RATINGS = 4
 
 
 @dataclass(frozen=True)
 class TowerSettings:
-    """The shape of the network and how it is trained."""
+    """The shape of the network and how it is trained.
+
+    A shard's ratings are cut into batches of exactly ``batch_size``, or without one into ``n_batches`` equal ones.
+    """
 
     embedding_size: int = 64
     hidden_sizes: tuple[int, ...] = (128, 64)
     epochs: int = 5
-    batch_size: int = 256
+    batch_size: int | None = None
+    n_batches: int = 12
     learning_rate: float = 0.001
     max_gradient_norm: float = 1.0
     seed: int = 42
@@ -98,19 +106,23 @@ class TwoTowerModel(FactorModel):
 
 @dataclass(frozen=True)
 class _Network:
-    """The layer sizes and flat weights of both towers. Their size does not depend on the data."""
+    """The layer sizes, flat weights and Adam moments of both towers. Their size does not depend on the data."""
 
     sizes: dict[str, tuple[int, ...]]
     weights: dict[str, np.ndarray]
+    moments: dict[str, np.ndarray]
 
     @classmethod
     def initial(cls, sizes: dict[str, tuple[int, ...]], seed: int) -> "_Network":
         random = np.random.default_rng(seed)
-        return cls(sizes, {entity: Tower.initial(sizes[entity], random).weights for entity in ENTITIES})
+        return cls(sizes, {entity: Tower.initial(sizes[entity], random).weights for entity in ENTITIES}, {})
 
-    def with_weights(self, joined: np.ndarray) -> "_Network":
-        per_tower = np.split(joined.astype(np.float32), [len(self.weights["user"])])
-        return _Network(self.sizes, dict(zip(ENTITIES, per_tower)))
+    def with_state(self, joined: np.ndarray) -> "_Network":
+        """From each tower's ``_Learner.layer_state``, one after the other."""
+        weights, moments = {}, {}
+        for entity, state in zip(ENTITIES, np.split(joined.astype(np.float32), [3 * len(self.weights["user"])])):
+            weights[entity], moments[entity] = np.split(state, [len(state) // 3])
+        return _Network(self.sizes, weights, moments)
 
     def tower(self, entity: str) -> Tower:
         return Tower(self.sizes[entity], self.weights[entity])
@@ -149,75 +161,80 @@ def _train(
             results = progress.stage(f"epoch_{epoch}", run_epoch) if progress else scratch.materialize(run_epoch())
             means = shards.total(results, "network") / n_examples
             losses.append(float(means[0]))
-            network, terms = network.with_weights(means[1:]), results.where(F.col("kind") != "network")
-        return network, materialize(shards.means(terms).withColumnRenamed("kind", "entity")), losses
+            network, terms = network.with_state(means[1:]), results.where(F.col("kind") != "network")
+        without_moments = F.slice("vector", 1, F.size("vector") - 2 * settings.embedding_size)
+        embeddings = shards.means(terms).select("kind", "id", without_moments).toDF("entity", "id", "vector")
+        return network, materialize(embeddings), losses
 
 
 class _Learner:
-    """One tower inside one task, with the inputs of the ids that the shard touches."""
+    """One tower inside one task. A row of ``state`` is an id's inputs and then the moments of its embedding."""
 
-    def __init__(self, tower: Tower, inputs: np.ndarray, settings: TowerSettings):
-        self.tower, self.inputs, self._size = tower, inputs.astype(np.float32), settings.embedding_size
-        self._tower_adam = Adam(tower.weights, settings.learning_rate)
-        self._embedding_adam = Adam(self.inputs[:, : self._size], settings.learning_rate)
+    def __init__(self, network: _Network, entity: str, state: np.ndarray, settings: TowerSettings, n_steps: int):
+        self._tower, self._size = network.tower(entity), settings.embedding_size
+        self._start, moments = np.hsplit(state.astype(np.float32), [-2 * self._size])
+        self._inputs = self._start.copy()
+        self._tower_adam = Adam(self._tower.weights, settings.learning_rate, network.moments.get(entity), n_steps)
+        self._embedding_adam = Adam(self._inputs[:, : self._size], settings.learning_rate, moments, n_steps)
 
     def forward(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of a batch's distinct ids, and for each example which of them is its own."""
         self._rows, own = np.unique(positions, return_inverse=True)
-        return self.tower.forward(self.inputs[self._rows]), own
+        return self._tower.forward(self._inputs[self._rows]), own
 
     def backward(self, slope: np.ndarray) -> list[np.ndarray]:
-        self._embedding_gradient = self.tower.backward(slope)[:, : self._size]
-        return [self.tower.gradient, self._embedding_gradient]
+        self._embedding_gradient = self._tower.backward(slope.astype(np.float32))[:, : self._size]
+        return [self._tower.gradient, self._embedding_gradient]
 
     def step(self) -> None:
-        self._tower_adam.step(self.tower.gradient)
+        self._tower_adam.step(self._tower.gradient)
         self._embedding_adam.step(self._embedding_gradient, self._rows)
 
+    def layer_state(self) -> np.ndarray:
+        return np.append(self._tower.weights, self._tower_adam.moments).astype(np.float64)
+
+    def id_state(self, side: Side, all_ratings: np.ndarray) -> Vectors:
+        """Each id's state, with the move that ``all_ratings`` would have made instead of only this shard's."""
+        stretch = np.expm1(-all_ratings / SETTLING_RATINGS) / np.expm1(-side.counts / SETTLING_RATINGS)
+        inputs = self._start + stretch[:, None] * (self._inputs - self._start)
+        return side.send_for_mean(np.hstack([inputs, self._embedding_adam.moments], dtype=np.float32))
+
 
 def _train_shard(
     shard: Shard, received: dict[str, Vectors], network: _Network, settings: TowerSettings, epoch: int
 ) -> dict[str, Vectors]:
     """One epoch on one shard. Results are weighted by their ratings, so that their sums give means."""
-    users, books = (
-        _Learner(
-            network.tower(entity),
-            received[entity].means() if received else _first_inputs(shard, entity, settings),
-            settings,
-        )
-        for entity in ENTITIES
-    )
     n_examples = len(shard.values)
+    steps = list(slices(n_examples, settings.batch_size or n_pieces(n_examples, settings.n_batches)))
+    states = {name: received[name].means() if received else _first_state(shard, name, settings) for name in ENTITIES}
+    users, books = (_Learner(network, name, states[name], settings, (epoch - 1) * len(steps)) for name in ENTITIES)
     order = np.random.default_rng([settings.seed, epoch, shard.number]).permutation(n_examples)
     squared_error = 0.0
-    for step in slices(n_examples, min(settings.batch_size, max(MIN_BATCH_SIZE, n_examples // MIN_STEPS))):
-        batch = order[step]
+    for batch in (order[step] for step in steps):
         user_vectors, user_of = users.forward(shard.users.positions[batch])
         book_vectors, book_of = books.forward(shard.books.positions[batch])
-        errors = np.vecdot(user_vectors[user_of], book_vectors[book_of]) - shard.values[batch]
+        errors = paired_dots(user_vectors, user_of, book_vectors, book_of) - shard.values[batch]
         squared_error += errors @ errors
-        # The loss's slope for each reader and book of the batch; two products then sum it per id.
-        slopes = np.zeros((len(user_vectors), len(book_vectors)), np.float32)
-        np.add.at(slopes, (user_of, book_of), 2 * errors / len(batch))
-        gradients = users.backward(slopes @ book_vectors) + books.backward(slopes.T @ user_vectors)
+        slopes = 2 * errors / len(batch)
+        gradients = users.backward(sparse_product(user_of, book_of, slopes, book_vectors))
+        gradients += books.backward(sparse_product(book_of, user_of, slopes, user_vectors))
         clip_norm(gradients, settings.max_gradient_norm)
         users.step()
         books.step()
-    weights = np.concatenate([users.tower.weights, books.tower.weights], dtype=np.float64)
+    layers = np.append(users.layer_state(), books.layer_state())
     return {
-        "user": shard.users.send_for_mean(users.inputs),
-        "book": shard.books.send_for_mean(books.inputs),
-        "network": Vectors.single(np.append(squared_error, weights * n_examples)),
+        "user": users.id_state(shard.users, received.get("user", shard.users).counts),
+        "book": books.id_state(shard.books, received.get("book", shard.books).counts),
+        "network": Vectors.single(np.append(squared_error, layers * n_examples)),
     }
 
 
-def _first_inputs(shard: Shard, entity: str, settings: TowerSettings) -> np.ndarray:
-    """Embeddings drawn with deviation 0.01, alike in every shard, followed by any features."""
+def _first_state(shard: Shard, entity: str, settings: TowerSettings) -> np.ndarray:
+    """Embeddings drawn with deviation 0.01, alike in every shard, followed by any features and by zero moments."""
     side = shard.users if entity == "user" else shard.books
     seed = 2 * settings.seed + ENTITIES.index(entity)
-    embeddings = 0.01 * seeded_normal(side.ids, settings.embedding_size, seed)
-    if f"{entity}_features" not in shard.cells.schema.names:
-        return embeddings
-    first_cells = np.unique(side.positions, return_index=True)[1]
-    features = flat(shard.cells[f"{entity}_features"].take(first_cells))
-    return np.hstack([embeddings, features.reshape(len(side.ids), -1)])
+    parts = [0.01 * seeded_normal(side.ids, settings.embedding_size, seed)]
+    if f"{entity}_features" in shard.cells.schema.names:
+        first_cells = np.unique(side.positions, return_index=True)[1]
+        parts.append(flat(shard.cells[f"{entity}_features"].take(first_cells)).reshape(len(side.ids), -1))
+    return np.hstack([*parts, np.zeros((len(side.ids), 2 * settings.embedding_size))])

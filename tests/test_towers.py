@@ -4,12 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import limits
+from shelfrank.functions.arrays import seeded_normal
 from shelfrank.models import TowerSettings, TwoTowerModel
 from shelfrank.models.network import Adam, Tower, clip_norm
 from shelfrank.operators.evaluation import rmse
+from shelfrank.operators.splitting import holdout
 from shelfrank.queries.towers import tower_side_features
+from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.store import latest_version
 from tests.brute_force import best_lists, dense_ratings, dense_vectors, listed, share_among_best
+from tests.building import rating_log, settings
 from tests.comparing import assert_same_rows
 
 
@@ -44,6 +49,45 @@ def test_adam_first_moves_the_given_rows_by_its_rate():
     np.testing.assert_allclose(values, [[0, 0], [-0.1, 0.1], [0, 0]], atol=1e-6)
 
 
+def test_adam_goes_on_from_its_moments():
+    unbroken, resumed = np.zeros((2, 3))
+    first, second = np.array([[1.0, -2.0, 3.0], [-4.0, -1.0, 0.5]])
+    adam, stopped = Adam(unbroken, 0.1), Adam(resumed, 0.1)
+    adam.step(first)
+    adam.step(second)
+    stopped.step(first)
+    Adam(resumed, 0.1, stopped.moments, n_steps=1).step(second)
+    np.testing.assert_array_equal(resumed, unbroken)
+
+
+def test_whole_batches_follow_one_unbroken_adam(spark):
+    """With a batch size that covers all ratings an epoch is one step, so the result can be worked out directly."""
+    targets = np.random.default_rng(0).integers(0, 5, (6, 7)) / 4
+    train = rating_log(spark, [(*cell, 1 + 4 * target) for cell, target in np.ndenumerate(targets)])
+    small = TowerSettings(embedding_size=4, hidden_sizes=(8,), epochs=3, batch_size=42, seed=1)
+    model, random = TwoTowerModel.fit(train, small), np.random.default_rng(1)
+    towers = [Tower.initial((4, 8, 4), random) for _ in range(2)]
+    inputs = [0.01 * seeded_normal(np.arange(n), 4, seed) for n, seed in zip(targets.shape, (2, 3))]
+    optimisers = [Adam(values, 0.001) for values in (*inputs, *(tower.weights for tower in towers))]
+    for _ in range(3):
+        users, books = map(Tower.forward, towers, inputs)
+        slopes = 2 * (users @ books.T - targets) / targets.size
+        gradients = [*map(Tower.backward, towers, (slopes @ books, slopes.T @ users)), *(t.gradient for t in towers)]
+        clip_norm(gradients, 1.0)
+        for optimiser, gradient in zip(optimisers, gradients):
+            optimiser.step(gradient)
+    np.testing.assert_allclose(dense_vectors(model.embeddings, "book"), inputs[1], atol=1e-5)
+
+
+def test_error_hardly_depends_on_the_number_of_shards(spark, large_dir):
+    train, test = holdout(Dataset(spark, large_dir).ratings)
+    errors = []
+    for n_shards in (8, 48):
+        with settings(spark, {limits.SHARD_RATINGS.setting: train.count() // n_shards + 1}):
+            errors.append(TwoTowerModel.fit(train).predict(test).where("known").agg(rmse()).first()[0])
+    assert errors[1] == pytest.approx(errors[0], rel=0.01)
+
+
 def test_gradients_are_clipped_together():
     gradients = [np.array([3.0]), np.array([4.0])]
     clip_norm(gradients, 1.0)
