@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import LIKED_RATING, rank_discount, safe_divide, stars_to_unit
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.features import describe_users
 from shelfrank.operators.fusion import Weights, normalize_weights
 from shelfrank.operators.lists import LIST, model_names
 from shelfrank.plans.ledger import Update
@@ -14,64 +13,78 @@ from shelfrank.sources.literals import literal_table
 # Sums are decimals, so that taking a replaced rating out again leaves no rounding error behind.
 EXACT = "decimal(30, 15)"
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 # Every model starts with this many liked books at the average hit rate, which steadies early weights.
 PRIOR_CHANCES = 200
 
 
-def update_book_figures(update: Update) -> None:
-    """Keep ``book_figures``, the popularity model, current from the changes alone."""
+def change_of_sum(power: int) -> Column:
+    """Aggregate: by how much some changes raise the sum of this power of the ratings."""
+    new, old = (F.coalesce(F.pow(name, power), F.lit(0)).cast(EXACT) for name in ("rating", "old_rating"))
+    return F.sum(new - old).cast(EXACT)
+
+
+def change_of_liking() -> Column:
+    """1 if a change makes a book liked, -1 if it ends that, and otherwise 0."""
+    new, old = (F.when(F.col(name) >= LIKED_RATING, 1).otherwise(0) for name in ("rating", "old_rating"))
+    return new - old
 
-    def change(power: int) -> Column:
-        new, old = (F.coalesce(F.pow(name, power), F.lit(0)).cast(EXACT) for name in ("rating", "old_rating"))
-        return F.sum(new - old).cast(EXACT)
 
+def update_book_figures(update: Update) -> None:
+    """Keep ``book_figures``, the popularity model, current from the changes alone."""
     changes = update.changes.groupBy("book_id").agg(
         F.count_if(F.col("old_rating").isNull()).alias("n_ratings"),
-        change(1).alias("total"),
-        change(2).alias("squares"),
+        change_of_sum(1).alias("total"),
+        change_of_sum(2).alias("squares"),
     )
     n, total, squares = (F.col(name).cast("double") for name in ("n_ratings", "total", "squares"))
     variance = safe_divide(n * squares - total * total, n * (n - 1))
     figures = (
-        update.with_stored("book_figures", ["book_id"], changes)
-        .groupBy("book_id")
-        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in changes.drop("book_id").dtypes))
+        update.added_to_stored("book_figures", ["book_id"], changes)
         .withColumns({"mean_rating": total / n, "rating_std": F.sqrt(F.greatest(variance, F.lit(0.0)))})
         .withColumn("score", stars_to_unit("mean_rating"))
     )
     update.table("book_figures", ["book_id"]).upsert(figures)
 
 
-def update_user_features(update: Update) -> None:
-    """Keep ``user_features`` current. Extremes cannot be undone, so changed readers are described anew."""
-    features = describe_users(update.changed_histories(), F.max("date_added").alias("last_rated"))
-    update.table("user_features", ["user_id"]).upsert(features)
+def update_daily_figures(update: Update) -> None:
+    """Add newly logged, dated ratings to their UTC day in ``daily_ratings``."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("date_added") / SECONDS_PER_DAY).cast("int"))
+    added = update.changes.groupBy(day.alias("rating_day")).agg(
+        F.count("*").alias("n_ratings"),
+        F.sum("rating").alias("total"),
+        F.count_if(F.col("rating") >= LIKED_RATING).alias("n_high"),
+    )
+    days = update.added_to_stored("daily_ratings", ["rating_day"], added)
+    update.table("daily_ratings", ["rating_day"]).upsert(days.withColumn("avg_rating", F.expr("total / n_ratings")))
 
 
 def update_list_metrics(update: Update, heads: DataFrame, k: int) -> None:
     """Keep ``list_metrics`` current: per model, precision and recall of ``heads``, its top ``k`` lists.
 
     ``list_hits`` holds the counts per list. Readers count for a model if they have its list and like a book.
+    A changed list takes back what it had added to its model's totals, and adds its new counts.
     """
-    per_list = (
-        update.with_stored("list_hits", LIST, _list_changes(update.changes, heads).drop("gain"))
-        .groupBy(*LIST)
-        .agg(F.sum("n_relevant").alias("n_relevant"), F.sum("n_hits").alias("n_hits"))
-    )
-    update.table("list_hits", LIST).upsert(per_list)
-    metrics = (
-        update.store.read("list_hits")
-        .where(F.col("n_relevant") > 0)
-        .groupBy("model_name")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.sum("n_hits").alias("n_hits"),
-            (F.avg("n_hits") / k).alias("precision"),
-            F.avg(F.col("n_hits") / F.col("n_relevant")).alias("recall"),
-        )
-    )
-    all_models = model_names(heads).join(metrics, "model_name", "left")
-    update.table("list_metrics").replace(all_models.fillna(0, ["n_users", "n_hits"]))
+    changes = _list_changes(update.changes, heads).drop("gain")
+    changes = update.scratch.materialize(changes.toDF(*LIST, "more_relevant", "more_hits"))
+    after = update.added_to_stored("list_hits", LIST, changes.toDF(*LIST, "n_relevant", "n_hits"))
+    after = update.scratch.materialize(after)
+    update.table("list_hits", LIST).upsert(after)
+
+    def shares(n_relevant: Column, n_hits: Column) -> list[Column]:
+        return [(n_relevant > 0).cast("long"), n_hits, safe_divide(n_hits, n_relevant).cast(EXACT)]
+
+    new = shares(F.col("n_relevant"), F.col("n_hits"))
+    old = shares(F.col("n_relevant") - F.col("more_relevant"), F.col("n_hits") - F.col("more_hits"))
+    terms = after.join(changes, LIST).select("model_name", *(now - before for now, before in zip(new, old)))
+    terms = terms.toDF("model_name", "n_users", "n_hits", "recall_sum")
+    if not update.table("list_metrics").exists():
+        terms = terms.union(model_names(heads).selectExpr("*", "0", "0", "0"))
+    totals = update.added_to_stored("list_metrics", ["model_name"], terms)
+    means = {"precision": F.col("n_hits") / k, "recall": F.col("recall_sum").cast("double")}
+    metrics = totals.withColumns({name: F.try_divide(total, "n_users") for name, total in means.items()})
+    update.table("list_metrics", ["model_name"]).upsert(metrics)
 
 
 def update_hybrid_weights(update: Update, heads: DataFrame, start: Weights) -> None:
@@ -86,7 +99,7 @@ def update_hybrid_weights(update: Update, heads: DataFrame, start: Weights) -> N
         "model_name", "n_relevant as n_chances", "n_hits", "gain"
     )
     if table.exists():
-        evidence = evidence.unionByName(table.read().where(f"version = {update.step - 1}").select(*evidence.columns))
+        evidence = evidence.unionByName(table.read().where(f"version = {table.last_step()}").select(*evidence.columns))
     totals = evidence.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in evidence.columns[1:]))
     models = literal_table(
         update.store.spark,
@@ -107,8 +120,7 @@ def update_hybrid_weights(update: Update, heads: DataFrame, start: Weights) -> N
 
 def _list_changes(changes: DataFrame, heads: DataFrame) -> DataFrame:
     """Per list, by how much its reader's liked books, its hits and their discounted ``gain`` change."""
-    new, old = (F.when(F.col(name) >= LIKED_RATING, 1).otherwise(0) for name in ("rating", "old_rating"))
-    flips = changes.select(*PAIR, (new - old).alias("flip")).where(F.col("flip") != 0)
+    flips = changes.select(*PAIR, change_of_liking().alias("flip")).where(F.col("flip") != 0)
     return (
         heads.join(flips.groupBy("user_id").agg(F.sum("flip").alias("n_relevant")), "user_id")
         .join(flips, PAIR, "left")

@@ -21,7 +21,7 @@ LEDGER = "current_ratings"
 
 @dataclass(frozen=True)
 class Update:
-    """One merge in progress. ``changes`` are the new ratings with the ``old_rating`` they replace, if any."""
+    """One merge in progress. ``changes`` are new ratings with the ``old_rating`` and ``old_date`` they replace."""
 
     changes: DataFrame
     store: Store
@@ -32,33 +32,48 @@ class Update:
         """A table that reads as it was before this merge, and whose writes belong to this merge."""
         return self.store.table(name, keys, self.step)
 
-    def with_stored(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows that have the same keys, ready to be added up."""
-        table = self.table(name, keys)
-        if not table.exists():
-            return rows
-        return rows.unionByName(table.read(matching=rows.select(*keys)).select(*rows.columns))
+    def added_to_stored(self, name: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
+        """For each key of ``terms``, the sums of its other columns on top of those stored in a table."""
+        table, sums = self.table(name, keys), terms.drop(*keys).dtypes
+        if table.exists():
+            terms = terms.unionByName(table.read(matching=terms.select(*keys).distinct()).select(*terms.columns))
+        return terms.groupBy(*keys).agg(*(F.sum(column).cast(kind).alias(column) for column, kind in sums))
 
-    def changed_histories(self) -> DataFrame:
-        """All current ratings, after this merge, of the readers with a change."""
-        ledger, new = self.table(LEDGER, PAIR), self.changes.select(*RATING_COLUMNS)
-        if not ledger.exists():
-            return new
-        readers = self.scratch.materialize(new.select("user_id").distinct())
-        return ledger.read(matching=readers).join(new, PAIR, "left_anti").unionByName(new)
+    def histories(self, readers: DataFrame) -> DataFrame:
+        """All current ratings of some readers after this merge. Unlike the rest, this scans the stored ratings."""
+        new = self.changes.select(*RATING_COLUMNS).join(readers, "user_id", "left_semi")
+        return self.table(LEDGER, PAIR).read(matching=readers).join(new, PAIR, "left_anti").unionByName(new)
+
+
+def update_ledger(update: Update) -> None:
+    """Write the changed ratings to ``current_ratings``."""
+    update.table(LEDGER, PAIR).upsert(update.changes.select(*RATING_COLUMNS))
 
 
 def merge_delivery(delivery: DataFrame, store: Store, derived: Sequence[Callable[[Update], None]] = ()) -> None:
     """Merge raw rating rows into ``current_ratings``. Invalid, replayed and superseded rows change nothing."""
     ledger = store.table(LEDGER, PAIR)
+    apply_changes(_changes(current_ratings(delivery), ledger), store, ledger.last_step() + 1, [*derived, update_ledger])
+
+
+def apply_changes(changes: DataFrame, store: Store, step: int, updates: Sequence[Callable[[Update], None]]) -> None:
+    """Run the ``updates`` of one step, counted from 1. Only the first step writes tables even without changes."""
     with ScratchArea(store.spark) as scratch:
-        changes = scratch.materialize(_changes(current_ratings(delivery), ledger))
-        if ledger.exists() and changes.isEmpty():
-            return
-        update = Update(changes, store, ledger.last_step() + 1, scratch)
-        for refresh in derived:
-            refresh(update)
-        update.table(LEDGER, PAIR).upsert(changes.select(*RATING_COLUMNS))
+        update = Update(scratch.materialize(changes), store, step, scratch)
+        if step == 1 or not update.changes.isEmpty():
+            for refresh in updates:
+                refresh(update)
+
+
+def step_of_delivery(store: Store, name: str) -> int:
+    """The step at which a delivery was first offered, which is now if it is new.
+
+    Tables of that step read as they were before the delivery, however often it is merged.
+    """
+    notes = store.folder / "deliveries"
+    if not (notes / f"{name}.json").exists():
+        notes.write_json(f"{name}.json", {"step": store.table(LEDGER).last_step() + 1})
+    return notes.read_json(f"{name}.json")["step"]
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -74,6 +89,6 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _changes(arriving: DataFrame, ledger: StoredTable) -> DataFrame:
     if not ledger.exists():
-        return arriving.withColumn("old_rating", F.lit(None).cast("double"))
-    stored = ledger.read(matching=arriving.select(*PAIR)).selectExpr(*PAIR, "rating as old_rating", "seq as old_seq")
+        return arriving.selectExpr("*", "double(null) as old_rating", "timestamp(null) as old_date")
+    stored = ledger.read(matching=arriving.select(*PAIR)).toDF(*PAIR, "old_rating", "old_seq", "old_date")
     return arriving.join(stored, PAIR, "left").where("old_seq is null or seq > old_seq").drop("old_seq")

@@ -7,7 +7,7 @@ from shelfrank.operators.evaluation import mean_metrics
 from shelfrank.operators.lists import stack_lists
 from shelfrank.operators.splitting import holdout
 from shelfrank.plans.derived import update_book_figures
-from shelfrank.plans.ledger import merge_delivery
+from shelfrank.plans.ledger import merge_delivery, step_of_delivery
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.store import open_store
@@ -38,11 +38,9 @@ def popularity_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the model of the history, merge the new delivery into it, and show how the ranks moved."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
-
-    def ranking_after(delivery: DataFrame) -> DataFrame:
-        merge_delivery(delivery, store, [update_book_figures])
-        return PopularityModel(store.read("book_figures")).ranking()
-
-    before = ranking_after(data.ratings).selectExpr("book_id", "rank as previous_rank")
-    after = ranking_after(data.new_ratings).select("book_id", "n_ratings", "mean_rating", "rank")
-    return after.join(before, "book_id", "left")
+    merge_delivery(data.ratings, store, [update_book_figures])
+    step = step_of_delivery(store, data.fingerprint("new_ratings"))
+    merge_delivery(data.new_ratings, store, [update_book_figures])
+    before, after = (PopularityModel(store.table("book_figures", step=own).read()).ranking() for own in (step, None))
+    previous = before.selectExpr("book_id", "rank as previous_rank")
+    return after.select("book_id", "n_ratings", "mean_rating", "rank").join(previous, "book_id", "left")

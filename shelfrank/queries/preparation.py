@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.numeric import stars_to_unit
 from shelfrank.operators import cleaning, matrix, splitting
-from shelfrank.plans.ledger import LEDGER, merge_delivery, merge_outcomes
+from shelfrank.plans.ledger import LEDGER, merge_delivery, merge_outcomes, step_of_delivery
 from shelfrank.plans.loading import ingest_rating_files
 from shelfrank.plans.preparation import prepare_inputs
 from shelfrank.sources.dataset import Dataset
@@ -37,7 +37,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the current ratings, merge the new delivery into them, and tell what happened to each."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
     merge_delivery(data.ratings, store)
-    before = store.read(LEDGER)
+    before = store.table(LEDGER, step=step_of_delivery(store, data.fingerprint("new_ratings"))).read()
     merge_delivery(data.new_ratings, store)
     return merge_outcomes(before, store.read(LEDGER))
 

@@ -37,21 +37,23 @@ def stream_user_features(spark: SparkSession, data_dir: str, output: str | None
     """Reader features over the current ratings."""
     store = open_store(spark, output)
     ratings.keep_user_features(Dataset(spark, data_dir).stream("ratings"), store).awaitTermination()
-    return store.read("user_features").drop("rating_std", "activity", "capped_activity")
+    return store.read("user_features").select(
+        "user_id", "rating_count", "avg_rating", "min_rating", "max_rating", "high_rating_ratio", "last_rated"
+    )
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The number and level of the ratings of each UTC day."""
     store = open_store(spark, output)
     ratings.keep_daily_figures(Dataset(spark, data_dir).stream("ratings"), store).awaitTermination()
-    return store.read("daily_ratings")
+    return store.read("daily_ratings").select("rating_day", "n_ratings", "avg_rating", "n_high")
 
 
 def stream_list_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each supplier's precision and recall at 10 against the new delivery."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)
     lists.keep_list_metrics(data.stream("new_ratings"), data.model_lists, store).awaitTermination()
-    return store.read("list_metrics")
+    return store.read("list_metrics").drop("recall_sum")
 
 
 def stream_unseen_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

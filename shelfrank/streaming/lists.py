@@ -13,10 +13,10 @@ from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.fusion import Weights
 from shelfrank.operators.lists import LIST, list_heads
 from shelfrank.plans.derived import update_hybrid_weights, update_list_metrics
-from shelfrank.plans.ledger import merge_delivery
-from shelfrank.sources.scratch import ScratchArea
+from shelfrank.plans.ledger import Update
 from shelfrank.sources.store import Store
-from shelfrank.streaming.running import start_batches
+from shelfrank.streaming.changes import rating_changes
+from shelfrank.streaming.running import start_updates
 
 
 def keep_list_metrics(
@@ -24,7 +24,7 @@ def keep_list_metrics(
 ) -> StreamingQuery:
     """Keep ``list_metrics`` current. A rating that is lowered withdraws its hit."""
     refresh = partial(update_list_metrics, heads=store.stage("list_heads", lambda: list_heads(supplied, k)), k=k)
-    return start_batches(ratings, partial(merge_delivery, store=store, derived=[refresh]), store, interval)
+    return start_updates(rating_changes(ratings), [refresh], store, interval)
 
 
 def tune_weights(
@@ -33,7 +33,7 @@ def tune_weights(
     """Add a version to ``weight_versions`` for every batch that changes a rating."""
     heads = store.stage("list_heads", lambda: list_heads(supplied, depth))
     refresh = partial(update_hybrid_weights, heads=heads, start=start)
-    return start_batches(ratings, partial(merge_delivery, store=store, derived=[refresh]), store, interval)
+    return start_updates(rating_changes(ratings), [refresh], store, interval)
 
 
 def keep_lists_unseen(
@@ -47,17 +47,18 @@ def keep_lists_unseen(
     if not served.exists():
         served.replace(_one_row_per_list(list_heads(supplied, top_n)))
 
-    def strike(batch: DataFrame) -> None:
-        with ScratchArea(store.spark) as scratch:
-            rated = scratch.materialize(batch.select(*PAIR).distinct().join(supplied, PAIR, "left_semi"))
-            struck.upsert(rated)
-            readers = scratch.materialize(rated.select("user_id").distinct())
-            entries = supplied.join(readers, "user_id", "left_semi")
-            refilled = _one_row_per_list(list_heads(entries, top_n, seen=struck.read(matching=readers)))
-            # A list that has run out is stored without books, which takes its old ones away.
-            served.upsert(entries.select(*LIST).distinct().join(refilled, LIST, "left"))
-
-    return start_batches(ratings, strike, store, interval)
+    def strike(update: Update) -> None:
+        raters = update.changes.select("user_id").distinct()
+        entries = update.scratch.materialize(supplied.join(raters, "user_id", "left_semi"))
+        rated = update.scratch.materialize(update.changes.distinct().join(entries, PAIR, "left_semi"))
+        struck.upsert(rated)
+        readers = update.scratch.materialize(rated.select("user_id").distinct())
+        entries = entries.join(readers, "user_id", "left_semi")
+        refilled = _one_row_per_list(list_heads(entries, top_n, seen=struck.read(matching=readers)))
+        # A list that has run out is stored without books, which takes its old ones away.
+        served.upsert(entries.select(*LIST).distinct().join(refilled, LIST, "left"))
+
+    return start_updates(ratings.select(*PAIR).dropna(), [strike], store, interval)
 
 
 def served_lists(store: Store) -> DataFrame:

@@ -4,67 +4,54 @@ Ratings may arrive late, twice and in any order, and still count. So there are n
 result is the same for any batching. ``interval`` is explained in ``running.start``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.functions.numeric import LIKED_RATING
 from shelfrank.operators.cleaning import PAIR, current_ratings, valid_ratings, with_validation_status
-from shelfrank.plans.derived import update_book_figures, update_user_features
-from shelfrank.plans.ledger import LEDGER, merge_delivery
-from shelfrank.sources.schemas import RATINGS
+from shelfrank.plans.derived import update_book_figures, update_daily_figures
+from shelfrank.plans.ledger import LEDGER, Update, update_ledger
+from shelfrank.plans.reader_figures import update_user_features
 from shelfrank.sources.store import Store
-from shelfrank.streaming.running import start, start_batches
-
-SECONDS_PER_DAY = 24 * 60 * 60
+from shelfrank.streaming.changes import first_arrivals, rating_changes
+from shelfrank.streaming.running import start_batches, start_updates
 
 
 def keep_current_ratings(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Upsert ``current_ratings``. The stream's state decides what is newest, so the table is never read."""
-    return start_batches(current_ratings(ratings), store.table(LEDGER, PAIR).upsert, store, interval)
+    ledger = store.table(LEDGER, PAIR)
+    return start_batches(current_ratings(ratings), lambda batch, _: ledger.upsert(batch), store, interval)
 
 
 def keep_book_figures(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``book_figures``, the popularity model, current. A reader's new rating replaces their old one."""
-    return start_batches(ratings, partial(merge_delivery, store=store, derived=[update_book_figures]), store, interval)
+    return start_updates(rating_changes(ratings), [update_book_figures], store, interval)
 
 
 def keep_user_features(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``user_features`` current. A replaced rating leaves no trace."""
-    return start_batches(ratings, partial(merge_delivery, store=store, derived=[update_user_features]), store, interval)
+    return start_updates(rating_changes(ratings), [update_user_features, update_ledger], store, interval)
 
 
 def keep_daily_figures(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_ratings`` current: volume and level per UTC day, with late rows added to their own day."""
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("date_added") / SECONDS_PER_DAY).cast("int"))
-    days = (
-        valid_ratings(ratings)
-        .where(F.col("date_added").isNotNull())
-        .select("seq", "rating", utc_day.alias("rating_day"))
-        .dropDuplicates(["seq"])
-        .groupBy("rating_day")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.avg("rating").alias("avg_rating"),
-            F.count_if(F.col("rating") >= LIKED_RATING).alias("n_high"),
-        )
-    )
-    return start_batches(days, store.table("daily_ratings", ["rating_day"]).upsert, store, interval)
+    dated = valid_ratings(ratings).select("seq", "rating", "date_added").dropna()
+    return start_updates(first_arrivals(dated), [update_daily_figures], store, interval)
 
 
 def validate_ratings(ratings: DataFrame, books: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Append each row once, with its ``status``, to ``checked_ratings``.
+    """Add each row once, with its ``status``, to ``accepted_ratings`` or to ``quarantine``.
 
-    The partition ``accepted=true`` is what later jobs read; ``accepted=false`` is the quarantine.
+    The catalogue is joined to each stored batch, where Spark splits a hot book as it does not within a stream.
     """
-    checked = with_validation_status(ratings.dropDuplicates(["seq"]), books)
-    writer = checked.writeStream.format("parquet").partitionBy("accepted").option("path", store.path("checked_ratings"))
-    return start(writer, store, interval)
+
+    def sort_out(update: Update) -> None:
+        checked = update.scratch.materialize(with_validation_status(update.changes, books))
+        update.table("accepted_ratings", ["seq"]).upsert(checked.where("accepted"))
+        update.table("quarantine", ["seq"]).upsert(checked.where("not accepted"))
+
+    return start_updates(first_arrivals(ratings), [sort_out], store, interval)
 
 
 def checked_ratings(store: Store) -> DataFrame:
-    """Everything that ``validate_ratings`` has committed, accepted or not."""
-    schema = f"{RATINGS.ddl}, status string, accepted boolean"
-    return store.spark.read.schema(schema).parquet(store.path("checked_ratings"))
+    """Everything that ``validate_ratings`` has stored, accepted or not."""
+    return store.read("accepted_ratings").unionByName(store.read("quarantine"))

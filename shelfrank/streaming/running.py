@@ -1,25 +1,32 @@
 """Starting a stream whose progress is kept beside its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.plans.ledger import Update, apply_changes
 from shelfrank.sources.store import Store
 
 
-def start(writer: DataStreamWriter, store: Store, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, such as '1 minute', or without one until all present input is done.
+def start_updates(
+    changes: DataFrame, updates: Sequence[Callable[[Update], None]], store: Store, interval: str | None
+) -> StreamingQuery:
+    """Run the ``updates`` on each batch's new or changed rows.
 
-    A store belongs to one stream. Started again on it, the stream goes on where it stopped.
+    A batch is one step of the store's tables, so one that runs again starts from the tables as they were before it.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", store.path("stream_progress")).trigger(**trigger).start()
+    return start_batches(changes, lambda batch, step: apply_changes(batch, store, step, updates), store, interval)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame], None], store: Store, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, interval: str | None
 ) -> StreamingQuery:
-    """Give ``handle`` each batch's new or updated rows. It must do no harm when a batch comes twice."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return start(writer, store, interval)
+    """Give ``handle`` each batch's new or updated rows and its number, from 1. A batch may come twice.
+
+    A batch runs every ``interval``, such as '1 minute', or without one until all present input is done.
+    A store belongs to one stream. Started again on it, the stream goes on where it stopped.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, number + 1))
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", store.path("stream_progress")).trigger(**trigger).start()

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.plans.derived import update_book_figures
 from shelfrank.plans.ledger import LEDGER, merge_delivery
+from shelfrank.queries.popularity import popularity_refresh
+from shelfrank.queries.preparation import ratings_upsert
 from shelfrank.sources import store as store_module
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, checkpoint_root, materialize
 from shelfrank.sources.store import NotStoredError, latest_version
 from tests.building import table
+from tests.comparing import assert_same_rows, run_sql
+from tests.sql_forms import SQL_FORMS
 
 
 def pairs(spark, rows):
@@ -55,8 +59,9 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     assert set(root.iterdir()) == before
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -80,3 +85,9 @@ def test_interrupted_merge_leaves_no_trace_in_the_next(spark, store):
     merge_delivery(table(spark, "ratings", [(5, 1, 7, 3.0), (0, 2, 7, 1.0)]), store, [update_book_figures])
     figures = store.read("book_figures").select("book_id", "n_ratings", "mean_rating", "rating_std")
     assert figures.collect() == [(7, 2, 3.0, 0.0)]
+
+
+@pytest.mark.parametrize("query", [ratings_upsert, popularity_refresh])
+def test_a_second_run_reports_the_same_changes(spark, small_dir, store, query):
+    for _ in range(2):
+        assert_same_rows(query(spark, small_dir, store.folder.path), run_sql(SQL_FORMS[query], small_dir))

@@ -1,13 +1,16 @@
 """Streams reach the batch result whatever the batching, across restarts and replays."""
 
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shelfrank.plans.ledger import LEDGER
 from shelfrank.queries import streams
+from shelfrank.sources.store import StoredTable
 from tests.building import arrow_table, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.sql_forms import SQL_FORMS
@@ -53,3 +56,22 @@ def test_weights_follow_hits_and_their_withdrawal(spark, tmp_path):
     np.testing.assert_allclose(weights.sum(axis=1), [1, 1])
     assert weights.at[1, "chart"] > 0.1 and weights.at[1, "shelf"] < weights.at[1, "editor"]
     assert weights.loc[2].to_dict() == pytest.approx({"chart": 0.1, "shelf": 0.3, "friends": 0.3, "editor": 0.3})
+
+
+def test_stored_ratings_are_read_only_when_a_readers_latest_dates_are_all_replaced(spark, tmp_path, monkeypatch):
+    read, tables_read = StoredTable.read, []
+
+    def noting_read(table, matching=None):
+        tables_read.append(Path(table.folder.path).name)
+        return read(table, matching)
+
+    def after(rows):
+        deliver(tmp_path, "ratings", arrow_table("ratings", rows))
+        features = streams.stream_user_features(spark, str(tmp_path), str(tmp_path / "output"))
+        assert_same_rows(features, run_sql(SQL_FORMS[streams.stream_user_features], str(tmp_path)))
+        return LEDGER in tables_read
+
+    monkeypatch.setattr(StoredTable, "read", noting_read)
+    assert not after([(day, 1, day, 1 + day / 7, datetime(2024, 1, day, tzinfo=UTC)) for day in range(1, 29)])
+    assert not after([(100 + book, 1, book, 3.0, None) for book in (1, 27, 28)])
+    assert after([(200 + book, 1, book, 3.0, None) for book in range(15, 29)])
