@@ -4,6 +4,7 @@ The features of a word are itself, its beginnings, its shape, and whether it rep
 for each feature the square root of the share of its words that have it, so that long and short texts compare.
 """
 
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfrank.functions.arrays import slices
 from shelfrank.llm.label_model import logit, sigmoid
-from shelfrank.llm.words import AT_WHITESPACE, Words, hash_spans, raw_bytes, run_starts
+from shelfrank.llm.words import AT_WHITESPACE, Words, hash_spans, raw_bytes
 
 FEATURE_BITS = 22
 
@@ -23,12 +25,12 @@ STEM_BYTES = (5, 6, 7, 8)
 DAMPING_WORDS = 3
 
 # Standard errors by which a feature has to go with the labels before it gets any weight.
-MIN_EVIDENCE = 3.5
+MIN_EVIDENCE = 5.0
 
-_PUNCTUATION = "".join(chr(byte) for byte in range(33, 127) if not chr(byte).isalnum())
-_SHAPE_OF_BYTE = np.array(
-    [ord("a" if c > "\x7f" or c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c) for c in map(chr, range(256))],
-    np.uint8,
+# A shape has "a" for a run of small or non-ASCII letters, "A" for capitals and "0" for digits.
+_SHAPES = bytes.maketrans(
+    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
 _ECHO_FEATURE = 0
 
@@ -113,13 +115,13 @@ def _features_of_words(distinct: pa.Array) -> list[np.ndarray]:
         return (hash_spans(data.tobytes(), first, sizes).view(np.int64) + 7919 * kind) % 2**FEATURE_BITS
 
     data, bounds = raw_bytes(distinct)
-    classes = _SHAPE_OF_BYTE[data]
+    classes = np.frombuffer(_SHAPES, np.uint8)[data]
     is_new = classes != np.roll(classes, 1)
     is_new[bounds[:-1]] = True
     shape_bounds = np.append(0, np.cumsum(is_new))[bounds]
     features = [numbers(classes[is_new], shape_bounds[:-1], np.diff(shape_bounds), kind=0)]
 
-    data, bounds = raw_bytes(pc.ascii_trim(pc.utf8_lower(distinct), _PUNCTUATION))
+    data, bounds = raw_bytes(pc.ascii_trim(pc.utf8_lower(distinct), string.punctuation))
     first, sizes = bounds[:-1], np.diff(bounds)
     features.append(numbers(data, first, sizes, kind=1))
     for size in STEM_BYTES:
@@ -131,13 +133,15 @@ def _features_of_words(distinct: pa.Array) -> list[np.ndarray]:
 
 def _telling_features(features: Features, residuals: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, ...]:
     """The features that go with the residuals beyond chance, and the factor by which to scale each."""
-    n, width = max(importance.sum(), 1), 2**FEATURE_BITS
-    means = features.transposed_times(importance, width)
-    seen = np.flatnonzero(means)
-    means = means[seen] / n
-    squares = features._replace(values=features.values**2).transposed_times(importance, width)[seen] / n
-    covariances = features.transposed_times(importance * residuals, width)[seen] / n - means * (importance @ residuals) / n
-    spreads = np.sqrt(np.maximum(squares - means**2, 1e-9))
+    n, sums = max(importance.sum(), 1), np.zeros((3, 2**FEATURE_BITS), np.float32)
+    for some in slices(len(features.rows), 2**18):
+        rows, values = features.rows[some], features.values[some]
+        for total, factor in zip(sums, (1, values, residuals[rows])):
+            np.add.at(total, features.columns[some], (importance[rows] * values * factor).astype(np.float32))
+    seen = np.flatnonzero(sums[0])
+    means, squares, products = sums[:, seen].astype(np.float64) / n
+    covariances = products - means * (importance @ residuals) / n
+    spreads = np.sqrt(np.maximum(squares - means**2, 1e-4 * squares))
     correlations = np.abs(covariances) / (spreads * np.sqrt(max(importance @ residuals**2 / n, 1e-3)))
     excess = correlations - min(MIN_EVIDENCE / np.sqrt(n), 0.5)
     return seen[excess > 0], (excess / spreads)[excess > 0]

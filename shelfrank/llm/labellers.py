@@ -52,10 +52,11 @@ def junk_labellers() -> dict[str, Column]:
     """Overlapping rules on whether a text is junk rather than prose. Those that need a long text abstain on others."""
     share = F.col
     is_long, is_varied = F.col("n_words") >= 30, share("recycled") < 0.3
+    has_sentences = (share("closing") > 0.03) & (share("plain") > 0.7)
     return {
         "stop_words": vote(yes=is_long & (share("stop") < 0.05), no=share("stop").between(0.15, 0.7) & is_varied),
         "plain_words": vote(yes=share("plain") < 0.6, no=(share("plain") > 0.85) & (share("echoed") < 0.3)),
-        "sentences": vote(yes=is_long & (share("closing") < 0.005), no=(share("closing") > 0.03) & (share("plain") > 0.7) & is_varied),
+        "sentences": vote(yes=is_long & (share("closing") < 0.005), no=has_sentences & is_varied),
         "symbols": vote(yes=share("symbolic") > 0.3),
         "punctuation_runs": vote(yes=share("stuttered") > 0.3),
         "capitals": vote(yes=share("shouted") > 0.5),
@@ -88,8 +89,8 @@ def _signals(patterns: dict[str, str], stop_words: list[str], texts: pa.Array) -
     owners = {kind: words.owner[flags.to_numpy(zero_copy_only=False)[which]] for kind, flags in kinds.items()}
     owners["echoed"] = words.owner[words.echoes()]
     owners["recycled"] = _owners_of_recycled_phrases(words)
-    shares = {kind: np.bincount(own, minlength=len(texts)) / np.maximum(words.counts, 1) for kind, own in owners.items()}
-    return {"n_words": words.counts} | shares
+    counts = {kind: np.bincount(own, minlength=len(texts)) for kind, own in owners.items()}
+    return {"n_words": words.counts} | {kind: n / np.maximum(words.counts, 1) for kind, n in counts.items()}
 
 
 def _owners_of_recycled_phrases(words: Words) -> np.ndarray:

@@ -63,15 +63,15 @@ def remove_boilerplate(
 
 
 def _line_digest(line: Column) -> Column:
-    """A hash of the line's content; null for a blank line."""
-    return F.nullif(F.xxhash64(F.btrim(line, F.lit(_PADDING))), F.xxhash64(F.lit("")))
+    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
 def _frequent_lines(digests: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The (site, line) pairs that are boilerplate. All counts are combined before their shuffles."""
     distinct_pages = digests.select("site", "key.digest", "lines").distinct()
     totals = distinct_pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    lines = distinct_pages.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+    not_blank = F.array_remove(F.array_distinct("lines"), _line_digest(F.lit("")))
+    lines = distinct_pages.select("site", F.explode(not_blank).alias("line"))
     repeated = lines.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     ratio = F.col("count") / F.col("site_pages")
     return join_lookup(repeated, totals, "site").where(ratio > max_ratio).select("site", "line")

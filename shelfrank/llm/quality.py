@@ -22,6 +22,8 @@ from shelfrank.llm.rows import Columns, annotate
 from shelfrank.operators.partitioning import broadcast_if_few, parallelism
 from shelfrank.sources.scratch import ScratchArea
 
+_FEATURE_LISTS = "columns array<int>, values array<float>"
+
 
 @dataclass(frozen=True)
 class Flaw:
@@ -91,7 +93,7 @@ class QualityClassifier:
         """Add the probability of each flaw as ``<flaw>_score``, and ``keep``, replacing columns of those names.
 
         A document is kept if it has words and no score is above ``threshold``. So null, empty and blank texts are
-        rejected. Every row is scored on its whole text and nothing else, without a shuffle, and keeps its other columns.
+        rejected. Every row is scored on its whole text alone, without a shuffle, and keeps its other columns.
         """
         names = [f"{flaw}_score" for flaw in self.scorers]
         scorers = dict(zip(names, self.scorers.values()))
@@ -108,8 +110,8 @@ def _draw_sample(ballots: DataFrame, votes: list[str], max_docs: int, max_bytes:
     """The ``draw`` and the votes of the training texts, in order of draw."""
     n_silent = sum(F.forall(name, lambda one: one == 0).cast("int") for name in votes)
     best_ballot = F.min(F.struct(n_silent.alias("n_silent"), "size", *votes)).alias("ballot")
-    distinct = ballots.where(F.col("size") <= max_bytes // 16).groupBy("draw").agg(best_ballot).select("draw", "ballot.*")
-    drawn = distinct.orderBy("n_silent", "draw").limit(max_docs).toArrow()
+    distinct = ballots.where(F.col("size") <= max_bytes // 16).groupBy("draw").agg(best_ballot)
+    drawn = distinct.select("draw", "ballot.*").orderBy("n_silent", "draw").limit(max_docs).toArrow()
     return drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= max_bytes).sort_by("draw")
 
 
@@ -117,8 +119,8 @@ def _sample_features(texts: DataFrame, sample: pa.Table) -> Features:
     """The features of the sampled texts, computed on the executors."""
     draws = broadcast_if_few(texts.sparkSession.createDataFrame(sample.select(["draw"])), len(sample))
     chosen = texts.withColumn("draw", F.xxhash64("text")).join(draws, "draw", "left_semi").dropDuplicates(["draw"])
-    chosen = annotate(chosen.repartition(parallelism(texts)), _feature_lists, "columns array<int>, values array<float>", "text")
-    lists = chosen.drop("text").toArrow().sort_by("draw")
+    lists = annotate(chosen.repartition(parallelism(texts)), _feature_lists, _FEATURE_LISTS, "text")
+    lists = lists.drop("text").toArrow().sort_by("draw")
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), lengths(lists["columns"]))
     return Features(len(lists), rows, flat(lists["columns"]), flat(lists["values"]))
 

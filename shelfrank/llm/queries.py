@@ -57,7 +57,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     """A classifier of junk and abuse. Junk is learnt from rules alone; on abuse the moderators' flags vote too."""
     moderators = {"moderators": vote(yes=F.col("toxic") == 1, no=F.col("toxic") == 0)}
-    flaws = {"junk": Flaw(junk_labellers()), "abuse": Flaw(abuse_labellers() | moderators, silence_weight=0.05)}
+    flaws = {"junk": Flaw(junk_labellers()), "abuse": Flaw(abuse_labellers() | moderators, silence_weight=0.01)}
     return QualityClassifier.fit(docs, flaws, annotations=labels.select("doc_id", "toxic"))
 
 
@@ -70,7 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the pieces in the best unigram segmentation of every document."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
-    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens", "total_score")
+    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    return counted.select("doc_id", "n_tokens", "total_score")
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,15 +43,18 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0
 ), doc_windows AS (
     SELECT doc_id, size, unnest(starts) AS start,
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN starts]) AS phrase
-    FROM (SELECT *, range(1, len(words) - size + 2) AS starts FROM docs, (SELECT DISTINCT size FROM items WHERE size > 0))
+    FROM (SELECT *, range(1, len(words) - size + 2) AS starts
+          FROM docs, (SELECT DISTINCT size FROM items WHERE size > 0))
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM doc_windows JOIN item_windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+          FROM doc_windows JOIN item_windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
