@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.functions.numeric import best_first, clip_rating
+from shelfrank.functions.numeric import best_first
 from shelfrank.models.base import FittedModel
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import (
@@ -21,11 +21,11 @@ from shelfrank.operators.corating import (
 from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.exact_lists import exact_lists
-from shelfrank.operators.neighbourhoods import MIN_DIVISOR, nearest_rated, summed_similarity
+from shelfrank.operators.neighbourhoods import nearest_rated, summed_similarity, weighted_rating
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import n_pieces
 from shelfrank.operators.splitting import rows_of_users
-from shelfrank.operators.votes import Ballot, count_votes, count_votes_by_joins
+from shelfrank.operators.votes import Ballot, count_votes
 from shelfrank.sources.scratch import materialize
 
 
@@ -47,24 +47,21 @@ class ItemBasedModel(FittedModel):
         values = scaled_ratings(train, scales)
         return cls(scales, *similarity_rows(values, values, scales, n_parts), metric, n_neighbours)
 
-    def pairs(self) -> DataFrame:
-        """Each pair once: ``book_a`` below ``book_b``, their ``n_common`` readers and ``similarity``."""
-        return (
-            as_pairs(self.similarities)
-            .where(F.col("book_id") < F.col("other_id"))
-            .selectExpr("book_id as book_a", "other_id as book_b", "n_common", "similarity")
-        )
+    def n_pairs(self) -> int:
+        """The number of pairs of different books that have a common reader."""
+        n_entries = self.similarities.agg(F.sum(F.size("other_ids"))).first()[0] or 0
+        return (n_entries - self.scales.count()) // 2
 
     def predict(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """Add the ``prediction`` for distinct pairs of reader and book; 0 where the model has none."""
         neighbours = self._neighbours(pairs, history, self.n_neighbours)
-        predictions = neighbours.groupBy(*PAIR).agg(_weighted_rating(self.n_neighbours).alias("prediction"))
+        predictions = neighbours.groupBy(*PAIR).agg(weighted_rating(self.n_neighbours).alias("prediction"))
         return pairs.join(predictions, PAIR, "left").fillna(0.0, "prediction")
 
     def sweep_neighbours(self, test: DataFrame, history: DataFrame, ks: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
         """For each number of neighbours, the error over the test ratings that get a prediction. One pass."""
         neighbours = self._neighbours(test, history, max(ks))
-        predictions = neighbours.groupBy(*PAIR).agg(*(_weighted_rating(k).alias(f"with_{k}") for k in ks))
+        predictions = neighbours.groupBy(*PAIR).agg(*(weighted_rating(k).alias(f"with_{k}") for k in ks))
         errors = (
             F.struct(
                 F.lit(k).alias("k"),
@@ -84,17 +81,8 @@ class ItemBasedModel(FittedModel):
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
     ) -> DataFrame:
         """Exact, at a cost of up to ratings times books. Large catalogues want ``PrunedItemModel``."""
-        history = rows_of_users(history, users)
-        if self.n_parts == 1:
-            rated = self._known(history, "rating")
-            return exact_lists(rated, self._stored, self.n_neighbours, top_n, exclude_seen)
-        if self.metric != "cosine":
-            raise ValueError(
-                "Pearson lists need a score for every book and reader. Use PrunedItemModel, or raise "
-                f"{limits.PART_BOOKS.setting} above the number of books and fit again"
-            )
-        neighbours = as_pairs(self.similarities).withColumnRenamed("other_id", "similar_book_id")
-        return count_votes_by_joins(_ballot(self.n_neighbours), history, neighbours, top_n, exclude_seen)
+        rated = self._known(rows_of_users(history, users), "rating")
+        return exact_lists(rated, self._stored, self.n_neighbours, top_n, exclude_seen)
 
     @property
     def _stored(self) -> SimilarityRows:
@@ -126,9 +114,11 @@ class PrunedItemModel(FittedModel):
         return cls(materialize(nearest_books(as_pairs(product.rows), keep)), n_neighbours)
 
     @classmethod
-    def fit_approximately(cls, train: DataFrame, keep: int = 50, n_neighbours: int = 10) -> "PrunedItemModel":
-        """Keep about the best by cosine, for logs whose long histories make the exact fit too costly."""
-        return cls(approximate_nearest_books(train, *_describe_catalogue(train, "cosine"), keep), n_neighbours)
+    def fit_approximately(
+        cls, train: DataFrame, keep: int = 50, metric: str = "cosine", n_neighbours: int = 10, **effort: int
+    ) -> "PrunedItemModel":
+        """Keep about the best, at a cost that is linear in the ratings. See ``approximate_nearest_books``."""
+        return cls(approximate_nearest_books(train, *_describe_catalogue(train, metric), keep, **effort), n_neighbours)
 
     def recommend(
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
@@ -138,17 +128,18 @@ class PrunedItemModel(FittedModel):
         return count_votes(_ballot(self.n_neighbours), history, self.neighbours, top_n, exclude_seen)
 
 
+def similar_pairs(train: DataFrame, metric: str = "cosine") -> DataFrame:
+    """Each co-rated pair, computed once: ``book_a`` below ``book_b``, ``n_common`` readers and ``similarity``."""
+    scales, n_parts = _describe_catalogue(train, metric)
+    values = scaled_ratings(train, scales)
+    pairs = as_pairs(similarity_rows(values, values, scales, n_parts, upwards_only=True).rows)
+    return pairs.selectExpr("book_id as book_a", "other_id as book_b", "n_common", "similarity")
+
+
 def _describe_catalogue(train: DataFrame, metric: str) -> tuple[DataFrame, int]:
     scales = materialize(book_scales(train, metric))
     return scales, n_pieces(scales.count(), limits.PART_BOOKS.of(train))
 
 
-def _weighted_rating(k: int) -> Column:
-    """Aggregate: the similarity-weighted mean rating of the first ``k`` neighbours, if it is defined."""
-    weight = F.when(F.col("place") <= k, F.col("similarity"))
-    mean = F.try_divide(F.sum(weight * F.col("rating")), F.sum(weight))
-    return F.when(F.abs(F.sum(weight)) > MIN_DIVISOR, clip_rating(mean))
-
-
 def _ballot(n_neighbours: int) -> Ballot:
     return Ballot(lambda similarity, rating: (similarity * rating, similarity), n_neighbours)

@@ -62,14 +62,20 @@ def scaled_ratings(ratings: DataFrame, scales: DataFrame) -> DataFrame:
 
 
 def similarity_rows(
-    targets: DataFrame, history: DataFrame, scales: DataFrame, n_parts: int, keep: int | None = None
+    targets: DataFrame,
+    history: DataFrame,
+    scales: DataFrame,
+    n_parts: int,
+    keep: int | None = None,
+    upwards_only: bool = False,
 ) -> SimilarityRows:
     """Rows for the books of ``targets`` against those of ``history``, both ``scaled_ratings``.
 
-    With ``keep``, a task leaves out the similarities that cannot be among a book's ``keep`` best.
+    With ``keep``, a task leaves out the similarities that cannot be among a book's ``keep`` best. With
+    ``upwards_only`` a book is compared only with those of higher ids.
     """
     plan = VisitPlan.measure(targets, history, n_parts)
-    rows = plan.visits(targets, history).applyInArrow(lambda visits: _multiply(visits, keep), ROW_DDL)
+    rows = plan.visits(targets, history).applyInArrow(lambda visits: _multiply(visits, keep, upwards_only), ROW_DDL)
     if plan.divided_books is not None:
         rows = materialize(rows)
         rows = rows.where("not divided").drop("divided").unionByName(_add_pieces(rows.where("divided"), scales))
@@ -90,13 +96,13 @@ def nearest_books(pairs: DataFrame, top_n: int) -> DataFrame:
     )
 
 
-def _multiply(visits: pa.Table, keep: int | None) -> pa.Table:
+def _multiply(visits: pa.Table, keep: int | None, upwards_only: bool) -> pa.Table:
     """The similarity rows of one tile. Those of a divided book hold only this tile's part of each sum."""
     book_ids, book_at, row_of = np.unique(flat(visits["target_book_id"]), return_index=True, return_inverse=True)
     other_ids, other_at, column_of = np.unique(flat(visits["rated_book_id"]), return_index=True, return_inverse=True)
     centres, divided = flat(visits["target_centre"])[book_at], flat(visits["target_divided"])[book_at]
 
-    target, rated = comparisons(visits)
+    target, rated = comparisons(visits, upwards_only)
     cells, cell_of, n_common = np.unique(
         row_of[target] * len(other_ids) + column_of[rated], return_inverse=True, return_counts=True
     )
@@ -110,7 +116,7 @@ def _multiply(visits: pa.Table, keep: int | None) -> pa.Table:
         # One more than asked for, because the book itself is among them.
         wanted[best_in_groups(rows, similarities, keep + 1)[0]] = True
         rows, columns, n_common, similarities = (array[wanted] for array in (rows, columns, n_common, similarities))
-    sizes = np.bincount(rows)
+    sizes = np.bincount(rows, minlength=len(book_ids))
     return pa.table(
         {
             "book_id": book_ids,

@@ -1,11 +1,15 @@
-"""Exact item-based lists: predict every book that shares a reader with one of the reader's books.
+"""Exact item-based lists: predict every book that is at all similar to one of the reader's books.
 
-A tile has a block of readers and a block of candidate books with their similarity rows. For one
-candidate at a time it gathers the ratings of the candidate's neighbours, so the work follows the stored
-similarities rather than readers times books. Only each reader's best scores leave the tile.
+A tile holds a bounded block of readers, and the similarity rows of a block of candidate books stream past it,
+so the size of the catalogue does not matter to a task. For one candidate at a time it gathers the ratings of the
+candidate's neighbours, and only each reader's best scores leave it. A history too long for one tile lies in
+several pieces. Each piece gives its nearest books for every candidate, and those are merged afterwards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,56 +19,96 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate, ranges, score_keys, starts
-from shelfrank.functions.numeric import MAX_RATING, MIN_RATING
+from shelfrank.functions.numeric import MAX_RATING, MIN_RATING, best_first
+from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import SimilarityRows
 from shelfrank.operators.lists import best_books
-from shelfrank.operators.neighbourhoods import MIN_DIVISOR, SCORE_SCHEMA
-from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
+from shelfrank.operators.neighbourhoods import MIN_DIVISOR, SCORE_SCHEMA, weighted_rating
+from shelfrank.operators.ordering import top_k
+from shelfrank.operators.partitioning import (
+    bucket,
+    deal_tiles,
+    each_of,
+    n_pieces,
+    parallelism,
+    separate_hot,
+    with_pieces,
+)
+from shelfrank.sources.scratch import materialize
+
+# A row has the score of a whole reader, or else one of the nearest books in a piece of a history.
+FOUND_SCHEMA = pa.schema(
+    [*SCORE_SCHEMA, ("other_id", pa.int64()), ("similarity", pa.float64()), ("rating", pa.float64())]
+)
 
 
 def exact_lists(history: DataFrame, stored: SimilarityRows, k: int, top_n: int, exclude_seen: bool) -> DataFrame:
     """Each reader's ``top_n`` books, predicted from their ``k`` most similar rated ones.
 
-    ``history`` carries each book's ``centre``. The catalogue must fit in one part, which bounds both
-    a history and a book's similarities.
+    ``history`` carries each book's ``centre``.
     """
-    n_user_blocks = n_pieces(history.count(), limits.TILE_RATINGS.of(history))
+    groups = separate_hot(history, "user_id")
+    n_user_blocks = n_pieces(groups.n_rows, limits.TILE_RATINGS.of(history))
     n_book_blocks = max(
         n_pieces(stored.max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
     )
+    user_block = (bucket("user_id", n_user_blocks) + F.col("piece")) % n_user_blocks
     readers = (
-        history.groupBy("user_id")
+        with_pieces(history, groups.hot_keys, "user_id")
+        .groupBy("user_id", "pieces", bucket("book_id", F.col("pieces")).alias("piece"))
         .agg(F.collect_list(F.struct("book_id", "rating", "centre")).alias("rated"))
-        .select("user_id", "rated.book_id", "rated.rating", "rated.centre")
-        .withColumn("tile", each_of(n_book_blocks))
-        .withColumn("tile", bucket("user_id", n_user_blocks) * n_book_blocks + F.col("tile"))
+        .withColumn("block", each_of(n_book_blocks))
+        .withColumn("tile", user_block * n_book_blocks + F.col("block"))
+        .selectExpr("tile", "false", "user_id", "pieces > 1", "rated.book_id", "rated.rating", "rated.centre")
     )
     candidates = (
-        stored.rows.select("book_id", "centre", "other_ids", "similarities")
-        .withColumn("tile", each_of(n_user_blocks))
-        .withColumn("tile", F.col("tile") * n_book_blocks + bucket("book_id", n_book_blocks))
+        stored.rows.withColumn("block", each_of(n_user_blocks))
+        .withColumn("tile", F.col("block") * n_book_blocks + bucket("book_id", n_book_blocks))
+        .selectExpr("tile", "true", "book_id", "false", "other_ids", "similarities", "array(centre)")
     )
-    n_tiles = n_user_blocks * n_book_blocks
-    tiles = by_tile(readers, n_tiles).cogroup(by_tile(candidates, n_tiles))
-    scores = tiles.applyInArrow(
-        lambda left, right: _score_tile(left, right, k, top_n, exclude_seen), from_arrow_schema(SCORE_SCHEMA)
+    rows = deal_tiles(readers.union(candidates).toDF(*_Row._fields), n_user_blocks * n_book_blocks)
+    found = rows.sortWithinPartitions("tile", "is_candidate", "id").mapInArrow(
+        lambda batches: _score_tiles(batches, k, top_n, exclude_seen), from_arrow_schema(FOUND_SCHEMA)
     )
-    return best_books(scores, top_n)
+    if groups.hot is not None:
+        found = _merge_pieces(materialize(found), k, groups.hot if exclude_seen else None)
+    return best_books(found, top_n)
+
+
+def _merge_pieces(found: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
+    nearest = top_k(found.where("score is null"), PAIR, best_first("similarity", "other_id"), k, "place")
+    scores = nearest.groupBy(*PAIR).agg(weighted_rating(k).alias("score")).dropna()
+    if seen is not None:
+        scores = scores.join(seen, PAIR, "left_anti")
+    return found.select(*scores.columns).dropna().union(scores)
+
+
+class _Row(NamedTuple):
+    """A reader with their books, ratings and the books' centres, or a candidate with similarities and its centre."""
+
+    tile: int
+    is_candidate: bool
+    id: int
+    is_piece: bool
+    book_ids: np.ndarray
+    values: np.ndarray
+    centres: np.ndarray
 
 
 class _Ratings:
     """The ratings of a tile's readers, laid out by book."""
 
-    def __init__(self, readers: pa.Table):
-        self.n_readers = readers.num_rows
+    def __init__(self, readers: Iterable[_Row]):
+        columns = _Row(*zip(*readers))
+        self.user_ids, self.is_piece, self.n_readers = np.array(columns.id), np.array(columns.is_piece), len(columns.id)
         self.book_ids, first, book, self._counts = np.unique(
-            flat(readers["book_id"]), return_index=True, return_inverse=True, return_counts=True
+            np.concatenate(columns.book_ids), return_index=True, return_inverse=True, return_counts=True
         )
-        self.centres = flat(readers["centre"])[first]
-        self._values, value = np.unique(flat(readers["rating"]), return_inverse=True)
+        self.centres = np.concatenate(columns.centres)[first]
+        self._values, value = np.unique(np.concatenate(columns.values), return_inverse=True)
         by_book, self._starts = np.argsort(book), starts(self._counts)
-        self._readers = np.repeat(np.arange(self.n_readers), lengths(readers["book_id"]))[by_book]
-        # A rating is one integer of reader, place and value. ``predict`` fills in the place of its book
+        self._readers = np.repeat(np.arange(self.n_readers), [len(own) for own in columns.book_ids])[by_book]
+        # A rating is one integer of reader, place and value. ``nearest`` fills in the place of its book
         # among the candidate's neighbours, so that a plain sort puts each reader's nearest books first.
         self._place_shift = len(self._values).bit_length()
         self._reader_shift = self._place_shift + len(self.book_ids).bit_length()
@@ -75,10 +119,25 @@ class _Ratings:
         book, is_rated = locate(self.book_ids, book_id)
         return self._readers[self._starts[book] :][: self._counts[book] if is_rated else 0]
 
-    def predict(self, books: np.ndarray, similarities: np.ndarray, k: int) -> np.ndarray:
-        """Every reader's prediction, or 0, for a candidate that has these similarities to these books."""
+    def similarities(self, candidate: Iterable[_Row]) -> tuple[np.ndarray, np.ndarray]:
+        """From all rows of one candidate, the rated books that are not 0 in similarity to it, and how similar."""
+        parts = []
+        for row in candidate:
+            books, is_rated = locate(self.book_ids, row.book_ids)
+            if is_rated.any() or not parts:
+                parts.append((books[is_rated], row.values[is_rated]))
+        books, stored = map(np.concatenate, zip(*parts))
+        if row.centres[0] == 0:
+            return books, stored
+        # A correlation is not 0 even without a common reader.
+        similarities = -row.centres[0] * self.centres
+        similarities[books] = stored
+        return np.arange(len(similarities)), similarities
+
+    def nearest(self, books: np.ndarray, similarities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every reader's ``k`` most similar of these books: the reader, which of the books, and the rating."""
         nearest_first = np.lexsort((books, -score_keys(similarities)))
-        books, similarities = books[nearest_first], similarities[nearest_first]
+        books = books[nearest_first]
         codes = self._codes[ranges(self._starts[books], self._counts[books])]
         codes |= np.repeat(np.arange(len(books), dtype=codes.dtype) << self._place_shift, self._counts[books])
         codes.sort()
@@ -86,13 +145,14 @@ class _Ratings:
         among_first_k = np.ones(len(codes), bool)
         among_first_k[k:] = readers[k:] != readers[:-k]
         codes = codes[among_first_k].astype(np.int64, copy=False)
+        places = (codes & (2**self._reader_shift - 1)) >> self._place_shift
+        return codes >> self._reader_shift, nearest_first[places], self._values[codes & (2**self._place_shift - 1)]
 
-        readers = codes >> self._reader_shift
-        weights = similarities[(codes & (2**self._reader_shift - 1)) >> self._place_shift]
-        ratings = self._values[codes & (2**self._place_shift - 1)]
+    def predict(self, readers: np.ndarray, weights: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """Every whole reader's prediction from their nearest books, or 0."""
         totals, divisors = (np.bincount(readers, terms, self.n_readers) for terms in (weights * ratings, weights))
-        usable = np.abs(divisors) > MIN_DIVISOR
-        return (totals / (divisors + ~usable)).clip(MIN_RATING, MAX_RATING) * usable
+        usable = (np.abs(divisors) > MIN_DIVISOR) & ~self.is_piece
+        return (totals / np.where(usable, divisors, 1)).clip(MIN_RATING, MAX_RATING) * usable
 
 
 class _Leaders:
@@ -119,31 +179,46 @@ class _Leaders:
         return self._entries[0]
 
 
-def _score_tile(readers: pa.Table, rows: pa.Table, k: int, top_n: int, exclude_seen: bool) -> pa.Table:
-    if readers.num_rows == 0 or rows.num_rows == 0:
-        return SCORE_SCHEMA.empty_table()
-    ratings, leaders = _Ratings(readers), _Leaders(readers.num_rows, top_n)
-    for book_id, books, similarities in _candidates(rows, ratings):
-        scores = ratings.predict(books, similarities, k)
+def _score_tiles(batches: Iterator[pa.RecordBatch], k: int, top_n: int, exclude_seen: bool) -> Iterator[pa.RecordBatch]:
+    for _, tile in groupby(_rows(batches), attrgetter("tile")):
+        ratings = None
+        for is_candidate, rows in groupby(tile, attrgetter("is_candidate")):
+            if not is_candidate:
+                ratings = _Ratings(rows)
+            elif ratings is not None:
+                yield from _score_candidates(ratings, rows, k, top_n, exclude_seen)
+
+
+def _score_candidates(
+    ratings: _Ratings, rows: Iterable[_Row], k: int, top_n: int, exclude_seen: bool
+) -> Iterator[pa.RecordBatch]:
+    leaders, has_pieces = _Leaders(ratings.n_readers, top_n), ratings.is_piece.any()
+    for book_id, candidate in groupby(rows, attrgetter("id")):
+        books, similarities = ratings.similarities(candidate)
+        readers, which, values = ratings.nearest(books, similarities, k)
+        scores = ratings.predict(readers, similarities[which], values)
         if exclude_seen:
             scores[ratings.readers_of(book_id)] = 0.0
         leaders.offer(book_id, scores)
-    reader, book_ids, scores = leaders.settle()
-    return pa.table([readers["user_id"].to_numpy()[reader], book_ids, scores], schema=SCORE_SCHEMA)
-
-
-def _candidates(rows: pa.Table, ratings: _Ratings) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """In ascending id: each candidate, the rated books that are not 0 in similarity to it, and how similar."""
-    rows = rows.sort_by("book_id")
-    book_ids, first_rows = np.unique(rows["book_id"].to_numpy(), return_index=True)
-    cuts = starts(lengths(rows["other_ids"]))[first_rows[1:]]
-    entries = (np.split(flat(rows[name]), cuts) for name in ("other_ids", "similarities"))
-    for book_id, centre, other_ids, stored in zip(book_ids, rows["centre"].to_numpy()[first_rows], *entries):
-        books, is_rated = locate(ratings.book_ids, other_ids)
-        if centre == 0:
-            yield book_id, books[is_rated], stored[is_rated]
-        else:
-            # A correlation is not 0 even without a common reader.
-            similarities = -centre * ratings.centres
-            similarities[books[is_rated]] = stored[is_rated]
-            yield book_id, np.arange(len(similarities)), similarities
+        if has_pieces:
+            readers, which, values = (array[ratings.is_piece[readers]] for array in (readers, which, values))
+            nearest = {"other_id": ratings.book_ids[books[which]], "similarity": similarities[which], "rating": values}
+            yield _found(user_id=ratings.user_ids[readers], book_id=np.full(len(readers), book_id), **nearest)
+    readers, book_ids, scores = leaders.settle()
+    yield _found(user_id=ratings.user_ids[readers], book_id=book_ids, score=scores)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[_Row]:
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        elements, sizes = flat(column), lengths(column)
+        return [elements[start : start + size] for start, size in zip(starts(sizes).tolist(), sizes.tolist())]
+
+    for batch in batches:
+        yield from map(_Row, *map(values, batch.columns))
+
+
+def _found(**columns: np.ndarray) -> pa.RecordBatch:
+    nulls = pa.nulls(len(columns["user_id"]))
+    return pa.record_batch([columns.get(name, nulls) for name in FOUND_SCHEMA.names], schema=FOUND_SCHEMA)

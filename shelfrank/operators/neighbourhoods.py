@@ -8,11 +8,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate
+from shelfrank.functions.numeric import clip_rating
 from shelfrank.operators.corating import SimilarityRows
 from shelfrank.operators.visits import VisitPlan, comparisons
 
@@ -46,6 +47,13 @@ def nearest_rated(targets: DataFrame, history: DataFrame, stored: SimilarityRows
     return _compare(targets, history, stored, choose, NEIGHBOUR_SCHEMA)
 
 
+def weighted_rating(k: int) -> Column:
+    """Aggregate: the similarity-weighted mean rating of the first ``k`` neighbours, if it is defined."""
+    weight = F.when(F.col("place") <= k, F.col("similarity"))
+    mean = F.try_divide(F.sum(weight * F.col("rating")), F.sum(weight))
+    return F.when(F.abs(F.sum(weight)) > MIN_DIVISOR, clip_rating(mean))
+
+
 def summed_similarity(targets: DataFrame, history: DataFrame, stored: SimilarityRows) -> DataFrame:
     """Each target's ``similarity_sum`` over the reader's whole history."""
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.partitioning import Groups
+from shelfrank.operators.partitioning import Groups, bucket, shuffle_width
 from shelfrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -14,8 +14,12 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark cuts every group to ``k`` rows on the map side (``WindowGroupLimit``), so hot groups are safe.
+    Hot groups are safe. Up to a threshold Spark cuts every group to ``k`` rows on the map side
+    (``WindowGroupLimit``); for a greater ``k`` the groups are first cut in salted pieces.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        piece = Window.partitionBy(*keys, bucket(F.struct("*"), shuffle_width(rows))).orderBy(*order)
+        rows = rows.withColumn("_place", F.row_number().over(piece)).where(F.col("_place") <= k).drop("_place")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)
 

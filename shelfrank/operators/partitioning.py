@@ -132,7 +132,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
 
 
 def by_tile(rows: DataFrame, n_tiles: int | None, column: str = "tile") -> GroupedData:
-    """Group rows by tile for work that costs far more than the rows' size suggests.
+    """The rows of ``deal_tiles``, grouped by tile."""
+    return deal_tiles(rows, n_tiles, column).groupBy(column)
+
+
+def deal_tiles(rows: DataFrame, n_tiles: int | None, column: str = "tile") -> DataFrame:
+    """Shuffle rows by tile for work that costs far more than the rows' size suggests.
 
     The number of tasks is fixed, or Spark would merge them by size. Tiles numbered from 0 to
     ``n_tiles - 1`` get a task each, where hashing would pair some up and leave other tasks idle.
@@ -140,9 +145,9 @@ def by_tile(rows: DataFrame, n_tiles: int | None, column: str = "tile") -> Group
     # New column identities: a cogroup loses columns that both sides inherit from one table.
     rows = rows.toDF(*rows.columns)
     if n_tiles is None or n_tiles > MAX_TASKS:
-        return rows.repartition(MAX_TASKS if n_tiles else shuffle_width(rows), column).groupBy(column)
+        return rows.repartition(MAX_TASKS if n_tiles else shuffle_width(rows), column)
     numbered = rows.withColumn(column, F.col(column).cast("int"))
-    return numbered.repartitionById(n_tiles, column).groupBy(column)
+    return numbered.repartitionById(n_tiles, column)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

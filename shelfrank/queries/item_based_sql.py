@@ -38,10 +38,10 @@ GROUP BY user_id, book_id, rating"""
 def _lists(similarities: str) -> str:
     return f"""
 cf_votes AS (
-    SELECT user_id, book_b AS book_id, sum(similarity * rating) / sum(similarity) AS score
+    SELECT user_id, book_b AS book_id, greatest(1, least(5, sum(similarity * rating) / sum(similarity))) AS score
     FROM (SELECT user_id, book_b, similarity, rating FROM train JOIN {similarities} ON book_id = book_a
           QUALIFY row_number() OVER (PARTITION BY user_id, book_b ORDER BY round(similarity, 8) DESC, book_a) <= 10)
-    GROUP BY user_id, book_b),
+    GROUP BY user_id, book_b HAVING abs(sum(similarity)) > 1e-12),
 cf_lists AS ({best_per_user("cf_votes ANTI JOIN train USING (user_id, book_id)", 20)})"""
 
 
@@ -71,6 +71,8 @@ ERROR_BY_NEIGHBOURS = f"WITH {SPLIT}, {COSINES}" + " UNION ALL ".join(
 
 LISTS_BY_NEIGHBOURS = f"WITH {SPLIT}, {CF_LISTS} SELECT * FROM cf_lists"
 
+LISTS_BY_CORRELATED_NEIGHBOURS = f"WITH {SPLIT}, {_CORRELATIONS}, {_lists('correlations')} SELECT * FROM cf_lists"
+
 LISTS_BY_PRUNED_NEIGHBOURS = f"""
 WITH {SPLIT}, {COSINES}, {_lists("(SELECT * FROM ranked_cosines WHERE rank <= 50)")} SELECT * FROM cf_lists
 """

@@ -30,16 +30,54 @@ def listed(lists: DataFrame) -> list[tuple[int, int, int]]:
     return sorted(tuple(row[:3]) for row in lists.collect())
 
 
-def share_among_best(lists: DataFrame, scores: pd.DataFrame, top_n: int, tolerance: float) -> float:
-    """The recall of approximate lists. Their fourth column must be within ``tolerance`` of the true score."""
+def assert_ranked(lists: pd.DataFrame, top_n: int) -> None:
+    """The first columns are owner, rank, item and score: ranks have no gaps, items no repeats, and scores fall."""
+    owner, rank, item, score = lists.columns[:4]
+    ordered = lists.sort_values([owner, rank])
+    assert (ordered[rank] == ordered.groupby(owner).cumcount() + 1).all() and (ordered[rank] <= top_n).all()
+    assert not ordered.duplicated([owner, item]).any()
+    assert not (ordered.groupby(owner)[score].diff() > 1e-8).any()
+
+
+def share_among_best(
+    lists: DataFrame | pd.DataFrame,
+    scores: pd.DataFrame,
+    top_n: int,
+    tolerance: float,
+    shown: pd.DataFrame | None = None,
+) -> float:
+    """The recall of well-formed lists. Their fourth column must be within ``tolerance`` of ``shown`` or ``scores``."""
+    lists = lists.toPandas() if isinstance(lists, DataFrame) else lists
+    assert_ranked(lists, top_n)
+    shown = scores if shown is None else shown
     bars = scores.apply(lambda row: row.dropna().nlargest(top_n).min(), axis=1)
     n_good = 0
-    for row_id, _, column_id, score, *_ in lists.collect():
-        assert abs(scores.at[row_id, column_id] - score) <= tolerance
+    for row_id, _, column_id, score, *_ in lists.itertuples(index=False):
+        assert abs(shown.at[row_id, column_id] - score) <= tolerance
         n_good += scores.at[row_id, column_id] >= bars[row_id] - 1e-6
     return n_good / scores.count(axis=1).clip(upper=top_n).sum()
 
 
+class BestApproximation:
+    """The centred rating matrix and its best approximation of a rank."""
+
+    def __init__(self, train: DataFrame, k: int):
+        self.ratings = dense_ratings(train)
+        self.mean = np.nanmean(self.ratings)
+        self.centred = (self.ratings - self.mean).fillna(0)
+        _, singular_values, axes = np.linalg.svd(self.centred, full_matrices=False)
+        self.singular_values = singular_values[:k]
+        self.books = pd.DataFrame(axes[:k].T, index=self.ratings.columns)
+        self.estimates = self.centred @ self.books @ self.books.T + self.mean
+        self.unseen = self.estimates.where(self.ratings.isna())
+        self.explained = (self.centred @ self.books).var(ddof=0).cumsum() / self.centred.var(ddof=0).sum()
+
+    def predictions(self, pairs: pd.DataFrame) -> np.ndarray:
+        """The clipped estimates of some pairs; the mean where reader or book is unknown."""
+        estimates = self.estimates.stack().reindex(pd.MultiIndex.from_frame(pairs[["user_id", "book_id"]]))
+        return estimates.clip(1, 5).fillna(self.mean).to_numpy()
+
+
 def cosines(vectors: pd.DataFrame) -> pd.DataFrame:
     """The cosine of every two different rows."""
     unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)

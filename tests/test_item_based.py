@@ -1,7 +1,5 @@
 """The parts of item-based filtering that have no SQL form."""
 
-import logging
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +7,7 @@ import pytest
 from shelfrank import limits
 from shelfrank.models import ItemBasedModel, PrunedItemModel
 from tests.brute_force import best_lists, cosines, dense_ratings, listed, share_among_best
-from tests.building import settings
+from tests.building import TINY_LIMITS, settings
 
 
 def dense_predictions(ratings: pd.DataFrame, similarities: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -25,25 +23,26 @@ def dense_predictions(ratings: pd.DataFrame, similarities: pd.DataFrame, k: int)
 
 
 @pytest.mark.parametrize(("metric", "exclude_seen"), [("pearson", True), ("cosine", False)])
-def test_lists_from_many_tiles_match_dense_predictions(spark, awkward_split, metric, exclude_seen):
+@pytest.mark.parametrize("more_limits", [{}, TINY_LIMITS], ids=["one part", "many parts and a divided reader"])
+def test_lists_from_many_tiles_match_dense_predictions(spark, awkward_split, metric, exclude_seen, more_limits):
     train, ratings = awkward_split.train, dense_ratings(awkward_split.train)
     similarities = ratings.fillna(0).corr() if metric == "pearson" else cosines(ratings.fillna(0).T).fillna(1)
     expected = dense_predictions(ratings, similarities, k=3)
-    with settings(spark, {limits.TILE_RATINGS.setting: 150, limits.TILE_PAIRS.setting: 800}):
+    with settings(spark, more_limits | {limits.TILE_RATINGS.setting: 150, limits.TILE_PAIRS.setting: 800}):
         lists = ItemBasedModel.fit(train, metric, n_neighbours=3).recommend(train, top_n=6, exclude_seen=exclude_seen)
         assert listed(lists) == best_lists(expected.where(ratings.isna()) if exclude_seen else expected, 6)
 
 
-def test_approximate_neighbours_with_readers_who_rated_everything(medium_split, caplog):
+def test_approximate_neighbours_with_readers_who_rated_everything(medium_split):
     ratings = medium_split.train.select("user_id", "book_id", "rating")
     everything = ratings.selectExpr("explode(array(-1L, -2L)) as user_id", "book_id").distinct()
     everything = everything.selectExpr("*", "pmod(hash(user_id, book_id), 5) + 1d as rating")
     train = ratings.unionByName(everything)
-    with caplog.at_level(logging.INFO, "shelfrank"):
-        found = PrunedItemModel.fit_approximately(train, keep=10).neighbours
+    found = PrunedItemModel.fit_approximately(train, keep=10).neighbours
+    hasty = PrunedItemModel.fit_approximately(train, keep=10, n_offered=8).neighbours
     scores = cosines(dense_ratings(train).fillna(0).T)
-    assert "offering" in caplog.text
-    assert share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) > 0.85
+    assert 0.85 < share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) < 1
+    assert 0.3 < share_among_best(hasty, scores[scores > 0], 10, tolerance=1e-9) < 0.85
 
 
 def test_unknown_metric_is_refused(awkward_split):

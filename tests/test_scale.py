@@ -44,6 +44,12 @@ def test_top_k_is_cut_before_the_shuffle(skewed, plan_of):
     assert "WindowGroupLimit" in plan_of(top_k(skewed, ["key"], ["payload"], 3)).partition("Exchange")[2]
 
 
+def test_a_deep_top_k_is_cut_in_pieces_first(skewed, plan_of):
+    best = top_k(skewed, ["key"], [F.desc("id")], 1500)
+    assert "pmod(xxhash64" in plan_of(best)
+    assert best.where("key = 0 and rank = (40000 - id) / 2").count() == best.where("key = 0").count() == 1500
+
+
 def test_numbering_is_exact_across_many_slices(spark, skewed):
     with settings(spark, NO_COALESCING):
         numbered = number_rows(skewed, [F.desc("id")], "position")
