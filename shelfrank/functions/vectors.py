@@ -31,9 +31,9 @@ def all_finite(vector: Column | str) -> Column:
     return F.forall(vector, is_finite)
 
 
-def unit_vector(vector: Column | str, length: str) -> Column:
-    """The vector divided by its length, which is passed as a column so that it is computed once."""
-    return F.transform(vector, lambda x: x / F.greatest(length, F.lit(MIN_NORM)))
+def unit_vector(vector: Column | str, length: Column | str) -> Column:
+    """The vector divided by its length. Repeating that beforehand has it computed once, not for every element."""
+    return F.zip_with(vector, F.array_repeat(F.greatest(length, F.lit(MIN_NORM)), F.size(vector)), F.try_divide)
 
 
 def sparse_ml_vector(size: int, indices: str, values: str) -> Column:

@@ -9,10 +9,11 @@ from shelfrank.functions.numeric import LIKED_RATING, best_first
 from shelfrank.models.base import FittedModel
 from shelfrank.operators.matrix import matrix_shape
 from shelfrank.operators.nearest import Search, as_similar_books
-from shelfrank.operators.nearest_approx import search_approximately
+from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import join_lookup
 from shelfrank.operators.splitting import rows_of_users
+from shelfrank.operators.terms import count_terms
 from shelfrank.operators.tfidf import fit_vocabulary, sparse_vectors, weigh_terms
 from shelfrank.operators.votes import Ballot, count_votes
 from shelfrank.sources.scratch import materialize
@@ -22,40 +23,54 @@ from shelfrank.sources.scratch import materialize
 class ContentModel(FittedModel):
     """TF-IDF vectors of all catalogue books. It needs no ratings, so it also covers unrated books.
 
-    An ``approximate`` model compares a book only with the books near it, instead of with all of them.
+    Recommendations come from the stored ``neighbours`` of each book; see ``with_neighbours``. An
+    ``approximate`` model compares a book only with the books near it, with that ``effort``.
     """
 
     vocabulary: DataFrame
     weights: DataFrame
     n_books: int
-    n_neighbours: int = 20
+    neighbours: DataFrame | None = None
     min_score: float = 0.1
     liked_rating: float = LIKED_RATING
     approximate: bool = False
+    effort: Effort = Effort()
 
     @classmethod
     def fit(cls, terms: DataFrame, n_books: int, **vocabulary_options) -> "ContentModel":
         """Fit on ``TermSplitter.split_profiles`` of a catalogue; options go to ``fit_vocabulary``."""
-        vocabulary = materialize(fit_vocabulary(terms, "book_id", n_books, **vocabulary_options))
-        return cls(vocabulary, materialize(weigh_terms(terms, "book_id", vocabulary)), n_books)
+        counts = materialize(count_terms(terms, "book_id"))
+        vocabulary = materialize(fit_vocabulary(counts, n_books, **vocabulary_options))
+        return cls(vocabulary, materialize(weigh_terms(counts, "book_id", vocabulary)), n_books)
+
+    def with_neighbours(self, n_neighbours: int = 20) -> "ContentModel":
+        """The model with each book's most similar books, searched for once and stored with it."""
+        return self.with_options(neighbours=materialize(self.similar_books(n_neighbours)))
 
     def shape(self) -> DataFrame:
         """One row with the size and filled share of the book by term matrix."""
         return matrix_shape(self.weights, self.n_books, self.vocabulary)
 
-    def similar_books(self, top_n: int = 10, min_similarity: float = 0.0) -> DataFrame:
-        """Each book's most similar other books, among those with a positive cosine.
+    def similar_books(self, top_n: int = 10, min_similarity: float = 0.0, books: DataFrame | None = None) -> DataFrame:
+        """The most similar other books, among those with a positive cosine, of all books or only of ``books``.
 
-        Books with equal vectors are searched for once. Only the first ``top_n + 1`` of them are searched
-        among, since ties go to the lower id, so a large group of copies costs no more than a small one.
+        ``books`` is any table with a ``book_id``; unknown ones have no rows. Books with equal vectors are
+        searched for once. Only the first ``top_n + 1`` of them are searched among, since ties go to the lower
+        id, so a large group of copies costs no more than a small one.
         """
         vector = ["indices", "vector"]
-        vectors = materialize(sparse_vectors(self.weights, "book_id"))
-        firsts = materialize(top_k(vectors, vector, ["id"], top_n + 1))
-        originals = firsts.where(F.col("rank") == 1).drop("rank")
-        run = search_approximately if self.approximate else Search.run
-        matches = run(Search(self.vocabulary.count(), top_n + 1, positive_only=True), originals, firsts.drop("rank"))
-        copies = vectors.join(originals.withColumnRenamed("id", "original"), vector).select("id", "original")
+        asked = materialize(sparse_vectors(self.weights, "book_id"))
+        firsts = materialize(top_k(asked, vector, ["id"], top_n + 1))
+        candidates, originals = firsts.drop("rank"), firsts.where(F.col("rank") == 1).drop("rank")
+        if books is not None:
+            asked = materialize(asked.join(books.selectExpr("book_id as id").distinct(), "id", "left_semi"))
+            originals = originals.join(asked.select(*vector).distinct(), vector, "left_semi")
+        search = Search(self.vocabulary.count(), top_n + 1, positive_only=True)
+        if self.approximate:
+            matches = search_approximately(search, originals, candidates, effort=Effort(*self.effort))
+        else:
+            matches = search.run(originals, candidates)
+        copies = asked.join(originals.withColumnRenamed("id", "original"), vector).select("id", "original")
         shared = join_lookup(copies, matches.withColumnRenamed("id", "original"), "original").where(
             (F.col("id") != F.col("match_id")) & (F.col("score") >= min_similarity)
         )
@@ -65,6 +80,7 @@ class ContentModel(FittedModel):
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
     ) -> DataFrame:
         """A book scores its mean similarity to those liked books that have it among their neighbours."""
+        if self.neighbours is None:
+            raise ValueError("This model holds only vectors; call with_neighbours before recommending")
         ballot = Ballot(lambda similarity, rating: (similarity, 1), None, self.liked_rating, self.min_score)
-        neighbours = self.similar_books(self.n_neighbours)
-        return count_votes(ballot, rows_of_users(history, users), neighbours, top_n, exclude_seen)
+        return count_votes(ballot, rows_of_users(history, users), self.neighbours, top_n, exclude_seen)

@@ -10,7 +10,7 @@ from shelfrank.functions.numeric import settled
 from shelfrank.functions.vectors import dot
 from shelfrank.models.base import FittedModel, served_users
 from shelfrank.operators.nearest import Search, as_recommendations, as_similar_books, directions
-from shelfrank.operators.nearest_approx import search_approximately
+from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.scratch import materialize
 
 VECTOR_DDL = "entity string, id long, vector array<double>"
@@ -23,13 +23,14 @@ MIN_LENGTH = 5e-7
 class FactorModel(FittedModel, ABC):
     """``vectors`` has a row for each ``entity``, 'user' or 'book', and ``id`` that the model was fitted on.
 
-    An ``approximate`` model searches only the books near a reader, instead of scoring them all.
+    An ``approximate`` model searches only the books near a reader, with that ``effort``, instead of scoring them all.
     """
 
     vectors: DataFrame
     n_factors: int
     default_rating: float
     approximate: bool = field(default=False, kw_only=True)
+    effort: Effort = field(default=Effort(), kw_only=True)
 
     @abstractmethod
     def to_rating(self, product: Column) -> Column:
@@ -70,7 +71,7 @@ class FactorModel(FittedModel, ABC):
 
     def _find(self, search: Search, queries: DataFrame, items: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         if self.approximate:
-            return search_approximately(search, queries, items, seen)
+            return search_approximately(search, queries, items, seen, Effort(*self.effort))
         return search.run(queries, items, seen)
 
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:

@@ -60,6 +60,17 @@ class SvdModel(FactorModel):
         """Lists show the predicted rating."""
         return self.to_rating(product)
 
+    def fold_in(self, history: DataFrame) -> "SvdModel":
+        """The same books with the readers of ``history``, known or new, projected onto them. Nothing is refitted.
+
+        A reader gets no vector if they rated none of the books, or all of those at exactly the mean.
+        """
+        deviations = history.select("user_id", "book_id", (F.col("rating") - self.default_rating).alias("value"))
+        terms = deviations.where("value <> 0").join(self.side("book").toDF("book_id", "vector"), "book_id")
+        sums = F.expr(f"array({', '.join(f'sum(value * vector[{i}])' for i in range(self.n_factors))})")
+        readers = terms.groupBy("user_id").agg(sums.cast("array<double>")).select(F.lit("user"), "*")
+        return self.with_options(vectors=materialize(self.vectors.where("entity = 'book'").union(readers)))
+
     def sweep_factors(self, test: DataFrame, sizes: Iterable[int] = (0, 5, 10, 20, 50)) -> DataFrame:
         """The ``rmse`` over ``test`` with only the first ``n_factors``. A smaller SVD is a prefix of this one."""
         errors = (

@@ -3,31 +3,42 @@
 A table of vectors has an ``id`` and a ``vector`` of doubles; sparse vectors add ``indices``. Both
 tables are cut into blocks of bounded size, and each pair of blocks, a tile, is one matrix product in
 one task. Only a query's best matches leave a tile, so the scores are never rows of a shuffle.
+
+No score exceeds the product of the two lengths. So the longest items are searched first, and a query goes on
+to shorter ones only while they could still beat its k-th best (Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank import limits
-from shelfrank.functions.arrays import best_in_groups, contenders, flat, lengths, locate, paired_dots, slices
+from shelfrank.functions.arrays import best_in_groups, contenders, lengths, locate, slices
 from shelfrank.functions.numeric import SCORE_SCALE, best_first
-from shelfrank.functions.vectors import all_finite, norm, unit_vector
+from shelfrank.functions.vectors import MIN_NORM, all_finite, norm, unit_vector
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
+from shelfrank.operators.products import DenseProduct, SparseProduct, to_matrix
+from shelfrank.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 MATCH_SCHEMA = pa.schema([("id", pa.int64()), ("rank", pa.int32()), ("match_id", pa.int64()), ("score", pa.float64())])
 
 # Scores that a task computes at a time.
 SCORES_PER_STEP = 2_000_000
 
-# Short vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
+# Short and sparse vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
 MIN_COUNTED_DIMS = 256
 
+# Items are banded by length, each band reaching this many times further than the one below.
+BAND_RATIO = 1.1
+
 
 def normalize_vectors(rows: DataFrame, column: str) -> DataFrame:
     """Add the ``norm`` and ``unit_vector`` of a column; both are null if any element is not finite."""
@@ -46,16 +57,6 @@ def directions(vectors: DataFrame, n_dims: int, min_norm: float = 0.0) -> DataFr
     )
 
 
-def to_matrix(vectors: pa.Table | pa.RecordBatch, n_dims: int) -> np.ndarray:
-    """Dense or sparse vectors as the rows of a matrix."""
-    if "indices" not in vectors.schema.names:
-        return flat(vectors["vector"]).reshape(vectors.num_rows, n_dims)
-    matrix = np.zeros((vectors.num_rows, n_dims))
-    rows = np.repeat(np.arange(vectors.num_rows), lengths(vectors["vector"]))
-    matrix[rows, flat(vectors["indices"])] = flat(vectors["vector"])
-    return matrix
-
-
 @dataclass(frozen=True)
 class Search:
     """What to find for each query: its ``k`` best items.
@@ -71,24 +72,25 @@ class Search:
     skip_self: bool = False
 
     def run(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """Score every item for every query, except the pairs of ``id`` and ``match_id`` in ``excluded``."""
-        n_item_blocks = n_pieces(items.count(), self.block_size(items))
-        n_query_blocks = max(
-            n_pieces(queries.count(), self.block_size(items)), n_pieces(parallelism(items), n_item_blocks)
-        )
-        first_tile = bucket("id", n_query_blocks) * n_item_blocks
-        queries = queries.withColumn("tile", each_of(n_item_blocks)).withColumn("tile", first_tile + F.col("tile"))
-        items = items.withColumn("tile", each_of(n_query_blocks)).withColumn(
-            "tile", F.col("tile") * n_item_blocks + bucket("id", n_item_blocks)
-        )
-        if excluded is not None:
-            excluded = excluded.withColumn("tile", first_tile + bucket("match_id", n_item_blocks))
-        matches = self.run_tiles(queries, items, excluded, n_query_blocks * n_item_blocks)
-        return matches if n_item_blocks == 1 else self.merge(matches)
+        """The best of all items for every query, except the pairs of ``id`` and ``match_id`` in ``excluded``."""
+        matches = None
+        for tier, n_items, greatest_length in _tiers_by_length(items, self.block_size(items)):
+            if matches is None:
+                matches = self._compare_all(queries, tier, n_items, excluded)
+                continue
+            matches = materialize(matches)
+            bars = matches.where(F.col("rank") == self.k).select("id", F.col("score").alias("bar"))
+            has_hope = F.col("bar").isNull() | (norm("vector") * greatest_length + 2 / SCORE_SCALE >= F.col("bar"))
+            queries = materialize(queries.join(bars, "id", "left").where(has_hope).drop("bar"))
+            if queries.isEmpty():
+                break
+            matches = self.merge(matches.union(self._compare_all(queries, tier, n_items, excluded)))
+        return matches
 
     def block_size(self, vectors: DataFrame) -> int:
         """The vectors that fit on one side of a tile."""
-        return max(1, limits.TILE_CELLS.of(vectors) // max(MIN_COUNTED_DIMS, self.n_dims))
+        n_counted = MIN_COUNTED_DIMS if "indices" in vectors.columns else max(MIN_COUNTED_DIMS, self.n_dims)
+        return max(1, limits.TILE_CELLS.of(vectors) // n_counted)
 
     def run_tiles(
         self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None, n_tiles: int | None = None
@@ -99,31 +101,57 @@ class Search:
             blanks = {name: F.array().cast(kind) for name, kind in queries.dtypes if kind.startswith("array")}
             queries = queries.unionByName(excluded.withColumns(blanks), allowMissingColumns=True)
         tiles = by_tile(queries, n_tiles).cogroup(by_tile(items, n_tiles))
-        return tiles.applyInArrow(lambda left, right: self._search_tile(left, right), from_arrow_schema(MATCH_SCHEMA))
+        task = _TileSearch(*astuple(self))
+        return tiles.applyInArrow(lambda left, right: task.run(left, right), from_arrow_schema(MATCH_SCHEMA))
 
     def merge(self, matches: DataFrame) -> DataFrame:
         """The best of the matches that a query found in different tiles."""
         return top_k(matches, ["id"], best_first("score", "match_id"), self.k)
 
-    def _search_tile(self, query_rows: pa.Table, items: pa.Table) -> pa.Table:
+    def _compare_all(self, queries: DataFrame, items: DataFrame, n_items: int, excluded: DataFrame | None) -> DataFrame:
+        n_queries = queries.count()
+        logger.debug("Scoring %d queries against %d items", n_queries, n_items)
+        n_item_blocks = n_pieces(n_items, self.block_size(items))
+        n_query_blocks = max(n_pieces(n_queries, self.block_size(queries)), n_pieces(parallelism(items), n_item_blocks))
+        first_tile = bucket("id", n_query_blocks) * n_item_blocks
+        queries = queries.withColumn("tile", each_of(n_item_blocks)).withColumn("tile", first_tile + F.col("tile"))
+        items = items.withColumn("tile", each_of(n_query_blocks)).withColumn(
+            "tile", F.col("tile") * n_item_blocks + bucket("id", n_item_blocks)
+        )
+        if excluded is not None:
+            excluded = excluded.withColumn("tile", first_tile + bucket("match_id", n_item_blocks))
+        matches = self.run_tiles(queries, items, excluded, n_query_blocks * n_item_blocks)
+        return matches if n_item_blocks == 1 else self.merge(matches)
+
+
+@dataclass(frozen=True)
+class _TileSearch:
+    """The part of a ``Search`` that is sent to the tasks."""
+
+    n_dims: int
+    k: int
+    positive_only: bool
+    skip_self: bool
+
+    def run(self, query_rows: pa.Table, items: pa.Table) -> pa.Table:
         queries = query_rows.filter(lengths(query_rows["vector"]) > 0).sort_by("id")
         if queries.num_rows == 0 or items.num_rows == 0:
             return MATCH_SCHEMA.empty_table()
         items = items.sort_by("id")
         query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
-        query_matrix, item_matrix = to_matrix(queries, self.n_dims), to_matrix(items, self.n_dims)
+        product = (SparseProduct if "indices" in items.schema.names else DenseProduct)(items, self.n_dims)
         barred_rows, barred_columns = self._barred_cells(query_rows, query_ids, item_ids)
-        # Single precision finds the few contenders twice as fast. The slack covers its rounding error.
-        rough_items = item_matrix.astype(np.float32)
-        greatest_scores = np.linalg.norm(query_matrix, axis=1) * np.linalg.norm(item_matrix, axis=1).max()
-        slack = 2 / SCORE_SCALE + (self.n_dims + 4) * np.finfo(np.float32).eps * greatest_scores
+        rounding = (self.n_dims + 4) * np.finfo(np.float32).eps * product.greatest_length
         found = []
-        for step in slices(len(query_ids), SCORES_PER_STEP // len(item_ids)):
-            rough = query_matrix[step].astype(np.float32) @ rough_items.T
+        for step in slices(len(query_ids), SCORES_PER_STEP // max(len(item_ids), self.n_dims)):
+            query_matrix = to_matrix(queries[step], self.n_dims)
+            # Single precision finds the few contenders twice as fast. The slack covers its rounding error.
+            rough = product.rough(query_matrix)
+            slack = 2 / SCORE_SCALE + rounding * np.linalg.norm(query_matrix, axis=1)
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
             rough[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
-            rows, columns = contenders(rough, self.k, slack[step], 0.0 if self.positive_only else -np.inf)
-            scores = paired_dots(query_matrix[step], rows, item_matrix, columns)
+            rows, columns = contenders(rough, self.k, slack, 0.0 if self.positive_only else -np.inf)
+            scores = product.exact(query_matrix, rows, columns)
             best, ranks = best_in_groups(rows, scores, self.k)
             matches = [query_ids[step][rows[best]], ranks, item_ids[columns[best]], scores[best]]
             found.append(pa.table(matches, schema=MATCH_SCHEMA))
@@ -142,6 +170,31 @@ class Search:
         return rows[has_query & has_item], columns[has_query & has_item]
 
 
+def _length_band() -> Column:
+    """The power of ``BAND_RATIO`` that is nearest to the vector's length, so that unit vectors share a band."""
+    return F.floor(F.log(BAND_RATIO, F.greatest(norm("vector"), F.lit(MIN_NORM))) + 0.5)
+
+
+def _tiers_by_length(items: DataFrame, block_size: int) -> list[tuple[DataFrame, int, float]]:
+    """The items from the longest down in a few tiers, each with its size and a length that none in it exceeds.
+
+    The first tier is about a block, and each further one about three times all before it.
+    """
+    bands = sorted(items.groupBy(_length_band()).count().collect(), reverse=True)
+    tiers, n_before = [[]], 0
+    for band, count in bands:
+        size = sum(n for _, n in tiers[-1])
+        if size >= block_size / 2 and size + count > max(block_size, 3 * n_before):
+            tiers, n_before = [*tiers, []], n_before + size
+        tiers[-1].append((band, count))
+    if len(tiers) == 1:
+        return [(items, sum(n for _, n in bands), np.inf)]
+    return [
+        (items.where(_length_band().between(own[-1], own[0])), sum(counts), BAND_RATIO ** (own[0] + 0.501))
+        for own, counts in (zip(*tier) for tier in tiers)
+    ]
+
+
 def as_recommendations(matches: DataFrame) -> DataFrame:
     """Name the matches of readers with books."""
     return matches.selectExpr("id as user_id", "rank", "match_id as book_id", "score")

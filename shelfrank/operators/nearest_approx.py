@@ -1,66 +1,66 @@
 """Approximate top-k search with an inverted file (Jegou, Douze and Schmid, 2011).
 
-Items are grouped into cells around centres, and a query is scored only against the cells nearest to
-it. How many cells that takes depends on the data, so it is measured: a few queries are searched
-exactly, and all queries then visit as many cells as those needed to reach the wanted recall.
-Returned scores are exact.
+Items are grouped into cells around centres, and a query is scored only against the cells nearest to it. The
+number of cells grows with the root of the number of items. Centres are fitted on all items and stay a table
+like them, so finding the nearest centres is itself a ``Search``. Returned scores are exact.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import rows_as_lists, slices
-from shelfrank.functions.vectors import MIN_NORM
-from shelfrank.operators.nearest import SCORES_PER_STEP, Search, to_matrix
+from shelfrank.functions.vectors import norm, unit_vector
+from shelfrank.operators.nearest import Search
 from shelfrank.operators.partitioning import bucket, each_of
 from shelfrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Centres come from a sample of at most this many vector elements, which also bounds the number of cells.
-SAMPLE_ELEMENTS = 8_000_000
-SAMPLES_PER_CELL = 32
-CENTRE_ITERATIONS = 8
 
-CALIBRATION_QUERIES = 256
+class Effort(NamedTuple):
+    """How hard an approximate search tries.
+
+    A query visits ``n_probes`` cells. Without that number, ``calibration_queries`` queries are searched exactly,
+    and all visit as many cells as those need for ``target_recall``. There are ``cells_per_root`` times the root of
+    the number of items, and their centres are moved ``centre_rounds`` times.
+    """
+
+    n_probes: int | None = None
+    target_recall: float = 0.92
+    calibration_queries: int = 256
+    cells_per_root: float = 0.5
+    centre_rounds: int = 2
 
 
 def search_approximately(
-    search: Search,
-    queries: DataFrame,
-    items: DataFrame,
-    excluded: DataFrame | None = None,
-    target_recall: float = 0.92,
+    search: Search, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None, effort: Effort = Effort()
 ) -> DataFrame:
-    """Like ``search.run``, finding about ``target_recall`` of its matches."""
-    n_items = items.count()
-    n_cells = min(math.isqrt(n_items) // 4, SAMPLE_ELEMENTS // (SAMPLES_PER_CELL * max(1, search.n_dims)))
-    if n_cells < 2:
-        return search.run(queries, items, excluded)
-    sample_size = n_cells * SAMPLES_PER_CELL
-    sample = _draw(items.sample(min(1.0, 4 * sample_size / n_items), seed=0), sample_size)
-    centres = _fit_centres(to_matrix(sample.toArrow(), search.n_dims), n_cells)
-    checked = materialize(_draw(queries, CALIBRATION_QUERIES))
-    filed = materialize(_in_nearest_cells(items, centres, 1).drop("probe"))
+    """Like ``search.run``, finding as many of its matches as the ``effort`` allows."""
+    n_cells = max(1, math.ceil(effort.cells_per_root * math.sqrt(items.count())))
+    centres = materialize(_as_directions(_draw(items, n_cells)))
+    for _ in range(effort.centre_rounds):
+        centres = materialize(_mean_directions(_filed(items, centres, search.n_dims)))
+    filed = materialize(_filed(items, centres, search.n_dims))
     item_cells = filed.selectExpr("id as match_id", "cell")
 
-    checked_exclusions = None if excluded is None else excluded.join(checked, "id", "left_semi")
-    truth = search.run(checked, items, checked_exclusions).join(item_cells, "match_id")
-    n_probes = _probes_needed(truth, checked, centres, target_recall)
+    n_probes = effort.n_probes
+    if n_probes is None:
+        checked = materialize(_draw(queries, effort.calibration_queries))
+        checked_exclusions = None if excluded is None else excluded.join(checked, "id", "left_semi")
+        truth = search.run(checked, items, checked_exclusions).join(item_cells, "match_id").select("id", "cell")
+        probes = truth.join(_nearest_cells(checked, centres, search.n_dims, n_cells), ["id", "cell"])
+        n_probes = probes.agg(F.ceil(F.percentile("rank", effort.target_recall))).first()[0] or n_cells
     logger.info("Each query visits %d of %d cells", n_probes, n_cells)
 
-    probing = _in_nearest_cells(queries, centres, n_probes).drop("probe")
-    layout = _Layout.measure(probing, filed, search.block_size(items))
+    probes = materialize(_nearest_cells(queries, centres, search.n_dims, n_probes).drop("rank"))
+    layout = _Layout.measure(probes, filed, search.block_size(items))
     if excluded is not None:
         excluded = layout.place(excluded.join(item_cells, "match_id"), query_block="id", item_block="match_id")
-    placed = layout.place(probing, query_block="id"), layout.place(filed, item_block="id")
+    placed = layout.place(queries.join(probes, "id"), query_block="id"), layout.place(filed, item_block="id")
     return search.merge(search.run_tiles(*placed, excluded))
 
 
@@ -80,7 +80,7 @@ class _Layout:
 
     def place(self, rows: DataFrame, **hashed_by: str) -> DataFrame:
         """Add the ``tile``. On a side named in ``hashed_by`` a row goes to one block, on the other to all."""
-        placed = rows.join(F.broadcast(self.blocks), "cell")
+        placed = rows.join(self.blocks, "cell")
         for side in ("query_block", "item_block"):
             n_blocks = F.col(f"{side}s")
             block = bucket(hashed_by[side], n_blocks) if side in hashed_by else each_of(n_blocks)
@@ -89,38 +89,27 @@ class _Layout:
 
 
 def _draw(vectors: DataFrame, n: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id", F.lit(n))).limit(n)
-
-
-def _fit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Spherical k-means. The sample is in random order, so its first rows are a random start."""
-    centres = sample[:n_cells]
-    for _ in range(CENTRE_ITERATIONS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(sample, centres, 1)[:, 0], sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=MIN_NORM)
-    return centres
+    return vectors.orderBy(F.xxhash64("id", F.lit(n)), "id").limit(n)
 
 
-def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    steps = slices(len(matrix), SCORES_PER_STEP // len(centres))
-    return np.vstack([np.argsort(matrix[step] @ -centres.T, axis=1)[:, :n].astype(np.int32) for step in steps])
+def _nearest_cells(vectors: DataFrame, centres: DataFrame, n_dims: int, n: int) -> DataFrame:
+    return Search(n_dims, n).run(vectors, centres).selectExpr("id", "rank", "match_id as cell")
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
-    """Each vector once for each of its ``n`` nearest cells; ``probe`` counts them from 0."""
+def _filed(items: DataFrame, centres: DataFrame, n_dims: int) -> DataFrame:
+    return items.join(_nearest_cells(items, centres, n_dims, 1).drop("rank"), "id")
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest_cells(to_matrix(batch, centres.shape[1]), centres, n)
-            yield batch.append_column("cells", rows_as_lists(cells))
 
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    return vectors.mapInArrow(add_cells, schema).select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
+def _mean_directions(filed: DataFrame) -> DataFrame:
+    """A step of spherical k-means. Sums are made per cell and dimension, so a crowded cell is no burden."""
+    is_sparse = "indices" in filed.columns
+    entries = F.inline(F.arrays_zip("indices", "vector")) if is_sparse else F.posexplode("vector")
+    terms = filed.select("cell", entries.alias("index", "value"))
+    sums = terms.groupBy("cell", "index").agg(F.sum("value").alias("sum"))
+    centres = sums.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("index", "sum"))).alias("entries"))
+    centres = centres.selectExpr("cell as id", "entries.index as indices", "entries.sum as vector")
+    return _as_directions(centres if is_sparse else centres.drop("indices"))
 
 
-def _probes_needed(truth: DataFrame, checked: DataFrame, centres: np.ndarray, target_recall: float) -> int:
-    """The number of nearest cells that holds the wanted share of the checked queries' exact matches."""
-    probes = truth.join(_in_nearest_cells(checked, centres, len(centres)), ["id", "cell"])
-    last_probe = probes.agg(F.ceil(F.percentile("probe", target_recall))).first()[0]
-    return len(centres) if last_probe is None else last_probe + 1
+def _as_directions(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("vector", unit_vector("vector", norm("vector")))

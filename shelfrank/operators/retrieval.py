@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 
 from shelfrank.functions.numeric import unit_to_stars
 from shelfrank.operators.nearest import Search, as_recommendations, directions
-from shelfrank.operators.nearest_approx import search_approximately
+from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.scratch import materialize
 
 
 def retrieve_books(
-    users: DataFrame, books: DataFrame, n_dims: int = 64, top_n: int = 10, approximate: bool = False
+    users: DataFrame,
+    books: DataFrame,
+    n_dims: int = 64,
+    top_n: int = 10,
+    approximate: bool = False,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """Each reader's best books by cosine ``score``, with the ``prediction`` in stars that it stands for.
 
@@ -18,5 +23,5 @@ def retrieve_books(
     """
     search = Search(n_dims, top_n)
     users, books = (materialize(directions(vectors, n_dims)) for vectors in (users, books))
-    matches = search_approximately(search, users, books) if approximate else search.run(users, books)
+    matches = search_approximately(search, users, books, effort=effort) if approximate else search.run(users, books)
     return as_recommendations(matches).withColumn("prediction", unit_to_stars("score"))

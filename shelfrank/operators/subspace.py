@@ -32,6 +32,10 @@ SINGLE_PRECISION_SPREAD = 1e4
 ERROR_MARGIN = 5
 
 
+class NotConvergedError(RuntimeError):
+    """An iteration used up its passes before it reached its tolerance."""
+
+
 class Ritz(NamedTuple):
     """The best approximations within a basis X, largest first: X @ rotation has orthonormal columns."""
 
@@ -90,7 +94,7 @@ class SubspaceIteration:
         self.rotation: np.ndarray | None = None
 
     def converge(self, k: int, tolerance: float, max_passes: int) -> Ritz:
-        """Filter and rotate until the first ``k`` values have settled."""
+        """Filter and rotate until the first ``k`` values have settled, or raise ``NotConvergedError``."""
         # The small negative root keeps the columns independent when A has a lower rank than the basis.
         ritz, n_passes = self._improve([-1.0], scale=1.0, dtype=np.float64), 1
         while True:
@@ -102,8 +106,7 @@ class SubspaceIteration:
                 logger.info("The SVD converged after %d passes", n_passes)
                 return ritz
             if n_passes >= max_passes:
-                logger.warning("The SVD has not converged after %d passes", n_passes)
-                return ritz
+                raise NotConvergedError(f"No convergence in {n_passes} passes; raise max_passes or tolerance")
 
     def vectors(self, k: int) -> DataFrame:
         """The first ``k`` columns of the basis for the books, and of A times it for the readers."""

@@ -3,25 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.terms import count_terms
-
 
 def fit_vocabulary(
-    terms: DataFrame,
-    key: str,
-    n_texts: int,
-    max_terms: int = 1000,
-    min_texts: int = 1,
-    max_text_share: float = 0.95,
+    counts: DataFrame, n_texts: int, max_terms: int = 1000, min_texts: int = 1, max_text_share: float = 0.95
 ) -> DataFrame:
-    """The most frequent terms that are neither too rare nor in nearly every text.
+    """From ``count_terms``, the most frequent terms that are neither too rare nor in nearly every text.
 
     Columns: ``term``, its ``term_idx`` in code point order, its ``occurrences``, the ``n_texts`` that
     contain it, and its smoothed ``idf``. ``n_texts`` must include the texts without any term.
     """
     usage = (
-        count_terms(terms, key)
-        .groupBy("term")
+        counts.groupBy("term")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts").between(min_texts, max_text_share * n_texts))
     )
@@ -38,13 +30,15 @@ def fit_vocabulary(
 def weigh_terms(terms: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Each text's ``weight`` per vocabulary term: occurrences times idf, scaled to length 1.
 
-    A fitted vocabulary has at most ``max_terms`` rows, whatever the data. So it is broadcast, which
-    drops all other terms before any shuffle, and it bounds a text's window.
+    ``terms`` has a row per occurrence, or is counted already. A fitted vocabulary has at most ``max_terms``
+    rows, whatever the data. So it is broadcast, which drops all other terms before any shuffle, and it bounds
+    a text's window.
     """
+    occurrences = F.sum("occurrences") if "occurrences" in terms.columns else F.count("*")
     raw = (
         terms.join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term")
         .groupBy(key, "term", "term_idx")
-        .agg((F.count("*") * F.max("idf")).alias("weight"))
+        .agg((occurrences * F.max("idf")).alias("weight"))
     )
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
     return raw.withColumn("weight", F.col("weight") / length)

@@ -1,11 +1,14 @@
 """Top-k search over vectors, exact and approximate, against dense products."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from shelfrank import limits
 from shelfrank.operators.nearest import Search
+from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.operators.retrieval import retrieve_books
 from shelfrank.plans.training import fit_content
 from shelfrank.sources.dataset import Dataset
@@ -28,6 +31,27 @@ def test_tiled_search_keeps_ties_and_exclusions_exact(spark, tiny_limits):
     assert listed(matches) == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 5)
 
 
+def test_short_items_are_skipped_without_changing_the_result(spark, caplog):
+    random = np.random.default_rng(2)
+    queries, items = random.normal(size=(60, 4)), random.normal(size=(1500, 4)) * random.lognormal(size=(1500, 1))
+    # A query that gains nothing from any item has to look at all of them.
+    queries[0] = 0
+    barred = random.random((60, 1500)) < 0.2
+    excluded = literal_table(spark, np.argwhere(barred).tolist(), "id long, match_id long")
+    with settings(spark, {limits.TILE_CELLS.setting: 25_600}), caplog.at_level(logging.DEBUG, "shelfrank"):
+        matches = listed(Search(4, 5).run(vector_table(spark, queries), vector_table(spark, items), excluded))
+    assert matches == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 5)
+    assert 0 < sum(np.prod(record.args) for record in caplog.records if "Scoring" in record.msg) < 0.2 * barred.size
+
+
+def test_more_probes_find_more_and_all_cells_find_everything(spark):
+    queries, items = np.split(np.random.default_rng(3).normal(size=(140, 8)), [40])
+    tables, scores = (vector_table(spark, queries), vector_table(spark, items)), pd.DataFrame(queries @ items.T)
+    found = (search_approximately(Search(8, 5), *tables, effort=Effort(n, centre_rounds=1)) for n in (1, 5))
+    with_one, with_all = (share_among_best(matches, scores, 5, tolerance=1e-9) for matches in found)
+    assert 0.3 < with_one < 0.9 and with_all == 1
+
+
 def test_retrieval_skips_unusable_vectors_and_ignores_length(spark):
     unusable = [None, [], [1.0], [0.0, 0.0], [NAN, 1.0], [INF, 1.0], [None, 1.0]]
     users = vector_table(spark, [[2.0, 0.0], *unusable])
@@ -51,3 +75,16 @@ def test_approximate_similar_books_find_most_of_the_best(spark, medium_dir):
     scores = cosines(model.weights.toPandas().pivot(index="book_id", columns="term")["weight"].fillna(0))
     found = model.with_options(approximate=True).similar_books()
     assert share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) > 0.85
+
+
+def test_content_lists_come_from_the_stored_neighbours_without_a_search(spark, awkward_dir, awkward_split, store):
+    vectors = fit_content(Dataset(spark, awkward_dir))
+    with pytest.raises(ValueError, match="with_neighbours"):
+        vectors.recommend(awkward_split.train)
+    model = vectors.with_neighbours().save(store.path("content"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Search, "run")
+        assert not model.recommend(awkward_split.train).isEmpty()
+    asked = literal_table(spark, [(110,), (110,), (None,), (-99,)], "book_id long")
+    expected = model.neighbours.where("book_id = 110 and rank <= 3 and similarity >= 0.3")
+    assert listed(model.similar_books(3, 0.3, books=asked)) == listed(expected) != []

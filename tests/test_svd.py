@@ -1,31 +1,19 @@
 """The distributed SVD against NumPy's."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.models import SvdModel
+from shelfrank.models.factors import VECTOR_DDL
 from shelfrank.operators import shards
 from shelfrank.operators.evaluation import rmse
+from shelfrank.operators.subspace import NotConvergedError
 from shelfrank.sources.literals import literal_table
-from tests.brute_force import cosines, dense_ratings, dense_vectors, share_among_best
+from tests.brute_force import BestApproximation, cosines, dense_vectors, share_among_best
 from tests.building import rating_log
 
 
-class Exact:
-    """The best approximation of a rank, computed densely."""
-
-    def __init__(self, train, k):
-        self.ratings = dense_ratings(train)
-        self.mean = np.nanmean(self.ratings)
-        self.centred = (self.ratings - self.mean).fillna(0)
-        _, singular_values, axes = np.linalg.svd(self.centred, full_matrices=False)
-        self.singular_values = singular_values[:k]
-        self.books = pd.DataFrame(axes[:k].T, index=self.ratings.columns)
-        self.estimates = self.centred @ self.books @ self.books.T + self.mean
-
-
 def assert_is_the_decomposition(model, exact):
     users, books = (dense_vectors(model.vectors, entity) for entity in ("user", "book"))
     np.testing.assert_allclose(books.T @ books, np.eye(len(exact.singular_values)), atol=1e-8)
@@ -42,7 +30,7 @@ def model(medium_split):
 
 @pytest.fixture(scope="module")
 def exact(medium_split):
-    return Exact(medium_split.train, 50)
+    return BestApproximation(medium_split.train, 50)
 
 
 def test_factors(model, exact):
@@ -50,8 +38,13 @@ def test_factors(model, exact):
 
 
 def test_explained_variance(model, exact):
-    expected = (exact.centred @ exact.books).var(ddof=0).cumsum() / exact.centred.var(ddof=0).sum()
-    np.testing.assert_allclose(model.spectrum.orderBy("component").toPandas().cumulative_ratio, expected, rtol=1e-3)
+    ratios = model.spectrum.orderBy("component").toPandas().cumulative_ratio
+    np.testing.assert_allclose(ratios, exact.explained, rtol=1e-3)
+
+
+def test_a_fit_that_has_not_converged_gives_no_model(medium_split):
+    with pytest.raises(NotConvergedError, match="max_passes"):
+        SvdModel.fit(medium_split.train, n_factors=5, tolerance=1e-12, max_passes=2)
 
 
 def test_predictions_fall_back_to_the_mean(model, exact, medium_split):
@@ -76,13 +69,19 @@ def test_sweep_runs_from_the_mean_to_the_whole_model(model, exact, medium_split)
 
 
 def test_lists_hold_the_best_unseen_books(model, exact, medium_split):
-    unseen = exact.estimates.where(exact.ratings.isna()).clip(1, 5)
-    assert share_among_best(model.recommend(medium_split.train), unseen, 20, tolerance=0.05) > 0.97
+    assert share_among_best(model.recommend(medium_split.train), exact.unseen, 20, 0.05, exact.unseen.clip(1, 5)) > 0.97
+
+
+def test_lists_are_ordered_by_the_estimate_before_it_is_clipped(spark, model):
+    vectors = [("user", 1, [1.0]), *(("book", book, [value]) for book, value in enumerate([-9.0, -8.0, 8.0, 9.0, 0.0]))]
+    made_up = model.with_options(vectors=literal_table(spark, vectors, VECTOR_DDL), n_factors=1)
+    lists = made_up.recommend(rating_log(spark, [(1, 4, 3.0)]))
+    assert sorted(lists.collect()) == [(1, 1, 3, 5.0), (1, 2, 2, 5.0), (1, 3, 1, 1.0), (1, 4, 0, 1.0)]
 
 
 def test_approximate_lists_hold_most_of_them(model, exact, medium_split):
     lists = model.with_options(approximate=True).recommend(medium_split.train)
-    assert share_among_best(lists, exact.estimates.where(exact.ratings.isna()).clip(1, 5), 20, tolerance=0.05) > 0.85
+    assert share_among_best(lists, exact.unseen, 20, 0.05, exact.unseen.clip(1, 5)) > 0.85
 
 
 def test_similar_books(model, exact):
@@ -98,7 +97,8 @@ def test_lookup_marks_unknown_ids(spark, model, exact):
 
 def test_divided_reader_and_tree_of_totals(awkward_split, tiny_limits, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    assert_is_the_decomposition(SvdModel.fit(awkward_split.train, n_factors=8), Exact(awkward_split.train, 8))
+    train = awkward_split.train
+    assert_is_the_decomposition(SvdModel.fit(train, n_factors=8), BestApproximation(train, 8))
 
 
 @pytest.mark.parametrize(
@@ -112,7 +112,7 @@ def test_divided_reader_and_tree_of_totals(awkward_split, tiny_limits, monkeypat
 )
 def test_matrices_of_low_rank(spark, triples):
     train = rating_log(spark, triples)
-    assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), Exact(train, 4))
+    assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), BestApproximation(train, 4))
 
 
 @pytest.mark.parametrize("noise", [0.03, 0.001], ids=["single precision", "double precision"])
@@ -120,7 +120,7 @@ def test_one_book_that_outweighs_all_others(spark, noise):
     ratings = np.random.default_rng(0).normal(3, noise, (80, 40))
     ratings[:, 0] = [1, 5] * 40
     train = rating_log(spark, [(*cell, rating) for cell, rating in np.ndenumerate(ratings)])
-    assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), Exact(train, 4))
+    assert_is_the_decomposition(SvdModel.fit(train, n_factors=4), BestApproximation(train, 4))
 
 
 def test_without_ratings_every_prediction_is_neutral(spark):
