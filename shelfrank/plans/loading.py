@@ -1,7 +1,7 @@
 """Bringing delivered CSV data into typed, stored tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import for_each
 from shelfrank.operators.cleaning import check_catalogue
-from shelfrank.sources.csv_folder import read_csv_tables
+from shelfrank.plans.preparation import catalogue_profiles
+from shelfrank.sources.csv_folder import TEXT_TABLES, read_csv_tables
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.rating_files import VALUE_FORMATS, parse_lines, read_headers
@@ -21,12 +22,14 @@ logger = logging.getLogger(__name__)
 LINE = ["file_name", "line_no"]
 
 
-def load_csv_folder(csv_path: str, store: Store, rename: Mapping[str, str] | None = None) -> Dataset:
+def load_csv_folder(
+    csv_path: str, store: Store, rename: Mapping[str, str] | None = None, multi_line: Collection[str] = TEXT_TABLES
+) -> Dataset:
     """Check and store ``ratings``, ``books``, ``tags`` and ``book_tags``, as input for every other job.
 
     Spark's English ``stop_words`` are added, unless the store already has such a table.
     """
-    tables = read_csv_tables(store.spark, csv_path, rename)
+    tables = read_csv_tables(store.spark, csv_path, rename, multi_line)
     for_each(store.spark, tables, lambda name: store.write(name, tables[name]))
     english = StopWordsRemover.loadDefaultStopWords("english")
     store.stage("stop_words", lambda: literal_table(store.spark, zip(english), "word string"))
@@ -35,6 +38,23 @@ def load_csv_folder(csv_path: str, store: Store, rename: Mapping[str, str] | Non
     return data
 
 
+def import_catalogue(csv_path: str, store: Store, rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Store a catalogue export without ratings, however its links name their books.
+
+    Besides the three tables it writes ``book_links``, the links keyed by ``book_id``, and returns the stored
+    ``book_profiles`` with each book's ``n_links``. A warning gives the number of links that match no book.
+    """
+    tables = read_csv_tables(store.spark, csv_path, rename, with_ratings=False)
+    for_each(store.spark, tables, lambda name: store.write(name, tables[name]))
+    data = Dataset(store.spark, store.folder.path)
+    if n_unmatched := data.book_tags.join(data.books, "ext_book_id", "left_anti").count():
+        logger.warning("%d tag links match no book", n_unmatched)
+    links = data.book_tags.join(data.books, "ext_book_id").select("book_id", "link_no", "tag_id")
+    counts = store.write("book_links", links).groupBy("book_id").agg(F.count("*").alias("n_links"))
+    profiles = catalogue_profiles(data).join(counts, "book_id", "left").fillna(0, "n_links")
+    return store.write("book_profiles", profiles.select("book_id", "n_links", "text_profile"))
+
+
 def ingest_rating_files(lines: DataFrame, store: Store) -> DataFrame:
     """Store readable lines in ``feed_ratings``, the others in ``quarantine``, and counts in ``feed_files``.
 

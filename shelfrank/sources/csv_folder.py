@@ -1,6 +1,7 @@
 """The four basic tables as CSV with headers: ``<name>.csv``, each a file or a folder of files."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,14 @@ from shelfrank.operators.ordering import number_rows
 from shelfrank.sources.folders import Folder
 from shelfrank.sources.schemas import SCHEMAS, InputError, require_columns
 
-# The columns that each header must have.
-KEY_COLUMNS = {"ratings": ["user_id", "book_id"], "books": ["book_id"], "tags": [], "book_tags": []}
+logger = logging.getLogger(__name__)
+
+# The columns that each header must have, and those whose absence leaves a table all but useless.
+KEY_COLUMNS = {"ratings": ["user_id", "book_id"], "books": ["book_id"], "tags": ["tag_id"], "book_tags": ["tag_id"]}
+EXPECTED_COLUMNS = {"ratings": "rating", "tags": "tag_name"}
+
+# The tables whose fields may hold line breaks. A file of any other table can be split over many tasks.
+TEXT_TABLES = ("books", "tags")
 
 # The columns that carry row order. A file without one gets it from the order of its lines.
 ORDER_COLUMNS = {"ratings": "seq", "tags": "row_no", "book_tags": "link_no"}
@@ -34,36 +41,70 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.options(**DIALECT).csv(path, quoteAll=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
-def read_csv_tables(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+def read_csv_tables(
+    spark: SparkSession,
+    path: str,
+    rename: Mapping[str, str] | None = None,
+    multi_line: Collection[str] = TEXT_TABLES,
+    with_ratings: bool = True,
+) -> dict[str, DataFrame]:
     """The tables with their declared types. NaN and empty strings become null; unreadable values fail.
 
-    Columns are matched by header, after ``rename``; others are ignored and absent ones are null. Links
-    may name their book by ``book_id`` instead of ``ext_book_id``.
+    Columns are matched by header, after ``rename``; others are ignored and absent ones are null. Links name
+    their book by ``book_id``, or else by the one column that they share with the books. Either way that key
+    becomes ``ext_book_id`` in both tables.
     """
-    raw = {name: _open(Folder(spark, path) / f"{name}.csv", name, rename or {}) for name in KEY_COLUMNS}
-    if "ext_book_id" not in raw["book_tags"].columns and "book_id" in raw["book_tags"].columns:
-        for name in ("books", "book_tags"):
-            raw[name] = raw[name].withColumn("ext_book_id", F.col("book_id"))
-    return {name: _as_declared(table, name) for name, table in raw.items()}
+    locations = {name: Folder(spark, path) / f"{name}.csv" for name in KEY_COLUMNS if with_ratings or name != "ratings"}
+    columns = {name: _columns(location, name, rename or {}) for name, location in locations.items()}
+    link_key = _link_key(columns["books"], columns["book_tags"])
+    for name in ("books", "book_tags"):
+        columns[name]["ext_book_id"] = columns[name][link_key]
+    opened = {name: _open(locations[name], name, columns[name], name in multi_line) for name in locations}
+    return {name: _as_declared(table, name) for name, table in opened.items()}
+
+
+def _header(location: Folder) -> list[str]:
+    return location.spark.read.options(**DIALECT).csv(location.path).columns
 
 
-def _open(location: Folder, name: str, rename: Mapping[str, str]) -> DataFrame:
+def _columns(location: Folder, name: str, rename: Mapping[str, str]) -> dict[str, str]:
+    """The header field of each column of a table, after checking that those it needs are there."""
     if not location.exists():
         raise InputError(f"Input '{name}' is missing: {location.path}")
-    reader = location.spark.read.options(**DIALECT)
-    header = reader.csv(location.path).columns
-    require_columns(name, (rename.get(column, column) for column in header), KEY_COLUMNS[name])
-    types = [SCHEMAS[name].types.get(rename.get(column, column), "string") for column in header]
-    # Only text can hold a line break. Without any, a large file can be split over many tasks.
-    table = reader.csv(
+    columns = {rename.get(field, field): field for field in _header(location)}
+    require_columns(name, columns, KEY_COLUMNS[name])
+    if name in EXPECTED_COLUMNS and EXPECTED_COLUMNS[name] not in columns:
+        logger.warning("Input '%s' has no %s, so all are null; --rename maps a header", name, EXPECTED_COLUMNS[name])
+    return columns
+
+
+def _link_key(books: Collection[str], links: Collection[str]) -> str:
+    shared = [column for column in links if column in books]
+    for column in ("book_id", "ext_book_id"):
+        if column in shared:
+            return column
+    if len(shared) != 1:
+        raise InputError(
+            "Input 'book_tags' lacks a book key: it needs book_id or exactly one column that 'books' has too, "
+            f"but shares {', '.join(shared) or 'none'}; --rename maps a header to book_id or ext_book_id"
+        )
+    return shared[0]
+
+
+def _open(location: Folder, name: str, columns: Mapping[str, str], multi_line: bool) -> DataFrame:
+    declared = {column: field for column, field in columns.items() if column in SCHEMAS[name].types}
+    types = dict.fromkeys(_header(location), "string")
+    types |= {field: SCHEMAS[name].types[column] for column, field in declared.items()}
+    table = location.spark.read.options(**DIALECT).csv(
         location.path,
-        schema=", ".join(f"`{column}` {READ_AS.get(kind, kind)}" for column, kind in zip(header, types)),
-        multiLine="string" in types,
+        schema=", ".join(f"`{field}` {READ_AS.get(kind, kind)}" for field, kind in types.items()),
+        multiLine=multi_line,
         enforceSchema=False,
         mode="FAILFAST",
     )
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return table.withColumn("_position", position).withColumnsRenamed(dict(rename))
+    named = (F.col(f"`{field}`").alias(column) for column, field in declared.items())
+    return table.select(position.alias("_position"), *named)
 
 
 def _as_declared(table: DataFrame, name: str) -> DataFrame:

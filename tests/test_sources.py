@@ -3,14 +3,15 @@
 import logging
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelfrank.plans.loading import ingest_rating_files, load_csv_folder
+from shelfrank.plans.loading import import_catalogue, ingest_rating_files, load_csv_folder
 from shelfrank.plans.preparation import BASIC_TABLES
 from shelfrank.sources.csv_folder import read_csv_tables, write_csv
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.schemas import InputError
-from tests.building import NAN, table
+from tests.building import NAN, arrow_table, settings, table
 from tests.comparing import assert_same_rows
 
 # A made-up export without order columns, whose links name books directly.
@@ -58,6 +59,9 @@ def test_csv_without_order_columns_is_ordered_by_line(spark, tmp_path):
         ({"tags": None}, "'tags' is missing"),
         ({"ratings": "book_id,rating\n7,5\n"}, "'ratings' lacks.*user_id"),
         ({"books": ""}, "'books' lacks.*book_id"),
+        ({"book_tags": "site_id,tag_id\n7,1\n"}, "'book_tags' lacks a book key.*shares none.*--rename"),
+        ({"book_tags": "isbn,original_title,tag_id\n"}, "'book_tags' lacks a book key.*shares isbn, original_title"),
+        ({"book_tags": "book_id,tag\n7,1\n"}, "'book_tags' lacks.*tag_id"),
     ],
 )
 def test_faulty_csv_folder_is_named(spark, tmp_path, damage, message):
@@ -65,6 +69,46 @@ def test_faulty_csv_folder_is_named(spark, tmp_path, damage, message):
         read_csv_tables(spark, write_export(tmp_path, PLAIN_EXPORT | damage))
 
 
+def test_missing_ratings_are_warned_of(spark, tmp_path, caplog):
+    read_csv_tables(spark, write_export(tmp_path, PLAIN_EXPORT))
+    assert "'ratings' has no rating" in caplog.text
+
+
+def test_links_find_their_books_by_the_one_shared_column(tmp_path, store, caplog):
+    files = {
+        "books": "book_id,ext_book_id,site_id,original_title\n7,1,50,First\n8,2,50,Second\n9,3,,Third\n",
+        "book_tags": "site_id,tag_id\n50,1\n50,\n,1\n3,1\n",
+    }
+    profiles = import_catalogue(write_export(tmp_path, PLAIN_EXPORT | files | {"ratings": None}), store)
+    assert sorted(profiles.collect()) == [(7, 2, "First new"), (8, 2, "Second new"), (9, 0, "Third")]
+    assert set(store.read("book_links").collect()) == {(7, 1, 1), (7, 2, None), (8, 1, 1), (8, 2, None)}
+    assert "2 tag links match no book" in caplog.text
+
+
+def test_ratings_with_an_extra_column_are_read_by_many_tasks(spark, tmp_path):
+    lines = "".join(f"{n},1,7,5,some note\n" for n in range(2000))
+    folder = write_export(tmp_path, PLAIN_EXPORT | {"ratings": f"seq,user_id,book_id,rating,note\n{lines}"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        ratings = read_csv_tables(spark, folder)["ratings"]
+        assert ratings.count() == 2000 and ratings.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_a_line_break_in_an_extra_column_has_to_be_announced(spark, tmp_path):
+    folder = write_export(tmp_path, PLAIN_EXPORT | {"ratings": 'seq,user_id,book_id,note\n1,1,7,"two\nlines"\n'})
+    assert len(read_csv_tables(spark, folder, multi_line=["ratings"])["ratings"].collect()) == 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv_tables(spark, folder)["ratings"].collect()
+
+
+def test_a_rewritten_input_of_the_same_size_is_noticed(spark, tmp_path):
+    fingerprints, sizes = set(), set()
+    for rating in (1.0, 5.0):
+        pq.write_table(arrow_table("ratings", [(1, 1, 7, rating)]), tmp_path / "ratings.parquet", compression="none")
+        fingerprints.add(Dataset(spark, str(tmp_path)).fingerprint("ratings"))
+        sizes.add((tmp_path / "ratings.parquet").stat().st_size)
+    assert (len(fingerprints), len(sizes)) == (2, 1)
+
+
 def test_faulty_parquet_folder_is_named(spark, tmp_path):
     spark.range(1).toDF("user_id").write.parquet(f"{tmp_path}/ratings.parquet")
     with pytest.raises(InputError, match="'ratings' lacks.*book_id"):
