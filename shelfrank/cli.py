@@ -1,17 +1,20 @@
 """The command line: run any ready-made query or job on a folder of tables."""
 
 import argparse
+import ast
 import importlib
 import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from shelfrank import queries
 from shelfrank.plans.loading import load_csv_folder
 from shelfrank.session import build_session
+from shelfrank.sources.csv_folder import TEXT_TABLES
 from shelfrank.sources.schemas import InputError
 from shelfrank.sources.store import Store
 
@@ -26,6 +29,16 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     return {name: found[name] for name in sorted(found) if not name.startswith("_")}
 
 
+def with_setting[Settings](settings: Settings, path: str, text: str) -> Settings:
+    """Settings with the one at a dotted ``path`` replaced by a Python literal, or by ``text`` if it is a text."""
+    name, _, rest = path.partition(".")
+    if name not in getattr(type(settings), "__annotations__", ()):
+        raise InputError(f"There is no setting '{name}'")
+    old = getattr(settings, name)
+    new = with_setting(old, rest, text) if rest else text if isinstance(old, str) else ast.literal_eval(text)
+    return replace(settings, **{name: new}) if is_dataclass(settings) else settings._replace(**{name: new})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A faulty input ends the program with a message instead of a traceback."""
     parser = _parser()
@@ -47,12 +60,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=ready_made_queries(), metavar="QUERY")
     run.add_argument("--input", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the whole result and for all that the job stores")
+    run.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VALUE"),
+        help="change a setting of an end-to-end run, such as relevant_rating 5, models.seed 7 or models.term_words 1,3",
+    )
     run.set_defaults(command=_run)
 
     load = commands.add_parser("load-csv", help="turn a folder of CSV files into input tables")
     load.add_argument("--input", required=True, help="folder with ratings, books, tags and book_tags .csv")
     load.add_argument("--output", required=True, help="folder for the typed tables")
     load.add_argument("--rename", nargs=2, action="append", default=[], metavar=("HEADER", "COLUMN"))
+    load.add_argument("--multi-line", nargs="*", default=TEXT_TABLES, metavar="TABLE", help="tables with line breaks")
     load.set_defaults(command=_load_csv)
     return parser
 
@@ -63,13 +85,19 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, query = build_session(), ready_made_queries()[options.query]
-    stores = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    result = query(spark, options.input, **stores)
+    query = ready_made_queries()[options.query]
+    parameters = inspect.signature(query).parameters
+    arguments = {"output": options.output} if "output" in parameters else {}
+    for path, value in options.set:
+        if "settings" not in parameters:
+            raise InputError(f"{options.query} takes no settings")
+        arguments["settings"] = with_setting(arguments.get("settings", parameters["settings"].default), path, value)
+    spark = build_session()
+    result = query(spark, options.input, **arguments)
     if options.output:
         result = Store(spark, options.output).write(f"results/{options.query}", result)
     result.show()
 
 
 def _load_csv(options: argparse.Namespace) -> None:
-    load_csv_folder(options.input, Store(build_session(), options.output), dict(options.rename))
+    load_csv_folder(options.input, Store(build_session(), options.output), dict(options.rename), options.multi_line)

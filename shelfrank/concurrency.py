@@ -15,9 +15,9 @@ def together(spark: SparkSession, *stages: Callable[[], object]) -> list:
     return [future.result() for future in running]
 
 
-def for_each[Result](
-    spark: SparkSession, names: Iterable[str], stage: Callable[[str], Result]
-) -> dict[str, Result]:
+def for_each[Name, Result](
+    spark: SparkSession, names: Iterable[Name], stage: Callable[[Name], Result]
+) -> dict[Name, Result]:
     """Run one stage for several names ``together``, and return the results by name."""
     names = list(names)
     return dict(zip(names, together(spark, *(partial(stage, name) for name in names))))

@@ -21,6 +21,11 @@ class Holdout(NamedTuple):
     train: DataFrame
     test: DataFrame
 
+    @classmethod
+    def of(cls, labelled: DataFrame) -> "Holdout":
+        """The two parts of a stored ``label_split``."""
+        return cls(*(labelled.where(F.col("split") == part).drop("split") for part in cls._fields))
+
     @property
     def test_users(self) -> DataFrame:
         """The readers to recommend for."""
@@ -56,8 +61,7 @@ def holdout(log: DataFrame, train_ratio: float = TRAIN_RATIO, keep: Sequence[str
 
     They hold reader, book and rating, and ``seq`` or ``date_added`` only if named in ``keep``.
     """
-    labelled = materialize(label_split(log, train_ratio).select(*PAIR, "rating", *keep, "split"))
-    return Holdout(*(labelled.where(F.col("split") == part).drop("split") for part in Holdout._fields))
+    return Holdout.of(materialize(label_split(log, train_ratio).select(*PAIR, "rating", *keep, "split")))
 
 
 def book_sets(labelled: DataFrame, threshold: float = LIKED_RATING) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fitting and storing the five recommenders. After a stop, only the unfinished ones are fitted."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from shelfrank.models import (
     TwoTowerModel,
 )
 from shelfrank.models.base import FittedModel
-from shelfrank.models.factors import FactorModel
+from shelfrank.operators.nearest_approx import Effort
 from shelfrank.operators.splitting import TRAIN_RATIO, Holdout
 from shelfrank.operators.terms import TermSplitter
 from shelfrank.plans.preparation import BASIC_TABLES, split_stage
@@ -40,17 +40,37 @@ STANDARD_MODELS = ("popularity", "content", "cf", "svd", "tower")
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the ratings are split and the models fitted. ``approximate`` applies to all vector searches."""
+    """How the ratings are split and the models fitted.
+
+    ``term_words`` are the least and most words of a content term. ``seed`` governs every random choice, that
+    of the towers too. ``approximate`` applies to all vector searches and to the pruned item neighbours.
+    """
 
     train_ratio: float = TRAIN_RATIO
     min_ratings: int = 1
     max_terms: int = 1000
+    term_words: tuple[int, int] = (1, 2)
     similarity: str = "cosine"
     n_neighbours: int = 10
     kept_neighbours: int = 50
     n_factors: int = 50
     tower: TowerSettings = TowerSettings()
     approximate: bool = False
+    effort: Effort = Effort()
+    seed: int = 42
+
+    def of_model(self, name: str) -> dict:
+        """The settings that one model depends on, and no others."""
+        search = {"approximate": self.approximate, "effort": self.effort}
+        similarity = {"metric": self.similarity, "n_neighbours": self.n_neighbours}
+        return {
+            "popularity": {"min_ratings": self.min_ratings},
+            "content": {"max_terms": self.max_terms, "term_words": self.term_words, "search": search},
+            "cf": similarity,
+            "cf_pruned": {"keep": self.kept_neighbours, "approximate": self.approximate} | similarity,
+            "svd": {"n_factors": self.n_factors, "seed": self.seed, "search": search},
+            "tower": {"settings": replace(self.tower, seed=self.seed), "search": search},
+        }[name]
 
 
 def train_models(
@@ -65,15 +85,16 @@ def train_models(
 def model_stages(
     names: Iterable[str], train: DataFrame, data: Dataset, store: Store, settings: ModelSettings
 ) -> dict[str, FittedModel]:
-    """The named models from the store; those that it lacks are fitted and stored first."""
+    """The ``model_stage`` of each name, side by side."""
+    return for_each(store.spark, names, lambda name: model_stage(name, train, data, store, settings))
 
-    def stage(name: str) -> FittedModel:
-        try:
-            return load_model(store, name)
-        except NotStoredError:
-            return _fit(name, train, data, store, settings).save(store.path(f"models/{name}"))
 
-    return for_each(store.spark, names, stage)
+def model_stage(name: str, train: DataFrame, data: Dataset, store: Store, settings: ModelSettings) -> FittedModel:
+    """The named model from the store, which is fitted and stored first if the store lacks it."""
+    try:
+        return load_model(store, name)
+    except NotStoredError:
+        return _fit(name, train, data, store, settings.of_model(name)).save(store.path(f"models/{name}"))
 
 
 def load_model(store: Store, name: str) -> FittedModel:
@@ -81,9 +102,9 @@ def load_model(store: Store, name: str) -> FittedModel:
     return MODEL_CLASSES[name].load(store.spark, store.path(f"models/{name}"))
 
 
-def fit_content(data: Dataset, max_terms: int = 1000) -> ContentModel:
-    """Fit the content model on a data set's catalogue."""
-    terms = TermSplitter(data.stop_words).split_profiles(data.books, data.book_tags, data.tags)
+def fit_content(data: Dataset, max_terms: int = 1000, term_words: tuple[int, int] = (1, 2)) -> ContentModel:
+    """Fit the content model's vectors on a data set's catalogue."""
+    terms = TermSplitter(data.stop_words, *term_words).split_profiles(data.books, data.book_tags, data.tags)
     return ContentModel.fit(terms, data.books.count(), max_terms=max_terms)
 
 
@@ -98,7 +119,6 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
         "train": train.agg(F.count_distinct("book_id"), F.count_distinct("user_id")),
         "popularity": popularity.figures.agg(F.max("mean_rating")),
         "content": content.shape().select("n_columns", 1 - F.col("filled_pct") / 100),
-        "cf": cf.pairs().agg(F.count("*").cast("double")),
         "svd": svd.spectrum.agg(F.max_by("cumulative_ratio", "component")),
         "tower": tower.history.agg(F.max_by("loss", "epoch")),
     }
@@ -106,7 +126,7 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
     rows = [
         ("popularity", *found["train"], None, *found["popularity"]),
         ("content", content.n_books, None, *found["content"]),
-        ("cf", *found["train"], None, *found["cf"]),
+        ("cf", *found["train"], None, float(cf.n_pairs())),
         ("svd", *found["train"], svd.n_factors, *found["svd"]),
         ("tower", *found["train"], tower.n_factors, *found["tower"]),
     ]
@@ -114,16 +134,14 @@ def describe_models(models: Mapping[str, FittedModel], train: DataFrame) -> Data
     return literal_table(train.sparkSession, rows, columns)
 
 
-def _fit(name: str, train: DataFrame, data: Dataset, store: Store, settings: ModelSettings) -> FittedModel:
-    similarity = {"metric": settings.similarity, "n_neighbours": settings.n_neighbours}
-    fits = {
-        "popularity": lambda: PopularityModel.fit(train, settings.min_ratings),
-        "content": lambda: fit_content(data, settings.max_terms),
-        "cf": lambda: ItemBasedModel.fit(train, **similarity),
-        "cf_pruned": lambda: PrunedItemModel.fit(train, settings.kept_neighbours, **similarity),
-        "svd": lambda: SvdModel.fit(train, settings.n_factors),
-        "tower": lambda: TwoTowerModel.fit(train, settings.tower, progress=store.child("tower_epochs")),
-    }
-    model = fits[name]()
-    searches_vectors = isinstance(model, ContentModel | FactorModel)
-    return model.with_options(approximate=settings.approximate) if searches_vectors else model
+def _fit(name: str, train: DataFrame, data: Dataset, store: Store, own: dict) -> FittedModel:
+    """Fit from a model's ``own`` settings alone, so that those are sure to identify the result."""
+    search = own.pop("search", {})
+    match name:
+        case "content":
+            return fit_content(data, **own).with_options(**search).with_neighbours()
+        case "cf_pruned":
+            return (PrunedItemModel.fit_approximately if own.pop("approximate") else PrunedItemModel.fit)(train, **own)
+        case "tower":
+            own["progress"] = store.child("tower_epochs")
+    return MODEL_CLASSES[name].fit(train, **own).with_options(**search)

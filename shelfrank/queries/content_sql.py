@@ -83,4 +83,6 @@ WITH {_terms("terms", "documents", "doc_id", "text")}, {_vocabulary("documents")
 
 MOST_SIMILAR_PROFILES = f"WITH {_ALIKE} SELECT * FROM alike WHERE rank <= 10"
 
+PROFILES_LIKE_DELIVERED_BOOKS = f"{MOST_SIMILAR_PROFILES} AND book_id IN (SELECT book_id FROM new_ratings)"
+
 LISTS_BY_CONTENT = f"WITH {SPLIT}, {CONTENT_LISTS} SELECT * FROM content_lists"

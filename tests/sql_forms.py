@@ -67,6 +67,7 @@ SQL_FORMS = {
     content.tfidf_new_texts: content_sql.DESCRIPTION_WEIGHTS,
     content.documents_tfidf: content_sql.DOCUMENT_WEIGHTS,
     content.similar_books: content_sql.MOST_SIMILAR_PROFILES,
+    content.similar_books_lookup: content_sql.PROFILES_LIKE_DELIVERED_BOOKS,
     content.content_recs: content_sql.LISTS_BY_CONTENT,
     item_based.book_cosine: item_based_sql.COSINE_PAIRS,
     item_based.book_pearson: item_based_sql.PEARSON_PAIRS,
@@ -75,6 +76,7 @@ SQL_FORMS = {
     item_based.cf_predict_pearson: item_based_sql.PEARSON_PREDICTIONS,
     item_based.cf_neighbour_sweep: item_based_sql.ERROR_BY_NEIGHBOURS,
     item_based.cf_recs: item_based_sql.LISTS_BY_NEIGHBOURS,
+    item_based.cf_recs_pearson: item_based_sql.LISTS_BY_CORRELATED_NEIGHBOURS,
     item_based.cf_recs_pruned: item_based_sql.LISTS_BY_PRUNED_NEIGHBOURS,
     towers.embedding_normalize: towers_sql.UNIT_EMBEDDINGS,
     fusion.lists_remove_seen: fusion_sql.UNSEEN_ENTRIES,

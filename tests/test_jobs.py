@@ -10,17 +10,21 @@ from shelfrank import cli
 from shelfrank.models import SvdModel, TowerSettings
 from shelfrank.operators.evaluation import mean_metrics
 from shelfrank.operators.lists import LIST_COLUMNS, model_names
-from shelfrank.operators.splitting import liked_pairs
+from shelfrank.operators.nearest_approx import Effort
+from shelfrank.operators.splitting import holdout
 from shelfrank.plans.comparison import LARGE_CATALOGUE, RunSettings, run_experiment, run_recommender
+from shelfrank.plans.preparation import stored_split
 from shelfrank.plans.publishing import START_WEIGHTS, publish_lists, standard_hybrid, train_and_publish
 from shelfrank.plans.training import STANDARD_MODELS, ModelSettings, describe_models, load_model
 from shelfrank.queries import content_sql, item_based_sql, popularity_sql, preparation_sql
+from shelfrank.queries import hybrid as hybrid_queries
 from shelfrank.queries.evaluation import rating_rmse
 from shelfrank.queries.hybrid import cold_start_routing
 from shelfrank.queries.preparation import prepare_train_test
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.schemas import InputError
 from shelfrank.sources.store import NotStoredError, Store
+from tests.brute_force import BestApproximation
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, run_sql
 
@@ -34,16 +38,16 @@ def commits(store: Store) -> set[str]:
 
 def assert_metrics_describe_the_stored_lists(store: Store) -> None:
     lists = store.read("lists")
-    measured = mean_metrics(lists, liked_pairs(store.read("test")), model_names(lists))
+    measured = mean_metrics(lists, stored_split(store).relevant, model_names(lists))
     assert_same_rows(store.read("metrics"), measured.withColumnRenamed("model_name", "model"))
-    assert lists.join(store.read("train"), ["user_id", "book_id"]).isEmpty()
+    assert lists.join(stored_split(store).train, ["user_id", "book_id"]).isEmpty()
 
 
 @pytest.fixture(scope="module")
 def stopped_run(spark, awkward_dir, tmp_path_factory):
     """A run that failed while fitting the SVD, with what it had finished by then."""
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
     store = Store(spark, str(tmp_path_factory.mktemp("run")))
@@ -63,7 +67,7 @@ def run(spark, awkward_dir, stopped_run):
 def test_resumed_run_repeats_no_finished_stage(run, stopped_run):
     _, finished = stopped_run
     stages = [str(Path(marker).parents[1]) for marker in commits(run)]
-    assert {"train", "exploration", "models/tower"} <= {str(Path(marker).parents[1]) for marker in finished}
+    assert {"split", "exploration", "models/tower"} <= {str(Path(marker).parents[1]) for marker in finished}
     assert {"book_profiles", "models/svd", "hybrid_weights", "metrics"} <= set(stages)
     assert len(stages) == len(set(stages))
 
@@ -94,21 +98,26 @@ def test_lists_of_stored_models_are_exact(run, awkward_dir, name, sql):
 
 def test_stored_models_are_described(run, awkward_dir):
     models = {name: load_model(run, name) for name in STANDARD_MODELS}
-    described = {row.model: row for row in describe_models(models, run.read("train")).collect()}
+    described = {row.model: row for row in describe_models(models, stored_split(run).train).collect()}
     assert described["cf"].figure == run_sql(item_based_sql.COSINE_PAIRS, awkward_dir).num_rows
     assert described["svd"].n_dims == min(50, described["svd"].n_users, described["svd"].n_books)
     content, n_weights = described["content"], run_sql(content_sql.PROFILE_WEIGHTS, awkward_dir).num_rows
     assert content.figure == pytest.approx(1 - n_weights / content.n_books / content.n_dims)
+    exact = BestApproximation(stored_split(run).train, 50)
+    assert described["popularity"].figure == pytest.approx(exact.ratings.mean().max())
+    assert described["svd"].figure == pytest.approx(exact.explained.iloc[-1], rel=1e-3)
+    assert described["tower"].figure == models["tower"].history.where("epoch = 2").first().loss
+    assert (described["tower"].n_users, described["tower"].n_books) == exact.ratings.shape
 
 
 def test_published_scores_follow_from_the_models_ranks(run, store):
     hybrid = standard_hybrid({name: load_model(run, name) for name in STANDARD_MODELS}, START_WEIGHTS)
-    users = run.read("test").select("user_id").distinct()
-    published = publish_lists(hybrid, run.read("train"), users, store)
+    users = stored_split(run).test_users
+    published = publish_lists(hybrid, stored_split(run).train, users, store)
     terms = (F.coalesce(weight / F.log2(F.col(f"{name}_rank") + 1), F.lit(0)) for name, weight in START_WEIGHTS.items())
     assert published.where(F.abs(F.col("score") - sum(terms)) > 1e-12).isEmpty()
     assert published.where("rank = 1").count() == users.count()
-    newcomers = published.join(run.read("train"), "user_id", "left_anti").collect()
+    newcomers = published.join(stored_split(run).train, "user_id", "left_anti").collect()
     assert newcomers and all(row.rank == row.popularity_rank for row in newcomers)
 
 
@@ -174,6 +183,11 @@ def test_predictors_are_compared_on_the_same_ratings(spark, small_dir):
     assert {row.n_test for row in errors.values()} == {len(by_sql)}
     assert errors["cf"].rmse == pytest.approx(((by_sql.prediction - by_sql.rating) ** 2).mean() ** 0.5)
     assert errors["tower"].rmse < errors["mean"].rmse
+    exact = BestApproximation(holdout(Dataset(spark, small_dir).ratings).train, 50)
+    is_known = by_sql.user_id.isin(exact.ratings.index) & by_sql.book_id.isin(exact.ratings.columns)
+    assert {row.n_known for row in errors.values()} == {is_known.sum()}
+    ideal_error = ((exact.predictions(by_sql) - by_sql.rating) ** 2).mean() ** 0.5
+    assert errors["svd"].rmse == pytest.approx(ideal_error, rel=1e-3)
 
 
 def test_command_line_runs_a_query_and_stores_its_result(spark, small_dir, store, capsys, monkeypatch):
@@ -184,3 +198,15 @@ def test_command_line_runs_a_query_and_stores_its_result(spark, small_dir, store
     assert store.read("results/top_books").count() == 15
     with pytest.raises(SystemExit):
         cli.main(["run", "top_books", "--input", store.folder.path])
+
+
+def test_command_line_settings_reach_the_run(spark, small_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(hybrid_queries, "run_recommender", lambda *run: given.append(run[-1]) or spark.range(1))
+    command = f"run recommender_full_run --input {small_dir} --set relevant_rating 5 --set models.term_words 1,3"
+    cli.main([*command.split(), "--set", "models.similarity", "pearson", "--set", "models.effort.n_probes", "4"])
+    models = ModelSettings(term_words=(1, 3), similarity="pearson", effort=Effort(n_probes=4))
+    assert given == [RunSettings(relevant_rating=5, models=models)]
+    with pytest.raises(SystemExit):
+        cli.main([*command.split(), "--set", "models.colour", "1"])
