@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import ranges
 from shelfrank.llm.bin_slack import plan_windows
 from shelfrank.llm.rows import slabs
-from shelfrank.llm.tokenizing import Encoder
+from shelfrank.llm.tokenizing import Encoder, read_definition
 from shelfrank.llm.words import as_binaries, as_bytes
 from shelfrank.operators.partitioning import broadcast_if_few
 from shelfrank.sources.literals import literal_table
@@ -48,7 +48,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, {_PIECES}"
     # Writing the pieces fixes their numbers, whichever tasks are run again later.
@@ -88,7 +88,7 @@ def _cut_pieces(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise and cut one task's documents. ``nth`` numbers its pieces of each length from 0."""
-    encoder, n_seen = Encoder(definition.value), np.zeros(capacity + 1, np.int64)
+    encoder, n_seen = Encoder(**definition.value), np.zeros(capacity + 1, np.int64)
     for docs in (batch[some] for batch in batches for some in slabs(batch["text"])):
         ids, stops = encoder.encode(as_bytes(docs["text"]))
         ids, doc_tokens = np.insert(ids, stops, end_id), np.diff(stops, prepend=0) + 1

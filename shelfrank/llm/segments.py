@@ -1,30 +1,30 @@
 """Cutting texts where no token can cross, so that a task tokenises each distinct segment only once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfrank.llm.words import as_binaries, as_bytes
+from shelfrank.llm.words import as_binaries
 
-# A task remembers this many segments of at most this many bytes, which takes about 100 MB.
-MEMO_SEGMENTS, MEMO_SEGMENT_BYTES = 500_000, 48
+# What a task's remembered segments and results may take together.
+MEMO_BYTES = 24 * 2**20
 
 
-class SegmentMemo[Value]:
-    """Applies ``compute`` to the segments of texts and remembers the results.
+class SegmentMemo:
+    """Applies ``compute``, which maps a column of texts to one of results, to segments, and remembers the results.
 
     ``may_cut`` gets the bytes of all texts, end to end, and says for each two neighbours whether to part them.
     """
 
-    def __init__(self, may_cut: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[str]], Iterable[Value]]):
+    def __init__(self, may_cut: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.Array]):
         self._may_cut, self._compute = may_cut, compute
-        self._known: dict[bytes, Value] = {}
+        self._segments = pa.array([], pa.string())
+        self._results = compute(self._segments)
 
-    def apply(self, texts: Sequence[bytes]) -> tuple[list[Value], np.ndarray, np.ndarray]:
-        """The results of the distinct segments, which of them each segment has, and the texts' first segments.
-
-        The last array ends with the number of segments. An empty text has none.
-        """
+    def apply(self, texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The result of every segment in order, and the bounds of the texts among them. An empty text has none."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(data) + 1, bool)
@@ -32,20 +32,23 @@ class SegmentMemo[Value]:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = as_binaries(data, cuts).dictionary_encode()
-        values = self._results(as_bytes(encoded.dictionary))
-        return values, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
-
-    def _results(self, segments: list[bytes]) -> list[Value]:
-        values = list(map(self._known.get, segments))
-        missing = [i for i, value in enumerate(values) if value is None]
-        if len(self._known) > MEMO_SEGMENTS:
+        results = self._look_up(encoded.dictionary.cast(pa.string()))
+        return results.take(encoded.indices), np.searchsorted(cuts, text_bounds)
+
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        # Hashing the few new segments and probing with the many remembered ones keeps the table in the cache.
+        found = pc.index_in(self._segments, segments)
+        place = np.full(len(segments), -1)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = segments.filter(place < 0)
+        place[place < 0] = len(self._segments) + np.arange(len(new))
+        self._segments = pa.concat_arrays([self._segments, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        results = self._results.take(place)
+        if self._segments.nbytes + self._results.nbytes > MEMO_BYTES:
             # What is in use right now is a good guess at what is frequent.
-            self._known = {segment: value for segment, value in zip(segments, values) if value is not None}
-        for i, value in zip(missing, self._compute([segments[i].decode() for i in missing]), strict=True):
-            values[i] = value
-            if len(segments[i]) <= MEMO_SEGMENT_BYTES:
-                self._known[segments[i]] = value
-        return values
+            self._segments, self._results = segments, results
+        return results
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:

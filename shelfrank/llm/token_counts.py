@@ -78,7 +78,7 @@ class ViterbiCounter:
         # ASCII characters keeps characters, and runs of unknown ones, whole. Byte 0xFF occurs in no UTF-8.
         may_cut = np.tile([byte < 128 and chr(byte) in self._characters for byte in range(256)], 256)
         may_cut[byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, scores)), np.uint8))] = False
-        self._memo = SegmentMemo(lambda data: may_cut[byte_pairs(data)], lambda texts: map(self.best_path, texts))
+        self._memo = SegmentMemo(lambda data: may_cut[byte_pairs(data)], self._best_paths)
 
     def best_path(self, text: str) -> tuple[int, float]:
         """The number of pieces and the score of the best segmentation."""
@@ -99,14 +99,15 @@ class ViterbiCounter:
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``best_path`` of many texts, worked out once for each distinct segment."""
-        paths, which, bounds = self._memo.apply([text.encode() for text in texts])
+        paths, bounds = self._memo.apply([text.encode() for text in texts])
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        counts, scores = (
-            np.bincount(owner, np.fromiter(map(itemgetter(part), paths), float, len(paths))[which], len(texts))
-            for part in (0, 1)
-        )
+        counts, scores = (np.bincount(owner, part.to_numpy(), len(texts)) for part in paths.flatten())
         return counts.astype(np.int64), scores
 
+    def _best_paths(self, segments: pa.Array) -> pa.Array:
+        paths = np.fromiter(map(self.best_path, segments.to_numpy(zero_copy_only=False)), (float, 2), len(segments))
+        return pa.StructArray.from_arrays(list(paths.T), ["count", "score"])
+
     def _unknown_matches(self, text: str) -> list[tuple]:
         """A match for each character that is no piece. Its count is None if it fuses with unknown neighbours."""
         spelled = text.replace(" ", SPACE_MARK)

@@ -1,19 +1,29 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once.
+
+For a plain byte-level BPE the merging of ordinary words is left to ``tiktoken``, which is several times faster.
+"""
 
 import json
 import os
 import string
-import struct
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from shelfrank.llm.segments import SegmentMemo, byte_pairs
-from shelfrank.llm.words import raw_bytes
+from shelfrank.llm.words import as_binaries, raw_bytes
+
+# How byte-level tokenizers split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Ordinary words are short and of characters so old that both libraries class them alike. The separator is in none.
+_ORDINARY_WORD, _SEPARATOR = r"^[\x00-\x{7FF}]{1,100}\z", "\uffff"
 
 # Last bytes of the UTF-8 of all white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
@@ -24,28 +34,55 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def read_definition(path: str | Path) -> dict:
+    """The arguments of an ``Encoder``, as plain values that can be broadcast."""
+    text = Path(path).read_text(encoding="utf-8")
+    parsed = json.loads(text)
+    added_tokens = [token["content"] for token in parsed["added_tokens"]]
+    return {"text": text, "added_tokens": added_tokens, "ranks": _ranks(parsed) if _is_plain_bpe(parsed) else None}
+
+
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
+
+    Without ``ranks`` nothing is known about where tokens end, and the tokenizer gets whole texts.
+    """
 
-    def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        may_cut = _word_ends if _splits_at_word_ends(self._tokenizer) else lambda data: False
-        self._memo = SegmentMemo(may_cut, self._encode_segments)
+    def __init__(self, text: str, added_tokens: list[str], ranks: dict[bytes, int] | None):
+        self._text, self._added_tokens = text, added_tokens
+        if ranks is None:
+            self._memo = SegmentMemo(lambda data: False, self._by_tokenizer)
+        else:
+            separator = {_SEPARATOR: max(ranks.values()) + 1}
+            self._merger = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+            self._memo = SegmentMemo(_word_ends, self._by_merging)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the position at which each text's ids stop."""
-        packed, which, bounds = self._memo.apply(texts)
-        data, offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(which))
+        packed, bounds = self._memo.apply(texts)
+        data, offsets = raw_bytes(packed)
         return data.view("<u4"), offsets[bounds[1:]] // 4
 
-    def _encode_segments(self, segments: list[str]) -> Iterator[bytes]:
-        for some in batched(segments, 1024):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._text)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _by_tokenizer(self, segments: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(segment, add_special_tokens=False) for segment in segments.to_pylist())
+        return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
+
+    def _by_merging(self, words: pa.Array) -> pa.Array:
+        is_unusual = pc.invert(pc.match_substring_regex(words, _ORDINARY_WORD))
+        for token in self._added_tokens:
+            is_unusual = pc.or_(is_unusual, pc.match_substring(words, token))
+        joined, _ = raw_bytes(pc.binary_join_element_wise(pc.if_else(is_unusual, "", words), "", _SEPARATOR))
+        ids = self._merger.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == self._merger.max_token_value)
+        merged = as_binaries(np.delete(ids, ends).astype("<u4"), np.append(0, ends - np.arange(len(ends))))
+        return pc.replace_with_mask(merged, is_unusual, self._by_tokenizer(words.filter(is_unusual)))
 
 
 def _word_end_table() -> np.ndarray:
@@ -68,17 +105,32 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return _WORD_ENDS[byte_pairs(plain)]
 
 
-def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
-    """Whether texts may be cut at ``_word_ends``. Any other kind of tokenizer gets them whole."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+def _is_plain_bpe(definition: dict) -> bool:
+    """Whether texts may be cut at ``_word_ends``, and tokens are numbered in the order in which they merge."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if definition["normalizer"] or splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
         return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    if splitter["type"] != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in definition["added_tokens"]:
+        has_cut = _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], has_cut]
+    if any(extras) or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return False
-    return not any(
-        token.lstrip
-        or token.rstrip
-        or token.single_word
-        or _word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
+    ids = [model["vocab"][token] for token in _merged_tokens(model)]
+    return ids == sorted(set(ids)) and all(chr(letter) in model["vocab"] for letter in _byte_of_letter())
+
+
+def _merged_tokens(model: dict) -> list[str]:
+    return ["".join(merge).replace(" ", "") for merge in model["merges"]]
+
+
+def _byte_of_letter() -> dict[int, int]:
+    """Vocabularies write a visible byte as its Latin-1 character, and the others as characters from 256 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    return {byte: byte for byte in range(256) if byte not in hidden} | dict(enumerate(hidden, 256))
+
+
+def _ranks(definition: dict) -> dict[bytes, int]:
+    model, table = definition["model"], _byte_of_letter()
+    tokens = [*map(chr, table), *_merged_tokens(model)]
+    return {token.translate(table).encode("latin-1"): model["vocab"][token] for token in tokens}

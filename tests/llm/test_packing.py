@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from shelfrank.llm import queries
 from shelfrank.llm.bin_slack import fullest_subset, plan_windows
 from shelfrank.llm.packing import assemble_sequences, pack_documents
-from shelfrank.llm.tokenizing import Encoder, tokenizer_file
+from shelfrank.llm.tokenizing import Encoder, read_definition, tokenizer_file
 from tests.llm.building import ODD_TEXTS, documents, stored_rows, with_clashes
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 20), st.integers(0, 4), max_size=5)
@@ -23,8 +23,7 @@ FRAGMENTS = [*" \n\t\r.,!'aZ9éßà×÷—本\x85\xa0  　", "'s", "'ll", "
 
 @cache
 def tokenizers_for(name: str = queries.PACKING_TOKENIZER) -> tuple[Tokenizer, Encoder]:
-    definition = tokenizer_file(name).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), Encoder(definition)
+    return Tokenizer.from_file(str(tokenizer_file(name))), Encoder(**read_definition(tokenizer_file(name)))
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -55,7 +54,8 @@ def test_a_plan_has_one_place_for_every_piece(counts, max_slack):
     places = [(s.length, s.first_piece + i, s.first_position + i * s.stride) for s in plan for i in range(s.n_pieces)]
     tokens = [position + i for length, _, position in places for i in range(length)]
     filled = Counter(token // 20 for token in tokens)
-    assert sorted(place[:2] for place in places) == [(length, i) for length in sorted(counts) for i in range(counts[length])]
+    pieces = [(length, i) for length in sorted(counts) for i in range(counts[length])]
+    assert sorted(place[:2] for place in places) == pieces
     assert len(set(tokens)) == len(tokens)
     assert all(filled[window] >= 20 - max_slack for window in range(len(filled) - 1))
     assert max_slack < 20 or all(position % 20 + length <= 20 for length, _, position in places)
@@ -75,6 +75,15 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, stops)[:-1]] == expected
 
 
+def test_every_token_and_every_short_character_is_merged_as_by_the_tokenizer():
+    tokenizer, encoder = tokenizers_for()
+    assert read_definition(tokenizer_file(queries.PACKING_TOKENIZER))["ranks"]
+    texts = [f"{tokenizer.decode([i])}{tokenizer.decode([i // 7])}" for i in range(tokenizer.get_vocab_size())]
+    texts += [f"a{c}1{c} {c}{c}\n{c}'s .{c}  " for c in map(chr, range(0x900))]
+    expected = [i for encoding in tokenizer.encode_batch(texts, add_special_tokens=False) for i in encoding.ids]
+    assert encoder.encode([text.encode() for text in texts])[0].tolist() == expected
+
+
 @pytest.mark.parametrize("max_slack", [1, 16])
 def test_documents_can_be_read_back_from_the_sequences(spark, max_slack):
     rows = [*enumerate([*ODD_TEXTS, " a" * 15, " long" * 20_000, *[" ten" * 9] * 40]), (None, "no id")]
