@@ -31,11 +31,12 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_rounds: int = 500) -> "LabelModel":
-        """Expectation-maximisation over the distinct rows of votes and how often each occurs.
+        """Expectation-maximisation over rows of votes, in any order, and how often each occurs.
 
         No labeller is taken for worse than chance, which also fixes which class is which.
         """
-        counts = counts * patterns.any(axis=1)
+        patterns, which = np.unique(patterns, axis=0, return_inverse=True)
+        counts = np.bincount(which, counts) * patterns.any(axis=1)
         model = cls(0.5, np.full(patterns.shape[1], PRIOR_ACCURACY))
         for _ in range(max_rounds):
             n_true = counts * model.posterior(patterns)
