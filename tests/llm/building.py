@@ -21,7 +21,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their working and result columns.
-CLASHING_NAMES = ("id", "key", "shard", "tie", "site", "count", "lines", "hits", "draw", "size", "ids", "position", "a.b")
+CLASHING_NAMES = "id key shard tie site count lines hits draw size ids position a.b".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:

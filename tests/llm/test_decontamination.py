@@ -48,7 +48,8 @@ def test_items_of_every_length_are_found_wherever_they_occur(spark, gram):
     texts = [*ODD_TEXTS, "a Nameless, item", "ho " * 3000, " ".join(random_words(rng, 20_000, 6))]
     for words in passages * 4:
         part = words[rng.randrange(3) : len(words) - rng.randrange(2)]
-        texts.append(", ".join(random_words(rng, rng.randrange(9), 6) + part + random_words(rng, rng.randrange(300))).upper())
+        before, after = random_words(rng, rng.randrange(9), 6), random_words(rng, rng.randrange(300))
+        texts.append(", ".join(before + part + after).upper())
     rows = [*enumerate(texts), (None, texts[-1]), (0, texts[-2]), (0, texts[-2])]
     found = find_contamination(documents(spark, rows), benchmark(spark, items + items[:20]), gram=gram)
     result = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")

@@ -1,8 +1,5 @@
 """The label model and the classifier, by accuracy on what they have not seen. The odd texts are made up."""
 
-import os
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -15,9 +12,8 @@ from tests.llm.building import ODD_TEXTS, as_tuples, documents, stored_rows, wit
 
 
 @pytest.fixture(scope="module")
-def labelled(spark):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-    return [queries.read_table(spark, data_dir, name) for name in ("documents", "labels")]
+def labelled(spark, large_dir):
+    return [queries.read_table(spark, large_dir, name) for name in ("documents", "labels")]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +40,8 @@ def test_signals_are_shares_of_words(spark):
 
 def test_unseen_documents_are_judged_as_people_labelled_them(classifier, labelled):
     docs, labels = labelled
-    judged = classifier.classify(docs.where("pmod(xxhash64(text), 3) = 0")).drop("text").join(labels, "doc_id").toPandas()
+    unseen = docs.where("pmod(xxhash64(text), 3) = 0")
+    judged = classifier.classify(unseen).drop("text").join(labels, "doc_id").toPandas()
     assert np.mean((judged.junk_score > 0.5) == (judged.quality == 0)) > 0.99
     assert judged[(judged.quality == 1) & (judged.toxic == 0)].keep.mean() > 0.99
     assert judged[judged.toxic == 1].keep.mean() < 0.1

@@ -27,12 +27,14 @@ def by_order(linked) -> list[tuple]:
     """Each message's thread, order, the order of its parent, position, depth and text."""
     rows = linked.collect()
     orders = {row.message_id: row.order for row in rows}
-    return in_order((row.thread, row.order, orders.get(row.reply_to), row.position, row.depth, row.text) for row in rows)
+    return in_order(
+        (row.thread, row.order, orders.get(row.reply_to), row.position, row.depth, row.text) for row in rows
+    )
 
 
 def test_nested_trimmed_and_rewrapped_quotations_give_the_reply_order(spark):
-    rows = [(1, turn, f"user{turn}", text) for turn, text in enumerate(THREAD)] + [(2, 9, "user", "> Assam.\nElsewhere.")]
-    linked = link_replies(messages(spark, rows))
+    rows = [(1, turn, f"user{turn}", text) for turn, text in enumerate(THREAD)]
+    linked = link_replies(messages(spark, [*rows, (2, 9, "user", "> Assam.\nElsewhere.")]))
     assert by_order(linked) == [
         (1, 0, None, 0, 0, THREAD[0]),
         (1, 1, 0, 1, 1, "Assam."),

@@ -58,7 +58,8 @@ def test_query_gives_digests_and_shuffles_the_texts_once(spark, medium_dir):
     expected = kept_words(stored_rows(medium_dir, "documents", "doc_id", "text"), 20)
     result = queries.substring_dedup(spark, medium_dir).drop("repeats")
     assert as_tuples(result) == in_order(
-        (doc_id, n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()) for doc_id, (n, kept) in expected.items()
+        (doc_id, n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest())
+        for doc_id, (n, kept) in expected.items()
     )
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1

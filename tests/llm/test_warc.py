@@ -28,10 +28,11 @@ def test_any_bytes_survive_a_round_trip(spark, tmp_path):
     rows = [(i, "http://é.example/a\r\nb", payload, fetched_at) for i, payload in enumerate(payloads)]
     write_archives(literal_table(spark, rows, f"{PAGES}, fetched_at timestamp"), str(tmp_path / "with space"))
     records = read_records(spark, str(tmp_path / "with space"))
-    assert as_tuples(records.selectExpr("page_id", "url", "payload", "unix_seconds(date)", "stated_digest")) == [
-        (i, "http://é.example/a%0D%0Ab", payload, fetched_at.timestamp(), f"sha256:{hashlib.sha256(payload).hexdigest()}")
-        for i, payload in enumerate(payloads)
+    assert as_tuples(records.select("page_id", "payload", "stated_digest")) == [
+        (i, payload, f"sha256:{hashlib.sha256(payload).hexdigest()}") for i, payload in enumerate(payloads)
     ]
+    headers = records.selectExpr("url", "unix_seconds(date)").collect()
+    assert set(headers) == {("http://é.example/a%0D%0Ab", fetched_at.timestamp())}
 
 
 def test_later_copies_of_large_payloads_are_revisits(spark, tmp_path):
@@ -40,8 +41,8 @@ def test_later_copies_of_large_payloads_are_revisits(spark, tmp_path):
     rows += [(5, "g", None), (6, "h", b""), (7, "i", large + b"!")]
     pages = literal_table(spark, [*rows, rows[2]], PAGES).selectExpr("*", "'GET /' as request", "url as metadata")
     inventory = archive_inventory(with_clashes(pages, "digest", "seed"), str(tmp_path / "archives"))
-    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "size(requests)", "size(metadata)"
-    assert as_tuples(inventory.selectExpr(*columns)) == in_order(
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert as_tuples(inventory.selectExpr(*columns, "size(requests)", "size(metadata)")) == in_order(
         (page_id, len(payload or b""), hashlib.sha256(payload or b"").hexdigest())
         + (("revisit", -2) if payload == large and page_id != -2 else ("response", None))
         + (1, int(url is not None))
@@ -54,15 +55,16 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
+    links = "WARC-Concurrent-To: <a>\r\nWARC-Concurrent-To:\r\n <b>"
     records = [
         record("warc-type: Response\r\nContent-Type: application/http", b"HTTP/1.0 200 OK\n\nbody\r\n\r\n"),
-        record("WARC-Type: metadata\r\nWARC-Concurrent-To: <a>\r\nWARC-Concurrent-To:\r\n <b>\r\nWARC-Date: ?", b"k: v"),
+        record(f"WARC-Type: metadata\r\n{links}\r\nWARC-Date: ?", b"k: v"),
     ]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     found = read_records(spark, str(tmp_path)).select("record_type", "concurrent_to", "http_head", "payload", "date")
-    expected = [("metadata", ["<a>", "<b>"], None, b"k: v", None), ("response", [], "HTTP/1.0 200 OK", b"body\r\n\r\n", None)]
-    assert as_tuples(found) == in_order(expected * 2)
+    metadata = ("metadata", ["<a>", "<b>"], None, b"k: v", None)
+    assert as_tuples(found) == in_order([metadata, ("response", [], "HTTP/1.0 200 OK", b"body\r\n\r\n", None)] * 2)
 
 
 def test_a_damaged_archive_is_named(spark, tmp_path):
