@@ -28,54 +28,60 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     """
     name = F.coalesce("record_id", F.md5(F.to_json(F.struct("*"))))
     relevant = records.where(F.col("record_type").isin(*MAIN_TYPES, *COMPANION_TYPES))
-    named = materialize(relevant.select(name.alias("id"), F.struct("*").alias("record")).dropDuplicates(["id"]))
-    is_main = F.col("record.record_type").isin(*MAIN_TYPES)
-    mains, companions = named.where(is_main), named.where(~is_main)
-
-    owners = materialize(_owners(named, mains))
-    placed = with_pieces(owners, hot_groups(owners, ["capture_id"], part_records), "capture_id")
-    in_order = F.array_sort(F.collect_list(F.struct("id", "record")), _by_id)["record"]
-    gathered = (
-        companions.join(placed, "id", "left")
-        .groupBy(
-            F.coalesce("capture_id", "id").alias("capture_id"),
-            F.coalesce(bucket("id", F.col("pieces")), F.lit(0)).cast("int").alias("part"),
-        )
-        .agg(in_order.alias("companions"))
-    )
-
-    # A record that refers to nothing looks up its own id, which spreads the join where nulls would pile up.
-    refers_to = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
-    responses = (
-        mains.toDF("capture_id", "response")
-        .join(mains.toDF("original_id", "original"), F.coalesce(refers_to, "capture_id") == F.col("original_id"), "left")
-        .withColumns({"part": F.lit(0), "original": F.when(refers_to.isNotNull(), F.col("original"))})
+    is_main = F.col("record_type").isin(*MAIN_TYPES)
+    named = materialize(relevant.select(name.alias("id"), is_main.alias("is_main"), F.struct("*").alias("record")))
+    mains, companions = (named.where(F.col("is_main") == flag).drop("is_main") for flag in (True, False))
+
+    companions = _with_capture_ids(companions, mains)
+    companions = with_pieces(companions, hot_groups(companions, ["capture_id"], part_records), "capture_id")
+    members = _responses(mains).unionByName(
+        companions.select("capture_id", bucket("id", F.col("pieces")).cast("int").alias("part"), "record"),
+        allowMissingColumns=True,
     )
 
     def of_type(kind: str) -> Column:
-        return F.coalesce(F.filter("companions", lambda record: record["record_type"] == kind), F.array())
+        return F.array_sort(F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record"))), _by_id)
 
-    return responses.join(gathered, ["capture_id", "part"], "full").select(
-        "capture_id",
-        "part",
-        "response",
-        "original",
+    captures = members.groupBy("capture_id", "part").agg(
+        F.first("main", ignorenulls=True).alias("main"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
     )
+    return captures.select("capture_id", "part", "main.*", "requests", "metadata")
+
+
+def _responses(mains: DataFrame) -> DataFrame:
+    """Each main record as the ``response`` of its capture, together with the ``original`` of a revisit."""
+    refers = (F.col("record.record_type") == "revisit") & F.col("record.refers_to").isNotNull()
+    originals = mains.toDF("original_id", "original")
+    revisits = mains.where(refers).join(originals, F.col("record.refers_to") == F.col("original_id"), "left")
+    both = revisits.unionByName(mains.where(~refers), allowMissingColumns=True)
+    return both.selectExpr("id as capture_id", "0 as part", "struct(record as response, original) as main")
+
+
+def _with_capture_ids(companions: DataFrame, mains: DataFrame) -> DataFrame:
+    """Each companion once, with the id of the nearest main record within two links, or else its own."""
+    naming = _stated_links(companions).join(mains.select(F.col("id").alias("other")), "other", "left_semi")
+    claims = naming.select("id", "other").union(_stated_links(mains).select("other", "id"))
+    direct = materialize(
+        companions.unionByName(claims, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.first("record", ignorenulls=True).alias("record"), F.min("other").alias("capture_id"))
+        .where(F.col("record").isNotNull())
+    )
+    placed, unplaced = direct.where("capture_id is not null"), direct.where("capture_id is null").drop("capture_id")
+    if unplaced.isEmpty():
+        return placed
+    naming = _stated_links(unplaced).join(placed.selectExpr("id as other", "capture_id"), "other")
+    claims = naming.select("id", "capture_id").union(placed.selectExpr("explode(record.concurrent_to)", "capture_id"))
+    indirect = unplaced.join(claims.groupBy("id").agg(F.min("capture_id").alias("reached")), "id", "left")
+    return placed.union(materialize(indirect.select("id", "record", F.coalesce("reached", "id").alias("capture_id"))))
 
 
-def _owners(named: DataFrame, mains: DataFrame) -> DataFrame:
-    """For each ``id`` that is one or two links away from a main record, the ``capture_id`` that it belongs to."""
-    stated = named.select("id", F.explode("record.concurrent_to").alias("other")).dropna()
-    links = stated.union(stated.select("other", "id"))
-    main_ids = mains.select(F.col("id").alias("other"))
-    direct = links.join(main_ids, "other", "left_semi").groupBy("id").agg(F.min("other").alias("capture_id"))
-    direct = materialize(direct.join(mains, "id", "left_anti"))
-    unplaced = links.join(mains, "id", "left_anti").join(direct, "id", "left_anti")
-    indirect = unplaced.join(direct.toDF("other", "capture_id"), "other").groupBy("id").agg(F.min("capture_id"))
-    return direct.union(indirect)
+def _stated_links(records: DataFrame) -> DataFrame:
+    return records.select("id", F.explode("record.concurrent_to").alias("other")).dropna()
 
 
 def _by_id(left: Column, right: Column) -> Column:
-    return F.when(left["id"] < right["id"], -1).when(left["id"] > right["id"], 1).otherwise(0)
+    left, right = (F.coalesce(record["record_id"], F.lit("")) for record in (left, right))
+    return F.when(left < right, -1).when(left > right, 1).otherwise(0)

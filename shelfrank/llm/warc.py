@@ -78,7 +78,7 @@ def write_archives(
         records = captures.select(F.explode(F.array(*_records_of_capture())).alias("record")).dropna()
         # Every record ends with two line breaks, which is what the text writer adds. It copies bytes unchecked.
         writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-        writer.text(path, compression="gzip", lineSep="\r\n\r\n")
+        writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip", lineSep="\r\n\r\n")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
