@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.reply_order import depth_first_order
-from shelfrank.operators.partitioning import join_lookup
 from shelfrank.sources.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -117,7 +116,8 @@ def _links(parsed: DataFrame) -> DataFrame:
     stamp = F.struct(F.col("order").isNull().alias("lacks_order"), "order", "id")
     passages = parsed.select(F.struct("thread").alias("scope"), stamp.alias("stamp"), F.inline("passages"))
     originals = passages.where("level = 0").groupBy("scope", "digest").agg(F.min("stamp").alias("source"))
-    quoted = join_lookup(passages.where("level > 0"), originals, ["scope", "digest"]).where("source < stamp")
-    amounts = quoted.groupBy("stamp", "source", "level").agg(F.sum("size").alias("size"))
+    quoted = passages.where("level > 0").join(materialize(originals), ["scope", "digest"]).where("source < stamp")
+    # A group is the passages of one message, and both aggregations share its shuffle.
+    amounts = quoted.repartition("stamp").groupBy("stamp", "source", "level").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "source"))["source"]["id"]
     return amounts.groupBy("stamp").agg(best.alias("parent")).select("stamp.id", "stamp", "parent")

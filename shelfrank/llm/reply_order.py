@@ -8,7 +8,8 @@ those joins has a hot key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ordering import sliced_totals
+from shelfrank.operators.ordering import running_totals
+from shelfrank.operators.partitioning import separate_hot
 from shelfrank.sources.scratch import ScratchArea, materialize
 
 
@@ -17,9 +18,12 @@ def depth_first_order(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the ``parent`` of each ``id`` that has one, without cycles, and a ``stamp`` that orders siblings.
     """
-    children = sliced_totals(links.select("id", "parent", "stamp"), ["parent"], ["stamp"], {"nth": F.lit(1)})
-    n_children = links.groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("n_children"))
-    tree = nodes.select("id").join(children, "id", "left").join(n_children, "id", "left").fillna(0, "n_children")
+    families = separate_hot(links.select("id", "parent", "stamp"), "parent")
+    children = running_totals(families, ["parent"], ["stamp"], {"nth": F.lit(1)})
+    as_child = F.struct("id", "parent", "nth", F.lit(0).alias("n_children"))
+    as_parent = F.expr("struct(parent as id, null as parent, null as nth, nth_total as n_children)")
+    facts = children.select(F.inline(F.array(as_child, as_parent))).union(nodes.selectExpr("id", "null", "null", "0"))
+    tree = facts.groupBy("id").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
 
     # The walk is at place (v, k) when it is at v and has finished k of its children.
     is_reply = F.col("parent").isNotNull()
