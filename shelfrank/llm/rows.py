@@ -29,10 +29,13 @@ def row_key(id_column: str, *content: Column | str) -> Column:
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
-    """Add column ``name`` from a table of (key, value) that has each key once; null where it has none."""
+    """Add column ``name`` from a table of (key, value) that has each key once; null where it has none.
+
+    Findings grow with the corpus, so they are never broadcast, and a trial run has the plan of a large one.
+    """
     own, other = spare_name(), spare_name()
-    joined = rows.withColumn(own, key).join(findings.toDF(other, name), F.col(own) == F.col(other), "left")
-    return joined.drop(own, other)
+    findings = findings.toDF(other, name).hint("merge")
+    return rows.withColumn(own, key).join(findings, F.col(own) == F.col(other), "left").drop(own, other)
 
 
 def slabs(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
