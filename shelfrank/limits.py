@@ -27,7 +27,7 @@ GROUP_ROWS = Limit("spark.shelfrank.groupRows", 100_000)
 # Values that may be collected and placed in a plan as a literal, such as stop words.
 LITERAL_VALUES = Limit("spark.shelfrank.literalValues", 2_000)
 
-# Ratings in one shard of an iterative fit.
+# Ratings in one shard of an iterative fit. The SVD takes more as long as they touch at most this many ids.
 SHARD_RATINGS = Limit("spark.shelfrank.shardRatings", 200_000)
 
 # Ratings in one task that makes exact item-based lists.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
 from shelfrank.operators.evaluation import rmse
-from shelfrank.operators.shards import ShardedRatings
+from shelfrank.operators.shards import ShardedRatings, fewest_shards
 from shelfrank.operators.subspace import Ritz, SubspaceIteration
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, materialize
@@ -47,7 +47,8 @@ class SvdModel(FactorModel):
         width = min(matrix.n_books, max(math.ceil(OVERSAMPLING * k), k + MIN_EXTRA_COLUMNS))
         centred = train.select("user_id", "book_id", (F.col("rating") - matrix.mean).alias("value"))
         with ScratchArea(spark) as scratch:
-            iteration = SubspaceIteration(ShardedRatings.build(centred, matrix.n_cells, scratch), scratch, width, seed)
+            shards = ShardedRatings.build(centred, matrix.n_cells, fewest_shards(centred, matrix.n_cells), scratch)
+            iteration = SubspaceIteration(shards, scratch, width, seed)
             ritz = iteration.converge(k, tolerance, max_passes)
             vectors = materialize(iteration.vectors(k).withColumnRenamed("kind", "entity"))
         return cls(vectors, k, matrix.mean, literal_table(spark, _spectrum(ritz, matrix, k), SPECTRUM_DDL))

@@ -27,7 +27,7 @@ from shelfrank.models.factors import VECTOR_DDL, FactorModel
 from shelfrank.models.network import Adam, Tower, clip_norm
 from shelfrank.operators.activity import ENTITIES
 from shelfrank.operators.partitioning import n_pieces
-from shelfrank.operators.shards import Shard, ShardedRatings, Side, Vectors
+from shelfrank.operators.shards import Shard, ShardedRatings, Side, Vectors, usual_shards
 from shelfrank.sources.literals import literal_table
 from shelfrank.sources.scratch import ScratchArea, materialize
 from shelfrank.sources.store import Store
@@ -150,7 +150,7 @@ def _train(
 ) -> tuple[_Network, DataFrame, list[float]]:
     """The trained layers, the averaged embeddings and the loss of each epoch."""
     with ScratchArea(examples.sparkSession) as scratch:
-        shards = ShardedRatings.build(examples, n_examples, scratch)
+        shards = ShardedRatings.build(examples, n_examples, usual_shards(examples, n_examples), scratch)
         if progress is not None:
             checksum = examples.agg(F.bit_xor(F.xxhash64(*examples.columns))).first()[0]
             progress.pin(asdict(settings) | {"epochs": None, "examples": checksum, "shards": shards.n_shards})

@@ -4,6 +4,7 @@ A shard holds the ratings of some readers; a reader with too many ratings is div
 Each shard works on its own copy of the vectors it touches. After a step the copies are added up by
 id, and the sums go back to the shards that sent them: a sparse all-reduce made of two shuffles.
 No vector table is broadcast or collected, and a book that everyone rated costs one vector per shard.
+The ratings are dealt to their shards once and stay there for all steps.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.arrays import as_lists, flat, lengths, rows_as_lists, sparse_product, starts
-from shelfrank.operators.partitioning import bucket, by_tile, hot_groups, n_pieces, with_pieces
+from shelfrank.operators.partitioning import bucket, by_tile, deal_tiles, hot_groups, n_pieces, with_pieces
 from shelfrank.sources.scratch import ScratchArea
 
 # Vectors travel in parcels: one row for all those of a ``kind`` between a shard and the ``owner``
@@ -31,6 +32,9 @@ LABELS = ["kind", "shard", "owner", "dtype"]
 SMALL_INPUT_SHARDS = 8
 MIN_SHARD_RATINGS = 2_000
 
+# How many times the usual number of ratings a shard may hold if they touch few enough ids.
+MAX_SHARD_GROWTH = 8
+
 # Per-shard totals that one task adds up, and that may be collected.
 FAN_IN = 64
 
@@ -114,6 +118,28 @@ class Shard:
 Work = Callable[[Shard, dict[str, Vectors]], dict[str, Vectors]]
 
 
+def usual_shards(cells: DataFrame, n_cells: int, growth: int = 1) -> int:
+    """The number of shards that gives each at most ``growth`` times ``SHARD_RATINGS`` ratings."""
+    at_least = min(SMALL_INPUT_SHARDS, n_pieces(n_cells, MIN_SHARD_RATINGS))
+    return max(at_least, n_pieces(n_cells, growth * limits.SHARD_RATINGS.of(cells)))
+
+
+def fewest_shards(cells: DataFrame, n_cells: int) -> int:
+    """The number of shards for a fit whose cost is in the vectors that it exchanges.
+
+    A shard sends one vector for a book however many ratings it has of it, so larger shards send fewer in all.
+    They are made as large as they can be without touching more ids than a usual shard has ratings.
+    """
+    n_shards, n_usual = usual_shards(cells, n_cells, MAX_SHARD_GROWTH), usual_shards(cells, n_cells)
+    n_ids = (F.approx_count_distinct("user_id") + F.approx_count_distinct("book_id")).alias("n_ids")
+    while n_shards < n_usual:
+        widest = cells.groupBy(bucket("user_id", n_shards)).agg(n_ids).agg(F.max("n_ids")).first()[0]
+        if widest <= limits.SHARD_RATINGS.of(cells):
+            return n_shards
+        n_shards *= 2
+    return n_usual
+
+
 @dataclass(frozen=True)
 class ShardedRatings:
     """One row per shard, with arrays of its ratings' ``user_id``, ``book_id``, ``value`` and any further columns."""
@@ -123,18 +149,14 @@ class ShardedRatings:
     has_divided_users: bool
 
     @classmethod
-    def build(cls, cells: DataFrame, n_cells: int, scratch: ScratchArea) -> "ShardedRatings":
+    def build(cls, cells: DataFrame, n_cells: int, n_shards: int, scratch: ScratchArea) -> "ShardedRatings":
         """Shard by the data alone, so that a fit gives the same result on any cluster."""
-        n_shards = max(
-            n_pieces(n_cells, limits.SHARD_RATINGS.of(cells)),
-            min(SMALL_INPUT_SHARDS, n_pieces(n_cells, MIN_SHARD_RATINGS)),
-        )
         hot = hot_groups(cells, ["user_id"], n_pieces(n_cells, 2 * n_shards)) if n_shards > 1 else None
         shard = (bucket("user_id", n_shards) + bucket("book_id", F.col("pieces"))) % n_shards
         assigned = with_pieces(cells, hot, "user_id").withColumn("shard", shard)
         packed = by_tile(assigned, n_shards, "shard").agg(F.collect_list(F.struct(*cells.columns)).alias("cells"))
         columns = packed.select("shard", *(f"cells.{name}" for name in cells.columns))
-        return cls(scratch.materialize(columns), n_shards, hot is not None)
+        return cls(scratch.hold(deal_tiles(scratch.materialize(columns), n_shards, "shard")), n_shards, hot is not None)
 
     def step(self, work: Work, parcels: DataFrame | None = None) -> DataFrame:
         """Run ``work`` on every shard with the vectors that ``parcels`` bring it; pack what it returns."""
@@ -145,7 +167,7 @@ class ShardedRatings:
             results = work(shard, {} if received is None else _add_up(received.to_batches()))
             return pa.concat_tables(_post(kind, shard.number, vectors, n_owners) for kind, vectors in results.items())
 
-        shards = by_tile(self.packed, self.n_shards, "shard")
+        shards = self.packed.groupBy("shard")
         if parcels is None:
             return shards.applyInArrow(lambda row: run(row, None), PARCEL_DDL)
         return shards.cogroup(by_tile(parcels, self.n_shards, "shard")).applyInArrow(run, PARCEL_DDL)

@@ -34,6 +34,7 @@ class ScratchArea:
         self._folder = Folder(spark, checkpoint_root(spark)) / f"scratch-{uuid.uuid4().hex}"
         self._file_system, self._own_path = self._folder.hadoop()
         self._file_system.mkdirs(self._own_path)
+        self._held: list[DataFrame] = []
 
     def new_path(self, label: str) -> str:
         """A path in the area that nothing else uses."""
@@ -45,6 +46,15 @@ class ScratchArea:
         rows.write.parquet(path, compression=compression)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` on the executors in their present partitions, which a written table would forget.
+
+        Their lineage stays, so the partitions of a lost executor are computed again.
+        """
+        self._held.append(rows.persist())
+        rows.count()
+        return rows
+
     def keep_until_exit(self) -> "ScratchArea":
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._own_path)
@@ -54,6 +64,8 @@ class ScratchArea:
         return self
 
     def __exit__(self, *error) -> None:
+        for rows in self._held:
+            rows.unpersist()
         self._file_system.delete(self._own_path, True)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.operators.ordering import number_rows, top_k
 from shelfrank.operators.partitioning import by_tile, hot_groups, join_lookup, salted_join
+from shelfrank.operators.shards import ShardedRatings, fewest_shards, usual_shards
 from shelfrank.operators.visits import VisitPlan
 from shelfrank.queries.preparation import temporal_split
+from shelfrank.sources.scratch import ScratchArea
 from tests.building import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -87,6 +89,27 @@ def test_no_tile_gets_most_of_the_work_of_a_hot_book_or_reader(spark):
     assert greatest < 2 * 4_000
 
 
+@pytest.mark.parametrize(("n_books", "n_shards"), [(200, 8), (10**9, 40)], ids=["few books", "no book twice"])
+def test_shards_grow_only_while_they_touch_few_ids(spark, n_books, n_shards):
+    cells = spark.range(40_000).selectExpr("id div 20 as user_id", f"id % {n_books} as book_id")
+    with settings(spark, {limits.SHARD_RATINGS.setting: 1_000}):
+        assert (usual_shards(cells, 40_000), fewest_shards(cells, 40_000)) == (40, n_shards)
+
+
+def test_a_step_shuffles_its_vectors_but_not_the_ratings(spark, plan_of):
+    def count_ratings(shard, received):
+        return {"book": shard.books.send(shard.books.counts[:, None].astype(float))}
+
+    cells = spark.range(600).selectExpr("id div 6 as user_id", "id % 50 as book_id", "1d as value")
+    with ScratchArea(spark) as scratch:
+        shards = ShardedRatings.build(cells, 600, 3, scratch)
+        step = shards.step(count_ratings, scratch.materialize(shards.step(count_ratings)))
+        above_ratings, scan, _ = plan_of(step).partition("InMemoryTableScan")
+        assert scan and "Exchange" not in above_ratings
+        assert shards.means(step).count() == 50
+    assert not shards.packed.is_cached
+
+
 @pytest.mark.parametrize(("n_tiles", "shuffle_partitions"), [(12, 3), (5, 200)])
 def test_each_tile_of_a_cogroup_gets_its_own_task(spark, n_tiles, shuffle_partitions):
     rows = spark.range(100).withColumn("tile", F.col("id") % n_tiles)
