@@ -4,6 +4,9 @@ Of the k-grams inside each window of words only the one with the smallest hash i
 (Schleimer, Wilkerson and Aiken, 2003). Equal windows choose the same k-gram, so joining the fingerprints
 of documents and benchmark items meets every shared window. Each hit is then extended word by word, which
 makes the result exact whatever the hashes do.
+
+Most documents share nothing with a benchmark. A sieve of its fingerprints shows that where they are read, so
+only the few suspects go through the joins and the corpus as a whole is never shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,16 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import ranges
+from shelfrank.functions.arrays import as_lists, ranges
 from shelfrank.llm.rows import Columns, annotate, attach, row_key, slabs, spare_name
 from shelfrank.llm.words import AT_PUNCTUATION_FOLDED, SPANS_TYPE, Words
 from shelfrank.sources.scratch import materialize
 
-# Bits in the sieve that keeps hopeless fingerprints out of the join: 8 MB for a benchmark of any size.
-SIEVE_BITS = 2**26
+# The sieve is a blocked Bloom filter, 8 MB for a benchmark of any size. The low bits of a fingerprint choose a
+# 64-bit cell, and its six bits from each of these positions choose a bit there.
+SIEVE_CELLS, _SIEVE_SHIFTS = 2**20, (20, 26, 32)
 
+_CANDIDATES = "array<struct<position: bigint, fingerprint: bigint>>"
 _ITEM_FINGERPRINTS = "fingerprint bigint, item_id string, window bigint, gram bigint, lead bigint, context binary"
-_FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>"
+_FINDINGS = f"n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>"
 
 
 def find_contamination(
@@ -53,17 +58,18 @@ def find_contamination(
     # The smallest k-gram of a window is also that of a shorter one inside it, so the shortest serves for all.
     shortest_windows = dict(items.groupBy("gram").agg(F.min("window")).collect())
 
-    key = row_key(id_column, text)
-    texts = docs.select(key.alias("key"), F.col(text).cast("string").alias("text"))
-    fingerprints = texts.mapInArrow(
-        partial(_document_fingerprints, shortest_windows, _sieve(items)),
-        f"key {texts.schema['key'].dataType.simpleString()}, position bigint, fingerprint bigint",
-    )
+    key, name = row_key(id_column, text), spare_name()
+    sift = partial(_sift, name, shortest_windows, _sieve(items))
+    sifted, is_suspect = annotate(docs, sift, f"n_words bigint, {name} {_CANDIDATES}", text), F.size(name) > 0
+    suspects = materialize(sifted.where(is_suspect))
+    candidates = suspects.select(key.alias("key"), F.inline(name))
     hit = F.struct("position", "item_id", "window", "lead", "context")
-    hits = materialize(fingerprints.join(items, "fingerprint").groupBy("key").agg(F.collect_set(hit).alias("hits")))
+    hits = materialize(candidates.join(items, "fingerprint").groupBy("key").agg(F.collect_set(hit).alias("hits")))
+    extended = annotate(attach(suspects.drop(name), key, hits, name), _extend_hits, _FINDINGS, text, F.col(name))
 
-    name = spare_name()
-    found = annotate(attach(docs, key, hits, name), _extend_hits, _FINDINGS, text, F.col(name)).drop(name)
+    # Sifting the other documents again is cheaper than storing them.
+    nothing = {"n_hit": F.lit(0), "hit_spans": F.array(), "item_ids": F.array()}
+    found = extended.drop(name).union(sifted.where(~is_suspect).drop(name).withColumns(nothing))
     n_hit = F.col("n_hit")
     return found.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
 
@@ -105,32 +111,32 @@ def _item_fingerprints(window: int, gram: int, batches: Iterator[pa.RecordBatch]
 
 
 def _sieve(items: DataFrame) -> Broadcast:
-    """A bit set of fixed size in which every fingerprint of the benchmark has its bit set."""
-    bits = items.select(F.pmod("fingerprint", F.lit(SIEVE_BITS)).cast("int").alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
-    sieve = np.zeros(SIEVE_BITS // 64, np.int64)
+    """A bit set of fixed size in which every fingerprint of the benchmark has its bits set."""
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in _SIEVE_SHIFTS))
+    cells = items.groupBy(F.pmod("fingerprint", F.lit(SIEVE_CELLS))).agg(F.bit_or(mask)).toArrow()
+    sieve = np.zeros(SIEVE_CELLS, np.int64)
     sieve[cells[0].to_numpy()] = cells[1].to_numpy()
     return items.sparkSession.sparkContext.broadcast(sieve)
 
 
-def _document_fingerprints(
-    windows: dict[int, int], sieve: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[some] for batch in batches for some in slabs(batch["text"])):
-        words = Words(docs["text"], AT_PUNCTUATION_FOLDED)
-        for gram, window in windows.items():
-            hashes = words.rolling_hashes(gram)
-            chosen = winnow(hashes, words.phrase_starts(window), window - gram + 1)
-            bit = hashes[chosen].view(np.int64) & (SIEVE_BITS - 1)
-            chosen = chosen[sieve.value[bit >> 6] >> (bit & 63) & 1 == 1]
-            owner = words.owner[chosen]
-            yield pa.record_batch(
-                {
-                    "key": docs["key"].take(owner),
-                    "position": chosen - words.bounds[owner],
-                    "fingerprint": hashes[chosen].view(np.int64),
-                }
-            )
+def _is_in_sieve(fingerprints: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    mask = np.bitwise_or.reduce([1 << (fingerprints >> shift & 63) for shift in _SIEVE_SHIFTS])
+    return sieve[fingerprints % len(sieve)] & mask == mask
+
+
+def _sift(name: str, windows: dict[int, int], sieve: Broadcast, texts: pa.Array) -> Columns:
+    """Each text's ``n_words`` and, as column ``name``, those of its fingerprints that the benchmark may have."""
+    words, found = Words(texts, AT_PUNCTUATION_FOLDED), [np.empty((2, 0), np.int64)]
+    for gram, window in windows.items():
+        hashes = words.rolling_hashes(gram)
+        chosen = winnow(hashes, words.phrase_starts(window), window - gram + 1)
+        fingerprints = hashes[chosen].view(np.int64)
+        found.append(np.stack([chosen, fingerprints])[:, _is_in_sieve(fingerprints, sieve.value)])
+    found = np.hstack(found)
+    chosen, fingerprints = found[:, np.argsort(found[0])]
+    owner = words.owner[chosen]
+    candidates = pa.StructArray.from_arrays([chosen - words.bounds[owner], fingerprints], ["position", "fingerprint"])
+    return {"n_words": words.counts, name: as_lists(candidates, np.bincount(owner, minlength=len(texts)))}
 
 
 def _extend_hits(texts: pa.Array, hits: pa.Array) -> Columns:
@@ -146,7 +152,7 @@ def _extend_hits(texts: pa.Array, hits: pa.Array) -> Columns:
                 item_ids[row].add(hit["item_id"])
     spans, n_hit = words.spans(*words.merge(*np.array(matches, np.int64).reshape(-1, 2).T))
     listed = [sorted(ids - {None}) for ids in item_ids]
-    return {"n_words": words.counts, "n_hit": n_hit, "hit_spans": spans, "item_ids": listed}
+    return {"n_hit": n_hit, "hit_spans": spans, "item_ids": listed}
 
 
 def _shared_run(own: list[bytes], position: int, context: list[bytes], lead: int) -> tuple[int, int]:

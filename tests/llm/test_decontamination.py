@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfrank.llm import queries, queries_sql
+from shelfrank.llm import decontamination, queries, queries_sql
 from shelfrank.llm.decontamination import find_contamination, winnow
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.building import ODD_TEXTS, as_tuples, documents, in_order, random_words, with_clashes
@@ -62,6 +62,25 @@ def test_exactly_five_percent_contaminates_and_other_columns_stay(spark):
     assert (at.contaminated, below.contaminated, at.hits, tuple(at.hit_spans[0])) == (True, False, "hits", (19, 1))
 
 
+@pytest.mark.parametrize(("sieve_cells", "n_joined"), [(2**20, 1), (1, 51)], ids=["roomy sieve", "full sieve"])
+def test_only_suspects_are_joined_and_the_sieve_changes_no_result(spark, monkeypatch, sieve_cells, n_joined):
+    attach, joined = decontamination.attach, []
+
+    def counting_attach(rows, *arguments):
+        joined.append(rows.count())
+        return attach(rows, *arguments)
+
+    monkeypatch.setattr(decontamination, "attach", counting_attach)
+    monkeypatch.setattr(decontamination, "SIEVE_CELLS", sieve_cells)
+    rng = random.Random(0)
+    item = random_words(rng, 2000)
+    texts = map(" ".join, [item[100:120], *(random_words(rng, 40) for _ in range(50))])
+    found = find_contamination(documents(spark, [*enumerate(texts)]), benchmark(spark, [(7, " ".join(item))]))
+    expected = [(0, 20, ["7"]), *((doc_id, 0, []) for doc_id in range(1, 51))]
+    assert as_tuples(found.select("doc_id", "n_hit", "item_ids")) == in_order(expected)
+    assert joined == [n_joined]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     clean = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
