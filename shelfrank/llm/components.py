@@ -13,14 +13,14 @@ _CONTRACTED = "node bigint, other bigint, root bigint, node_tile int, other_tile
 
 
 def connected_components(links: DataFrame, tile_links: int = 1_000_000) -> DataFrame:
-    """From links (``node``, ``other``) the ``root``, the smallest reachable node, of every node that is not one.
+    """From two columns of linked nodes the ``root``, the smallest reachable one, of every other ``node``.
 
     In each round a tile gets all links of its own nodes and replaces them by short cuts to the smallest node
     it knows of. Links carry that node along, and a round in which no tile finds a smaller one is the last.
     A huge component does not gather at its root: the nodes of one tile hang on a hub, and only hubs on the root.
     """
     with ScratchArea(links.sparkSession) as scratch:
-        links = scratch.materialize(links.select("node", "other", F.least("node", "other").alias("root")))
+        links = scratch.materialize(links.toDF("node", "other").withColumn("root", F.least("node", "other")))
         n_links = links.count()
         n_tiles = max(parallelism(links), n_pieces(n_links, tile_links))
         # At first nothing is known about hot nodes, so links are dealt evenly and no tile owns a node.
@@ -36,6 +36,12 @@ def connected_components(links: DataFrame, tile_links: int = 1_000_000) -> DataF
             dealt, n_tiles, may_finish = links.select("node", "other", "root", tiles.alias("tile")), n_next, True
 
 
+def with_roots(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the root of each row's ``node`` according to ``connected_components``."""
+    rooted = rows.join(roots.toDF(node, name).hint("merge"), node, "left")
+    return rooted.withColumn(name, F.coalesce(name, node))
+
+
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given for each position the smallest one in its set, the same after uniting the sets of each pair."""
     labels = labels.copy()

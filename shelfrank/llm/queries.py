@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.captures import MAIN_TYPES, assemble_captures
 from shelfrank.llm.decontamination import find_contamination
+from shelfrank.llm.filter_audit import audit_filters, flag_copies, text_failures
 from shelfrank.llm.labellers import abuse_labellers, junk_labellers, vote
 from shelfrank.llm.line_dedup import remove_boilerplate
+from shelfrank.llm.minhash import minhash_groups
 from shelfrank.llm.packing import pack_documents
 from shelfrank.llm.pivot_search import PivotIndex, quantize
 from shelfrank.llm.quality import Flaw, QualityClassifier
+from shelfrank.llm.resampling import ImportanceModel, resample
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substring_dedup import remove_repeats
 from shelfrank.llm.token_counts import UnigramVocabulary, count_tokens
 from shelfrank.llm.tokenizing import tokenizer_file
 from shelfrank.llm.warc import read_records, write_archives
 from shelfrank.operators.partitioning import spread
+from shelfrank.sources.scratch import materialize
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -117,3 +121,26 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove in every order: A short, B repetitive, C shouting, D symbols, E copies."""
+    failures = (fails.alias(letter) for letter, fails in zip("ABCD", text_failures().values()))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    judged = materialize(read_table(spark, data_dir, "documents").select("doc_id", "lang", digest, *failures))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
+    labels = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    labelled = flag_copies(judged, "digest", "E").drop("digest").join(labels.hint("merge"), "doc_id", "left")
+    return audit_filters(labelled, {letter: letter for letter in "ABCDE"}, "lang", {"good": "good", "toxic": "toxic"})
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much it resembles the benchmark, and draw a quarter of those with 20 words."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ImportanceModel.fit(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return resample(docs, model, percent=25, min_words=20, seed=7)
+
+
+def minhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of 5-word shingles have a Jaccard similarity of 0.85 or more."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), shingle=5, min_percent=85)

@@ -62,3 +62,61 @@ SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce
     coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)
 """
+
+REMOVALS_IN_EVERY_FILTER_ORDER = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+        regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(if(len(words) < 100, 'A', ''), if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(content, '[A-Z]')) > 10 * length(content), 'C', ''),
+            if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')) AS failed
+    FROM docs
+), kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+orders AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, coalesce([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])][1], 6) AS gone_at
+    FROM kinds, orders
+), steps AS (
+    SELECT part, filter_order, step::INT AS step, sum(if(gone_at > step, n, 0))::BIGINT AS kept,
+        sum(if(gone_at = step, n, 0))::BIGINT AS removed,
+        sum(if(gone_at < step AND contains(failed, filter_order[step]), n, 0))::BIGINT AS redundant,
+        sum(if(failed = filter_order[step], n, 0))::BIGINT AS unique_fails,
+        sum(if(gone_at = step AND good, n, 0))::BIGINT AS good_lost,
+        sum(if(gone_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates, range(1, 6) AS each(step) GROUP BY part, filter_order, each.step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley, filter_order[step] AS filter
+FROM steps
+"""
+
+NEAR_COPY_COMPONENTS = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM docs WHERE len(words) > 0
+), sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT own, other
+    FROM (SELECT a.doc_id AS own, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+        JOIN sizes a ON a.doc_id = own JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM docs UNION SELECT doc_id, other FROM reachable JOIN links ON own = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""

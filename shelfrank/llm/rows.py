@@ -45,6 +45,19 @@ def slabs(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*first, len(texts)]))
 
 
+def runs_of_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A task's batches put together, in their order, into tables of about ``n_rows``. None is empty."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
 def annotate(docs: DataFrame, compute: Callable[..., Columns], ddl: str, text: str, *more: Column) -> DataFrame:
     """Add the columns of ``ddl``, replacing any of the same names.
 
