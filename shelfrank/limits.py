@@ -41,3 +41,6 @@ PART_BOOKS = Limit("spark.shelfrank.partBooks", 250_000)
 
 # Vector elements on either side of one nearest-neighbour task.
 TILE_CELLS = Limit("spark.shelfrank.tileCells", 8_000_000)
+
+# Rows in one folder of a table that is stored by the hash of its key.
+BUCKET_ROWS = Limit("spark.shelfrank.bucketRows", 2_000_000)

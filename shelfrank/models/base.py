@@ -1,12 +1,15 @@
 """What all recommenders have in common: the shape of their lists, and how they are stored."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields, replace
-from typing import Self
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, replace
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.hashed import HashLayout, WrittenTable, rows_matching
 from shelfrank.sources.store import NotStoredError, commit_version, latest_version
 
 
@@ -28,24 +31,34 @@ class Recommender(ABC):
 class FittedModel(Recommender, ABC):
     """A recommender whose fields are tables and plain parameters, and which can therefore be stored."""
 
+    # Tables that are looked up by key. Each is stored in folders by these columns, the last of them hashed.
+    LOOKUP_KEYS: ClassVar[Mapping[str, tuple[str, ...]]] = {}
+
+    written: Mapping[str, WrittenTable] = field(default_factory=dict, kw_only=True, compare=False, repr=False)
+
     def with_options(self, **options) -> Self:
         """The same fitted tables with other scoring parameters, such as ``approximate=True``."""
         return replace(self, **options)
 
     def save(self, path: str) -> Self:
         """Store the model as a new version under ``path``, and return it backed by the stored tables."""
-        values = {field.name: getattr(self, field.name) for field in fields(self)}
+        values = {one.name: getattr(self, one.name) for one in fields(self) if one.compare}
         tables = {name: value for name, value in values.items() if isinstance(value, DataFrame)}
         spark = next(iter(tables.values())).sparkSession
+        layouts = {name: HashLayout.fitting(tables[name], keys[-1]) for name, keys in self.LOOKUP_KEYS.items()}
 
         def write(target: Folder) -> None:
             for name, table in tables.items():
-                table.write.parquet((target / name).path)
+                if name in layouts:
+                    layouts[name].write(table, (target / name).path, within=self.LOOKUP_KEYS[name][:-1])
+                else:
+                    table.write.parquet((target / name).path)
 
         info = {
             "model": type(self).__name__,
             "parameters": {name: value for name, value in values.items() if name not in tables},
             "tables": {name: table.schema.toNullable().toDDL() for name, table in tables.items()},
+            "layouts": layouts,
         }
         commit_version(Folder(spark, path), write, info)
         return self.load(spark, path)
@@ -57,11 +70,22 @@ class FittedModel(Recommender, ABC):
         version = latest_version(folder)
         if version is None or version.info.get("model") != cls.__name__:
             raise NotStoredError(f"No fitted {cls.__name__} is stored at {path}; fit and save one first")
-        tables = {
-            name: spark.read.schema(ddl).parquet((folder / version.name / name).path)
+        layouts = version.info.get("layouts", {})
+        written = {
+            name: WrittenTable(spark, (folder / version.name / name).path, StructType.fromDDL(ddl), layouts.get(name))
             for name, ddl in version.info["tables"].items()
         }
-        return cls(**version.info["parameters"], **tables)
+        return cls(**version.info["parameters"], **{name: one.rows for name, one in written.items()}, written=written)
+
+    def is_written(self, table: str) -> bool:
+        """Whether the field of that name is still the table that ``load`` found."""
+        return table in self.written and self.written[table].rows is getattr(self, table)
+
+    def rows_for(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of a field that agree with a row of ``keys``. A stored model reads only their files."""
+        if self.is_written(table):
+            return rows_matching([self.written[table]], keys)[0]
+        return getattr(self, table).join(keys, keys.columns, "left_semi")
 
 
 def served_users(history: DataFrame, users: DataFrame | None) -> DataFrame:

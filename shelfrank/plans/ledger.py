@@ -40,14 +40,14 @@ class Update:
         return terms.groupBy(*keys).agg(*(F.sum(column).cast(kind).alias(column) for column, kind in sums))
 
     def histories(self, readers: DataFrame) -> DataFrame:
-        """All current ratings of some readers after this merge. Unlike the rest, this scans the stored ratings."""
+        """All current ratings of some readers after this merge. Unlike the rest, this reads the stored ratings."""
         new = self.changes.select(*RATING_COLUMNS).join(readers, "user_id", "left_semi")
         return self.table(LEDGER, PAIR).read(matching=readers).join(new, PAIR, "left_anti").unionByName(new)
 
 
 def update_ledger(update: Update) -> None:
-    """Write the changed ratings to ``current_ratings``."""
-    update.table(LEDGER, PAIR).upsert(update.changes.select(*RATING_COLUMNS))
+    """Write the changed ratings to ``current_ratings``, by reader, so that a small delivery reads only its own files."""
+    update.table(LEDGER, PAIR).hashed().upsert(update.changes.select(*RATING_COLUMNS))
 
 
 def merge_delivery(delivery: DataFrame, store: Store, derived: Sequence[Callable[[Update], None]] = ()) -> None:

@@ -9,7 +9,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.folders import Folder
+from shelfrank.sources.hashed import HashLayout, WrittenTable, rows_matching
 from shelfrank.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
 MARKER = "_commit.json"
+DELETED = "_deleted"
 VERSION_NAME = re.compile(r"v(\d{9})-[0-9a-f]{8}")
 
 # Upserts that may pile up before they are rewritten as one, with the base once they outgrow it.
@@ -74,6 +76,11 @@ class StoredTable:
     folder: Folder
     keys: Sequence[str] = ()
     step: int | None = None
+    hash_key: str | None = None
+
+    def hashed(self) -> "StoredTable":
+        """The same table, written by the hash of its first key so that ``read`` can skip the files of other keys."""
+        return replace(self, hash_key=self.keys[0])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -88,14 +95,18 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], partition_by)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with the same keys; remove the ``deleted`` keys."""
         version = self._version()
+        if deleted is None and version and DELETED in StructType.fromJson(version.info["schema"]).names:
+            deleted = rows.limit(0)
+        if deleted is not None:
+            rows = rows.unionByName(deleted.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
         layers = [*version.info["builds_on"], version.name] if version else []
         if len(layers) > MAX_UPSERTS:
             base_size, *upsert_sizes = ((self.folder / name).n_bytes() for name in layers)
             n_kept = 1 if base_size > sum(upsert_sizes) else 0
-            rows = _newest([*self._scan(version, layers[n_kept:]), rows], self.keys)
+            rows = _newest([*(layer.rows for layer in self._scan(version, layers[n_kept:])), rows], self.keys)
             layers = layers[:n_kept]
         self._commit(rows, layers)
 
@@ -105,29 +116,36 @@ class StoredTable:
         if version is None:
             raise NotStoredError(f"No table has been written to {self.folder.path}")
         layers = self._scan(version, [*version.info["builds_on"], version.name])
-        columns = layers[0].columns
-        if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi") for layer in layers]
-        rows, *upserts = layers
+        columns = layers[0].rows.columns
+        rows, *upserts = [layer.rows for layer in layers] if matching is None else rows_matching(layers, matching)
         if upserts:
             # The upserts are resolved among themselves, so that the large base only meets an anti join.
             newest = _newest(upserts, version.info["keys"])
             rows = rows.join(newest, version.info["keys"], "left_anti").unionByName(newest)
-        return rows.select(*columns)
+        rows = rows.select(*columns)
+        return rows.where(F.isnull(DELETED)).drop(DELETED) if DELETED in columns else rows
 
     def _version(self) -> Version | None:
         return latest_version(self.folder, self.step)
 
-    def _scan(self, version: Version, names: list[str]) -> list[DataFrame]:
-        schema = StructType.fromJson(version.info["schema"])
-        reader = self.folder.spark.read.schema(schema)
-        return [reader.parquet((self.folder / name).path).select(*schema.names) for name in names]
+    def _scan(self, version: Version, names: list[str]) -> list[WrittenTable]:
+        schema, folders = StructType.fromJson(version.info["schema"]), [self.folder / name for name in names]
+        return [WrittenTable(one.spark, one.path, schema, one.read_json(MARKER).get("layout")) for one in folders]
 
     def _commit(self, rows: DataFrame, builds_on: list[str], partition_by: Sequence[str] = ()) -> None:
+        layout = self.hash_key and HashLayout.fitting(rows, self.hash_key)
+
+        def write(target: Folder) -> None:
+            if layout:
+                layout.write(rows, target.path, within=partition_by)
+            else:
+                rows.write.parquet(target.path, partitionBy=list(partition_by))
+
         commit_version(
             self.folder,
-            lambda target: rows.write.parquet(target.path, partitionBy=list(partition_by)),
+            write,
             {
+                "layout": layout,
                 "step": self.step or 0,
                 "keys": list(self.keys),
                 "builds_on": builds_on,
