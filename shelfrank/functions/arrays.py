@@ -1,6 +1,7 @@
 """NumPy helpers for the tasks that work on one tile or shard of a matrix."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,12 @@ def slices(n: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, n)) for start in range(0, n, size))
 
 
+def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices that cover all positions, each weighing about ``limit`` besides its first."""
+    first = np.flatnonzero(np.diff(np.cumsum(weights) // limit, prepend=-1)).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*first, len(weights)]))
+
+
 def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of ``ids`` its position in the non-empty ``sorted_ids``, and whether it is really there."""
     position = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
@@ -73,7 +80,9 @@ def contenders(scores: np.ndarray, k: int, slack: np.ndarray | float, above: flo
     # The k-th greatest of the maxima of a few sets of columns is a cheap bar that all of the best clear.
     n_sets = min(n_columns, 8 * k)
     maxima = scores[:, : n_columns - n_columns % n_sets].reshape(n_rows, -1, n_sets).max(axis=1)
-    bar = np.maximum(np.sort(maxima, axis=1)[:, max(0, n_sets - k)] - slack, above).astype(scores.dtype)
+    bar = (np.sort(maxima, axis=1)[:, max(0, n_sets - k)] - slack).astype(scores.dtype)
+    # A slack below the precision of the scores must still let their ties through.
+    bar = np.maximum(np.nextafter(bar, -np.inf), above)
     return np.divmod(np.flatnonzero(scores > bar[:, None]), n_columns)
 
 

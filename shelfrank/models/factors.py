@@ -1,5 +1,6 @@
 """Models that give every reader and book a vector, and score a pair by the dot product."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 
@@ -26,6 +27,8 @@ class FactorModel(FittedModel, ABC):
     An ``approximate`` model searches only the books near a reader, with that ``effort``, instead of scoring them all.
     """
 
+    LOOKUP_KEYS = {"vectors": ("entity", "id")}
+
     vectors: DataFrame
     n_factors: int
     default_rating: float
@@ -37,16 +40,21 @@ class FactorModel(FittedModel, ABC):
         """The rating that a dot product stands for."""
 
     def to_score(self, product: Column) -> Column:
-        """The score shown in a list. Lists are always ordered by the product itself."""
+        """The score shown in a list. Lists are ordered by the product itself, within ``ranked_range``."""
         return product
 
-    def side(self, entity: str) -> DataFrame:
-        """The ``id`` and ``vector`` of all readers or of all books."""
-        return self.vectors.where(F.col("entity") == entity).select("id", "vector")
+    def ranked_range(self) -> tuple[float, float]:
+        """The products that lists tell apart. Books beyond either end tie, and come by ascending id."""
+        return -math.inf, math.inf
+
+    def side(self, entity: str, ids: DataFrame | None = None) -> DataFrame:
+        """The ``id`` and ``vector`` of all readers or all books, or of the known ones in a column of ``ids``."""
+        vectors = self.vectors if ids is None else self.rows_for("vectors", ids.toDF("id"))
+        return vectors.where(F.col("entity") == entity).select("id", "vector")
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """For rows of ``entity`` and ``id``: whether the id is ``known``, and its ``vector`` if so."""
-        found = ids.join(self.vectors, ["entity", "id"], "left")
+        found = ids.join(self.rows_for("vectors", ids.select("entity", "id")), ["entity", "id"], "left")
         return found.select("entity", "id", F.col("vector").isNotNull().alias("known"), "vector")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -58,9 +66,10 @@ class FactorModel(FittedModel, ABC):
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
     ) -> DataFrame:
         """The books with the greatest product, for the served readers that the model knows."""
-        readers = self.side("user").join(served_users(history, users).toDF("id"), "id", "left_semi")
+        readers = self.side("user", served_users(history, users))
         seen = history.selectExpr("user_id as id", "book_id as match_id") if exclude_seen else None
-        matches = self._find(Search(self.n_factors, top_n), readers, self.side("book"), seen)
+        search = Search(self.n_factors, top_n, score_range=self.ranked_range())
+        matches = self._find(search, readers, self.side("book"), seen)
         return as_recommendations(matches).withColumn("score", self.to_score(settled("score")))
 
     def similar_books(self, top_n: int = 10) -> DataFrame:

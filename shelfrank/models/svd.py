@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numeric import NEUTRAL_RATING, clip_rating
+from shelfrank.functions.numeric import MAX_RATING, MIN_RATING, NEUTRAL_RATING, clip_rating
 from shelfrank.models.factors import VECTOR_DDL, FactorModel
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.shards import ShardedRatings, fewest_shards
@@ -29,10 +29,12 @@ class SvdModel(FactorModel):
     """Book vectors form orthonormal columns V, and reader vectors are the rows of AV.
 
     ``default_rating`` is the train mean. ``spectrum`` lists each component's singular value and the
-    share of the variance that the components up to it explain.
+    share of the variance that the components up to it explain. Lists are ordered by the 'estimate' or, with
+    that ``rank_on``, by the 'clipped' rating that they show.
     """
 
     spectrum: DataFrame
+    rank_on: str = "estimate"
 
     @classmethod
     def fit(
@@ -61,6 +63,14 @@ class SvdModel(FactorModel):
         """Lists show the predicted rating."""
         return self.to_rating(product)
 
+    def ranked_range(self) -> tuple[float, float]:
+        """All products, or only those that stay on the star scale."""
+        if self.rank_on not in ("estimate", "clipped"):
+            raise ValueError(f"rank_on must be 'estimate' or 'clipped', not '{self.rank_on}'")
+        if self.rank_on == "estimate":
+            return super().ranked_range()
+        return MIN_RATING - self.default_rating, MAX_RATING - self.default_rating
+
     def fold_in(self, history: DataFrame) -> "SvdModel":
         """The same books with the readers of ``history``, known or new, projected onto them. Nothing is refitted.
 

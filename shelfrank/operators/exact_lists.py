@@ -4,22 +4,27 @@ A tile holds a bounded block of readers, and the similarity rows of a block of c
 so the size of the catalogue does not matter to a task. For one candidate at a time it gathers the ratings of the
 candidate's neighbours, and only each reader's best scores leave it. A history too long for one tile lies in
 several pieces. Each piece gives its nearest books for every candidate, and those are merged afterwards.
+
+Candidates come in a few waves of ascending id, so a later one has to beat a reader's last entry outright. No prediction
+exceeds the top of the scale or, if no similarity is negative, the reader's own best rating. A reader whose list is full
+of such predictions is finished, and is not sent to the later waves.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate, ranges, score_keys, starts
-from shelfrank.functions.numeric import MAX_RATING, MIN_RATING, best_first
+from shelfrank.functions.numeric import MAX_RATING, MIN_RATING, best_first, clip_rating, settled
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import SimilarityRows
 from shelfrank.operators.lists import best_books
@@ -36,43 +41,93 @@ from shelfrank.operators.partitioning import (
 )
 from shelfrank.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+# The shares of the candidates after which finished readers leave, once a wave is big enough to keep all cores busy.
+WAVE_ENDS = (1 / 32, 1 / 8, 1 / 2)
+
 # A row has the score of a whole reader, or else one of the nearest books in a piece of a history.
 FOUND_SCHEMA = pa.schema(
     [*SCORE_SCHEMA, ("other_id", pa.int64()), ("similarity", pa.float64()), ("rating", pa.float64())]
 )
 
 
-def exact_lists(history: DataFrame, stored: SimilarityRows, k: int, top_n: int, exclude_seen: bool) -> DataFrame:
+def exact_lists(
+    history: DataFrame, stored: SimilarityRows, k: int, top_n: int, exclude_seen: bool, is_written: bool = False
+) -> DataFrame:
     """Each reader's ``top_n`` books, predicted from their ``k`` most similar rated ones.
 
-    ``history`` carries each book's ``centre``.
+    ``history`` carries each book's ``centre``. ``is_written`` says that the similarity rows are cheap to read again.
     """
     groups = separate_hot(history, "user_id")
-    n_user_blocks = n_pieces(groups.n_rows, limits.TILE_RATINGS.of(history))
-    n_book_blocks = max(
-        n_pieces(stored.max_entries, limits.TILE_PAIRS.of(history)), n_pieces(parallelism(history), n_user_blocks)
-    )
-    user_block = (bucket("user_id", n_user_blocks) + F.col("piece")) % n_user_blocks
     readers = (
         with_pieces(history, groups.hot_keys, "user_id")
         .groupBy("user_id", "pieces", bucket("book_id", F.col("pieces")).alias("piece"))
-        .agg(F.collect_list(F.struct("book_id", "rating", "centre")).alias("rated"))
-        .withColumn("block", each_of(n_book_blocks))
+        .agg(F.collect_list(F.struct("book_id", "rating", "centre")).alias("rated"), F.lit(0.0).alias("bar"))
+    )
+
+    def wave(readers: DataFrame, n_ratings: int, candidates: DataFrame, share: float) -> DataFrame:
+        logger.debug("Predicting from %d ratings for %f of the books", n_ratings, share)
+        found = _tiles(readers, n_ratings, candidates, share * stored.max_entries).mapInArrow(
+            lambda batches: _score_tiles(batches, k, top_n, exclude_seen), from_arrow_schema(FOUND_SCHEMA)
+        )
+        if groups.hot is not None:
+            found = _merge_pieces(materialize(found), k, groups.hot if exclude_seen else None)
+        return found.select(*SCORE_SCHEMA.names)
+
+    n_tiles = n_pieces(groups.n_rows, limits.TILE_RATINGS.of(history)) * stored.max_entries / limits.TILE_PAIRS.of(history)
+    ends = [share for share in WAVE_ENDS if share * n_tiles >= parallelism(history)]
+    if not ends:
+        return best_books(wave(readers, groups.n_rows, stored.rows, 1), top_n)
+
+    readers, rows = materialize(readers), stored.rows if is_written else materialize(stored.rows.drop("n_common"))
+    lists, n_ratings = None, groups.n_rows
+    for (start, end), is_own in zip(pairwise([0, *ends, 1]), _id_ranges(rows, ends)):
+        if lists is not None:
+            lists = materialize(lists)
+            readers = materialize(_unfinished(readers, lists.where(F.col("rank") == top_n)))
+            n_ratings = readers.agg(F.sum(F.size("rated"))).first()[0]
+        if n_ratings is None:
+            break
+        found = wave(readers, n_ratings, rows.where(is_own), end - start)
+        lists = best_books(found if lists is None else found.unionByName(lists.drop("rank")), top_n)
+    return lists
+
+
+def _id_ranges(rows: DataFrame, ends: list[float]) -> list[Column]:
+    """Conditions that cut the books, by ascending id, at about these shares."""
+    cuts = rows.agg(F.percentile_approx("book_id", ends)).first()[0] or [0] * len(ends)
+    up_to = [F.lit(False), *(F.col("book_id") <= cut for cut in cuts), F.lit(True)]
+    return [~earlier & own for earlier, own in pairwise(up_to)]
+
+
+def _unfinished(readers: DataFrame, last_entries: DataFrame) -> DataFrame:
+    """The readers that a later book can still give a better score, with the ``bar`` that it has to beat."""
+    # Only books with a centre have negative similarities.
+    is_mean = F.forall("rated.centre", lambda centre: centre == 0)
+    ceiling = F.when(is_mean, clip_rating(F.array_max("rated.rating"))).otherwise(MAX_RATING)
+    ceilings = readers.groupBy("user_id").agg(F.max(ceiling).alias("ceiling"))
+    bars = ceilings.join(last_entries.selectExpr("user_id", "score as bar"), "user_id", "left").fillna(0.0, "bar")
+    return readers.drop("bar").join(bars.where(settled("bar") < settled("ceiling")).drop("ceiling"), "user_id")
+
+
+def _tiles(readers: DataFrame, n_ratings: int, candidates: DataFrame, n_entries: float) -> DataFrame:
+    """Every block of readers with every block of similarity rows, in the order in which a task takes them."""
+    n_user_blocks = n_pieces(n_ratings, limits.TILE_RATINGS.of(readers))
+    n_book_blocks = max(n_pieces(n_entries, limits.TILE_PAIRS.of(readers)), n_pieces(parallelism(readers), n_user_blocks))
+    user_block = (bucket("user_id", n_user_blocks) + F.col("piece")) % n_user_blocks
+    readers = (
+        readers.withColumn("block", each_of(n_book_blocks))
         .withColumn("tile", user_block * n_book_blocks + F.col("block"))
-        .selectExpr("tile", "false", "user_id", "pieces > 1", "rated.book_id", "rated.rating", "rated.centre")
+        .selectExpr("tile", "false", "user_id", "pieces > 1", "bar", "rated.book_id", "rated.rating", "rated.centre")
     )
     candidates = (
-        stored.rows.withColumn("block", each_of(n_user_blocks))
+        candidates.withColumn("block", each_of(n_user_blocks))
         .withColumn("tile", F.col("block") * n_book_blocks + bucket("book_id", n_book_blocks))
-        .selectExpr("tile", "true", "book_id", "false", "other_ids", "similarities", "array(centre)")
+        .selectExpr("tile", "true", "book_id", "false", "0d", "other_ids", "similarities", "array(centre)")
     )
     rows = deal_tiles(readers.union(candidates).toDF(*_Row._fields), n_user_blocks * n_book_blocks)
-    found = rows.sortWithinPartitions("tile", "is_candidate", "id").mapInArrow(
-        lambda batches: _score_tiles(batches, k, top_n, exclude_seen), from_arrow_schema(FOUND_SCHEMA)
-    )
-    if groups.hot is not None:
-        found = _merge_pieces(materialize(found), k, groups.hot if exclude_seen else None)
-    return best_books(found, top_n)
+    return rows.sortWithinPartitions("tile", "is_candidate", "id")
 
 
 def _merge_pieces(found: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
@@ -90,6 +145,7 @@ class _Row(NamedTuple):
     is_candidate: bool
     id: int
     is_piece: bool
+    bar: float
     book_ids: np.ndarray
     values: np.ndarray
     centres: np.ndarray
@@ -101,6 +157,7 @@ class _Ratings:
     def __init__(self, readers: Iterable[_Row]):
         columns = _Row(*zip(*readers))
         self.user_ids, self.is_piece, self.n_readers = np.array(columns.id), np.array(columns.is_piece), len(columns.id)
+        self.bars = np.array(columns.bar)
         self.book_ids, first, book, self._counts = np.unique(
             np.concatenate(columns.book_ids), return_index=True, return_inverse=True, return_counts=True
         )
@@ -158,8 +215,8 @@ class _Ratings:
 class _Leaders:
     """Each reader's best scores so far. Books must be offered in ascending id, so that earlier ones win ties."""
 
-    def __init__(self, n_readers: int, top_n: int):
-        self._top_n, self._bars = top_n, np.zeros(n_readers)
+    def __init__(self, bars: np.ndarray, top_n: int):
+        self._top_n, self._bars = top_n, bars.copy()
         self._entries, self._n_new = [], 0
 
     def offer(self, book_id: int, scores: np.ndarray) -> None:
@@ -192,7 +249,7 @@ def _score_tiles(batches: Iterator[pa.RecordBatch], k: int, top_n: int, exclude_
 def _score_candidates(
     ratings: _Ratings, rows: Iterable[_Row], k: int, top_n: int, exclude_seen: bool
 ) -> Iterator[pa.RecordBatch]:
-    leaders, has_pieces = _Leaders(ratings.n_readers, top_n), ratings.is_piece.any()
+    leaders, has_pieces = _Leaders(ratings.bars, top_n), ratings.is_piece.any()
     for book_id, candidate in groupby(rows, attrgetter("id")):
         books, similarities = ratings.similarities(candidate)
         readers, which, values = ratings.nearest(books, similarities, k)

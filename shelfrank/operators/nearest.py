@@ -1,11 +1,16 @@
 """Exact top-k search by dot product between two tables of vectors.
 
-A table of vectors has an ``id`` and a ``vector`` of doubles; sparse vectors add ``indices``. Both
-tables are cut into blocks of bounded size, and each pair of blocks, a tile, is one matrix product in
-one task. Only a query's best matches leave a tile, so the scores are never rows of a shuffle.
+A table of vectors has an ``id`` and a ``vector`` of doubles; sparse vectors add ``indices``. Queries and items meet
+in tiles of bounded size, each a few matrix products in one task. Only a query's best matches leave a tile, so the
+scores are never rows of a shuffle.
 
-No score exceeds the product of the two lengths. So the longest items are searched first, and a query goes on
-to shorter ones only while they could still beat its k-th best (Teflioudi, Gemulla and Mykytiuk, 2015).
+Most pairs need not meet at all. A few good matches give each query a *bar*, a score that its k-th best is sure to reach,
+and it is then sent only where a bound reaches that bar:
+
+- sparse items are bounded term by term (see ``term_bounds``);
+- dense items are taken from the longest down, as no score exceeds the product of the two lengths (Teflioudi, Gemulla
+  and Mykytiuk, 2015);
+- dense items of like length are bounded by direction (see ``cones``), unless they all fit one tile anyway.
 """
 
 import logging
@@ -21,9 +26,12 @@ from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, contenders, lengths, locate, slices
 from shelfrank.functions.numeric import SCORE_SCALE, best_first
 from shelfrank.functions.vectors import MIN_NORM, all_finite, norm, unit_vector
+from shelfrank.operators.cells import Meetings, Visits, with_exclusions
+from shelfrank.operators.cones import Cones
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
 from shelfrank.operators.products import DenseProduct, SparseProduct, to_matrix
+from shelfrank.operators.term_bounds import TermBounds
 from shelfrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -63,28 +71,34 @@ class Search:
 
     Results are rows of ``id``, ``rank``, ``match_id`` and ``score``; ties go to the lower ``match_id``.
     ``positive_only`` is for vectors without negative elements, and leaves out items that share nothing
-    with the query. ``skip_self`` leaves out the item with the query's own id.
+    with the query. ``skip_self`` leaves out the item with the query's own id. Scores are moved into
+    ``score_range`` before they are ranked, so those beyond either end tie.
     """
 
     n_dims: int
     k: int
     positive_only: bool = False
     skip_self: bool = False
+    score_range: tuple[float, float] = (-np.inf, np.inf)
 
     def run(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """The best of all items for every query, except the pairs of ``id`` and ``match_id`` in ``excluded``."""
+        is_sparse, block_size = "indices" in items.columns, self.block_size(items)
+        if is_sparse and self.positive_only:
+            return self._search_index(TermBounds(items, self.n_dims), queries, excluded)
         matches = None
-        for tier, n_items, greatest_length in _tiers_by_length(items, self.block_size(items)):
-            if matches is None:
-                matches = self._compare_all(queries, tier, n_items, excluded)
-                continue
-            matches = materialize(matches)
-            bars = matches.where(F.col("rank") == self.k).select("id", F.col("score").alias("bar"))
-            has_hope = F.col("bar").isNull() | (norm("vector") * greatest_length + 2 / SCORE_SCALE >= F.col("bar"))
-            queries = materialize(queries.join(bars, "id", "left").where(has_hope).drop("bar"))
-            if queries.isEmpty():
-                break
-            matches = self.merge(matches.union(self._compare_all(queries, tier, n_items, excluded)))
+        for tier, n_items, greatest_length in _tiers_by_length(items, block_size):
+            if matches is not None:
+                matches = materialize(matches)
+                has_hope = F.col("bar").isNull() | (norm("vector") * greatest_length >= F.col("bar"))
+                queries = materialize(self._with_bars(queries, matches).where(has_hope))
+                if queries.isEmpty():
+                    break
+            if is_sparse or n_items <= block_size:
+                found = self._compare_all(queries, tier, n_items, excluded)
+            else:
+                found = self._search_index(Cones(tier, n_items, self.n_dims, block_size), queries, excluded)
+            matches = found if matches is None else self.merge(matches.union(found))
         return matches
 
     def block_size(self, vectors: DataFrame) -> int:
@@ -97,9 +111,7 @@ class Search:
     ) -> DataFrame:
         """The best matches of each query among the items that have the same ``tile``."""
         if excluded is not None:
-            # Exclusions travel as query rows. Their arrays are empty, since Arrow is slow to write null ones.
-            blanks = {name: F.array().cast(kind) for name, kind in queries.dtypes if kind.startswith("array")}
-            queries = queries.unionByName(excluded.withColumns(blanks), allowMissingColumns=True)
+            queries = with_exclusions(queries, excluded)
         tiles = by_tile(queries, n_tiles).cogroup(by_tile(items, n_tiles))
         task = _TileSearch(*astuple(self))
         return tiles.applyInArrow(lambda left, right: task.run(left, right), from_arrow_schema(MATCH_SCHEMA))
@@ -108,6 +120,23 @@ class Search:
         """The best of the matches that a query found in different tiles."""
         return top_k(matches, ["id"], best_first("score", "match_id"), self.k)
 
+    def _search_index(self, index: TermBounds | Cones, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        if "bar" not in queries.columns:
+            queries = materialize(self._with_bars(queries, self._visit(index.likely(queries), excluded)))
+        return self._visit(index.possible(queries), excluded)
+
+    def _with_bars(self, queries: DataFrame, matches: DataFrame) -> DataFrame:
+        """Set each query's ``bar`` just below its k-th score, so that ties reach it; null if anything would."""
+        bars = matches.where(F.col("rank") == self.k).select("id", (F.col("score") - 2 / SCORE_SCALE).alias("bar"))
+        return queries.drop("bar").join(bars.where(F.col("bar") > self.score_range[0]), "id", "left")
+
+    def _visit(self, visits: Visits, excluded: DataFrame | None) -> DataFrame:
+        task = _TileSearch(*astuple(self))
+        found = visits.search(task.run_cells, from_arrow_schema(MATCH_SCHEMA), self.block_size(visits.items), excluded)
+        # A pair can meet in several tiles. A query has at most k rows from each, so its rows may be gathered.
+        distinct = found.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
+        return self.merge(distinct).select(*MATCH_SCHEMA.names)
+
     def _compare_all(self, queries: DataFrame, items: DataFrame, n_items: int, excluded: DataFrame | None) -> DataFrame:
         n_queries = queries.count()
         logger.debug("Scoring %d queries against %d items", n_queries, n_items)
@@ -132,6 +161,22 @@ class _TileSearch:
     k: int
     positive_only: bool
     skip_self: bool
+    score_range: tuple[float, float]
+
+    def run_cells(self, meetings: Meetings) -> pa.Table:
+        """Each query's best distinct matches in all cells of a tile, as far as they reach its bar."""
+        found = [MATCH_SCHEMA.empty_table()]
+        for queries, items in meetings:
+            matches = self.run(queries, items)
+            if "bar" in queries.schema.names and len(matches):
+                queries = queries.select(["id", "bar"]).sort_by([("id", "ascending"), ("bar", "descending")])
+                own = np.searchsorted(queries["id"].to_numpy(), matches["id"].to_numpy())
+                matches = matches.filter(matches["score"].to_numpy() >= queries["bar"].fill_null(-np.inf).to_numpy()[own])
+            found.append(matches)
+        pairs = pa.concat_tables(found).group_by(["id", "match_id"], use_threads=False).aggregate([("score", "max")])
+        ids, match_ids, scores = (pairs.sort_by("match_id")[name].to_numpy() for name in ("id", "match_id", "score_max"))
+        best, ranks = best_in_groups(np.unique(ids, return_inverse=True)[1], scores, self.k)
+        return pa.table([ids[best], ranks, match_ids[best], scores[best]], schema=MATCH_SCHEMA)
 
     def run(self, query_rows: pa.Table, items: pa.Table) -> pa.Table:
         queries = query_rows.filter(lengths(query_rows["vector"]) > 0).sort_by("id")
@@ -147,11 +192,13 @@ class _TileSearch:
             query_matrix = to_matrix(queries[step], self.n_dims)
             # Single precision finds the few contenders twice as fast. The slack covers its rounding error.
             rough = product.rough(query_matrix)
+            if np.isfinite(self.score_range).any():
+                rough = rough.clip(*self.score_range)
             slack = 2 / SCORE_SCALE + rounding * np.linalg.norm(query_matrix, axis=1)
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
             rough[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
             rows, columns = contenders(rough, self.k, slack, 0.0 if self.positive_only else -np.inf)
-            scores = product.exact(query_matrix, rows, columns)
+            scores = product.exact(query_matrix, rows, columns).clip(*self.score_range)
             best, ranks = best_in_groups(rows, scores, self.k)
             matches = [query_ids[step][rows[best]], ranks, item_ids[columns[best]], scores[best]]
             found.append(pa.table(matches, schema=MATCH_SCHEMA))
