@@ -30,6 +30,11 @@ def valid_ratings(log: DataFrame, low: float = MIN_RATING, high: float = MAX_RAT
     return log.where(has_ids() & F.col("rating").between(low, high))
 
 
+def dated_ratings(log: DataFrame) -> DataFrame:
+    """Every valid rating that has a date, once. A changed rating counts as a further one."""
+    return valid_ratings(log).select("seq", *PAIR, "rating", "date_added").dropna().distinct()
+
+
 def last_logged(log: DataFrame, *extra: Column) -> DataFrame:
     """Each pair's row with the highest ``seq``, with any ``extra`` aggregates over the pair's rows.
 

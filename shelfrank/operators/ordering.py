@@ -47,8 +47,7 @@ def sliced_totals(
     raised by the sums of the slices before it. The slices are written out because their bounds are
     estimated, and both uses must see the same ones.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*keys, "_slice"]
+    sliced, slice_keys = _in_slices(rows, keys, order), [*keys, "_slice"]
     sums = sliced.groupBy(*slice_keys).agg(*(F.sum(value).alias(f"_{name}") for name, value in amounts.items()))
     offsets = _window_totals(sums, keys, ["_slice"], {name: F.col(f"_{name}") for name in amounts}).select(
         *slice_keys,
@@ -64,6 +63,27 @@ def sliced_totals(
     )
 
 
+def carry_forward(groups: Groups, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> Groups:
+    """Add as ``name`` the last non-null ``value`` among the earlier rows of the group, in ascending ``order``.
+
+    A hot group is cut into slices as in ``sliced_totals``, and each slice starts with the last value of those before it.
+    """
+
+    def last_before(column: Column, group: Sequence[str], by: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    carried = groups._replace(ordinary=groups.ordinary.withColumn(name, last_before(value, keys, order)))
+    if groups.hot is None:
+        return carried
+    sliced, slice_keys = _in_slices(groups.hot, keys, order), [*keys, "_slice"]
+    own_last = F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_handed_on")
+    handed_on = sliced.groupBy(*slice_keys).agg(own_last)
+    handed_on = handed_on.withColumn("_handed_on", last_before(F.col("_handed_on"), keys, ["_slice"]))
+    hot = sliced.withColumn(name, last_before(value, slice_keys, order)).join(handed_on, slice_keys)
+    return carried._replace(hot=hot.withColumn(name, F.coalesce(name, "_handed_on")).drop("_slice", "_handed_on"))
+
+
 def table_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """``running_totals`` with the whole table as one group."""
     return sliced_totals(rows.withColumn("_table", F.lit(0)), ["_table"], order, amounts).drop("_table")
@@ -80,6 +100,10 @@ def dense_index(rows: DataFrame, column: str, name: str) -> DataFrame:
     return number_rows(rows.select(column).dropna().distinct(), [column], name, start=0)
 
 
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
