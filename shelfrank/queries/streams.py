@@ -3,13 +3,16 @@
 Called again with the same ``output``, a query reads only the files that have arrived since.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.sessions import SESSION_GAP
 from shelfrank.plans.ledger import LEDGER
 from shelfrank.queries.fusion import SUPPLIER_WEIGHTS
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.store import open_store
-from shelfrank.streaming import lists, ratings
+from shelfrank.streaming import lists, ratings, sessions
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,6 +52,19 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str, output: str | None
     return store.read("daily_ratings").select("rating_day", "n_ratings", "avg_rating", "n_high")
 
 
+def stream_reader_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    gap: timedelta = SESSION_GAP,
+    wait: timedelta = sessions.WAITING_TIME,
+) -> DataFrame:
+    """Each reader's sessions by event time, corrected for rows that arrive late."""
+    store = open_store(spark, output)
+    sessions.keep_sessions(Dataset(spark, data_dir).stream("ratings"), store, gap, wait).awaitTermination()
+    return store.read(sessions.SESSIONS)
+
+
 def stream_list_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each supplier's precision and recall at 10 against the new delivery."""
     data, store = Dataset(spark, data_dir), open_store(spark, output)

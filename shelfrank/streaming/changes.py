@@ -1,9 +1,4 @@
-"""What a batch of a rating stream changes, found from keyed stream state instead of from stored tables.
-
-Rows are stamped with their batch's time, which Spark logs and repeats when it runs a batch again. After an
-aggregation the stamps tell the present batch's rows from those in the state. Aggregations also combine rows
-before their shuffle, which a streaming ``dropDuplicates`` does not.
-"""
+"""What a batch of a rating stream changes, found from keyed stream state instead of from stored tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +7,15 @@ from shelfrank.operators.cleaning import PAIR, valid_ratings
 
 
 def first_arrivals(log: DataFrame) -> DataFrame:
-    """Each row of a stream in the batch in which its ``seq`` first occurs, once."""
-    copies = (F.first(name).alias(name) for name in log.columns if name != "seq")
-    seen = _stamped(log).groupBy("seq").agg(*copies, F.min("arrived").alias("first_seen"))
-    return seen.where(F.col("first_seen") == F.current_timestamp()).select(*log.columns)
+    """Each row of a stream in the batch in which its ``seq`` first occurs, once. The state is a flag for each."""
+    return log.dropDuplicates(["seq"])
 
 
 def rating_changes(log: DataFrame) -> DataFrame:
     """The ratings that a batch makes current, with the ``old_rating`` and ``old_date`` that they replace.
 
-    The state of a reader and book holds the versions of that one rating.
+    The state of a reader and book holds the versions of that one rating. They are stamped with their batch's time,
+    which Spark logs and repeats when it runs a batch again, and which is only ever tested for equality.
     """
     version = F.struct("seq", "rating", "date_added", "arrived")
     pairs = _stamped(valid_ratings(log)).groupBy(*PAIR).agg(F.collect_set(version).alias("versions"))
