@@ -148,6 +148,13 @@ def reader_segments(users: DataFrame, train: DataFrame, cold_share: float = COLD
     return users.join(counts, "user_id", "left").select(*users.columns, segment.alias("segment"))
 
 
+def cold_books(books: DataFrame, ratings: DataFrame, cold_share: float = COLD_SHARE) -> DataFrame:
+    """The ``book_id`` of the catalogue's books with no ratings, or few against the median of all rated books."""
+    threshold = activity_levels(ratings, ["book"]).agg(_cold_threshold(percentile("n_ratings", 50), cold_share))
+    established = ratings.groupBy("book_id").count().where(F.col("count") > threshold.scalar())
+    return books.select("book_id").join(established, "book_id", "left_anti")
+
+
 def _cold_threshold(median: Column, cold_share: float) -> Column:
     return F.greatest(F.lit(1), F.floor(median * cold_share))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import best_first
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.ordering import running_totals, top_k
-from shelfrank.operators.partitioning import separate_hot
+from shelfrank.operators.partitioning import join_lookup, separate_hot
 
 LIST = ["user_id", "model_name"]
 LIST_COLUMNS = ["user_id", "rank", "book_id", "score"]
@@ -42,6 +42,12 @@ def remove_seen(supplied: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
+def pairs_with_first(supplied: DataFrame) -> DataFrame:
+    """The first book of each supplied list, ``book_a``, with every book of that list, ``book_b``, itself included."""
+    firsts = supplied.groupBy(*LIST).agg(F.min_by("book_id", "list_pos").alias("book_a"))
+    return join_lookup(supplied, firsts, LIST).selectExpr("book_a", "book_id as book_b")
+
+
 def best_books(scores: DataFrame, top_n: int, seen: DataFrame | None = None) -> DataFrame:
     """Turn scored pairs of reader and book into one model's lists, leaving out the pairs in ``seen``."""
     if seen is not None:

@@ -1,6 +1,6 @@
 """SQL forms of the content queries."""
 
-from shelfrank.queries.shared_sql import LINKS, SPLIT, best_per_user
+from shelfrank.queries.shared_sql import KEPT, LINKS, SPLIT, best_per_user
 
 
 def _stripped(text: str) -> str:
@@ -86,3 +86,16 @@ MOST_SIMILAR_PROFILES = f"WITH {_ALIKE} SELECT * FROM alike WHERE rank <= 10"
 PROFILES_LIKE_DELIVERED_BOOKS = f"{MOST_SIMILAR_PROFILES} AND book_id IN (SELECT book_id FROM new_ratings)"
 
 LISTS_BY_CONTENT = f"WITH {SPLIT}, {CONTENT_LISTS} SELECT * FROM content_lists"
+
+FIRST_READERS_OF_COLD_BOOKS = f"""
+WITH {KEPT}, {_ALIKE},
+counts AS (SELECT book_id, count(*) AS n FROM kept GROUP BY book_id),
+established AS (SELECT book_id FROM counts WHERE n > (SELECT greatest(1, floor(median(n) / 4)) FROM counts)),
+audiences AS (
+    SELECT alike.book_id, user_id, sum(similarity) AS score, count(*)::INT AS n_liked
+    FROM alike JOIN kept ON kept.book_id = similar_book_id
+    WHERE rank <= 20 AND rating >= 4 AND alike.book_id NOT IN (FROM established) GROUP BY ALL)
+SELECT book_id, (row_number() OVER (PARTITION BY book_id ORDER BY round(score, 8) DESC, user_id))::INT AS rank,
+       user_id, score, n_liked
+FROM audiences ANTI JOIN kept USING (user_id, book_id) QUALIFY rank <= 20
+"""

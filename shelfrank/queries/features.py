@@ -9,6 +9,7 @@ from shelfrank.operators.cleaning import PAIR, current_ratings, valid_ratings
 from shelfrank.operators.clustering import cluster_books
 from shelfrank.operators.scaling import apply_scaler, fit_scaler
 from shelfrank.operators.splitting import holdout
+from shelfrank.operators.tastes import tag_preferences
 from shelfrank.plans.feature_tables import write_feature_tables
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.scratch import materialize
@@ -43,6 +44,13 @@ def book_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_vectors(data.books, data.book_tags, data.tags)
 
 
+def user_tag_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tags that best mark the books each reader liked."""
+    data = Dataset(spark, data_dir)
+    ratings = materialize(current_ratings(data.ratings).select(*PAIR, "rating"))
+    return tag_preferences(ratings, materialize(book_tag_vectors(spark, data_dir)), data.books.count())
+
+
 def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated books in ten groups by their tags."""
     rated = valid_ratings(Dataset(spark, data_dir).ratings).select("book_id").distinct()

@@ -99,3 +99,18 @@ SELECT entity, id, feature,
             ELSE (x - avg(x) OVER same) / stddev_pop(x) OVER same END::FLOAT AS value
 FROM raw WINDOW same AS (PARTITION BY entity, feature)
 """
+
+BEST_TAGS_PER_READER = f"""
+WITH {KEPT}, {LINKS},
+tagged AS (SELECT DISTINCT book_id, tag_name FROM links WHERE tag_name IS NOT NULL),
+rarity AS (
+    SELECT tag_name, ln((1 + (SELECT count(*) FROM books)) / (1 + count(*))) + 1 AS idf
+    FROM tagged GROUP BY tag_name HAVING 100 * count(*) <= 95 * (SELECT count(*) FROM books)),
+tastes AS (
+    SELECT user_id, tag_name, count(*) AS n_rated, count(*) FILTER (rating >= 4) AS n_liked, avg(rating) AS avg_rating,
+           n_liked * max(idf) AS score
+    FROM kept JOIN tagged USING (book_id) JOIN rarity USING (tag_name) GROUP BY user_id, tag_name)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 8) DESC, tag_name))::INT AS rank,
+       * EXCLUDE (user_id)
+FROM tastes WHERE n_liked > 0 QUALIFY rank <= 10
+"""

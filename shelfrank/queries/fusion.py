@@ -8,6 +8,7 @@ from shelfrank.operators.fusion import fuse, model_contributions
 from shelfrank.operators.lists import list_heads, remove_seen
 from shelfrank.operators.splitting import holdout, rows_of_users
 from shelfrank.operators.tuning import RecallObjective, search_weights, single_moves
+from shelfrank.plans.reranking import rerank_lists
 from shelfrank.sources.dataset import Dataset
 from shelfrank.sources.store import open_store
 
@@ -39,6 +40,11 @@ def lists_fuse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("user_id", "rank", "book_id", "score", "source")
 
 
+def lists_rerank_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train a ranker on the suppliers' ranks and on reader and book features, and store each reader's top 10 by it."""
+    return rerank_lists(Dataset(spark, data_dir), open_store(spark, output), SUPPLIER_WEIGHTS)
+
+
 def fusion_model_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each supplier contributes to the fused lists."""
     return model_contributions(list_heads(Dataset(spark, data_dir).model_lists, DEPTH), SUPPLIER_WEIGHTS)

@@ -76,3 +76,14 @@ LISTS_BY_CORRELATED_NEIGHBOURS = f"WITH {SPLIT}, {_CORRELATIONS}, {_lists('corre
 LISTS_BY_PRUNED_NEIGHBOURS = f"""
 WITH {SPLIT}, {COSINES}, {_lists("(SELECT * FROM ranked_cosines WHERE rank <= 50)")} SELECT * FROM cf_lists
 """
+
+SIMILARITY_TO_FIRST_LISTED_BOOKS = f"""
+WITH {SPLIT}, {_CORRELATIONS},
+requested AS (
+    SELECT DISTINCT first(book_id) OVER (PARTITION BY user_id, model_name ORDER BY list_pos) AS book_a, book_id AS book_b
+    FROM model_lists)
+SELECT book_a, book_b, r.similarity IS NOT NULL AS known, coalesce(c.n_common, 0) AS n_common,
+       CASE WHEN known THEN if(book_a = book_b, 1, r.similarity) END AS pearson,
+       CASE WHEN known THEN coalesce(c.similarity, 0) END AS cosine
+FROM requested LEFT JOIN correlations r USING (book_a, book_b) LEFT JOIN cosines c USING (book_a, book_b)
+"""

@@ -11,6 +11,8 @@ from shelfrank.queries import (
     features_sql,
     fusion,
     fusion_sql,
+    history,
+    history_sql,
     hybrid,
     hybrid_sql,
     item_based,
@@ -53,9 +55,14 @@ SQL_FORMS = {
     features.feature_histograms: features_sql.FEATURE_HISTOGRAMS,
     features.book_tag_lists: features_sql.TAGS_IN_LINK_ORDER,
     features.book_tag_vectors: features_sql.LINKS_PER_TAG_NAME,
+    features.user_tag_preferences: features_sql.BEST_TAGS_PER_READER,
     features.interaction_features: features_sql.CANDIDATE_FEATURES,
     features.scaler_fit_apply: features_sql.DELIVERY_Z_SCORES,
     features.feature_tables_build: features_sql.SCALED_FEATURES,
+    history.point_in_time_features: history_sql.FIGURES_BEFORE_EACH_RATING,
+    history.book_event_response: history_sql.WEEKS_AROUND_ONE_STAR_RATINGS,
+    history.reader_sessions: history_sql.HALF_HOUR_SESSIONS,
+    history.rating_segment_report: history_sql.FIGURES_BY_YEAR_AND_SEGMENT,
     popularity.popularity_ranking: popularity_sql.RANKED_CATALOGUE,
     popularity.popularity_recs: popularity_sql.LISTS_BY_POPULARITY,
     popularity.popularity_baseline_eval: popularity_sql.POPULARITY_METRICS,
@@ -69,8 +76,10 @@ SQL_FORMS = {
     content.similar_books: content_sql.MOST_SIMILAR_PROFILES,
     content.similar_books_lookup: content_sql.PROFILES_LIKE_DELIVERED_BOOKS,
     content.content_recs: content_sql.LISTS_BY_CONTENT,
+    content.cold_book_audience: content_sql.FIRST_READERS_OF_COLD_BOOKS,
     item_based.book_cosine: item_based_sql.COSINE_PAIRS,
     item_based.book_pearson: item_based_sql.PEARSON_PAIRS,
+    item_based.book_pair_similarity: item_based_sql.SIMILARITY_TO_FIRST_LISTED_BOOKS,
     item_based.cf_neighbours: item_based_sql.NEAREST_BOOKS_WITH_TITLES,
     item_based.cf_predict: item_based_sql.COSINE_PREDICTIONS,
     item_based.cf_predict_pearson: item_based_sql.PEARSON_PREDICTIONS,
@@ -94,6 +103,7 @@ SQL_FORMS = {
     streams.stream_book_popularity: streams_sql.CURRENT_BOOK_FIGURES,
     streams.stream_user_features: streams_sql.CURRENT_READER_FEATURES,
     streams.stream_daily_ratings: streams_sql.DAILY_FIGURES,
+    streams.stream_reader_sessions: history_sql.HALF_HOUR_SESSIONS,
     streams.stream_list_hits: streams_sql.LIST_HITS_IN_DELIVERY,
     streams.stream_unseen_lists: streams_sql.LISTS_WITHOUT_DELIVERED_BOOKS,
 }
