@@ -108,6 +108,10 @@ class HashedScorer:
         return sigmoid(self.bias + features.times(weights))
 
 
+# The scorer that gives every text probability 0.
+NEVER = HashedScorer(-np.inf, np.empty(0, np.int64), np.empty(0))
+
+
 def _features_of_words(distinct: pa.Array) -> list[np.ndarray]:
     """For each kind of feature its number for every word; -1 where a word has none."""
 

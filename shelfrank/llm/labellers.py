@@ -19,6 +19,16 @@ STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish")
 # Starting points for the abuse rules. The scorer learns further words from the documents that they mark.
 NAME_CALLING = ("bastard", "clown", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "scum")
 CONTEMPT = ("brainless", "disgusting", "filthy", "pathetic", "stupid", "trash", "vile", "worthless")
+THREATS = ("choke", "kill", "lynch", "punch", "slap", "stab", "strangle")
+SWEARING = ("asshole", "bitch", "crap", "damn", "fuck", "fucking", "shit")
+ADDRESS = ("you", "you're", "your", "yourself")
+WORD_LISTS = {
+    "name_calling": NAME_CALLING,
+    "contempt": CONTEMPT,
+    "threats": THREATS,
+    "swearing": SWEARING,
+    "address": ADDRESS,
+}
 
 # Kinds of words, by a pattern that the word contains.
 WORD_KINDS = {
@@ -34,13 +44,16 @@ WORD_KINDS = {
 def with_signals(docs: DataFrame, text: str = "text", languages: Iterable[str] = STOP_WORD_LANGUAGES) -> DataFrame:
     """Add ``n_words`` and the share of words of each kind.
 
-    The kinds are those of ``WORD_KINDS``, ``stop`` words in lower case, ``name_calling``, ``contempt``, ``echoed``
-    (equal to the word before) and ``recycled`` (starting three words that the text has had before).
+    The kinds are those of ``WORD_KINDS`` and ``WORD_LISTS``, ``stop`` words in lower case, those that are only
+    ``english``, ``echoed`` (equal to the word before) and ``recycled`` (starting three words that the text has had before).
     """
-    stop_words = sorted({word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)})
-    patterns = WORD_KINDS | {"name_calling": _any_of(NAME_CALLING), "contempt": _any_of(CONTEMPT)}
-    shares = ", ".join(f"{kind} double" for kind in (*patterns, "stop", "echoed", "recycled"))
-    return annotate(docs, partial(_signals, patterns, stop_words), f"n_words bigint, {shares}", text)
+    by_language = {language: set(StopWordsRemover.loadDefaultStopWords(language)) for language in languages}
+    foreign = set().union(*(words for language, words in by_language.items() if language != "english"))
+    english = by_language.get("english", set())
+    word_sets = {"stop": sorted(english | foreign), "english": sorted(english - foreign)}
+    patterns = WORD_KINDS | {kind: _any_of(words) for kind, words in WORD_LISTS.items()}
+    shares = ", ".join(f"{kind} double" for kind in (*patterns, *word_sets, "echoed", "recycled"))
+    return annotate(docs, partial(_signals, patterns, word_sets), f"n_words bigint, {shares}", text)
 
 
 def vote(yes: Column | bool = False, no: Column | bool = False) -> Column:
@@ -67,13 +80,25 @@ def junk_labellers() -> dict[str, Column]:
 
 
 def abuse_labellers() -> dict[str, Column]:
-    """Overlapping rules on whether a text insults. They know English only, so they never vouch for a text."""
-    insults = F.col("name_calling") + F.col("contempt")
+    """Overlapping rules on whether a text insults. Each looks at signs of its own, so they can contradict each other.
+
+    They know English only, and so vouch only for English texts that are long enough to show their signs.
+    """
+    share = F.col
+    insults = share("name_calling") + share("contempt")
     is_repeated = insults * F.col("n_words") > 1.5
+    may_vouch = (share("english") > 0.08) & (F.col("n_words") >= 60)
+
+    def by_word_list(kind: str) -> Column:
+        return vote(yes=is_repeated & (share(kind) > 0.005), no=may_vouch & (share(kind) == 0))
+
     return {
-        "name_calling": vote(yes=is_repeated & (F.col("name_calling") > 0.005)),
-        "contempt": vote(yes=is_repeated & (F.col("contempt") > 0.005)),
-        "dense_insults": vote(yes=is_repeated & (insults > 0.01)),
+        "name_calling": by_word_list("name_calling"),
+        "contempt": by_word_list("contempt"),
+        "dense_insults": vote(yes=is_repeated & (insults > 0.01), no=may_vouch & (insults < 0.002)),
+        "swearing": vote(yes=share("swearing") > 0.01),
+        "threats": vote(yes=(share("threats") > 0.005) & (share("address") > 0.02)),
+        "shouting_at_someone": vote(yes=(share("shouted") > 0.1) & (share("address") > 0.05)),
     }
 
 
@@ -81,11 +106,11 @@ def _any_of(words: Iterable[str]) -> str:
     return rf"(?i)^\P{{L}}*(?:{'|'.join(map(re.escape, words))})s?\P{{L}}*$"
 
 
-def _signals(patterns: dict[str, str], stop_words: list[str], texts: pa.Array) -> Columns:
+def _signals(patterns: dict[str, str], word_sets: dict[str, list[str]], texts: pa.Array) -> Columns:
     words = Words(texts, AT_WHITESPACE)
     distinct, which = words.dictionary
     kinds = {kind: pc.match_substring_regex(distinct, pattern) for kind, pattern in patterns.items()}
-    kinds["stop"] = pc.is_in(distinct, pa.array(stop_words, pa.string()))
+    kinds |= {kind: pc.is_in(distinct, pa.array(members, pa.string())) for kind, members in word_sets.items()}
     owners = {kind: words.owner[flags.to_numpy(zero_copy_only=False)[which]] for kind, flags in kinds.items()}
     owners["echoed"] = words.owner[words.echoes()]
     owners["recycled"] = _owners_of_recycled_phrases(words)

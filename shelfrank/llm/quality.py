@@ -4,6 +4,7 @@ Rules of thumb vote on every document. A ``LabelModel`` per flaw learns from the
 and its posterior probabilities are the targets of a ``HashedScorer``, which then judges documents by their words alone.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import as_lists, flat, lengths
-from shelfrank.llm.hashed_scorer import FEATURE_BITS, Features, HashedScorer, hashed_features
-from shelfrank.llm.label_model import LabelModel
+from shelfrank.llm.hashed_scorer import FEATURE_BITS, NEVER, Features, HashedScorer, hashed_features
+from shelfrank.llm.label_model import LabelModel, logit
 from shelfrank.llm.labellers import with_signals
 from shelfrank.llm.rows import Columns, annotate
+from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import broadcast_if_few, parallelism
 from shelfrank.sources.scratch import ScratchArea
 
@@ -58,11 +60,13 @@ class QualityClassifier:
         """Estimate the labellers' accuracies from the votes on all documents, and train a scorer for each flaw.
 
         The scorers are trained on a sample of distinct, whole texts: at most ``max_training_docs``, with at most
-        ``max_training_bytes`` together and a sixteenth of that each. It is drawn by hash, from the texts with votes on
-        the most flaws first. ``annotations`` gives labellers further columns for some ids.
+        ``max_training_bytes`` together and a sixteenth of that each. Texts fall into strata by whether the votes
+        find each flaw, deny it or are silent. Every stratum gets an equal share, drawn by hash and weighted back to
+        its size. ``annotations`` gives labellers further columns for some ids.
 
         Texts without words take no part. Every other row votes, once for each annotation that it has, also if it is
-        repeated or has no id. A flaw on which nothing votes is never found. Other columns are ignored.
+        repeated or has no id. A flaw is never found unless there are examples both with and without it, so an
+        empty table gives a classifier that keeps every text with words. Other columns are ignored.
         """
         content, votes = F.col(text).cast("string"), [f"votes_{i}" for i in range(len(flaws))]
         texts = docs.select(F.col(id_column).alias("id"), content.alias("text"))
@@ -76,24 +80,29 @@ class QualityClassifier:
             ballots = scratch.materialize(signals.select("draw", "size", *cast).toDF("draw", "size", *votes))
             # A row per combination of votes, so its size depends on the labellers and not on the corpus.
             patterns = ballots.groupBy(votes).count().toArrow()
-            sample = _draw_sample(ballots, votes, max_training_docs, max_training_bytes)
+            models = {
+                column: LabelModel.fit(_as_matrix(patterns[column], flaw), patterns["count"].to_numpy())
+                for column, flaw in zip(votes, flaws.values())
+            }
+            sample = _draw_sample(ballots, models, max_training_docs, max_training_bytes, scratch)
         features = _sample_features(texts.drop("id"), sample)
 
         accuracies, scorers = {}, {}
-        for column, (name, flaw) in zip(votes, flaws.items()):
-            counted, sampled = (flat(rows[column]).reshape(-1, len(flaw.labellers)) for rows in (patterns, sample))
-            model = LabelModel.fit(counted, patterns["count"].to_numpy())
+        for (column, model), (name, flaw) in zip(models.items(), flaws.items()):
             accuracies[name] = dict(zip(flaw.labellers, model.accuracies.tolist()))
-            has_vote = sampled.any(axis=1)
-            importance = np.where(has_vote, 1.0, flaw.silence_weight)
-            scorers[name] = HashedScorer.fit(features, has_vote * model.posterior(sampled), importance)
+            sampled = _as_matrix(sample[column], flaw)
+            targets = sampled.any(axis=1) * model.posterior(sampled)
+            trust = np.where(sampled.any(axis=1), 1.0, flaw.silence_weight)
+            importance = _importance(targets > 0.5, trust, sample["stands_for"].to_numpy())
+            scorers[name] = NEVER if importance is None else HashedScorer.fit(features, targets, importance)
         return cls(accuracies, scorers)
 
     def classify(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """Add the probability of each flaw as ``<flaw>_score``, and ``keep``, replacing columns of those names.
 
         A document is kept if it has words and no score is above ``threshold``. So null, empty and blank texts are
-        rejected. Every row is scored on its whole text alone, without a shuffle, and keeps its other columns.
+        rejected. Every row, repeated or not, is scored on its whole text alone, however long, without a
+        shuffle, and keeps its other columns.
         """
         names = [f"{flaw}_score" for flaw in self.scorers]
         scorers = dict(zip(names, self.scorers.values()))
@@ -106,13 +115,45 @@ def _has_words(text: Column) -> Column:
     return F.coalesce(F.ltrim(text, F.lit(" \t\n\v\f\r")) != "", F.lit(False))
 
 
-def _draw_sample(ballots: DataFrame, votes: list[str], max_docs: int, max_bytes: int) -> pa.Table:
-    """The ``draw`` and the votes of the training texts, in order of draw."""
-    n_silent = sum(F.forall(name, lambda one: one == 0).cast("int") for name in votes)
-    best_ballot = F.min(F.struct(n_silent.alias("n_silent"), "size", *votes)).alias("ballot")
-    distinct = ballots.where(F.col("size") <= max_bytes // 16).groupBy("draw").agg(best_ballot)
-    drawn = distinct.select("draw", "ballot.*").orderBy("n_silent", "draw").limit(max_docs).toArrow()
-    return drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= max_bytes).sort_by("draw")
+def _as_matrix(votes: pa.ChunkedArray, flaw: Flaw) -> np.ndarray:
+    return flat(votes).reshape(-1, len(flaw.labellers))
+
+
+def _leaning(votes: str, model: LabelModel) -> Column:
+    """1 if the votes make the flaw likelier than not, -1 if they do not, and 0 if there are none."""
+    terms = (F.col(votes)[i] * weight for i, weight in enumerate(logit(model.accuracies).tolist()))
+    is_likely = sum(terms, F.lit(float(logit(model.base_rate)))) > 0
+    return F.when(F.forall(votes, lambda one: one == 0), 0).when(is_likely, 1).otherwise(-1)
+
+
+def _draw_sample(
+    ballots: DataFrame, models: dict[str, LabelModel], max_docs: int, max_bytes: int, scratch: ScratchArea
+) -> pa.Table:
+    """The training texts in order of ``draw``, with their votes and the number of texts that each ``stands_for``."""
+    stratum = sum(3**i * _leaning(votes, model) for i, (votes, model) in enumerate(models.items()))
+    n_votes = sum(F.size(F.array_remove(votes, F.lit(0).cast("tinyint"))) for votes in models)
+    fullest_ballot = F.max(F.struct(n_votes, stratum.alias("stratum"), "size", *models)).alias("ballot")
+    distinct = ballots.where(F.col("size") <= max_bytes // 16).groupBy("draw").agg(fullest_ballot)
+    distinct = scratch.materialize(distinct.select("draw", "ballot.*"))
+    # The strata take turns, so what a small one leaves of its share goes to the others.
+    drawn = top_k(distinct, ["stratum"], ["draw"], max_docs).orderBy("rank", "draw").limit(max_docs).toArrow()
+    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= max_bytes).sort_by("draw")
+    n_texts, strata = dict(distinct.groupBy("stratum").count().collect()), drawn["stratum"].to_pylist()
+    n_drawn = Counter(strata)
+    return drawn.append_column("stands_for", pa.array([n_texts[one] / n_drawn[one] for one in strata], pa.float64()))
+
+
+def _importance(is_flawed: np.ndarray, trust: np.ndarray, stands_for: np.ndarray) -> np.ndarray | None:
+    """The weight of each example, adding up to their ``trust``; None unless there are flawed and sound ones.
+
+    Flawed texts get half of the weight at most. However many there are, a text is then rejected only for what it holds.
+    """
+    weights = trust * stands_for
+    flawed, sound = weights[is_flawed].sum(), weights[~is_flawed].sum()
+    if not (flawed and sound):
+        return None
+    weights = np.where(is_flawed, min(1, sound / flawed), 1) * weights
+    return weights * trust.sum() / weights.sum()
 
 
 def _sample_features(texts: DataFrame, sample: pa.Table) -> Features:

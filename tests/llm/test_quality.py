@@ -1,11 +1,15 @@
 """The label model and the classifier, by accuracy on what they have not seen. The odd texts are made up."""
 
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
+from shelfrank.llm.hashed_scorer import NEVER, Features, HashedScorer
 from shelfrank.llm.label_model import LabelModel
-from shelfrank.llm.labellers import junk_labellers, with_signals
+from shelfrank.llm.labellers import abuse_labellers, junk_labellers, vote, with_signals
 from shelfrank.llm.quality import Flaw, QualityClassifier
 from shelfrank.sources.literals import literal_table
 from tests.llm.building import ODD_TEXTS, as_tuples, documents, stored_rows, with_clashes
@@ -75,3 +79,57 @@ def test_query_scores_every_document(spark, medium_dir):
     assert sorted(scores.index) == sorted(doc_id for (doc_id,) in stored_rows(medium_dir, "documents", "doc_id"))
     ids, quality = zip(*stored_rows(medium_dir, "labels", "doc_id", "quality"))
     assert np.mean((scores.junk_score[list(ids)] <= 0.5) == np.array(quality)) > 0.98
+
+
+@pytest.mark.parametrize("n_labels", [0, 200])
+def test_clean_documents_stay_when_flagged_ones_are_ten_times_the_sample(labelled, n_labels):
+    docs, labels = labelled
+    is_flagged = F.col("text").rlike(r"(?s)\b(idiot|moron)\b.*\b(stupid|trash)\b")
+    copies = docs.where(is_flagged).selectExpr("text", "explode(sequence(1, 50)) as n")
+    flooded = docs.select("doc_id", "text").union(copies.selectExpr("null", "concat(text, ' ', n)"))
+    fitted = queries.fit_quality_classifier(flooded, labels.orderBy("doc_id").limit(n_labels), max_training_docs=1000)
+    judged = fitted.classify(docs).withColumn("flagged", is_flagged).drop("text").join(labels, "doc_id").toPandas()
+    assert copies.count() > 10_000
+    assert judged[(judged.quality == 1) & (judged.toxic == 0)].keep.mean() > 0.97
+    assert judged[judged.flagged].keep.mean() < 0.05
+
+
+def test_examples_of_one_kind_reject_nothing_and_a_score_at_the_threshold_stays(spark):
+    docs = documents(spark, [(i, f"text number {i}") for i in range(30)])
+    assert QualityClassifier.fit(docs, {"any": Flaw({"always": vote(yes=True)})}).classify(docs).where("keep").count() == 30
+    undecided = QualityClassifier({}, {"any": HashedScorer(0.0, NEVER.columns, NEVER.weights)})
+    assert undecided.classify(docs).select("any_score", "keep").distinct().collect() == [(0.5, True)]
+
+
+def test_abuse_labellers_can_contradict_each_other(spark):
+    text = "and then the idiot said that the clown had left with all of the others " * 6
+    votes = with_signals(documents(spark, [(1, text)])).select(*(one.alias(name) for name, one in abuse_labellers().items()))
+    assert votes.select("name_calling", "contempt", "swearing").first() == (1, -1, 0)
+
+
+def test_the_label_model_matches_expectation_maximisation_by_loops():
+    rng = np.random.default_rng(1)
+    rows = (rng.choice([1, -1], (300, 1)) * rng.choice([1, 1, 1, -1, 0], (300, 3))).tolist()
+    voted, rate, accuracies = [row for row in rows if any(row)], 0.5, [0.9] * 3
+
+    def likelihood(row, label):
+        return math.prod(right if one == label else 1 - right for one, right in zip(row, accuracies) if one)
+
+    for _ in range(500):
+        beliefs = [1 / (1 + (1 - rate) * likelihood(row, -1) / (rate * likelihood(row, 1))) for row in voted]
+        right = [[p if row[i] > 0 else 1 - p for row, p in zip(voted, beliefs) if row[i]] for i in range(3)]
+        rate, accuracies = (sum(beliefs) + 1) / (len(voted) + 2), [(sum(own) + 9) / (len(own) + 10) for own in right]
+    model = LabelModel.fit(np.array(rows), np.ones(300))
+    np.testing.assert_allclose([model.base_rate, *model.accuracies], [rate, *accuracies], atol=1e-6)
+
+
+def test_the_scorer_matches_dense_logistic_regression():
+    rng = np.random.default_rng(2)
+    dense, importance = rng.random((3000, 3)) * (rng.random((3000, 3)) < 0.5), rng.random(3000) + 0.5
+    targets = (1 / (1 + np.exp(1 - dense @ [3, -3, 2])) + rng.normal(0, 0.05, 3000)).clip(0, 1)
+    design, weights = np.column_stack([np.ones(3000), dense]), np.zeros(4)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-design @ weights))
+        weights -= np.linalg.solve(design.T * (importance * p * (1 - p)) @ design, design.T @ (importance * (p - targets)))
+    features = Features(3000, *np.nonzero(dense), dense[dense != 0])
+    np.testing.assert_allclose(HashedScorer.fit(features, targets, importance).probabilities(features), p, atol=2e-3)
