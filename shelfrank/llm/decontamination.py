@@ -2,34 +2,39 @@
 
 Of the k-grams inside each window of words only the one with the smallest hash is kept as a fingerprint
 (Schleimer, Wilkerson and Aiken, 2003). Equal windows choose the same k-gram, so joining the fingerprints
-of documents and benchmark items meets every shared window. Each hit is then extended word by word, which
-makes the result exact whatever the hashes do.
+of documents and benchmark items meets every shared window. A hit is extended to the whole windows that chose it, whose
+words are compared in the same join. That makes the result exact whatever the hashes do.
+
+A window is compared once per document, however often it occurs there and however many items share it. Its positions
+and its items are gathered separately, so their product never arises.
 
 Most documents share nothing with a benchmark. A sieve of its fingerprints shows that where they are read, so
 only the few suspects go through the joins and the corpus as a whole is never shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import as_lists, ranges
+from shelfrank import limits
+from shelfrank.functions.arrays import flat, lengths, ranges
 from shelfrank.llm.rows import Columns, annotate, attach, row_key, slabs, spare_name
-from shelfrank.llm.words import AT_PUNCTUATION_FOLDED, SPANS_TYPE, Words
+from shelfrank.llm.sieve import Sieve
+from shelfrank.llm.words import AT_PUNCTUATION_FOLDED, SPANS_TYPE, Words, scramble
+from shelfrank.operators.partitioning import ROWS_PER_TASK, hot_groups, n_pieces, salted_join
 from shelfrank.sources.scratch import materialize
 
-# The sieve is a blocked Bloom filter, 8 MB for a benchmark of any size. The low bits of a fingerprint choose a
-# 64-bit cell, and its six bits from each of these positions choose a bit there.
-SIEVE_CELLS, _SIEVE_SHIFTS = 2**20, (20, 26, 32)
+# The sieve takes 8 MB at most, for a benchmark of any size.
+SIEVE_CELLS = 2**20
 
-_CANDIDATES = "array<struct<position: bigint, fingerprint: bigint>>"
-_ITEM_FINGERPRINTS = "fingerprint bigint, item_id string, window bigint, gram bigint, lead bigint, context binary"
-_FINDINGS = f"n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>"
+_CANDIDATES = "array<struct<fingerprint: bigint, size: bigint, words: binary, positions: array<bigint>>>"
+_ITEM_WINDOWS = "fingerprint bigint, sized_fingerprint bigint, size bigint, words binary, item_id string"
 
 
 def find_contamination(
@@ -49,27 +54,28 @@ def find_contamination(
     Adds ``n_words``, ``n_hit``, ``hit_spans``, the sorted ``item_ids`` as strings, and ``contaminated``: at
     least one word and ``min_percent`` of all are hit. They replace columns of those names. Every row comes
     back and is judged by its own text, whatever its id; a null text has no words. Items without words match
-    nothing, a repeated item is listed once, and one without an id hits words but is not listed.
+    nothing, a repeated item is listed once, and one without an id hits words but is not listed. A long text is
+    searched whole, in one task. An empty table gives no rows, and an empty benchmark no hits.
     """
     if min(window, gram) < 1:
         raise ValueError("window and gram must be at least 1")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items = materialize(items.mapInArrow(partial(_item_fingerprints, window, gram), _ITEM_FINGERPRINTS).distinct())
-    # The smallest k-gram of a window is also that of a shorter one inside it, so the shortest serves for all.
-    shortest_windows = dict(items.groupBy("gram").agg(F.min("window")).collect())
+    windows, listings = _index_items(items.mapInArrow(partial(_item_windows, window, gram), _ITEM_WINDOWS))
+    sizes = sorted(size for (size,) in windows.select("size").distinct().collect())
+    fingerprints = windows.select(F.explode(F.array("fingerprint", "sized_fingerprint")).alias("hash"))
 
     key, name = row_key(id_column, text), spare_name()
-    sift = partial(_sift, name, shortest_windows, _sieve(items))
+    sift = partial(_sift, name, sizes, gram, Sieve.of(fingerprints, "hash", SIEVE_CELLS))
     sifted, is_suspect = annotate(docs, sift, f"n_words bigint, {name} {_CANDIDATES}", text), F.size(name) > 0
     suspects = materialize(sifted.where(is_suspect))
-    candidates = suspects.select(key.alias("key"), F.inline(name))
-    hit = F.struct("position", "item_id", "window", "lead", "context")
-    hits = materialize(candidates.join(items, "fingerprint").groupBy("key").agg(F.collect_set(hit).alias("hits")))
-    extended = annotate(attach(suspects.drop(name), key, hits, name), _extend_hits, _FINDINGS, text, F.col(name))
+    shared = suspects.select(key.alias("key"), F.inline(name)).join(windows, ["fingerprint", "size", "words"])
+    marked = attach(suspects.drop(name), key, _findings(shared, listings), name)
+    marked = annotate(marked, _cover, f"n_hit bigint, hit_spans {SPANS_TYPE}", text, F.col(name)["occurrences"])
+    marked = marked.withColumn("item_ids", F.coalesce(F.col(name)["item_ids"], F.array())).drop(name)
 
     # Sifting the other documents again is cheaper than storing them.
     nothing = {"n_hit": F.lit(0), "hit_spans": F.array(), "item_ids": F.array()}
-    found = extended.drop(name).union(sifted.where(~is_suspect).drop(name).withColumns(nothing))
+    found = marked.union(sifted.where(~is_suspect).drop(name).withColumns(nothing))
     n_hit = F.col("n_hit")
     return found.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
 
@@ -85,82 +91,86 @@ def winnow(hashes: np.ndarray, window_starts: np.ndarray, n_grams: int) -> np.nd
     return np.flatnonzero(chosen)
 
 
-def _item_fingerprints(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint with its context: the words of all windows around it, ``lead`` of them before it."""
+def _index_items(item_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows, each with a digest of the set of its items as ``listing``, and each listing's items."""
+    item_windows, window = materialize(item_windows.distinct()), item_windows.drop("item_id").columns
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")))
+    windows = materialize(item_windows.groupBy(*window).agg(digest.alias("listing")))
+    return windows, materialize(item_windows.join(windows, window).select("listing", "item_id").distinct())
+
+
+def _findings(shared: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each document's key, the ``occurrences`` of the windows that it shares and their ``item_ids``."""
+    occurrences = F.collect_set(F.struct("size", "positions")).alias("occurrences")
+    hits = materialize(shared.groupBy("key").agg(occurrences, F.collect_set("listing").alias("listings")))
+    wanted = hits.select("key", F.explode("listings").alias("listing"))
+    most_items = listings.groupBy("listing").count().agg(F.max("count")).first()[0] or 1
+    hot = hot_groups(wanted, ["listing"], min(limits.GROUP_ROWS.of(hits), n_pieces(ROWS_PER_TASK, most_items)))
+    named = salted_join(wanted, listings, "listing", hot, deal_by="key").groupBy("key")
+    item_ids = named.agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    return hits.join(item_ids.hint("merge"), "key").select("key", F.struct("occurrences", "item_ids"))
+
+
+def _fingerprints(hashes: np.ndarray, window_starts: np.ndarray, n_grams: int) -> np.ndarray:
+    """The smallest hash of each window."""
+    return np.minimum.reduce([hashes[window_starts + shift] for shift in range(n_grams)])
+
+
+def _sized(fingerprints: np.ndarray, size: int) -> np.ndarray:
+    return scramble(fingerprints + np.uint64(size)).view(np.int64)
+
+
+def _item_windows(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in (batch[some] for batch in batches for some in slabs(batch["text"])):
         words = Words(items["text"], AT_PUNCTUATION_FOLDED)
         own_window = np.minimum(words.counts, window)
         for size in np.unique(own_window[own_window > 0]).tolist():
             k = min(gram, size)
-            hashes = words.rolling_hashes(k)
-            window_starts = ranges(words.bounds[:-1], np.where(own_window == size, words.counts - size + 1, 0))
-            chosen = winnow(hashes, window_starts, size - k + 1)
-            owner = words.owner[chosen]
-            first = np.maximum(chosen + k - size, words.bounds[owner])
-            stop = np.minimum(chosen + size, words.bounds[owner + 1])
+            first = ranges(words.bounds[:-1], np.where(own_window == size, words.counts - size + 1, 0))
+            fingerprints = _fingerprints(words.rolling_hashes(k), first, size - k + 1)
             yield pa.record_batch(
                 {
-                    "fingerprint": hashes[chosen].view(np.int64),
-                    "item_id": items["item_id"].take(owner),
-                    "window": np.full(len(chosen), size),
-                    "gram": np.full(len(chosen), k),
-                    "lead": chosen - first,
-                    "context": list(words.phrases(first, stop - first)),
+                    "fingerprint": fingerprints.view(np.int64),
+                    "sized_fingerprint": _sized(fingerprints, size),
+                    "size": np.full(len(first), size),
+                    "words": list(words.phrases(first, size)),
+                    "item_id": items["item_id"].take(words.owner[first]),
                 }
             )
 
 
-def _sieve(items: DataFrame) -> Broadcast:
-    """A bit set of fixed size in which every fingerprint of the benchmark has its bits set."""
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in _SIEVE_SHIFTS))
-    cells = items.groupBy(F.pmod("fingerprint", F.lit(SIEVE_CELLS))).agg(F.bit_or(mask)).toArrow()
-    sieve = np.zeros(SIEVE_CELLS, np.int64)
-    sieve[cells[0].to_numpy()] = cells[1].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(sieve)
-
-
-def _is_in_sieve(fingerprints: np.ndarray, sieve: np.ndarray) -> np.ndarray:
-    mask = np.bitwise_or.reduce([1 << (fingerprints >> shift & 63) for shift in _SIEVE_SHIFTS])
-    return sieve[fingerprints % len(sieve)] & mask == mask
-
-
-def _sift(name: str, windows: dict[int, int], sieve: Broadcast, texts: pa.Array) -> Columns:
-    """Each text's ``n_words`` and, as column ``name``, those of its fingerprints that the benchmark may have."""
-    words, found = Words(texts, AT_PUNCTUATION_FOLDED), [np.empty((2, 0), np.int64)]
-    for gram, window in windows.items():
-        hashes = words.rolling_hashes(gram)
-        chosen = winnow(hashes, words.phrase_starts(window), window - gram + 1)
-        fingerprints = hashes[chosen].view(np.int64)
-        found.append(np.stack([chosen, fingerprints])[:, _is_in_sieve(fingerprints, sieve.value)])
-    found = np.hstack(found)
-    chosen, fingerprints = found[:, np.argsort(found[0])]
-    owner = words.owner[chosen]
-    candidates = pa.StructArray.from_arrays([chosen - words.bounds[owner], fingerprints], ["position", "fingerprint"])
-    return {"n_words": words.counts, name: as_lists(candidates, np.bincount(owner, minlength=len(texts)))}
-
-
-def _extend_hits(texts: pa.Array, hits: pa.Array) -> Columns:
+def _sift(name: str, sizes: list[int], gram: int, sieve: Sieve, texts: pa.Array) -> Columns:
+    """Each text's ``n_words`` and, as column ``name``, its distinct windows whose fingerprint the benchmark may have."""
+    words = Words(texts, AT_PUNCTUATION_FOLDED)
+    candidates = [defaultdict(list) for _ in words.texts]
+    for k in {min(gram, size) for size in sizes}:
+        hashes, own_sizes = words.rolling_hashes(k), [size for size in sizes if min(gram, size) == k]
+        # The smallest k-gram of a window is also that of a shorter one inside it, so the shortest serves for all.
+        chosen = winnow(hashes, words.phrase_starts(own_sizes[0]), own_sizes[0] - k + 1)
+        hits = chosen[sieve.may_hold(hashes[chosen].view(np.int64))]
+        for size in own_sizes:
+            first, fingerprints = _extend(words, hashes, hits[sieve.may_hold(_sized(hashes[hits], size))], size, k)
+            owner = words.owner[first]
+            places = owner.tolist(), (first - words.bounds[owner]).tolist()
+            for row, position, fingerprint, phrase in zip(*places, fingerprints.tolist(), words.phrases(first, size)):
+                candidates[row][fingerprint, size, phrase].append(position)
+    return {"n_words": words.counts, name: [[(*window, at) for window, at in own.items()] for own in candidates]}
+
+
+def _extend(words: Words, hashes: np.ndarray, hits: np.ndarray, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and fingerprints of the windows of ``size`` words in which one of the hits is the smallest k-gram."""
+    owner = words.owner[hits]
+    earliest = np.maximum(hits + k - size, words.bounds[owner])
+    counts = np.maximum(np.minimum(hits, words.bounds[owner + 1] - size) - earliest + 1, 0)
+    around = ranges(earliest, counts)
+    first = np.unique(around[_fingerprints(hashes, around, size - k + 1) == np.repeat(hashes[hits], counts)])
+    return first, _fingerprints(hashes, first, size - k + 1).view(np.int64)
+
+
+def _cover(texts: pa.Array, occurrences: pa.Array) -> Columns:
     words = Words(texts, AT_PUNCTUATION_FOLDED)
-    matches, item_ids = [], [set() for _ in words.texts]
-    suspects = np.flatnonzero(hits.is_valid().to_numpy(zero_copy_only=False))
-    for row, joined in zip(suspects, words.phrases(words.bounds[suspects], words.counts[suspects])):
-        own = joined.split(b" ")
-        for hit in hits[row].as_py():
-            first, stop = _shared_run(own, hit["position"], hit["context"].split(b" "), hit["lead"])
-            if stop - first >= hit["window"]:
-                matches.append((words.bounds[row] + first, words.bounds[row] + stop))
-                item_ids[row].add(hit["item_id"])
-    spans, n_hit = words.spans(*words.merge(*np.array(matches, np.int64).reshape(-1, 2).T))
-    listed = [sorted(ids - {None}) for ids in item_ids]
-    return {"n_hit": n_hit, "hit_spans": spans, "item_ids": listed}
-
-
-def _shared_run(own: list[bytes], position: int, context: list[bytes], lead: int) -> tuple[int, int]:
-    """The longest range of ``own`` around ``position`` that equals the context around its word ``lead``."""
-    origin = position - lead
-    first = stop = position
-    while first > max(0, origin) and own[first - 1] == context[first - 1 - origin]:
-        first -= 1
-    while stop < min(len(own), origin + len(context)) and own[stop] == context[stop - origin]:
-        stop += 1
-    return first, stop
+    sizes, positions = pc.list_flatten(occurrences).flatten()
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(occurrences).fill_null(0))
+    first = np.repeat(words.bounds[owner], lengths(positions)) + flat(positions)
+    spans, n_hit = words.spans(*words.merge(first, first + np.repeat(sizes.to_numpy(), lengths(positions))))
+    return {"n_hit": n_hit, "hit_spans": spans}

@@ -12,9 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A cell of eight bytes serves this many hashes, until the sieve has grown to its greatest size of 32 MB.
-HASHES_PER_CELL = 1
-MIN_CELLS, MAX_CELLS = 2**16, 2**22
+# There are a few cells of eight bytes for every hash, until the sieve has grown to its greatest size of 32 MB.
+CELLS_PER_HASH, MAX_CELLS = 2, 2**22
 
 _SHIFTS = (40, 46, 52)
 
@@ -25,9 +24,9 @@ class Sieve(NamedTuple):
     cells: Broadcast
 
     @classmethod
-    def of(cls, rows: DataFrame, hashed: Column | str) -> "Sieve":
-        """The sieve of a column of well-mixed 64-bit hashes. ``rows`` are read twice."""
-        n_cells = min(max(MIN_CELLS, 1 << (rows.count() // HASHES_PER_CELL).bit_length()), MAX_CELLS)
+    def of(cls, rows: DataFrame, hashed: Column | str, max_cells: int = MAX_CELLS) -> "Sieve":
+        """The sieve of a column of well-mixed 64-bit hashes. ``rows`` are read twice, and ``max_cells`` is a power of two."""
+        n_cells = min(1 << (CELLS_PER_HASH * rows.count()).bit_length(), max_cells)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _SHIFTS))
         filled = rows.select(hashed).toDF("hash").groupBy(F.pmod("hash", F.lit(n_cells))).agg(F.bit_or(bits)).toArrow()
         cells = np.zeros(n_cells, np.int64)

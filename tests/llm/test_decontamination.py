@@ -81,6 +81,30 @@ def test_only_suspects_are_joined_and_the_sieve_changes_no_result(spark, monkeyp
     assert joined == [n_joined]
 
 
+def test_an_instruction_shared_by_many_items_and_repeated_in_a_text_is_compared_once(spark, monkeypatch):
+    findings, n_shared = decontamination._findings, []
+
+    def counting_findings(shared, listings):
+        n_shared.append(shared.count())
+        return findings(shared, listings)
+
+    monkeypatch.setattr(decontamination, "_findings", counting_findings)
+    instruction = " ".join(f"step{i}" for i in range(20))
+    items = [(i, f"{instruction} question{i} of the test") for i in range(5000)]
+    page = " ".join(f"{instruction} question{i} leaked" for i in range(500))
+    found = find_contamination(documents(spark, [(1, page)]), benchmark(spark, items)).first()
+    assert (found.n_hit, len(found.hit_spans), found.item_ids) == (21 * 500, 500, sorted(map(str, range(5000))))
+    assert n_shared == [8 + 500]
+
+
+def test_a_passage_in_most_documents_is_named_in_pieces(spark, tiny_limits):
+    items = [(i, f"the same question {i % 2}") for i in range(6)]
+    rows = [(i, f"{i} The same question {i % 3}.") for i in range(200)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    result = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert as_tuples(result) == in_order((doc_id, *overlap(text, items, 13)) for doc_id, text in rows)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     clean = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
