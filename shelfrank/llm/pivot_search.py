@@ -3,9 +3,14 @@
 Every vector's distances to a set of pivots are stored. By the triangle inequality a query is at least
 ``max |d(q, p) - d(x, p)|`` away from a candidate, and since ``2 q.x = |q|^2 + |x|^2 - d(q, x)^2`` that puts a
 ceiling on their score. Candidates are scored from the highest ceiling down, until none can reach the k-th best.
+
+The same holds for a whole cell, the vectors with one nearest pivot, by the ranges of their distances. A query searches
+its own cell first, and is then sent only to the cells whose ceiling reaches its k-th best so far.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +18,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import flat, lengths, rows_as_lists
+from shelfrank.functions.numeric import is_finite
+from shelfrank.operators.cells import Meetings, Visits, with_cells
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
+from shelfrank.operators.partitioning import n_pieces
 from shelfrank.sources.scratch import materialize
 
-# Vectors with a greater squared length could have a score that does not fit 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
-
 # Relative error allowed for in distances, which are stored in single precision.
 _ROUNDING = 2.0**-21
 
-_MATCHES = "query_id bigint, vec_id bigint, score bigint"
+# A score beyond 64 bits travels as the nearest one within, with the sign of its ``excess``.
+_MATCHES = "query_id bigint, vec_id bigint, score bigint, excess bigint"
+_LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null where that is not finite or does not fit 64 bits."""
+    """Each component times ``scale``, rounded down. They stay doubles, so no finite one is too large."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
 
     return F.transform(vector, whole)
 
 
+class CellRanges(NamedTuple):
+    """For each filled cell its number, its least and greatest distance to every pivot, and its greatest square."""
+
+    cells: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, n_pivots: int) -> "CellRanges":
+        """Measure a pivot table. The result has a row per pivot at most."""
+        extremes = (F.array(*(pick(F.col("distances")[i]) for i in range(n_pivots))) for pick in (F.min, F.max))
+        cells, *ranges, squares = table.groupBy("cell").agg(*extremes, F.max("square")).toArrow().columns
+        return cls(cells.to_numpy(), *(flat(one).reshape(-1, n_pivots) for one in ranges), squares.to_numpy())
+
+    def reachable(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and the cells, other than their own, in which a score may reach their ``bar``."""
+        distances = flat(queries["distances"]).reshape(len(queries), 1, -1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            gaps = np.maximum(self.nearest - distances, distances - self.farthest).max(axis=2)
+            reach = self.farthest.max(axis=1) + distances.max(axis=2)
+            ceilings = _ceilings(queries["square"].to_numpy()[:, None] + self.squares, gaps, reach)
+        is_other = queries["cell"].to_numpy()[:, None] != self.cells
+        rows, which = np.nonzero(is_other & (ceilings >= _bars(queries)[:, None]))
+        return rows, self.cells[which]
+
+
 @dataclass(frozen=True)
 class PivotIndex:
-    """Whole-number vectors (``id``, ``vector``) with their ``distances`` to the rows of ``pivots``."""
+    """Whole-number vectors (``id``, ``vector``) with their ``distances`` to the rows of ``pivots``, and their ``cell``."""
 
     table: DataFrame
     pivots: np.ndarray
+    ranges: CellRanges
 
     @classmethod
     def build(
@@ -49,14 +83,15 @@ class PivotIndex:
     ) -> "PivotIndex":
         """Index every usable row. Pivots are far-apart vectors among ``n_sampled``; they only affect the cost.
 
-        A row takes no part if its id or vector is null, the vector holds a null, or its squared length reaches
-        ``MAX_SQUARED_LENGTH``. Repeated rows count once. A shorter vector, even an empty one, continues with
-        zeros. Other columns are ignored.
+        Components are integers, or doubles without a fraction and of any size. A row takes no part if its id or vector
+        is null, or a component is null or not finite. Repeated rows count once. A shorter vector, even an empty one,
+        continues with zeros. Other columns are ignored, and an empty table gives an index that finds nothing.
         """
         usable = materialize(_usable(rows, id_column, vector))
-        sample = usable.orderBy(F.xxhash64("id"), "id").limit(n_sampled).toArrow()["vector"]
-        pivots = _far_apart(_matrix(sample).astype(np.float64), n_pivots)
-        return cls(materialize(_with_distances(usable, pivots)), pivots)
+        sample = _matrix(usable.orderBy(F.xxhash64("id"), "id").limit(n_sampled).toArrow()["vector"])
+        pivots = _far_apart(sample.clip(-(2**40), 2**40).astype(np.float64), n_pivots)
+        table = materialize(_with_distances(usable, pivots))
+        return cls(table, pivots, CellRanges.of(table, len(pivots)))
 
     def search(
         self,
@@ -70,98 +105,125 @@ class PivotIndex:
         """The ``k`` highest inner products of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Ties go to the smaller id, and a query with fewer candidates gets them all. Queries are usable by the rule of
-        ``build``; those with one id share one list. Every block of queries meets every block of the index, and a
-        block has about ``block_cells`` components.
+        ``build``; those with one id share one list. Scores are exact at any size, and the job fails if one that it has
+        to return does not fit 64 bits. A task holds about ``block_cells`` components of queries and of candidates.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = materialize(_with_distances(_usable(queries, id_column, vector), self.pivots))
-        n_parts = n_pieces(_n_cells(self.table), block_cells)
-        n_groups = max(n_pieces(_n_cells(asked), block_cells), n_pieces(parallelism(asked), n_parts))
-        tile = F.col("group") * n_parts + F.col("part")
-        sides = (
-            asked.withColumn("group", bucket("id", n_groups)).withColumn("part", each_of(n_parts)),
-            self.table.withColumn("part", bucket("id", n_parts)).withColumn("group", each_of(n_groups)),
-        )
-        left, right = (by_tile(side.withColumn("tile", tile), n_groups * n_parts) for side in sides)
-        tiles = left.cogroup(right)
-        matches = tiles.applyInArrow(lambda some, block: _search_tile(some, block, k, skip_own_id), _MATCHES)
-        ranked = top_k(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        width = self.table.union(asked).agg(F.max(F.size("vector"))).first()[0] or 0
+        block_size, in_own_cell = n_pieces(block_cells, max(width, len(self.pivots))), F.array("cell")
+
+        def visit(visitors: DataFrame) -> DataFrame:
+            visits = Visits(visitors, self.table.withColumn("cells", in_own_cell))
+            return visits.search(partial(_search_tile, k, skip_own_id), _MATCHES, block_size)
+
+        def best(matches: DataFrame) -> DataFrame:
+            return top_k(matches, ["query_id"], [F.desc("excess"), F.desc("score"), "vec_id"], k)
+
+        first = materialize(best(visit(asked.withColumns({"cells": in_own_cell, "bar": F.lit(-np.inf)}))))
+        bars = first.where(f"rank = {k:d} and excess >= 0").selectExpr("query_id as id", "double(score) as bar")
+        barred = materialize(asked.join(bars, "id", "left"))
+        further = visit(with_cells(barred, self.ranges.reachable, n_pieces(block_cells, len(self.pivots) ** 2)))
+        too_large = F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+        score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error(too_large))
+        return best(first.drop("rank").union(further)).select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class Block:
     """Rows of a pivot table as matrices. ``n_scored`` counts the inner products that searches have needed."""
 
     def __init__(self, rows: pa.Table, width: int, exact_type: type):
-        self.ids = rows["id"].to_numpy()
-        self.vectors = _matrix(rows["vector"], width).astype(exact_type)
-        self.squares = np.square(self.vectors, dtype=np.float64).sum(axis=1)
+        self.ids, self.squares, matrix = rows["id"].to_numpy(), rows["square"].to_numpy(), _matrix(rows["vector"], width)
+        self.vectors = np.frompyfunc(int, 1, 1)(matrix) if exact_type is object else matrix.astype(exact_type)
         self.distances = flat(rows["distances"]).reshape(len(rows), -1).T.copy()
-        self.n_scored = 0
+        self.n_scored, self._score_type = 0, object if exact_type is object else np.int64
         self._gaps, self._farthest = np.empty_like(self.distances), float(self.distances.max())
 
-    def best(self, queries: "Block", row: int, k: int, skip_own_id: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best of these vectors for one query."""
+    def best(
+        self, queries: "Block", row: int, k: int, skip_own_id: bool, bar: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best of these vectors for one query, as far as they reach ``bar``."""
         ceilings = self._ceilings(queries.distances[:, row], queries.squares[row])
         # The order is needed only between batches, which grow so that a long search takes few steps.
         batch_ends = [end for end in (2 * k * 4**step for step in range(16)) if end < len(ceilings)]
         order = np.argpartition(-ceilings, batch_ends or 0)
-        ids, scores, bar = np.empty(0, np.int64), np.empty(0, np.int64), -np.inf
+        ids, scores = np.empty(0, np.int64), np.empty(0, self._score_type)
         for batch in np.split(order, batch_ends):
-            batch = batch[ceilings[batch] >= bar]
+            batch = batch[ceilings[batch] >= _just_below(bar)]
             if not len(batch):
                 break
             if skip_own_id:
                 batch = batch[self.ids[batch] != queries.ids[row]]
             self.n_scored += len(batch)
-            found = (self.vectors.take(batch, axis=0) @ queries.vectors[row]).astype(np.int64)
+            found = (self.vectors.take(batch, axis=0) @ queries.vectors[row]).astype(self._score_type)
             ids, scores = np.append(ids, self.ids[batch[found >= bar]]), np.append(scores, found[found >= bar])
             leading = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[leading], scores[leading]
-            bar = scores[-1] if len(scores) == k else bar
+            bar = int(scores[-1]) if len(scores) == k else bar
         return ids, scores
 
     def _ceilings(self, distances: np.ndarray, square: float) -> np.ndarray:
-        """For each vector a score that it cannot exceed, rounding included."""
-        np.abs(np.subtract(self.distances, distances[:, None], out=self._gaps), out=self._gaps)
-        allowance = _ROUNDING * (self._farthest + float(distances.max()))
-        at_least = np.maximum(self._gaps.max(axis=0).astype(np.float64) - allowance, 0)
-        return ((self.squares + square) * (1 + _ROUNDING) - at_least * at_least) / 2
-
-
-def _search_tile(asked: pa.Table, indexed: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(asked) and len(indexed):
-        vectors = pa.chunked_array([*asked["vector"].chunks, *indexed["vector"].chunks])
-        width = int(lengths(vectors).max())
+        with np.errstate(over="ignore", invalid="ignore"):
+            np.abs(np.subtract(self.distances, distances[:, None], out=self._gaps), out=self._gaps)
+            return _ceilings(self.squares + square, self._gaps.max(axis=0), self._farthest + float(distances.max()))
+
+
+def _ceilings(squares: np.ndarray, gaps: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
+    """Scores that pairs cannot exceed, rounding included, from the gaps between distances of up to ``reach``."""
+    at_least = np.maximum(gaps.astype(np.float64) - _ROUNDING * reach, 0)
+    ceilings = (squares * (1 + _ROUNDING) - at_least * at_least) / 2
+    return np.where(np.isfinite(ceilings), ceilings, np.inf)
+
+
+def _just_below(score: float) -> float:
+    """A double that does not exceed a score of any size."""
+    return -np.inf if score < _LEAST_SCORE else np.nextafter(float(min(score, _GREATEST_SCORE)), -np.inf)
+
+
+def _bars(queries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.nextafter(queries["bar"].fill_null(-np.inf).to_numpy(), -np.inf)
+
+
+def _search_tile(k: int, skip_own_id: bool, meetings: Meetings) -> pa.Table:
+    found = [np.empty((4, 0), np.int64)]
+    for asked, indexed in meetings:
+        width = int(max(lengths(rows["vector"]).max() for rows in (asked, indexed)))
+        largest = max(int(np.abs(flat(rows["vector"]), dtype=np.float64).max(initial=0)) for rows in (asked, indexed))
         # Floating point is much faster, and exact as long as every partial sum fits its mantissa.
-        largest = width * int(np.abs(flat(vectors)).max(initial=0)) ** 2
-        exact_type = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+        n_bits = (width * largest**2).bit_length()
+        exact_type = np.float32 if n_bits <= 24 else np.float64 if n_bits <= 53 else np.int64 if n_bits < 63 else object
         queries, candidates = Block(asked, width, exact_type), Block(indexed, width, exact_type)
-        for row, query_id in enumerate(queries.ids):
-            ids, scores = candidates.best(queries, row, k, skip_own_id)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        for row, (query_id, bar) in enumerate(zip(queries.ids, _bars(asked).tolist())):
+            ids, scores = candidates.best(queries, row, k, skip_own_id, bar)
+            fitting = scores.clip(_LEAST_SCORE, _GREATEST_SCORE)
+            found.append(np.stack([np.full(len(ids), query_id), ids, fitting, np.sign(scores - fitting)]).astype(np.int64))
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "excess"])
 
 
 def _usable(rows: DataFrame, id_column: str, vector: Column | str) -> DataFrame:
     chosen = rows.select(F.col(id_column).cast("bigint"), vector).toDF("id", "vector")
-    if dict(chosen.dtypes)["vector"] not in [f"array<{kind}int>" for kind in ("tiny", "small", "", "big")]:
+    kind = dict(chosen.dtypes)["vector"]
+    if kind not in ["array<double>", *(f"array<{size}int>" for size in ("tiny", "small", "", "big"))]:
         raise TypeError("Vectors must hold whole numbers; see quantize")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component.cast("double") * component)
-    whole = chosen.withColumn("vector", F.col("vector").cast("array<bigint>"))
-    return whole.where(F.col("id").isNotNull() & (square < MAX_SQUARED_LENGTH)).distinct()
+    is_usable = F.col("id").isNotNull() & F.forall("vector", lambda component: is_finite(component.cast("double")))
+    whole = chosen if kind == "array<double>" else chosen.withColumn("vector", F.col("vector").cast("array<bigint>"))
+    return whole.where(is_usable).distinct()
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def to_pivots(vectors: pa.Array) -> pa.Array:
-        matrix = _matrix(vectors, pivots.shape[1])
+    def measure(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors, pivots.shape[1]).astype(np.float64)
+        if (matrix != np.floor(matrix)).any():
+            raise ValueError("Vectors must hold whole numbers; see quantize")
         padded = np.pad(pivots, ((0, 0), (0, matrix.shape[1] - pivots.shape[1])))
-        distances = np.column_stack([np.linalg.norm(matrix - pivot, axis=1) for pivot in padded])
-        return rows_as_lists(distances.astype(np.float32))
+        with np.errstate(over="ignore"):
+            distances = np.column_stack([np.linalg.norm(matrix - pivot, axis=1) for pivot in padded]).astype(np.float32)
+            columns = rows_as_lists(distances), np.square(matrix).sum(axis=1), distances.argmin(axis=1).astype(np.int32)
+        return pa.StructArray.from_arrays(columns, ["distances", "square", "cell"])
 
-    return rows.withColumn("distances", F.arrow_udf(to_pivots, "array<float>")("vector"))
+    measured = F.arrow_udf(measure, "distances array<float>, square double, cell int")("vector")
+    return rows.withColumn("measured", measured).select("id", "vector", "measured.*")
 
 
 def _far_apart(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -175,11 +237,7 @@ def _far_apart(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
     """The vectors as rows, filled up with zeros."""
-    sizes = lengths(vectors)
-    matrix = np.zeros((len(sizes), sizes.max(initial=min_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = flat(vectors)
+    sizes, components = lengths(vectors), flat(vectors)
+    matrix = np.zeros((len(sizes), sizes.max(initial=min_width)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
     return matrix
-
-
-def _n_cells(table: DataFrame) -> int:
-    return table.agg(F.count("*") * F.max(F.greatest(F.size("vector"), F.size("distances")))).first()[0] or 0

@@ -1,13 +1,17 @@
 """Exact search, against scoring all pairs."""
 
+import logging
+import math
+
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfrank.llm import queries, queries_sql
 from shelfrank.llm.pivot_search import Block, PivotIndex, quantize
 from shelfrank.sources.literals import literal_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.building import as_tuples, in_order, with_clashes
+from tests.llm.building import as_tuples, in_order, stored_rows, with_clashes
 
 
 def vectors(spark, rows, kind="bigint"):
@@ -32,7 +36,7 @@ def clustered(n: int, spread: int) -> list[list[int]]:
 @pytest.mark.parametrize("spread", [2, 10**5, 10**9])
 def test_lists_are_exact_with_ties_and_at_any_magnitude(spark, spread):
     usable = dict(enumerate([*clustered(400, spread), *[[1] * 8] * 60, [0] * 8, [], [3], [1] * 12]))
-    unusable = [(None, [1] * 8), (900, None), (901, [1, None]), (902, [2**40] * 8)]
+    unusable = [(None, [1] * 8), (900, None), (901, [1, None])]
     table = vectors(spark, [*usable.items(), (0, usable[0]), *unusable])
     asked = table.where("vec_id % 7 = 0 or vec_id > 458")
     found = PivotIndex.build(table, "vec_id", "v", n_sampled=50).search(asked, "vec_id", "v", k=5, block_cells=5000)
@@ -48,7 +52,7 @@ def test_pivots_spare_most_scores_on_clustered_vectors(spark):
 
 
 def test_vectors_that_are_not_finite_take_no_part_and_short_lists_are_whole(spark):
-    rows = [(1, [0.5, -0.01]), (2, [1.0, 1.0]), (3, [float("nan"), 0.0]), (4, [0.0, float("-inf")]), (5, [3e38, 0.0])]
+    rows = [(1, [0.5, -0.01]), (2, [1.0, 1.0]), (3, [float("nan"), 0.0]), (4, [0.0, float("-inf")])]
     table, vector = vectors(spark, rows, "float"), quantize("v", 64)
     found = PivotIndex.build(table, "vec_id", vector).search(table, "vec_id", vector, k=20)
     assert as_tuples(found) == [(1, 1, 2, 32 * 64 - 64), (2, 1, 1, 32 * 64 - 64)]
@@ -56,6 +60,31 @@ def test_vectors_that_are_not_finite_take_no_part_and_short_lists_are_whole(spar
         PivotIndex.build(table, "vec_id", "v")
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_has_to_fit(spark):
+    rows = [(0, [1.0, 0.5, 0]), (1, [4e7, 0, 0]), (2, [2.0**100, -(2.0**101), 9]), (3, [-3e38, 0, 0]), (4, [0.5, 0, 3e38])]
+    table, vector = vectors(spark, [*rows, (5, [-1.0, 0, 0])], "float"), quantize("v", 64)
+    index, asked = PivotIndex.build(table, "vec_id", vector), table.where("vec_id = 0")
+    expected = [(0, 1, 1, 163_840_000_000), (0, 2, 4, 2048), (0, 3, 2, 0), (0, 4, 5, -4096)]
+    assert as_tuples(index.search(asked, "vec_id", vector, k=4)) == expected
+    with pytest.raises(PySparkException, match="0 and 3 does not fit"):
+        index.search(asked, "vec_id", vector, k=5).collect()
+
+
+def test_queries_are_sent_to_few_cells_of_clustered_vectors(spark, caplog):
+    usable = dict(enumerate(clustered(2000, 100)))
+    table = vectors(spark, usable.items())
+    with caplog.at_level(logging.DEBUG, "shelfrank"):
+        found = PivotIndex.build(table, "vec_id", "v").search(table.where("vec_id < 200"), "vec_id", "v", k=5)
+    assert as_tuples(found) == best_of_all(usable, range(200), 5)
+    assert 0 < sum(one.args[0] for one in caplog.records if "Scoring" in one.msg) < 0.15 * 200 * 2000
+
+
+def test_query_matches_scoring_all_pairs(spark, small_dir):
+    stored = stored_rows(small_dir, "embeddings", "vec_id", "embedding")
+    usable = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in stored}
+    assert as_tuples(queries.exact_top_k(spark, small_dir)) == best_of_all(usable, [i for i in usable if i % 20 == 0], 20)
+
+
 def test_an_empty_index_finds_nothing(spark):
     index = PivotIndex.build(vectors(spark, []), "vec_id", "v")
     assert index.search(vectors(spark, [(1, [1])]), "vec_id", "v", k=3).collect() == []
