@@ -54,7 +54,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "te
     the one with the longest last piece wins. Scores add up in double precision, as in ``tokenizers``.
 
     Each row is counted on its own, without a shuffle, and keeps its other columns; the two new ones replace any
-    of their names. Null and empty texts have no tokens and score zero.
+    of their names. Null and empty texts have no tokens and score zero. A long text is counted whole, in one task, and
+    an empty table gives no rows.
     """
     if not vocabulary.scores:
         raise ValueError("The vocabulary has no pieces")
@@ -68,6 +69,9 @@ class ViterbiCounter:
         scores = {piece.replace(SPACE_MARK, " "): score for piece, score in vocabulary.scores.items()}
         self._byte_fallback = vocabulary.byte_fallback
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        # Up to this many scores add up without any rounding, so it does not matter from what sum they start.
+        grain = max(float(score).as_integer_ratio()[1] for score in scores.values())
+        self._exact_length = 2**53 // (grain * math.ceil(max(map(abs, [self._unknown_score, *scores.values()]))))
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -98,10 +102,17 @@ class ViterbiCounter:
         return counts[-1], best[-1]
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """``best_path`` of many texts, worked out once for each distinct segment."""
-        paths, bounds = self._memo.apply([text.encode() for text in texts])
+        """``best_path`` of many texts, worked out once for each distinct segment.
+
+        Where sums may round, a tie depends on the score so far, and the text is followed through from its start. That
+        takes scores of double precision, or millions of characters.
+        """
+        may_round = [len(text) > self._exact_length for text in texts]
+        paths, bounds = self._memo.apply([b"" if is_left else text.encode() for text, is_left in zip(texts, may_round)])
         owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        counts, scores = (np.bincount(owner, part.to_numpy(), len(texts)) for part in paths.flatten())
+        counts, scores = (np.bincount(owner, part.to_numpy(), len(texts)).astype(float) for part in paths.flatten())
+        for row in np.flatnonzero(may_round):
+            counts[row], scores[row] = self.best_path(texts[row])
         return counts.astype(np.int64), scores
 
     def _best_paths(self, segments: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 import struct
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -38,6 +38,16 @@ def test_of_equal_paths_the_one_with_the_longest_last_piece_wins():
     assert counter.best_path("abcd") == (3, -4)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 12), min_size=3, max_size=3), st.lists(st.sampled_from([" ab", " ba", "ab"]), max_size=80))
+@example([10, 1, 7], [" ab"] * 50)
+def test_ties_of_fractional_scores_round_as_in_the_library(tenths, parts):
+    space, a, b = tenths
+    vocabulary = UnigramVocabulary({"▁": -space / 10, "a": -a / 10, "b": -b / 10, "ab": -(a + b) / 10})
+    text = "".join(parts)
+    assert ViterbiCounter(vocabulary).count([text])[0] == len(library_tokenizer(vocabulary).encode(text.replace(" ", "▁")))
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0, -4.0]), min_size=1),
