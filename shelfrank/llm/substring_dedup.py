@@ -9,7 +9,8 @@ repeated window contains a whole block. The job makes three passes over one shuf
 3. Cut. Windows that occur earlier are merged into maximal repeats and taken out of the text.
 
 Texts lie in *shards* and hashes meet in *buckets*; both are bounded and grow in number with the corpus.
-A shard sends a hash only once, so a passage in a third of all documents does not swell its bucket.
+A shard sends a hash only once, so a passage in a third of all documents does not swell its bucket. Parcels
+between shards and buckets go by a ``Relay``, so that their number of rows grows only with the corpus.
 """
 
 from collections.abc import Callable
@@ -18,14 +19,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from shelfrank.functions.arrays import slices
+from shelfrank.functions.arrays import ranges, slices, starts
+from shelfrank.llm.relay import Relay
 from shelfrank.llm.rows import spare_name
-from shelfrank.llm.words import AT_WHITESPACE, SPANS_TYPE, Words, as_binaries, as_bytes, run_starts
+from shelfrank.llm.words import AT_WHITESPACE, SPANS_TYPE, Words, as_binaries, raw_bytes, run_starts
 from shelfrank.operators.partitioning import by_tile, n_pieces, parallelism
 
 # A probe is 30 bits of hash, on top of those that chose its bucket, and these two flags.
@@ -37,12 +39,17 @@ _DIGEST = np.dtype([("high", "<u8"), ("low", "<u4"), ("route", "<u4")])
 _PROBES = "shard int, bucket int, probes binary"
 _HITS = "shard int, bucket int, n_probes bigint, hits binary"
 _WINDOWS = "shard int, bucket int, high binary, low binary, ids binary, positions binary, repeated binary"
-_REPEATED = "shard int, repeated binary"
+_REPEATED = "shard int, bucket int, repeated binary"
 _FINDINGS = f"n_words bigint, n_removed bigint, repeats {SPANS_TYPE}"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, id_column: str = "doc_id", text: str = "text", shard_bytes: int = 6 * 2**20
+    docs: DataFrame,
+    window: int = 20,
+    id_column: str = "doc_id",
+    text: str = "text",
+    shard_bytes: int = 6 * 2**20,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Take out of ``text`` every word inside ``window`` consecutive words that also start earlier.
 
@@ -52,7 +59,8 @@ def remove_repeats(
 
     Every row comes back with its other columns. Null, empty and short texts stay as they are. Null ids
     come last, and rows with one id are ordered by a hash of their text, so of repeated rows one keeps its
-    words. ``shard_bytes`` is the text that one task holds, and does not affect the result.
+    words. A long text lies whole in one shard, and an empty table gives no rows. ``shard_bytes`` is the text that
+    one task holds and ``fan_out`` the most rows that it sends; neither affects the result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -74,19 +82,24 @@ def remove_repeats(
     dealt = docs.select("*", *(column.alias(spare_name()) for column in working.values())).drop(text)
     dealt = dealt.toDF(*carried, *working)
 
-    def by(rows: DataFrame, column: str):
-        return by_tile(rows, n_shards, column)
+    def relay(origin: str, destination: str, ddl: str) -> Relay:
+        return Relay.between(origin, destination, ddl, n_shards, fan_out)
 
-    def back_in_shards(answers: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        together = by(dealt, "shard").cogroup(by(answers, "shard"))
-        return together.applyInArrow(lambda shard, answered: step(shard, answered), schema)
+    def shards() -> GroupedData:
+        return by_tile(dealt, n_shards, "shard")
 
-    probes = by(dealt, "shard").applyInArrow(lambda shard: search.probe(shard), _PROBES)
-    windows = back_in_shards(by(probes, "bucket").applyInArrow(_find_hits, _HITS), search.extend, _WINDOWS)
-    repeated = by(windows, "bucket").applyInArrow(_find_later_windows, _REPEATED)
+    def answer(questions: DataFrame, out: Relay, step: Callable, back: Relay) -> GroupedData:
+        return back.deliver(out.deliver(questions).applyInArrow(lambda got: back.send(step(out.receive(got))), back.ddl))
+
+    probes, hits = relay("shard", "bucket", _PROBES), relay("bucket", "shard", _HITS)
+    windows, repeats = relay("shard", "bucket", _WINDOWS), relay("bucket", "shard", _REPEATED)
+    probed = shards().applyInArrow(lambda shard: probes.send(search.probe(shard)), probes.ddl)
+    with_hits = shards().cogroup(answer(probed, probes, _find_hits, hits))
+    extended = with_hits.applyInArrow(lambda shard, got: windows.send(search.extend(shard, hits.receive(got))), windows.ddl)
+    with_repeats = shards().cogroup(answer(extended, windows, _find_later_windows, repeats))
     findings = StructType.fromDDL(_FINDINGS)
     schema = StructType([*dealt.select(*carried, "text").schema, *findings]).toNullable()
-    cut = back_in_shards(repeated, search.cut, schema)
+    cut = with_repeats.applyInArrow(lambda shard, got: search.cut(shard, repeats.receive(got)), schema)
 
     sources = iter(carried)
     columns = [(name, next(sources) if name in others else "text") for name in docs.columns]
@@ -171,11 +184,10 @@ class _AnchorSearch:
     def _hits(self, words: Words, answers: pa.Table) -> np.ndarray:
         """The words at which an anchor begins, from the buckets' one bit for each probe sent."""
         probes = self._probes(words)
-        flags = [
-            np.unpackbits(np.frombuffer(answer["hits"], np.uint8), count=answer["n_probes"]).view(bool)
-            for answer in sorted(answers.to_pylist(), key=lambda answer: answer["bucket"])
-        ]
-        anchors = _distinct_probes(probes)[np.concatenate([np.empty(0, bool), *flags])]
+        answers = answers.sort_by("bucket")
+        packed, n_bytes = _unpack(answers, "hits", np.uint8)
+        flags = np.unpackbits(packed).view(bool)[ranges(8 * starts(n_bytes), answers["n_probes"].to_numpy())]
+        anchors = _distinct_probes(probes)[flags]
         is_hit = pc.is_in(probes >> 2, pa.array(anchors >> 2)).to_numpy(zero_copy_only=False)
         return words.phrase_starts(self.block)[is_hit]
 
@@ -186,7 +198,10 @@ def _find_hits(bucket: pa.Table) -> pa.Table:
     merged = _distinct_probes(probes)
     anchors = merged[merged & 3 == _IS_BLOCK | _OCCURS_TWICE]
     is_hit = pc.is_in(probes >> 2, pa.array(anchors >> 2)).to_numpy(zero_copy_only=False)
-    hits = [np.packbits(flags).tobytes() for flags in np.split(is_hit, np.cumsum(sizes)[:-1])]
+    bounds = np.append(0, np.cumsum((sizes + 7) // 8))
+    flags = np.zeros(8 * bounds[-1], bool)
+    flags[ranges(8 * bounds[:-1], sizes)] = is_hit
+    hits = as_binaries(np.packbits(flags), bounds)
     return pa.table({"shard": bucket["shard"], "bucket": bucket["bucket"], "n_probes": sizes, "hits": hits})
 
 
@@ -197,8 +212,8 @@ def _find_later_windows(bucket: pa.Table) -> pa.Table:
     is_later = np.ones(len(ids), bool)
     is_later[_first_of_each(high, low, ids, np.repeat(bucket["shard"].to_numpy(), sizes))] = False
     later = as_binaries(positions[is_later], np.append(0, np.cumsum(is_later)[np.cumsum(sizes) - 1]))
-    repeated = [found + settled for found, settled in zip(as_bytes(later), as_bytes(bucket["repeated"]))]
-    return pa.table({"shard": bucket["shard"], "repeated": repeated})
+    repeated = pc.binary_join_element_wise(later, bucket["repeated"].cast(pa.binary()), b"")
+    return pa.table({"shard": bucket["shard"], "bucket": bucket["bucket"], "repeated": repeated})
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
@@ -228,6 +243,5 @@ def _parcels(shard: pa.Table, sorted_buckets: np.ndarray, **contents: np.ndarray
 
 def _unpack(parcels: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all parcels, one after another, and how many each holds."""
-    packed = as_bytes(parcels[name])
-    sizes = np.array([len(values) for values in packed], np.int64) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(packed), dtype), sizes
+    data, bounds = raw_bytes(parcels[name].combine_chunks())
+    return data.view(dtype), np.diff(bounds) // np.dtype(dtype).itemsize
