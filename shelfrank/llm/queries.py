@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.captures import MAIN_TYPES, assemble_captures
+from shelfrank.llm.chats import format_conversations
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.filter_audit import audit_filters, flag_copies, text_failures
 from shelfrank.llm.labellers import abuse_labellers, junk_labellers, vote
@@ -12,6 +13,7 @@ from shelfrank.llm.minhash import minhash_groups
 from shelfrank.llm.packing import pack_documents
 from shelfrank.llm.pivot_search import PivotIndex, quantize
 from shelfrank.llm.quality import Flaw, QualityClassifier
+from shelfrank.llm.quotations import link_replies
 from shelfrank.llm.resampling import ImportanceModel, resample
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substring_dedup import remove_repeats
@@ -58,11 +60,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "repeats")
 
 
-def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+def fit_quality_classifier(docs: DataFrame, labels: DataFrame, **sample_bounds: int) -> QualityClassifier:
     """A classifier of junk and abuse. Junk is learnt from rules alone; on abuse the moderators' flags vote too."""
     moderators = {"moderators": vote(yes=F.col("toxic") == 1, no=F.col("toxic") == 0)}
     flaws = {"junk": Flaw(junk_labellers()), "abuse": Flaw(abuse_labellers() | moderators, silence_weight=0.01)}
-    return QualityClassifier.fit(docs, flaws, annotations=labels.select("doc_id", "toxic"))
+    return QualityClassifier.fit(docs, flaws, annotations=labels.select("doc_id", "toxic"), **sample_bounds)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,11 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(embeddings.where("vec_id % 20 = 0"), "vec_id", vector, k=20)
 
 
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the messages of ``conversations``, which quote what they answer, into a chat for each line of replies."""
+    return format_conversations(link_replies(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that are on over 1% of the documents of their source."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"), host="source")

@@ -1,79 +1,136 @@
-"""Turning mail and forum messages that quote each other into chat conversations.
+"""Finding which mail or forum message answers which, by what they quote.
 
-Everything here is a DataFrame expression; no Python runs on the executors.
+Everything here is a DataFrame expression; no Python runs on the executors. An ordinary thread is brought into one task,
+where it is linked and ordered without a further shuffle. A huge one goes through joins and pointer jumping instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.reply_order import depth_first_order
+from shelfrank.llm.reply_order import depth_first_order, order_small_forests
+from shelfrank.operators.partitioning import hot_groups, salted_join, shuffle_width
 from shelfrank.sources.scratch import materialize
 
-CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
-
-# The marks at the start of a quoted line, and a line such as "On Monday, Ann wrote:" just above a quotation.
+# The marks at the start of a quoted line.
 _QUOTE_MARKS = r"^[ \t>]*"
-_ATTRIBUTION = r"(?dm)^.{0,200}\b(?:wrote|writes|said|schrieb|a écrit|escribió)[^\n:]{0,80}:[ \t]*$(?=\s{0,8}>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*>.*$"
 
+# The lines that mail programs put above a quotation: "Ann Lee wrote:", "On Monday, ann <a@b.example> wrote:" and
+# "Am 3. Mai schrieb Ann:". A name is an address, one word, or up to four capitalised ones.
+_ADDRESS = r"<[^<>@\s]+@[^<>\s]+>"
+_NAME = rf"(?:(?:[^\s:]+|(?:\p{{Lu}}[^\s:]* ){{1,3}}\p{{Lu}}[^\s:]*)(?: {_ADDRESS})?)"
+_DATE = r"(?:On|Am|Le|El) (?=[^\n]{0,20}(?:\d|day\b))[^\n]{1,60}?"
+_WROTE = r"(?:wrote|writes|schrieb|a écrit|escribió)"
+_ATTRIBUTION = (
+    rf"(?dm)^(?=[^\n]{{0,300}}:[ \t]*$)[ \t>]*(?:(?:{_DATE} )?{_NAME} {_WROTE}|{_DATE} schrieb {_NAME})"
+    r" ?:[ \t]*$(?=[ \t\n]{0,8}>)"
+)
+
+# Stands before a ">" that is code. All carriage returns have been taken out of the text by then.
+_NOT_QUOTED = "\r"
+
 
 def link_replies(
-    messages: DataFrame, thread: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text"
+    messages: DataFrame,
+    thread: str = "conv_id",
+    order: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    task_messages: int = 200,
 ) -> DataFrame:
     """Find the message that each one answers by what it quotes, and put the conversations in reply order.
 
     A line's quote level is its number of leading ``>``. Its passages are its lines and its paragraphs, compared
     without case, quote marks and differences in white space, so quotations may be trimmed or wrapped anew. The
     original of a passage is the first message of the ``thread`` that has it unquoted. A message answers the earlier
-    one that it quotes at the lowest level; of several, the one it quotes most, then the latest.
+    one that it quotes at the lowest level; of several, the one it quotes most, then the latest. Code is no quotation:
+    lines between fences of three backticks, and ``>>>`` prompts in a paragraph without other quoted lines.
 
     Returns ``thread``, ``conversation_id``, ``position`` and ``depth`` (depth first, answers by ``order``),
     ``message_id``, ``reply_to``, ``order``, ``role``, and the ``text`` without quotations and their attribution
     lines. A message that answers none starts a conversation. Ids are digests of the four input columns.
 
     Repeated rows are one message. Null threads form one thread, null orders come last, and ties go by id. A null
-    role stays null, and a null text is empty. Other columns are ignored.
+    role stays null, and a null text is empty. A long text is parsed whole, in one task. An empty table gives no rows,
+    and other columns are ignored. A thread of over ``task_messages`` is spread over tasks, with the same result.
     """
     given = messages.select(thread, order, F.col(role).cast("string"), F.col(text).cast("string"))
-    given = given.toDF("thread", "order", "role", "text").distinct()
-    parsed = materialize(
-        given.withColumn("id", F.unhex(F.md5(F.to_json(F.struct("*")))))
-        .withColumn("text", F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"))
-        .withColumn("text", F.regexp_replace("text", _ATTRIBUTION, ""))
-        .withColumn("lines", F.transform(F.split("text", "\n"), _parse_line))
-        .withColumns({"passages": _passages(F.col("lines")), "text": _without_quotations(F.col("text"))})
-        .drop("lines")
+    given = given.toDF("thread", "order", "role", "text").withColumn("scope", F.struct("thread")).drop("thread")
+    huge = hot_groups(given, ["scope"], task_messages)
+    if huge is None:
+        linked = _link_in_tasks(given)
+    else:
+        ordinary, spread_out = (given.join(huge, "scope", how) for how in ("left_anti", "left_semi"))
+        linked = _link_in_tasks(ordinary).unionByName(_link_by_joins(spread_out))
+    return linked.select(
+        "scope.thread",
+        F.hex("root").alias("conversation_id"),
+        "position",
+        "depth",
+        F.hex("id").alias("message_id"),
+        F.hex("parent").alias("reply_to"),
+        "stamp.order",
+        "content.role",
+        "content.text",
     )
-    links = materialize(_links(parsed))
+
+
+def _link_in_tasks(given: DataFrame) -> DataFrame:
+    """Every step after the first shuffle groups by the thread and more, so it finds its rows in place."""
+    parsed = _parse(given.repartition(shuffle_width(given), "scope").distinct())
+    passages = parsed.select("*", F.posexplode_outer("passages").alias("nth", "passage"))
+    passages = passages.selectExpr("scope", "stamp", "passage.*", "if(nth > 0, null, content) as content")
+    original = F.min(F.when(F.col("level") == 0, F.col("stamp"))).over(Window.partitionBy("scope", "digest"))
+    return order_small_forests(_choose_parents(passages.withColumn("source", original)), "scope")
+
+
+def _link_by_joins(given: DataFrame) -> DataFrame:
+    parsed = materialize(_parse(given.distinct()))
+    passages = parsed.select("scope", "stamp", F.inline("passages")).withColumn("passage", F.struct("scope", "digest"))
+    originals = passages.where("level = 0").groupBy("passage").agg(F.min("stamp").alias("source"))
+    quoted = passages.where("level > 0").withColumn("content", F.lit(None).cast("string"))
+    quoted = salted_join(quoted, originals, "passage", hot_groups(quoted, ["passage"]), deal_by="stamp")
+    links = materialize(_choose_parents(quoted.repartition("stamp")).select("id", "stamp", "parent").dropna())
+    nodes = parsed.select("scope", "stamp", "stamp.id", "content")
+    return nodes.join(depth_first_order(nodes, links), "id").join(links.drop("stamp"), "id", "left")
+
+
+def _choose_parents(passages: DataFrame) -> DataFrame:
+    """One row per message, from its passages with their ``source``. Its ``content`` rides on one of them."""
+    content = F.first("content", ignorenulls=True).alias("content")
+    amounts = passages.groupBy("scope", "stamp", "source", "level").agg(F.sum("size").alias("size"), content)
+    claim = F.when(F.expr("level > 0 and source < stamp"), F.struct(-F.col("level"), "size", "source"))
+    chosen = amounts.groupBy("scope", "stamp").agg(F.max(claim)["source"]["id"].alias("parent"), content)
+    return chosen.withColumn("id", F.col("stamp.id"))
+
+
+def _parse(distinct: DataFrame) -> DataFrame:
+    """Each message's ``stamp``, which orders it and holds its id, its ``passages`` and the ``content`` that stays."""
+    digest = F.unhex(F.md5(F.to_json(F.struct("scope.thread", "order", "role", "text")))).alias("id")
     return (
-        parsed.join(depth_first_order(parsed, links), "id")
-        .join(links, "id", "left")
-        .select(
-            "thread",
-            F.hex("root").alias("conversation_id"),
-            "position",
-            "depth",
-            F.hex("id").alias("message_id"),
-            F.hex("parent").alias("reply_to"),
-            "order",
-            "role",
-            "text",
-        )
+        distinct.withColumn("stamp", F.struct(F.isnull("order").alias("lacks_order"), "order", digest))
+        .withColumn("text", F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"))
+        .withColumn("text", F.regexp_replace(_with_code_marked(F.col("text")), _ATTRIBUTION, ""))
+        .withColumn("lines", F.transform(F.split("text", "\n"), _parse_line))
+        .withColumn("content", F.struct("role", _without_quotations(F.col("text")).alias("text")))
+        .select("scope", "stamp", "content", _passages(F.col("lines")).alias("passages"))
     )
 
 
-def format_conversations(linked: DataFrame, part_messages: int = 64, template: str = CHAT_TEMPLATE) -> DataFrame:
-    """One row per conversation of ``link_replies``, with its ``messages`` in order and their ``chat`` text.
+def _with_code_marked(text: Column) -> Column:
+    def marked(code: Column) -> Column:
+        return F.regexp_replace(code, r"(?dm)^(?=[ \t]*>)", _NOT_QUOTED)
 
-    A conversation of over ``part_messages`` messages goes on in further rows, numbered by ``part`` from 0.
-    ``template`` takes the role, which is "unknown" if null, and the text.
-    """
-    message = F.struct("position", "depth", "message_id", "reply_to", "order", "role", "text")
-    parts = linked.groupBy("thread", "conversation_id", F.expr(f"position div {part_messages:d}").alias("part"))
-    turns = F.transform("messages", lambda m: F.format_string(template, F.coalesce(m.role, F.lit("unknown")), m.text))
-    return parts.agg(
-        F.count("*").alias("n_messages"), F.array_sort(F.collect_list(message)).alias("messages")
-    ).withColumn("chat", F.array_join(turns, ""))
+    def paragraph(lines: Column) -> Column:
+        return F.when(lines.rlike(r"(?dm)^[ \t]*>(?!>>(?: |$))"), lines).otherwise(marked(lines))
+
+    def stretch(lines: Column, nth: Column) -> Column:
+        prose = F.array_join(F.transform(F.split(lines, "\n\n"), paragraph), "\n\n")
+        return F.when(nth % 2 == 1, marked(lines)).otherwise(prose)
+
+    stretches = F.split(F.concat(F.lit("\n"), text), "\n```")
+    rejoined = F.substr(F.array_join(F.transform(stretches, stretch), "\n```"), F.lit(2))
+    return F.when(text.contains(">>>") | text.contains("```"), rejoined).otherwise(text)
 
 
 def _parse_line(line: Column) -> Column:
@@ -108,16 +165,5 @@ def _passages(lines: Column) -> Column:
 
 def _without_quotations(text: Column) -> Column:
     """What the author wrote. A quotation in the middle leaves one blank line."""
-    return F.btrim(F.regexp_replace(F.regexp_replace(text, _QUOTED_LINE, ""), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
-
-
-def _links(parsed: DataFrame) -> DataFrame:
-    """The ``id``, ``stamp`` and ``parent`` of each message that answers another."""
-    stamp = F.struct(F.col("order").isNull().alias("lacks_order"), "order", "id")
-    passages = parsed.select(F.struct("thread").alias("scope"), stamp.alias("stamp"), F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("scope", "digest").agg(F.min("stamp").alias("source"))
-    quoted = passages.where("level > 0").join(materialize(originals), ["scope", "digest"]).where("source < stamp")
-    # A group is the passages of one message, and both aggregations share its shuffle.
-    amounts = quoted.repartition("stamp").groupBy("stamp", "source", "level").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct(-F.col("level"), "size", "source"))["source"]["id"]
-    return amounts.groupBy("stamp").agg(best.alias("parent")).select("stamp.id", "stamp", "parent")
+    own_lines = F.replace(F.regexp_replace(text, _QUOTED_LINE, ""), F.lit(_NOT_QUOTED))
+    return F.btrim(F.regexp_replace(own_lines, r"\n{3,}", "\n\n"), F.lit(" \t\n"))

@@ -5,7 +5,7 @@ chain by pointer jumping takes a logarithmic number of joins, and since no two s
 those joins has a hot key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import running_totals
@@ -40,6 +40,29 @@ def depth_first_order(nodes: DataFrame, links: DataFrame) -> DataFrame:
         return materialize(steps.where(is_arrival).select(F.col("place.node").alias("id"), "root", "position", "depth"))
 
 
+def order_small_forests(nodes: DataFrame, forest: str) -> DataFrame:
+    """Add the columns of ``depth_first_order`` where each ``forest`` is small enough for one row to hold its links.
+
+    ``nodes`` has ``id``, ``parent`` and ``stamp``, in which a parent is smaller than its children.
+    """
+    links = F.sort_array(F.collect_list(F.struct("stamp", "id", "parent")).over(Window.partitionBy(forest)), False)
+    path = ancestry(F.col("_links"), F.col("id"), "id", "parent")
+    traced = nodes.withColumn("_links", links).withColumn("_path", path).drop("_links")
+    rooted = traced.withColumns({"root": F.col("_path")[0]["id"], "depth": F.size("_path").cast("bigint") - 1})
+    place = F.row_number().over(Window.partitionBy(forest, "root").orderBy("_path"))
+    return rooted.withColumn("position", place.cast("bigint") - 1).drop("_path")
+
+
+def ancestry(nodes: Column, start: Column, key: str, parent: str) -> Column:
+    """From an array of structs that has children before their parents, the path from the top down to node ``start``."""
+
+    def climb(path: Column, node: Column) -> Column:
+        wanted = F.when(F.size(path) == 0, start).otherwise(F.get(path, 0)[parent])
+        return F.when(node[key] == wanted, F.concat(F.array(node), path)).otherwise(path)
+
+    return F.aggregate(nodes, F.slice(nodes, 1, 0), climb)
+
+
 def _place(node: str, finished: Column) -> Column:
     return F.struct(F.col(node).alias("node"), finished.cast("bigint").alias("finished"))
 
