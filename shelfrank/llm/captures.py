@@ -24,7 +24,8 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
 
     A companion of several responses goes to the nearest, then to the smallest id. One that reaches none is a capture
     of its own with a null response. Records with one id count once, and a record without an id is named by its
-    content. A missing original is null. Records of other types, or of none, belong to no capture.
+    content. A missing original is null. Records of other types, or of none, belong to no capture. An empty
+    table gives no rows.
     """
     name = F.coalesce("record_id", F.md5(F.to_json(F.struct("*"))))
     relevant = records.where(F.col("record_type").isin(*MAIN_TYPES, *COMPANION_TYPES))

@@ -43,7 +43,8 @@ def pack_documents(
     Returns a row per piece: the document's id, ``start`` and ``length`` within its ``doc_tokens`` ids, those
     ``ids`` as little-endian unsigned 32-bit numbers, the ``sequence_id`` and the ``offset`` there, both gapless
     from 0. Null and empty texts are just the end id. Every row is packed, also if repeated or without an id.
-    Pieces of one length take their places in input order. Other columns are ignored.
+    Pieces of one length take their places in input order. A long text is tokenised whole, in one task. An empty
+    table gives no rows, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

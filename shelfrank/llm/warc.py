@@ -49,11 +49,13 @@ def write_archives(
     ``pages`` has an integer ``page_id``, ``url`` and ``payload`` (bytes, or text for its UTF-8). It may have
     ``fetched_at``, and the texts ``request`` and ``metadata``, which become records concurrent to the response.
     Payloads under ``min_revisit_bytes`` are always written out. ``path`` is a new folder on any file system that
-    Spark reaches; the files are gzip streams, committed like any Spark output.
+    Spark reaches; the files are committed like any Spark output. Every record is a gzip member of its own, so it can
+    be fetched by its offset.
 
     A null payload is empty, a null id or URL leaves its field out, a null time is the time of writing, and a
     null request or metadata gives no record. Pages without an id come last. Repeated rows are written as
-    repeated records with one record id. Other columns are ignored.
+    repeated records with one record id. A long payload is held whole, an empty table gives no records, and other
+    columns are ignored.
     """
 
     def optional(name: str, kind: str) -> Column:
@@ -76,9 +78,9 @@ def write_archives(
         repeated = scratch.materialize(repeated)
         captures = captures.join(broadcast_if_few(repeated, repeated.count()), "digest", "left")
         records = captures.select(F.explode(F.array(*_records_of_capture())).alias("record")).dropna()
-        # Every record ends with two line breaks, which is what the text writer adds. It copies bytes unchecked.
-        writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-        writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip", lineSep="\r\n\r\n")
+        # The text writer copies bytes unchecked, and its line separator gives each member its last byte back.
+        members = records.select(F.arrow_udf(_open_ended_members, "binary")("record").cast("string"))
+        members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -166,6 +168,12 @@ def _read_file(uri: str) -> Iterator[dict]:
             raise InputError(f"Archive {uri} is damaged: {error}") from error
 
 
+def _open_ended_members(records: pa.Array) -> pa.Array:
+    """Each record as gzip without its last byte, a zero. From 16 MB on it is not one, so an empty member follows."""
+    members = (gzip.compress(record + b"\r\n\r\n", 1, mtime=0) for record in records.to_pylist())
+    return pa.array([(one + gzip.compress(b"", mtime=0) if one[-1] else one)[:-1] for one in members], records.type)
+
+
 def _records_of_capture() -> list[Column]:
     response_id = _record_id("seed", "response")
     is_revisit = F.coalesce(F.col("original") != F.col("seed"), F.lit(False))

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -50,6 +51,17 @@ def test_later_copies_of_large_payloads_are_revisits(spark, tmp_path):
     )
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    rows = [(1, "a", b"short"), (2, "b", bytes(17 * 2**20)), (3, "c", b"")]
+    write_archives(literal_table(spark, rows, PAGES).coalesce(1), str(tmp_path / "archives"))
+    rest, members = b"".join(path.read_bytes() for path in (tmp_path / "archives").glob("part-*")), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append([found["payload"] for found in parse_records(io.BytesIO(member.decompress(rest)))])
+        rest = member.unused_data
+    assert sorted(filter(None, members)) == sorted([payload] for *_, payload in rows)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert archive_inventory(literal_table(spark, [], PAGES), str(tmp_path / "archives")).collect() == []
 
