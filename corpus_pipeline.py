@@ -4,18 +4,24 @@
 
 ``TABLES`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage is stored under ``OUTPUT`` before
 the next one reads it, and a run that stopped goes on from its last finished stage.
+
+Every stage reads whole texts, however long, turns an empty table into an empty one, and leaves behind any columns
+besides those of ``documents``.
 """
 
 import argparse
+import hashlib
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.line_dedup import remove_boilerplate
-from shelfrank.llm.queries import fit_quality_classifier, packed_pieces
+from shelfrank.llm.queries import PACKING_TOKENIZER, fit_quality_classifier, packed_pieces
 from shelfrank.llm.simhash import drop_near_duplicates
+from shelfrank.llm.tokenizing import tokenizer_file
 from shelfrank.operators.partitioning import spread
 from shelfrank.session import build_session
 from shelfrank.sources.folders import Folder
@@ -26,25 +32,37 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, abuse and texts without words, by a classifier fitted on these documents."""
+    """Drop junk, abuse and texts without words, by a classifier fitted on these documents.
+
+    A score of exactly one half stays. Repeated rows stay or go together.
+    """
     docs = _documents(docs)
     classifier = fit_quality_classifier(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return classifier.classify(docs).where("keep").select(*DOCUMENT_COLUMNS)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out and count the characters anew. Every row stays; null texts stay null."""
+    """Take each source's boilerplate lines out and count the characters anew.
+
+    Every row stays, as does a line on exactly 1% of the pages. Null texts stay null. Repeated rows are one page.
+    """
     cleaned = remove_boilerplate(_documents(docs), host="source")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies. Texts without words are one group."""
+    """Keep the row with the smallest id of each group of near copies.
+
+    Texts without words are one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(_documents(docs), shingle=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 5% or more lies in benchmark passages. Texts without words stay."""
+    """Drop the documents of which 5% or more lies in benchmark passages.
+
+    Texts without words stay. Repeated rows stay or go together.
+    """
     marked = find_contamination(_documents(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=13)
     return marked.where("not contaminated").select(*DOCUMENT_COLUMNS)
 
@@ -68,7 +86,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     tables = Folder(spark, sf_dir)
     inputs = [(tables / f"{name}.parquet").fingerprint() for name in INPUT_TABLES]
     store = open_store(spark, output)
-    store.pin({"inputs": inputs})
+    vocabulary = hashlib.sha256(Path(tokenizer_file(PACKING_TOKENIZER)).read_bytes()).hexdigest()
+    store.pin({"inputs": inputs, "vocabulary": vocabulary})
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = store.stage(name, partial(stage, spark, docs, sf_dir))
