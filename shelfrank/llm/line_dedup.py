@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.rows import attach, row_key, spare_name
+from shelfrank.llm.rows import attach_to_few, row_key, spare_name
 from shelfrank.operators.partitioning import join_lookup
 from shelfrank.sources.scratch import ScratchArea, materialize
 
@@ -33,7 +33,8 @@ def remove_boilerplate(
 
     Adds ``n_lines`` and ``n_dropped``, replacing columns of those names. Every row comes back with its other
     columns, whatever its id. A null text stays null, has no lines and is no page. Rows without a host form one
-    site. A ratio of exactly ``max_ratio`` is allowed. A text of nothing but boilerplate becomes empty.
+    site. A ratio of exactly ``max_ratio`` is allowed. A text of nothing but boilerplate becomes empty. A long text is
+    split whole, in one task, and an empty table gives no rows. Only pages that lose a line are shuffled.
     """
     site = F.struct((F.col(host) if isinstance(host, str) else host).alias("host"))
     content = F.col(text).cast("string")
@@ -50,7 +51,7 @@ def remove_boilerplate(
         dropped = materialize(dropped.groupBy("key").agg(F.collect_set("position").alias("positions")))
 
     positions, split = spare_name(), spare_name()
-    marked = attach(pages, key, dropped, positions).withColumn(split, lines)
+    marked = attach_to_few(pages, key, dropped, positions).withColumn(split, lines)
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(split) - 1), positions)
     rebuilt = F.array_join(F.transform(staying, lambda position: F.col(split)[position]), "\n")
     return marked.withColumns(

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.arrays import slices_by_weight
+from shelfrank.llm.sieve import Sieve
+
 # Text that NumPy works on at once. Its arrays take a few dozen bytes for each byte of text.
 SLAB_BYTES = 2 * 2**20
 
@@ -38,11 +40,15 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
     return rows.withColumn(own, key).join(findings, F.col(own) == F.col(other), "left").drop(own, other)
 
 
+def attach_to_few(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
+    """``attach`` for written findings that most rows lack. Those rows are read twice instead of being shuffled."""
+    may_have = Sieve.of(findings, F.xxhash64(findings[0])).passes(F.xxhash64(key))
+    return attach(rows.where(may_have), key, findings, name).union(rows.where(~may_have).withColumn(name, F.lit(None)))
+
+
 def slabs(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
     """Cut a column into runs of whole texts with about ``SLAB_BYTES`` each."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    first = np.flatnonzero(np.diff(np.cumsum(sizes) // SLAB_BYTES, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*first, len(texts)]))
+    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), SLAB_BYTES)
 
 
 def runs_of_rows(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

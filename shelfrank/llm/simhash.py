@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from shelfrank.llm import golay
 from shelfrank.llm.components import connected_components, merge_labels
-from shelfrank.llm.rows import Columns, annotate, attach, row_key, spare_name
+from shelfrank.llm.rows import Columns, annotate, attach_to_few, row_key, spare_name
 from shelfrank.llm.words import AT_WHITESPACE_FOLDED, Words, run_starts
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, hot_groups, n_pieces, parallelism, with_pieces
 from shelfrank.sources.scratch import materialize
@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Texts without words form a group like any other. Repeated rows and rows with one id each come back in the
     group of their own text. Rows without an id link others, but never name a group; a group of nothing else
-    has a null ``component_id``. Other columns are ignored.
+    has a null ``component_id``. A long text is hashed whole, in one task. An empty table gives no rows, and other
+    columns are ignored.
     """
     members = _members(docs, shingle, max_distance, id_column, text, bucket_rows)
     return members.select(F.col("key.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id"))
@@ -72,20 +73,20 @@ def drop_near_duplicates(
     """Keep, with all its columns, exactly one row of each of the ``near_duplicate_groups``.
 
     It is the one with the smallest id. Null ids come last, a hash of the text decides between rows with one id,
-    and of rows that agree in both any one stays.
+    and of rows that agree in both any one stays. Rows that stay are not shuffled.
     """
     members = _members(docs, shingle, max_distance, id_column, text, bucket_rows)
-    leaders = materialize(members.where(F.col("key") == F.col("leader")).groupBy("key").count())
-    key, n_copies, key_name = row_key(id_column, text), spare_name(), spare_name()
-    single, repeated = leaders.where("count = 1"), leaders.where("count > 1")
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return attach(docs, key, chosen, n_copies).where(F.col(n_copies).isNotNull()).drop(n_copies)
+    per_key = members.groupBy("key").agg(F.count_if(F.col("key") == F.col("leader")).alias("n_leading"))
+    exceptions = materialize(per_key.where("n_leading != 1"))
+    key, n_leading, key_name = row_key(id_column, text), spare_name(), spare_name()
+    marked = attach_to_few(docs, key, exceptions, n_leading)
+    kept = marked.where(F.isnull(n_leading))
 
     # Thinning out shuffles whole rows again, so it is kept to the leaders that really are repeated.
-    if repeated.isEmpty():
-        return rows_of(single)
-    return rows_of(single).union(rows_of(repeated).withColumn(key_name, key).dropDuplicates([key_name]).drop(key_name))
+    if not exceptions.where("n_leading > 1").isEmpty():
+        repeated = marked.where(F.col(n_leading) > 1).withColumn(key_name, key)
+        kept = kept.union(repeated.dropDuplicates([key_name]).drop(key_name))
+    return kept.drop(n_leading)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:

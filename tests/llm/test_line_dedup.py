@@ -1,9 +1,11 @@
 """Boilerplate lines relative to their site."""
 
+import random
+
 from shelfrank.llm import queries, queries_sql
 from shelfrank.llm.line_dedup import remove_boilerplate, url_host
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.building import as_tuples, documents, in_order, with_clashes
+from tests.llm.building import as_tuples, documents, in_order, stored_rows, with_clashes
 
 
 def cleaned(spark, rows, **options):
@@ -50,3 +52,28 @@ def test_query_matches_its_sql(spark, medium_dir):
     result = queries.line_dedup(spark, medium_dir).toArrow()
     assert_same_rows(result, run_sql(queries_sql.TEXTS_WITHOUT_BOILERPLATE, medium_dir))
     assert sum(result["n_dropped"].to_pylist()) > 0
+
+
+def clean_by_loops(rows, max_ratio=0.01, min_pages=5):
+    def lines_of(text):
+        return {line.strip(" \t\r\f\v") for line in text.split("\n")} - {""}
+
+    pages = [(host, lines_of(text)) for text, host in {(text, host) for _, text, host in rows if text is not None}]
+    for doc_id, text, host in rows:
+        site, lines = [own for other, own in pages if other == host], [] if text is None else text.split("\n")
+        counts = [sum(content in page for content in lines_of(line) for page in site) for line in lines]
+        kept = [line for line, n in zip(lines, counts) if n < min_pages or n / len(site) <= max_ratio]
+        yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
+
+
+def test_random_sites_match_counting_by_loops(spark):
+    rng = random.Random(0)
+    lines = ["", " ", "menu", " menu\r", "Menu", *(f"line {i}" for i in range(25))]
+    texts = [None, *("\n".join(rng.choices(lines, k=rng.randrange(12))) for _ in range(120))]
+    rows = [(rng.randrange(250), rng.choice(texts), rng.choice([None, "a", "a", "a", "b"])) for _ in range(300)]
+    assert cleaned(spark, rows, max_ratio=0.2) == in_order(clean_by_loops(rows, max_ratio=0.2))
+
+
+def test_query_matches_counting_by_loops(spark, medium_dir):
+    expected = clean_by_loops(stored_rows(medium_dir, "documents", "doc_id", "text", "source"))
+    assert as_tuples(queries.line_dedup(spark, medium_dir).select("doc_id", "text", "n_dropped")) == in_order(expected)
