@@ -140,7 +140,7 @@ def _item_windows(window: int, gram: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _sift(name: str, sizes: list[int], gram: int, sieve: Sieve, texts: pa.Array) -> Columns:
-    """Each text's ``n_words`` and, as column ``name``, its distinct windows whose fingerprint the benchmark may have."""
+    """Each text's ``n_words`` and, as ``name``, its distinct windows whose fingerprint the benchmark may have."""
     words = Words(texts, AT_PUNCTUATION_FOLDED)
     candidates = [defaultdict(list) for _ in words.texts]
     for k in {min(gram, size) for size in sizes}:

@@ -101,7 +101,8 @@ def _removal_games(docs: DataFrame, failures: Mapping, part: Column | str, watch
     counted = [F.lit(True), *map(as_column, watched.values())]
     marks = [f"n_{game}" for game in range(len(counted))]
     rows = docs.select(F.coalesce(as_column(part).cast("string"), F.lit("")), failed, *counted)
-    patterns = rows.toDF("part", "failed", *marks).groupBy("part", "failed").agg(*(F.count_if(n).alias(n) for n in marks))
+    rows = rows.toDF("part", "failed", *marks)
+    patterns = rows.groupBy("part", "failed").agg(*(F.count_if(mark).alias(mark) for mark in marks))
 
     def worth(game: int) -> Column:
         sums = (f"sum(if(failed & {coalition} = 0, 0L, n_{game}))" for coalition in range(2 ** len(failures)))

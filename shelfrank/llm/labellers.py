@@ -45,7 +45,8 @@ def with_signals(docs: DataFrame, text: str = "text", languages: Iterable[str] =
     """Add ``n_words`` and the share of words of each kind.
 
     The kinds are those of ``WORD_KINDS`` and ``WORD_LISTS``, ``stop`` words in lower case, those that are only
-    ``english``, ``echoed`` (equal to the word before) and ``recycled`` (starting three words that the text has had before).
+    ``english``, ``echoed`` (equal to the word before) and ``recycled`` (starting three words that the text has had
+    before).
     """
     by_language = {language: set(StopWordsRemover.loadDefaultStopWords(language)) for language in languages}
     foreign = set().union(*(words for language, words in by_language.items() if language != "english"))

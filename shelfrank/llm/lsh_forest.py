@@ -64,9 +64,10 @@ class Forest(NamedTuple):
 def neighbours(labelled: DataFrame, forest: Forest) -> DataFrame:
     """From rows of ``node`` and ``LABEL_COLUMNS``: each ``node``'s earlier neighbours, as ``other``, tree by tree.
 
-    Rows also give the ``region``, its ``region_size`` and whether it is ``crowded``. Every two sets of an ordinary region
-    are neighbours. Each set of a crowded one has a row, which names the set itself if none comes before it. The orders
-    are cut into runs by a range shuffle, so no region has to fit a task; one that may have been cut counts as crowded.
+    Rows also give the ``region``, its ``region_size`` and whether it is ``crowded``. Every two sets of an ordinary
+    region are neighbours. Each set of a crowded one has a row, which names the set itself if none comes before it. The
+    orders are cut into runs by a range shuffle, so no region has to fit a task; one that may have been cut counts as
+    crowded.
     """
     entries = labelled.select("node", F.inline(F.arrays_zip("regions", "paths"))).toDF("node", "region", "path")
     n_tasks = min(MAX_TASKS, max(parallelism(entries), n_pieces(labelled.count() * forest.n_trees, RUN_ENTRIES)))

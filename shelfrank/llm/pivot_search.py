@@ -71,7 +71,7 @@ class CellRanges(NamedTuple):
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Whole-number vectors (``id``, ``vector``) with their ``distances`` to the rows of ``pivots``, and their ``cell``."""
+    """Whole-number vectors (``id``, ``vector``) with their ``cell`` and ``distances`` to the rows of ``pivots``."""
 
     table: DataFrame
     pivots: np.ndarray
@@ -134,7 +134,8 @@ class Block:
     """Rows of a pivot table as matrices. ``n_scored`` counts the inner products that searches have needed."""
 
     def __init__(self, rows: pa.Table, width: int, exact_type: type):
-        self.ids, self.squares, matrix = rows["id"].to_numpy(), rows["square"].to_numpy(), _matrix(rows["vector"], width)
+        self.ids, self.squares = rows["id"].to_numpy(), rows["square"].to_numpy()
+        matrix = _matrix(rows["vector"], width)
         self.vectors = np.frompyfunc(int, 1, 1)(matrix) if exact_type is object else matrix.astype(exact_type)
         self.distances = flat(rows["distances"]).reshape(len(rows), -1).T.copy()
         self.n_scored, self._score_type = 0, object if exact_type is object else np.int64
@@ -197,7 +198,8 @@ def _search_tile(k: int, skip_own_id: bool, meetings: Meetings) -> pa.Table:
         for row, (query_id, bar) in enumerate(zip(queries.ids, _bars(asked).tolist())):
             ids, scores = candidates.best(queries, row, k, skip_own_id, bar)
             fitting = scores.clip(_LEAST_SCORE, _GREATEST_SCORE)
-            found.append(np.stack([np.full(len(ids), query_id), ids, fitting, np.sign(scores - fitting)]).astype(np.int64))
+            excess = np.sign(scores - fitting)
+            found.append(np.stack([np.full(len(ids), query_id), ids, fitting, excess]).astype(np.int64))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "excess"])
 
 

@@ -135,10 +135,13 @@ def _draw_sample(
     fullest_ballot = F.max(F.struct(n_votes, stratum.alias("stratum"), "size", *models)).alias("ballot")
     distinct = ballots.where(F.col("size") <= max_bytes // 16).groupBy("draw").agg(fullest_ballot)
     distinct = scratch.materialize(distinct.select("draw", "ballot.*"))
+    n_texts = dict(distinct.groupBy("stratum").count().collect())
+    own_size = F.coalesce(*(F.when(F.col("stratum") == one, n) for one, n in n_texts.items()), F.lit(1))
+    thinned = distinct.where(F.pmod("draw", own_size) < 2 * max_docs)
     # The strata take turns, so what a small one leaves of its share goes to the others.
-    drawn = top_k(distinct, ["stratum"], ["draw"], max_docs).orderBy("rank", "draw").limit(max_docs).toArrow()
+    drawn = top_k(thinned, ["stratum"], ["draw"], max_docs).orderBy("rank", "draw").limit(max_docs).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= max_bytes).sort_by("draw")
-    n_texts, strata = dict(distinct.groupBy("stratum").count().collect()), drawn["stratum"].to_pylist()
+    strata = drawn["stratum"].to_pylist()
     n_drawn = Counter(strata)
     return drawn.append_column("stands_for", pa.array([n_texts[one] / n_drawn[one] for one in strata], pa.float64()))
 

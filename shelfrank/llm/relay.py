@@ -1,9 +1,9 @@
 """An exchange between any number of tiles in which no tile sends more than a bounded number of rows.
 
 If every tile has a parcel for every other, a plain shuffle carries the square of their number in ever smaller rows.
-Here tiles are numbered in a base of at most ``fan_out``, and a parcel gets one digit nearer to its destination with each
-hop (a butterfly network). All parcels that take the same hop travel as one compressed row, a *crate*. Up to ``fan_out``
-tiles need one hop and no crates.
+Here tiles are numbered in a base of at most ``fan_out``, and a parcel gets one digit nearer to its destination with
+each hop (a butterfly network). All parcels that take the same hop travel as one compressed row, a *crate*. Up to
+``fan_out`` tiles need one hop and no crates.
 """
 
 import math
@@ -37,7 +37,8 @@ class Relay(NamedTuple):
         """The relay with the fewest hops."""
         n_hops = next(n for n in range(1, 64) if fan_out**n >= n_tiles)
         base = next(n for n in range(math.floor(n_tiles ** (1 / n_hops)), fan_out + 1) if n**n_hops >= n_tiles)
-        return cls(parcel_ddl, to_arrow_schema(StructType.fromDDL(parcel_ddl)), origin, destination, n_tiles, n_hops, base)
+        schema = to_arrow_schema(StructType.fromDDL(parcel_ddl))
+        return cls(parcel_ddl, schema, origin, destination, n_tiles, n_hops, base)
 
     @property
     def ddl(self) -> str:

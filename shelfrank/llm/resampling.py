@@ -95,7 +95,7 @@ def resample(
     weighed = model.weigh(docs.select(id_column, text).toDF("id", "text"))
     score = F.col("weight") + _gumbel_noise(F.col("id"), seed)
     takes_part = (F.col("n_words") >= min_words) & F.col("id").isNotNull()
-    scored = materialize(weighed.select("id", "n_features", "weight", score.alias("score"), takes_part.alias("entered")))
+    scored = materialize(weighed.withColumns({"score": score, "entered": takes_part}).drop("text", "n_words"))
 
     order = [(-F.col("score")).alias("major"), F.col("id").cast("bigint").alias("minor")]
     entrants = scored.where("entered").select(*order)

@@ -72,7 +72,8 @@ def as_literal(key: Key) -> Column:
 
 def _summarise(keys: DataFrame, pivot: Key | None) -> np.recarray:
     """For each part and ``side`` of the pivot the ``size`` and the median key: two rows a part at most."""
-    medians = keys.mapInArrow(partial(_medians, pivot), "side bigint, size bigint, major bigint, minor bigint").toArrow()
+    columns = "side bigint, size bigint, major bigint, minor bigint"
+    medians = keys.mapInArrow(partial(_medians, pivot), columns).toArrow()
     return np.rec.fromarrays([column.to_numpy() for column in medians.columns], names=medians.column_names)
 
 

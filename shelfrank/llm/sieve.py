@@ -25,7 +25,7 @@ class Sieve(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, hashed: Column | str, max_cells: int = MAX_CELLS) -> "Sieve":
-        """The sieve of a column of well-mixed 64-bit hashes. ``rows`` are read twice, and ``max_cells`` is a power of two."""
+        """The sieve of well-mixed 64-bit hashes. ``rows`` are read twice, and ``max_cells`` is a power of two."""
         n_cells = min(1 << (CELLS_PER_HASH * rows.count()).bit_length(), max_cells)
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _SHIFTS))
         filled = rows.select(hashed).toDF("hash").groupBy(F.pmod("hash", F.lit(n_cells))).agg(F.bit_or(bits)).toArrow()

@@ -89,13 +89,16 @@ def remove_repeats(
         return by_tile(dealt, n_shards, "shard")
 
     def answer(questions: DataFrame, out: Relay, step: Callable, back: Relay) -> GroupedData:
-        return back.deliver(out.deliver(questions).applyInArrow(lambda got: back.send(step(out.receive(got))), back.ddl))
+        answers = out.deliver(questions).applyInArrow(lambda got: back.send(step(out.receive(got))), back.ddl)
+        return back.deliver(answers)
 
     probes, hits = relay("shard", "bucket", _PROBES), relay("bucket", "shard", _HITS)
     windows, repeats = relay("shard", "bucket", _WINDOWS), relay("bucket", "shard", _REPEATED)
     probed = shards().applyInArrow(lambda shard: probes.send(search.probe(shard)), probes.ddl)
     with_hits = shards().cogroup(answer(probed, probes, _find_hits, hits))
-    extended = with_hits.applyInArrow(lambda shard, got: windows.send(search.extend(shard, hits.receive(got))), windows.ddl)
+    extended = with_hits.applyInArrow(
+        lambda shard, got: windows.send(search.extend(shard, hits.receive(got))), windows.ddl
+    )
     with_repeats = shards().cogroup(answer(extended, windows, _find_later_windows, repeats))
     findings = StructType.fromDDL(_FINDINGS)
     schema = StructType([*dealt.select(*carried, "text").schema, *findings]).toNullable()

@@ -44,13 +44,15 @@ def test_odd_long_borderline_and_repeated_rows_match_applying_the_filters(spark,
     rng, distinct = random.Random(1), [f"w{i}" for i in range(100)]
     borderline = [distinct, distinct[:99], distinct[:80] + distinct[:20], distinct[:79] + distinct[:21]]
     texts = [*ODD_TEXTS, *map(" ".join, borderline), "A" + "é" * 9, "A" + "\N{BOOKS}" * 8, "Xy " * 300_000]
-    texts += [" ".join(random_words(rng, rng.choice([50, 150]), 400)) + rng.choice(["", " |", " A" * 99]) for _ in range(30)]
+    endings = ["", " |", " A" * 99]
+    texts += [" ".join(random_words(rng, rng.choice([50, 150]), 400)) + rng.choice(endings) for _ in range(30)]
     rows = [(doc_id, rng.choice(texts), rng.choice(["en", "de", "", None])) for doc_id in [None, None, *range(-5, 150)]]
     rows += [(200 + i, text, "en") for i, text in enumerate(texts)] + rows[:9]
     labels = [(rng.choice([None, *range(150)]), rng.choice([0, 1, None]), rng.choice([0, 1, None])) for _ in range(120)]
     docs = with_clashes(documents(spark, rows, "lang string"), "A", "good", "digest", "part")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    literal_table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    label_table = literal_table(spark, labels, "doc_id bigint, quality int, toxic int")
+    label_table.write.parquet(str(tmp_path / "labels.parquet"))
     assert as_tuples(queries.filter_interactions(spark, str(tmp_path))) == apply_in_every_order(rows, labels)
 
 

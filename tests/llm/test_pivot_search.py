@@ -61,7 +61,7 @@ def test_vectors_that_are_not_finite_take_no_part_and_short_lists_are_whole(spar
 
 
 def test_huge_vectors_take_part_and_only_a_returned_score_has_to_fit(spark):
-    rows = [(0, [1.0, 0.5, 0]), (1, [4e7, 0, 0]), (2, [2.0**100, -(2.0**101), 9]), (3, [-3e38, 0, 0]), (4, [0.5, 0, 3e38])]
+    rows = enumerate([[1.0, 0.5, 0], [4e7, 0, 0], [2.0**100, -(2.0**101), 9], [-3e38, 0, 0], [0.5, 0, 3e38]])
     table, vector = vectors(spark, [*rows, (5, [-1.0, 0, 0])], "float"), quantize("v", 64)
     index, asked = PivotIndex.build(table, "vec_id", vector), table.where("vec_id = 0")
     expected = [(0, 1, 1, 163_840_000_000), (0, 2, 4, 2048), (0, 3, 2, 0), (0, 4, 5, -4096)]
@@ -82,7 +82,8 @@ def test_queries_are_sent_to_few_cells_of_clustered_vectors(spark, caplog):
 def test_query_matches_scoring_all_pairs(spark, small_dir):
     stored = stored_rows(small_dir, "embeddings", "vec_id", "embedding")
     usable = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in stored}
-    assert as_tuples(queries.exact_top_k(spark, small_dir)) == best_of_all(usable, [i for i in usable if i % 20 == 0], 20)
+    expected = best_of_all(usable, [i for i in usable if i % 20 == 0], 20)
+    assert as_tuples(queries.exact_top_k(spark, small_dir)) == expected
 
 
 def test_an_empty_index_finds_nothing(spark):

@@ -96,14 +96,15 @@ def test_clean_documents_stay_when_flagged_ones_are_ten_times_the_sample(labelle
 
 def test_examples_of_one_kind_reject_nothing_and_a_score_at_the_threshold_stays(spark):
     docs = documents(spark, [(i, f"text number {i}") for i in range(30)])
-    assert QualityClassifier.fit(docs, {"any": Flaw({"always": vote(yes=True)})}).classify(docs).where("keep").count() == 30
+    one_sided = QualityClassifier.fit(docs, {"any": Flaw({"always": vote(yes=True)})})
+    assert one_sided.classify(docs).where("keep").count() == 30
     undecided = QualityClassifier({}, {"any": HashedScorer(0.0, NEVER.columns, NEVER.weights)})
     assert undecided.classify(docs).select("any_score", "keep").distinct().collect() == [(0.5, True)]
 
 
 def test_abuse_labellers_can_contradict_each_other(spark):
     text = "and then the idiot said that the clown had left with all of the others " * 6
-    votes = with_signals(documents(spark, [(1, text)])).select(*(one.alias(name) for name, one in abuse_labellers().items()))
+    votes = with_signals(documents(spark, [(1, text)])).withColumns(abuse_labellers())
     assert votes.select("name_calling", "contempt", "swearing").first() == (1, -1, 0)
 
 
@@ -130,6 +131,7 @@ def test_the_scorer_matches_dense_logistic_regression():
     design, weights = np.column_stack([np.ones(3000), dense]), np.zeros(4)
     for _ in range(20):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (importance * p * (1 - p)) @ design, design.T @ (importance * (p - targets)))
+        curvature = design.T * (importance * p * (1 - p)) @ design
+        weights -= np.linalg.solve(curvature, design.T @ (importance * (p - targets)))
     features = Features(3000, *np.nonzero(dense), dense[dense != 0])
     np.testing.assert_allclose(HashedScorer.fit(features, targets, importance).probabilities(features), p, atol=2e-3)

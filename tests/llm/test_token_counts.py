@@ -39,13 +39,14 @@ def test_of_equal_paths_the_one_with_the_longest_last_piece_wins():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(1, 12), min_size=3, max_size=3), st.lists(st.sampled_from([" ab", " ba", "ab"]), max_size=80))
+@given(st.tuples(*[st.integers(1, 12)] * 3), st.lists(st.sampled_from([" ab", " ba", "ab"]), max_size=80))
 @example([10, 1, 7], [" ab"] * 50)
 def test_ties_of_fractional_scores_round_as_in_the_library(tenths, parts):
     space, a, b = tenths
     vocabulary = UnigramVocabulary({"▁": -space / 10, "a": -a / 10, "b": -b / 10, "ab": -(a + b) / 10})
     text = "".join(parts)
-    assert ViterbiCounter(vocabulary).count([text])[0] == len(library_tokenizer(vocabulary).encode(text.replace(" ", "▁")))
+    expected = library_tokenizer(vocabulary).encode(text.replace(" ", "▁"))
+    assert ViterbiCounter(vocabulary).count([text])[0] == len(expected)
 
 
 @settings(max_examples=300, deadline=None)
