@@ -22,8 +22,9 @@ def describe_candidates(
 ) -> DataFrame:
     """Each listed pair outside ``history``, with features that know nothing but the lists and that history.
 
-    For each model there are ``<model>_rank``, one past ``depth`` if it does not list the book, and ``<model>_discount``,
-    0 then. Features of a reader or book without history are 0, which ``user_is_known`` and ``book_is_known`` mark.
+    For each model there are ``<model>_rank``, one past ``depth`` if it does not list the book, and
+    ``<model>_discount``, 0 then. Features of a reader or book without history are 0, which ``user_is_known`` and
+    ``book_is_known`` mark.
     """
     candidates = candidate_ranks(lists, models, depth).join(history, PAIR, "left_anti")
     for index, name in enumerate(models):
@@ -31,13 +32,15 @@ def describe_candidates(
         candidates = candidates.withColumn(f"{name}_rank", F.coalesce(rank, F.lit(depth + 1)))
         candidates = candidates.withColumn(f"{name}_discount", rank_discount(rank))
     for entity, table in (("user", describe_users(history)), ("book", describe_books(history, books, book_tags))):
-        key, *names = table.withColumn("is_known", F.lit(1)).columns
-        table = table.withColumn("is_known", F.lit(1)).toDF(key, *(f"{entity}_{name}" for name in names))
-        candidates = join_lookup(candidates, table, key, "left")
+        key, *names = table.columns
+        named = table.toDF(key, *(f"{entity}_{name}" for name in names)).withColumn(f"{entity}_is_known", F.lit(1))
+        candidates = join_lookup(candidates, named, key, "left")
     return candidates.select(*PAIR, *candidates.drop(*PAIR, "ranks").columns).fillna(0)
 
 
-def fit_ranker(labelled: DataFrame, default: Mapping[str, float], penalty: float = 0.002, max_steps: int = 30) -> DataFrame:
+def fit_ranker(
+    labelled: DataFrame, default: Mapping[str, float], penalty: float = 0.002, max_steps: int = 30
+) -> DataFrame:
     """The ``weight`` of each ``feature`` of ``describe_candidates``, learnt from which candidates are ``positive``.
 
     Every candidate takes part, in a distributed fit. Without both kinds there is nothing to learn, and the ranker has

@@ -33,7 +33,7 @@ Meetings = Iterator[tuple[pa.Table, pa.Table]]
 
 
 class Visits(NamedTuple):
-    """Queries and items with their ``cells``. Both are read twice."""
+    """Queries and items with their ``cells``. Both are read more than once."""
 
     queries: DataFrame
     items: DataFrame
@@ -53,12 +53,18 @@ class Visits(NamedTuple):
         shared = self.items.sparkSession.sparkContext.broadcast(tuple(layout))
         queries = _addressed(self.queries, shared, query_id="id")
         if excluded is not None:
-            excluded = join_lookup(excluded, self.items.selectExpr("id as match_id", "cells"), "match_id")
-            queries = with_exclusions(queries, _addressed(excluded, shared, query_id="id", item_id="match_id"))
+            barred = _addressed(self._meeting(excluded), shared, query_id="id", item_id="match_id")
+            queries = with_exclusions(queries, barred)
         items = _addressed(self.items, shared, item_id="id")
         tiles = by_tile(queries, layout.n_tiles).cogroup(by_tile(items, layout.n_tiles))
         return tiles.applyInArrow(lambda left, right: search_tile(_meetings(left, right)), schema)
 
+    def _meeting(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that meet at all, with the ``cells`` in which they do."""
+        filed = join_lookup(pairs, self.items.selectExpr("id as match_id", "cells"), "match_id")
+        both = join_lookup(filed, self.queries.selectExpr("id", "cells as visited"), "id")
+        return both.selectExpr("id", "match_id", "array_intersect(visited, cells) as cells").where("size(cells) > 0")
+
     def _count(self) -> tuple[np.ndarray, np.ndarray]:
         sides = (rows.select(F.explode("cells").alias("cell"), F.lit(i).alias("side")) for i, rows in enumerate(self))
         counts = DataFrame.union(*sides).groupBy("cell").agg(F.sum(1 - F.col("side")), F.sum("side")).toArrow()
@@ -94,7 +100,7 @@ class CellLayout(NamedTuple):
         return cls(first_tile, query_blocks, item_blocks, max(n_tiles, 1))
 
 
-def with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], step: int) -> DataFrame:
+def with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], step: int) -> DataFrame:
     """Add ``cells``. For ``step`` rows at a time, ``choose`` gives pairs of row, ascending, and cell."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +118,9 @@ def with_exclusions(queries: DataFrame, excluded: DataFrame) -> DataFrame:
     return queries.unionByName(excluded.withColumns(blanks), allowMissingColumns=True)
 
 
-def _addressed(rows: DataFrame, layout: Broadcast, query_id: str | None = None, item_id: str | None = None) -> DataFrame:
+def _addressed(
+    rows: DataFrame, layout: Broadcast, query_id: str | None = None, item_id: str | None = None
+) -> DataFrame:
     """A copy of each row for each ``tile``. On a side with an id it goes to one block, and on the other to all."""
 
     def draw(name: str | None) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import flat, slices, sparse_product
 from shelfrank.functions.vectors import norm
 from shelfrank.operators.cells import Visits, with_cells
-from shelfrank.operators.partitioning import n_pieces
+from shelfrank.operators.partitioning import bucket, n_pieces
 from shelfrank.sources.scratch import materialize
 
 # There is a cone for every so many items, or for every quarter of a block if that is less.
@@ -65,7 +65,8 @@ class Cones:
     def __init__(self, items: DataFrame, n_items: int, n_dims: int, block_size: int):
         self._cone_items = min(CONE_ITEMS, n_pieces(block_size, 4))
         n_cones = min(n_pieces(n_items, self._cone_items), MAX_CONES, n_pieces(SAMPLE_CELLS, SAMPLE_PER_CONE * n_dims))
-        sample = items.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CONE * n_cones).toArrow()
+        thinned = items.where(bucket("id", n_items) < 2 * SAMPLE_PER_CONE * n_cones)
+        sample = thinned.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CONE * n_cones).toArrow()
         centres = fit_centres(_directions(_matrix(sample["vector"])), n_cones)
         nearest = F.arrow_udf(lambda vectors: _file(centres, vectors), "cone int, angle double")
         filed = materialize(items.withColumn("nearest", nearest("vector")).select("id", "vector", "nearest.*"))

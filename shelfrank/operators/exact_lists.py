@@ -75,7 +75,8 @@ def exact_lists(
             found = _merge_pieces(materialize(found), k, groups.hot if exclude_seen else None)
         return found.select(*SCORE_SCHEMA.names)
 
-    n_tiles = n_pieces(groups.n_rows, limits.TILE_RATINGS.of(history)) * stored.max_entries / limits.TILE_PAIRS.of(history)
+    n_user_blocks = n_pieces(groups.n_rows, limits.TILE_RATINGS.of(history))
+    n_tiles = n_user_blocks * stored.max_entries / limits.TILE_PAIRS.of(history)
     ends = [share for share in WAVE_ENDS if share * n_tiles >= parallelism(history)]
     if not ends:
         return best_books(wave(readers, groups.n_rows, stored.rows, 1), top_n)
@@ -114,7 +115,9 @@ def _unfinished(readers: DataFrame, last_entries: DataFrame) -> DataFrame:
 def _tiles(readers: DataFrame, n_ratings: int, candidates: DataFrame, n_entries: float) -> DataFrame:
     """Every block of readers with every block of similarity rows, in the order in which a task takes them."""
     n_user_blocks = n_pieces(n_ratings, limits.TILE_RATINGS.of(readers))
-    n_book_blocks = max(n_pieces(n_entries, limits.TILE_PAIRS.of(readers)), n_pieces(parallelism(readers), n_user_blocks))
+    n_book_blocks = max(
+        n_pieces(n_entries, limits.TILE_PAIRS.of(readers)), n_pieces(parallelism(readers), n_user_blocks)
+    )
     user_block = (bucket("user_id", n_user_blocks) + F.col("piece")) % n_user_blocks
     readers = (
         readers.withColumn("block", each_of(n_book_blocks))

@@ -4,8 +4,8 @@ A table of vectors has an ``id`` and a ``vector`` of doubles; sparse vectors add
 in tiles of bounded size, each a few matrix products in one task. Only a query's best matches leave a tile, so the
 scores are never rows of a shuffle.
 
-Most pairs need not meet at all. A few good matches give each query a *bar*, a score that its k-th best is sure to reach,
-and it is then sent only where a bound reaches that bar:
+Most pairs need not meet at all. A few good matches give each query a *bar*, a score that its k-th best is sure to
+reach, and it is then sent only where a bound reaches that bar:
 
 - sparse items are bounded term by term (see ``term_bounds``);
 - dense items are taken from the longest down, as no score exceeds the product of the two lengths (Teflioudi, Gemulla
@@ -171,10 +171,12 @@ class _TileSearch:
             if "bar" in queries.schema.names and len(matches):
                 queries = queries.select(["id", "bar"]).sort_by([("id", "ascending"), ("bar", "descending")])
                 own = np.searchsorted(queries["id"].to_numpy(), matches["id"].to_numpy())
-                matches = matches.filter(matches["score"].to_numpy() >= queries["bar"].fill_null(-np.inf).to_numpy()[own])
+                bars = queries["bar"].fill_null(-np.inf).to_numpy()
+                matches = matches.filter(matches["score"].to_numpy() >= bars[own])
             found.append(matches)
         pairs = pa.concat_tables(found).group_by(["id", "match_id"], use_threads=False).aggregate([("score", "max")])
-        ids, match_ids, scores = (pairs.sort_by("match_id")[name].to_numpy() for name in ("id", "match_id", "score_max"))
+        pairs = pairs.sort_by("match_id")
+        ids, match_ids, scores = (pairs[name].to_numpy() for name in ("id", "match_id", "score_max"))
         best, ranks = best_in_groups(np.unique(ids, return_inverse=True)[1], scores, self.k)
         return pa.table([ids[best], ranks, match_ids[best], scores[best]], schema=MATCH_SCHEMA)
 

@@ -66,7 +66,8 @@ def sliced_totals(
 def carry_forward(groups: Groups, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> Groups:
     """Add as ``name`` the last non-null ``value`` among the earlier rows of the group, in ascending ``order``.
 
-    A hot group is cut into slices as in ``sliced_totals``, and each slice starts with the last value of those before it.
+    A hot group is cut into slices as in ``sliced_totals``, and each slice starts with the last value of those before
+    it.
     """
 
     def last_before(column: Column, group: Sequence[str], by: Sequence[str]) -> Column:

@@ -121,6 +121,15 @@ def salted_join(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame |
     return dealt.join(copied.hint("merge"), [key, "salt"]).drop("salt")
 
 
+def multiplying_join(dealt: DataFrame, copied: DataFrame, key: str, deal_by: str) -> DataFrame:
+    """A ``salted_join`` for many rows on both sides: a key is hot by the rows that it makes, not by those it has."""
+    sizes = dealt.groupBy(key).count().join(copied.groupBy(key).agg(F.count("*").alias("n_copied")), key)
+    pieces = F.least("count", F.ceil(F.col("count") / limits.TILE_PAIRS.of(dealt) * F.col("n_copied")))
+    hot = materialize(sizes.select(key, pieces.alias("pieces")).where("pieces > 1"))
+    n_hot = hot.count()
+    return salted_join(dealt, copied, key, broadcast_if_few(hot, n_hot) if n_hot else None, deal_by)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table of aggregates to rows in which a key may be hot.
 

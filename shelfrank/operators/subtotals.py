@@ -26,14 +26,17 @@ def with_subtotals(
     if sets is None:
         sets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     named = [figure.alias(name) for name, figure in figures.items()]
-    report = rows.groupingSets([list(one) for one in sets], *dimensions).agg(F.grouping_id().alias("grouping_id"), *named)
+    grouped = rows.groupingSets([list(one) for one in sets], *dimensions)
+    report = grouped.agg(F.grouping_id().alias("grouping_id"), *named)
     if all(sets) or not rows.isEmpty():
         return report
     grand_total = rows.agg(*named).withColumn("grouping_id", F.lit(2 ** len(dimensions) - 1))
     return report.unionByName(grand_total, allowMissingColumns=True)
 
 
-def label_totals(report: DataFrame, dimensions: Sequence[str], total: str = "all", missing: str = "unknown") -> DataFrame:
+def label_totals(
+    report: DataFrame, dimensions: Sequence[str], total: str = "all", missing: str = "unknown"
+) -> DataFrame:
     """Turn the dimensions of ``with_subtotals`` into texts, with one word for a total and another for a real null."""
     labels = {
         name: F.when(F.getbit("grouping_id", F.lit(bit)) == 1, total).otherwise(F.col(name).cast("string"))

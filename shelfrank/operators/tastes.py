@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import LIKED_RATING, best_first
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import hot_groups, join_lookup, salted_join
+from shelfrank.operators.partitioning import join_lookup, multiplying_join
 from shelfrank.operators.splitting import liked_pairs
 
 
@@ -24,7 +24,7 @@ def tag_preferences(
     usage = tagged.groupBy("tag_name").count().where(100 * F.col("count") <= max_percent * n_books)
     rarity = usage.select("tag_name", (F.ln((1 + n_books) / (1 + F.col("count"))) + 1).alias("idf"))
     telling = join_lookup(tagged.select("book_id", "tag_name"), rarity, "tag_name")
-    rated = salted_join(ratings, telling, "book_id", hot_groups(ratings, ["book_id"]), deal_by="user_id")
+    rated = multiplying_join(ratings, telling, "book_id", deal_by="user_id")
     n_liked = F.count_if(F.col("rating") >= LIKED_RATING)
     scores = rated.groupBy("user_id", "tag_name").agg(
         F.count("*").alias("n_rated"),
@@ -42,8 +42,7 @@ def first_readers(neighbours: DataFrame, ratings: DataFrame, top_n: int = 20) ->
     A reader's ``score`` sums the similarities of the ``n_liked`` neighbours that they liked.
     """
     likes = liked_pairs(ratings).toDF("user_id", "similar_book_id")
-    hot = hot_groups(likes, ["similar_book_id"])
-    votes = salted_join(likes, neighbours.drop("rank"), "similar_book_id", hot, deal_by="user_id")
+    votes = multiplying_join(likes, neighbours.drop("rank"), "similar_book_id", deal_by="user_id")
     scores = votes.groupBy(*PAIR).agg(F.sum("similarity").alias("score"), F.count("*").cast("int").alias("n_liked"))
     best = top_k(scores.join(ratings, PAIR, "left_anti"), ["book_id"], best_first("score", "user_id"), top_n)
     return best.select("book_id", "rank", "user_id", "score", "n_liked")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import carry_forward, running_totals
-from shelfrank.operators.partitioning import hot_groups, salted_join, separate_hot
+from shelfrank.operators.partitioning import multiplying_join, separate_hot
 from shelfrank.sources.scratch import materialize
 
 # The step from one timestamp to the next.
@@ -45,10 +45,14 @@ def as_of_join(
     if clashes := set(rows.columns) & {*added, since}:
         raise ValueError(f"The rows already have {', '.join(sorted(clashes))}")
     asked = rows.select(*keys, time, F.lit(1 if inclusive else -1).alias("_turn"), F.struct("*").alias("_row"))
-    known = states.select(*keys, time, F.lit(0).alias("_turn"), F.struct(*added, F.col(time).alias(since)).alias("_state"))
+    # The rows of one instant may be too many for a task, so a hash lets them be cut too.
+    asked = asked.withColumn("_draw", F.xxhash64("_row"))
+    state = F.struct(*added, F.col(time).alias(since))
+    known = states.select(*keys, time, F.lit(0).alias("_turn"), state.alias("_state"))
     is_placed = F.expr(" and ".join(f"`{name}` is not null" for name in (*keys, time)))
     merged = separate_hot(asked.unionByName(known, allowMissingColumns=True).where(is_placed), keys[0])
-    found = carry_forward(merged, keys, [time, "_turn", "_state"], F.col("_state"), "_last").united().where("_turn <> 0")
+    carried = carry_forward(merged, keys, [time, "_turn", "_draw", "_state"], F.col("_state"), "_last")
+    found = carried.united().where("_turn <> 0")
     if tolerance is not None:
         found = found.withColumn("_last", F.when(F.col("_last")[since] >= shifted(time, -tolerance), F.col("_last")))
     return found.unionByName(asked.where(~is_placed), allowMissingColumns=True).select("_row.*", "_last.*")
@@ -61,7 +65,7 @@ def interval_join(intervals: DataFrame, points: DataFrame, key: str, time: str,
     of a hot bin are dealt over several tasks. Nulls match nothing.
     """
     points = _in_bins(points, key, time, bin_width).withColumn("_draw", F.xxhash64(*points.columns)).drop(key)
-    pairs = salted_join(points, _over_bins(intervals, key, bin_width), "_bin", hot_groups(points, ["_bin"]), "_draw")
+    pairs = multiplying_join(points, _over_bins(intervals, key, bin_width), "_bin", deal_by="_draw")
     return pairs.where((F.col("start") <= F.col(time)) & (F.col(time) < F.col("end"))).drop("_bin", "_draw")
 
 
@@ -82,10 +86,12 @@ def interval_totals(
 
     # A reading comes before the points of its own instant.
     order = ["_at", F.asc_nulls_last("_sign"), F.xxhash64("_interval")]
-    summed = running_totals(separate_hot(merged, "_bin"), ["_bin"], order, {f"{name}_before": F.col(name) for name in amounts})
-    terms = summed.where("_sign is not null").select("_interval", *(F.col("_sign") * F.col(f"{name}_before") for name in amounts))
+    before = {f"{name}_before": F.col(name) for name in amounts}
+    summed = running_totals(separate_hot(merged, "_bin"), ["_bin"], order, before)
+    terms = summed.where("_sign is not null").select("_interval", *(F.col("_sign") * F.col(name) for name in before))
     terms = terms.union(intervals.select("_interval", *(F.lit(0) for _ in amounts))).toDF("_interval", *amounts)
-    return terms.groupBy("_interval").agg(*(F.sum(name).alias(name) for name in amounts)).select("_interval.*", *amounts)
+    totals = terms.groupBy("_interval").agg(*(F.sum(name).alias(name) for name in amounts))
+    return totals.select("_interval.*", *amounts)
 
 
 def _bin_number(time: Column | str, bin_width: timedelta) -> Column:
@@ -95,7 +101,8 @@ def _bin_number(time: Column | str, bin_width: timedelta) -> Column:
 
 
 def _in_bins(points: DataFrame, key: str, time: str, bin_width: timedelta) -> DataFrame:
-    return points.dropna(subset=[key, time]).withColumn("_bin", F.struct(key, _bin_number(time, bin_width).alias("_bin")))
+    number = _bin_number(time, bin_width).alias("_bin")
+    return points.dropna(subset=[key, time]).withColumn("_bin", F.struct(key, number))
 
 
 def _over_bins(intervals: DataFrame, key: str, bin_width: timedelta) -> DataFrame:

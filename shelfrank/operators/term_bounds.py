@@ -5,8 +5,8 @@ two vectors share no rarer term, their score is that of their tails. It exceeds
 lengths, nor the query's tail weighed by each term's greatest weight in any item.
 
 So a query that already has a *bar*, a score that its k-th best is sure to reach, needs only the terms at which both
-bounds reach it. The common terms, which would pair nearly everything, come last and drop out. A long posting list is cut
-into bands by the length of the tail, and a query visits only the bands that are long enough for it.
+bounds reach it. The common terms, which would pair nearly everything, come last and drop out. A long posting list is
+cut into bands by the length of the tail, and a query visits only the bands that are long enough for it.
 
 Bars come from a first, cheap meeting of the vectors that agree in their heaviest terms.
 """
@@ -51,8 +51,8 @@ class TermBounds:
     def __init__(self, items: DataFrame, n_dims: int):
         entries = items.select(norm("vector").alias("length"), F.size("vector").alias("size"), "indices", "vector")
         per_term = entries.select("length", "size", F.inline(F.arrays_zip("indices", "vector"))).groupBy("indices")
-        figures = per_term.agg(F.count("*"), F.max(F.abs("vector")), F.max("length"), F.sum(1 / F.col("size"))).toArrow()
-        term, *columns = (column.to_numpy() for column in figures.columns)
+        figures = F.count("*"), F.max(F.abs("vector")), F.max("length"), F.sum(1 / F.col("size"))
+        term, *columns = (column.to_numpy() for column in per_term.agg(*figures).toArrow().columns)
         n_holders, greatest_weight, length, n_items = (np.bincount(term, column, n_dims) for column in columns)
         place = np.argsort(np.argsort(n_holders, kind="stable"))
         cells_per_term = max(1, MAX_CELLS // max(n_dims, 1))

@@ -54,7 +54,8 @@ def event_response(events: DataFrame, dated: DataFrame, window: timedelta = time
     """Add to each distinct event the number and mean of its book's ratings in the ``window`` before and after it.
 
     ``events`` has a ``book_id``, an ``event_time`` and any columns that identify an event. Ratings exactly a window
-    away count, and those of the event's own instant do not. An empty window gives 0 and null, as does a null book or time.
+    away count, and those of the event's own instant do not. An empty window gives 0 and null, as does a null book or
+    time.
     """
 
     def side(name: str, start: timedelta, end: timedelta) -> Column:

@@ -46,7 +46,7 @@ class Update:
 
 
 def update_ledger(update: Update) -> None:
-    """Write the changed ratings to ``current_ratings``, by reader, so that a small delivery reads only its own files."""
+    """Write the changed ratings to ``current_ratings`` by reader, so that a small delivery reads only its files."""
     update.table(LEDGER, PAIR).hashed().upsert(update.changes.select(*RATING_COLUMNS))
 
 

@@ -80,7 +80,8 @@ WITH {SPLIT}, {COSINES}, {_lists("(SELECT * FROM ranked_cosines WHERE rank <= 50
 SIMILARITY_TO_FIRST_LISTED_BOOKS = f"""
 WITH {SPLIT}, {_CORRELATIONS},
 requested AS (
-    SELECT DISTINCT first(book_id) OVER (PARTITION BY user_id, model_name ORDER BY list_pos) AS book_a, book_id AS book_b
+    SELECT DISTINCT first(book_id) OVER (PARTITION BY user_id, model_name ORDER BY list_pos) AS book_a,
+           book_id AS book_b
     FROM model_lists)
 SELECT book_a, book_b, r.similarity IS NOT NULL AS known, coalesce(c.n_common, 0) AS n_common,
        CASE WHEN known THEN if(book_a = book_b, 1, r.similarity) END AS pearson,

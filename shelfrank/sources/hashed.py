@@ -62,7 +62,8 @@ class WrittenTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Sequence | None):
         self.layout = layout and HashLayout(*layout)
-        self._files = spark.read.schema(StructType([*schema]).add(BUCKET, "integer") if layout else schema).parquet(path)
+        stored = StructType([*schema]).add(BUCKET, "integer") if layout else schema
+        self._files = spark.read.schema(stored).parquet(path)
         self.rows = self._files.select(*schema.names)
 
     def holding(self, wanted: WantedKeys | None) -> DataFrame:

@@ -108,6 +108,8 @@ class StoredTable:
             n_kept = 1 if base_size > sum(upsert_sizes) else 0
             rows = _newest([*(layer.rows for layer in self._scan(version, layers[n_kept:])), rows], self.keys)
             layers = layers[:n_kept]
+        if deleted is not None and not layers:
+            rows = rows.where(F.isnull(DELETED))
         self._commit(rows, layers)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

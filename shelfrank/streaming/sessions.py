@@ -78,7 +78,9 @@ def update_sessions(update: Update, gap: timedelta, wait: timedelta) -> None:
     )
 
 
-def _reopened(late: DataFrame, sessions: StoredTable, archive: StoredTable, gap: timedelta, update: Update) -> DataFrame:
+def _reopened(
+    late: DataFrame, sessions: StoredTable, archive: StoredTable, gap: timedelta, update: Update
+) -> DataFrame:
     """The released ratings of the sessions that late rows touch. Only the files of those readers are read."""
     stored = sessions.read(matching=late.select("user_id").distinct())
     reach = stored.select(*SESSION, shifted("session_start", -gap), shifted("session_end", gap + TICK))
