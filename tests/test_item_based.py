@@ -41,7 +41,7 @@ def test_approximate_neighbours_with_readers_who_rated_everything(medium_split):
     found = PrunedItemModel.fit_approximately(train, keep=10).neighbours
     hasty = PrunedItemModel.fit_approximately(train, keep=10, n_offered=8).neighbours
     scores = cosines(dense_ratings(train).fillna(0).T)
-    assert 0.85 < share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) < 1
+    assert 0.9 < share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) < 1
     assert 0.3 < share_among_best(hasty, scores[scores > 0], 10, tolerance=1e-9) < 0.85
 
 

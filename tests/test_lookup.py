@@ -46,7 +46,8 @@ def test_requested_readers_get_each_models_exact_list(spark, small_dir, answered
     assert set(rows[~rows.user_id.isin(known)].model) == {"popularity", "hybrid"}
 
     def of(model):
-        return sorted(map(tuple, rows[rows.user_id.isin(known) & (rows.model == model)][["user_id", "rank", "book_id"]].values))
+        own = rows[rows.user_id.isin(known) & (rows.model == model)]
+        return sorted(map(tuple, own[["user_id", "rank", "book_id"]].values))
 
     forms = popularity_sql.LISTS_BY_POPULARITY, content_sql.LISTS_BY_CONTENT, item_based_sql.LISTS_BY_NEIGHBOURS
     for model, sql in zip(("popularity", "content", "cf"), forms):
@@ -66,7 +67,8 @@ def test_the_hybrid_fuses_the_returned_lists(answered):
         listing=100 * own.model.map(list(START_WEIGHTS).index) + own["rank"],
     )
     sums = own.groupby(["user_id", "book_id"], as_index=False).agg({"score": "sum", "listing": "min"}).round(8)
-    expected = sums.sort_values(["user_id", "score", "listing"], ascending=[True, False, True]).groupby("user_id").head(10)
+    in_order = sums.sort_values(["user_id", "score", "listing"], ascending=[True, False, True])
+    expected = in_order.groupby("user_id").head(10)
     fused = rows[rows.model == "hybrid"].sort_values(["user_id", "rank"])
     assert fused.book_id.tolist() == expected.book_id.tolist()
     np.testing.assert_allclose(fused.score, expected.score, atol=1e-8)

@@ -67,14 +67,14 @@ def test_approximate_retrieval_finds_most_of_the_best(spark, copies):
     users, books = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [400])
     with settings(spark, {limits.TILE_CELLS.setting: 25_000}):
         found = retrieve_books(vector_table(spark, users), vector_table(spark, books), 16, approximate=True)
-        assert 0.85 < share_among_best(found, pd.DataFrame(users @ books.T), 10, tolerance=1e-9) < 1
+        assert 0.9 < share_among_best(found, pd.DataFrame(users @ books.T), 10, tolerance=1e-9) < 1
 
 
 def test_approximate_similar_books_find_most_of_the_best(spark, medium_dir):
     model = fit_content(Dataset(spark, medium_dir))
     scores = cosines(model.weights.toPandas().pivot(index="book_id", columns="term")["weight"].fillna(0))
     found = model.with_options(approximate=True).similar_books()
-    assert share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) > 0.85
+    assert share_among_best(found, scores[scores > 0], 10, tolerance=1e-9) > 0.9
 
 
 def test_content_lists_come_from_the_stored_neighbours_without_a_search(spark, awkward_dir, awkward_split, store):

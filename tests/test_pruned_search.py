@@ -83,7 +83,8 @@ def test_scored_profile_pairs_grow_well_below_the_square(spark, medium_dir, larg
         found = listed(model.similar_books().where("book_id % 23 = 0"))
         weights = model.weights.toPandas().pivot(index="book_id", columns="term")["weight"].fillna(0)
         scores = weights[weights.index % 23 == 0] @ weights.T
-        assert found == best_lists(scores[scores > 0].mask(np.equal.outer(scores.index.values, weights.index.values)), 10)
+        is_self = np.equal.outer(scores.index.values, weights.index.values)
+        assert found == best_lists(scores[scores > 0].mask(is_self), 10)
         sizes.append(len(weights))
         n_scored.append(logged("Scoring")[0].sum())
     assert n_scored[1] < 0.25 * sizes[1] ** 2

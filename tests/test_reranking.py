@@ -1,6 +1,6 @@
 """The learnt ranker: its candidates, its accuracy on held-out ratings, and what it does without examples."""
 
-from pathlib import Path
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -29,7 +29,8 @@ def test_a_resumed_run_ranks_all_candidates_far_better_than_chance(spark, medium
 
     scored = run_sql(CANDIDATES, medium_dir).to_pandas().merge(store.read("scored_candidates").toPandas(), "outer")
     assert np.isfinite(scored.score).all() and scored.hit.notna().all()
-    best = scored.sort_values(["user_id", "score", "book_id"], ascending=[True, False, True]).groupby("user_id").head(10)
+    in_order = scored.sort_values(["user_id", "score", "book_id"], ascending=[True, False, True])
+    best = in_order.groupby("user_id").head(10)
     assert lists.sort_values(["user_id", "rank"])[best.columns].values.tolist() == best.values.tolist()
     by_chance = scored.groupby("user_id").hit.agg(lambda hits: hits.mean() * min(len(hits), 10)).sum()
     assert lists.hit.sum() > 1.5 * by_chance
@@ -38,12 +39,12 @@ def test_a_resumed_run_ranks_all_candidates_far_better_than_chance(spark, medium
 
 
 def test_test_ratings_do_not_influence_scores(spark, small_dir, tmp_path):
-    tables = {name: pq.read_table(Path(small_dir) / f"{name}.parquet") for name in ("model_lists", "books", "book_tags")}
-    for name, rows in tables.items():
-        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    for name in ("model_lists", "books", "book_tags"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
     flipped = "SELECT * REPLACE (if(seq IN (SELECT seq FROM test), 6 - rating, rating) AS rating) FROM ratings"
     pq.write_table(run_sql(f"WITH {SPLIT} {flipped}", small_dir), tmp_path / "ratings.parquet")
-    one, other = (lists_rerank_run(spark, str(folder)).sort("user_id", "rank").toPandas() for folder in (small_dir, tmp_path))
+    runs = (lists_rerank_run(spark, str(folder)) for folder in (small_dir, tmp_path))
+    one, other = (lists.sort("user_id", "rank").toPandas() for lists in runs)
     np.testing.assert_allclose(one.score, other.score, atol=1e-6)
     assert one.hit.any() and not (one.hit & other.hit).any()
 

@@ -76,15 +76,17 @@ def test_interval_joins_match_a_nested_loop_without_being_one(spark, any_groupin
 
 
 def test_event_windows_include_their_far_ends_but_not_the_event(spark):
-    log = table(spark, "ratings", [(i, 1, 7, 1.0 + i % 5, at(hours)) for i, hours in enumerate([-49, -48, 0, 1, 48, 49])])
+    hours = [-49, -48, 0, 1, 48, 49]
+    log = table(spark, "ratings", [(i, 1, 7, 1.0 + i % 5, at(hour)) for i, hour in enumerate(hours)])
     events = [("a", 7, at(0)), ("a", 7, at(0)), ("b", 8, at(0)), ("c", None, at(0)), ("d", 7, None)]
-    found = event_response(literal_table(spark, events, "name string, book_id long, event_time timestamp"), log, 48 * HOUR)
+    event_table = literal_table(spark, events, "name string, book_id long, event_time timestamp")
+    found = event_response(event_table, log, 48 * HOUR)
     assert counted(found) == Counter([(*events[0], 1, 2.0, 2, 4.5), *((*e, 0, None, 0, None) for e in events[2:])])
 
 
 def test_a_rating_sees_only_what_was_current_before_it(spark, tmp_path):
-    log = [(9, 1, 7, 2.0, at(0)), (3, 1, 7, 5.0, at(0)), (4, 2, 7, 4.0, at(1)), (1, 1, 7, 3.0, at(48)), (5, 1, 8, 1.0, at(71))]
-    log.append((6, 3, 7, 5.0, at(99)))
+    log = [(9, 1, 7, 2.0, at(0)), (3, 1, 7, 5.0, at(0)), (4, 2, 7, 4.0, at(1))]
+    log += [(1, 1, 7, 3.0, at(48)), (5, 1, 8, 1.0, at(71)), (6, 3, 7, 5.0, at(99))]
     found = history.point_in_time_features(spark, write_tables(tmp_path, ratings=log * 2))
     assert {row[0]: row[5:] for row in counted(found)} == {
         9: (0, None, 0, None, None),
