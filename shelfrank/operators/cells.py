@@ -28,9 +28,6 @@ MAX_CELLS = 2**20
 # Copies of rows that a task addresses at a time.
 COPIES_PER_STEP = 50_000
 
-# What a tile's task gets: for each of its cells, the queries and the items that meet there.
-Meetings = Iterator[tuple[pa.Table, pa.Table]]
-
 
 class Visits(NamedTuple):
     """Queries and items with their ``cells``. Both are read more than once."""
@@ -40,12 +37,12 @@ class Visits(NamedTuple):
 
     def search(
         self,
-        search_tile: Callable[[Meetings], pa.Table],
+        search_tile: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
         block_size: int,
         excluded: DataFrame | None = None,
     ) -> DataFrame:
-        """Run ``search_tile`` on every tile. A tile has about ``block_size`` queries and items at most.
+        """Run ``search_tile`` on the queries and items of every tile, about ``block_size`` of each at most.
 
         The pairs of ``id`` and ``match_id`` in ``excluded`` arrive among the queries, as rows without a vector.
         """
@@ -57,7 +54,7 @@ class Visits(NamedTuple):
             queries = with_exclusions(queries, barred)
         items = _addressed(self.items, shared, item_id="id")
         tiles = by_tile(queries, layout.n_tiles).cogroup(by_tile(items, layout.n_tiles))
-        return tiles.applyInArrow(lambda left, right: search_tile(_meetings(left, right)), schema)
+        return tiles.applyInArrow(lambda left, right: search_tile(left, right), schema)
 
     def _meeting(self, pairs: DataFrame) -> DataFrame:
         """The pairs that meet at all, with the ``cells`` in which they do."""
@@ -118,6 +115,15 @@ def with_exclusions(queries: DataFrame, excluded: DataFrame) -> DataFrame:
     return queries.unionByName(excluded.withColumns(blanks), allowMissingColumns=True)
 
 
+def meetings(queries: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Inside a tile: for each of its cells, the queries and the items that meet there."""
+    queries, items = queries.combine_chunks(), items.combine_chunks()
+    visitors, members = _rows_by_cell(queries), _rows_by_cell(items)
+    queries, items = (side.drop_columns(["cells", "tile"]) for side in (queries, items))
+    for cell in sorted(visitors.keys() & members.keys()):
+        yield queries.take(visitors[cell]), items.take(members[cell])
+
+
 def _addressed(
     rows: DataFrame, layout: Broadcast, query_id: str | None = None, item_id: str | None = None
 ) -> DataFrame:
@@ -156,14 +162,6 @@ def _copies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield payload.take(rows[visit[new]]).append_column("cells", cells_in_tile).append_column("tile", tile[new])
 
 
-def _meetings(queries: pa.Table, items: pa.Table) -> Meetings:
-    queries, items = queries.combine_chunks(), items.combine_chunks()
-    visitors, members = _rows_by_cell(queries), _rows_by_cell(items)
-    queries, items = (side.drop_columns(["cells", "tile"]) for side in (queries, items))
-    for cell in sorted(visitors.keys() & members.keys()):
-        yield queries.take(visitors[cell]), items.take(members[cell])
-
-
 def _rows_by_cell(rows: pa.Table) -> dict[int, np.ndarray]:
     cells = flat(rows["cells"])
     order = np.argsort(cells, kind="stable")

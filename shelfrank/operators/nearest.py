@@ -26,7 +26,7 @@ from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, contenders, lengths, locate, slices
 from shelfrank.functions.numeric import SCORE_SCALE, best_first
 from shelfrank.functions.vectors import MIN_NORM, all_finite, norm, unit_vector
-from shelfrank.operators.cells import Meetings, Visits, with_exclusions
+from shelfrank.operators.cells import Visits, meetings, with_exclusions
 from shelfrank.operators.cones import Cones
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, n_pieces, parallelism
@@ -163,10 +163,10 @@ class _TileSearch:
     skip_self: bool
     score_range: tuple[float, float]
 
-    def run_cells(self, meetings: Meetings) -> pa.Table:
+    def run_cells(self, all_queries: pa.Table, all_items: pa.Table) -> pa.Table:
         """Each query's best distinct matches in all cells of a tile, as far as they reach its bar."""
         found = [MATCH_SCHEMA.empty_table()]
-        for queries, items in meetings:
+        for queries, items in meetings(all_queries, all_items):
             matches = self.run(queries, items)
             if "bar" in queries.schema.names and len(matches):
                 queries = queries.select(["id", "bar"]).sort_by([("id", "ascending"), ("bar", "descending")])
