@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import flat, lengths, rows_as_lists
 from shelfrank.functions.numeric import is_finite
-from shelfrank.operators.cells import Meetings, Visits, with_cells
+from shelfrank.operators.cells import Visits, with_cells
 from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import n_pieces
 from shelfrank.sources.scratch import materialize
@@ -142,13 +142,20 @@ class Block:
         self._gaps, self._farthest = np.empty_like(self.distances), float(self.distances.max())
 
     def best(
-        self, queries: "Block", row: int, k: int, skip_own_id: bool, bar: float = -np.inf
+        self,
+        queries: "Block",
+        row: int,
+        k: int,
+        skip_own_id: bool,
+        bar: float = -np.inf,
+        among: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best of these vectors for one query, as far as they reach ``bar``."""
+        """One query's ``k`` best ids and scores that reach ``bar``, of all these vectors or those at ``among``."""
         ceilings = self._ceilings(queries.distances[:, row], queries.squares[row])
+        among = np.arange(len(ceilings)) if among is None else among
         # The order is needed only between batches, which grow so that a long search takes few steps.
-        batch_ends = [end for end in (2 * k * 4**step for step in range(16)) if end < len(ceilings)]
-        order = np.argpartition(-ceilings, batch_ends or 0)
+        batch_ends = [end for end in (2 * k * 4**step for step in range(16)) if end < len(among)]
+        order = among[np.argpartition(-ceilings[among], batch_ends)] if batch_ends else among
         ids, scores = np.empty(0, np.int64), np.empty(0, self._score_type)
         for batch in np.split(order, batch_ends):
             batch = batch[ceilings[batch] >= _just_below(bar)]
@@ -186,17 +193,20 @@ def _bars(queries: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.nextafter(queries["bar"].fill_null(-np.inf).to_numpy(), -np.inf)
 
 
-def _search_tile(k: int, skip_own_id: bool, meetings: Meetings) -> pa.Table:
+def _search_tile(k: int, skip_own_id: bool, asked: pa.Table, indexed: pa.Table) -> pa.Table:
+    """The cells of a tile are searched as one block, so that a query takes all their candidates in order of bound."""
     found = [np.empty((4, 0), np.int64)]
-    for asked, indexed in meetings:
+    if len(asked) and len(indexed):
         width = int(max(lengths(rows["vector"]).max() for rows in (asked, indexed)))
         largest = max(int(np.abs(flat(rows["vector"]), dtype=np.float64).max(initial=0)) for rows in (asked, indexed))
         # Floating point is much faster, and exact as long as every partial sum fits its mantissa.
         n_bits = (width * largest**2).bit_length()
         exact_type = np.float32 if n_bits <= 24 else np.float64 if n_bits <= 53 else np.int64 if n_bits < 63 else object
         queries, candidates = Block(asked, width, exact_type), Block(indexed, width, exact_type)
+        visited, cell_of_candidate = asked["cells"].to_pylist(), indexed["cell"].to_numpy()
         for row, (query_id, bar) in enumerate(zip(queries.ids, _bars(asked).tolist())):
-            ids, scores = candidates.best(queries, row, k, skip_own_id, bar)
+            among = np.flatnonzero(np.isin(cell_of_candidate, visited[row]))
+            ids, scores = candidates.best(queries, row, k, skip_own_id, bar, among)
             fitting = scores.clip(_LEAST_SCORE, _GREATEST_SCORE)
             excess = np.sign(scores - fitting)
             found.append(np.stack([np.full(len(ids), query_id), ids, fitting, excess]).astype(np.int64))
