@@ -96,8 +96,8 @@ def exact_lists(
 
 
 def _id_ranges(rows: DataFrame, ends: list[float]) -> list[Column]:
-    """Conditions that cut the books, by ascending id, at about these shares."""
-    cuts = rows.agg(F.percentile_approx("book_id", ends)).first()[0] or [0] * len(ends)
+    """Conditions that cut the books, by ascending id, at about these shares. A popular one has very many rows."""
+    cuts = rows.select("book_id").distinct().agg(F.percentile_approx("book_id", ends)).first()[0] or [0] * len(ends)
     up_to = [F.lit(False), *(F.col("book_id") <= cut for cut in cuts), F.lit(True)]
     return [~earlier & own for earlier, own in pairwise(up_to)]
 
