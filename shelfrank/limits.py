@@ -44,3 +44,6 @@ TILE_CELLS = Limit("spark.shelfrank.tileCells", 8_000_000)
 
 # Rows in one folder of a table that is stored by the hash of its key.
 BUCKET_ROWS = Limit("spark.shelfrank.bucketRows", 2_000_000)
+
+# Keys of a rating stream's state in each shuffle partition. Each should come to hold a few hundred current ratings.
+STATE_SLOTS = Limit("spark.shelfrank.stateSlots", 256)

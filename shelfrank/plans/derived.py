@@ -45,7 +45,7 @@ def update_book_figures(update: Update) -> None:
         .withColumns({"mean_rating": total / n, "rating_std": F.sqrt(F.greatest(variance, F.lit(0.0)))})
         .withColumn("score", stars_to_unit("mean_rating"))
     )
-    update.table("book_figures", ["book_id"]).upsert(figures)
+    update.upsert_hashed("book_figures", ["book_id"], figures)
 
 
 def update_daily_figures(update: Update) -> None:
@@ -69,8 +69,7 @@ def update_list_metrics(update: Update, heads: DataFrame, k: int) -> None:
     changes = _list_changes(update.changes, heads).drop("gain")
     changes = update.scratch.materialize(changes.toDF(*LIST, "more_relevant", "more_hits"))
     after = update.added_to_stored("list_hits", LIST, changes.toDF(*LIST, "n_relevant", "n_hits"))
-    after = update.scratch.materialize(after)
-    update.table("list_hits", LIST).upsert(after)
+    after = update.upsert_hashed("list_hits", LIST, after)
 
     def shares(n_relevant: Column, n_hits: Column) -> list[Column]:
         return [(n_relevant > 0).cast("long"), n_hits, safe_divide(n_hits, n_relevant).cast(EXACT)]

@@ -32,6 +32,12 @@ class Update:
         """A table that reads as it was before this merge, and whose writes belong to this merge."""
         return self.store.table(name, keys, self.step)
 
+    def upsert_hashed(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Upsert by the hash of the first key, so that a later merge reads only its own files. Returns the rows."""
+        rows = self.scratch.materialize(rows)
+        self.table(name, keys).hashed().upsert(rows)
+        return rows
+
     def added_to_stored(self, name: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
         """For each key of ``terms``, the sums of its other columns on top of those stored in a table."""
         table, sums = self.table(name, keys), terms.drop(*keys).dtypes

@@ -28,8 +28,7 @@ def update_user_features(update: Update) -> None:
         change_of_sum(1).alias("total"),
         F.sum(change_of_liking()).alias("n_high"),
     )
-    extremes = update.scratch.materialize(_extremes(update))
-    update.table("reader_extremes", _EXTREME).upsert(extremes)
+    extremes = update.upsert_hashed("reader_extremes", _EXTREME, _extremes(update))
     lowest, highest, latest = (F.max(F.when(F.col("figure") == n, F.col("kept")[0]["value"])) for n in range(3))
     reached = extremes.groupBy("user_id").agg(
         (-lowest.cast("double")).alias("min_rating"),
@@ -38,7 +37,7 @@ def update_user_features(update: Update) -> None:
     )
     means = {"avg_rating": F.expr("double(total) / rating_count"), "high_rating_ratio": F.expr("n_high / rating_count")}
     features = update.added_to_stored("user_features", ["user_id"], changes).withColumns(means)
-    update.table("user_features", ["user_id"]).upsert(features.join(reached, "user_id"))
+    update.upsert_hashed("user_features", ["user_id"], features.join(reached, "user_id"))
 
 
 def _extremes(update: Update) -> DataFrame:

@@ -1,9 +1,25 @@
 """What a batch of a rating stream changes, found from keyed stream state instead of from stored tables."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfrank import limits
 from shelfrank.operators.cleaning import PAIR, valid_ratings
+from shelfrank.operators.partitioning import bucket, shuffle_width
+from shelfrank.sources.store import Store
+
+# One version of a rating as the state holds it. Dates are microseconds, with the smallest number for none.
+VERSION = np.dtype([("user_id", "<i8"), ("book_id", "<i8"), ("rating", "<f8"), ("seq", "<i8"), ("date_added", "<i8")])
+_NO_DATE = -(2**63)
+
+_CHANGES = "user_id long, book_id long, rating double, seq long, date_added long, old_rating double, old_date long"
+_SLOTS_FILE = "_state_slots.json"
 
 
 def first_arrivals(log: DataFrame) -> DataFrame:
@@ -11,23 +27,79 @@ def first_arrivals(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def rating_changes(log: DataFrame) -> DataFrame:
+def rating_changes(log: DataFrame, store: Store) -> DataFrame:
     """The ratings that a batch makes current, with the ``old_rating`` and ``old_date`` that they replace.
 
-    The state of a reader and book holds the versions of that one rating. They are stamped with their batch's time,
-    which Spark logs and repeats when it runs a batch again, and which is only ever tested for equality.
+    The state holds the current version of each pair of reader and book and nothing else, so replayed and superseded
+    rows change nothing. Pairs are hashed to *slots*, the keys of the state, which spreads a hot reader or book over
+    all tasks. A hot pair is thinned out before the shuffle.
+
+    A batch rewrites only the slots that it changes. Their number, see ``limits.STATE_SLOTS``, is noted in the stream's
+    ``store`` at its first start and stays from then on.
     """
-    version = F.struct("seq", "rating", "date_added", "arrived")
-    pairs = _stamped(valid_ratings(log)).groupBy(*PAIR).agg(F.collect_set(version).alias("versions"))
-    earlier = F.filter("versions", lambda one: one["arrived"] != F.col("arrived"))
-    return (
-        _stamped(pairs)
-        .select(*PAIR, F.array_max("versions").alias("new"), F.array_max(earlier).alias("old"))
-        .where("old is null or new.seq > old.seq")
-        .select(*PAIR, "new.rating", "new.seq", "new.date_added", "old.rating", "old.date_added")
-        .toDF(*PAIR, "rating", "seq", "date_added", "old_rating", "old_date")
+    versions = valid_ratings(log).select(
+        *(F.col(name).cast("long") for name in (*PAIR, "seq")),
+        F.col("rating").cast("double"),
+        F.coalesce(F.unix_micros("date_added"), F.lit(_NO_DATE)).alias("date_added"),
     )
+    changes = (
+        versions.withColumn("slot", bucket(F.struct(*PAIR), _n_slots(log, store)))
+        .mapInArrow(_pack_newest, "slot long, version binary")
+        .groupBy("slot")
+        .applyInPandasWithState(
+            _update_slot, "new binary, old binary", "versions binary", "update", GroupStateTimeout.NoTimeout
+        )
+        .mapInArrow(_unpack_changes, _CHANGES)
+    )
+    dates = {name: F.timestamp_micros(F.nullif(name, F.lit(_NO_DATE))) for name in ("date_added", "old_date")}
+    return changes.withColumns(dates)
+
+
+def _n_slots(log: DataFrame, store: Store) -> int:
+    if not (store.folder / _SLOTS_FILE).exists():
+        store.folder.write_json(_SLOTS_FILE, {"n_slots": limits.STATE_SLOTS.of(log) * shuffle_width(log)})
+    return store.folder.read_json(_SLOTS_FILE)["n_slots"]
+
+
+def _pack_newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        versions = np.empty(len(batch), VERSION)
+        for name in VERSION.names:
+            versions[name] = batch[name].to_numpy()
+        newest = _newest(versions)
+        content = pa.py_buffer(versions[newest].tobytes())
+        packed = pa.Array.from_buffers(pa.binary(VERSION.itemsize), len(newest), [None, content])
+        yield pa.record_batch({"slot": batch["slot"].take(newest), "version": packed.cast(pa.binary())})
+
+
+def _update_slot(_: tuple, arriving: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changed versions leave as bytes: Spark pads these frames with nulls, which could make doubles of ids."""
+    current = held = np.frombuffer(state.get[0] if state.exists else b"", VERSION)
+    for some in arriving:
+        versions = np.frombuffer(b"".join([current.tobytes(), *some["version"]]), VERSION)
+        current = versions[_newest(versions)]
+
+    old = np.zeros(len(current), VERSION)
+    old["rating"], old["date_added"] = np.nan, _NO_DATE
+    if len(held):
+        old[np.searchsorted(current[PAIR], held[PAIR])] = held
+    is_changed = np.isnan(old["rating"]) | (current["seq"] > old["seq"])
+    if is_changed.any():
+        state.update((current.tobytes(),))
+        yield pd.DataFrame({"new": [current[is_changed].tobytes()], "old": [old[is_changed].tobytes()]})
+
+
+def _unpack_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        new, old = (np.frombuffer(b"".join(column.to_pylist()), VERSION) for column in batch.columns)
+        replaced = {"old_rating": pa.array(old["rating"], from_pandas=True), "old_date": old["date_added"]}
+        yield pa.record_batch({name: new[name] for name in VERSION.names} | replaced)
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("arrived", F.current_timestamp())
+def _newest(versions: np.ndarray) -> np.ndarray:
+    """The position of each pair's version with the highest ``seq``, in the order of the pairs."""
+    order = np.lexsort((versions["seq"], versions["book_id"], versions["user_id"]))
+    users, books = versions["user_id"][order], versions["book_id"][order]
+    is_last = np.ones(len(order), bool)
+    is_last[:-1] = (users[:-1] != users[1:]) | (books[:-1] != books[1:])
+    return order[is_last]

@@ -24,7 +24,7 @@ def keep_list_metrics(
 ) -> StreamingQuery:
     """Keep ``list_metrics`` current. A rating that is lowered withdraws its hit."""
     refresh = partial(update_list_metrics, heads=store.stage("list_heads", lambda: list_heads(supplied, k)), k=k)
-    return start_updates(rating_changes(ratings), [refresh], store, interval)
+    return start_updates(rating_changes(ratings, store), [refresh], store, interval)
 
 
 def tune_weights(
@@ -33,7 +33,7 @@ def tune_weights(
     """Add a version to ``weight_versions`` for every batch that changes a rating."""
     heads = store.stage("list_heads", lambda: list_heads(supplied, depth))
     refresh = partial(update_hybrid_weights, heads=heads, start=start)
-    return start_updates(rating_changes(ratings), [refresh], store, interval)
+    return start_updates(rating_changes(ratings, store), [refresh], store, interval)
 
 
 def keep_lists_unseen(

@@ -24,12 +24,12 @@ def keep_current_ratings(ratings: DataFrame, store: Store, interval: str | None
 
 def keep_book_figures(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``book_figures``, the popularity model, current. A reader's new rating replaces their old one."""
-    return start_updates(rating_changes(ratings), [update_book_figures], store, interval)
+    return start_updates(rating_changes(ratings, store), [update_book_figures], store, interval)
 
 
 def keep_user_features(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``user_features`` current. A replaced rating leaves no trace."""
-    return start_updates(rating_changes(ratings), [update_user_features, update_ledger], store, interval)
+    return start_updates(rating_changes(ratings, store), [update_user_features, update_ledger], store, interval)
 
 
 def keep_daily_figures(ratings: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
