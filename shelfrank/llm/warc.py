@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.partitioning import broadcast_if_few
+from shelfrank.sources.folders import Folder
 from shelfrank.sources.schemas import InputError
 from shelfrank.sources.scratch import ScratchArea
 
@@ -21,6 +22,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # Record blocks that a reading task holds before it hands them to Spark.
 BATCH_BYTES = 8 * 2**20
 
+# The file systems that Arrow can open, by Hadoop's names.
+STREAMED_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _COMPANION_TYPES = {"request": "application/http; msgtype=request", "metadata": "application/warc-fields"}
 
@@ -83,18 +87,26 @@ def write_archives(
         members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives under ``path``, plain or gzipped, each file read as a stream.
+def read_records(spark: SparkSession, path: str, streamed: bool | None = None) -> DataFrame:
+    """One row per record of the archives under ``path``, plain or gzipped.
+
+    A ``streamed`` file may have any size, but is opened by Arrow, which knows nothing of Hadoop's settings. Otherwise
+    Spark reads it, with the session's credentials and mounts, and a task holds the stored file whole. By default files
+    are streamed on the ``STREAMED_SCHEMES`` only.
 
     The columns are ``record_id``, ``record_type``, ``url``, ``date``, ``refers_to``, ``stated_digest``,
     ``page_id``, ``content_type``, the list ``concurrent_to``, the ``http_head`` of an HTTP message, the
     ``payload`` after it, and that payload's ``payload_bytes`` and hexadecimal ``payload_sha256``. An absent or
     unreadable field is null. A file that is cut short or is no archive fails the job by name.
     """
-    # Spark lists the files and deals them to tasks by size. Their content is never selected.
+    if streamed is None:
+        file_system, _ = Folder(spark, path).hadoop()
+        streamed = file_system.getUri().getScheme() in STREAMED_SCHEMES
+    # Spark lists the files and deals them to tasks by size. It reads their content only if that is selected.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     texts = ", ".join(f"{name} string" for name in _FIELDS.values())
-    records = files.select("_metadata.file_path").mapInArrow(
+    content = F.lit(None).cast("binary") if streamed else F.col("content")
+    records = files.select("_metadata.file_path", content.alias("content")).mapInArrow(
         _read_files, f"{texts}, concurrent_to array<string>, http_head string, payload binary"
     )
     return records.withColumns(
@@ -147,8 +159,8 @@ def _split_http(message: bytes) -> tuple[bytes, bytes]:
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, n_bytes = [], 0
-    for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-        for record in _read_file(uri):
+    for uri, content in (file for batch in batches for file in zip(*batch.columns)):
+        for record in _read_file(uri.as_py(), content.as_buffer()):
             records.append(record)
             n_bytes += len(record["payload"]) + 1024
             if n_bytes >= BATCH_BYTES:
@@ -157,10 +169,14 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(records, _PARSED)
 
 
-def _read_file(uri: str) -> Iterator[dict]:
+def _open_stream(uri: str) -> pa.NativeFile:
     # Hadoop and Arrow have different names for the same object store.
     file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with io.BufferedReader(file_system.open_input_stream(path, compression=None), 2**20) as stored:
+    return file_system.open_input_stream(path, compression=None)
+
+
+def _read_file(uri: str, content: pa.Buffer | None) -> Iterator[dict]:
+    with io.BufferedReader(_open_stream(uri) if content is None else pa.BufferReader(content), 2**20) as stored:
         is_gzipped = stored.peek(2).startswith(_GZIP_MAGIC)
         try:
             yield from parse_records(io.BufferedReader(gzip.GzipFile(fileobj=stored), 2**20) if is_gzipped else stored)

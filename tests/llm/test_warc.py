@@ -62,6 +62,15 @@ def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert sorted(filter(None, members)) == sorted([payload] for *_, payload in rows)
 
 
+def test_archives_are_read_where_only_hadoops_settings_lead(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    rows = [(n, "a", bytes(range(n))) for n in range(40)]
+    write_archives(literal_table(spark, rows, PAGES), "viewfs://crawls/mounted/archives", records_per_file=7)
+    mounted = read_records(spark, "viewfs://crawls/mounted/archives")
+    for records in (mounted, read_records(spark, str(tmp_path / "archives"), streamed=False)):
+        assert as_tuples(records.select("page_id", "url", "payload")) == in_order(rows)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert archive_inventory(literal_table(spark, [], PAGES), str(tmp_path / "archives")).collect() == []
 
