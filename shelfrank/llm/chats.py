@@ -3,18 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.quotations import link_threads
 from shelfrank.llm.reply_order import ancestry
 from shelfrank.operators.partitioning import hot_groups, salted_join
 from shelfrank.sources.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-# The place after the first character of a marker such as <|im_end|>. A backslash goes there.
-INSIDE_MARKER = r"(?<=<)(?=\|\w+\|>)"
+# Ends after the first character of a marker such as <|im_end|>. A backslash goes there.
+INSIDE_MARKER = r"<(?=\|\w+\|>)"
 
 _PART = ["thread", "conversation_id", "part"]
 
 
+def build_chats(
+    messages: DataFrame,
+    part_messages: int = 64,
+    template: str = CHAT_TEMPLATE,
+    inside_marker: str = INSIDE_MARKER,
+    **linking,
+) -> DataFrame:
+    """The rows of ``format_conversations`` straight from raw messages; ``linking`` goes to ``link_threads``.
+
+    Those two say what becomes of nulls, ties, repeated rows, long texts and empty tables. An ordinary thread is
+    formatted by the task that linked it, so its texts are shuffled once and never stored.
+    """
+    ordinary, huge = link_threads(messages, **linking)
+    parts = _parts_in_place(ordinary, part_messages)
+    if huge is not None:
+        parts = parts.unionByName(_parts_by_joins(huge, part_messages))
+    return _chats(parts, part_messages, template, inside_marker)
+
+
 def format_conversations(
     linked: DataFrame, part_messages: int = 64, template: str = CHAT_TEMPLATE, inside_marker: str = INSIDE_MARKER
 ) -> DataFrame:
@@ -28,11 +48,40 @@ def format_conversations(
     ends with its part, and goes on in a later one from the message that is answered there. So every answer stands below
     its message in some row, and no row is unbounded. An empty table gives no rows, and other columns are ignored.
     """
+    return _chats(_parts_by_joins(linked, part_messages), part_messages, template, inside_marker)
+
+
+def _in_parts(linked: DataFrame, part_messages: int) -> DataFrame:
     message = F.struct("position", "depth", "message_id", "reply_to", "order", "role", "text").alias("message")
-    own = materialize(linked.withColumn("part", F.expr(f"position div {part_messages:d}")).select(*_PART, message))
-    last_first = F.sort_array(F.collect_list("message"), asc=False)
-    parts = _with_answered_messages(own).groupBy(*_PART).agg(last_first.alias("all"))
+    return linked.withColumn("part", F.expr(f"position div {part_messages:d}")).select(*_PART, message)
+
+
+def _last_first() -> Column:
+    return F.sort_array(F.collect_list("message"), asc=False).alias("all")
+
+
+def _parts_by_joins(linked: DataFrame, part_messages: int) -> DataFrame:
+    """Each part with ``all`` its messages and the earlier ones that they answer, last first."""
+    return _with_answered_messages(materialize(_in_parts(linked, part_messages))).groupBy(*_PART).agg(_last_first())
+
+
+def _parts_in_place(linked: DataFrame, part_messages: int) -> DataFrame:
+    """The same as ``_parts_by_joins``, for conversations that are small enough for one row."""
+
+    def is_own(one: Column) -> Column:
+        return (one.position - F.col("part") * part_messages).between(0, part_messages - 1)
+
+    def belongs(one: Column) -> Column:
+        return is_own(one) | F.array_contains("answered", one.message_id)
+
+    conversations = _in_parts(linked, part_messages).groupBy("thread", "conversation_id")
+    parts = conversations.agg(_last_first(), F.collect_set("part").alias("part")).withColumn("part", F.explode("part"))
+    # Made by a generator, since Spark would work a plain column out again for every message.
+    parts = parts.withColumn("answered", F.explode(F.array(F.array_compact(F.filter("all", is_own).reply_to))))
+    return parts.select(*_PART, F.filter("all", belongs).alias("all"))
+
 
+def _chats(parts: DataFrame, part_messages: int, template: str, inside_marker: str) -> DataFrame:
     def is_end(one: Column) -> Column:
         return (one.position >= F.col("part") * part_messages) & ~F.array_contains("answered", one.message_id)
 
@@ -41,7 +90,7 @@ def format_conversations(
 
     def turn(one: Column) -> Column:
         role = F.translate(one.role, "\r\n", "  ")
-        parts = (F.regexp_replace(part, inside_marker, r"\\") for part in (role, one.text))
+        parts = (F.regexp_replace(part, inside_marker, r"$0\\") for part in (role, one.text))
         return F.format_string(template, *parts)
 
     parts = parts.withColumn("answered", F.array_compact("all.reply_to"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.captures import MAIN_TYPES, assemble_captures
-from shelfrank.llm.chats import format_conversations
+from shelfrank.llm.chats import build_chats
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.filter_audit import audit_filters, flag_copies, text_failures
 from shelfrank.llm.labellers import abuse_labellers, junk_labellers, vote
@@ -13,7 +13,6 @@ from shelfrank.llm.minhash import minhash_groups
 from shelfrank.llm.packing import pack_documents
 from shelfrank.llm.pivot_search import PivotIndex, quantize
 from shelfrank.llm.quality import Flaw, QualityClassifier
-from shelfrank.llm.quotations import link_replies
 from shelfrank.llm.resampling import ImportanceModel, resample
 from shelfrank.llm.simhash import near_duplicate_groups
 from shelfrank.llm.substring_dedup import remove_repeats
@@ -89,7 +88,7 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the messages of ``conversations``, which quote what they answer, into a chat for each line of replies."""
-    return format_conversations(link_replies(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    return build_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

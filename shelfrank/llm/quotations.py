@@ -1,19 +1,25 @@
 """Finding which mail or forum message answers which, by what they quote.
 
-Everything here is a DataFrame expression; no Python runs on the executors. An ordinary thread is brought into one task,
-where it is linked and ordered without a further shuffle. A huge one goes through joins and pointer jumping instead.
+Everything here is a DataFrame expression; no Python runs on the executors. Messages are parsed where they are read, so
+quotations travel only as digests. An ordinary thread is then brought into one task, where it is linked and ordered
+without a further shuffle. A huge one goes through joins and pointer jumping instead.
 """
 
+from functools import reduce
+from operator import or_
+from string import digits
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank import limits
 from shelfrank.llm.reply_order import depth_first_order, order_small_forests
 from shelfrank.operators.partitioning import hot_groups, salted_join, shuffle_width
 from shelfrank.sources.scratch import materialize
 
 # The marks at the start of a quoted line.
-_QUOTE_MARKS = r"^[ \t>]*"
-_QUOTED_LINE = r"(?dm)^[ \t]*>.*$"
+_QUOTE_MARKS = " \t>"
 
 # The lines that mail programs put above a quotation: "Ann Lee wrote:", "On Monday, ann <a@b.example> wrote:" and
 # "Am 3. Mai schrieb Ann:". A name is an address, one word, or up to four capitalised ones.
@@ -30,14 +36,27 @@ _ATTRIBUTION = (
 _NOT_QUOTED = "\r"
 
 
-def link_replies(
+class LinkedThreads(NamedTuple):
+    """The linked messages of the ``ordinary`` threads, each whole in one partition, and of the ``huge`` ones if any."""
+
+    ordinary: DataFrame
+    huge: DataFrame | None
+
+
+def link_replies(messages: DataFrame, **options) -> DataFrame:
+    """All messages of ``link_threads``, which explains the options and the result, as one table."""
+    ordinary, huge = link_threads(messages, **options)
+    return ordinary if huge is None else ordinary.unionByName(huge)
+
+
+def link_threads(
     messages: DataFrame,
     thread: str = "conv_id",
     order: str = "turn",
     role: str = "role",
     text: str = "text",
     task_messages: int = 200,
-) -> DataFrame:
+) -> LinkedThreads:
     """Find the message that each one answers by what it quotes, and put the conversations in reply order.
 
     A line's quote level is its number of leading ``>``. Its passages are its lines and its paragraphs, compared
@@ -55,15 +74,27 @@ def link_replies(
     and other columns are ignored. A thread of over ``task_messages`` is spread over tasks, with the same result.
     """
     given = messages.select(thread, order, F.col(role).cast("string"), F.col(text).cast("string"))
-    given = given.toDF("thread", "order", "role", "text").withColumn("scope", F.struct("thread")).drop("thread")
-    huge = hot_groups(given, ["scope"], task_messages)
+    ordinary, huge = _separate_huge(given.toDF("thread", "order", "role", "text"), task_messages)
+    return LinkedThreads(_named(_link_in_tasks(ordinary)), None if huge is None else _named(_link_by_joins(huge)))
+
+
+def _separate_huge(given: DataFrame, task_messages: int) -> tuple[DataFrame, DataFrame | None]:
+    """A few huge threads are set apart by a filter, which unlike a join moves below any work that made the messages."""
+    keyed = given.withColumn("key", F.xxhash64("thread"))
+    huge = hot_groups(keyed, ["key"], task_messages)
     if huge is None:
-        linked = _link_in_tasks(given)
-    else:
-        ordinary, spread_out = (given.join(huge, "scope", how) for how in ("left_anti", "left_semi"))
-        linked = _link_in_tasks(ordinary).unionByName(_link_by_joins(spread_out))
+        return given, None
+    n_literals = limits.LITERAL_VALUES.of(given)
+    keys = [row.key for row in huge.take(n_literals + 1)]
+    if len(keys) > n_literals:
+        return keyed.join(huge, "key", "left_anti"), keyed.join(huge, "key", "left_semi")
+    is_huge = F.col("key").isin(keys)
+    return keyed.where(~is_huge), keyed.where(is_huge)
+
+
+def _named(linked: DataFrame) -> DataFrame:
     return linked.select(
-        "scope.thread",
+        "thread",
         F.hex("root").alias("conversation_id"),
         "position",
         "depth",
@@ -76,44 +107,50 @@ def link_replies(
 
 
 def _link_in_tasks(given: DataFrame) -> DataFrame:
-    """Every step after the first shuffle groups by the thread and more, so it finds its rows in place."""
-    parsed = _parse(given.repartition(shuffle_width(given), "scope").distinct())
+    """Every step after the first shuffle groups by the thread and more, so it finds its rows in place.
+
+    Repeated rows share a stamp and multiply all its claims alike, so they merge when the parents are chosen.
+    """
+    parsed = _parse(given).repartition(shuffle_width(given), "thread")
     passages = parsed.select("*", F.posexplode_outer("passages").alias("nth", "passage"))
-    passages = passages.selectExpr("scope", "stamp", "passage.*", "if(nth > 0, null, content) as content")
-    original = F.min(F.when(F.col("level") == 0, F.col("stamp"))).over(Window.partitionBy("scope", "digest"))
-    return order_small_forests(_choose_parents(passages.withColumn("source", original)), "scope")
+    passages = passages.selectExpr("thread", "stamp", "passage.*", "if(nth > 0, null, content) as content")
+    original = F.min(F.when(F.col("level") == 0, F.col("stamp"))).over(Window.partitionBy("thread", "digest"))
+    return order_small_forests(_choose_parents(passages.withColumn("source", original)), "thread")
 
 
 def _link_by_joins(given: DataFrame) -> DataFrame:
     parsed = materialize(_parse(given.distinct()))
-    passages = parsed.select("scope", "stamp", F.inline("passages")).withColumn("passage", F.struct("scope", "digest"))
+    passages = parsed.select("thread", "stamp", F.inline("passages")).withColumn("passage", F.struct("thread", "digest"))
     originals = passages.where("level = 0").groupBy("passage").agg(F.min("stamp").alias("source"))
     quoted = passages.where("level > 0").withColumn("content", F.lit(None).cast("string"))
     quoted = salted_join(quoted, originals, "passage", hot_groups(quoted, ["passage"]), deal_by="stamp")
     links = materialize(_choose_parents(quoted.repartition("stamp")).select("id", "stamp", "parent").dropna())
-    nodes = parsed.select("scope", "stamp", "stamp.id", "content")
+    nodes = parsed.select("thread", "stamp", "stamp.id", "content")
     return nodes.join(depth_first_order(nodes, links), "id").join(links.drop("stamp"), "id", "left")
 
 
 def _choose_parents(passages: DataFrame) -> DataFrame:
     """One row per message, from its passages with their ``source``. Its ``content`` rides on one of them."""
     content = F.first("content", ignorenulls=True).alias("content")
-    amounts = passages.groupBy("scope", "stamp", "source", "level").agg(F.sum("size").alias("size"), content)
+    amounts = passages.groupBy("thread", "stamp", "source", "level").agg(F.sum("size").alias("size"), content)
     claim = F.when(F.expr("level > 0 and source < stamp"), F.struct(-F.col("level"), "size", "source"))
-    chosen = amounts.groupBy("scope", "stamp").agg(F.max(claim)["source"]["id"].alias("parent"), content)
+    chosen = amounts.groupBy("thread", "stamp").agg(F.max(claim)["source"]["id"].alias("parent"), content)
     return chosen.withColumn("id", F.col("stamp.id"))
 
 
-def _parse(distinct: DataFrame) -> DataFrame:
+def _parse(given: DataFrame) -> DataFrame:
     """Each message's ``stamp``, which orders it and holds its id, its ``passages`` and the ``content`` that stays."""
-    digest = F.unhex(F.md5(F.to_json(F.struct("scope.thread", "order", "role", "text")))).alias("id")
+    text = F.col("text")
+    header = F.to_json(F.struct("thread", "order", "role", F.isnull(text).alias("lacks_text")))
+    digest = F.unhex(F.md5(F.concat_ws("", header, text))).alias("id")
+    unix_text = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return (
-        distinct.withColumn("stamp", F.struct(F.isnull("order").alias("lacks_order"), "order", digest))
-        .withColumn("text", F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"))
-        .withColumn("text", F.regexp_replace(_with_code_marked(F.col("text")), _ATTRIBUTION, ""))
-        .withColumn("lines", F.transform(F.split("text", "\n"), _parse_line))
-        .withColumn("content", F.struct("role", _without_quotations(F.col("text")).alias("text")))
-        .select("scope", "stamp", "content", _passages(F.col("lines")).alias("passages"))
+        given.withColumn("stamp", F.struct(F.isnull("order").alias("lacks_order"), "order", digest))
+        .withColumn("text", unix_text)
+        .withColumn("written", F.split(F.regexp_replace(_with_code_marked(text), _ATTRIBUTION, ""), "\n"))
+        .withColumn("lines", F.transform("written", _parse_line))
+        .withColumn("content", F.struct("role", _without_quotations(F.col("written")).alias("text")))
+        .select("thread", "stamp", "content", _passages(F.col("lines")).alias("passages"))
     )
 
 
@@ -134,36 +171,49 @@ def _with_code_marked(text: Column) -> Column:
 
 
 def _parse_line(line: Column) -> Column:
-    """The line's quote level and its normalised words, with a ``>`` between them."""
-    level = F.length(F.translate(F.regexp_extract(line, _QUOTE_MARKS, 0), " \t", ""))
-    words = F.trim(F.regexp_replace(F.lower(F.ltrim(line, F.lit(" \t>"))), r"\s{2,}|[\t\f\x0B]", " "))
-    return F.concat(level.cast("string"), F.lit(">"), words)
+    """The line's quote level and its normalised words, with a space between them."""
+    bare = F.ltrim(line, F.lit(_QUOTE_MARKS))
+    marks = F.left(line, F.octet_length(line) - F.octet_length(bare))
+    level = F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit(">")))
+    spaced = _replace_where(bare, ("  ", "\t", "\f", "\v", _NOT_QUOTED), r"\s{2,}|[\t\f\x0B]", " ")
+    return F.concat(level.cast("string"), F.lit(" "), F.lower(F.trim(spaced)))
+
+
+def _replace_where(text: Column, signs: tuple[str, ...], pattern: str, replacement: str) -> Column:
+    """Replace a pattern whose matches all hold one of the ``signs``. Looking for those spares decoding most texts."""
+    has_sign = reduce(or_, (text.contains(sign) for sign in signs))
+    return F.when(has_sign, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def _level(line: Column) -> Column:
-    return F.substring_index(line, ">", 1)
+    return F.substring_index(line, " ", 1)
 
 
 def _words(line: Column) -> Column:
-    return F.substr(line, F.instr(line, ">") + 1)
+    return F.ltrim(F.ltrim(line, F.lit(digits)))
+
+
+def _has_words(line: Column) -> Column:
+    return (line != "") & ~line.endswith(" ")
 
 
 def _passages(lines: Column) -> Column:
     """The ``level``, ``digest`` and ``size`` of each distinct line and paragraph that has words."""
 
     def continued(line: Column, previous: Column) -> Column:
-        goes_on = (_level(line) == _level(previous)) & (_words(line) != "") & (_words(previous) != "")
+        goes_on = (_level(line) == _level(previous)) & _has_words(line) & _has_words(previous)
         return F.when(goes_on, F.concat(F.lit(" "), _words(line))).otherwise(F.concat(F.lit("\n"), line))
 
     def described(passage: Column) -> Column:
         level, words = _level(passage).cast("int"), _words(passage)
         return F.struct(level.alias("level"), F.xxhash64(words).alias("digest"), F.length(words).alias("size"))
 
-    paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, ">"), continued), ""), "\n")
-    return F.transform(F.filter(F.array_union(lines, paragraphs), lambda passage: _words(passage) != ""), described)
+    paragraphs = F.split(F.array_join(F.zip_with(lines, F.array_prepend(lines, " "), continued), ""), "\n")
+    return F.transform(F.filter(F.array_union(lines, paragraphs), _has_words), described)
 
 
-def _without_quotations(text: Column) -> Column:
+def _without_quotations(lines: Column) -> Column:
     """What the author wrote. A quotation in the middle leaves one blank line."""
-    own_lines = F.replace(F.regexp_replace(text, _QUOTED_LINE, ""), F.lit(_NOT_QUOTED))
-    return F.btrim(F.regexp_replace(own_lines, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    own = F.transform(lines, lambda line: F.when(F.ltrim(line, F.lit(" \t")).startswith(">"), "").otherwise(line))
+    text = F.replace(F.array_join(own, "\n"), F.lit(_NOT_QUOTED))
+    return F.btrim(F.regexp_replace(text, r"\n\n\n+", "\n\n"), F.lit(" \t\n"))

@@ -7,11 +7,13 @@ from itertools import groupby, pairwise
 
 import pytest
 
+from shelfrank import limits
 from shelfrank.llm import queries
-from shelfrank.llm.chats import format_conversations
+from shelfrank.llm.chats import build_chats, format_conversations
 from shelfrank.llm.quotations import link_replies
 from shelfrank.llm.reply_order import depth_first_order
 from shelfrank.sources.literals import literal_table
+from tests.building import settings
 from tests.llm.building import as_tuples, in_order, with_clashes
 
 THREAD = [
@@ -165,7 +167,26 @@ def test_ordinary_threads_are_linked_in_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_ordinary_threads_become_chats_in_one_shuffle(spark, capsys):
+    build_chats(messages(spark, [(1, turn, "user", text) for turn, text in enumerate(THREAD)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "FileScan" not in plan and "Python" not in plan
+
+
+def test_chats_built_in_place_equal_those_formatted_afterwards(spark):
+    rng = random.Random(2)
+    threads = {thread: random_thread(rng, n_messages) for thread, n_messages in [(1, 1), (2, 9), (3, 25), (None, 40)]}
+    rows = [(thread, turn, "user", text) for thread, texts in threads.items() for turn, text in enumerate(texts)]
+    table = messages(spark, [*rows, *rows[::3], (2, None, None, None), (2, None, None, "")])
+    expected = Counter(map(repr, format_conversations(link_replies(table), part_messages=3).collect()))
+    with settings(spark, {limits.LITERAL_VALUES.setting: 0}):
+        found = build_chats(table, part_messages=3, task_messages=39).collect()
+    assert Counter(map(repr, found)) == expected
+    assert any(row.part > 0 for row in found if row.thread == 3)
+
+
 def test_an_empty_table_has_no_conversations(spark):
+    assert build_chats(messages(spark, [])).collect() == []
     assert format_conversations(link_replies(messages(spark, []))).collect() == []
 
 
