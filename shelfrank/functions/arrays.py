@@ -74,7 +74,9 @@ def best_in_groups(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.n
     return order[rank <= k], rank[rank <= k].astype(np.int32)
 
 
-def contenders(scores: np.ndarray, k: int, slack: np.ndarray | float, above: float) -> tuple[np.ndarray, np.ndarray]:
+def contenders(
+    scores: np.ndarray, k: int, slack: np.ndarray | float, above: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of a few cells over ``above``, with all that are within ``slack`` of a row's best ``k``."""
     n_rows, n_columns = scores.shape
     # The k-th greatest of the maxima of a few sets of columns is a cheap bar that all of the best clear.

@@ -15,6 +15,7 @@ reach, and it is then sent only where a bound reaches that bar:
 
 import logging
 from dataclasses import astuple, dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -165,15 +166,7 @@ class _TileSearch:
 
     def run_cells(self, all_queries: pa.Table, all_items: pa.Table) -> pa.Table:
         """Each query's best distinct matches in all cells of a tile, as far as they reach its bar."""
-        found = [MATCH_SCHEMA.empty_table()]
-        for queries, items in meetings(all_queries, all_items):
-            matches = self.run(queries, items)
-            if "bar" in queries.schema.names and len(matches):
-                queries = queries.select(["id", "bar"]).sort_by([("id", "ascending"), ("bar", "descending")])
-                own = np.searchsorted(queries["id"].to_numpy(), matches["id"].to_numpy())
-                bars = queries["bar"].fill_null(-np.inf).to_numpy()
-                matches = matches.filter(matches["score"].to_numpy() >= bars[own])
-            found.append(matches)
+        found = [MATCH_SCHEMA.empty_table(), *starmap(self.run, meetings(all_queries, all_items))]
         pairs = pa.concat_tables(found).group_by(["id", "match_id"], use_threads=False).aggregate([("score", "max")])
         pairs = pairs.sort_by("match_id")
         ids, match_ids, scores = (pairs[name].to_numpy() for name in ("id", "match_id", "score_max"))
@@ -181,6 +174,7 @@ class _TileSearch:
         return pa.table([ids[best], ranks, match_ids[best], scores[best]], schema=MATCH_SCHEMA)
 
     def run(self, query_rows: pa.Table, items: pa.Table) -> pa.Table:
+        """Each query's best items. Those that clearly miss its ``bar``, if it has one, are never scored exactly."""
         queries = query_rows.filter(lengths(query_rows["vector"]) > 0).sort_by("id")
         if queries.num_rows == 0 or items.num_rows == 0:
             return MATCH_SCHEMA.empty_table()
@@ -189,6 +183,8 @@ class _TileSearch:
         product = (SparseProduct if "indices" in items.schema.names else DenseProduct)(items, self.n_dims)
         barred_rows, barred_columns = self._barred_cells(query_rows, query_ids, item_ids)
         rounding = (self.n_dims + 4) * np.finfo(np.float32).eps * product.greatest_length
+        bars = queries["bar"].fill_null(-np.inf).to_numpy() if "bar" in queries.schema.names else None
+        floor = 0.0 if self.positive_only else -np.inf
         found = []
         for step in slices(len(query_ids), SCORES_PER_STEP // max(len(item_ids), self.n_dims)):
             query_matrix = to_matrix(queries[step], self.n_dims)
@@ -199,7 +195,8 @@ class _TileSearch:
             slack = 2 / SCORE_SCALE + rounding * np.linalg.norm(query_matrix, axis=1)
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
             rough[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
-            rows, columns = contenders(rough, self.k, slack, 0.0 if self.positive_only else -np.inf)
+            above = floor if bars is None else np.maximum(bars[step] - slack, floor)
+            rows, columns = contenders(rough, self.k, slack, above)
             scores = product.exact(query_matrix, rows, columns).clip(*self.score_range)
             best, ranks = best_in_groups(rows, scores, self.k)
             matches = [query_ids[step][rows[best]], ranks, item_ids[columns[best]], scores[best]]

@@ -57,7 +57,7 @@ class SparseProduct:
         """The scores of all queries and items in single precision."""
         queries = queries.astype(np.float32)
         scores = queries[:, self._is_common] @ self._common
-        rows, terms = np.nonzero(queries)
+        rows, terms = np.divmod(np.flatnonzero((queries != 0) & (self._n_holders > 0)), queries.shape[1])
         counts = self._n_holders[terms]
         entries = ranges(self._first_holder[terms], counts)
         cells = np.repeat(rows * scores.shape[1], counts) + self._holders[entries]

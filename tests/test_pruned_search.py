@@ -76,6 +76,13 @@ def test_term_bounds_with_an_empty_side(spark, n_queries, n_items):
     assert Search(3, 2, positive_only=True).run(*tables).count() == 0
 
 
+def test_a_tile_returns_only_matches_that_reach_the_bar(spark):
+    queries = dense_table(spark, np.ones((3, 1))).selectExpr("*", "0 as tile", "array(null, 3D, 9D)[id] as bar")
+    items = dense_table(spark, np.arange(5.0)[:, None]).selectExpr("*", "0 as tile")
+    found = Search(1, 4).run_tiles(queries, items, None, n_tiles=1).select("id", "match_id")
+    assert sorted(found.collect()) == [(0, 1), (0, 2), (0, 3), (0, 4), (1, 3), (1, 4)]
+
+
 def test_scored_profile_pairs_grow_well_below_the_square(spark, medium_dir, large_dir, logged):
     sizes, n_scored = [], []
     for data_dir in (medium_dir, large_dir):
