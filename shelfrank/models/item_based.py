@@ -45,7 +45,7 @@ class ItemBasedModel(FittedModel):
         """Fit with the 'cosine' or the 'pearson' similarity."""
         scales, n_parts = _describe_catalogue(train, metric)
         values = scaled_ratings(train, scales)
-        return cls(scales, *similarity_rows(values, values, scales, n_parts), metric, n_neighbours)
+        return cls(scales, *similarity_rows(values, values, scales, n_parts)[:3], metric, n_neighbours)
 
     def n_pairs(self) -> int:
         """The number of pairs of different books that have a common reader."""

@@ -5,13 +5,15 @@ Cosine and Pearson similarity have one form. Each book has a ``scale`` and a ``c
     similarity(a, b) = sum over readers of (scale_a * rating_a) * (scale_b * rating_b) - centre_a * centre_b
 
 where the centres are 0 for the cosine. Only common readers add to the sum, which makes it a sparse
-matrix product. It is computed tile by tile (see ``visits``) and summed inside the tasks.
+matrix product. It is computed tile by tile (see ``blocks``) and summed inside the tasks.
 
 The result is kept as *similarity rows*: a ``book_id`` with its ``centre``, a ``part`` of the catalogue,
 and arrays ``other_ids``, ``n_common`` and ``similarities`` for books of that part that share a reader
 with it, itself included. A book may have several rows for one part.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,26 +21,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import as_lists, best_in_groups, flat
+from shelfrank.functions.arrays import as_lists, best_in_groups, slices_by_weight
 from shelfrank.functions.numeric import best_first
+from shelfrank.operators.blocks import COMPARISONS_PER_STEP, BookBlocks, Comparisons, Side, for_each_tile
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.visits import VisitPlan, comparisons
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.partitioning import tasks_for
 
 METRICS = ("cosine", "pearson")
 
-ROW_DDL = (
-    "book_id long, centre double, part long, divided boolean, "
-    "other_ids array<long>, n_common array<long>, similarities array<double>"
+ROW_SCHEMA = pa.schema(
+    [
+        ("book_id", pa.int64()),
+        ("centre", pa.float64()),
+        ("part", pa.int64()),
+        ("other_ids", pa.list_(pa.int64())),
+        ("n_common", pa.list_(pa.int64())),
+        ("similarities", pa.list_(pa.float64())),
+    ]
 )
 
 
 class SimilarityRows(NamedTuple):
-    """Similarity rows, an upper bound on the number of similarities in them, and the number of parts."""
+    """Similarity rows, an upper bound on the number of similarities in them, and the number of parts.
+
+    Rows of all books with all come with the ``blocks`` that they are computed from, until they are stored.
+    """
 
     rows: DataFrame
     max_entries: float
     n_parts: int
+    blocks: BookBlocks | None = None
 
 
 def book_scales(ratings: DataFrame, metric: str) -> DataFrame:
@@ -74,12 +86,37 @@ def similarity_rows(
     With ``keep``, a task leaves out the similarities that cannot be among a book's ``keep`` best. With
     ``upwards_only`` a book is compared only with those of higher ids.
     """
-    plan = VisitPlan.measure(targets, history, n_parts)
-    rows = plan.visits(targets, history).applyInArrow(lambda visits: _multiply(visits, keep, upwards_only), ROW_DDL)
-    if plan.divided_books is not None:
-        rows = materialize(rows)
-        rows = rows.where("not divided").drop("divided").unionByName(_add_pieces(rows.where("divided"), scales))
-    return SimilarityRows(rows.drop("divided"), plan.n_comparisons, n_parts)
+    left = BookBlocks.of(targets, n_parts)
+    right = left if history is targets else BookBlocks.of(history, n_parts)
+    n_comparisons = max(1.0, left.n_ratings * right.typical_history)
+    multiply = partial(_multiply, n_parts=n_parts, keep=keep, upwards_only=upwards_only)
+    rows = for_each_tile(left.whole, right.whole, multiply, ROW_SCHEMA)
+    if left.n_slices or right.n_slices:
+        rows = rows.unionByName(divided_rows(left, right, scales, keep, upwards_only))
+    if keep is not None:
+        # A book now has few entries. Gathered as arrays, they are ranked without another shuffle.
+        n_entries = min(n_comparisons, left.n_books * right.n_whole * (keep + 1))
+        rows = rows.repartition(tasks_for(rows, n_entries), "book_id")
+    return SimilarityRows(rows, n_comparisons, n_parts, left if left is right else None)
+
+
+def divided_rows(
+    left: BookBlocks, right: BookBlocks, scales: DataFrame, keep: int | None = None, upwards_only: bool = False
+) -> DataFrame:
+    """Similarity rows for the pairs with a divided book, whose sums are added up over its slices."""
+    multiply = partial(_multiply, n_parts=right.n_parts, upwards_only=upwards_only, is_whole=False)
+    sides = (left.divided, right.packed), (left.whole, right.divided)
+    pairs = (
+        as_pairs(DataFrame.union(*(for_each_tile(*blocks, multiply, ROW_SCHEMA) for blocks in sides)))
+        .groupBy("book_id", "centre", "part", "other_id")
+        .agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("product"))
+        .join(scales.selectExpr("book_id as other_id", "centre as other_centre"), "other_id")
+        .withColumn("similarity", F.expr("greatest(-1d, least(1d, product - centre * other_centre))"))
+    )
+    if keep is not None:
+        pairs = top_k(pairs, ["book_id"], best_first("similarity", "other_id"), keep + 1)
+    entries = map(F.array, ("other_id", "n_common", "similarity"))
+    return pairs.select("book_id", "centre", "part", *entries).toDF(*ROW_SCHEMA.names)
 
 
 def as_pairs(rows: DataFrame) -> DataFrame:
@@ -96,53 +133,23 @@ def nearest_books(pairs: DataFrame, top_n: int) -> DataFrame:
     )
 
 
-def _multiply(visits: pa.Table, keep: int | None, upwards_only: bool) -> pa.Table:
-    """The similarity rows of one tile. Those of a divided book hold only this tile's part of each sum."""
-    book_ids, book_at, row_of = np.unique(flat(visits["target_book_id"]), return_index=True, return_inverse=True)
-    other_ids, other_at, column_of = np.unique(flat(visits["rated_book_id"]), return_index=True, return_inverse=True)
-    centres, divided = flat(visits["target_centre"])[book_at], flat(visits["target_divided"])[book_at]
-
-    target, rated = comparisons(visits, upwards_only)
-    cells, cell_of, n_common = np.unique(
-        row_of[target] * len(other_ids) + column_of[rated], return_inverse=True, return_counts=True
-    )
-    sums = np.bincount(cell_of, flat(visits["target_value"])[target] * flat(visits["rated_value"])[rated])
-    rows, columns = np.divmod(cells, len(other_ids))
-    finished = (sums - centres[rows] * flat(visits["rated_centre"])[other_at][columns]).clip(-1, 1)
-    similarities = np.where(divided[rows], sums, finished)
-
-    if keep is not None:
-        wanted = divided[rows]
-        # One more than asked for, because the book itself is among them.
-        wanted[best_in_groups(rows, similarities, keep + 1)[0]] = True
-        rows, columns, n_common, similarities = (array[wanted] for array in (rows, columns, n_common, similarities))
-    sizes = np.bincount(rows, minlength=len(book_ids))
-    return pa.table(
-        {
-            "book_id": book_ids,
-            "centre": centres,
-            "part": pa.repeat(visits["part"][0], len(book_ids)),
-            "divided": divided,
-            "other_ids": as_lists(other_ids[columns], sizes),
-            "n_common": as_lists(n_common, sizes),
-            "similarities": as_lists(similarities, sizes),
-        }
-    )
-
-
-def _add_pieces(rows: DataFrame, scales: DataFrame) -> DataFrame:
-    """Finish the rows of divided books by adding up their pieces."""
-    return (
-        as_pairs(rows)
-        .groupBy("book_id", "centre", "part", "other_id")
-        .agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("product"))
-        .join(scales.selectExpr("book_id as other_id", "centre as other_centre"), "other_id")
-        .selectExpr(
-            "book_id",
-            "centre",
-            "part",
-            "array(other_id) as other_ids",
-            "array(n_common) as n_common",
-            "array(greatest(-1d, least(1d, product - centre * other_centre))) as similarities",
-        )
-    )
+def _multiply(
+    targets: Side, history: Side, n_parts: int, upwards_only: bool, keep: int | None = None, is_whole: bool = True
+) -> Iterator[list]:
+    """The similarity rows of one tile. Unless both blocks are whole, they hold only this tile's part of each sum."""
+    left, right = targets.ratings, history.ratings
+    comparisons = Comparisons(left, right)
+    for books in slices_by_weight(comparisons.per_book, COMPARISONS_PER_STEP):
+        cells, n_common, values = comparisons.sums(books, upwards_only)
+        if len(cells) == 0:
+            continue
+        rows, columns = np.divmod(cells, len(right.book_ids))
+        if is_whole:
+            values = (values - left.centres[rows] * right.centres[columns]).clip(-1, 1)
+        if keep is not None:
+            # One more than asked for, because the book itself is among them.
+            wanted = best_in_groups(rows - books.start, values, keep + 1)[0]
+            rows, columns, n_common, values = (array[wanted] for array in (rows, columns, n_common, values))
+        own, sizes = np.unique(rows, return_counts=True)
+        entries = (as_lists(array, sizes) for array in (right.book_ids[columns], n_common, values))
+        yield [left.book_ids[own], left.centres[own], np.full(len(own), history.number % n_parts), *entries]

@@ -35,6 +35,11 @@ def n_pieces(size: float, limit: float) -> int:
     return max(1, math.ceil(size / limit))
 
 
+def tasks_for(rows: DataFrame, n_rows: float) -> int:
+    """Enough tasks for all cores and for that many narrow rows."""
+    return min(MAX_TASKS, max(parallelism(rows), n_pieces(n_rows, ROWS_PER_TASK)))
+
+
 def bucket(key: Column | str, n_buckets: Column | int) -> Column:
     """A number from 0 to ``n_buckets - 1`` that depends only on the key, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(key), F.lit(n_buckets))
@@ -70,7 +75,7 @@ class Groups(NamedTuple):
     @property
     def n_tasks(self) -> int:
         """Enough tasks for all cores and for all rows."""
-        return min(MAX_TASKS, max(parallelism(self.ordinary), n_pieces(self.n_rows, ROWS_PER_TASK)))
+        return tasks_for(self.ordinary, self.n_rows)
 
     def of(self, rows: DataFrame) -> "Groups":
         """Another table with the same key, separated in the same way."""

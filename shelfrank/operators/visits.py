@@ -96,20 +96,11 @@ class VisitPlan:
         return by_tile(rows.withColumn("tile", tile), self.n_blocks * self.n_parts)
 
 
-def comparisons(visits: pa.Table, upwards_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a tile: for every comparison, its position among the flattened targets and rated books.
-
-    With ``upwards_only`` a target meets only the reader's books of higher ids.
-    """
+def comparisons(visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a tile: for every comparison, its position among the flattened targets and rated books."""
     n_targets, n_rated = lengths(visits["target_book_id"]), lengths(visits["rated_book_id"])
-    first, stop = (np.repeat(bounds, n_targets) for bounds in (starts(n_rated), np.cumsum(n_rated)))
-    if upwards_only:
-        # A history's first position and a book's rank make one ascending key, so one search serves all targets.
-        book_ids, rank = np.unique(flat(visits["rated_book_id"]), return_inverse=True)
-        next_rank = np.searchsorted(book_ids, flat(visits["target_book_id"]), side="right")
-        keys = np.repeat(starts(n_rated), n_rated) * len(book_ids) + rank
-        first = np.searchsorted(keys, first * len(book_ids) + next_rank)
-    return np.repeat(np.arange(len(first)), stop - first), ranges(first, stop - first)
+    first, sizes = (np.repeat(array, n_targets) for array in (starts(n_rated), n_rated))
+    return np.repeat(np.arange(len(first)), sizes), ranges(first, sizes)
 
 
 def _pack(rows: DataFrame, key: str, prefix: str) -> DataFrame:
