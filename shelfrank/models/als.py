@@ -39,9 +39,12 @@ class ObservedFactorModel(FactorModel):
                 lambda: RidgeProblems.build(train, "book_id", "user_id", scratch),
             )
             books = train.selectExpr("book_id as id").distinct().withColumn("vector", _random_vector(n_factors, seed))
+            spent = []
             for _ in range(iterations):
                 users = for_users.solve(books, penalty)
+                scratch.release(*spent)
                 books = for_books.solve(users, penalty)
+                spent = [users, books]
             vectors = users.selectExpr("'user' as entity", "*").union(books.selectExpr("'book'", "*"))
             return cls(materialize(vectors), n_factors, mean)
 
