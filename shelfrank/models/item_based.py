@@ -1,14 +1,14 @@
 """Item-based collaborative filtering: a book is predicted from the most similar books that the reader rated."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.functions.numeric import best_first
 from shelfrank.models.base import FittedModel
+from shelfrank.operators.blocks import BookBlocks
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import (
     SimilarityRows,
@@ -22,7 +22,6 @@ from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.exact_lists import exact_lists
 from shelfrank.operators.neighbourhoods import nearest_rated, summed_similarity, weighted_rating
-from shelfrank.operators.ordering import top_k
 from shelfrank.operators.partitioning import n_pieces
 from shelfrank.operators.splitting import rows_of_users
 from shelfrank.operators.votes import Ballot, count_votes
@@ -39,13 +38,15 @@ class ItemBasedModel(FittedModel):
     n_parts: int
     metric: str
     n_neighbours: int
+    blocks: BookBlocks | None = field(default=None, kw_only=True, compare=False, repr=False)
 
     @classmethod
     def fit(cls, train: DataFrame, metric: str = "cosine", n_neighbours: int = 10) -> "ItemBasedModel":
         """Fit with the 'cosine' or the 'pearson' similarity."""
         scales, n_parts = _describe_catalogue(train, metric)
         values = scaled_ratings(train, scales)
-        return cls(scales, *similarity_rows(values, values, scales, n_parts)[:3], metric, n_neighbours)
+        product = similarity_rows(values, values, scales, n_parts)
+        return cls(scales, product.rows, product.max_entries, n_parts, metric, n_neighbours, blocks=product.blocks)
 
     def n_pairs(self) -> int:
         """The number of pairs of different books that have a common reader."""
@@ -75,7 +76,7 @@ class ItemBasedModel(FittedModel):
 
     def similarity_to_history(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """For distinct pairs whose book and reader are known, the ``similarity_sum`` over the history."""
-        return summed_similarity(self._known(pairs), self._known(history), self._stored)
+        return summed_similarity(self._known(pairs), self._known(history), self._stored, self.scales)
 
     def recommend(
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
@@ -86,14 +87,13 @@ class ItemBasedModel(FittedModel):
 
     @property
     def _stored(self) -> SimilarityRows:
-        return SimilarityRows(self.similarities, self.max_entries, self.n_parts)
+        return SimilarityRows(self.similarities, self.max_entries, self.n_parts, self.blocks)
 
     def _known(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.join(self.scales, "book_id").select(*PAIR, "centre", *columns)
 
     def _neighbours(self, pairs: DataFrame, history: DataFrame, k: int) -> DataFrame:
-        found = nearest_rated(self._known(pairs), self._known(history, "rating"), self._stored, k)
-        return found if self.n_parts == 1 else top_k(found, PAIR, best_first("similarity", "other_id"), k, "place")
+        return nearest_rated(self._known(pairs), self._known(history, "rating"), self._stored, self.scales, k)
 
 
 @dataclass(frozen=True)

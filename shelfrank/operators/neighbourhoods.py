@@ -2,9 +2,13 @@
 
 Targets and histories carry each book's ``centre`` (see ``corating``), which gives the similarity of two
 books without a common reader.
+
+A stored model's similarity rows are sent to the targets. A model that still has its ``blocks`` sends none: targets and
+histories are attached to those, and each tile computes the similarities that it looks up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate
-from shelfrank.functions.numeric import clip_rating
-from shelfrank.operators.corating import SimilarityRows
+from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate, slices_by_weight
+from shelfrank.functions.numeric import best_first, clip_rating
+from shelfrank.operators.blocks import COMPARISONS_PER_STEP, Block, Comparisons, Side, for_each_tile
+from shelfrank.operators.cleaning import PAIR
+from shelfrank.operators.corating import SimilarityRows, divided_rows
+from shelfrank.operators.ordering import top_k
+from shelfrank.operators.partitioning import Groups, tasks_for
 from shelfrank.operators.visits import VisitPlan, comparisons
+from shelfrank.sources.scratch import materialize
 
 # Similarities that sum to no more than this, either way, give no prediction.
 MIN_DIVISOR = 1e-12
@@ -33,18 +42,22 @@ NEIGHBOUR_SCHEMA = pa.schema(
 SCORE_SCHEMA = pa.schema([*PAIR_FIELDS, ("score", pa.float64())])
 
 
-def nearest_rated(targets: DataFrame, history: DataFrame, stored: SimilarityRows, k: int) -> DataFrame:
-    """For each target and part of the catalogue, the reader's ``k`` most similar books.
+def nearest_rated(
+    targets: DataFrame, history: DataFrame, stored: SimilarityRows, scales: DataFrame, k: int
+) -> DataFrame:
+    """For each target, the reader's ``k`` most similar books.
 
     Each is a row with its ``place``, its ``other_id``, the ``similarity`` and the reader's ``rating``.
     """
 
-    def choose(visits: pa.Table, target: np.ndarray, rated: np.ndarray, similarities: np.ndarray):
+    def choose(target: np.ndarray, similarities: np.ndarray, other_ids: np.ndarray, ratings: np.ndarray):
         best, place = best_in_groups(target, similarities, k)
-        other_ids, ratings = (flat(visits[name])[rated[best]] for name in ("rated_book_id", "rated_rating"))
-        return target[best], place, other_ids, similarities[best], ratings
+        return target[best], place, other_ids[best], similarities[best], ratings[best]
 
-    return _compare(targets, history, stored, choose, NEIGHBOUR_SCHEMA)
+    found = _compare(targets, history, stored, scales, choose, NEIGHBOUR_SCHEMA)
+    if stored.blocks is None and stored.n_parts == 1:
+        return found
+    return top_k(found, PAIR, best_first("similarity", "other_id"), k, "place")
 
 
 def weighted_rating(k: int) -> Column:
@@ -54,30 +67,74 @@ def weighted_rating(k: int) -> Column:
     return F.when(F.abs(F.sum(weight)) > MIN_DIVISOR, clip_rating(mean))
 
 
-def summed_similarity(targets: DataFrame, history: DataFrame, stored: SimilarityRows) -> DataFrame:
+def summed_similarity(targets: DataFrame, history: DataFrame, stored: SimilarityRows, scales: DataFrame) -> DataFrame:
     """Each target's ``similarity_sum`` over the reader's whole history."""
 
-    def add_up(visits: pa.Table, target: np.ndarray, rated: np.ndarray, similarities: np.ndarray):
+    def add_up(target: np.ndarray, similarities: np.ndarray, *_: np.ndarray):
         sums = np.bincount(target, similarities)
         return np.arange(len(sums)), sums
 
-    per_part = _compare(targets, history, stored, add_up, SCORE_SCHEMA)
-    return per_part.groupBy("user_id", "book_id").agg(F.sum("score").alias("similarity_sum"))
+    per_tile = _compare(targets, history.withColumn("rating", F.lit(0.0)), stored, scales, add_up, SCORE_SCHEMA)
+    return per_tile.groupBy(*PAIR).agg(F.sum("score").alias("similarity_sum"))
 
 
 def _compare(
-    targets: DataFrame, history: DataFrame, stored: SimilarityRows, condense: Callable, schema: pa.Schema
+    targets: DataFrame,
+    history: DataFrame,
+    stored: SimilarityRows,
+    scales: DataFrame,
+    condense: Callable,
+    schema: pa.Schema,
 ) -> DataFrame:
-    """Look up the similarity of each comparison, and let ``condense`` turn those into result columns.
+    """Find the similarity of each comparison, and let ``condense`` turn those of a tile into result columns.
 
     ``condense`` returns, for each output row, the position of its target and then its further columns.
     """
-
+    blocks = stored.blocks
+    if blocks is None:
+        return _compare_with_rows(targets, history, stored, condense, schema)
+    by_size = Groups("book_id", blocks.n_ratings, history, hot_keys=blocks.divided_books)
+    asked, rated = (by_size.of(rows.dropna(subset="user_id")) for rows in (targets, history))
+    left, n_targets = blocks.attach(asked.ordinary.selectExpr(*PAIR, "false as value"), Block.of)
+    right, _ = blocks.attach(rated.ordinary.selectExpr(*PAIR, "double(rating) as value"), Block.of)
+    found = for_each_tile(left, right, partial(_compare_in_blocks, condense=condense), schema)
+    if blocks.divided_books is not None:
+        # A slice has room for at most two divided books, and each is on both sides of its pairs.
+        n_entries = min(stored.max_entries, 4 * blocks.n_slices * blocks.n_books)
+        rows = SimilarityRows(materialize(divided_rows(blocks, blocks, scales)), n_entries, stored.n_parts)
+        for sides in ((asked.hot, history), (asked.ordinary, rated.hot)):
+            found = found.union(_compare_with_rows(*sides, rows, condense, schema))
+    return found.repartition(tasks_for(found, n_targets * blocks.typical_history), *PAIR)
+
+
+def _compare_in_blocks(left: Side, right: Side, condense: Callable) -> Iterator[list]:
+    targets, history = Block(*left.attached), Block(*right.attached)
+    fitted, asked = Comparisons(left.ratings, right.ratings), Comparisons(targets, history)
+    user_ids = np.repeat(targets.user_ids, targets.sizes)
+    for books in slices_by_weight(fitted.per_book + asked.per_book, COMPARISONS_PER_STEP):
+        target, rated = asked.of(books)
+        if len(target) == 0:
+            continue
+        others = history.books[rated]
+        similarities = -targets.centres[targets.books[target]] * history.centres[others]
+        cells, _, sums = fitted.sums(books)
+        if len(cells):
+            position, found = locate(cells, asked.cells(target, rated))
+            similarities = np.where(found, (sums[position] + similarities).clip(-1, 1), similarities)
+        distinct, numbered = np.unique(target, return_inverse=True)
+        chosen, *columns = condense(numbered, similarities, history.book_ids[others], history.values[rated])
+        yield [user_ids[distinct[chosen]], targets.book_ids[targets.books[distinct[chosen]]], *columns]
+
+
+def _compare_with_rows(
+    targets: DataFrame, history: DataFrame, stored: SimilarityRows, condense: Callable, schema: pa.Schema
+) -> DataFrame:
     def compare_tile(visits: pa.Table, own_rows: pa.Table) -> pa.Table:
         if visits.num_rows == 0:
             return schema.empty_table()
         target, rated = comparisons(visits)
-        chosen, *columns = condense(visits, target, rated, _look_up(visits, own_rows, target, rated))
+        other_ids, ratings = (flat(visits[name])[rated] for name in ("rated_book_id", "rated_rating"))
+        chosen, *columns = condense(target, _look_up(visits, own_rows, target, rated), other_ids, ratings)
         user_ids = np.repeat(visits["user_id"].to_numpy(), lengths(visits["target_book_id"]))
         return pa.table([user_ids[chosen], flat(visits["target_book_id"])[chosen], *columns], schema=schema)
 
