@@ -6,11 +6,13 @@ Both functions take one current rating per reader and book.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank import limits
 from shelfrank.functions.numeric import LIKED_RATING, best_first
 from shelfrank.operators.cleaning import PAIR
-from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import join_lookup, multiplying_join
+from shelfrank.operators.ordering import number_rows, top_k
+from shelfrank.operators.partitioning import broadcast_if_few, join_lookup, multiplying_join, separate_hot, tasks_for
 from shelfrank.operators.splitting import liked_pairs
+from shelfrank.sources.scratch import materialize
 
 
 def tag_preferences(
@@ -20,20 +22,32 @@ def tag_preferences(
 
     ``tagged`` has each ``book_id`` and ``tag_name`` once, for a catalogue of ``n_books``. A tag on more than
     ``max_percent`` of those says nothing and is ignored.
+
+    A rating travels with an array of tag numbers, and becomes a row for each tag only in its reader's task.
     """
     usage = tagged.groupBy("tag_name").count().where(100 * F.col("count") <= max_percent * n_books)
     rarity = usage.select("tag_name", (F.ln((1 + n_books) / (1 + F.col("count"))) + 1).alias("idf"))
-    telling = join_lookup(tagged.select("book_id", "tag_name"), rarity, "tag_name")
-    rated = multiplying_join(ratings, telling, "book_id", deal_by="user_id")
-    n_liked = F.count_if(F.col("rating") >= LIKED_RATING)
-    scores = rated.groupBy("user_id", "tag_name").agg(
-        F.count("*").alias("n_rated"),
-        n_liked.alias("n_liked"),
-        F.avg("rating").alias("avg_rating"),
-        (n_liked * F.max("idf")).alias("score"),
-    )
-    best = top_k(scores.where("n_liked > 0"), ["user_id"], best_first("score", "tag_name"), top_n)
-    return best.select("user_id", "rank", *scores.columns[1:])
+    tags = materialize(number_rows(rarity, ["tag_name"], "tag").withColumn("tag", F.col("tag").cast("int")))
+    idfs = broadcast_if_few(tags.select("tag", "idf"), tags.count())
+    telling = join_lookup(tagged.select("book_id", "tag_name"), tags, "tag_name")
+    arrays = telling.groupBy("book_id", F.floor(F.col("tag") / limits.GROUP_ROWS.of(tagged)))
+    arrays = materialize(arrays.agg(F.collect_list("tag").alias("tags")).select("book_id", "tags"))
+    sizes = ratings.groupBy("book_id").count().join(arrays, "book_id")
+    n_tasks = tasks_for(ratings, sizes.agg(F.sum(F.col("count") * F.size("tags"))).first()[0] or 0)
+
+    def best_tags(rated: DataFrame) -> DataFrame:
+        counts = rated.withColumn("tag", F.explode("tags")).groupBy("user_id", "tag").agg(
+            F.count("*").alias("n_rated"),
+            F.count_if(F.col("rating") >= LIKED_RATING).alias("n_liked"),
+            F.avg("rating").alias("avg_rating"),
+        )
+        scores = counts.where("n_liked > 0").join(idfs, "tag").withColumn("score", F.col("n_liked") * F.col("idf"))
+        return top_k(scores, ["user_id"], best_first("score", "tag"), top_n)
+
+    readers = separate_hot(ratings, "user_id").map(lambda own: multiplying_join(own, arrays, "book_id", "user_id"))
+    best = readers._replace(ordinary=readers.ordinary.repartition(n_tasks, "user_id")).map(best_tags).united()
+    named = best.join(tags.select("tag", "tag_name"), "tag")
+    return named.select("user_id", "rank", "tag_name", "n_rated", "n_liked", "avg_rating", "score")
 
 
 def first_readers(neighbours: DataFrame, ratings: DataFrame, top_n: int = 20) -> DataFrame:
