@@ -19,7 +19,7 @@ def with_session_start(dated: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     Sessions have no greatest length, and not even one of them has to fit a task.
     """
     order, time = ["date_added", "seq"], F.col("date_added")
-    paused = carry_forward(separate_hot(dated, "user_id"), ["user_id"], order, time, "previous")
+    paused = carry_forward(separate_hot(dated, "user_id").gathered(), ["user_id"], order, time, "previous")
     own_start = F.when(F.isnull("previous") | (time > shifted("previous", gap)), time)
     started = carry_forward(paused, ["user_id"], order, own_start, "earlier_start").united()
     return started.select(*dated.columns, F.coalesce(own_start, "earlier_start").alias("session_start"))
