@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
@@ -55,14 +55,14 @@ class ItemBasedModel(FittedModel):
 
     def predict(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
         """Add the ``prediction`` for distinct pairs of reader and book; 0 where the model has none."""
-        neighbours = self._neighbours(pairs, history, self.n_neighbours)
-        predictions = neighbours.groupBy(*PAIR).agg(weighted_rating(self.n_neighbours).alias("prediction"))
+        prediction = weighted_rating(self.n_neighbours).alias("prediction")
+        predictions = self._over_neighbours(pairs, history, self.n_neighbours, prediction)
         return pairs.join(predictions, PAIR, "left").fillna(0.0, "prediction")
 
     def sweep_neighbours(self, test: DataFrame, history: DataFrame, ks: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
         """For each number of neighbours, the error over the test ratings that get a prediction. One pass."""
-        neighbours = self._neighbours(test, history, max(ks))
-        predictions = neighbours.groupBy(*PAIR).agg(*(weighted_rating(k).alias(f"with_{k}") for k in ks))
+        for_each_k = (weighted_rating(k).alias(f"with_{k}") for k in ks)
+        predictions = self._over_neighbours(test, history, max(ks), *for_each_k)
         errors = (
             F.struct(
                 F.lit(k).alias("k"),
@@ -92,8 +92,9 @@ class ItemBasedModel(FittedModel):
     def _known(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.join(self.scales, "book_id").select(*PAIR, "centre", *columns)
 
-    def _neighbours(self, pairs: DataFrame, history: DataFrame, k: int) -> DataFrame:
-        return nearest_rated(self._known(pairs), self._known(history, "rating"), self._stored, self.scales, k)
+    def _over_neighbours(self, pairs: DataFrame, history: DataFrame, k: int, *figures: Column) -> DataFrame:
+        targets, rated = self._known(pairs), self._known(history, "rating")
+        return nearest_rated(targets, rated, self._stored, self.scales, k, *figures)
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,12 @@ Targets and histories carry each book's ``centre`` (see ``corating``), which giv
 books without a common reader.
 
 A stored model's similarity rows are sent to the targets. A model that still has its ``blocks`` sends none: targets and
-histories are attached to those, and each tile computes the similarities that it looks up.
+histories are attached to those, and each tile computes the similarities that it looks up. A target then has rows from
+many tiles. So targets go in waves, each condensed to a row per target before the next begins.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfrank import limits
 from shelfrank.functions.arrays import best_in_groups, flat, lengths, locate, slices_by_weight
 from shelfrank.functions.numeric import best_first, clip_rating
 from shelfrank.operators.blocks import COMPARISONS_PER_STEP, Block, Comparisons, Side, for_each_tile
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import SimilarityRows, divided_rows
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import Groups, tasks_for
+from shelfrank.operators.partitioning import Groups, bucket, n_pieces, tasks_for
 from shelfrank.operators.visits import VisitPlan, comparisons
 from shelfrank.sources.scratch import materialize
 
 # Similarities that sum to no more than this, either way, give no prediction.
 MIN_DIVISOR = 1e-12
 
+# The rows that the tiles of one wave may give, as a multiple of ``limits.TILE_PAIRS``.
+WAVE_TILES = 25
+
 PAIR_FIELDS = [("user_id", pa.int64()), ("book_id", pa.int64())]
 NEIGHBOUR_SCHEMA = pa.schema(
     [
@@ -43,21 +48,23 @@ SCORE_SCHEMA = pa.schema([*PAIR_FIELDS, ("score", pa.float64())])
 
 
 def nearest_rated(
-    targets: DataFrame, history: DataFrame, stored: SimilarityRows, scales: DataFrame, k: int
+    targets: DataFrame, history: DataFrame, stored: SimilarityRows, scales: DataFrame, k: int, *figures: Column
 ) -> DataFrame:
-    """For each target, the reader's ``k`` most similar books.
+    """For each target, the aggregates ``figures`` over the reader's ``k`` most similar books.
 
-    Each is a row with its ``place``, its ``other_id``, the ``similarity`` and the reader's ``rating``.
+    Each of those is a row with its ``place``, its ``other_id``, the ``similarity`` and the reader's ``rating``.
     """
 
     def choose(target: np.ndarray, similarities: np.ndarray, other_ids: np.ndarray, ratings: np.ndarray):
         best, place = best_in_groups(target, similarities, k)
         return target[best], place, other_ids[best], similarities[best], ratings[best]
 
-    found = _compare(targets, history, stored, scales, choose, NEIGHBOUR_SCHEMA)
-    if stored.blocks is None and stored.n_parts == 1:
-        return found
-    return top_k(found, PAIR, best_first("similarity", "other_id"), k, "place")
+    def merge(found: DataFrame) -> DataFrame:
+        if stored.blocks is not None or stored.n_parts > 1:
+            found = top_k(found, PAIR, best_first("similarity", "other_id"), k, "place")
+        return found.groupBy(*PAIR).agg(*figures)
+
+    return _compare(targets, history, stored, scales, choose, NEIGHBOUR_SCHEMA, k, merge)
 
 
 def weighted_rating(k: int) -> Column:
@@ -74,8 +81,10 @@ def summed_similarity(targets: DataFrame, history: DataFrame, stored: Similarity
         sums = np.bincount(target, similarities)
         return np.arange(len(sums)), sums
 
-    per_tile = _compare(targets, history.withColumn("rating", F.lit(0.0)), stored, scales, add_up, SCORE_SCHEMA)
-    return per_tile.groupBy(*PAIR).agg(F.sum("score").alias("similarity_sum"))
+    def merge(per_tile: DataFrame) -> DataFrame:
+        return per_tile.groupBy(*PAIR).agg(F.sum("score").alias("similarity_sum"))
+
+    return _compare(targets, history.withColumn("rating", F.lit(0.0)), stored, scales, add_up, SCORE_SCHEMA, 1, merge)
 
 
 def _compare(
@@ -85,26 +94,42 @@ def _compare(
     scales: DataFrame,
     condense: Callable,
     schema: pa.Schema,
+    rows_per_tile: int,
+    merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Find the similarity of each comparison, and let ``condense`` turn those of a tile into result columns.
 
-    ``condense`` returns, for each output row, the position of its target and then its further columns.
+    ``condense`` returns, for each output row, the position of its target and then its further columns; a target has at
+    most ``rows_per_tile``. ``merge`` is given all those rows of some targets, and makes their part of the result.
     """
     blocks = stored.blocks
     if blocks is None:
-        return _compare_with_rows(targets, history, stored, condense, schema)
+        return merge(_compare_with_rows(targets, history, stored, condense, schema))
     by_size = Groups("book_id", blocks.n_ratings, history, hot_keys=blocks.divided_books)
     asked, rated = (by_size.of(rows.dropna(subset="user_id")) for rows in (targets, history))
     left, n_targets = blocks.attach(asked.ordinary.selectExpr(*PAIR, "false as value"), Block.of)
     right, _ = blocks.attach(rated.ordinary.selectExpr(*PAIR, "double(rating) as value"), Block.of)
-    found = for_each_tile(left, right, partial(_compare_in_blocks, condense=condense), schema)
+    n_found = n_targets * min(blocks.typical_history, rows_per_tile * blocks.n_blocks)
+    n_waves = min(blocks.n_whole, n_pieces(n_found, WAVE_TILES * limits.TILE_PAIRS.of(targets)))
+    of_divided = None
     if blocks.divided_books is not None:
         # A slice has room for at most two divided books, and each is on both sides of its pairs.
         n_entries = min(stored.max_entries, 4 * blocks.n_slices * blocks.n_books)
         rows = SimilarityRows(materialize(divided_rows(blocks, blocks, scales)), n_entries, stored.n_parts)
-        for sides in ((asked.hot, history), (asked.ordinary, rated.hot)):
-            found = found.union(_compare_with_rows(*sides, rows, condense, schema))
-    return found.repartition(tasks_for(found, n_targets * blocks.typical_history), *PAIR)
+        pairings = (asked.hot, history), (asked.ordinary, rated.hot)
+        of_divided = DataFrame.union(*(_compare_with_rows(*sides, rows, condense, schema) for sides in pairings))
+        if n_waves > 1:
+            of_divided = materialize(of_divided)
+
+    def wave(number: int) -> DataFrame:
+        first, end = (blocks.n_whole * n // n_waves for n in (number, number + 1))
+        own_blocks = left.where(F.col("block").between(first, end - 1))
+        found = for_each_tile(own_blocks, right, partial(_compare_in_blocks, condense=condense), schema)
+        if of_divided is not None:
+            found = found.union(of_divided.where(bucket("book_id", blocks.n_whole).between(first, end - 1)))
+        return merge(found.repartition(tasks_for(found, n_found / n_waves), *PAIR))
+
+    return wave(0) if n_waves == 1 else reduce(DataFrame.union, (materialize(wave(n)) for n in range(n_waves)))
 
 
 def _compare_in_blocks(left: Side, right: Side, condense: Callable) -> Iterator[list]:

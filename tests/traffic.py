@@ -22,3 +22,16 @@ def shuffles_left(before: set[Path]) -> set[str]:
 
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def record_calls(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gains the positional arguments and then the result of each call of a function, which still runs."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*arguments, **options):
+        result = original(*arguments, **options)
+        calls.append((*arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
