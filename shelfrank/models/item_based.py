@@ -94,7 +94,8 @@ class ItemBasedModel(FittedModel):
 
     def _over_neighbours(self, pairs: DataFrame, history: DataFrame, k: int, *figures: Column) -> DataFrame:
         targets, rated = self._known(pairs), self._known(history, "rating")
-        return nearest_rated(targets, rated, self._stored, self.scales, k, *figures)
+        never_negative = self.metric == "cosine"
+        return nearest_rated(targets, rated, self._stored, self.scales, k, *figures, related_only=never_negative)
 
 
 @dataclass(frozen=True)

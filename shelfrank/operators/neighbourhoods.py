@@ -48,15 +48,24 @@ SCORE_SCHEMA = pa.schema([*PAIR_FIELDS, ("score", pa.float64())])
 
 
 def nearest_rated(
-    targets: DataFrame, history: DataFrame, stored: SimilarityRows, scales: DataFrame, k: int, *figures: Column
+    targets: DataFrame,
+    history: DataFrame,
+    stored: SimilarityRows,
+    scales: DataFrame,
+    k: int,
+    *figures: Column,
+    related_only: bool = False,
 ) -> DataFrame:
     """For each target, the aggregates ``figures`` over the reader's ``k`` most similar books.
 
     Each of those is a row with its ``place``, its ``other_id``, the ``similarity`` and the reader's ``rating``.
+    ``related_only`` leaves out those of similarity 0, which weigh nothing and, where none is negative, displace none.
     """
 
     def choose(target: np.ndarray, similarities: np.ndarray, other_ids: np.ndarray, ratings: np.ndarray):
         best, place = best_in_groups(target, similarities, k)
+        if related_only:
+            best, place = (array[similarities[best] != 0] for array in (best, place))
         return target[best], place, other_ids[best], similarities[best], ratings[best]
 
     def merge(found: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ import pytest
 
 from shelfrank.models import ItemBasedModel
 from shelfrank.operators import neighbourhoods
-from tests.building import settings
+from tests.building import rating_log, settings
 from tests.test_block_predictions import all_pairs
 from tests.test_blocks import PEARSON, RATINGS, SMALL_BLOCKS, train_ratings
-from tests.traffic import plan
+from tests.traffic import plan, record_calls
 
 
 @pytest.fixture
@@ -26,3 +26,12 @@ def test_each_wave_leaves_only_its_predictions(spark, two_waves):
     expected = np.take_along_axis(RATINGS, nearest, axis=1)
     known = sorted(found.where("user_id < 40 and book_id < 12").collect())
     assert [row.prediction for row in known] == pytest.approx(expected.ravel().tolist())
+
+
+def test_books_without_a_common_reader_never_leave_their_tile(spark, monkeypatch):
+    ranked = record_calls(monkeypatch, neighbourhoods, "top_k")
+    train = rating_log(spark, [(1, 10, 5.0), (1, 11, 1.0), (1, 12, 2.0), (2, 10, 4.0), (2, 20, 4.0), (3, 30, 3.0)])
+    test = rating_log(spark, [(1, 20, 4.0), (1, 30, 4.0)])
+    errors = ItemBasedModel.fit(train).sweep_neighbours(test, train, [1, 50]).collect()
+    assert list(map(tuple, errors)) == [(k, 2, 1, pytest.approx(1.0)) for k in (1, 50)]
+    assert ranked[0][0].select("book_id", "other_id").collect() == [(20, 10)]
