@@ -35,3 +35,11 @@ def test_books_without_a_common_reader_never_leave_their_tile(spark, monkeypatch
     errors = ItemBasedModel.fit(train).sweep_neighbours(test, train, [1, 50]).collect()
     assert list(map(tuple, errors)) == [(k, 2, 1, pytest.approx(1.0)) for k in (1, 50)]
     assert ranked[0][0].select("book_id", "other_id").collect() == [(20, 10)]
+
+
+def test_each_wave_leaves_only_its_sums_over_histories(spark, two_waves):
+    train = train_ratings(spark)
+    found = ItemBasedModel.fit(train, "pearson").similarity_to_history(all_pairs(spark), train)
+    assert "Union" in plan(found) and "Exchange" not in plan(found)
+    expected = [(*cell, pytest.approx(total)) for cell, total in np.ndenumerate((RATINGS > 0) @ PEARSON)]
+    assert sorted(map(tuple, found.collect())) == expected
