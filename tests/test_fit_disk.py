@@ -49,3 +49,17 @@ def test_waves_of_shards_give_the_same_fit(spark, monkeypatch):
         in_waves = TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS)
     for entity in ("user", "book"):
         np.testing.assert_allclose(*(dense_vectors(one.embeddings, entity) for one in (in_waves, at_once)), atol=1e-6)
+
+
+def test_the_shards_of_the_svd_return_only_their_readers_at_the_end(spark, monkeypatch):
+    kinds, means = [], shards.ShardedRatings.means
+
+    def note_kinds(self, parcels):
+        kinds.extend(row.kind for row in parcels.select("kind").collect())
+        return means(self, parcels)
+
+    monkeypatch.setattr(shards.ShardedRatings, "means", note_kinds)
+    with settings(spark, FOUR_SHARDS):
+        books = np.asarray(dense_vectors(SvdModel.fit(train_ratings(spark), n_factors=2).vectors, "book"))
+    assert set(kinds) == {"user"} and books.shape == (12, 2)
+    np.testing.assert_allclose(books.T @ books, np.eye(2), atol=1e-9)
