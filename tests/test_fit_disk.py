@@ -63,3 +63,15 @@ def test_the_shards_of_the_svd_return_only_their_readers_at_the_end(spark, monke
         books = np.asarray(dense_vectors(SvdModel.fit(train_ratings(spark), n_factors=2).vectors, "book"))
     assert set(kinds) == {"user"} and books.shape == (12, 2)
     np.testing.assert_allclose(books.T @ books, np.eye(2), atol=1e-9)
+
+
+def test_the_last_epoch_sums_no_moments(spark, monkeypatch):
+    widths, means = [], shards.ShardedRatings.means
+
+    def note_widths(self, parcels):
+        widths.extend(len(row.vector) for row in means(self, parcels).collect())
+        return means(self, parcels)
+
+    monkeypatch.setattr(shards.ShardedRatings, "means", note_widths)
+    TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS)
+    assert widths == [SMALL_TOWERS.embedding_size] * (40 + 12)
