@@ -12,7 +12,7 @@ from shelfrank.sources.scratch import ScratchArea
 from tests.brute_force import dense_vectors
 from tests.building import settings
 from tests.test_blocks import train_ratings
-from tests.traffic import shuffle_files, shuffles_left
+from tests.traffic import record_calls, shuffle_files, shuffles_left
 
 SMALL_TOWERS = TowerSettings(embedding_size=4, hidden_sizes=(8,), epochs=2)
 FOUR_SHARDS = {limits.SHARD_RATINGS.setting: 45}
@@ -75,3 +75,10 @@ def test_the_last_epoch_sums_no_moments(spark, monkeypatch):
     monkeypatch.setattr(shards.ShardedRatings, "means", note_widths)
     TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS)
     assert widths == [SMALL_TOWERS.embedding_size] * (40 + 12)
+
+
+def test_a_stored_epoch_has_no_second_copy(spark, store, monkeypatch):
+    steps = record_calls(monkeypatch, shards.ShardedRatings, "advance")
+    TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS, progress=store)
+    _, _, start_of_second, _ = steps[1]
+    assert sorted(start_of_second.inputFiles()) == sorted(store.read("epoch_1").inputFiles())
