@@ -3,9 +3,13 @@
 import numpy as np
 import pandas as pd
 
+from shelfrank.models import SvdModel
+from shelfrank.models.factors import VECTOR_DDL
 from shelfrank.operators import cells
 from shelfrank.operators.nearest import Search
+from shelfrank.sources.literals import literal_table
 from tests.brute_force import best_lists, listed
+from tests.building import rating_log
 from tests.test_pruned_search import block_of, dense_table
 from tests.traffic import record_calls
 
@@ -22,3 +26,19 @@ def test_a_query_travels_once_for_each_block_of_items_and_not_for_each_cone(spar
         found = listed(Search(5, 10, skip_self=True).run(dense_table(spark, vectors), dense_table(spark, vectors)))
     assert found == best_lists(pd.DataFrame(vectors @ vectors.T).mask(np.eye(400, dtype=bool)), 10)
     assert dealt[-2][0].count() <= 4 * 400
+
+
+def check_svd_lists(spark, monkeypatch, rank_on: str, length: float) -> None:
+    dealt, users, books = record_calls(monkeypatch, cells, "by_tile"), unit_vectors(300, 1), unit_vectors(400, 2)
+    sides = ("user", length * users), ("book", books)
+    rows = [(entity, n, row) for entity, side in sides for n, row in enumerate(side)]
+    model = SvdModel(literal_table(spark, rows, VECTOR_DDL), 5, 3.7, spark.range(0), rank_on=rank_on)
+    with block_of(spark, 160):
+        found = listed(model.recommend(rating_log(spark, [(n, n, 4.0) for n in range(300)]), top_n=10))
+    ratings = pd.DataFrame(length * users @ books.T + 3.7).clip(1, 5)
+    assert found == best_lists(ratings.mask(np.eye(300, 400, dtype=bool)), 10)
+    assert dealt[-2][0].where("match_id is null").count() <= 4 * 300
+
+
+def test_a_reader_travels_once_for_each_block_of_books(spark, monkeypatch):
+    check_svd_lists(spark, monkeypatch, "estimate", length=1.0)
