@@ -42,3 +42,7 @@ def check_svd_lists(spark, monkeypatch, rank_on: str, length: float) -> None:
 
 def test_a_reader_travels_once_for_each_block_of_books(spark, monkeypatch):
     check_svd_lists(spark, monkeypatch, "estimate", length=1.0)
+
+
+def test_so_does_a_reader_whose_best_books_tie_at_five_stars(spark, monkeypatch):
+    check_svd_lists(spark, monkeypatch, "clipped", length=3.0)
