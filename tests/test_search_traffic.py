@@ -7,10 +7,11 @@ from shelfrank.models import SvdModel
 from shelfrank.models.factors import VECTOR_DDL
 from shelfrank.operators import cells
 from shelfrank.operators.nearest import Search
+from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.literals import literal_table
 from tests.brute_force import best_lists, listed
 from tests.building import rating_log
-from tests.test_pruned_search import block_of, dense_table
+from tests.test_pruned_search import block_of, dense_table, pairs_of
 from tests.traffic import record_calls
 
 
@@ -46,3 +47,12 @@ def test_a_reader_travels_once_for_each_block_of_books(spark, monkeypatch):
 
 def test_so_does_a_reader_whose_best_books_tie_at_five_stars(spark, monkeypatch):
     check_svd_lists(spark, monkeypatch, "clipped", length=3.0)
+
+
+def test_probing_many_cells_does_not_copy_a_query_to_each(spark, monkeypatch):
+    dealt, queries, items = record_calls(monkeypatch, cells, "by_tile"), unit_vectors(300, 3), unit_vectors(100, 4)
+    barred, effort = np.eye(300, 100, dtype=bool), Effort(n_probes=40, cells_per_root=4, centre_rounds=0)
+    tables = dense_table(spark, queries), dense_table(spark, items), pairs_of(spark, barred)
+    found = listed(search_approximately(Search(5, 3), *tables, effort))
+    assert found == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 3)
+    assert dealt[-2][0].where("match_id is null").count() == 300
