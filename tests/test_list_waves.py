@@ -24,3 +24,7 @@ def check_waves(spark, monkeypatch, metric: str, other_limits: dict) -> None:
 
 def test_no_wave_exceeds_its_tiles(spark, monkeypatch):
     check_waves(spark, monkeypatch, "cosine", {})
+
+
+def test_bounded_waves_keep_negative_correlations_and_divided_histories(spark, monkeypatch):
+    check_waves(spark, monkeypatch, "pearson", {limits.GROUP_ROWS.setting: 5})
