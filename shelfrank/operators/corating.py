@@ -12,8 +12,9 @@ and arrays ``other_ids``, ``n_common`` and ``similarities`` for books of that pa
 with it, itself included. A book may have several rows for one part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import as_lists, best_in_groups, slices_by_weight
+from shelfrank.functions.arrays import as_lists, best_in_groups, locate, score_keys, slices_by_weight
 from shelfrank.functions.numeric import best_first
-from shelfrank.operators.blocks import COMPARISONS_PER_STEP, BookBlocks, Comparisons, Side, for_each_tile
+from shelfrank.operators.blocks import COMPARISONS_PER_STEP, Block, BookBlocks, Comparisons, Side, for_each_tile
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import tasks_for
+from shelfrank.operators.partitioning import n_pieces, tasks_for
+from shelfrank.sources.scratch import materialize
 
 METRICS = ("cosine", "pearson")
 
+# Where only the best are kept, books first meet at most this many blocks, and then so many times as many in each wave.
+FIRST_WAVE_BLOCKS, WAVE_GROWTH = 8, 4
+
 ROW_SCHEMA = pa.schema(
     [
         ("book_id", pa.int64()),
@@ -90,13 +95,17 @@ def similarity_rows(
     right = left if history is targets else BookBlocks.of(history, n_parts)
     n_comparisons = max(1.0, left.n_ratings * right.typical_history)
     multiply = partial(_multiply, n_parts=n_parts, keep=keep, upwards_only=upwards_only)
-    rows = for_each_tile(left.whole, right.whole, multiply, ROW_SCHEMA)
+    if keep is None:
+        rows = for_each_tile(left.whole, right.whole, multiply, ROW_SCHEMA)
+    else:
+        n_entries = min(n_comparisons, left.n_books * min(right.n_whole, FIRST_WAVE_BLOCKS) * (keep + 1))
+        n_tasks = tasks_for(targets, n_entries)
+        rows = _contending_rows(left, right, scales, multiply, keep + 1, n_tasks)
     if left.n_slices or right.n_slices:
         rows = rows.unionByName(divided_rows(left, right, scales, keep, upwards_only))
     if keep is not None:
         # A book now has few entries. Gathered as arrays, they are ranked without another shuffle.
-        n_entries = min(n_comparisons, left.n_books * right.n_whole * (keep + 1))
-        rows = rows.repartition(tasks_for(rows, n_entries), "book_id")
+        rows = rows.repartition(n_tasks, "book_id")
     return SimilarityRows(rows, n_comparisons, n_parts, left if left is right else None)
 
 
@@ -139,6 +148,41 @@ def nearest_books(pairs: DataFrame, top_n: int) -> DataFrame:
     )
 
 
+def _contending_rows(
+    left: BookBlocks, right: BookBlocks, scales: DataFrame, multiply: Callable, n_best: int, n_tasks: int
+) -> DataFrame:
+    """Similarity rows of the whole blocks that hold each book's ``n_best``, and only a few times as many in all.
+
+    The blocks are met in growing waves. A book's last entry so far is its *bar*, which later ones have to beat.
+    """
+    ends = [right.n_whole]
+    while ends[0] > FIRST_WAVE_BLOCKS:
+        ends.insert(0, n_pieces(ends[0], WAVE_GROWTH))
+    rows = for_each_tile(left.whole, right.whole.where(F.col("block") < ends[0]), multiply, ROW_SCHEMA)
+    for start, end in pairwise(ends):
+        pairs, entry = as_pairs(rows.repartition(n_tasks, "book_id")), F.struct("other_id", "n_common", "similarity")
+        best = materialize(
+            top_k(pairs, ["book_id"], best_first("similarity", "other_id"), n_best)
+            .groupBy("book_id", "centre", "part")
+            .agg(F.collect_list(entry).alias("entries"), F.max(F.when(F.col("rank") == n_best, entry)).alias("bar"))
+        )
+        bars = scales.select("book_id").join(best.select("book_id", "bar.*").dropna(), "book_id", "left")
+        barred = left.attach(bars, _lay_out_bars)[0].where(F.col("block") < left.n_whole)
+        found = for_each_tile(barred, right.whole.where(F.col("block").between(start, end - 1)), multiply, ROW_SCHEMA)
+        entries = "entries.other_id", "entries.n_common", "entries.similarity"
+        rows = found.union(best.select("book_id", "centre", "part", *entries))
+    return rows
+
+
+def _lay_out_bars(bars: pa.Table, block: Block) -> list[np.ndarray]:
+    """The score key and the id that each book's entries must beat. A book without a row belongs to another copy."""
+    keys, other_ids = np.full(len(block.book_ids), np.inf), np.zeros(len(block.book_ids), np.int64)
+    book, is_here = locate(block.book_ids, bars["book_id"].to_numpy())
+    keys[book[is_here]] = score_keys(bars["similarity"].fill_null(-np.inf).to_numpy())[is_here]
+    other_ids[book[is_here]] = bars["other_id"].fill_null(0).to_numpy()[is_here]
+    return [keys, other_ids]
+
+
 def _multiply(
     targets: Side,
     history: Side,
@@ -160,6 +204,10 @@ def _multiply(
         rows, columns = np.divmod(cells, len(right.book_ids))
         if is_whole:
             values = (values - left.centres[rows] * right.centres[columns]).clip(-1, 1)
+        if targets.attached:
+            keys, (bar_keys, bar_ids) = score_keys(values), (array[rows] for array in targets.attached)
+            beats = (keys > bar_keys) | ((keys == bar_keys) & (right.book_ids[columns] < bar_ids))
+            rows, columns, n_common, values = (array[beats] for array in (rows, columns, n_common, values))
         if keep is not None:
             # One more than asked for, because the book itself is among them.
             wanted = best_in_groups(rows - books.start, values, keep + 1)[0]
