@@ -5,8 +5,10 @@ import pandas as pd
 
 from shelfrank import limits
 from shelfrank.models import PrunedItemModel, item_based
+from shelfrank.operators import votes
 from tests.brute_force import best_lists, listed
 from tests.building import rating_log, settings
+from tests.comparing import assert_same_rows
 from tests.traffic import record_calls
 
 # Every book comes twice, so that similarities tie.
@@ -26,3 +28,17 @@ def test_later_blocks_give_only_what_beats_the_best_so_far(spark, monkeypatch):
     units = RATINGS / np.linalg.norm(RATINGS, axis=0)
     assert found == best_lists(pd.DataFrame(units.T @ units).mask(np.eye(60, dtype=bool)), 2)
     assert n_candidates < 60 * 3 * 5
+
+
+def test_readers_counted_in_several_steps_share_one_copy_of_each_list(spark, monkeypatch):
+    history = spark.range(12_000).selectExpr("id div 6 as user_id", "id * 7 % 101 as book_id", "1d + id % 5 as rating")
+    neighbours = spark.range(100 * 50).selectExpr(
+        "id div 50 as book_id", "id * 3 % 157 as similar_book_id", "(1 + id % 11) / 16 as similarity"
+    )
+    ballot = votes.Ballot(lambda similarity, rating: (similarity * rating, similarity), n_nearest=2)
+    monkeypatch.setattr(votes, "parallelism", lambda _: 1)
+    dealt = record_calls(monkeypatch, votes, "by_tile")
+    with settings(spark, {limits.TILE_PAIRS.setting: 150_000}):
+        found = votes.count_votes(ballot, history, neighbours, 3, True)
+    assert_same_rows(found, votes.count_votes_by_joins(ballot, history, neighbours, 3, True))
+    assert dealt[1][0].count() == 100
