@@ -11,7 +11,7 @@ from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.literals import literal_table
 from tests.brute_force import best_lists, listed
 from tests.building import rating_log
-from tests.test_pruned_search import block_of, dense_table, pairs_of
+from tests.test_pruned_search import block_of, dense_table, pairs_of, sparse_table
 from tests.traffic import record_calls
 
 
@@ -56,3 +56,13 @@ def test_probing_many_cells_does_not_copy_a_query_to_each(spark, monkeypatch):
     found = listed(search_approximately(Search(5, 3), *tables, effort))
     assert found == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 3)
     assert dealt[-2][0].where("match_id is null").count() == 300
+
+
+def test_a_profile_travels_once_for_the_bands_of_a_term(spark, monkeypatch):
+    dealt, queries, items = record_calls(monkeypatch, cells, "by_tile"), np.ones((250, 1)), np.arange(1.0, 201)[:, None]
+    monkeypatch.setattr(cells, "parallelism", lambda _: 1)
+    with block_of(spark, 200):
+        found = listed(Search(1, 130, positive_only=True).run(sparse_table(spark, queries), sparse_table(spark, items)))
+    assert found == best_lists(pd.DataFrame(queries @ items.T), 130)
+    n_copies, n_visits = dealt[-2][0].selectExpr("count(*)", "sum(size(cells))").first()
+    assert n_copies < n_visits / 2
