@@ -45,6 +45,9 @@ SCORES_PER_STEP = 2_000_000
 # Short and sparse vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
 MIN_COUNTED_DIMS = 256
 
+# A block of queries has room for this many matches each. Longer lists get smaller blocks.
+COUNTED_MATCHES = 32
+
 # Items are banded by length, each band reaching this many times further than the one below.
 BAND_RATIO = 1.1
 
@@ -143,7 +146,8 @@ class Search:
         n_queries = queries.count()
         logger.debug("Scoring %d queries against %d items", n_queries, n_items)
         n_item_blocks = n_pieces(n_items, self.block_size(items))
-        n_query_blocks = max(n_pieces(n_queries, self.block_size(queries)), n_pieces(parallelism(items), n_item_blocks))
+        n_counted = n_queries * n_pieces(min(self.k, n_items), COUNTED_MATCHES)
+        n_query_blocks = max(n_pieces(n_counted, self.block_size(queries)), n_pieces(parallelism(items), n_item_blocks))
         first_tile = bucket("id", n_query_blocks) * n_item_blocks
         queries = queries.withColumn("tile", each_of(n_item_blocks)).withColumn("tile", first_tile + F.col("tile"))
         items = items.withColumn("tile", each_of(n_query_blocks)).withColumn(

@@ -5,7 +5,7 @@ import pandas as pd
 
 from shelfrank.models import SvdModel
 from shelfrank.models.factors import VECTOR_DDL
-from shelfrank.operators import cells
+from shelfrank.operators import cells, nearest
 from shelfrank.operators.nearest import Search
 from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.literals import literal_table
@@ -66,3 +66,11 @@ def test_a_profile_travels_once_for_the_bands_of_a_term(spark, monkeypatch):
     assert found == best_lists(pd.DataFrame(queries @ items.T), 130)
     n_copies, n_visits = dealt[-2][0].selectExpr("count(*)", "sum(size(cells))").first()
     assert n_copies < n_visits / 2
+
+
+def test_long_lists_of_nearest_centres_get_smaller_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "parallelism", lambda _: 1)
+    with block_of(spark, 200):
+        found = Search(5, 128).run(dense_table(spark, unit_vectors(200, 5)), dense_table(spark, unit_vectors(128, 6)))
+    per_task = found.selectExpr("spark_partition_id()").toPandas().value_counts()
+    assert per_task.sum() == 200 * 128 and per_task.max() < 200 * 48
