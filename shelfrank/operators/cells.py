@@ -31,11 +31,31 @@ MAX_CELLS = 2**20
 COPIES_PER_STEP = 50_000
 
 
-class Visits(NamedTuple):
+class Routed(NamedTuple):
+    """Rows that have their ``cells``, or that get them from ``route`` inside whichever task needs them.
+
+    Routing and copying then take one Python worker and not two in a chain.
+    """
+
+    rows: DataFrame
+    route: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None
+
+    @property
+    def ddl(self) -> str:
+        """The columns of the rows, ending with their cells."""
+        return f"{self.rows.drop('cells').schema.toDDL()}, cells array<int>"
+
+    @property
+    def table(self) -> DataFrame:
+        """The rows with their cells."""
+        return self.rows if self.route is None else self.rows.mapInArrow(self.route, self.ddl)
+
+
+class Visits:
     """Queries and items with their ``cells``. Both are read more than once."""
 
-    queries: DataFrame
-    items: DataFrame
+    def __init__(self, queries: DataFrame | Routed, items: DataFrame | Routed):
+        self.queries, self.items = (side if isinstance(side, Routed) else Routed(side) for side in (queries, items))
 
     def search(
         self,
@@ -49,11 +69,12 @@ class Visits(NamedTuple):
         The pairs of ``id`` and ``match_id`` in ``excluded`` arrive among the queries, as rows without a vector.
         """
         n_queries, n_items, n_entering, n_starting = self._count()
-        layout = CellLayout.of(n_queries, n_items, block_size, parallelism(self.items), n_entering, n_starting.sum())
-        shared = self.items.sparkSession.sparkContext.broadcast(tuple(layout))
+        n_cores = parallelism(self.items.rows)
+        layout = CellLayout.of(n_queries, n_items, block_size, n_cores, n_entering, n_starting.sum())
+        shared = self.items.rows.sparkSession.sparkContext.broadcast(tuple(layout))
         queries = _addressed(self.queries, shared, query_id="id")
         if excluded is not None:
-            barred = _addressed(self._meeting(excluded), shared, query_id="id", item_id="match_id")
+            barred = _addressed(Routed(self._meeting(excluded)), shared, query_id="id", item_id="match_id")
             queries = with_exclusions(queries, barred)
         items = _addressed(self.items, shared, item_id="id")
         tiles = by_tile(queries, layout.n_tiles).cogroup(by_tile(items, layout.n_tiles))
@@ -61,16 +82,16 @@ class Visits(NamedTuple):
 
     def _meeting(self, pairs: DataFrame) -> DataFrame:
         """The pairs that meet at all, with the ``cells`` in which they do."""
-        filed = join_lookup(pairs, self.items.selectExpr("id as match_id", "cells"), "match_id")
-        both = join_lookup(filed, self.queries.selectExpr("id", "cells as visited"), "id")
+        filed = join_lookup(pairs, self.items.table.selectExpr("id as match_id", "cells"), "match_id")
+        both = join_lookup(filed, self.queries.table.selectExpr("id", "cells as visited"), "id")
         return both.selectExpr("id", "match_id", "array_intersect(visited, cells) as cells").where("size(cells) > 0")
 
     def _count(self) -> list[np.ndarray]:
         """Per cell its queries and items, the queries not coming from the cell before, and those that start here."""
-        visits = self.queries.select("cells", F.posexplode("cells").alias("place", "cell")).selectExpr(
+        visits = self.queries.table.select("cells", F.posexplode("cells").alias("place", "cell")).selectExpr(
             "cell", "true", "false", "not get(cells, place - 1) <=> cell - 1", "place = 0"
         )
-        filed = self.items.selectExpr("explode(cells)", "false", "true", "false", "false")
+        filed = self.items.table.selectExpr("explode(cells)", "false", "true", "false", "false")
         marks = visits.union(filed).toDF("cell", "query", "item", "enters", "starts")
         counts = marks.groupBy("cell").agg(*map(F.count_if, marks.columns[1:])).toArrow()
         cell, *columns = (column.to_numpy() for column in counts.columns)
@@ -141,7 +162,7 @@ class CellLayout(NamedTuple):
         return cls(first_tile, query_blocks, item_blocks, max(n_tiles, 1))
 
 
-def with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], step: int) -> DataFrame:
+def with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], step: int) -> Routed:
     """Add ``cells``. For ``step`` rows at a time, ``choose`` gives pairs of row, ascending, and cell."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +170,7 @@ def with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndar
             row, cell = choose(some)
             yield some.append_column("cells", as_lists(cell.astype(np.int32), np.bincount(row, minlength=len(some))))
 
-    return rows.mapInArrow(add, f"{rows.schema.toDDL()}, cells array<int>")
+    return Routed(rows, add)
 
 
 def with_exclusions(queries: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -168,17 +189,15 @@ def meetings(queries: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, pa.
         yield queries.take(visitors[cell]), items.take(members[cell])
 
 
-def _addressed(
-    rows: DataFrame, layout: Broadcast, query_id: str | None = None, item_id: str | None = None
-) -> DataFrame:
+def _addressed(side: Routed, layout: Broadcast, query_id: str | None = None, item_id: str | None = None) -> DataFrame:
     """A copy of each row for each ``tile``. On a side with an id it goes to one block, and on the other to all."""
 
     def draw(name: str | None) -> Column:
         return F.lit(-1).cast("bigint") if name is None else F.shiftrightunsigned(F.xxhash64(name), 1)
 
-    drawn = rows.withColumns({"query_draw": draw(query_id), "item_draw": draw(item_id)})
-    ddl = f"{rows.drop('cells').schema.toDDL()}, cells array<int>, tile bigint"
-    return drawn.mapInArrow(partial(_copies, layout), ddl)
+    drawn = side.rows.withColumns({"query_draw": draw(query_id), "item_draw": draw(item_id)})
+    route = side.route or iter
+    return drawn.mapInArrow(lambda batches: _copies(layout, route(batches)), f"{side.ddl}, tile bigint")
 
 
 def _copies(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

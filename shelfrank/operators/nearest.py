@@ -122,8 +122,8 @@ class Search:
 
     def visit(self, visits: Visits, excluded: DataFrame | None) -> DataFrame:
         """The best matches of each query among the items in the cells that it visits."""
-        task = _TileSearch(*astuple(self))
-        found = visits.search(task.run_cells, from_arrow_schema(MATCH_SCHEMA), self.block_size(visits.items), excluded)
+        task, block_size = _TileSearch(*astuple(self)), self.block_size(visits.items.rows)
+        found = visits.search(task.run_cells, from_arrow_schema(MATCH_SCHEMA), block_size, excluded)
         # A pair can meet in several tiles. A query has at most k rows from each, so its rows may be gathered.
         distinct = found.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
         return self.merge(distinct).select(*MATCH_SCHEMA.names)

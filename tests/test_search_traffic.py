@@ -12,7 +12,7 @@ from shelfrank.sources.literals import literal_table
 from tests.brute_force import best_lists, listed
 from tests.building import rating_log
 from tests.test_pruned_search import block_of, dense_table, pairs_of, sparse_table
-from tests.traffic import record_calls
+from tests.traffic import plan, record_calls
 
 
 def unit_vectors(n: int, seed: int) -> np.ndarray:
@@ -74,3 +74,10 @@ def test_long_lists_of_nearest_centres_get_smaller_blocks_of_queries(spark, monk
         found = Search(5, 128).run(dense_table(spark, unit_vectors(200, 5)), dense_table(spark, unit_vectors(128, 6)))
     per_task = found.selectExpr("spark_partition_id()").toPandas().value_counts()
     assert per_task.sum() == 200 * 128 and per_task.max() < 200 * 48
+
+
+def test_choosing_cells_and_copying_rows_take_one_python_step(spark, monkeypatch):
+    dealt, vectors = record_calls(monkeypatch, cells, "by_tile"), dense_table(spark, unit_vectors(40, 7))
+    with block_of(spark, 20):
+        Search(5, 2).run(vectors, vectors)
+    assert [plan(rows).count("MapInArrow") for rows, _, _ in dealt] == [1] * 4
