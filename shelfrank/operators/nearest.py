@@ -42,6 +42,9 @@ MATCH_SCHEMA = pa.schema([("id", pa.int64()), ("rank", pa.int32()), ("match_id",
 # Scores that a task computes at a time.
 SCORES_PER_STEP = 2_000_000
 
+# Matches from the cells of a tile that may pile up before all but the best are dropped.
+MATCHES_PER_STEP = 250_000
+
 # Short and sparse vectors count as this long when blocks are sized, which keeps the steps of a product efficient.
 MIN_COUNTED_DIMS = 256
 
@@ -171,7 +174,15 @@ class _TileSearch:
 
     def run_cells(self, all_queries: pa.Table, all_items: pa.Table) -> pa.Table:
         """Each query's best distinct matches in all cells of a tile, as far as they reach its bar."""
-        found = [MATCH_SCHEMA.empty_table(), *starmap(self.run, meetings(all_queries, all_items))]
+        found, n_new = [MATCH_SCHEMA.empty_table()], 0
+        for matches in starmap(self.run, meetings(all_queries, all_items)):
+            found.append(matches)
+            n_new += matches.num_rows
+            if n_new > max(MATCHES_PER_STEP, found[0].num_rows):
+                found, n_new = [self._best(found)], 0
+        return self._best(found)
+
+    def _best(self, found: list[pa.Table]) -> pa.Table:
         pairs = pa.concat_tables(found).group_by(["id", "match_id"], use_threads=False).aggregate([("score", "max")])
         pairs = pairs.sort_by("match_id")
         ids, match_ids, scores = (pairs[name].to_numpy() for name in ("id", "match_id", "score_max"))

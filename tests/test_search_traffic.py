@@ -2,7 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
+from shelfrank.functions.arrays import rows_as_lists
 from shelfrank.models import SvdModel
 from shelfrank.models.factors import VECTOR_DDL
 from shelfrank.operators import cells, nearest
@@ -14,6 +16,8 @@ from tests.building import rating_log
 from tests.test_pruned_search import block_of, dense_table, pairs_of, sparse_table
 from tests.traffic import plan, record_calls
 
+TILE_COLUMNS = ["id", "vector", "cells", "tile"]
+
 
 def unit_vectors(n: int, seed: int) -> np.ndarray:
     """Directions without clusters, so that a query has to visit most cones."""
@@ -81,3 +85,15 @@ def test_choosing_cells_and_copying_rows_take_one_python_step(spark, monkeypatch
     with block_of(spark, 20):
         Search(5, 2).run(vectors, vectors)
     assert [plan(rows).count("MapInArrow") for rows, _, _ in dealt] == [1] * 4
+
+
+def test_a_tile_does_not_hold_the_matches_of_all_its_cells_at_once(monkeypatch):
+    def side(vectors: np.ndarray, own_cells: np.ndarray) -> pa.Table:
+        ids = np.arange(len(vectors))
+        return pa.table([ids, rows_as_lists(vectors), rows_as_lists(own_cells), 0 * ids], TILE_COLUMNS)
+
+    merges, queries, items = record_calls(monkeypatch, pa, "concat_tables"), unit_vectors(999, 8), unit_vectors(600, 9)
+    tile = side(queries, np.tile(np.arange(120), (999, 1))), side(items, np.arange(600)[:, None] // 5)
+    found = nearest._TileSearch(5, 5, False, False, (-np.inf, np.inf)).run_cells(*tile)
+    assert found["match_id"].to_pylist() == np.argsort(-queries @ items.T)[:, :5].ravel().tolist()
+    assert max(merged.num_rows for _, merged in merges) < 999 * 600 / 2
