@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfrank import limits
+from shelfrank.functions.arrays import slices
 from shelfrank.operators.cleaning import PAIR, valid_ratings
 from shelfrank.operators.partitioning import bucket, shuffle_width
 from shelfrank.sources.store import Store
@@ -18,6 +19,10 @@ from shelfrank.sources.store import Store
 VERSION = np.dtype([("user_id", "<i8"), ("book_id", "<i8"), ("rating", "<f8"), ("seq", "<i8"), ("date_added", "<i8")])
 _NO_DATE = -(2**63)
 
+# Changed versions in one row of a slot's output. A Python worker keeps its output and the new state of every slot until
+# it has a full Arrow batch of rows, so only rows of bounded size bound its memory.
+VERSIONS_PER_ROW = 16
+
 _CHANGES = "user_id long, book_id long, rating double, seq long, date_added long, old_rating double, old_date long"
 _SLOTS_FILE = "_state_slots.json"
 
@@ -86,7 +91,12 @@ def _update_slot(_: tuple, arriving: Iterable[pd.DataFrame], state: GroupState)
     is_changed = np.isnan(old["rating"]) | (current["seq"] > old["seq"])
     if is_changed.any():
         state.update((current.tobytes(),))
-        yield pd.DataFrame({"new": [current[is_changed].tobytes()], "old": [old[is_changed].tobytes()]})
+        yield pd.DataFrame({"new": _in_rows(current[is_changed]), "old": _in_rows(old[is_changed])})
+
+
+def _in_rows(versions: np.ndarray) -> list[bytes]:
+    content = versions.tobytes()
+    return [content[some] for some in slices(len(content), VERSIONS_PER_ROW * VERSION.itemsize)]
 
 
 def _unpack_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
