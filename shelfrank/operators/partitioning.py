@@ -16,6 +16,9 @@ MAX_TASKS = 100_000
 # Narrow rows, such as ratings, that one task sorts comfortably.
 ROWS_PER_TASK = 4_000_000
 
+# The steps that follow one shuffle by a key, such as aggregates and sorts, hold a task's rows about this many times.
+STACKED_STEPS = 4
+
 # Up to this many narrow rows, such as hot keys, are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 500_000
 
@@ -40,6 +43,11 @@ def tasks_for(rows: DataFrame, n_rows: float) -> int:
     return min(MAX_TASKS, max(parallelism(rows), n_pieces(n_rows, ROWS_PER_TASK)))
 
 
+def tasks_for_steps(rows: DataFrame, n_rows: float) -> int:
+    """``tasks_for`` rows that go through several aggregates and sorts in one task."""
+    return tasks_for(rows, STACKED_STEPS * n_rows)
+
+
 def bucket(key: Column | str, n_buckets: Column | int) -> Column:
     """A number from 0 to ``n_buckets - 1`` that depends only on the key, so retried tasks agree on it."""
     return F.pmod(F.xxhash64(key), F.lit(n_buckets))
@@ -75,7 +83,7 @@ class Groups(NamedTuple):
     @property
     def n_tasks(self) -> int:
         """Enough tasks for all cores and for all rows."""
-        return tasks_for(self.ordinary, self.n_rows)
+        return tasks_for_steps(self.ordinary, self.n_rows)
 
     def of(self, rows: DataFrame) -> "Groups":
         """Another table with the same key, separated in the same way."""
