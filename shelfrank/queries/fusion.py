@@ -25,7 +25,8 @@ def lists_remove_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lists_fuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One top 10 per reader from the suppliers' lists."""
-    return fuse(list_heads(Dataset(spark, data_dir).model_lists, DEPTH), SUPPLIER_WEIGHTS).drop("ranks")
+    supplied = Dataset(spark, data_dir).model_lists
+    return fuse(list_heads(supplied, DEPTH), SUPPLIER_WEIGHTS, n_rows=supplied.count()).drop("ranks")
 
 
 def lists_fuse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

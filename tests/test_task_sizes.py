@@ -4,6 +4,12 @@ import pytest
 
 from shelfrank.operators import partitioning
 from shelfrank.operators.splitting import label_split
+from shelfrank.queries import fusion
+from tests.building import write_tables
+from tests.traffic import plan
+
+# Made-up lists: two suppliers offer each reader the same book.
+SUPPLIED = [(user, model, 1, 7) for user in range(4_000) for model in ("chart", "shelf")]
 
 
 @pytest.fixture
@@ -18,3 +24,10 @@ def test_splitting_leaves_room_for_its_aggregate_and_its_sorts(spark, small_task
     found = label_split(log).selectExpr("spark_partition_id() as task", "split").toPandas()
     assert found["task"].value_counts().max() < 700
     assert found["split"].value_counts().to_dict() == {"train": 6_400, "test": 1_600}
+
+
+def test_lists_are_fused_in_the_bounded_tasks_that_cut_them(spark, tmp_path, small_tasks):
+    fused = fusion.lists_fuse(spark, write_tables(tmp_path, model_lists=SUPPLIED))
+    assert plan(fused).count("Exchange") == 1
+    per_task = fused.where("n_models = 2").selectExpr("spark_partition_id()").toPandas().value_counts()
+    assert per_task.sum() == 4_000 and per_task.max() < 350
