@@ -48,7 +48,8 @@ def lists_rerank_run(spark: SparkSession, data_dir: str, output: str | None = No
 
 def fusion_model_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each supplier contributes to the fused lists."""
-    return model_contributions(list_heads(Dataset(spark, data_dir).model_lists, DEPTH), SUPPLIER_WEIGHTS)
+    supplied = Dataset(spark, data_dir).model_lists
+    return model_contributions(list_heads(supplied, DEPTH), SUPPLIER_WEIGHTS, n_rows=supplied.count())
 
 
 def fusion_recall_grid(spark: SparkSession, data_dir: str) -> DataFrame:

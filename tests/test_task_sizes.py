@@ -31,3 +31,9 @@ def test_lists_are_fused_in_the_bounded_tasks_that_cut_them(spark, tmp_path, sma
     assert plan(fused).count("Exchange") == 1
     per_task = fused.where("n_models = 2").selectExpr("spark_partition_id()").toPandas().value_counts()
     assert per_task.sum() == 4_000 and per_task.max() < 350
+
+
+def test_contributions_are_summed_in_those_tasks_too(spark, tmp_path, small_tasks):
+    shares = fusion.fusion_model_shares(spark, write_tables(tmp_path, model_lists=SUPPLIED))
+    assert plan(shares).count("Exchange hashpartitioning") == 1
+    assert [row.n_chosen for row in shares.collect()] == [4_000, 4_000, 0, 0]
