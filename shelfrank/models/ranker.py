@@ -3,14 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import rank_discount, settled
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.features import describe_books, describe_users
-from shelfrank.operators.fusion import candidate_ranks
 from shelfrank.operators.partitioning import join_lookup
 from shelfrank.sources.literals import literal_table
 
@@ -18,24 +17,27 @@ INTERCEPT = "intercept"
 
 
 def describe_candidates(
-    lists: DataFrame, models: Sequence[str], depth: int, history: DataFrame, books: DataFrame, book_tags: DataFrame
+    offered: DataFrame, models: Sequence[str], depth: int, history: DataFrame, books: DataFrame, book_tags: DataFrame
 ) -> DataFrame:
-    """Each listed pair outside ``history``, with features that know nothing but the lists and that history.
+    """The ``candidate_ranks`` outside ``history``, with features that know nothing but the lists and that history.
 
     For each model there are ``<model>_rank``, one past ``depth`` if it does not list the book, and
     ``<model>_discount``, 0 then. Features of a reader or book without history are 0, which ``user_is_known`` and
-    ``book_is_known`` mark.
+    ``book_is_known`` mark. Any further columns of ``offered``, such as a label, come last.
     """
-    candidates = candidate_ranks(lists, models, depth).join(history, PAIR, "left_anti")
-    for index, name in enumerate(models):
-        rank = F.col("ranks")[index]
-        candidates = candidates.withColumn(f"{name}_rank", F.coalesce(rank, F.lit(depth + 1)))
-        candidates = candidates.withColumn(f"{name}_discount", rank_discount(rank))
+    candidates = offered.join(history, PAIR, "left_anti")
     for entity, table in (("user", describe_users(history)), ("book", describe_books(history, books, book_tags))):
         key, *names = table.columns
         named = table.toDF(key, *(f"{entity}_{name}" for name in names)).withColumn(f"{entity}_is_known", F.lit(1))
         candidates = join_lookup(candidates, named, key, "left")
-    return candidates.select(*PAIR, *candidates.drop(*PAIR, "ranks").columns).fillna(0)
+    # The ranks are spelt out only after the joins, which keeps the shuffled rows narrow.
+    by_rank = []
+    for index, name in enumerate(models):
+        rank = F.col("ranks")[index]
+        by_rank.append(F.coalesce(rank, F.lit(depth + 1)).alias(f"{name}_rank"))
+        by_rank.append(rank_discount(rank).alias(f"{name}_discount"))
+    looked_up, further = candidates.drop(*offered.columns).columns, offered.drop(*PAIR, "ranks", "n_models").columns
+    return candidates.select(*PAIR, "n_models", *by_rank, *looked_up, *further).fillna(0)
 
 
 def fit_ranker(
@@ -50,8 +52,8 @@ def fit_ranker(
     weights = dict(default)
     if 0 < n_positive < n_all:
         names = labelled.drop(*PAIR, "positive").columns
-        examples = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
-        examples = examples.select("features", F.col("positive").cast("double").alias("label"))
+        features = array_to_vector(F.array(*(F.col(name).cast("double") for name in names)))
+        examples = labelled.select(features.alias("features"), F.col("positive").cast("double").alias("label"))
         fitted = LogisticRegression(regParam=penalty, maxIter=max_steps).fit(examples)
         weights = dict(zip(names, fitted.coefficients.toArray().tolist())) | {INTERCEPT: fitted.intercept}
     return literal_table(labelled.sparkSession, weights.items(), "feature string, weight double")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.models.ranker import describe_candidates, fit_ranker, score_candidates
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.evaluation import mean_metrics
-from shelfrank.operators.fusion import DEPTH_FACTOR, Weights, fuse
+from shelfrank.operators.fusion import DEPTH_FACTOR, Weights, candidate_ranks, fuse
 from shelfrank.operators.lists import best_books, list_heads, stack_lists
 from shelfrank.plans.preparation import split_stage
 from shelfrank.sources.dataset import Dataset
@@ -32,23 +32,26 @@ def rerank_lists(data: Dataset, store: Store, weights: Weights, top_n: int = 10)
     store.pin({"inputs": inputs, "weights": dict(weights), "top_n": top_n})
     depth, split = DEPTH_FACTOR * top_n, split_stage(data.ratings, store)
     heads = store.stage("list_heads", lambda: list_heads(data.model_lists, depth))
+    n_heads = heads.count()
+    offered = store.stage("offered_books", lambda: candidate_ranks(heads, list(weights), depth, n_heads))
 
-    def candidates(history: DataFrame) -> DataFrame:
-        return describe_candidates(heads, list(weights), depth, history, data.books, data.book_tags)
+    def candidates(pairs: DataFrame, history: DataFrame) -> DataFrame:
+        return describe_candidates(pairs, list(weights), depth, history, data.books, data.book_tags)
 
     def training_candidates() -> DataFrame:
         inner = split_stage(split.train, store.child("inner"))
-        return _marked(candidates(inner.train), inner.relevant, "positive")
+        return candidates(_marked(offered, inner.relevant, "positive"), inner.train)
 
     def comparison() -> DataFrame:
-        both = {"ranker": lists, "fixed_weights": fuse(heads.join(split.train, PAIR, "left_anti"), weights, top_n)}
+        unseen = heads.join(split.train, PAIR, "left_anti")
+        both = {"ranker": lists, "fixed_weights": fuse(unseen, weights, top_n, n_heads)}
         names = literal_table(store.spark, zip(both), "model_name string")
         return mean_metrics(stack_lists(both), split.relevant, names, [top_n])
 
     labelled = store.stage("training_candidates", training_candidates)
     as_fused = {f"{name}_discount": weight for name, weight in weights.items()}
     ranker = store.stage("ranker", lambda: fit_ranker(labelled, default=as_fused))
-    scored = store.stage("scored_candidates", lambda: score_candidates(ranker, candidates(split.train)))
+    scored = store.stage("scored_candidates", lambda: score_candidates(ranker, candidates(offered, split.train)))
     lists = store.stage("reranked_lists", lambda: _marked(best_books(scored, top_n), split.relevant, "hit"))
     for row in store.stage("comparison", comparison).collect():
         logger.info("Test recall at %d with %s: %s", top_n, row.model_name, row.recall)

@@ -12,6 +12,7 @@ from shelfrank.queries.shared_sql import LISTS, SPLIT
 from shelfrank.sources.store import Store
 from tests.building import write_tables
 from tests.comparing import run_sql
+from tests.traffic import plan, record_calls
 
 CANDIDATES = f"""
 WITH {SPLIT}, {LISTS}
@@ -55,3 +56,16 @@ def test_without_positives_the_fixed_weights_decide(spark, tmp_path):
     data_dir = write_tables(tmp_path, model_lists=lists, ratings=[], books=[], book_tags=[])
     expected = [(1, 1, 8, 0.3, False), (1, 2, 9, 0.3, False), (1, 3, 7, 0.1, False)]
     assert sorted(lists_rerank_run(spark, data_dir).collect()) == expected
+
+
+def test_candidates_are_gathered_once_and_labelled_before_they_get_features(spark, tmp_path, monkeypatch):
+    # A made-up reader whose fourth rating is the late part of train.
+    ratings, lists = [(n, 1, n, 5.0) for n in range(5)], [(1, "chart", 1, 0), (1, "chart", 2, 3)]
+    data_dir = write_tables(tmp_path, model_lists=lists, ratings=ratings, books=[], book_tags=[])
+    described = record_calls(monkeypatch, reranking, "describe_candidates")
+    monkeypatch.delattr(reranking, "fit_ranker")
+    with pytest.raises(NameError):
+        lists_rerank_run(spark, data_dir)
+    offered, *_, candidates = described[0]
+    assert "positive" in offered.columns and "Aggregate" not in plan(offered)
+    assert candidates.select("book_id", "chart_rank", "user_rating_count", "positive").collect() == [(3, 2, 3, True)]
