@@ -44,18 +44,25 @@ def as_of_join(
     added = [name for name in states.columns if name not in (*keys, time)]
     if clashes := set(rows.columns) & {*added, since}:
         raise ValueError(f"The rows already have {', '.join(sorted(clashes))}")
-    asked = rows.select(*keys, time, F.lit(1 if inclusive else -1).alias("_turn"), F.struct("*").alias("_row"))
-    # The rows of one instant may be too many for a task, so a hash lets them be cut too.
-    asked = asked.withColumn("_draw", F.xxhash64("_row"))
-    state = F.struct(*added, F.col(time).alias(since))
-    known = states.select(*keys, time, F.lit(0).alias("_turn"), state.alias("_state"))
+    asked = rows.withColumn("_turn", F.lit(1 if inclusive else -1))
+    both = asked.unionByName(states.withColumn("_turn", F.lit(0)), allowMissingColumns=True)
     is_placed = F.expr(" and ".join(f"`{name}` is not null" for name in (*keys, time)))
-    merged = separate_hot(asked.unionByName(known, allowMissingColumns=True).where(is_placed), keys[0])
+
+    def as_in(table: DataFrame, name: str) -> Column:
+        return F.col(name).cast(table.schema[name].dataType) if name in (*keys, time) else F.col(f"`{name}`")
+
+    # The rows of one instant may be too many for a task, so a hash lets them be cut too. Both columns only repeat
+    # others, and are therefore made after the shuffle.
+    state = F.when(F.col("_turn") == 0, F.struct(*added, as_in(states, time).alias(since)))
+    own = [as_in(rows, name) for name in rows.columns]
+    derived = {"_draw": F.when(F.col("_turn") != 0, F.xxhash64(*own)), "_state": state}
+    gathered = separate_hot(both.where(is_placed), keys[0]).gathered()
+    merged = gathered.map(lambda part: part.withColumns(derived).drop(*added))
     carried = carry_forward(merged, keys, [time, "_turn", "_draw", "_state"], F.col("_state"), "_last")
     found = carried.united().where("_turn <> 0")
     if tolerance is not None:
         found = found.withColumn("_last", F.when(F.col("_last")[since] >= shifted(time, -tolerance), F.col("_last")))
-    return found.unionByName(asked.where(~is_placed), allowMissingColumns=True).select("_row.*", "_last.*")
+    return found.select(*own, "_last.*").unionByName(rows.where(~is_placed), allowMissingColumns=True)
 
 
 def interval_join(intervals: DataFrame, points: DataFrame, key: str, time: str, bin_width: timedelta) -> DataFrame:

@@ -31,7 +31,8 @@ class Timelines(NamedTuple):
             return ratings.groupBy(*PAIR, "date_added").agg(F.max_by("rating", "seq").alias("rating"))
 
         versions = separate_hot(dated, "user_id").gathered().map(last_of_instant)
-        changes = materialize(carry_forward(versions, PAIR, ["date_added"], F.col("rating"), "replaced").united())
+        carried = carry_forward(versions, PAIR, ["date_added"], F.col("rating"), "replaced")
+        changes = materialize(carried.united(), "zstd")
         return cls(
             _timeline(changes, "user_id").toDF("user_id", "date_added", "user_history_size", "user_avg_rating"),
             _timeline(changes, "book_id").toDF("book_id", "date_added", "book_popularity", "book_avg_rating"),
@@ -43,10 +44,11 @@ class Timelines(NamedTuple):
         Nothing of the same or a later instant leaks in. Without a past, numbers are 0 and means null.
         ``recency_days`` counts the whole days since the reader's last rating.
         """
-        by_user = materialize(as_of_join(requests, self.users, ["user_id"], "date_added", since="_last_rated"))
-        described = as_of_join(by_user, self.books, ["book_id"], "date_added", since="_last_read")
+        by_user = as_of_join(requests, self.users, ["user_id"], "date_added", since="_last_rated")
         idle_days = F.expr(f"int((unix_micros(date_added) - unix_micros(_last_rated)) div {MICROS_PER_DAY})")
-        described = described.withColumn("recency_days", idle_days).drop("_last_rated", "_last_read")
+        by_user = materialize(by_user.withColumn("_idle_days", idle_days).drop("_last_rated"), "zstd")
+        described = as_of_join(by_user, self.books, ["book_id"], "date_added", since="_last_read")
+        described = described.withColumn("recency_days", F.col("_idle_days")).drop("_idle_days", "_last_read")
         return described.fillna(0, ["user_history_size", "book_popularity"])
 
 

@@ -15,7 +15,7 @@ from shelfrank.sources.store import open_store
 
 def point_in_time_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a training table: every dated rating with its reader's and book's figures from just before it."""
-    dated, store = materialize(dated_ratings(Dataset(spark, data_dir).ratings)), open_store(spark, output)
+    dated, store = materialize(dated_ratings(Dataset(spark, data_dir).ratings), "zstd"), open_store(spark, output)
     users, books = Timelines.of(dated)
     timelines = Timelines(store.write("user_timeline", users), store.write("book_timeline", books))
     return store.write("training_table", timelines.describe(dated))
