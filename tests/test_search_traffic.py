@@ -97,3 +97,11 @@ def test_a_tile_does_not_hold_the_matches_of_all_its_cells_at_once(monkeypatch):
     found = nearest._TileSearch(5, 5, False, False, (-np.inf, np.inf)).run_cells(*tile)
     assert found["match_id"].to_pylist() == np.argsort(-queries @ items.T)[:, :5].ravel().tolist()
     assert max(merged.num_rows for _, merged in merges) < 999 * 600 / 2
+
+
+def test_a_common_term_is_sent_only_the_tails_of_its_profiles(spark, monkeypatch):
+    dealt, vectors = record_calls(monkeypatch, cells, "by_tile"), np.abs(unit_vectors(60, 10))
+    with block_of(spark, 60):
+        found = listed(Search(5, 40, positive_only=True).run(*(sparse_table(spark, vectors) for _ in range(2))))
+    assert found == best_lists(pd.DataFrame(vectors @ vectors.T), 40)
+    assert {len(row.vector) for row in dealt[-1][0].collect()} >= {3, 4, 5}
