@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
 from shelfrank import limits
 from shelfrank.models import SvdModel, TowerSettings, TwoTowerModel
@@ -65,7 +66,8 @@ def test_the_shards_of_the_svd_return_only_their_readers_at_the_end(spark, monke
     np.testing.assert_allclose(books.T @ books, np.eye(2), atol=1e-9)
 
 
-def test_the_last_epoch_sums_no_moments(spark, monkeypatch):
+@pytest.mark.parametrize("n_features", [0, 1])
+def test_the_last_epoch_sums_no_moments(spark, monkeypatch, n_features):
     widths, means = [], shards.ShardedRatings.means
 
     def note_widths(self, parcels):
@@ -73,8 +75,9 @@ def test_the_last_epoch_sums_no_moments(spark, monkeypatch):
         return means(self, parcels)
 
     monkeypatch.setattr(shards.ShardedRatings, "means", note_widths)
-    TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS)
-    assert widths == [SMALL_TOWERS.embedding_size] * (40 + 12)
+    features = [spark.range(40).selectExpr(f"id as {side}_id", "id / 40 as level") for side in ("user", "book")]
+    TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS, *(features if n_features else []))
+    assert widths == [SMALL_TOWERS.embedding_size + n_features] * (40 + 12)
 
 
 def test_a_stored_epoch_has_no_second_copy(spark, store, monkeypatch):
