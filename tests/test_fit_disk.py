@@ -13,7 +13,7 @@ from shelfrank.sources.scratch import ScratchArea
 from tests.brute_force import dense_vectors
 from tests.building import settings
 from tests.test_blocks import train_ratings
-from tests.traffic import record_calls, shuffle_files, shuffles_left
+from tests.traffic import is_on_disk, record_calls, shuffle_files, shuffles_left
 
 SMALL_TOWERS = TowerSettings(embedding_size=4, hidden_sizes=(8,), epochs=2)
 FOUR_SHARDS = {limits.SHARD_RATINGS.setting: 45}
@@ -85,3 +85,28 @@ def test_a_stored_epoch_has_no_second_copy(spark, store, monkeypatch):
     TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS, progress=store)
     _, _, start_of_second, _ = steps[1]
     assert sorted(start_of_second.inputFiles()) == sorted(store.read("epoch_1").inputFiles())
+
+
+def three_shards(spark, scratch):
+    """100 readers with 6 ratings each, and 50 books with 12."""
+    cells = spark.range(600).selectExpr("id div 6 as user_id", "id % 50 as book_id", "1d as value")
+    return shards.ShardedRatings.build(cells, 600, 3, scratch)
+
+
+def test_the_sums_of_earlier_waves_do_not_pile_up(spark, monkeypatch):
+    def send_ids(shard, _):
+        return {"book": shard.books.send_for_mean(shard.books.ids[:, None].astype(np.float32))}
+
+    def watched(rows):
+        written.append(ScratchArea.materialize(scratch, rows))
+        n_kept.append(sum(map(is_on_disk, written)))
+        return written[-1]
+
+    written, n_kept = [], []
+    monkeypatch.setattr(shards, "WAVE_SHARDS", 1)
+    with ScratchArea(spark) as scratch:
+        ratings = three_shards(spark, scratch)
+        monkeypatch.setattr(scratch, "materialize", watched)
+        means = ratings.means(ratings.advance(send_ids, rounded=False)).collect()
+    assert n_kept == [1, 2, 2]
+    assert sorted(means) == [("book", book, [book]) for book in range(50)]

@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -20,6 +21,10 @@ def shuffles_left(before: set[Path]) -> set[str]:
     return {file.name.split("_")[1] for file in shuffle_files() - before}
 
 
+def is_on_disk(table: DataFrame) -> bool:
+    return any(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
