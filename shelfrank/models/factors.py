@@ -7,18 +7,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank import limits
 from shelfrank.functions.numeric import settled
 from shelfrank.functions.vectors import dot
 from shelfrank.models.base import FittedModel, served_users
 from shelfrank.operators.nearest import Search, as_recommendations, as_similar_books, directions
 from shelfrank.operators.nearest_approx import Effort, search_approximately
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.partitioning import in_waves, n_pieces, wave_of
+from shelfrank.sources.scratch import ScratchArea, materialize
 
 VECTOR_DDL = "entity string, id long, vector array<double>"
 
 # A shorter book vector has no meaningful direction.
 MIN_LENGTH = 5e-7
 
+# The vector elements that the pairs of one wave carry, as a multiple of ``limits.TILE_CELLS``. Each wave shuffles the
+# books' vectors again, so beyond a few waves these grow instead.
+WAVE_TILES, MAX_WAVES = 2, 8
+
 
 @dataclass(frozen=True)
 class FactorModel(FittedModel, ABC):
@@ -60,7 +66,7 @@ class FactorModel(FittedModel, ABC):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add whether reader and book are both ``known``, and the ``prediction``, or else the default."""
         prediction = self._prediction(self.n_factors).alias("prediction")
-        return self._with_vectors(pairs).select(*pairs.columns, "known", prediction)
+        return self._from_vectors(pairs, *pairs.columns, "known", prediction)
 
     def recommend(
         self, history: DataFrame, users: DataFrame | None = None, top_n: int = 20, exclude_seen: bool = True
@@ -83,11 +89,31 @@ class FactorModel(FittedModel, ABC):
             return search_approximately(search, queries, items, seen, Effort(*self.effort))
         return search.run(queries, items, seen)
 
-    def _with_vectors(self, pairs: DataFrame) -> DataFrame:
-        for entity in ("user", "book"):
-            pairs = pairs.join(self.side(entity).toDF(f"{entity}_id", f"{entity}_vector"), f"{entity}_id", "left")
-        return pairs.withColumn("known", F.col("user_vector").isNotNull() & F.col("book_vector").isNotNull())
+    def _from_vectors(self, pairs: DataFrame, *columns: Column | str) -> DataFrame:
+        """Narrow ``columns`` of each pair, which may use ``user_vector``, ``book_vector`` and ``known``.
+
+        A pair carries its reader's vector through the join with the books, so many pairs go in waves of readers.
+        """
+        users, books = self.side("user"), self.side("book")
+        n_carried = 0 if pairs.isStreaming else pairs.count() * self.n_factors
+        n_waves = min(MAX_WAVES, n_pieces(n_carried, WAVE_TILES * limits.TILE_CELLS.of(pairs)))
+        if n_waves == 1:
+            return _with_vectors(pairs, users, books).select(*columns)
+
+        def wave(number: int) -> DataFrame:
+            own_pairs = written.where(wave_of("user_id", n_waves) == number)
+            return _with_vectors(own_pairs, users.where(wave_of("id", n_waves) == number), books).select(*columns)
+
+        with ScratchArea(pairs.sparkSession) as scratch:
+            written = scratch.materialize(pairs)
+            return in_waves(n_waves, wave)
 
     def _prediction(self, n_factors: int) -> Column:
         product = dot("user_vector", "book_vector", n_factors)
         return F.when(F.col("known"), self.to_rating(product)).otherwise(self.default_rating)
+
+
+def _with_vectors(pairs: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
+    for entity, vectors in (("user", users), ("book", books)):
+        pairs = pairs.join(vectors.toDF(f"{entity}_id", f"{entity}_vector"), f"{entity}_id", "left")
+    return pairs.withColumn("known", F.col("user_vector").isNotNull() & F.col("book_vector").isNotNull())

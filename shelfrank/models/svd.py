@@ -84,11 +84,13 @@ class SvdModel(FactorModel):
 
     def sweep_factors(self, test: DataFrame, sizes: Iterable[int] = (0, 5, 10, 20, 50)) -> DataFrame:
         """The ``rmse`` over ``test`` with only the first ``n_factors``. A smaller SVD is a prefix of this one."""
+        sizes = sorted({min(size, self.n_factors) for size in sizes})
+        predictions = self._from_vectors(test, "rating", *(self._prediction(n).alias(f"with_{n}") for n in sizes))
         errors = (
-            F.struct(F.lit(n).alias("n_factors"), F.count("*").alias("n_test"), rmse(self._prediction(n)).alias("rmse"))
-            for n in sorted({min(size, self.n_factors) for size in sizes})
+            F.struct(F.lit(n).alias("n_factors"), F.count("*").alias("n_test"), rmse(f"with_{n}").alias("rmse"))
+            for n in sizes
         )
-        return self._with_vectors(test).agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
+        return predictions.agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
 
 
 class _MatrixFigures(NamedTuple):

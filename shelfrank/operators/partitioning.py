@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -53,6 +54,16 @@ def bucket(key: Column | str, n_buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets))
 
 
+def wave_of(key: str, n_waves: int) -> Column:
+    """A ``bucket`` of an id that is independent of its other buckets, so that every wave fills all tiles."""
+    return F.pmod(F.xxhash64(F.lit("wave"), F.col(key).try_cast("long")), F.lit(n_waves))
+
+
+def in_waves(n_waves: int, wave: Callable[[int], DataFrame]) -> DataFrame:
+    """The rows of all waves. Each is written, and its shuffles are dropped, before the next begins."""
+    return reduce(DataFrame.union, (materialize(wave(number)) for number in range(n_waves)))
+
+
 def each_of(n: Column | int) -> Column:
     """Generator: repeat the row with each number from 0 to ``n - 1``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n) - 1))
