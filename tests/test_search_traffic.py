@@ -105,3 +105,15 @@ def test_a_common_term_is_sent_only_the_tails_of_its_profiles(spark, monkeypatch
         found = listed(Search(5, 40, positive_only=True).run(*(sparse_table(spark, vectors) for _ in range(2))))
     assert found == best_lists(pd.DataFrame(vectors @ vectors.T), 40)
     assert {len(row.vector) for row in dealt[-1][0].collect()} >= {3, 4, 5}
+
+
+def test_a_search_that_excludes_little_holds_the_copies_of_one_wave_at_a_time(spark, monkeypatch):
+    dealt, queries, items = record_calls(monkeypatch, cells, "by_tile"), unit_vectors(240, 11), unit_vectors(100, 12)
+    barred = np.eye(240, 100, dtype=bool)
+    monkeypatch.setattr(cells, "WAVE_COPIES", 1)
+    monkeypatch.setattr(cells, "parallelism", lambda _: 1)
+    with block_of(spark, 80):
+        found = Search(5, 10).run(dense_table(spark, queries), dense_table(spark, items), pairs_of(spark, barred))
+    assert "Exchange" not in plan(found)
+    assert listed(found) == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 10)
+    assert dealt[-2][0].where("match_id is null").select("id").distinct().count() < 160
