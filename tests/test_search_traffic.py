@@ -11,10 +11,11 @@ from shelfrank.operators import cells, nearest
 from shelfrank.operators.nearest import Search
 from shelfrank.operators.nearest_approx import Effort, search_approximately
 from shelfrank.sources.literals import literal_table
+from shelfrank.sources.scratch import ScratchArea
 from tests.brute_force import best_lists, listed
 from tests.building import rating_log
 from tests.test_pruned_search import block_of, dense_table, pairs_of, sparse_table
-from tests.traffic import plan, record_calls
+from tests.traffic import is_on_disk, plan, record_calls
 
 TILE_COLUMNS = ["id", "vector", "cells", "tile"]
 
@@ -117,3 +118,14 @@ def test_a_search_that_excludes_little_holds_the_copies_of_one_wave_at_a_time(sp
     assert "Exchange" not in plan(found)
     assert listed(found) == best_lists(pd.DataFrame(queries @ items.T).mask(barred), 10)
     assert dealt[-2][0].where("match_id is null").select("id").distinct().count() < 160
+
+
+def test_readers_who_tie_in_every_tier_lie_on_the_disk_once(spark, monkeypatch):
+    queries = 99 * np.abs(unit_vectors(10, 13))
+    items = np.abs(unit_vectors(160, 14)) * np.repeat([1, 2, 4], [120, 20, 20])[:, None]
+    written = record_calls(monkeypatch, ScratchArea, "materialize")
+    with block_of(spark, 20):
+        found = Search(5, 3, score_range=(-1, 1)).run(dense_table(spark, queries), dense_table(spark, items))
+    assert listed(found) == best_lists(pd.DataFrame(queries @ items.T).clip(-1, 1), 3)
+    for column in ("bar", "match_id"):
+        assert [is_on_disk(table) for *_, table in written if column in table.columns] == [False, True]
