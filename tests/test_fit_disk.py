@@ -12,8 +12,8 @@ from shelfrank.operators import shards
 from shelfrank.sources.scratch import ScratchArea
 from tests.brute_force import dense_vectors
 from tests.building import settings
-from tests.test_blocks import train_ratings
-from tests.traffic import is_on_disk, record_calls, shuffle_files, shuffles_left
+from tests.test_blocks import RATINGS, train_ratings
+from tests.traffic import is_on_disk, plan, record_calls, shuffle_files, shuffles_left
 
 SMALL_TOWERS = TowerSettings(embedding_size=4, hidden_sizes=(8,), epochs=2)
 FOUR_SHARDS = {limits.SHARD_RATINGS.setting: 45}
@@ -110,3 +110,11 @@ def test_the_sums_of_earlier_waves_do_not_pile_up(spark, monkeypatch):
         means = ratings.means(ratings.advance(send_ids, rounded=False)).collect()
     assert n_kept == [1, 2, 2]
     assert sorted(means) == [("book", book, [book]) for book in range(50)]
+
+
+def test_the_finished_vectors_of_the_svd_are_not_shuffled_again(spark, monkeypatch):
+    exported = record_calls(monkeypatch, shards.ShardedRatings, "means")
+    model = SvdModel.fit(train_ratings(spark), n_factors=2)
+    assert "Exchange" not in plan(exported[0][-1])
+    users, books = (np.asarray(dense_vectors(model.vectors, entity)) for entity in ("user", "book"))
+    np.testing.assert_allclose(users, ((RATINGS - model.default_rating) * (RATINGS > 0)) @ books, atol=1e-6)
