@@ -118,3 +118,23 @@ def test_the_finished_vectors_of_the_svd_are_not_shuffled_again(spark, monkeypat
     assert "Exchange" not in plan(exported[0][-1])
     users, books = (np.asarray(dense_vectors(model.vectors, entity)) for entity in ("user", "book"))
     np.testing.assert_allclose(users, ((RATINGS - model.default_rating) * (RATINGS > 0)) @ books, atol=1e-6)
+
+
+def test_later_waves_do_not_rewrite_the_readers_of_earlier_ones(spark, monkeypatch):
+    def count_steps(shard, received):
+        before = received["user"].means() if received else shard.users.ids[:, None]
+        return {"user": shard.users.send_for_mean(before + 1.0)}
+
+    def watched(rows):
+        table = ScratchArea.materialize(scratch, rows)
+        n_readers.append(table.selectExpr("sum(size(ids))").first()[0])
+        return table
+
+    n_readers = []
+    monkeypatch.setattr(shards, "WAVE_SHARDS", 2)
+    with ScratchArea(spark) as scratch:
+        ratings = three_shards(spark, scratch)
+        monkeypatch.setattr(scratch, "materialize", watched)
+        means = ratings.means(ratings.advance(count_steps, ratings.advance(count_steps))).collect()
+    assert max(n_readers) < 90
+    assert sorted(means) == [("user", user, [user + 2]) for user in range(100)]
