@@ -138,3 +138,19 @@ def test_later_waves_do_not_rewrite_the_readers_of_earlier_ones(spark, monkeypat
         means = ratings.means(ratings.advance(count_steps, ratings.advance(count_steps))).collect()
     assert max(n_readers) < 90
     assert sorted(means) == [("user", user, [user + 2]) for user in range(100)]
+
+
+def test_a_shard_holds_features_for_each_id_and_not_for_each_rating(spark, monkeypatch):
+    n_held, hold = [], ScratchArea.hold
+
+    def note_sizes(self, rows):
+        n_held.extend(rows.selectExpr("size(book_features)", "2 * size(array_distinct(book_id))").collect())
+        return hold(self, rows)
+
+    monkeypatch.setattr(ScratchArea, "hold", note_sizes)
+    features = spark.range(1, 20).selectExpr("id as book_id", "id as level", "nullif(-id, -3) as mood")
+    with settings(spark, FOUR_SHARDS):
+        model = TwoTowerModel.fit(train_ratings(spark), SMALL_TOWERS, book_features=features)
+    assert len(n_held) == 4 and all(held == needed for held, needed in n_held)
+    expected = [[book, 0 if book == 3 else -book] for book in range(12)]
+    np.testing.assert_allclose(np.asarray(dense_vectors(model.embeddings, "book"))[:, -2:], expected, atol=1e-5)
