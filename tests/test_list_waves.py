@@ -3,7 +3,7 @@
 from shelfrank import limits
 from shelfrank.models import ItemBasedModel
 from shelfrank.operators import exact_lists
-from tests.building import settings
+from tests.building import rating_log, settings
 from tests.comparing import assert_same_rows
 from tests.test_blocks import SMALL_BLOCKS, train_ratings
 from tests.traffic import record_calls
@@ -28,3 +28,16 @@ def test_no_wave_exceeds_its_tiles(spark, monkeypatch):
 
 def test_bounded_waves_keep_negative_correlations_and_divided_histories(spark, monkeypatch):
     check_waves(spark, monkeypatch, "pearson", {limits.GROUP_ROWS.setting: 5})
+
+
+def test_popular_books_with_neighbouring_ids_do_not_crowd_one_wave(spark, monkeypatch):
+    # Everyone rated books 0 to 5, which have half of the ratings, and six books of their own.
+    own_books = {user: [*range(6), *range(6 * user + 6, 6 * user + 12)] for user in range(20)}
+    train = rating_log(spark, [(user, book, 1.0 + user * book % 5) for user in own_books for book in own_books[user]])
+    model = ItemBasedModel.fit(train, "pearson", n_neighbours=2)
+    at_once = model.recommend(train, top_n=200)
+    monkeypatch.setattr(exact_lists, "_wave_ends", lambda *_: [0.25, 0.5])
+    computed = record_calls(monkeypatch, exact_lists, "whole_rows")
+    assert_same_rows(model.recommend(train, top_n=200), at_once)
+    _, _, last_of_first_wave, _ = computed[0]
+    assert train.where(train.book_id <= last_of_first_wave).count() < 0.4 * 240
