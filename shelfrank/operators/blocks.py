@@ -23,7 +23,7 @@ from shelfrank import limits
 from shelfrank.functions.arrays import locate, ranges, starts
 from shelfrank.operators.activity import rating_counts
 from shelfrank.operators.partitioning import bucket, by_tile, each_of, hot_groups, n_pieces, parallelism, with_pieces
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import dropping_shuffles, materialize
 
 # Comparisons that a task makes at a time, besides those of one book.
 COMPARISONS_PER_STEP = 200_000
@@ -127,10 +127,11 @@ class BookBlocks:
             F.sum(F.pow(per_user, 2)) / F.sum(per_user),
             F.sum(F.when(per_book > book_room, per_book)),
         )
-        n_ratings, n_books, typical_history, n_divided = (value or 0 for value in figures.first())
+        with dropping_shuffles(ratings.sparkSession):
+            n_ratings, n_books, typical_history, n_divided = (value or 0 for value in figures.first())
+            divided_books = hot_groups(ratings, ["book_id"], book_room) if n_divided else None
         n_needed = max(n_pieces(n_ratings - n_divided, room), math.ceil(math.sqrt(2 * parallelism(ratings))))
         n_whole, n_slices = n_parts * n_pieces(n_needed, n_parts), math.ceil(n_divided / room)
-        divided_books = hot_groups(ratings, ["book_id"], book_room) if n_divided else None
         layout = cls(n_ratings, n_books, typical_history, n_parts, n_whole, n_slices, divided_books)
         blocks = by_tile(layout._placed(ratings, partial(bucket, "user_id")), layout.n_blocks, "block")
         return replace(layout, packed=materialize(blocks.applyInArrow(_pack_block, from_arrow_schema(_PACKED))))
@@ -150,13 +151,19 @@ class BookBlocks:
         """The blocks that have a slice of the readers of the divided books."""
         return self.packed.where(F.col("block") >= self.n_whole)
 
-    def attach(self, rows: DataFrame, lay_out: Callable[[pa.Table, Block], Iterable]) -> tuple[DataFrame, int]:
+    def attach(
+        self,
+        rows: DataFrame,
+        lay_out: Callable[[pa.Table, Block], Iterable],
+        write: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> tuple[DataFrame, int]:
         """The blocks that have the ``book_id`` of some rows, with those laid out as arrays, and the rows' number.
 
         A block with too many rows comes several times, each time with a share of them.
         """
         placed, n_blocks = self._placed(rows, each_of), self.n_blocks
-        n_rows, most = placed.groupBy("block").count().agg(F.sum("count"), F.max("count")).first()
+        with dropping_shuffles(rows.sparkSession):
+            n_rows, most = placed.groupBy("block").count().agg(F.sum("count"), F.max("count")).first()
         n_copies = n_pieces(most or 0, limits.TILE_PAIRS.of(rows))
         shares = placed.withColumn("copy", bucket(F.xxhash64(*rows.columns), n_copies))
         shares, copies = (
@@ -170,7 +177,7 @@ class BookBlocks:
             arrays = lay_out(own, Block(*_unpack(block["ratings"][0].as_py())))
             return pa.table([block["block"], block["ratings"], [_pack(arrays)]], schema=_PACKED)
 
-        return materialize(shares.cogroup(copies).applyInArrow(add, from_arrow_schema(_PACKED))), n_rows or 0
+        return write(shares.cogroup(copies).applyInArrow(add, from_arrow_schema(_PACKED))), n_rows or 0
 
     def _placed(self, rows: DataFrame, choose_slice: Callable[[Column], Column]) -> DataFrame:
         is_divided, book = F.col("pieces") > 1, F.col("book_id").cast("long")

@@ -5,11 +5,12 @@ books without a common reader.
 
 A stored model's similarity rows are sent to the targets. A model that still has its ``blocks`` sends none: targets and
 histories are attached to those, and each tile computes the similarities that it looks up. A target then has rows from
-many tiles. So targets go in waves, each condensed to a row per target before the next begins.
+many tiles. So targets go in waves, each condensed to a row per target before the next begins. Only those rows
+outlast the waves.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from shelfrank.operators.blocks import COMPARISONS_PER_STEP, Block, Comparisons,
 from shelfrank.operators.cleaning import PAIR
 from shelfrank.operators.corating import SimilarityRows, divided_rows
 from shelfrank.operators.ordering import top_k
-from shelfrank.operators.partitioning import Groups, bucket, n_pieces, tasks_for
+from shelfrank.operators.partitioning import Groups, bucket, in_waves, n_pieces, tasks_for
 from shelfrank.operators.visits import VisitPlan, comparisons
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import ScratchArea, dropping_shuffles
 
 # Similarities that sum to no more than this, either way, give no prediction.
 MIN_DIVISOR = 1e-12
@@ -116,19 +117,21 @@ def _compare(
         return merge(_compare_with_rows(targets, history, stored, condense, schema))
     by_size = Groups("book_id", blocks.n_ratings, history, hot_keys=blocks.divided_books)
     asked, rated = (by_size.of(rows.dropna(subset="user_id")) for rows in (targets, history))
-    left, n_targets = blocks.attach(asked.ordinary.selectExpr(*PAIR, "false as value"), Block.of)
-    right, _ = blocks.attach(rated.ordinary.selectExpr(*PAIR, "double(rating) as value"), Block.of)
+    scratch = ScratchArea(targets.sparkSession).keep_until_exit()
+    left, n_targets = blocks.attach(asked.ordinary.selectExpr(*PAIR, "false as value"), Block.of, scratch.materialize)
+    right, _ = blocks.attach(rated.ordinary.selectExpr(*PAIR, "double(rating) as value"), Block.of, scratch.materialize)
     n_found = n_targets * min(blocks.typical_history, rows_per_tile * blocks.n_blocks)
     n_waves = min(blocks.n_whole, n_pieces(n_found, WAVE_TILES * limits.TILE_PAIRS.of(targets)))
     of_divided = None
     if blocks.divided_books is not None:
         # A slice has room for at most two divided books, and each is on both sides of its pairs.
         n_entries = min(stored.max_entries, 4 * blocks.n_slices * blocks.n_books)
-        rows = SimilarityRows(materialize(divided_rows(blocks, blocks, scales)), n_entries, stored.n_parts)
+        rows = SimilarityRows(scratch.materialize(divided_rows(blocks, blocks, scales)), n_entries, stored.n_parts)
         pairings = (asked.hot, history), (asked.ordinary, rated.hot)
         of_divided = DataFrame.union(*(_compare_with_rows(*sides, rows, condense, schema) for sides in pairings))
         if n_waves > 1:
-            of_divided = materialize(of_divided)
+            of_divided = scratch.materialize(of_divided)
+            scratch.release(rows.rows)
 
     def wave(number: int) -> DataFrame:
         first, end = (blocks.n_whole * n // n_waves for n in (number, number + 1))
@@ -138,7 +141,10 @@ def _compare(
             found = found.union(of_divided.where(bucket("book_id", blocks.n_whole).between(first, end - 1)))
         return merge(found.repartition(tasks_for(found, n_found / n_waves), *PAIR))
 
-    return wave(0) if n_waves == 1 else reduce(DataFrame.union, (materialize(wave(n)) for n in range(n_waves)))
+    if n_waves == 1:
+        return wave(0)
+    with scratch:
+        return in_waves(n_waves, wave)
 
 
 def _compare_in_blocks(left: Side, right: Side, condense: Callable) -> Iterator[list]:
@@ -172,7 +178,8 @@ def _compare_with_rows(
         user_ids = np.repeat(visits["user_id"].to_numpy(), lengths(visits["target_book_id"]))
         return pa.table([user_ids[chosen], flat(visits["target_book_id"])[chosen], *columns], schema=schema)
 
-    plan = VisitPlan.measure(targets, history, stored.n_parts, stored.max_entries)
+    with dropping_shuffles(targets.sparkSession):
+        plan = VisitPlan.measure(targets, history, stored.n_parts, stored.max_entries)
     delivered = plan.deliveries(stored.rows.select("book_id", "part", "other_ids", "similarities"))
     return plan.visits(targets, history).cogroup(delivered).applyInArrow(compare_tile, from_arrow_schema(schema))
 

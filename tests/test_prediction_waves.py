@@ -5,10 +5,11 @@ import pytest
 
 from shelfrank.models import ItemBasedModel
 from shelfrank.operators import neighbourhoods
+from shelfrank.operators.blocks import BookBlocks
 from tests.building import rating_log, settings
 from tests.test_block_predictions import all_pairs
 from tests.test_blocks import PEARSON, RATINGS, SMALL_BLOCKS, train_ratings
-from tests.traffic import plan, record_calls
+from tests.traffic import is_on_disk, plan, record_calls, shuffle_files, shuffles_left
 
 
 @pytest.fixture
@@ -43,3 +44,13 @@ def test_each_wave_leaves_only_its_sums_over_histories(spark, two_waves):
     assert "Union" in plan(found) and "Exchange" not in plan(found)
     expected = [(*cell, pytest.approx(total)) for cell, total in np.ndenumerate((RATINGS > 0) @ PEARSON)]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_neither_counted_nor_attached_histories_outlast_the_waves(spark, two_waves, monkeypatch):
+    train, attached = train_ratings(spark), record_calls(monkeypatch, BookBlocks, "attach")
+    model = ItemBasedModel.fit(train)
+    before = shuffle_files()
+    found = model.similarity_to_history(all_pairs(spark), train)
+    assert not shuffles_left(before)
+    assert [is_on_disk(table) for *_, (table, _) in attached] == [False, False]
+    assert found.count() == RATINGS.size
