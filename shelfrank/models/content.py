@@ -65,11 +65,12 @@ class ContentModel(FittedModel):
         if books is not None:
             asked = materialize(asked.join(books.selectExpr("book_id as id").distinct(), "id", "left_semi"))
             originals = originals.join(asked.select(*vector).distinct(), vector, "left_semi")
-        search = Search(self.vocabulary.count(), top_n + 1, positive_only=True)
+        idf = self.vocabulary.select("term_idx", "idf").toArrow().sort_by("term_idx")["idf"].to_numpy()
+        search = Search(len(idf), top_n + 1, positive_only=True)
         if self.approximate:
             matches = search_approximately(search, originals, candidates, effort=Effort(*self.effort))
         else:
-            matches = search.run(originals, candidates)
+            matches = search.run(originals, candidates, units=idf)
         copies = asked.join(originals.withColumnRenamed("id", "original"), vector).select("id", "original")
         shared = join_lookup(copies, matches.withColumnRenamed("id", "original"), "original").where(
             (F.col("id") != F.col("match_id")) & (F.col("score") >= min_similarity)

@@ -41,12 +41,14 @@ class Routed(NamedTuple):
     """Rows that have their ``cells``, or that get them from ``route`` inside whichever task needs them.
 
     Routing and copying then take one Python worker and not two in a chain. ``trim`` may cut the copies down to what
-    the cells of their tiles need.
+    the cells of their tiles need. ``encode`` may shorten them for the shuffle, and ``decode`` undoes that in the tile.
     """
 
     rows: DataFrame
     route: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None
     trim: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+    encode: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+    decode: Callable[[pa.Table], pa.Table] | None = None
 
     @property
     def ddl(self) -> str:
@@ -106,7 +108,12 @@ class Visits:
             queries = with_exclusions(queries, barred)
         items = _addressed(self.items, shared, item_id="id")
         tiles = by_tile(queries, layout.n_tiles).cogroup(by_tile(items, layout.n_tiles))
-        return tiles.applyInArrow(lambda left, right: search_tile(left, right), schema)
+        decoders = self.queries.decode, self.items.decode
+
+        def search(left: pa.Table, right: pa.Table) -> pa.Table:
+            return search_tile(*(decode(rows) if decode else rows for decode, rows in zip(decoders, (left, right))))
+
+        return tiles.applyInArrow(search, schema)
 
     def _meeting(self, pairs: DataFrame) -> DataFrame:
         """The pairs that meet at all, with the ``cells`` in which they do."""
@@ -234,9 +241,10 @@ def _addressed(side: Routed, layout: Broadcast, query_id: str | None = None, ite
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies = _copies(layout, route(batches) if route else batches)
-        return map(trim, copies) if trim else copies
+        copies = map(trim, copies) if trim else copies
+        return map(encode, copies) if encode else copies
 
-    rows, route, trim = side
+    rows, route, trim, encode, _ = side
     drawn = rows.withColumns({"query_draw": draw(query_id), "item_draw": draw(item_id)})
     return drawn.mapInArrow(address, f"{side.ddl}, tile bigint")
 

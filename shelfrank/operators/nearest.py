@@ -88,11 +88,17 @@ class Search:
     skip_self: bool = False
     score_range: tuple[float, float] = (-np.inf, np.inf)
 
-    def run(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """The best of all items for every query, except the pairs of ``id`` and ``match_id`` in ``excluded``."""
+    def run(
+        self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None = None, units: np.ndarray | None = None
+    ) -> DataFrame:
+        """The best of all items for every query, except the pairs of ``id`` and ``match_id`` in ``excluded``.
+
+        ``units`` are the factors, such as the idf, by which the terms of sparse vectors were weighed. They make the
+        shuffles smaller and never change the result.
+        """
         is_sparse, block_size = "indices" in items.columns, self.block_size(items)
         if is_sparse and self.positive_only:
-            return self._search_index(TermBounds(items, self.n_dims), queries, excluded)
+            return self._search_index(TermBounds(items, self.n_dims, units), queries, excluded)
         matches = scratch = None
         for tier, n_items, greatest_length in _tiers_by_length(items, block_size):
             if matches is not None:

@@ -13,6 +13,7 @@ Only tails travel. A pair gets its full score at the rarest term that it shares,
 Bars come from a first, cheap meeting of the vectors that agree in their heaviest terms.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import as_lists, flat, lengths, ranges, starts
 from shelfrank.functions.vectors import norm
-from shelfrank.operators.cells import MAX_CELLS, Visits, with_cells
+from shelfrank.operators.cells import MAX_CELLS, Routed, Visits, with_cells
 from shelfrank.operators.partitioning import n_pieces
+from shelfrank.operators.term_codes import MAX_TERMS, decode, encode
 
 # A posting list has a band for every so many items, up to a greatest number of bands.
 BAND_ITEMS, MAX_BANDS = 40, 16
@@ -48,9 +50,12 @@ class TermStatistics(NamedTuple):
 
 
 class TermBounds:
-    """An index over sparse items for searches that leave out the items that share no term with the query."""
+    """An index over sparse items for searches that leave out the items that share no term with the query.
 
-    def __init__(self, items: DataFrame, n_dims: int):
+    Given the terms' ``units``, vectors travel in the short form of ``term_codes``.
+    """
+
+    def __init__(self, items: DataFrame, n_dims: int, units: np.ndarray | None = None):
         entries = items.select(norm("vector").alias("length"), F.size("vector").alias("size"), "indices", "vector")
         per_term = entries.select("length", "size", F.inline(F.arrays_zip("indices", "vector"))).groupBy("indices")
         figures = F.count("*"), F.max(F.abs("vector")), F.max("length"), F.sum(1 / F.col("size"))
@@ -59,23 +64,29 @@ class TermBounds:
         place = np.argsort(np.argsort(n_holders, kind="stable"))
         cells_per_term = max(1, MAX_CELLS // max(n_dims, 1))
         n_bands = np.ceil(n_holders / BAND_ITEMS).clip(max=min(MAX_BANDS, cells_per_term)).astype(np.int64)
-        self._items = items
+        self._items, self._units = items, units if n_dims <= MAX_TERMS else None
         self._terms = TermStatistics(place, greatest_weight, n_bands, length.max(initial=0) or 1.0)
         self._n_likely_cells = min(n_pieces(HEAVY_TERMS * n_items.sum(), LIKELY_ITEMS), MAX_CELLS)
 
     def likely(self, queries: DataFrame) -> Visits:
         """Visits that find good matches at about linear cost, though not always the best."""
         choose = partial(_heavy_cells, self._n_likely_cells, len(self._terms.place))
-        return Visits(*(with_cells(rows, choose, _ROWS_PER_STEP) for rows in (queries, self._items)))
+        return Visits(*(self._routed(rows, choose) for rows in (queries, self._items)))
 
     def possible(self, queries: DataFrame) -> Visits:
         """Visits on which every query meets all items that reach its ``bar``, or share a term if that is null."""
         trim = partial(_tails, self._terms)
         return Visits(
-            with_cells(queries, partial(_reachable_bands, self._terms), _ROWS_PER_STEP)._replace(trim=trim),
-            with_cells(self._items, partial(_own_bands, self._terms), _ROWS_PER_STEP)._replace(trim=trim),
+            self._routed(queries, partial(_reachable_bands, self._terms))._replace(trim=trim),
+            self._routed(self._items, partial(_own_bands, self._terms))._replace(trim=trim),
         )
 
+    def _routed(self, rows: DataFrame, choose: Callable) -> Routed:
+        routed = with_cells(rows, choose, _ROWS_PER_STEP)
+        if self._units is None:
+            return routed
+        return routed._replace(encode=partial(encode, self._units), decode=partial(decode, self._units))
+
 
 class _Entries(NamedTuple):
     """The entries of some vectors, each vector's from its rarest term on."""
