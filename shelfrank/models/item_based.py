@@ -22,6 +22,7 @@ from shelfrank.operators.corating_approx import approximate_nearest_books
 from shelfrank.operators.evaluation import rmse
 from shelfrank.operators.exact_lists import exact_lists
 from shelfrank.operators.neighbourhoods import nearest_rated, summed_similarity, weighted_rating
+from shelfrank.operators.pair_listing import list_pairs
 from shelfrank.operators.partitioning import n_pieces
 from shelfrank.operators.splitting import rows_of_users
 from shelfrank.operators.votes import Ballot, count_votes
@@ -133,10 +134,7 @@ class PrunedItemModel(FittedModel):
 
 def similar_pairs(train: DataFrame, metric: str = "cosine") -> DataFrame:
     """Each co-rated pair, computed once: ``book_a`` below ``book_b``, ``n_common`` readers and ``similarity``."""
-    scales, n_parts = _describe_catalogue(train, metric)
-    values = scaled_ratings(train, scales)
-    pairs = as_pairs(similarity_rows(values, values, scales, n_parts, upwards_only=True).rows)
-    return pairs.selectExpr("book_id as book_a", "other_id as book_b", "n_common", "similarity")
+    return list_pairs(train, materialize(book_scales(train, metric)))
 
 
 def _describe_catalogue(train: DataFrame, metric: str) -> tuple[DataFrame, int]:

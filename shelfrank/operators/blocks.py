@@ -61,6 +61,13 @@ class Block(NamedTuple):
         """The number of ratings of each book."""
         return np.bincount(self.books, minlength=len(self.book_ids))
 
+    def numbered_by(self, keys: np.ndarray) -> "Block":
+        """The same ratings with the books in the order of their keys, so that ``book_ids`` no longer ascend."""
+        order = np.argsort(keys, kind="stable")
+        books = np.argsort(order).astype(np.int32)[self.books]
+        by_book = np.argsort(books, kind="stable").astype(np.int32)
+        return self._replace(book_ids=self.book_ids[order], centres=self.centres[order], books=books, by_book=by_book)
+
 
 class Side(NamedTuple):
     """One of a tile's two blocks, with any arrays from ``BookBlocks.attach``."""
@@ -119,7 +126,7 @@ class BookBlocks:
     def of(cls, ratings: DataFrame, n_parts: int = 1) -> "BookBlocks":
         """Write rows of ``user_id``, ``book_id``, ``value`` and the book's ``centre`` as blocks."""
         ratings = ratings.select("user_id", "book_id", "value", "centre").dropna(subset=["user_id", "book_id"])
-        room, book_room = (n_pieces(limits.TILE_PAIRS.of(ratings), share) for share in (2, 4))
+        room, book_room = block_room(ratings)
         per_book, per_user = (F.when(F.col("entity") == entity, F.col("n_ratings")) for entity in ("book", "user"))
         figures = rating_counts(ratings).agg(
             F.sum(per_book),
@@ -133,8 +140,8 @@ class BookBlocks:
         n_needed = max(n_pieces(n_ratings - n_divided, room), math.ceil(math.sqrt(2 * parallelism(ratings))))
         n_whole, n_slices = n_parts * n_pieces(n_needed, n_parts), math.ceil(n_divided / room)
         layout = cls(n_ratings, n_books, typical_history, n_parts, n_whole, n_slices, divided_books)
-        blocks = by_tile(layout._placed(ratings, partial(bucket, "user_id")), layout.n_blocks, "block")
-        return replace(layout, packed=materialize(blocks.applyInArrow(_pack_block, from_arrow_schema(_PACKED))))
+        placed = layout._placed(ratings, partial(bucket, "user_id"))
+        return replace(layout, packed=write_blocks(placed, layout.n_blocks))
 
     @property
     def n_blocks(self) -> int:
@@ -189,10 +196,38 @@ class BookBlocks:
         )
 
 
+def block_room(ratings: DataFrame) -> tuple[int, int]:
+    """The number of ratings that a block is sized for, and the number beyond which a book is divided."""
+    n_pairs = limits.TILE_PAIRS.of(ratings)
+    return n_pieces(n_pairs, 2), n_pieces(n_pairs, 4)
+
+
+def write_blocks(
+    ratings: DataFrame, n_blocks: int, number_by: str | None = None, compression: str | None = None
+) -> DataFrame:
+    """Write the ratings of each ``block`` as one row. Its books are numbered by id, or by another of their columns."""
+
+    def pack(own: pa.Table) -> pa.Table:
+        block = Block.of(own)
+        if number_by is not None:
+            first = np.unique(own["book_id"].to_numpy(), return_index=True)[1]
+            block = block.numbered_by(own[number_by].to_numpy()[first])
+        return pa.table([[own["block"][0].as_py()], [_pack(block)], [b""]], schema=_PACKED)
+
+    return materialize(by_tile(ratings, n_blocks, "block").applyInArrow(pack, from_arrow_schema(_PACKED)), compression)
+
+
 def for_each_tile(
-    left: DataFrame, right: DataFrame, work: Callable[[Side, Side], Iterable[list]], schema: pa.Schema
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[Side, Side], Iterable[list]],
+    schema: pa.Schema,
+    one_way: bool = False,
 ) -> DataFrame:
-    """Run ``work`` on every block of one table with every block of another. It yields columns, a batch at a time."""
+    """Run ``work`` on every block of one table with every block of another. It yields columns, a batch at a time.
+
+    With ``one_way``, a block meets only those of its own or a higher number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,17 +237,14 @@ def for_each_tile(
 
     # Without the hint Spark would broadcast a whole table of blocks that compresses well.
     right = right.toDF(*(f"right_{name}" for name in right.columns)).hint("shuffle_replicate_nl")
-    return left.crossJoin(right).mapInArrow(run, from_arrow_schema(schema))
+    tiles = left.crossJoin(right)
+    return (tiles.where("block <= right_block") if one_way else tiles).mapInArrow(run, from_arrow_schema(schema))
 
 
 def _side(number: pa.Scalar, ratings: pa.Scalar, attached: pa.Scalar) -> Side:
     return Side(number.as_py(), Block(*_unpack(ratings.as_py())), _unpack(attached.as_py()))
 
 
-def _pack_block(ratings: pa.Table) -> pa.Table:
-    return pa.table([[ratings["block"][0].as_py()], [_pack(Block.of(ratings))], [b""]], schema=_PACKED)
-
-
 def _pack(arrays: Iterable[np.ndarray]) -> bytes:
     stream = io.BytesIO()
     for array in arrays:

@@ -12,7 +12,7 @@ and arrays ``other_ids``, ``n_common`` and ``similarities`` for books of that pa
 with it, itself included. A book may have several rows for one part.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -73,9 +73,9 @@ def book_scales(ratings: DataFrame, metric: str) -> DataFrame:
     return ratings.groupBy("book_id").agg(n_readers.alias("n_readers"), scale.alias("scale"), centre.alias("centre"))
 
 
-def scaled_ratings(ratings: DataFrame, scales: DataFrame) -> DataFrame:
-    """Each rating's scaled ``value`` and its book's ``centre``."""
-    return ratings.join(scales, "book_id").selectExpr("user_id", "book_id", "rating * scale as value", "centre")
+def scaled_ratings(ratings: DataFrame, scales: DataFrame, *more: str) -> DataFrame:
+    """Each rating's scaled ``value``, its book's ``centre`` and any ``more`` columns."""
+    return ratings.join(scales, "book_id").selectExpr("user_id", "book_id", "rating * scale as value", "centre", *more)
 
 
 def similarity_rows(
@@ -84,17 +84,15 @@ def similarity_rows(
     scales: DataFrame,
     n_parts: int,
     keep: int | None = None,
-    upwards_only: bool = False,
 ) -> SimilarityRows:
     """Rows for the books of ``targets`` against those of ``history``, both ``scaled_ratings``.
 
-    With ``keep``, a task leaves out the similarities that cannot be among a book's ``keep`` best. With
-    ``upwards_only`` a book is compared only with those of higher ids.
+    With ``keep``, a task leaves out the similarities that cannot be among a book's ``keep`` best.
     """
     left = BookBlocks.of(targets, n_parts)
     right = left if history is targets else BookBlocks.of(history, n_parts)
     n_comparisons = max(1.0, left.n_ratings * right.typical_history)
-    multiply = partial(_multiply, n_parts=n_parts, keep=keep, upwards_only=upwards_only)
+    multiply = partial(_multiply, n_parts=n_parts, keep=keep, upwards_only=False)
     if keep is None:
         rows = for_each_tile(left.whole, right.whole, multiply, ROW_SCHEMA)
     else:
@@ -102,7 +100,7 @@ def similarity_rows(
         n_tasks = tasks_for(targets, n_entries)
         rows = _contending_rows(left, right, scales, multiply, keep + 1, n_tasks)
     if left.n_slices or right.n_slices:
-        rows = rows.unionByName(divided_rows(left, right, scales, keep, upwards_only))
+        rows = rows.unionByName(divided_rows(left, right, scales, keep))
     if keep is not None:
         # A book now has few entries. Gathered as arrays, they are ranked without another shuffle.
         rows = rows.repartition(n_tasks, "book_id")
@@ -115,19 +113,26 @@ def whole_rows(blocks: BookBlocks, after: float, up_to: float) -> DataFrame:
     return for_each_tile(blocks.whole, blocks.whole, multiply, ROW_SCHEMA)
 
 
-def divided_rows(
-    left: BookBlocks, right: BookBlocks, scales: DataFrame, keep: int | None = None, upwards_only: bool = False
+def divided_pairs(
+    sides: Iterable[tuple[DataFrame, DataFrame]], scales: DataFrame, n_parts: int = 1, upwards_only: bool = False
 ) -> DataFrame:
-    """Similarity rows for the pairs with a divided book, whose sums are added up over its slices."""
-    multiply = partial(_multiply, n_parts=right.n_parts, upwards_only=upwards_only, is_whole=False)
-    sides = (left.divided, right.packed), (left.whole, right.divided)
-    pairs = (
+    """The pairs that some left and right tables of blocks make, as in ``as_pairs``, added up over all their tiles.
+
+    With ``upwards_only`` a book is compared only with those of higher ids.
+    """
+    multiply = partial(_multiply, n_parts=n_parts, upwards_only=upwards_only, is_whole=False)
+    return (
         as_pairs(DataFrame.union(*(for_each_tile(*blocks, multiply, ROW_SCHEMA) for blocks in sides)))
         .groupBy("book_id", "centre", "part", "other_id")
         .agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("product"))
         .join(scales.selectExpr("book_id as other_id", "centre as other_centre"), "other_id")
         .withColumn("similarity", F.expr("greatest(-1d, least(1d, product - centre * other_centre))"))
     )
+
+
+def divided_rows(left: BookBlocks, right: BookBlocks, scales: DataFrame, keep: int | None = None) -> DataFrame:
+    """Similarity rows for the pairs with a divided book, whose sums are added up over its slices."""
+    pairs = divided_pairs([(left.divided, right.packed), (left.whole, right.divided)], scales, right.n_parts)
     if keep is not None:
         pairs = top_k(pairs, ["book_id"], best_first("similarity", "other_id"), keep + 1)
     entries = map(F.array, ("other_id", "n_common", "similarity"))
